@@ -15,14 +15,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def bounded_chunks(batches: Iterable[pd.DataFrame], n_rows: int) -> Iterator[pd.DataFrame]:
-    """Join a partition's batches into frames of at most ``n_rows`` rows plus one batch."""
+    """Regroup a partition's batches into frames of at most ``n_rows`` rows."""
     held, n_held = [], 0
     for batch in batches:
         held.append(batch)
         n_held += len(batch)
-        if n_held >= n_rows:
-            yield pd.concat(held)
-            held, n_held = [], 0
+        while n_held >= n_rows:
+            joined = pd.concat(held)
+            yield joined.iloc[:n_rows]
+            held, n_held = [joined.iloc[n_rows:]], n_held - n_rows
     if n_held:
         yield pd.concat(held)
 

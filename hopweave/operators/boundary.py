@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.frames import splittable
-from hopweave.sources.scratch import materialize
+from hopweave.operators.paths import only_relations
 
 IS_SOURCE = "n_in = 0"
 IS_SINK = "n_out = 0"
@@ -38,8 +38,7 @@ def link_nodes(edges: DataFrame) -> DataFrame:
 
 def keep_chainable(edges: DataFrame) -> DataFrame:
     """The edges of the relations that have a link."""
-    chainable = materialize(link_nodes(edges).select("expr").distinct())
-    return edges.join(chainable, "expr", "left_semi")
+    return only_relations(edges, link_nodes(edges))
 
 
 def _touching(edges: DataFrame, end: str, nodes: DataFrame) -> DataFrame:

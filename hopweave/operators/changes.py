@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.frames import splittable, union_all
-from hopweave.operators.closure import closure_after, reached_from_any
-from hopweave.operators.components import cycle_members
+from hopweave.operators.closure import transitive_closure
+from hopweave.operators.components import cycle_members, weak_components
 from hopweave.operators.condensation import CondensedGraph, distinct_edges
-from hopweave.operators.paths import inverse
+from hopweave.operators.paths import as_relation
 from hopweave.operators.reach_index import ReachIndex
 from hopweave.sources.scratch import materialize
 
@@ -49,23 +49,21 @@ def apply_changes(triples: DataFrame, changes: DataFrame) -> DataFrame:
     return union_all([triples.join(winners, TRIPLE, "left_anti"), winners.where("present").select(*TRIPLE)])
 
 
+def _compare_versions(rows: DataFrame) -> DataFrame:
+    """``(s, o, in_old, in_new)`` from rows whose ``expr`` is ``old`` or ``new``."""
+    return rows.groupBy("s", "o").agg(*(F.expr(f"bool_or(expr = '{age}') AS in_{age}") for age in ("old", "new")))
+
+
 def closure_delta(old: DataFrame, new: DataFrame) -> DataFrame:
     """``(s, o, effect)`` for the pairs of ``p+`` that are ``gained`` or ``lost`` between two versions of ``p``.
 
-    Only a node that leads to a changed edge can answer differently, so only those nodes are searched.
+    Only a connected component with an edited edge can answer differently, so no other is expanded.
     """
-
-    def versions(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("s", "o").agg(
-            F.expr("bool_or(expr = 'old') AS in_old"), F.expr("bool_or(expr = 'new') AS in_new")
-        )
-
-    pairs = materialize(versions(union_all([old.selectExpr("'old' AS expr", "*"), new.selectExpr("'new' AS expr", "*")])))
-    edited = pairs.where("in_old <> in_new").selectExpr("s AS node")
-    affected = reached_from_any(inverse(pairs.where("in_old AND in_new")), edited)
-    edges = pairs.selectExpr("stack(2, 'old', in_old, 'new', in_new) AS (expr, held)", "s", "o").where("held")
-    first = edges.join(affected.selectExpr("node AS s"), "s", "left_semi")
-    differing = versions(closure_after(first, edges)).where("in_old <> in_new")
+    edges = materialize(union_all([as_relation(old, "old"), as_relation(new, "new")]))
+    components = weak_components(edges).withColumnRenamed("node", "s")
+    edited = _compare_versions(edges).where("in_old <> in_new").join(components, "s").select("component").distinct()
+    affected = edges.join(components, "s").join(splittable(edited), "component", "left_semi")
+    differing = _compare_versions(transitive_closure(affected)).where("in_old <> in_new")
     return differing.selectExpr("s", "o", "if(in_new, 'gained', 'lost') AS effect")
 
 
@@ -81,8 +79,7 @@ def recondense(index: ReachIndex, edges: DataFrame, edited: DataFrame) -> Conden
     def at_and_after(view: ReachIndex, end: str) -> DataFrame:
         nodes = edited.selectExpr("expr", f"{end} AS node").distinct()
         touched = view.members.join(nodes, ["expr", "node"], "left_semi").select(*segment).distinct()
-        later = view.reach.join(splittable(touched), segment, "left_semi").selectExpr("expr", "target AS segment")
-        return touched.union(later).distinct()
+        return touched.union(view.segments_after(splittable(touched))).distinct()
 
     doubtful = at_and_after(index, "o").join(at_and_after(index.reversed(), "s"), segment, "left_semi")
     settled = materialize(

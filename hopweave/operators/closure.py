@@ -1,6 +1,7 @@
-"""Repetition without an index: a breadth-first search from many starts at once.
+"""Repetition without an index, for one-off questions and searches from given nodes.
 
-The work follows the size of the answer, which suits one-off questions and searches from few nodes.
+A whole closure is computed by doubling. From given starts, a breadth-first search touches only what
+they reach. Both run to any depth.
 """
 
 from collections.abc import Callable
@@ -12,88 +13,113 @@ from pyspark.sql import functions as F
 from hopweave.frames import splittable, union_all
 from hopweave.operators.condensation import distinct_edges
 from hopweave.operators.iteration import add_part
-from hopweave.operators.paths import as_relation, zero_or_one
+from hopweave.operators.paths import as_relation, only_relations, zero_or_one
 from hopweave.sources.scratch import ScratchTable, materialize
 
-# Steps that one Spark job takes before its finds are compared with all earlier ones.
-STEPS_PER_JOB = 3
-# A search that goes on makes its lanes this many times longer after each job, up to 64 nodes.
-LANE_GROWTH = 4
-LANE_EXTENSIONS = 3
+# Doubling goes on while the pairs at the greatest known distance are at most this many per edge.
+MAX_JUMPS_PER_EDGE = 4
+# Steps that one job of a search takes before its finds are compared with all earlier ones.
+STEPS_PER_JOB = 5
+# A search that is still running after each of these jobs makes its lanes 8 times longer, so up to 64 nodes.
+LANE_JOBS = (3, 4)
+LANE_GROWTH = 8
 
+_PAIR = ["expr", "s", "o"]
 
-def _extend_lanes(lanes: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Lengthen the lanes of the relations still being searched.
 
-    A lane ``(expr, via, lane)`` lists an edge's object and the nodes that must follow because there
-    is only one way on. One step covers a whole lane, so long chains and rings take few steps.
+def transitive_closure(edges: DataFrame) -> DataFrame:
+    """``p+`` for each relation of ``edges``. A node pairs with itself only on a cycle.
+
+    All pairs up to ``horizon`` hops apart are known. Those exactly ``stride`` apart serve as jumps that
+    carry the outermost pairs further. The stride keeps up with the horizon, and so doubles, unless
+    there are so many jumps that they would find the same pairs over and over.
+    """
+    table = distinct_edges(edges)
+    known, max_jumps = table.rows.selectExpr("*", "1L AS hops"), MAX_JUMPS_PER_EDGE * table.count
+    horizon = stride = 1
+    while table.count:
+        if table.count <= max_jumps:
+            stride = horizon
+        outermost = known.where(f"hops > {horizon - stride}").withColumnRenamed("o", "via")
+        jumps = known.where(f"hops = {stride}").selectExpr("expr", "s AS via", "o", "hops AS jumped")
+        further = outermost.join(jumps, ["expr", "via"]).selectExpr(*_PAIR, "hops + jumped")
+        horizon += stride
+        merged = known.union(further).groupBy(*_PAIR).agg(F.expr("min(hops) AS hops"))
+        previous, table = table, ScratchTable(merged, counting=f"hops = {horizon}")
+        previous.discard()
+        known = table.rows
+    return known.drop("hops")
+
+
+def _extend_lanes(lanes: DataFrame) -> DataFrame:
+    """Continue each lane for as long as there is only one way on.
+
+    A lane ``(expr, via, lane)`` lists an edge's object and the nodes that must follow it. One step of a
+    search covers a whole lane, so long chains and rings take few steps.
     """
-    lanes = lanes.join(frontier.select("expr").distinct(), "expr", "left_semi")
-    one_way = lanes.groupBy("expr", "via").count().where("count = 1")
-    onward = lanes.join(splittable(one_way), ["expr", "via"], "left_semi")
-    onward = splittable(onward.selectExpr("expr", "via AS last", "lane AS rest"))
+    onward = materialize(
+        lanes.groupBy("expr", F.expr("via AS last"))
+        .agg(F.expr("count(*) AS n_ways"), F.expr("first(lane) AS rest"))
+        .where("n_ways = 1")
+    )
     for _ in range(LANE_GROWTH - 1):
         ends = lanes.selectExpr("*", "element_at(lane, -1) AS last")
         lanes = ends.join(onward, ["expr", "last"], "left").selectExpr(
             "expr", "via", "concat(lane, coalesce(rest, array())) AS lane"
         )
-    return materialize(lanes)
-
-
-def _along_lanes(frontier: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Move ``o`` to each node of each lane from it, at place ``i``. Only the ends of lanes stay open."""
-    rows = frontier.where("open").drop("open").withColumnRenamed("o", "via").join(lanes, ["expr", "via"])
-    return rows.selectExpr("*", "posexplode(lane) AS (i, o)").selectExpr("*", "i = size(lane) - 1 AS open")
+    return lanes
 
 
 def _search(
     first: DataFrame,
     edges: DataFrame,
-    advance: Callable[[DataFrame], DataFrame],
     best: Callable[[DataFrame], DataFrame],
     unseen: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Expand ``first`` along distinct ``edges`` until nothing new is found.
+    """Expand the distinct rows of ``first`` along ``edges`` until nothing new is found.
 
-    ``advance`` shapes the rows that moved along a lane, ``best`` keeps one row per pair, and
+    ``best`` gets rows that have moved ``n_moved`` nodes along a ``lane`` and keeps one per pair.
     ``unseen`` drops the rows that earlier finds make useless.
     """
-    lanes = edges.selectExpr("expr", "s AS via", "array(o) AS lane")
-    frontier = first.selectExpr("*", "true AS open")
-    found = [frontier]
-    for job in count():
-        waves = [frontier]
+    # Every node also has an empty lane, on which open and closed rows stay where they are. That keeps
+    # the join inner, and Spark can split a hub on either side.
+    nodes = edges.select("expr", "o").union(first.select("expr", "o")).distinct()
+    stays = nodes.selectExpr("expr", "o AS via", "slice(array(o), 1, 0) AS lane", "explode(array(true, false)) AS open")
+    lanes = edges.select(*_PAIR).distinct().selectExpr("expr", "s AS via", "array(o) AS lane", "true AS open")
+    moves = materialize(lanes.union(stays))
+
+    def step(state: DataFrame) -> DataFrame:
+        rows = state.withColumnRenamed("o", "via").join(moves, ["expr", "via", "open"])
+        return best(
+            rows.selectExpr("* EXCEPT (open)", "posexplode_outer(lane) AS (i, node)").selectExpr(
+                "*", "coalesce(node, via) AS o", "coalesce(i + 1, 0) AS n_moved", "i + 1 <=> size(lane) AS open"
+            )
+        )
+
+    state = first.selectExpr("*", "true AS open")
+    found = [state]
+    for job in count(1):
         for _ in range(STEPS_PER_JOB):
-            waves.append(best(advance(_along_lanes(waves[-1], lanes)).where("s IS NOT NULL AND o IS NOT NULL")))
-        fresh = ScratchTable(unseen(best(union_all(waves[1:])), union_all(found)), counting="open")
+            state = step(state)
+        fresh = ScratchTable(unseen(state, union_all(found)), counting="open")
         found = add_part(found, fresh.rows)
         if not fresh.count:
-            return union_all(found)
-        frontier = fresh.rows.where("open")
-        if 1 <= job <= LANE_EXTENSIONS:
-            lanes = _extend_lanes(lanes, frontier)
-
-
-def _reachable(first: DataFrame, edges: DataFrame) -> DataFrame:
-    pair = ["expr", "s", "o"]
-    return _search(
-        first,
-        edges,
-        advance=lambda rows: rows.select(*pair, "open"),
-        best=lambda rows: rows.groupBy(*pair).agg(F.expr("bool_and(open) AS open")),
-        unseen=lambda rows, seen: rows.join(seen, pair, "left_anti"),
-    ).select(*pair)
-
-
-def transitive_closure(edges: DataFrame) -> DataFrame:
-    """``p+`` for each relation of ``edges``. A node pairs with itself only on a cycle."""
-    edges = distinct_edges(edges).rows
-    return _reachable(edges, edges)
+            return union_all(found).drop("open")
+        state = fresh.rows.where("open")
+        if job in LANE_JOBS:
+            moves = only_relations(moves, state)
+            lanes = _extend_lanes(moves.where("size(lane) > 0")).selectExpr("*", "true AS open")
+            moves = materialize(lanes.unionByName(moves.where("size(lane) = 0")))
 
 
 def closure_after(first: DataFrame, edges: DataFrame) -> DataFrame:
     """``first/p*`` for each relation: the distinct ``(expr, s, o)`` of ``first`` and all that follow from them."""
-    return _reachable(distinct_edges(first).rows, distinct_edges(edges).rows)
+    return _search(
+        distinct_edges(first).rows,
+        edges,
+        best=lambda rows: rows.groupBy(*_PAIR).agg(F.expr("bool_and(open) AS open")),
+        unseen=lambda rows, seen: rows.join(seen, _PAIR, "left_anti"),
+    )
 
 
 def then_zero_or_more(first: DataFrame, path: DataFrame) -> DataFrame:
@@ -119,28 +145,23 @@ def reached_from_any(path: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def shortest_routes(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """``(expr, s, o, hops, path)``: one shortest route from each start ``(expr, s)`` to every other node it reaches.
+    """``(expr, s, o, hops, path)``: one shortest route from each distinct start ``(expr, s)`` to all else it reaches.
 
     ``path`` is comma-joined. A lane can arrive by a detour first, so a pair is taken up again when a
     shorter route to it turns up.
     """
-    pair = ["expr", "s", "o"]
-    edges = distinct_edges(edges.join(starts.select("expr").distinct(), "expr", "left_semi").where("s <> o")).rows
-    first = edges.join(starts, ["expr", "s"], "left_semi").selectExpr(
-        *pair, "1L AS hops", "concat(s, ',', o) AS path"
-    )
+    edges = only_relations(edges, starts)
 
-    def advance(rows: DataFrame) -> DataFrame:
-        walked = "array_join(CAST(slice(lane, 1, i + 1) AS ARRAY<STRING>), ',')"
-        return rows.where("o <> s").selectExpr(
-            *pair, "hops + i + 1 AS hops", f"concat(path, ',', {walked}) AS path", "open"
-        )
+    def shortest(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.groupBy(*_PAIR).agg(F.expr(f"min(struct({', '.join(columns)})) AS best")).select(*_PAIR, "best.*")
 
     def best(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*pair).agg(F.expr("min(struct(hops, open, path)) AS best")).select(*pair, "best.*")
+        path = "concat_ws(',', path, CAST(slice(lane, 1, n_moved) AS ARRAY<STRING>))"
+        return shortest(rows, "hops + n_moved AS hops", "open", f"{path} AS path")
 
     def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
         no_longer = F.expr("new.expr = old.expr AND new.s = old.s AND new.o = old.o AND old.hops <= new.hops")
         return rows.alias("new").join(seen.alias("old"), no_longer, "left_anti")
 
-    return best(_search(materialize(first), edges, advance, best, unseen)).drop("open")
+    first = materialize(starts.selectExpr("expr", "s", "s AS o", "0L AS hops", "CAST(s AS STRING) AS path"))
+    return shortest(_search(first, edges, best, unseen).where("hops > 0"), "hops", "path")

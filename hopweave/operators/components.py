@@ -21,15 +21,17 @@ GROUP_EDGES = 10_000
 def _contract(pairs: DataFrame, salt: int, chunk_rows: int) -> DataFrame:
     """Merge neighbourhoods within tasks: ``(node, root, chosen, is_first)``, a row per node and chunk.
 
-    The result is right for any split of the rows, so Spark may spread a hub over many tasks.
+    The result is right for any split of the rows, so Spark may spread a hub over many tasks. The rows
+    are fully sorted, so that a retried task cuts the same chunks.
     """
     node_type = dict(pairs.dtypes)["s"]
 
     def merge(batches):
         return (local_roots(chunk, salt) for chunk in bounded_chunks(batches, chunk_rows))
 
-    neighbours = pairs.selectExpr("stack(2, s, o, o, s) AS (s, o)").hint("rebalance", "s").sortWithinPartitions("s")
-    return neighbours.mapInPandas(merge, f"node {node_type}, root {node_type}").selectExpr(
+    neighbours = pairs.selectExpr("stack(2, s, o, o, s) AS (s, o)").hint("rebalance", "s")
+    roots = neighbours.sortWithinPartitions("s", "o").mapInPandas(merge, f"node {node_type}, root {node_type}")
+    return roots.selectExpr(
         "node",
         "root",
         "first(root) OVER (PARTITION BY node ORDER BY root) AS chosen",

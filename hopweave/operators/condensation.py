@@ -9,6 +9,16 @@ from hopweave.operators.boundary import keep_chainable, node_degrees
 from hopweave.operators.components import cycle_members
 from hopweave.sources.scratch import ScratchTable, materialize
 
+# What the rows of ``CondensedGraph.nodes`` say about their relation, as aggregates.
+NODE_MEASURES = (
+    "sum(n_out) AS n_edges",
+    "count(*) AS n_nodes",
+    "count_if(n_in = 0) AS n_sources",
+    "count_if(n_out = 0) AS n_sinks",
+    "bool_or(cyclic) AS cyclic",
+    "max(cluster_size) AS max_cluster",
+)
+
 
 class CondensedGraph:
     """The clusters of some relations, and the acyclic graph between them.

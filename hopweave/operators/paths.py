@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.frames import union_all
+from hopweave.sources.scratch import materialize
 
 Node = int | str
 
@@ -21,6 +22,14 @@ def predicate_relations(triples: DataFrame, preds: Sequence[str] | None = None)
     return triples.selectExpr("pred AS expr", "sub AS s", "obj AS o")
 
 
+def only_relations(edges: DataFrame, naming: DataFrame) -> DataFrame:
+    """The rows of ``edges`` whose ``expr`` occurs in ``naming``.
+
+    The names are written out first. Spark then sees how few they are, and filters without shuffling the edges.
+    """
+    return edges.join(materialize(naming.select("expr").distinct()), "expr", "left_semi")
+
+
 def as_relation(pairs: DataFrame, expr: str) -> DataFrame:
     """Pairs as the edges of the relation ``expr``."""
     return pairs.withColumn("expr", F.lit(expr)).select("expr", "s", "o")

@@ -3,7 +3,7 @@
 ``x p+ y`` holds in exactly two cases, which never overlap:
 
 * ``y`` is in the segment of ``x`` and comes later, or shares its cyclic cluster;
-* the segments of ``x`` and ``y`` are paired in ``reach``.
+* ``reach`` leads from the segment of ``x`` to that of ``y``.
 
 Cycles and chains therefore cost one row per node, however many pairs they stand for.
 """
@@ -15,67 +15,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.concurrency import run_together
 from hopweave.frames import splittable
-from hopweave.operators.condensation import condense
-from hopweave.operators.iteration import fixpoint
+from hopweave.operators.condensation import NODE_MEASURES, condense
+from hopweave.operators.segment_reach import segment_reach
 from hopweave.operators.segments import SegmentGraph
-from hopweave.sources.scratch import ScratchTable, materialize
+from hopweave.sources.scratch import materialize
 
 # Large segments are listed in tiles of about this many nodes, each under a join key of its own.
 TILE_NODES = 1024
 
 # The lowest rank that a member reaches in its own segment. A cluster without a cycle is one node.
 _FIRST_RANK = "if(cyclic, rank, rank + 1)"
+_SEGMENT = ["expr", "segment"]
+_BUNDLE = ["expr", "bundle"]
 
-# What the nodes of a condensed graph say about their relation, as aggregates.
-NODE_MEASURES = (
-    "sum(n_out) AS n_edges",
-    "count(*) AS n_nodes",
-    "count_if(n_in = 0) AS n_sources",
-    "count_if(n_out = 0) AS n_sinks",
-    "bool_or(cyclic) AS cyclic",
-    "max(cluster_size) AS max_cluster",
-)
 
-
-def segment_reach(graph: SegmentGraph) -> DataFrame:
-    """The transitive closure of the links between segments, as the ``reach`` table of an index.
-
-    Each pass doubles ``span``, the number of links that known routes may have. Only routes of the
-    full span are extended, so a route is derived once. Links that leave a first segment, usually
-    most of them, stay out of the loop and are attached at the end.
-    """
-    pair = ["expr", "s", "o", "s_size", "o_size", "o_length"]
-    links = graph.links.selectExpr(*pair, "s_length AS hops", "1L AS n_links", "1L AS span")
-    entered = splittable(graph.links.selectExpr("expr", "o AS s").distinct())
-
-    def extend(first: DataFrame, second: DataFrame) -> DataFrame:
-        before = first.selectExpr("expr", "s", "s_size", "o AS via", "hops AS hops_before", "n_links AS links_before")
-        after = second.drop("s_size").withColumnRenamed("s", "via")
-        return before.join(after, ["expr", "via"]).selectExpr(
-            *pair, "hops_before + hops AS hops", "links_before + n_links AS n_links", "span"
-        )
-
-    def double(routes: DataFrame) -> DataFrame:
-        return (
-            routes.drop("open")
-            .unionByName(extend(routes.where("open"), routes))
-            .groupBy(*pair)
-            .agg(F.expr("max(hops) AS hops"), F.expr("max(n_links) AS n_links"), F.expr("2 * max(span) AS span"))
-            .selectExpr("*", "n_links = span AS open")
-        )
-
-    inner = links.join(entered, ["expr", "s"], "left_semi").selectExpr("*", "true AS open")
-    inner = fixpoint(ScratchTable(inner), double)
-    outer = links.join(entered, ["expr", "s"], "left_anti")
-    outer = outer.unionByName(extend(outer, inner)).groupBy(*pair).agg(F.expr("max(hops) AS hops"))
-    return outer.unionByName(inner.select(*outer.columns)).selectExpr(
-        "expr",
-        "s AS segment",
-        "o AS target",
-        "s_size AS segment_size",
-        "o_size AS target_size",
-        "hops + o_length - 1 AS max_hops",
+def count_reachable(members: DataFrame, beyond: DataFrame) -> DataFrame:
+    """Add the nodes that each member reaches in its own segment to ``(expr, segment, n_beyond)``."""
+    return members.join(splittable(beyond), _SEGMENT, "left").selectExpr(
+        "expr", "node", "cluster", "cyclic", f"segment_size - {_FIRST_RANK} + coalesce(n_beyond, 0) AS n_reachable"
     )
 
 
@@ -85,8 +44,7 @@ class ReachIndex:
 
     Attributes:
         members: a row per ``(expr, node)``, as :meth:`SegmentGraph.members` gives it.
-        reach: ``(expr, segment, target, segment_size, target_size, max_hops)`` for each segment that
-            leads to another; ``max_hops`` runs from the start of one to the end of the other.
+        reach: which segments lead to which, as :func:`segment_reach` gives it.
     """
 
     members: DataFrame
@@ -98,16 +56,16 @@ class ReachIndex:
         return ReachIndex(self.members.where(wanted), self.reach.where(wanted))
 
     def reversed(self) -> ReachIndex:
-        """A view that answers for the inverse relations."""
+        """A view that answers queries for the inverse relations."""
         return ReachIndex(
             self.members.withColumn("rank", F.expr("segment_size - rank - cluster_size")).drop("pos", "n_out", "n_in"),
             self.reach.selectExpr(
                 "expr",
+                "CASE kind WHEN 'enter' THEN 'leave' WHEN 'leave' THEN 'enter' ELSE 'direct' END AS kind",
                 "target AS segment",
                 "segment AS target",
                 "target_size AS segment_size",
                 "segment_size AS target_size",
-                "max_hops",
             ),
         )
 
@@ -123,17 +81,26 @@ class ReachIndex:
     def connects(self, rows: DataFrame) -> DataFrame:
         """Add ``connected``: whether one or more edges of ``expr`` lead from ``s`` to ``o``. Nothing is listed."""
         targets = self.members.selectExpr("expr", "node AS o", "segment AS target", "rank")
-        paired = self.reach.selectExpr("expr", "segment", "target", "true AS paired")
-        return (
-            rows.join(self._places("s"), ["expr", "s"], "left")
-            .join(targets, ["expr", "o"], "left")
-            .join(paired, ["expr", "segment", "target"], "left")
-            .selectExpr(*rows.columns, "coalesce(paired, segment = target AND rank >= first_rank, false) AS connected")
+        located = rows.join(self._places("s"), ["expr", "s"], "left").join(targets, ["expr", "o"], "left")
+        pair = [*_SEGMENT, "target"]
+        asked = located.select(*pair).dropna().distinct()
+        direct, enters, leaves = self._kinds()
+        bundled = asked.join(enters, _SEGMENT).join(leaves, [*_BUNDLE, "target"], "left_semi").select(*pair)
+        paired = asked.join(direct, pair, "left_semi").union(bundled).selectExpr("*", "true AS paired")
+        return located.join(paired, pair, "left").selectExpr(
+            *rows.columns, "coalesce(paired, segment = target AND rank >= first_rank, false) AS connected"
         )
 
+    def segments_after(self, segments: DataFrame) -> DataFrame:
+        """``(expr, segment)``, with repeats, for whatever any of the distinct ``segments`` leads to."""
+        direct, enters, leaves = self._kinds()
+        bundles = splittable(enters.join(segments, _SEGMENT, "left_semi").select(*_BUNDLE).distinct())
+        later = direct.join(segments, _SEGMENT, "left_semi").union(leaves.join(bundles, _BUNDLE, "left_semi"))
+        return later.selectExpr("expr", "target AS segment")
+
     def reach_counts(self) -> DataFrame:
         """``(expr, node, cluster, cyclic, n_reachable)``, added up from segment sizes."""
-        beyond = self.reach.groupBy("expr", "segment").agg(F.expr("sum(target_size) AS n_beyond"))
+        beyond = self.reach.where("kind <> 'leave'").groupBy(*_SEGMENT).agg(F.expr("sum(target_size) AS n_beyond"))
         return count_reachable(self.members, beyond)
 
     def summary(self) -> DataFrame:
@@ -145,7 +112,7 @@ class ReachIndex:
         )
         between = self.reach.groupBy("expr").agg(
             F.expr("max(max_hops) AS hops_between"),
-            F.expr("sum(segment_size * target_size) AS pairs_between"),
+            F.expr("sum(if(kind = 'leave', 0, segment_size * target_size)) AS pairs_between"),
             F.expr("count(*) AS reach_rows"),
         )
         return within.join(between, "expr", "left").selectExpr(
@@ -155,6 +122,14 @@ class ReachIndex:
             "n_nodes + coalesce(reach_rows, 0) AS index_rows",
         )
 
+    def _kinds(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The rows of ``reach`` from segment to segment, from segment to bundle, and from bundle to segment."""
+        return (
+            self.reach.where("kind = 'direct'").selectExpr("expr", "segment", "target", "target_size"),
+            self.reach.where("kind = 'enter'").selectExpr("expr", "segment", "target AS bundle"),
+            self.reach.where("kind = 'leave'").selectExpr("expr", "segment AS bundle", "target", "target_size"),
+        )
+
     def _places(self, column: str) -> DataFrame:
         return self.members.selectExpr(
             "expr", f"node AS {column}", "segment", "segment_size", f"{_FIRST_RANK} AS first_rank"
@@ -162,13 +137,13 @@ class ReachIndex:
 
     def _expand(self, places: DataFrame, carried: list[str]) -> DataFrame:
         """List, as ``o``, the nodes that lie after each place."""
-        own = places.where("first_rank < segment_size").selectExpr(
+        direct, enters, leaves = self._kinds()
+        spans = places.where("first_rank < segment_size").selectExpr(
             *carried, "segment AS target", "segment_size AS target_size", "first_rank"
         )
-        later = places.join(self.reach.drop("segment_size"), ["expr", "segment"]).selectExpr(
-            *carried, "target", "target_size", "0L AS first_rank"
-        )
-        tiles = own.unionByName(later).selectExpr(
+        for later in (places.join(direct, _SEGMENT), places.join(enters, _SEGMENT).join(leaves, _BUNDLE)):
+            spans = spans.union(later.selectExpr(*carried, "target", "target_size", "0L"))
+        tiles = spans.selectExpr(
             "*", f"explode(sequence(first_rank DIV {TILE_NODES}, (target_size - 1) DIV {TILE_NODES})) AS tile"
         )
         # The members of a cycle share one rank, so a hash spreads them over the ranks they occupy.
@@ -177,14 +152,10 @@ class ReachIndex:
         return tiles.join(targets, ["expr", "target", "tile"]).where("rank >= first_rank").select(*carried, "o")
 
 
-def count_reachable(members: DataFrame, beyond: DataFrame) -> DataFrame:
-    """Add the nodes that each member reaches in its own segment to ``(expr, segment, n_beyond)``."""
-    return members.join(splittable(beyond), ["expr", "segment"], "left").selectExpr(
-        "expr", "node", "cluster", "cyclic", f"segment_size - {_FIRST_RANK} + coalesce(n_beyond, 0) AS n_reachable"
-    )
-
-
 def build_index(edges: DataFrame) -> ReachIndex:
     """Index ``edges`` for use within this application. ``IndexStore`` keeps indexes between runs."""
     graph = SegmentGraph(condense(edges))
-    return ReachIndex(materialize(graph.members()), materialize(segment_reach(graph)))
+    members, reach = run_together(
+        edges.sparkSession, lambda: materialize(graph.members()), lambda: materialize(segment_reach(graph))
+    )
+    return ReachIndex(members, reach)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.frames import union_all
-from hopweave.operators.paths import graph_nodes, predicate_relations
+from hopweave.operators.paths import graph_nodes, only_relations, predicate_relations
 from hopweave.operators.reach_index import ReachIndex, build_index
 from hopweave.operators.stars import closure_sizes
 from hopweave.sources.scratch import materialize
@@ -46,8 +46,7 @@ def _both_ways(triples: DataFrame) -> DataFrame:
 
 def starred_relations(requests: DataFrame, triples: DataFrame) -> DataFrame:
     """The edges of the predicates that some request repeats."""
-    starred = requests.where(IS_CLOSURE).selectExpr(f"{FIRST_PRED} AS expr").distinct()
-    return predicate_relations(triples).join(starred, "expr", "left_semi")
+    return only_relations(predicate_relations(triples), requests.where(IS_CLOSURE).selectExpr(f"{FIRST_PRED} AS expr"))
 
 
 def _walk(walkers: DataFrame, triples: DataFrame, n_steps: int) -> DataFrame:

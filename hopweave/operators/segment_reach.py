@@ -1,0 +1,116 @@
+"""Which segments lead to which: the ``reach`` table of a closure index.
+
+Most rows are ``direct`` pairs of segments. Around a hub, such as the giant cycle of a link graph,
+those would be everything before it times everything after it. Segments that run into the same hubs
+therefore share a bundle: each has one ``enter`` row to the bundle, and the bundle has one ``leave``
+row for each segment beyond those hubs. Every pair is given exactly once, in one of the two ways.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hopweave.frames import splittable, union_all
+from hopweave.functions.digests import set_digest
+from hopweave.operators.iteration import fixpoint
+from hopweave.operators.segments import SegmentGraph
+from hopweave.sources.scratch import ScratchTable, materialize
+
+# A segment is a hub if passing through it multiplies its links this many times, or if it is this large.
+HUB_FAN = 16
+HUB_NODES = 10_000
+
+# A route also has ``hops``, the most that lie between the start of ``s`` and the start of ``o``.
+_ENDS = ["expr", "s", "o", "s_size", "o_size", "o_length"]
+_MAX_HOPS = "hops + o_length - 1"
+
+
+def _joined(first: DataFrame, second: DataFrame, *summed: str) -> DataFrame:
+    """Routes of ``first`` continued by routes of ``second``, with the ``summed`` columns added up."""
+    before = first.selectExpr("expr", "s", "s_size", "o AS via", *(f"{column} AS {column}_before" for column in summed))
+    joined = before.join(second.drop("s_size").withColumnRenamed("s", "via"), ["expr", "via"])
+    return joined.selectExpr(
+        *(f"{column}_before + {column} AS {column}" if column in summed else column for column in second.columns)
+    )
+
+
+def _double(routes: DataFrame) -> DataFrame:
+    """Double ``span``, the number of links that known routes may have.
+
+    Only routes of the full span are continued, so each longer route is derived once.
+    """
+    return (
+        routes.unionByName(_joined(routes.where("open"), routes, "hops", "n_links"))
+        .groupBy(*_ENDS)
+        .agg(F.expr("max(hops) AS hops"), F.expr("max(n_links) AS n_links"), F.expr("2 * max(span) AS span"))
+        .selectExpr("*", "n_links = span AS open")
+    )
+
+
+def _closure(links: DataFrame) -> DataFrame:
+    """All routes over acyclic ``links``, in logarithmically many passes."""
+    start = _double(links.selectExpr("*", "1L AS n_links", "1L AS span", "true AS open"))
+    return fixpoint(ScratchTable(start, counting="open"), _double).select(*_ENDS, "hops")
+
+
+def _rows(source: DataFrame, kind: str, max_hops: str) -> DataFrame:
+    return source.selectExpr(
+        "expr",
+        f"'{kind}' AS kind",
+        "s AS segment",
+        "o AS target",
+        "s_size AS segment_size",
+        "o_size AS target_size",
+        f"{max_hops} AS max_hops",
+    )
+
+
+def _bundle_at_hubs(routes: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Complete the ``routes`` that stop at ``hubs`` ``(expr, s)``. A bundle is named by its smallest segment."""
+    beyond = _closure(routes.join(hubs, ["expr", "s"], "left_semi")).withColumnRenamed("s", "hub")
+    depths = splittable(beyond.groupBy("expr", "hub").agg(F.expr(f"max({_MAX_HOPS}) AS depth")))
+    to_hubs = routes.selectExpr("expr", "s", "s_size", "o AS hub", "hops").join(depths, ["expr", "hub"])
+    users = materialize(
+        to_hubs.groupBy("expr", "s", "s_size").agg(set_digest("hub").alias("hubs"), F.expr("max(hops + depth) AS depth"))
+    )
+    bundles = splittable(users.groupBy("expr", "hubs").agg(F.expr("min(s) AS bundle"), F.expr("sum(s_size) AS n_before")))
+    contents = materialize(
+        bundles.join(to_hubs.selectExpr("expr", "s AS bundle", "hub"), ["expr", "bundle"])
+        .join(beyond, ["expr", "hub"])
+        .select("expr", "bundle", "n_before", "o", "o_size")
+        .distinct()
+    )
+    totals = splittable(contents.groupBy("expr", "bundle").agg(F.expr("sum(o_size) AS o_size")))
+    users = users.join(bundles, ["expr", "hubs"])
+    direct = routes.join(users.select("expr", "s", "bundle"), ["expr", "s"], "left").join(
+        contents, ["expr", "bundle", "o"], "left_anti"
+    )
+    return union_all(
+        [
+            _rows(direct, "direct", _MAX_HOPS),
+            _rows(users.join(totals, ["expr", "bundle"]).withColumnRenamed("bundle", "o"), "enter", "depth"),
+            _rows(contents.withColumnsRenamed({"bundle": "s", "n_before": "s_size"}), "leave", "NULL"),
+        ]
+    )
+
+
+def segment_reach(graph: SegmentGraph, hub_fan: float = HUB_FAN) -> DataFrame:
+    """``(expr, kind, segment, target, segment_size, target_size, max_hops)``.
+
+    Sizes count nodes; a bundle's is that of all segments on its far side. ``max_hops`` is the longest
+    route that a row stands for. Links that leave a first segment, as a rule most of them, stay out of
+    the loop and are attached at the end, and so are those that leave a hub.
+    """
+    ends = graph.links.selectExpr("expr", "stack(2, s, s_size, 1, 0, o, o_size, 0, 1) AS (s, size, leaves, enters)")
+    degrees = ends.groupBy("expr", "s", "size").agg(F.expr("sum(leaves) AS n_out"), F.expr("sum(enters) AS n_in"))
+    is_hub = f"n_in / (n_in + n_out) * n_out >= {hub_fan} OR size >= {HUB_NODES}"
+    junctions = ScratchTable(degrees.where("n_in > 0 AND n_out > 0").selectExpr("expr", "s", f"{is_hub} AS hub"), "hub")
+    passable = junctions.rows.where("NOT hub")
+
+    links = graph.links.selectExpr(*_ENDS, "s_length AS hops")
+    inner = _closure(links.join(passable, ["expr", "s"], "left_semi"))
+    outer = links.join(passable, ["expr", "s"], "left_anti")
+    outer = outer.unionByName(_joined(outer, inner, "hops")).groupBy(*_ENDS).agg(F.expr("max(hops) AS hops"))
+    routes = outer.unionByName(inner)
+    if not junctions.count:
+        return _rows(routes, "direct", _MAX_HOPS)
+    return _bundle_at_hubs(materialize(routes), junctions.rows.where("hub"))

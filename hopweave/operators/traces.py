@@ -7,6 +7,7 @@ from hopweave.frames import splittable
 from hopweave.functions.node_lists import format_node_list, node_set, parse_node_list
 from hopweave.operators.boundary import boundary_edges
 from hopweave.operators.condensation import distinct_edges
+from hopweave.operators.paths import only_relations
 from hopweave.sources.scratch import materialize
 
 
@@ -23,7 +24,7 @@ def _readable(parsed: DataFrame) -> DataFrame:
 
 def _walked_edges(traces: DataFrame, edges: DataFrame) -> DataFrame:
     """The distinct edges of the predicates that some trace follows."""
-    return distinct_edges(edges.join(traces.selectExpr("pred AS expr").distinct(), "expr", "left_semi")).rows
+    return distinct_edges(only_relations(edges, traces.selectExpr("pred AS expr"))).rows
 
 
 def _with_text(paths: DataFrame) -> DataFrame:

@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from hopweave.operators import stars
 from hopweave.operators.paths import graph_nodes
 from hopweave.sources import ntriples
-from hopweave.sources.dictionary import DictionaryTable, decode, distinct_terms, write_encoded
+from hopweave.sources.dictionary import (
+    DictionaryTable,
+    decode,
+    decode_pairs,
+    distinct_terms,
+    predicate_name,
+    write_encoded,
+)
 from hopweave.sources.index_store import IndexStore
 from hopweave.sources.scratch import materialize, output_folder
 from hopweave.sources.sinks import write_answer
@@ -79,10 +86,8 @@ def dump_to_star_answers(
     output_dir = output_folder(spark, output_dir)
     graph = write_encoded(load_ntriples(spark, data_dir, output_dir, text_dir), output_dir)
     triples = graph.triples.selectExpr("sub", "CAST(pred AS STRING) AS pred", "obj")
-    pred_id = graph.id_of(pred)
-    expr = pred if pred_id is None else str(pred_id)
+    expr = predicate_name(graph.dictionary, pred)
     index = IndexStore(spark, f"{output_dir}/indexes").ensure(triples, [expr])
-    pairs = decode(stars.star(index, expr, graph_nodes(triples)), graph.dictionary, ["s", "o"])
-    answer = materialize(pairs.selectExpr("s_term AS s", "o_term AS o"))
+    answer = materialize(decode_pairs(stars.star(index, expr, graph_nodes(triples)), graph.dictionary))
     write_answer(answer, f"{output_dir}/answer")
     return answer

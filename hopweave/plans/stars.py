@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hopweave.frames import union_all, value_frame
 from hopweave.operators import stars
-from hopweave.operators.paths import as_relation, graph_nodes, step, steps
+from hopweave.operators.paths import as_relation, graph_nodes, only_relations, step, steps
 from hopweave.operators.sequences import Expression, expression_name
 from hopweave.sources.index_store import IndexStore
 from hopweave.sources.scratch import output_folder
@@ -97,7 +97,7 @@ def seeded_star_from_index(spark: SparkSession, data_dir: str, output_dir: str |
     """``p*`` from each given start node. Predicates that cannot chain have no index and give their direct edges."""
     store = IndexStore(spark, output_folder(spark, output_dir))
     starts = starts_of(spark, data_dir)
-    edges = edges_of(spark, data_dir).join(starts.select("expr").distinct(), "expr", "left_semi")
+    edges = only_relations(edges_of(spark, data_dir), starts)
     store.add_chainable(edges)
     direct = store.pending(edges).join(starts, ["expr", "s"], "left_semi").distinct()
     return stars.star_from(store.read(), starts).unionByName(direct).withColumnRenamed("expr", "pred")

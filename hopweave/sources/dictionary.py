@@ -70,6 +70,17 @@ def decode(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> Da
     return rows
 
 
+def decode_pairs(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """An answer ``(s, o)`` with terms in place of ids."""
+    return decode(pairs, dictionary, ["s", "o"]).selectExpr("s_term AS s", "o_term AS o")
+
+
+def predicate_name(dictionary: DataFrame, iri: str) -> str:
+    """What an encoded graph calls a predicate: its id. An unknown IRI stays as it is, and so matches no id."""
+    entry = dictionary.where(F.col("term") == iri).first()
+    return str(entry["term_id"]) if entry else iri
+
+
 @dataclass(frozen=True)
 class EncodedGraph:
     """Stored triples whose three positions are ids, with their dictionary."""
@@ -77,11 +88,6 @@ class EncodedGraph:
     triples: DataFrame
     dictionary: DataFrame
 
-    def id_of(self, term: str) -> int | None:
-        """The id of one term, such as a predicate that a query names."""
-        entry = self.dictionary.where(F.col("term") == term).first()
-        return entry["term_id"] if entry else None
-
 
 def write_encoded(triples: DataFrame, output_dir: str) -> EncodedGraph:
     """Encode distinct text triples into the tables ``dictionary``, ``encoded_triples`` and ``predicates``.

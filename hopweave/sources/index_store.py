@@ -18,14 +18,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopweave.concurrency import run_together
 from hopweave.frames import empty_frame, union_all, value_frame
+from hopweave.functions.digests import set_digest
 from hopweave.operators.boundary import keep_chainable
 from hopweave.operators.changes import recondense
 from hopweave.operators.closure import transitive_closure
 from hopweave.operators.components import cycle_members
 from hopweave.operators.condensation import CondensedGraph, condense, distinct_edges
 from hopweave.operators.paths import predicate_relations
-from hopweave.operators.reach_index import ReachIndex, segment_reach
+from hopweave.operators.reach_index import ReachIndex
+from hopweave.operators.segment_reach import segment_reach
 from hopweave.operators.segments import SegmentGraph
 from hopweave.operators.sequences import (
     IS_SEQUENCE,
@@ -47,13 +50,13 @@ _CATALOGUE_SCHEMA = """expr string, build string, n_edges bigint, n_nodes bigint
     fingerprint string, build_seconds double"""
 _MEMBERS_SCHEMA = """expr string, node {node}, n_out bigint, n_in bigint, cluster {node}, cyclic boolean,
     cluster_size bigint, segment {node}, pos bigint, rank bigint, segment_size bigint"""
-_REACH_SCHEMA = "expr string, segment {node}, target {node}, segment_size bigint, target_size bigint, max_hops bigint"
+_REACH_SCHEMA = """expr string, kind string, segment {node}, target {node}, segment_size bigint, target_size bigint,
+    max_hops bigint"""
 
 
 def _fingerprints(edges: DataFrame) -> DataFrame:
-    """``(expr, fingerprint)``: the count and a 128-bit hash of each set of distinct edges, in any order."""
-    hashes = "hex(bit_xor(xxhash64(1, s, o))), hex(bit_xor(xxhash64(2, o, s)))"
-    return edges.groupBy("expr").agg(F.expr(f"concat_ws('-', count(*), {hashes}) AS fingerprint"))
+    """``(expr, fingerprint)``, which differs as soon as the distinct edges do."""
+    return edges.groupBy("expr").agg(set_digest("s", "o").alias("fingerprint"))
 
 
 class IndexStore:
@@ -166,8 +169,11 @@ class IndexStore:
         """The first half of a build: write the index tables, which nobody reads yet. Returns the build's name."""
         build = uuid.uuid4().hex
         segments = SegmentGraph(graph)
-        write_by_name(segments.members(), "expr", self._table_path(build, "members"), order=["node"])
-        write_by_name(segment_reach(segments), "expr", self._table_path(build, "reach"), order=["segment"])
+        run_together(
+            self.spark,
+            lambda: write_by_name(segments.members(), "expr", self._table_path(build, "members"), ["node"]),
+            lambda: write_by_name(segment_reach(segments), "expr", self._table_path(build, "reach"), ["kind", "segment"]),
+        )
         return build
 
     def _publish(self, graph: CondensedGraph, started: float, names: DataFrame | None = None) -> None:
