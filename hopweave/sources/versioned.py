@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hopweave.frames import empty_frame, union_all
 from hopweave.sources import folders
+from hopweave.sources.scratch import ScratchTable
 
 # After this many partial writes the table is rewritten as a whole, which keeps reads short.
 MAX_DELTAS = 16
@@ -61,8 +62,11 @@ class VersionedTable:
         self._write_delta(rows, "insert")
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows, one per key, whose keys the table lacks. Repeating the call adds nothing."""
-        self.append(rows.join(self.lookup(rows), self.keys, "left_anti"))
+        """Add the rows, one per key, whose keys the table lacks. Repeating the call writes nothing."""
+        new = ScratchTable(rows.join(self.lookup(rows), self.keys, "left_anti"))
+        if new.count:
+            self.append(new.rows)
+        new.discard()
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished folders, which the table's owner may remove between runs."""

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime, timedelta, timezone
 from itertools import pairwise
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from hopweave.sources.scratch import materialize
 
+MIDNIGHT = datetime(2024, 3, 1, tzinfo=timezone.utc)
+
 
 def walk(*nodes):
     return set(pairwise(nodes))
@@ -50,6 +53,12 @@ SHAPES = {
 RELATIONS = SHAPES | {f"random {seed}": random_graph(seed) for seed in range(40)}
 
 
+def change(change_id, minute, op, sub, obj, pred="p", delay=0):
+    """An edit made ``minute`` minutes after midnight and received ``delay`` minutes later."""
+    changed_at = MIDNIGHT + timedelta(minutes=minute)
+    return change_id, changed_at, changed_at + timedelta(minutes=delay), op, sub, pred, obj
+
+
 def frame(spark, rows, schema):
     """The rows as a stored table. Arrow carries them, which needs no Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
