@@ -7,7 +7,8 @@ Operators take and return DataFrames of a few shapes:
 * edges ``(expr, s, o)``: many relations in one table. ``expr`` is a predicate, or the steps of a
   predicate sequence joined by ``/``. It is part of every key, so one job serves all relations.
 
-Nodes are 64-bit ids or strings.
+Nodes are 64-bit ids or strings. Join keys name the node before ``expr``, because Spark sorts fastest
+when the first key tells most rows apart.
 """
 
 __version__ = "0.1.0"

@@ -43,7 +43,7 @@ def keep_chainable(edges: DataFrame) -> DataFrame:
 
 def _touching(edges: DataFrame, end: str, nodes: DataFrame) -> DataFrame:
     """The edges whose column ``end`` is one of ``nodes``."""
-    return edges.join(nodes.selectExpr("expr", f"node AS {end}"), ["expr", end], "left_semi").select("expr", "s", "o")
+    return edges.join(nodes.selectExpr("expr", f"node AS {end}"), [end, "expr"], "left_semi").select("expr", "s", "o")
 
 
 def interior_edges(edges: DataFrame) -> DataFrame:
@@ -55,5 +55,5 @@ def interior_edges(edges: DataFrame) -> DataFrame:
 def boundary_edges(edges: DataFrame) -> DataFrame:
     """Distinct ``(expr, s, o, side)``: side ``source`` if ``s`` is a source, ``sink`` if ``o`` is a sink."""
     sides = edges.selectExpr("expr", "s", "o", "stack(2, 'source', s, 'sink', o) AS (side, node)")
-    outer = sides.join(splittable(link_nodes(edges)), ["expr", "node"], "left_anti")
+    outer = sides.join(splittable(link_nodes(edges)), ["node", "expr"], "left_anti")
     return outer.select("expr", "s", "o", "side").distinct()

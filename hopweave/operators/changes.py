@@ -74,12 +74,12 @@ def recondense(index: ReachIndex, edges: DataFrame, edited: DataFrame) -> Conden
     old graph, both after the object of an edited edge and before the subject of one. The index
     names those nodes without a search, and all other nodes keep their clusters.
     """
-    segment = ["expr", "segment"]
+    segment = ["segment", "expr"]
 
     def at_and_after(view: ReachIndex, end: str) -> DataFrame:
         nodes = edited.selectExpr("expr", f"{end} AS node").distinct()
-        touched = view.members.join(nodes, ["expr", "node"], "left_semi").select(*segment).distinct()
-        return touched.union(view.segments_after(splittable(touched))).distinct()
+        touched = view.members.join(nodes, ["node", "expr"], "left_semi").select(*segment).distinct()
+        return touched.unionByName(view.segments_after(splittable(touched))).distinct()
 
     doubtful = at_and_after(index, "o").join(at_and_after(index.reversed(), "s"), segment, "left_semi")
     settled = materialize(
@@ -89,5 +89,5 @@ def recondense(index: ReachIndex, edges: DataFrame, edited: DataFrame) -> Conden
     )
     edges = in_doubt = distinct_edges(edges).rows
     for end in ("s", "o"):
-        in_doubt = in_doubt.join(settled.selectExpr("expr", f"node AS {end}"), ["expr", end], "left_anti")
+        in_doubt = in_doubt.join(settled.selectExpr("expr", f"node AS {end}"), [end, "expr"], "left_anti")
     return CondensedGraph(edges, cycle_members(in_doubt).unionByName(settled.where("cyclic").drop("cyclic")))

@@ -25,6 +25,7 @@ LANE_JOBS = (3, 4)
 LANE_GROWTH = 8
 
 _PAIR = ["expr", "s", "o"]
+_PAIR_KEY = ["s", "o", "expr"]
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
             stride = horizon
         outermost = known.where(f"hops > {horizon - stride}").withColumnRenamed("o", "via")
         jumps = known.where(f"hops = {stride}").selectExpr("expr", "s AS via", "o", "hops AS jumped")
-        further = outermost.join(jumps, ["expr", "via"]).selectExpr(*_PAIR, "hops + jumped")
+        further = outermost.join(jumps, ["via", "expr"]).selectExpr(*_PAIR, "hops + jumped")
         horizon += stride
         merged = known.union(further).groupBy(*_PAIR).agg(F.expr("min(hops) AS hops"))
         previous, table = table, ScratchTable(merged, counting=f"hops = {horizon}")
@@ -58,13 +59,13 @@ def _extend_lanes(lanes: DataFrame) -> DataFrame:
     search covers a whole lane, so long chains and rings take few steps.
     """
     onward = materialize(
-        lanes.groupBy("expr", F.expr("via AS last"))
+        lanes.groupBy(F.expr("via AS last"), "expr")
         .agg(F.expr("count(*) AS n_ways"), F.expr("first(lane) AS rest"))
         .where("n_ways = 1")
     )
     for _ in range(LANE_GROWTH - 1):
         ends = lanes.selectExpr("*", "element_at(lane, -1) AS last")
-        lanes = ends.join(onward, ["expr", "last"], "left").selectExpr(
+        lanes = ends.join(onward, ["last", "expr"], "left").selectExpr(
             "expr", "via", "concat(lane, coalesce(rest, array())) AS lane"
         )
     return lanes
@@ -81,15 +82,15 @@ def _search(
     ``best`` gets rows that have moved ``n_moved`` nodes along a ``lane`` and keeps one per pair.
     ``unseen`` drops the rows that earlier finds make useless.
     """
-    # Every node also has an empty lane, on which open and closed rows stay where they are. That keeps
-    # the join inner, and Spark can split a hub on either side.
+    # Every node also has an empty lane, on which a row stays where it is. That keeps the join inner,
+    # and Spark can split a hub on either side.
     nodes = edges.select("expr", "o").union(first.select("expr", "o")).distinct()
-    stays = nodes.selectExpr("expr", "o AS via", "slice(array(o), 1, 0) AS lane", "explode(array(true, false)) AS open")
-    lanes = edges.select(*_PAIR).distinct().selectExpr("expr", "s AS via", "array(o) AS lane", "true AS open")
+    stays = nodes.selectExpr("expr", "o AS via", "slice(array(o), 1, 0) AS lane")
+    lanes = edges.select(*_PAIR).distinct().selectExpr("expr", "s AS via", "array(o) AS lane")
     moves = materialize(lanes.union(stays))
 
     def step(state: DataFrame) -> DataFrame:
-        rows = state.withColumnRenamed("o", "via").join(moves, ["expr", "via", "open"])
+        rows = state.withColumnRenamed("o", "via").join(moves, ["via", "expr"]).where("open OR size(lane) = 0")
         return best(
             rows.selectExpr("* EXCEPT (open)", "posexplode_outer(lane) AS (i, node)").selectExpr(
                 "*", "coalesce(node, via) AS o", "coalesce(i + 1, 0) AS n_moved", "i + 1 <=> size(lane) AS open"
@@ -108,8 +109,7 @@ def _search(
         state = fresh.rows.where("open")
         if job in LANE_JOBS:
             moves = only_relations(moves, state)
-            lanes = _extend_lanes(moves.where("size(lane) > 0")).selectExpr("*", "true AS open")
-            moves = materialize(lanes.unionByName(moves.where("size(lane) = 0")))
+            moves = materialize(_extend_lanes(moves.where("size(lane) > 0")).unionByName(moves.where("size(lane) = 0")))
 
 
 def closure_after(first: DataFrame, edges: DataFrame) -> DataFrame:
@@ -118,8 +118,8 @@ def closure_after(first: DataFrame, edges: DataFrame) -> DataFrame:
         distinct_edges(first).rows,
         edges,
         best=lambda rows: rows.groupBy(*_PAIR).agg(F.expr("bool_and(open) AS open")),
-        unseen=lambda rows, seen: rows.join(seen, _PAIR, "left_anti"),
-    )
+        unseen=lambda rows, seen: rows.join(seen, _PAIR_KEY, "left_anti"),
+    ).select(*_PAIR)
 
 
 def then_zero_or_more(first: DataFrame, path: DataFrame) -> DataFrame:
@@ -153,14 +153,14 @@ def shortest_routes(edges: DataFrame, starts: DataFrame) -> DataFrame:
     edges = only_relations(edges, starts)
 
     def shortest(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.groupBy(*_PAIR).agg(F.expr(f"min(struct({', '.join(columns)})) AS best")).select(*_PAIR, "best.*")
+        return rows.groupBy(*_PAIR_KEY).agg(F.expr(f"min(struct({', '.join(columns)})) AS b")).select(*_PAIR, "b.*")
 
     def best(rows: DataFrame) -> DataFrame:
         path = "concat_ws(',', path, CAST(slice(lane, 1, n_moved) AS ARRAY<STRING>))"
         return shortest(rows, "hops + n_moved AS hops", "open", f"{path} AS path")
 
     def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
-        no_longer = F.expr("new.expr = old.expr AND new.s = old.s AND new.o = old.o AND old.hops <= new.hops")
+        no_longer = F.expr("new.s = old.s AND new.o = old.o AND new.expr = old.expr AND old.hops <= new.hops")
         return rows.alias("new").join(seen.alias("old"), no_longer, "left_anti")
 
     first = materialize(starts.selectExpr("expr", "s", "s AS o", "0L AS hops", "CAST(s AS STRING) AS path"))

@@ -84,7 +84,7 @@ def _colours(edges: DataFrame) -> DataFrame:
     is_text = dict(edges.dtypes)["s"] == "string"
     # xxhash64 is one-to-one on 64-bit integers; a text keeps itself as a tie-breaker.
     rank = "concat(xxhash64(node), ':', node)" if is_text else "xxhash64(CAST(node AS BIGINT))"
-    key = ["expr", "forward", "node"]
+    key = ["node", "forward", "expr"]
     feeds = edges.selectExpr("expr", "stack(2, true, s, o, false, o, s) AS (forward, sender, node)")
     silent = feeds.selectExpr("expr", "forward", "NULL AS sender", "sender AS node")
     start = (
@@ -96,9 +96,9 @@ def _colours(edges: DataFrame) -> DataFrame:
 
     def spread(state: DataFrame) -> DataFrame:
         senders = state.withColumnRenamed("node", "sender")
-        by_edge = feeds.join(senders.where("open"), ["expr", "forward", "sender"])
+        by_edge = feeds.join(senders.where("open"), ["sender", "forward", "expr"])
         anchored = state.where("anchor <> node").selectExpr(*key, "anchor AS sender")
-        by_anchor = anchored.join(senders, ["expr", "forward", "sender"])
+        by_anchor = anchored.join(senders, ["sender", "forward", "expr"])
         heard = union_all(
             [
                 state.selectExpr(*key, "colour", "colour AS before", "anchor", "NULL AS further"),
@@ -126,15 +126,15 @@ def _split_by_colour(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     colours = materialize(_colours(edges))
     alike = materialize(
-        edges.join(colours.withColumnRenamed("node", "s"), ["expr", "s"]).join(
-            colours.withColumnRenamed("node", "o"), ["expr", "o", "upstream", "downstream"], "left_semi"
+        edges.join(colours.withColumnRenamed("node", "s"), ["s", "expr"]).join(
+            colours.withColumnRenamed("node", "o"), ["o", "upstream", "downstream", "expr"], "left_semi"
         )
     )
     members = alike.where("upstream = downstream").selectExpr("expr", "s AS node", "upstream").distinct()
     clusters = members.groupBy("expr", "upstream").agg(
         F.expr("min(node) AS cluster"), F.expr("count(*) AS cluster_size")
     )
-    found = members.join(splittable(clusters), ["expr", "upstream"]).drop("upstream")
+    found = members.join(splittable(clusters), ["upstream", "expr"]).drop("upstream")
     return found, alike.where("upstream <> downstream").select("expr", "s", "o")
 
 

@@ -42,7 +42,7 @@ class CondensedGraph:
         """``(expr, node, n_out, n_in, cluster, cyclic, cluster_size)`` for each end of an edge."""
         return (
             node_degrees(self.edges)
-            .join(self.cycles, ["expr", "node"], "left")
+            .join(self.cycles, ["node", "expr"], "left")
             .selectExpr(
                 "expr",
                 "node",
@@ -58,7 +58,7 @@ class CondensedGraph:
         """Each edge with the cluster of both ends: ``s_cluster``, ``s_cyclic``, ``s_size`` and the same for ``o``."""
         edges = self.edges
         for end in ("s", "o"):
-            edges = edges.join(self.cycles.withColumnRenamed("node", end), ["expr", end], "left").selectExpr(
+            edges = edges.join(self.cycles.withColumnRenamed("node", end), [end, "expr"], "left").selectExpr(
                 *edges.columns,
                 f"coalesce(cluster, {end}) AS {end}_cluster",
                 f"cluster IS NOT NULL AS {end}_cyclic",

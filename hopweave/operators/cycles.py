@@ -35,7 +35,7 @@ def cycle_throughs(graph: CondensedGraph) -> DataFrame:
     The result is a product by definition. The exits of a busy cycle are salted over tiles, so that
     many tasks share it.
     """
-    cycle = ["expr", "cluster"]
+    cycle = ["cluster", "expr"]
     entries = cycle_entries(graph).selectExpr(*cycle, "s AS entry_node").distinct()
     exits = materialize(cycle_exits(graph).selectExpr(*cycle, "o AS exit_node").distinct())
     tiles = splittable(exits.groupBy(*cycle).agg(F.expr(f"count(*) DIV {TILE_EXITS} + 1 AS n_tiles")))
@@ -59,7 +59,7 @@ def member_lists(cycles: DataFrame, max_members: int = MAX_LISTED_MEMBERS) -> Da
     checked = cycles.selectExpr(
         "expr", "cluster", f"if(cluster_size <= {max_members}, node, raise_error({refusal})) AS node"
     )
-    return checked.groupBy("expr", "cluster").agg(F.expr("sort_array(collect_list(node)) AS members"))
+    return checked.groupBy("cluster", "expr").agg(F.expr("sort_array(collect_list(node)) AS members"))
 
 
 def classify_shapes(edges: DataFrame) -> DataFrame:

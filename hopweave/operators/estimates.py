@@ -45,19 +45,15 @@ def estimate_reach(edges: DataFrame) -> DataFrame:
     """
     graph = SegmentGraph(condense(edges))
     members = materialize(graph.members())
-    entered = splittable(graph.links.selectExpr("expr", "o AS segment").distinct())
-    contents = (
-        members.join(entered, ["expr", "segment"], "left_semi")
-        .groupBy("expr", F.expr("segment AS o"))
+    segment = ["segment", "expr"]
+    contents = materialize(
+        members.join(graph.segments.where("NOT is_first"), segment, "left_semi")
+        .groupBy(F.expr("segment AS o"), "expr")
         .agg(F.expr(f"{_sketch('node', FINE_BITS)} AS sketch"))
     )
-    seeds = (
-        graph.links.join(splittable(contents), ["expr", "o"])
-        .groupBy("expr", F.expr("s AS segment"))
-        .agg(F.expr("0L AS distance"), F.expr("hll_union_agg(sketch) AS sketch"))
-    )
-    beyond = graph.propagate(splittable(seeds), {"sketch": "hll_union_agg"}, backward=True)
-    counts = count_reachable(members, beyond.selectExpr("expr", "segment", "hll_sketch_estimate(sketch) AS n_beyond"))
+    seeds = graph.links.join(contents, ["o", "expr"]).selectExpr("expr", "s AS segment", "0L AS distance", "sketch")
+    beyond = graph.propagate(seeds, {"sketch": "hll_union_agg"}, backward=True)
+    counts = count_reachable(members, beyond.selectExpr(*segment, "hll_sketch_estimate(sketch) AS n_beyond"))
     return counts.where("n_reachable > 0").selectExpr("expr", "node", "n_reachable AS est_reachable")
 
 

@@ -24,7 +24,7 @@ def _candidates(paths: Mapping[str, DataFrame], known: DataFrame) -> DataFrame:
     answers = evidence.groupBy("expr", "s").agg(F.expr("min(o) AS least"), F.expr("max(o) AS most"))
     role = "CASE WHEN least = most THEN 'only' WHEN o = least THEN 'first' ELSE 'other' END"
     return (
-        evidence.join(splittable(answers), ["expr", "s"])
+        evidence.join(splittable(answers), ["s", "expr"])
         .groupBy("s", "o")
         .agg(F.expr(f"sort_array(collect_list(concat(expr, ' ', {role}))) AS pattern"))
         .join(known.selectExpr("s", "o", "true AS correct"), ["s", "o"], "left")

@@ -27,8 +27,8 @@ TILE_NODES = 1024
 
 # The lowest rank that a member reaches in its own segment. A cluster without a cycle is one node.
 _FIRST_RANK = "if(cyclic, rank, rank + 1)"
-_SEGMENT = ["expr", "segment"]
-_BUNDLE = ["expr", "bundle"]
+_SEGMENT = ["segment", "expr"]
+_BUNDLE = ["bundle", "expr"]
 
 
 def count_reachable(members: DataFrame, beyond: DataFrame) -> DataFrame:
@@ -76,16 +76,16 @@ class ReachIndex:
     def follow(self, rows: DataFrame) -> DataFrame:
         """Replace each row's ``o`` by every node that it reaches by one or more edges of the row's ``expr``."""
         carried = [column for column in rows.columns if column != "o"]
-        return self._expand(rows.join(self._places("o"), ["expr", "o"]), carried)
+        return self._expand(rows.join(self._places("o"), ["o", "expr"]), carried)
 
     def connects(self, rows: DataFrame) -> DataFrame:
         """Add ``connected``: whether one or more edges of ``expr`` lead from ``s`` to ``o``. Nothing is listed."""
         targets = self.members.selectExpr("expr", "node AS o", "segment AS target", "rank")
-        located = rows.join(self._places("s"), ["expr", "s"], "left").join(targets, ["expr", "o"], "left")
+        located = rows.join(self._places("s"), ["s", "expr"], "left").join(targets, ["o", "expr"], "left")
         pair = [*_SEGMENT, "target"]
         asked = located.select(*pair).dropna().distinct()
         direct, enters, leaves = self._kinds()
-        bundled = asked.join(enters, _SEGMENT).join(leaves, [*_BUNDLE, "target"], "left_semi").select(*pair)
+        bundled = asked.join(enters, _SEGMENT).join(leaves, ["target", *_BUNDLE], "left_semi").select(*pair)
         paired = asked.join(direct, pair, "left_semi").union(bundled).selectExpr("*", "true AS paired")
         return located.join(paired, pair, "left").selectExpr(
             *rows.columns, "coalesce(paired, segment = target AND rank >= first_rank, false) AS connected"
@@ -149,7 +149,7 @@ class ReachIndex:
         # The members of a cycle share one rank, so a hash spreads them over the ranks they occupy.
         tile = f"(rank + pmod(xxhash64(node), cluster_size)) DIV {TILE_NODES} AS tile"
         targets = self.members.selectExpr("expr", "segment AS target", tile, "rank", "node AS o")
-        return tiles.join(targets, ["expr", "target", "tile"]).where("rank >= first_rank").select(*carried, "o")
+        return tiles.join(targets, ["target", "tile", "expr"]).where("rank >= first_rank").select(*carried, "o")
 
 
 def build_index(edges: DataFrame) -> ReachIndex:

@@ -56,7 +56,7 @@ def _walk(walkers: DataFrame, triples: DataFrame, n_steps: int) -> DataFrame:
     arrived = [walkers.where("size(todo) = 0")]
     for _ in range(n_steps):
         moving = walkers.selectExpr(*carried, "o", "get(todo, 0) AS pred", "slice(todo, 2, size(todo)) AS todo")
-        walkers = materialize(moving.join(edges, ["pred", "o"]).selectExpr(*carried, "obj AS o", "todo").distinct())
+        walkers = materialize(moving.join(edges, ["o", "pred"]).selectExpr(*carried, "obj AS o", "todo").distinct())
         arrived.append(walkers.where("size(todo) = 0"))
     return union_all(arrived).drop("todo")
 
@@ -72,7 +72,7 @@ def closure_answers(requests: DataFrame, index: ReachIndex, flat_edges: DataFram
 
     ``flat_edges`` are those of the predicates that ``index`` leaves out because they cannot chain.
     """
-    pair = ["expr", "s", "o"]
+    pair = ["s", "o", "expr"]
     asked = requests.where(f"{IS_CLOSURE} AND sub IS NOT NULL AND obj IS NOT NULL")
     asked = asked.selectExpr("request_id", "path_kind", f"{FIRST_PRED} AS expr", "sub AS s", "obj AS o").distinct()
     answered, joined = index.connects(asked), "connected"
@@ -142,20 +142,30 @@ def subjects_of(requests: DataFrame, triples: DataFrame, index: ReachIndex | Non
     return answers.withColumnRenamed("o", "s")
 
 
-def _one_edge_counts(paths: DataFrame, triples: DataFrame) -> DataFrame:
-    """``(path, n)`` terms that add up to the pairs of each one-edge path.
+def _label_sets(triples: DataFrame) -> DataFrame:
+    """``(labels, loop, count)``: how many ordered node pairs have each set of ``(pred, forward)`` between them.
 
-    The graph is reduced once to the number of node pairs per set of labels between them; a set holds
-    each predicate at most twice. However many paths are asked, they meet only that summary.
+    A set holds each predicate at most twice. Pairs are grouped in one order only and then mirrored.
     """
-    label_sets = (
-        _both_ways(triples)
-        .groupBy("sub", "obj")
-        .agg(F.expr("sort_array(collect_set(struct(pred, forward))) AS labels"))
-        .groupBy("labels", F.expr("sub = obj AS loop"))
+    mirrored = "transform(labels, label -> struct(label.pred AS pred, NOT label.forward AS forward))"
+    both_orders = f"if(loop, array(concat(labels, {mirrored})), array(labels, {mirrored}))"
+    return (
+        triples.groupBy(F.expr("least(sub, obj) AS low"), F.expr("greatest(sub, obj) AS high"))
+        .agg(F.expr("collect_set(struct(pred, sub <= obj AS forward)) AS labels"))
+        .groupBy(F.expr("sort_array(labels) AS labels"), F.expr("low = high AS loop"))
         .count()
+        .selectExpr(f"explode({both_orders}) AS labels", "loop", "count")
+        .groupBy(F.expr("sort_array(labels) AS labels"), "loop")
+        .agg(F.expr("sum(count) AS count"))
     )
-    label_sets = materialize(label_sets).selectExpr("*", "inline(labels)")
+
+
+def _one_edge_counts(paths: DataFrame, triples: DataFrame) -> DataFrame:
+    """``(path, n)`` terms that add up to the pairs of each one-edge path.
+
+    However many paths are asked, the graph is read once and they meet only its label sets.
+    """
+    label_sets = materialize(_label_sets(triples)).selectExpr("*", "inline(labels)")
     one_edge = paths.where(_IS_ONE_EDGE).selectExpr("*", "explode(array(true, false)) AS forward")
     named = one_edge.selectExpr(
         "*", "explode(array_distinct(if(path_kind = 'negated' AND NOT forward, inverse_preds, preds))) AS pred"

@@ -25,7 +25,7 @@ def rollup(memberships: Mapping[str, DataFrame], closure: DataFrame) -> DataFram
         return rows.withColumnRenamed("o", "node").unionByName(rows.join(above, "o").drop("o"))
 
     settled = at_and_above(homes.where("n_homes = 1").groupBy("expr", "o").count())
-    spread = at_and_above(placed.join(splittable(homes.where("n_homes > 1")), ["expr", "s"], "left_semi"))
+    spread = at_and_above(placed.join(splittable(homes.where("n_homes > 1")), ["s", "expr"], "left_semi"))
     counts = settled.unionByName(spread.distinct().groupBy("expr", "node").count())
     return counts.groupBy("node").agg(
         *(F.sum(F.when(F.col("expr") == name, F.col("count")).otherwise(0)).alias(name) for name in memberships)

@@ -27,7 +27,7 @@ _MAX_HOPS = "hops + o_length - 1"
 def _joined(first: DataFrame, second: DataFrame, *summed: str) -> DataFrame:
     """Routes of ``first`` continued by routes of ``second``, with the ``summed`` columns added up."""
     before = first.selectExpr("expr", "s", "s_size", "o AS via", *(f"{column} AS {column}_before" for column in summed))
-    joined = before.join(second.drop("s_size").withColumnRenamed("s", "via"), ["expr", "via"])
+    joined = before.join(second.drop("s_size").withColumnRenamed("s", "via"), ["via", "expr"])
     return joined.selectExpr(
         *(f"{column}_before + {column} AS {column}" if column in summed else column for column in second.columns)
     )
@@ -66,28 +66,28 @@ def _rows(source: DataFrame, kind: str, max_hops: str) -> DataFrame:
 
 def _bundle_at_hubs(routes: DataFrame, hubs: DataFrame) -> DataFrame:
     """Complete the ``routes`` that stop at ``hubs`` ``(expr, s)``. A bundle is named by its smallest segment."""
-    beyond = _closure(routes.join(hubs, ["expr", "s"], "left_semi")).withColumnRenamed("s", "hub")
+    beyond = _closure(routes.join(hubs, ["s", "expr"], "left_semi")).withColumnRenamed("s", "hub")
     depths = splittable(beyond.groupBy("expr", "hub").agg(F.expr(f"max({_MAX_HOPS}) AS depth")))
-    to_hubs = routes.selectExpr("expr", "s", "s_size", "o AS hub", "hops").join(depths, ["expr", "hub"])
+    to_hubs = routes.selectExpr("expr", "s", "s_size", "o AS hub", "hops").join(depths, ["hub", "expr"])
     users = materialize(
         to_hubs.groupBy("expr", "s", "s_size").agg(set_digest("hub").alias("hubs"), F.expr("max(hops + depth) AS depth"))
     )
     bundles = splittable(users.groupBy("expr", "hubs").agg(F.expr("min(s) AS bundle"), F.expr("sum(s_size) AS n_before")))
     contents = materialize(
-        bundles.join(to_hubs.selectExpr("expr", "s AS bundle", "hub"), ["expr", "bundle"])
-        .join(beyond, ["expr", "hub"])
+        bundles.join(to_hubs.selectExpr("expr", "s AS bundle", "hub"), ["bundle", "expr"])
+        .join(beyond, ["hub", "expr"])
         .select("expr", "bundle", "n_before", "o", "o_size")
         .distinct()
     )
     totals = splittable(contents.groupBy("expr", "bundle").agg(F.expr("sum(o_size) AS o_size")))
-    users = users.join(bundles, ["expr", "hubs"])
-    direct = routes.join(users.select("expr", "s", "bundle"), ["expr", "s"], "left").join(
-        contents, ["expr", "bundle", "o"], "left_anti"
+    users = users.join(bundles, ["hubs", "expr"])
+    direct = routes.join(users.select("expr", "s", "bundle"), ["s", "expr"], "left").join(
+        contents, ["bundle", "o", "expr"], "left_anti"
     )
     return union_all(
         [
             _rows(direct, "direct", _MAX_HOPS),
-            _rows(users.join(totals, ["expr", "bundle"]).withColumnRenamed("bundle", "o"), "enter", "depth"),
+            _rows(users.join(totals, ["bundle", "expr"]).withColumnRenamed("bundle", "o"), "enter", "depth"),
             _rows(contents.withColumnsRenamed({"bundle": "s", "n_before": "s_size"}), "leave", "NULL"),
         ]
     )
@@ -107,8 +107,8 @@ def segment_reach(graph: SegmentGraph, hub_fan: float = HUB_FAN) -> DataFrame:
     passable = junctions.rows.where("NOT hub")
 
     links = graph.links.selectExpr(*_ENDS, "s_length AS hops")
-    inner = _closure(links.join(passable, ["expr", "s"], "left_semi"))
-    outer = links.join(passable, ["expr", "s"], "left_anti")
+    inner = _closure(links.join(passable, ["s", "expr"], "left_semi"))
+    outer = links.join(passable, ["s", "expr"], "left_anti")
     outer = outer.unionByName(_joined(outer, inner, "hops")).groupBy(*_ENDS).agg(F.expr("max(hops) AS hops"))
     routes = outer.unionByName(inner)
     if not junctions.count:

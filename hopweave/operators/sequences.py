@@ -81,7 +81,7 @@ def sequence_edges(allowed: DataFrame, sequences: DataFrame) -> DataFrame:
     prefixes = materialize(
         allowed.selectExpr("pred AS a", "sub AS s", "obj AS via")
         .join(plan.select("a", "b").distinct(), "a")
-        .join(allowed.selectExpr("pred AS b", "sub AS via", "obj AS o"), ["b", "via"])
+        .join(allowed.selectExpr("pred AS b", "sub AS via", "obj AS o"), ["via", "b"])
         .select("a", "b", "s", "o")
         .distinct()
     )
@@ -89,7 +89,7 @@ def sequence_edges(allowed: DataFrame, sequences: DataFrame) -> DataFrame:
     three = (
         prefixes.withColumnRenamed("o", "via")
         .join(plan, ["a", "b"])
-        .join(allowed.selectExpr("pred AS c", "sub AS via", "obj AS o"), ["c", "via"])
+        .join(allowed.selectExpr("pred AS c", "sub AS via", "obj AS o"), ["via", "c"])
         .select("expr", "s", "o")
         .distinct()
     )

@@ -66,7 +66,7 @@ def index_statistics(graph: SegmentGraph, triples: DataFrame, k: int = 100) -> D
         .selectExpr("expr", "s AS start", "path", "hops", "'' AS members", "0L AS length")
     )
     largest = first_rows(cycle_sizes(graph.condensed), k, "expr", "cluster_size DESC, cluster")
-    cycles = _measured_cycles(graph.condensed.cycles.join(largest, ["expr", "cluster"], "left_semi")).selectExpr(
+    cycles = _measured_cycles(graph.condensed.cycles.join(largest, ["cluster", "expr"], "left_semi")).selectExpr(
         "expr", "cluster AS start", "'' AS path", "0L AS hops", "members", "length"
     )
     return (

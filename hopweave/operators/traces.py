@@ -50,7 +50,7 @@ def audit_traces(traces: DataFrame, edges: DataFrame) -> DataFrame:
     )
     missing = (
         hops.selectExpr("trace_id", "expr", "nodes[i] AS s", "o", "i + 1L AS position")
-        .join(_walked_edges(traces, edges), ["expr", "s", "o"], "left_anti")
+        .join(_walked_edges(traces, edges), ["s", "o", "expr"], "left_anti")
         .groupBy("trace_id")
         .agg(F.expr("count(*) AS n_missing"), F.expr("min(position) AS first_missing"))
     )
@@ -73,11 +73,11 @@ def extend_traces(traces: DataFrame, edges: DataFrame) -> DataFrame:
     edges = _walked_edges(traces, edges)
     subjects = splittable(edges.selectExpr("expr", "s", "true AS goes_on").distinct())
     ends = _readable(parse_traces(traces)).selectExpr("*", "element_at(nodes, -1) AS s")
-    onward = edges.join(subjects.withColumnRenamed("s", "o"), ["expr", "o"], "left")
-    extended = ends.join(onward, ["expr", "s"]).selectExpr(
+    onward = edges.join(subjects.withColumnRenamed("s", "o"), ["o", "expr"], "left")
+    extended = ends.join(onward, ["s", "expr"]).selectExpr(
         "trace_id", "array_append(nodes, o) AS nodes", "true AS extended", "goes_on IS NULL AS done"
     )
-    stuck = ends.join(subjects, ["expr", "s"], "left_anti").selectExpr(
+    stuck = ends.join(subjects, ["s", "expr"], "left_anti").selectExpr(
         "trace_id", "nodes", "false AS extended", "true AS done"
     )
     return _with_text(extended.union(stuck)).select("trace_id", "path", "hops", "extended", "done")
@@ -91,8 +91,8 @@ def attach_boundary(traces: DataFrame, edges: DataFrame) -> DataFrame:
     whole = (
         _readable(parse_traces(traces))
         .selectExpr("*", "nodes[0] AS first", "element_at(nodes, -1) AS last")
-        .join(to_sink, ["expr", "last"])
-        .join(from_source, ["expr", "first"])
+        .join(to_sink, ["last", "expr"])
+        .join(from_source, ["first", "expr"])
         .selectExpr("trace_id", "s", "o", "concat(array(s), nodes, array(o)) AS nodes")
     )
     return _with_text(whole).drop("nodes")

@@ -110,10 +110,10 @@ def write_index(
     output_dir: str | None = None,
     expressions: Sequence[Expression] = ("handsOverTo", ("bornIn", "notedFor")),
 ) -> DataFrame:
-    """Store the indexes of chosen predicates or sequences, and return their catalogue entries."""
+    """Store the indexes of chosen predicates or sequences, and return the catalogue entries of those with edges."""
     store = IndexStore(spark, output_folder(spark, output_dir))
     store.write(graph_of(spark, data_dir), expressions)
-    return store.entries(expressions).select("expr", *_SHAPE, "n_pairs")
+    return store.entries(expressions).where("n_edges > 0").select("expr", *_SHAPE, "n_pairs")
 
 
 def read_index(

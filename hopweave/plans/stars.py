@@ -99,7 +99,7 @@ def seeded_star_from_index(spark: SparkSession, data_dir: str, output_dir: str |
     starts = starts_of(spark, data_dir)
     edges = only_relations(edges_of(spark, data_dir), starts)
     store.add_chainable(edges)
-    direct = store.pending(edges).join(starts, ["expr", "s"], "left_semi").distinct()
+    direct = store.pending(edges).join(starts, ["s", "expr"], "left_semi").distinct()
     return stars.star_from(store.read(), starts).unionByName(direct).withColumnRenamed("expr", "pred")
 
 
@@ -113,8 +113,8 @@ def star_without_entry(
     """``p*`` for each of ``preds`` when only ``indexed`` are sure to be stored. A missing index changes no answer."""
     triples, store = _open(spark, data_dir, output_dir)
     store.ensure(triples, indexed)
-    unmoved = graph_nodes(triples).select(F.explode(F.lit(sorted(set(preds)))), "node", "node")
-    return store.closure(triples, preds).where("s <> o").union(unmoved).withColumnRenamed("expr", "pred")
+    unmoved = graph_nodes(triples).select(F.explode(F.lit(sorted(set(preds)))), "node", "node").toDF("expr", "s", "o")
+    return store.closure(triples, preds).where("s <> o").unionByName(unmoved).withColumnRenamed("expr", "pred")
 
 
 def run_star_workload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
