@@ -28,14 +28,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Index every chainable predicate, and every chainable sequence of the listed predicates."""
-    catalogue = build_indexes(spark, args.triples, args.predicates, args.index_dir)
+    catalogue = build_indexes(spark, args.triples, args.predicates, args.index_dir, args.pred_type)
     catalogue.drop("build", "fingerprint").orderBy("index_rows", ascending=False).show(SHOWN_ROWS, truncate=False)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild, create or drop only the indexes that a new version of the graph has made stale."""
-    outcomes = IndexStore(spark, args.index_dir).refresh(read_triples(spark, args.triples))
-    outcomes.groupBy("outcome").count().show()
+    triples = read_triples(spark, args.triples, pred_type=args.pred_type)
+    IndexStore(spark, args.index_dir).refresh(triples).groupBy("outcome").count().show()
 
 
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -46,7 +46,7 @@ def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _star(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer (step/step/...)* from its index, which is built if it is missing, and write it as CSV."""
-    triples, steps = read_triples(spark, args.triples), args.steps
+    triples, steps = read_triples(spark, args.triples, pred_type=args.pred_type), args.steps
     dictionary = read_checked(spark, args.dictionary, TABLE_COLUMNS["terms"]) if args.dictionary else None
     if dictionary is not None:
         steps = [predicate_name(dictionary, step) for step in steps]
@@ -72,6 +72,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for positional in positionals:
             command.add_argument(positional)
+        if "triples" in positionals:
+            explained = "the type of the predicate columns; bigint for a graph that 'load' has encoded"
+            command.add_argument("--pred-type", choices=["string", "int", "bigint"], default="string", help=explained)
         return command
 
     add(_load, "text_dir", "output_dir")

@@ -23,10 +23,10 @@ def value_frame(spark: SparkSession, column: str, values: Iterable, data_type: s
     return spark.range(0, 1, numPartitions=1).select(F.explode(listed).alias(column))
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join on its grouping key with a side that may hold a hub.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Keep a join that may meet a hub from sharing its partitioning with an aggregate before or after it.
 
-    Spark would reuse the aggregate's partitioning for the join, and adaptive execution splits a
-    hot partition only when both sides come straight from a shuffle.
+    Adaptive execution splits a hot partition of a join only if both sides come straight from a shuffle
+    and no later step relies on the partitioning.
     """
-    return lookup.hint("rebalance")
+    return rows.hint("rebalance")

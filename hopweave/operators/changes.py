@@ -33,7 +33,10 @@ def rejected_changes(changes: DataFrame) -> DataFrame:
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
-    """``(sub, pred, obj, present, changed_at, change_id)``: per triple the latest edit, then greatest id, then delete."""
+    """``(sub, pred, obj, present, changed_at, change_id)`` for each edited triple.
+
+    The latest edit wins, then the one with the greatest id, then a delete.
+    """
     return (
         valid_changes(changes)
         .selectExpr("*", "op = 'add' AS present")

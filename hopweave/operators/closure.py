@@ -131,7 +131,7 @@ def one_or_more(path: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """``p+``, from every node or only from ``starts`` ``(node)``."""
     if starts is None:
         return transitive_closure(as_relation(path, "path")).drop("expr")
-    return then_zero_or_more(path.join(starts.selectExpr("node AS s"), "s", "left_semi"), path)
+    return then_zero_or_more(path.join(splittable(starts.selectExpr("node AS s")), "s", "left_semi"), path)
 
 
 def zero_or_more(path: DataFrame, starts: DataFrame) -> DataFrame:

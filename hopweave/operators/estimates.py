@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hopweave.frames import splittable, value_frame
 from hopweave.operators.condensation import condense
 from hopweave.operators.profile import relation_profile
+from hopweave.operators.propagation import Flow
 from hopweave.operators.reach_index import count_reachable
 from hopweave.operators.segments import SegmentGraph
 from hopweave.operators.sequences import allowed_triples, candidate_sequences
@@ -45,15 +46,14 @@ def estimate_reach(edges: DataFrame) -> DataFrame:
     """
     graph = SegmentGraph(condense(edges))
     members = materialize(graph.members())
-    segment = ["segment", "expr"]
     contents = materialize(
-        members.join(graph.segments.where("NOT is_first"), segment, "left_semi")
+        members.where("n_in > 0")
         .groupBy(F.expr("segment AS o"), "expr")
         .agg(F.expr(f"{_sketch('node', FINE_BITS)} AS sketch"))
     )
     seeds = graph.links.join(contents, ["o", "expr"]).selectExpr("expr", "s AS segment", "0L AS distance", "sketch")
-    beyond = graph.propagate(seeds, {"sketch": "hll_union_agg"}, backward=True)
-    counts = count_reachable(members, beyond.selectExpr(*segment, "hll_sketch_estimate(sketch) AS n_beyond"))
+    beyond = Flow({"sketch": "hll_union_agg"}, backward=True).run(graph, seeds)
+    counts = count_reachable(members, beyond.selectExpr("expr", "segment", "hll_sketch_estimate(sketch) AS n_beyond"))
     return counts.where("n_reachable > 0").selectExpr("expr", "node", "n_reachable AS est_reachable")
 
 

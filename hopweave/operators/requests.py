@@ -9,23 +9,28 @@ Unknown kinds, unknown predicates and null list entries match nothing.
 The paths are data, so the number of Spark jobs does not depend on the number of requests.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.frames import union_all
+from hopweave.concurrency import run_together
+from hopweave.frames import splittable, union_all
+from hopweave.operators.condensation import distinct_edges
+from hopweave.operators.iteration import add_part
 from hopweave.operators.paths import graph_nodes, only_relations, predicate_relations
 from hopweave.operators.reach_index import ReachIndex, build_index
 from hopweave.operators.stars import closure_sizes
-from hopweave.sources.scratch import materialize
+from hopweave.sources.scratch import ScratchTable, materialize
 
-IS_CLOSURE = "path_kind IN ('one_or_more', 'zero_or_more')"
+_IS_CLOSURE = "path_kind IN ('one_or_more', 'zero_or_more')"
 _ALLOWS_ZERO = "path_kind IN ('zero_or_one', 'zero_or_more')"
-FIRST_PRED = "get(preds, 0)"
+_FIRST_PRED = "get(preds, 0)"
 
 # Whether a request of a one-edge kind accepts an edge ``pred`` that is followed ``forward`` or not.
 _ACCEPTS_EDGE = f"""CASE path_kind
-    WHEN 'inverse' THEN NOT forward AND pred = {FIRST_PRED}
-    WHEN 'zero_or_one' THEN forward AND pred = {FIRST_PRED}
+    WHEN 'inverse' THEN NOT forward AND pred = {_FIRST_PRED}
+    WHEN 'zero_or_one' THEN forward AND pred = {_FIRST_PRED}
     WHEN 'alternative' THEN forward AND array_position(preds, pred) > 0
     WHEN 'negated' THEN size(if(forward, preds, inverse_preds)) > 0
         AND array_position(if(forward, preds, inverse_preds), pred) = 0
@@ -44,27 +49,37 @@ def _both_ways(triples: DataFrame) -> DataFrame:
     return triples.selectExpr("pred", "stack(2, sub, obj, true, obj, sub, false) AS (sub, obj, forward)")
 
 
-def starred_relations(requests: DataFrame, triples: DataFrame) -> DataFrame:
-    """The edges of the predicates that some request repeats."""
-    return only_relations(predicate_relations(triples), requests.where(IS_CLOSURE).selectExpr(f"{FIRST_PRED} AS expr"))
+def _asked_about(rows: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct ``rows`` whose ``keys`` occur in ``asked``, so that repeats on the two sides never multiply."""
+    found = rows.join(splittable(asked.select(*keys).distinct()), keys, "left_semi")
+    return materialize(splittable(found).distinct())
+
 
+def _follow_sequences(requests: DataFrame, triples: DataFrame, start: Callable[..., DataFrame]) -> DataFrame:
+    """Walk the requests for a sequence, one join per step for all of them.
 
-def _walk(walkers: DataFrame, triples: DataFrame, n_steps: int) -> DataFrame:
-    """Move each row's ``o`` along its predicates ``todo``, of which it has at most ``n_steps``."""
-    carried = [column for column in walkers.columns if column not in ("o", "todo")]
-    edges = triples.withColumnRenamed("sub", "o")
-    arrived = [walkers.where("size(todo) = 0")]
-    for _ in range(n_steps):
-        moving = walkers.selectExpr(*carried, "o", "get(todo, 0) AS pred", "slice(todo, 2, size(todo)) AS todo")
-        walkers = materialize(moving.join(edges, ["o", "pred"]).selectExpr(*carried, "obj AS o", "todo").distinct())
-        arrived.append(walkers.where("size(todo) = 0"))
+    ``start(sequences, edges)`` gives rows with a node ``o`` and the predicates ``todo`` that lie ahead.
+    They are returned with the nodes at which they arrive.
+    """
+    sequences = requests.where("path_kind = 'sequence' AND size(preds) > 0")
+    named = sequences.selectExpr("explode(preds) AS expr")
+    edges = distinct_edges(only_relations(predicate_relations(triples), named)).rows
+    walkers = ScratchTable(start(sequences, edges), counting="size(todo) > 0")
+    carried = [column for column in walkers.rows.columns if column not in ("o", "todo")]
+    arrived = [walkers.rows.where("size(todo) = 0")]
+    while walkers.count:
+        moving = walkers.rows.selectExpr(*carried, "o AS via", "get(todo, 0) AS expr", "todo")
+        moved = moving.join(edges.withColumnRenamed("s", "via"), ["via", "expr"])
+        moved = moved.selectExpr(*carried, "o", "slice(todo, 2, size(todo)) AS todo").distinct()
+        walkers = ScratchTable(moved, counting="size(todo) > 0")
+        arrived = add_part(arrived, walkers.rows.where("size(todo) = 0"))
     return union_all(arrived).drop("todo")
 
 
-def _sequences(requests: DataFrame) -> tuple[DataFrame, int]:
-    """The requests for a sequence, and the most steps that one of them has."""
-    sequences = requests.where("path_kind = 'sequence' AND size(preds) > 0")
-    return sequences, sequences.selectExpr("coalesce(max(size(preds)), 0)").first()[0]
+def _index_for(requests: DataFrame, triples: DataFrame, index: ReachIndex | None) -> ReachIndex:
+    """The given index, or else a new one of the predicates that some request repeats."""
+    starred = requests.where(_IS_CLOSURE).selectExpr(f"{_FIRST_PRED} AS expr")
+    return index or build_index(only_relations(predicate_relations(triples), starred))
 
 
 def closure_answers(requests: DataFrame, index: ReachIndex, flat_edges: DataFrame | None = None) -> DataFrame:
@@ -73,11 +88,11 @@ def closure_answers(requests: DataFrame, index: ReachIndex, flat_edges: DataFram
     ``flat_edges`` are those of the predicates that ``index`` leaves out because they cannot chain.
     """
     pair = ["s", "o", "expr"]
-    asked = requests.where(f"{IS_CLOSURE} AND sub IS NOT NULL AND obj IS NOT NULL")
-    asked = asked.selectExpr("request_id", "path_kind", f"{FIRST_PRED} AS expr", "sub AS s", "obj AS o").distinct()
+    asked = requests.where(f"{_IS_CLOSURE} AND sub IS NOT NULL AND obj IS NOT NULL")
+    asked = asked.selectExpr("request_id", "path_kind", f"{_FIRST_PRED} AS expr", "sub AS s", "obj AS o").distinct()
     answered, joined = index.connects(asked), "connected"
     if flat_edges is not None:
-        direct = flat_edges.join(asked, pair, "left_semi").selectExpr(*pair, "true AS direct").distinct()
+        direct = _asked_about(flat_edges, asked, pair).selectExpr(*pair, "true AS direct")
         answered, joined = answered.join(direct, pair, "left"), "connected OR direct IS NOT NULL"
     return answered.selectExpr("request_id", "expr AS pred", f"{joined} OR ({_ALLOWS_ZERO} AND s = o) AS answer")
 
@@ -88,58 +103,66 @@ def ask(requests: DataFrame, triples: DataFrame, index: ReachIndex | None = None
     ``index`` covers the repeated predicates; without one, they are indexed on the way.
     """
     asked = _select(requests, "sub IS NOT NULL AND obj IS NOT NULL")
-    index = index or build_index(starred_relations(asked, triples))
-    sequences, n_steps = _sequences(asked)
-    # The last step is looked up between two known nodes, so it never fans out.
-    walkers = sequences.selectExpr(
-        "request_id", "element_at(preds, -1) AS last", "obj AS goal", "sub AS o", "slice(preds, 1, size(preds) - 1) AS todo"
+
+    def before_last_step(sequences: DataFrame, _edges: DataFrame) -> DataFrame:
+        todo = "slice(preds, 1, size(preds) - 1) AS todo"
+        return sequences.selectExpr("request_id", "element_at(preds, -1) AS pred", "obj", "sub AS o", todo)
+
+    def fixed_length_matches() -> DataFrame:
+        one_edge = asked.where(_IS_ONE_EDGE)
+        ends, triple = ["sub", "obj"], ["sub", "obj", "pred"]
+        # The last step of a sequence is looked up between two known nodes, so it never fans out.
+        last_steps = _follow_sequences(asked, triples, before_last_step).withColumnRenamed("o", "sub")
+        matches = [
+            asked.where(f"{_ALLOWS_ZERO} AND sub = obj"),
+            one_edge.join(_asked_about(_both_ways(triples), one_edge, ends), ends).where(_ACCEPTS_EDGE),
+            last_steps.join(_asked_about(triples, last_steps, triple), triple),
+        ]
+        return materialize(union_all(match.selectExpr("request_id", "true AS answer") for match in matches))
+
+    votes = run_together(
+        asked.sparkSession,
+        fixed_length_matches,
+        lambda: closure_answers(asked, _index_for(asked, triples, index)).drop("pred"),
     )
-    last_steps = _walk(walkers, triples, n_steps - 1).selectExpr("request_id", "o AS sub", "last AS pred", "goal AS obj")
-    matches = [
-        asked.where(f"{_ALLOWS_ZERO} AND sub = obj"),
-        asked.where(_IS_ONE_EDGE).join(_both_ways(triples), ["sub", "obj"]).where(_ACCEPTS_EDGE),
-        last_steps.join(triples, ["sub", "pred", "obj"]),
-        closure_answers(asked, index).where("answer"),
-    ]
-    votes = [match.selectExpr("request_id", "true AS answer") for match in matches]
     votes.append(asked.selectExpr("request_id", "false AS answer"))
     return union_all(votes).groupBy("request_id").agg(F.expr("bool_or(answer) AS answer"))
 
 
-def _objects(asked: DataFrame, triples: DataFrame, index: ReachIndex) -> DataFrame:
+def _fixed_length_objects(asked: DataFrame, triples: DataFrame) -> DataFrame:
     one_edge = asked.where(_IS_ONE_EDGE).drop("obj")
-    nearby = materialize(_both_ways(triples).join(one_edge.select("sub").distinct(), "sub", "left_semi").distinct())
+    nearby = _asked_about(_both_ways(triples), one_edge, ["sub"])
     # A request first picks among the labels at its node, so it never meets the edges of a hub that it rejects.
     labels = one_edge.join(nearby.select("sub", "pred", "forward").distinct(), "sub").where(_ACCEPTS_EDGE)
-    sequences, n_steps = _sequences(asked)
     answers = [
         asked.where(_ALLOWS_ZERO).selectExpr("request_id", "sub AS o"),
         labels.join(nearby, ["sub", "pred", "forward"]).selectExpr("request_id", "obj AS o"),
-        _walk(sequences.selectExpr("request_id", "sub AS o", "preds AS todo"), triples, n_steps),
-        index.follow(asked.where(IS_CLOSURE).selectExpr("request_id", f"{FIRST_PRED} AS expr", "sub AS o")),
+        _follow_sequences(asked, triples, lambda rows, _: rows.selectExpr("request_id", "sub AS o", "preds AS todo")),
     ]
-    return union_all(answer.select("request_id", "o") for answer in answers).distinct()
+    return union_all(answers)
+
+
+def _objects(asked: DataFrame, triples: DataFrame, get_index: Callable[[], ReachIndex]) -> DataFrame:
+    fixed, index = run_together(asked.sparkSession, lambda: _fixed_length_objects(asked, triples), get_index)
+    repeated = index.follow(asked.where(_IS_CLOSURE).selectExpr("request_id", f"{_FIRST_PRED} AS expr", "sub AS o"))
+    return fixed.unionByName(repeated.drop("expr")).distinct()
 
 
 def objects_of(requests: DataFrame, triples: DataFrame, index: ReachIndex | None = None) -> DataFrame:
     """``(request_id, o)`` for the requests that give only ``sub``."""
     asked = _select(requests, "sub IS NOT NULL AND obj IS NULL")
-    return _objects(asked, triples, index or build_index(starred_relations(asked, triples)))
+    return _objects(asked, triples, lambda: _index_for(asked, triples, index))
 
 
 def subjects_of(requests: DataFrame, triples: DataFrame, index: ReachIndex | None = None) -> DataFrame:
     """``(request_id, s)`` for the requests that give only ``obj``: the same search in the mirrored graph."""
     asked = _select(requests, "sub IS NULL AND obj IS NOT NULL")
-    index = index or build_index(starred_relations(asked, triples))
-    mirrored = asked.selectExpr(
-        "request_id",
-        "path_kind",
-        "if(path_kind = 'sequence', reverse(preds), preds) AS preds",
-        "inverse_preds",
-        "obj AS sub",
-    )
-    answers = _objects(mirrored, triples.selectExpr("obj AS sub", "pred", "sub AS obj"), index.reversed())
-    return answers.withColumnRenamed("o", "s")
+    preds = "if(path_kind = 'sequence', reverse(preds), preds) AS preds"
+    return _objects(
+        asked.selectExpr("request_id", "path_kind", preds, "inverse_preds", "obj AS sub"),
+        triples.selectExpr("obj AS sub", "pred", "sub AS obj"),
+        lambda: _index_for(asked, triples, index).reversed(),
+    ).withColumnRenamed("o", "s")
 
 
 def _label_sets(triples: DataFrame) -> DataFrame:
@@ -198,23 +221,24 @@ def _one_edge_counts(paths: DataFrame, triples: DataFrame) -> DataFrame:
 def pair_counts(requests: DataFrame, triples: DataFrame, index: ReachIndex | None = None) -> DataFrame:
     """``(request_id, n_pairs)`` for the requests with both ends free. Equal paths are counted once."""
     asked = _select(requests, "sub IS NULL AND obj IS NULL")
-    index = index or build_index(starred_relations(asked, triples))
     asked = asked.selectExpr("*", "to_json(struct(path_kind, preds, inverse_preds)) AS path")
-    paths = asked.select("path", "path_kind", "preds", "inverse_preds").distinct()
-
-    sequences, n_steps = _sequences(paths)
-    walkers = (
-        sequences.selectExpr("path", f"{FIRST_PRED} AS pred", "slice(preds, 2, size(preds)) AS todo")
-        .join(triples, "pred")
-        .selectExpr("path", "sub AS s", "obj AS o", "todo")
-        .distinct()
+    paths = materialize(asked.select("path", "path_kind", "preds", "inverse_preds").distinct())
+
+    def after_first_step(sequences: DataFrame, edges: DataFrame) -> DataFrame:
+        ahead = sequences.selectExpr("path", f"{_FIRST_PRED} AS expr", "slice(preds, 2, size(preds)) AS todo")
+        return edges.join(ahead, "expr").drop("expr")
+
+    def closure_counts() -> DataFrame:
+        sizes = closure_sizes(_index_for(paths, triples, index))
+        closures = paths.where(_IS_CLOSURE).selectExpr("*", f"{_FIRST_PRED} AS expr").join(sizes, "expr")
+        return closures.selectExpr("path", f"n_other + if({_ALLOWS_ZERO}, 0, n_self) AS n")
+
+    terms = run_together(
+        asked.sparkSession,
+        closure_counts,
+        lambda: _one_edge_counts(paths, triples),
+        lambda: _follow_sequences(paths, triples, after_first_step).selectExpr("path", "1L AS n"),
     )
-    closures = paths.where(IS_CLOSURE).selectExpr("*", f"{FIRST_PRED} AS expr").join(closure_sizes(index), "expr")
-    terms = [
-        paths.where(_ALLOWS_ZERO).select("path", graph_nodes(triples).groupBy().count().scalar().alias("n")),
-        _one_edge_counts(paths, triples),
-        _walk(walkers, triples, n_steps - 1).selectExpr("path", "1L AS n"),
-        closures.selectExpr("path", f"n_other + if({_ALLOWS_ZERO}, 0, n_self) AS n"),
-    ]
-    totals = union_all(terms).groupBy("path").agg(F.expr("sum(n) AS n"))
+    terms.append(paths.where(_ALLOWS_ZERO).select("path", graph_nodes(triples).groupBy().count().scalar().alias("n")))
+    totals = splittable(union_all(terms).groupBy("path").agg(F.expr("sum(n) AS n")))
     return asked.join(totals, "path", "left").selectExpr("request_id", "coalesce(n, 0) AS n_pairs")

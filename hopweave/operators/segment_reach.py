@@ -70,9 +70,13 @@ def _bundle_at_hubs(routes: DataFrame, hubs: DataFrame) -> DataFrame:
     depths = splittable(beyond.groupBy("expr", "hub").agg(F.expr(f"max({_MAX_HOPS}) AS depth")))
     to_hubs = routes.selectExpr("expr", "s", "s_size", "o AS hub", "hops").join(depths, ["hub", "expr"])
     users = materialize(
-        to_hubs.groupBy("expr", "s", "s_size").agg(set_digest("hub").alias("hubs"), F.expr("max(hops + depth) AS depth"))
+        to_hubs.groupBy("expr", "s", "s_size").agg(
+            set_digest("hub").alias("hubs"), F.expr("max(hops + depth) AS depth")
+        )
+    )
+    bundles = materialize(
+        users.groupBy("expr", "hubs").agg(F.expr("min(s) AS bundle"), F.expr("sum(s_size) AS n_before"))
     )
-    bundles = splittable(users.groupBy("expr", "hubs").agg(F.expr("min(s) AS bundle"), F.expr("sum(s_size) AS n_before")))
     contents = materialize(
         bundles.join(to_hubs.selectExpr("expr", "s AS bundle", "hub"), ["bundle", "expr"])
         .join(beyond, ["hub", "expr"])

@@ -7,6 +7,7 @@ from hopweave.functions.node_lists import format_node_list
 from hopweave.operators.condensation import NODE_MEASURES, CondensedGraph
 from hopweave.operators.cycles import cycle_sizes, member_lists
 from hopweave.operators.maximal_paths import first_rows, list_paths, longest_paths
+from hopweave.operators.propagation import longest_distances
 from hopweave.operators.segments import SegmentGraph
 from hopweave.sources.scratch import materialize
 
@@ -24,7 +25,7 @@ def _yardsticks(graph: CondensedGraph, triples: DataFrame) -> DataFrame:
 
 def shape_summary(graph: SegmentGraph) -> DataFrame:
     """A row per relation with the ``NODE_MEASURES`` and ``max_hops``, found without computing a closure."""
-    depths = graph.longest_distances().groupBy("expr").agg(F.expr("max(distance) - 1 AS max_hops"))
+    depths = longest_distances(graph).groupBy("expr").agg(F.expr("max(distance) - 1 AS max_hops"))
     return _node_measures(graph.condensed).join(depths, "expr", "left").fillna({"max_hops": 0})
 
 

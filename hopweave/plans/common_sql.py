@@ -42,7 +42,8 @@ clusters AS (
 cycles AS (SELECT expr, cluster, list(node ORDER BY node) AS members FROM clusters WHERE cyclic GROUP BY ALL),
 clustered AS (
     SELECT e.*, a.cluster AS s_cluster, a.cyclic AS s_cyclic, b.cluster AS o_cluster, b.cyclic AS o_cyclic
-    FROM edges e JOIN clusters a ON e.expr = a.expr AND e.s = a.node JOIN clusters b ON e.expr = b.expr AND e.o = b.node),
+    FROM edges e JOIN clusters a ON e.expr = a.expr AND e.s = a.node
+    JOIN clusters b ON e.expr = b.expr AND e.o = b.node),
 links AS (
     SELECT expr, s_cluster AS s, o_cluster AS o, count(*) AS n_edges
     FROM clustered WHERE s_cluster <> o_cluster GROUP BY ALL)"""
@@ -67,7 +68,8 @@ shapes AS (
 CHANGES = """
 counted AS (
     SELECT * FROM triple_changes
-    WHERE op IN ('add', 'delete') AND changed_at IS NOT NULL AND sub IS NOT NULL AND pred IS NOT NULL AND obj IS NOT NULL),
+    WHERE op IN ('add', 'delete') AND changed_at IS NOT NULL
+      AND sub IS NOT NULL AND pred IS NOT NULL AND obj IS NOT NULL),
 winners AS (
     SELECT * FROM counted
     QUALIFY row_number() OVER (PARTITION BY sub, pred, obj ORDER BY changed_at DESC, change_id DESC, op DESC) = 1),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hopweave.operators import cycles
 from hopweave.operators.components import connected_groups
 from hopweave.operators.condensation import condense, condense_chainable
+from hopweave.operators.propagation import levelled_links
 from hopweave.operators.segments import SegmentGraph
 from hopweave.operators.statistics import cycle_statistics
 from hopweave.sources.tables import edges_of, graph_of
@@ -47,9 +48,9 @@ def condensed_graph(
     spark: SparkSession, data_dir: str, preds: Sequence[str] = ("kindOf", "liesIn", "linksTo")
 ) -> DataFrame:
     """Collapse the cycles of some predicates into acyclic graphs whose clusters have levels."""
-    links = SegmentGraph(condense(edges_of(spark, data_dir, preds))).levelled_links()
-    return links.selectExpr(
-        "expr AS pred", "s AS from_cluster", "o AS to_cluster", "n_edges", "s_level AS from_level", "o_level AS to_level"
+    links = levelled_links(SegmentGraph(condense(edges_of(spark, data_dir, preds))))
+    return links.select("expr", "s", "o", "n_edges", "s_level", "o_level").toDF(
+        "pred", "from_cluster", "to_cluster", "n_edges", "from_level", "to_level"
     )
 
 

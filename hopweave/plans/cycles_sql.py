@@ -45,7 +45,8 @@ CYCLE_STATS = statement(
 
 CONDENSED_GRAPH = statement(
     """SELECT l.expr AS pred, s AS from_cluster, o AS to_cluster, n_edges, a.level AS from_level, b.level AS to_level
-       FROM links l JOIN levels a ON l.expr = a.expr AND s = a.cluster JOIN levels b ON l.expr = b.expr AND o = b.cluster""",
+       FROM links l JOIN levels a ON l.expr = a.expr AND s = a.cluster
+       JOIN levels b ON l.expr = b.expr AND o = b.cluster""",
     named("kindOf", "liesIn", "linksTo"),
     CLUSTERS,
     """depths(expr, cluster, depth) AS (

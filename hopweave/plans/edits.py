@@ -21,7 +21,10 @@ def merge_triple_changes(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def refresh_stale_indexes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild, create or drop only the indexes that the edits made stale. An empty folder is first filled from the old graph."""
+    """Rebuild, create or drop only the indexes that the edits made stale.
+
+    An empty folder is first filled with the indexes of the old graph.
+    """
     store = IndexStore(spark, output_folder(spark, output_dir))
     old = graph_of(spark, data_dir)
     if store.catalogue().isEmpty():

@@ -4,7 +4,8 @@ from hopweave.plans.common_sql import CHANGES, CLOSURE, chainable, statement
 
 MERGE_TRIPLE_CHANGES = statement(
     """SELECT s AS sub, expr AS pred, o AS obj,
-              CASE WHEN w.op IS NULL THEN 'untouched' WHEN g.pred IS NULL THEN 'inserted' ELSE 'confirmed' END AS origin,
+              CASE WHEN w.op IS NULL THEN 'untouched' WHEN g.pred IS NULL THEN 'inserted'
+                   ELSE 'confirmed' END AS origin,
               make_timestamp(epoch_us(changed_at)) AS changed_at
        FROM new_relations LEFT JOIN winners w ON (s, expr, o) = (w.sub, w.pred, w.obj)
        LEFT JOIN graph g ON (s, expr, o) = (g.sub, g.pred, g.obj)""",

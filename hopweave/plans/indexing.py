@@ -30,14 +30,16 @@ def _pending_sequence_edges(store: IndexStore, triples: DataFrame, preds: DataFr
     return sequences.sequence_edges(allowed, store.pending(sequences.repeatable_sequences(allowed)))
 
 
-def build_indexes(spark: SparkSession, triples_path: str, predicates_path: str, output_dir: str) -> DataFrame:
+def build_indexes(
+    spark: SparkSession, triples_path: str, predicates_path: str, output_dir: str, pred_type: str = "string"
+) -> DataFrame:
     """Index every chainable predicate, and every chainable sequence of the listed ones. Returns the catalogue.
 
     Finished indexes are skipped, so the call also resumes a build, and a second run writes nothing.
     """
     started = time.monotonic()
-    triples = tables.read_triples(spark, triples_path)
-    preds = tables.read_predicates(spark, predicates_path)
+    triples = tables.read_triples(spark, triples_path, pred_type=pred_type)
+    preds = tables.read_predicates(spark, predicates_path, pred_type)
     store = IndexStore(spark, output_dir)
     with scratch_scope(spark):
         store.add_chainable(predicate_relations(triples).unionByName(_pending_sequence_edges(store, triples, preds)))

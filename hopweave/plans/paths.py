@@ -77,7 +77,7 @@ def negated_mixed(
 
 
 def nested_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``^ledBy/(unitOf|basedIn|liesIn)+/notedFor?``: what lies above a body that someone leads, and whom that is noted for."""
+    """``^ledBy/(unitOf|basedIn|liesIn)+/notedFor?``: all above what someone leads, and whom it is noted for."""
     triples = graph_of(spark, data_dir)
     upwards = step(triples, "unitOf", "basedIn", "liesIn")
     above = closure.then_zero_or_more(paths.sequence(paths.inverse(step(triples, "ledBy")), upwards), upwards)

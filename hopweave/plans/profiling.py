@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopweave.frames import splittable
 from hopweave.operators import boundary, profile, sequences
 from hopweave.sources.tables import allowed_predicates_of, edges_of, graph_of
 
@@ -46,7 +47,7 @@ def boundary_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interior_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that can lie in the middle of a path or on a cycle."""
-    return boundary.interior_edges(edges_of(spark, data_dir)).distinct().withColumnRenamed("expr", "pred")
+    return splittable(boundary.interior_edges(edges_of(spark, data_dir))).distinct().withColumnRenamed("expr", "pred")
 
 
 def predicate_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +63,5 @@ def candidate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def chainable_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences that can repeat, with their numbers of edges and of nodes where two edges meet."""
     edges = sequences.sequence_relations(graph_of(spark, data_dir), allowed_predicates_of(spark, data_dir))
-    return profile.relation_profile(edges).where("chainable").selectExpr("expr", sequences.N_STEPS, "n_edges", "n_links")
+    chainable = profile.relation_profile(edges).where("chainable")
+    return chainable.selectExpr("expr", sequences.N_STEPS, "n_edges", "n_links")

@@ -37,7 +37,7 @@ BOUNDARY_EDGES = statement(
 
 INTERIOR_EDGES = statement(
     """SELECT expr AS pred, s, o FROM relations
-       JOIN objects a ON expr = a.pred AND s = a.node JOIN subjects b ON expr = b.pred AND o = b.node""",
+       SEMI JOIN objects a ON expr = a.pred AND s = a.node SEMI JOIN subjects b ON expr = b.pred AND o = b.node""",
     _ROLES,
 )
 

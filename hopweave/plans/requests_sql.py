@@ -6,7 +6,7 @@ _ZERO = "path_kind IN ('zero_or_one', 'zero_or_more')"
 
 
 def _matches(ends: str) -> str:
-    """``asked``, the requests with the given ``ends``, and ``matches``, all pairs of one or more edges on their paths."""
+    """``asked``, the requests with the given ``ends``, and ``matches``, the non-empty routes of their paths."""
     return f"""
     asked AS (
         SELECT DISTINCT *, dense_rank() OVER (ORDER BY path_kind, preds, inverse_preds) AS path
@@ -52,8 +52,10 @@ SUBJECTS_OF = statement(
 
 REQUEST_PAIR_COUNTS = statement(
     f"""SELECT request_id,
-               CASE WHEN {_ZERO} THEN coalesce(n_other, 0) + (SELECT count(*) FROM nodes) ELSE coalesce(n, 0) END AS n_pairs
-        FROM asked LEFT JOIN (SELECT path, count(*) AS n, count(*) FILTER (s <> o) AS n_other FROM matches GROUP BY path)
+               CASE WHEN {_ZERO} THEN coalesce(n_other, 0) + (SELECT count(*) FROM nodes)
+                    ELSE coalesce(n, 0) END AS n_pairs
+        FROM asked
+        LEFT JOIN (SELECT path, count(*) AS n, count(*) FILTER (s <> o) AS n_other FROM matches GROUP BY path)
         USING (path)""",
     _matches("sub IS NULL AND obj IS NULL"),
 )

@@ -54,7 +54,8 @@ INDEX_STATISTICS = statement(
               n_cycles > 0 AS cir_exist, CAST(n_cycles AS INTEGER) AS cir_num,
               if(cir = '1', array_to_string(ids, ','), '') AS cir_min_path,
               if(cir = '1', greatest(len(ids) - 1, 1), 0) AS cir_min_path_len,
-              cir_min_path_len / n_edges AS cir_len_ratio_base_pred, cir_min_path_len / n_triples AS cir_len_ratio_base_tri
+              cir_min_path_len / n_edges AS cir_len_ratio_base_pred,
+              cir_min_path_len / n_triples AS cir_len_ratio_base_tri
        FROM longest JOIN shapes ON pred = expr""",
     chainable(),
     PATHS,

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.frames import union_all, value_frame
+from hopweave.frames import splittable, union_all, value_frame
 from hopweave.operators import stars
 from hopweave.operators.paths import as_relation, graph_nodes, only_relations, step, steps
 from hopweave.operators.sequences import Expression, expression_name
 from hopweave.sources.index_store import IndexStore
-from hopweave.sources.scratch import output_folder
+from hopweave.sources.scratch import materialize, output_folder
 from hopweave.sources.tables import edges_of, graph_of, starts_of
 
 # The stars of the workload whose sizes the index gives without listing a pair.
@@ -96,10 +96,10 @@ def sequence_then_star(spark: SparkSession, data_dir: str, output_dir: str | Non
 def seeded_star_from_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``p*`` from each given start node. Predicates that cannot chain have no index and give their direct edges."""
     store = IndexStore(spark, output_folder(spark, output_dir))
-    starts = starts_of(spark, data_dir)
+    starts = materialize(starts_of(spark, data_dir))
     edges = only_relations(edges_of(spark, data_dir), starts)
     store.add_chainable(edges)
-    direct = store.pending(edges).join(starts, ["s", "expr"], "left_semi").distinct()
+    direct = splittable(store.pending(edges).join(starts, ["s", "expr"], "left_semi")).distinct()
     return stars.star_from(store.read(), starts).unionByName(direct).withColumnRenamed("expr", "pred")
 
 

@@ -46,7 +46,8 @@ EXTEND_PATHS = statement(
 
 ATTACH_BOUNDARY = statement(
     """SELECT trace_id, a.s, b.o, concat_ws(',', a.s, array_to_string(ids, ','), b.o) AS path, len(ids) + 1 AS hops
-       FROM readable JOIN relations a ON pred = a.expr AND ids[1] = a.o JOIN relations b ON pred = b.expr AND ids[-1] = b.s
+       FROM readable JOIN relations a ON pred = a.expr AND ids[1] = a.o
+       JOIN relations b ON pred = b.expr AND ids[-1] = b.s
        WHERE NOT EXISTS (FROM relations r WHERE r.expr = pred AND r.o = a.s)
          AND NOT EXISTS (FROM relations r WHERE r.expr = pred AND r.s = b.o)""",
     _TRACES,

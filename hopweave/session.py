@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A count that outgrows 64 bits must fail, not wrap around.
+    "spark.sql.ansi.enabled": "true",
     # Loops run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs milliseconds per expression.

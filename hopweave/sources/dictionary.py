@@ -116,7 +116,7 @@ class DictionaryTable(VersionedTable):
         """
         old = self.read()
         terms = materialize(terms)
-        known = materialize(old.join(terms, "term", "left_semi").groupBy("term").agg(F.expr("min(term_id) AS term_id")))
+        known = materialize(old.groupBy("term").agg(F.expr("min(term_id) AS term_id")).join(terms, "term", "left_semi"))
         taken = union_all([old.select("term_id"), reserved])
         new = assign_ids(terms.join(known, "term", "left_anti"), taken)
         if not new.isEmpty():

@@ -31,9 +31,9 @@ from hopweave.operators.reach_index import ReachIndex
 from hopweave.operators.segment_reach import segment_reach
 from hopweave.operators.segments import SegmentGraph
 from hopweave.operators.sequences import (
-    IS_SEQUENCE,
     STEPS,
     Expression,
+    allowed_triples,
     expression_edges,
     expression_name,
     sequence_edges,
@@ -131,15 +131,17 @@ class IndexStore:
             self._publish(graph, started, self._names([expression]))
 
     def refresh(self, triples: DataFrame) -> DataFrame:
-        """Match the store to a new graph, writing only what differs. This covers all predicates and the stored sequences.
+        """Match the store to a new graph, writing only what differs.
 
-        Returns ``(expr, outcome)``, where the outcome is ``created``, ``rebuilt``, ``kept`` or ``dropped``.
+        This covers all chainable predicates and the stored sequences of up to three steps; other entries are
+        dropped. Returns ``(expr, outcome)``: ``created``, ``rebuilt``, ``kept`` or ``dropped``.
         """
         started = time.monotonic()
         edges = predicate_relations(triples)
-        sequences = self.catalogue().where(IS_SEQUENCE).selectExpr("expr", f"{STEPS} AS steps")
+        sequences = self.catalogue().selectExpr("expr", f"{STEPS} AS steps").where("size(steps) IN (2, 3)")
         if not sequences.isEmpty():
-            edges = edges.unionByName(sequence_edges(triples, sequences))
+            allowed = allowed_triples(triples, sequences.selectExpr("explode(steps) AS pred"))
+            edges = edges.unionByName(sequence_edges(allowed, sequences))
         chainable = distinct_edges(keep_chainable(edges))
         stored = self.catalogue().selectExpr("expr", "coalesce(fingerprint, '') AS stored")
         outcome = """CASE WHEN stored IS NULL THEN 'created' WHEN fingerprint IS NULL THEN 'dropped'
@@ -169,10 +171,11 @@ class IndexStore:
         """The first half of a build: write the index tables, which nobody reads yet. Returns the build's name."""
         build = uuid.uuid4().hex
         segments = SegmentGraph(graph)
+        members_path, reach_path = self._table_path(build, "members"), self._table_path(build, "reach")
         run_together(
             self.spark,
-            lambda: write_by_name(segments.members(), "expr", self._table_path(build, "members"), ["node"]),
-            lambda: write_by_name(segment_reach(segments), "expr", self._table_path(build, "reach"), ["kind", "segment"]),
+            lambda: write_by_name(segments.members(), "expr", members_path, order=["node"]),
+            lambda: write_by_name(segment_reach(segments), "expr", reach_path, order=["kind", "segment"]),
         )
         return build
 

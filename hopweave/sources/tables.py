@@ -35,10 +35,6 @@ TABLE_COLUMNS = {
     "traced_paths": {"trace_id": "bigint", "pred": "string", "node_list": "string"},
 }
 
-# An encoded graph numbers its predicates. The numbers are accepted and read as their names.
-_PREDICATE_COLUMNS = {"pred", "predid"}
-_PREDICATE_ID_TYPES = {"int", "bigint"}
-
 
 class SchemaError(ValueError):
     """An input table lacks a column or holds it in the wrong type."""
@@ -58,11 +54,11 @@ def read_checked(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
         actual = found.get(column)
         if actual is None:
             faults.append(f"column {column} is missing")
-        elif actual != expected and not (column in _PREDICATE_COLUMNS and actual in _PREDICATE_ID_TYPES):
+        elif actual != expected:
             faults.append(f"column {column} is {actual}, not {expected}")
     if faults:
         raise SchemaError(f"{path}: {'; '.join(faults)}")
-    return table.selectExpr(*(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in columns.items()))
+    return table.select(*columns)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -75,20 +71,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_checked(spark, table_path(data_dir, name), TABLE_COLUMNS[name])
 
 
-def read_triples(spark: SparkSession, path: str, node_type: str = "bigint") -> DataFrame:
-    """The null-free rows of a triple table.
+def read_triples(spark: SparkSession, path: str, node_type: str = "bigint", pred_type: str = "string") -> DataFrame:
+    """The null-free rows of a triple table. Numbered predicates are named by their decimal text.
 
     Repeats stay: each operator removes them after its own filters, where that is cheapest.
     """
-    return read_checked(spark, path, {"sub": node_type, "pred": "string", "obj": node_type}).where(
-        "sub IS NOT NULL AND pred IS NOT NULL AND obj IS NOT NULL"
-    )
+    table = read_checked(spark, path, {"sub": node_type, "pred": pred_type, "obj": node_type})
+    complete = table.where("sub IS NOT NULL AND pred IS NOT NULL AND obj IS NOT NULL")
+    return complete.selectExpr("sub", "CAST(pred AS STRING) AS pred", "obj")
 
 
-def read_predicates(spark: SparkSession, path: str) -> DataFrame:
+def read_predicates(spark: SparkSession, path: str, pred_type: str = "string") -> DataFrame:
     """The distinct predicates ``(pred)`` that a predicate list allows in sequences."""
-    listed = read_checked(spark, path, TABLE_COLUMNS["sequence_preds"])
-    return listed.where("predid IS NOT NULL").selectExpr("predid AS pred").distinct()
+    listed = read_checked(spark, path, {"predid": pred_type})
+    return listed.where("predid IS NOT NULL").selectExpr("CAST(predid AS STRING) AS pred").distinct()
 
 
 def graph_of(spark: SparkSession, data_dir: str) -> DataFrame:

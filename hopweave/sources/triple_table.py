@@ -60,6 +60,9 @@ class EditableGraph:
             return newer.count
 
     def triples(self) -> DataFrame:
-        """The current ``(sub, pred, obj, origin, changed_at)``; origin is ``untouched``, ``confirmed`` or ``inserted``."""
+        """The current ``(sub, pred, obj, origin, changed_at)``.
+
+        A triple is ``untouched`` by edits, ``confirmed`` by one if the first graph had it, or else ``inserted``.
+        """
         origin = "CASE WHEN changed_at IS NULL THEN 'untouched' WHEN in_base THEN 'confirmed' ELSE 'inserted' END"
         return self.state.read().where("present").selectExpr(*TRIPLE, f"{origin} AS origin", "changed_at")

@@ -79,7 +79,7 @@ class ChangeCounts(StreamJob):
         known = self.ledger.lookup(arrived).withColumnRenamed("received_at", "known_since")
         earlier = arrived.join(known, _CHANGE, "left").where("known_since IS NULL OR received_at < known_since")
         self.ledger.upsert(earlier.drop("known_since"))
-        touched = arrived.selectExpr("pred", _HOUR_START).distinct()
+        touched = materialize(arrived.selectExpr("pred", _HOUR_START).distinct())
         self.counts.upsert(
             self.ledger.read()
             .selectExpr("*", _HOUR_START)

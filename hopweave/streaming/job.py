@@ -37,7 +37,7 @@ class StreamJob(ABC):
         """What the stored tables say now."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. With an ``interval`` such as ``"1 minute"`` it keeps running; otherwise it catches up and stops."""
+        """Start or resume. It catches up and stops, unless an ``interval`` such as ``"1 minute"`` is given."""
 
         def handle(batch: DataFrame, _batch_id: int) -> None:
             with scratch_scope(self.spark):

@@ -48,6 +48,8 @@ def test_condensing_around_the_edits_equals_condensing_anew(spark, edges):
     edited = {expr: pairs ^ edits[expr] for expr, pairs in RELATIONS.items()}
     graph = recondense(build_index(edges), edge_frame(spark, edited), edge_frame(spark, edits))
     expected = [
-        (expr, node, *cluster) for expr, pairs in edited.items() for node, cluster in brute_force.clusters(pairs).items()
+        (expr, node, *cluster)
+        for expr, pairs in edited.items()
+        for node, cluster in brute_force.clusters(pairs).items()
     ]
     assert_rows(graph.nodes().drop("n_in", "n_out"), expected)

@@ -13,18 +13,22 @@ DUMP = """\
 def test_from_a_dump_to_a_decoded_answer(spark, tmp_path, capsys):
     (tmp_path / "graph.nt").write_text(DUMP)
     triples, indexes, answer = f"{tmp_path}/graph/encoded_triples", f"{tmp_path}/indexes", f"{tmp_path}/answer"
+
+    def on_encoded(command, *arguments):
+        main([command, "--pred-type", "bigint", triples, *arguments])
+
     main(["load", f"{tmp_path}/graph.nt", f"{tmp_path}/graph"])
-    main(["build", triples, f"{tmp_path}/graph/predicates", indexes])
+    on_encoded("build", f"{tmp_path}/graph/predicates", indexes)
     assert "index_rows" in capsys.readouterr().out
     files = set((tmp_path / "indexes").rglob("*"))
 
-    main(["star", triples, indexes, answer, "x:worksAt", "x:ledBy", "--dictionary", f"{tmp_path}/graph/dictionary"])
+    on_encoded("star", indexes, answer, "x:worksAt", "x:ledBy", "--dictionary", f"{tmp_path}/graph/dictionary")
     head = '"Cy, \\"the head\\""'
     unmoved = [(node, node) for node in ("x:ann", "x:lab", "x:bo", "x:school", head)]
     assert_rows(read_answer(spark, answer), [("x:ann", "x:bo"), ("x:ann", head), ("x:bo", head), *unmoved])
 
-    main(["build", triples, f"{tmp_path}/graph/predicates", indexes])
-    main(["refresh", triples, indexes])
+    on_encoded("build", f"{tmp_path}/graph/predicates", indexes)
+    on_encoded("refresh", indexes)
     assert "kept" in capsys.readouterr().out
     main(["obsolete", indexes])
     assert capsys.readouterr().out == ""

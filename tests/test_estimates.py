@@ -41,7 +41,8 @@ def test_small_reach_counts_are_exact(edges):
 
 
 def test_closure_sizes(spark, medium_dir, exact):
-    truth = dict(exact(statement("SELECT expr, count(*) FROM closure GROUP BY expr", "edges AS (FROM relations)", CLOSURE)))
+    sizes = statement("SELECT expr, count(*) FROM closure GROUP BY expr", "edges AS (FROM relations)", CLOSURE)
+    truth = dict(exact(sizes))
     found = dict(rows_of(estimates.approx_closure_sizes(spark, medium_dir), "pred", "est_pairs"))
     assert found == pytest.approx(truth, rel=0.1)
 

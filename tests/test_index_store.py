@@ -112,7 +112,8 @@ def test_text_nodes_and_iri_predicates(spark, tmp_path):
 def test_one_start_of_the_path_index_can_be_fetched_alone(spark, edges, tmp_path):
     lists, export = str(tmp_path / "lists"), str(tmp_path / "export")
     path_store.write_path_index(edges.where("expr IN ('midway entry', 'tail out', 'one edge')"), lists)
-    assert_rows(spark.read.parquet(f"{lists}/catalogue"), [("midway entry", False, 4, 1, 2), ("tail out", True, 1, 2, 2)])
+    shapes = [("midway entry", False, 4, 1, 2), ("tail out", True, 1, 2, 2)]
+    assert_rows(spark.read.parquet(f"{lists}/catalogue"), shapes)
     path_store.export_by_start(path_store.read_path_index(spark, lists), export)
     fetched = path_store.read_export(spark, export, ["midway entry"]).where("start_node = 6")
     assert_rows(fetched, [("midway entry", 6, False, "6,3,4,5", 4)])

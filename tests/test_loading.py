@@ -116,7 +116,8 @@ def test_merging_the_same_dump_again_adds_nothing(spark, small_dir, tmp_path):
 def test_the_clean_copy_keeps_odd_predicate_names_apart(spark, tmp_path):
     names = ["unitOf", "unitof", "007", "7", "", " a=b%C2", "_note", "__HIVE_DEFAULT_PARTITION__", "x" * 400, "[a*]"]
     rejected = [(None, "7", 1), (1, None, 1), (1, None, 1)]
-    write_clean_copy(frame(spark, [(1, name, 1) for name in names] * 2 + rejected, table_schema("triples")), str(tmp_path))
+    raw = frame(spark, [(1, name, 1) for name in names] * 2 + rejected, table_schema("triples"))
+    write_clean_copy(raw, str(tmp_path))
     assert_rows(read_clean_copy(spark, str(tmp_path)), [(1, name, 1, 2) for name in names])
     chosen = read_clean_copy(spark, str(tmp_path), ["007", "absent"])
     assert (rows_of(chosen), len(chosen.inputFiles())) == ([(1, "007", 1, 2)], 1)
