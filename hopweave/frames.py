@@ -27,6 +27,7 @@ def splittable(rows: DataFrame) -> DataFrame:
     """Keep a join that may meet a hub from sharing its partitioning with an aggregate before or after it.
 
     Adaptive execution splits a hot partition of a join only if both sides come straight from a shuffle
-    and no later step relies on the partitioning.
+    and no later step relies on the partitioning. Coalescing to more partitions than there can be moves
+    no data, but makes Spark forget how the rows are partitioned.
     """
-    return rows.hint("rebalance")
+    return rows.coalesce(2**31 - 1)

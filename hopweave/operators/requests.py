@@ -6,7 +6,8 @@ A request is ``(request_id, path_kind, preds, inverse_preds, sub, obj)``; a null
 ``preds``) and ``negated`` (forwards outside ``preds``, backwards outside ``inverse_preds``).
 Unknown kinds, unknown predicates and null list entries match nothing.
 
-The paths are data, so the number of Spark jobs does not depend on the number of requests.
+The paths are data, so the number of Spark jobs does not depend on the number of requests. Repeated
+predicates are looked up in ``index`` if one is given and has them, and are otherwise indexed on the way.
 """
 
 from collections.abc import Callable
@@ -77,9 +78,16 @@ def _follow_sequences(requests: DataFrame, triples: DataFrame, start: Callable[.
 
 
 def _index_for(requests: DataFrame, triples: DataFrame, index: ReachIndex | None) -> ReachIndex:
-    """The given index, or else a new one of the predicates that some request repeats."""
-    starred = requests.where(_IS_CLOSURE).selectExpr(f"{_FIRST_PRED} AS expr")
-    return index or build_index(only_relations(predicate_relations(triples), starred))
+    """An index of all predicates that some request repeats. Only those that ``index`` lacks are built."""
+    starred = requests.where(_IS_CLOSURE).selectExpr(f"{_FIRST_PRED} AS expr").distinct()
+    if index is None:
+        return build_index(only_relations(predicate_relations(triples), starred))
+    lacking = starred.join(index.members.select("expr").distinct(), "expr", "left_anti")
+    edges = only_relations(predicate_relations(triples), lacking)
+    if edges.isEmpty():
+        return index
+    added = build_index(edges)
+    return ReachIndex(index.members.unionByName(added.members), index.reach.unionByName(added.reach))
 
 
 def closure_answers(requests: DataFrame, index: ReachIndex, flat_edges: DataFrame | None = None) -> DataFrame:
@@ -98,10 +106,7 @@ def closure_answers(requests: DataFrame, index: ReachIndex, flat_edges: DataFram
 
 
 def ask(requests: DataFrame, triples: DataFrame, index: ReachIndex | None = None) -> DataFrame:
-    """``(request_id, answer)`` for the requests with both ends given.
-
-    ``index`` covers the repeated predicates; without one, they are indexed on the way.
-    """
+    """``(request_id, answer)`` for the requests with both ends given."""
     asked = _select(requests, "sub IS NOT NULL AND obj IS NOT NULL")
 
     def before_last_step(sequences: DataFrame, _edges: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     # Loops run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Row counts of scratch tables arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # Recording the Python call site of every column costs milliseconds per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -11,6 +11,7 @@ name, left by a stopped build or a replaced index, are never read.
 """
 
 import logging
+import math
 import time
 import uuid
 from collections.abc import Sequence
@@ -45,6 +46,9 @@ from hopweave.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# Relations are spread over builds of about this many edges, so that a stop loses one build and not all.
+EDGES_PER_BUILD = 50_000_000_000
+
 _CATALOGUE_SCHEMA = """expr string, build string, n_edges bigint, n_nodes bigint, n_sources bigint, n_sinks bigint,
     cyclic boolean, max_cluster bigint, max_hops bigint, n_pairs bigint, index_rows bigint,
     fingerprint string, build_seconds double"""
@@ -115,13 +119,18 @@ class IndexStore:
             self.write(triples, missing)
         return self.read(expressions)
 
-    def add_chainable(self, edges: DataFrame) -> None:
+    def add_chainable(self, edges: DataFrame, edges_per_build: int = EDGES_PER_BUILD) -> None:
         """Index the chainable relations of ``edges`` that are not stored yet. With none, nothing is written."""
         started = time.monotonic()
         with scratch_scope(self.spark):
             new = distinct_edges(keep_chainable(self.pending(edges)))
-            if new.count:
-                self._publish(CondensedGraph(new.rows, cycle_members(new.rows)), started)
+            n_builds = math.ceil(new.count / edges_per_build)
+            for number in range(n_builds):
+                share = new.rows if n_builds == 1 else new.rows.where(f"pmod(xxhash64(expr), {n_builds}) = {number}")
+                if n_builds == 1 or not share.isEmpty():
+                    with scratch_scope(self.spark):
+                        self._publish(CondensedGraph(share, cycle_members(share)), started)
+                started = time.monotonic()
 
     def update(self, expression: Expression, triples: DataFrame, edited: DataFrame) -> None:
         """Bring one stored index up to date, looking for changed cycles only around the ``edited`` edges."""

@@ -2,7 +2,10 @@ from itertools import pairwise
 
 from hopweave.operators import closure
 from hopweave.operators.rollup import rollup
+from hopweave.plans.common_sql import statement
+from hopweave.plans.routes import witness_paths
 from tests import brute_force
+from tests.duck import connect
 from tests.graphs import RELATIONS, assert_rows, edge_frame, frame, rows_of, walk
 
 STARTS = [(expr, s) for expr, pairs in RELATIONS.items() for s in [*sorted(brute_force.nodes_of(pairs))[:3], 999]]
@@ -33,6 +36,18 @@ def test_routes_are_shortest_and_follow_edges(spark):
     detour = walk(*range(100)) | walk(30, *range(200, 215), 90) | {(node, -1) for node in range(200, 215)}
     relations, starts = RELATIONS | {"detour": detour}, [*STARTS, ("detour", 0), ("unknown", 1)]
     routes = closure.shortest_routes(edge_frame(spark, relations), frame(spark, starts, "expr string, s bigint"))
+    assert_shortest(routes, relations, starts)
+
+
+def test_witness_paths_of_the_stored_graph(spark, small_dir):
+    database = connect(small_dir)
+    triples = database.execute(statement("FROM relations")).fetchall()
+    starts = database.execute("SELECT pred, sub FROM start_nodes").fetchall()
+    relations = brute_force.successors((expr, (s, o)) for expr, s, o in triples)
+    assert_shortest(witness_paths(spark, small_dir), relations, starts)
+
+
+def assert_shortest(routes, relations, starts):
     expected = [
         (expr, s, o, hops)
         for expr, pairs in relations.items()

@@ -86,6 +86,24 @@ def test_files_of_a_stopped_build_are_never_read(spark, store, tmp_path):
     assert [folder for folder in store.obsolete_folders() if "/builds/" in folder] == [f"{tmp_path}/builds/{stopped}"]
 
 
+def test_a_large_job_keeps_the_builds_it_finished_before_it_stopped(spark, triples, tmp_path, monkeypatch):
+    store, edges = IndexStore(spark, str(tmp_path)), predicate_relations(triples)
+    write_files = store.write_files
+
+    def stop_at_the_second_build(graph):
+        if not store.catalogue().isEmpty():
+            raise InterruptedError
+        return write_files(graph)
+
+    monkeypatch.setattr(store, "write_files", stop_at_the_second_build)
+    with pytest.raises(InterruptedError):
+        store.add_chainable(edges, edges_per_build=1)
+    finished = set(rows_of(store.catalogue(), "expr", "build"))
+    IndexStore(spark, str(tmp_path)).add_chainable(edges)
+    assert finished and finished < set(rows_of(store.catalogue(), "expr", "build"))
+    assert_rows(store.read().pairs(), closures(GRAPH, "a", "A", "a_b", "crew(s)_,=%"))
+
+
 def test_a_missing_index_changes_no_answer(spark, store):
     graph = GRAPH | {"late": walk(1, 2, 3)}
     found = store.closure(triple_frame(spark, graph), ["a", "b", "late", "absent"])

@@ -121,6 +121,12 @@ def test_requests_with_both_ends(batch):
     assert_rows(requests.ask(*batch), [(number, bool(pairs)) for number, pairs in answers(True, True)])
 
 
+def test_an_index_that_lacks_predicates_changes_no_answer(batch):
+    table, triples, index = batch
+    found = requests.ask(table, triples, index.only("chain"))
+    assert_rows(found, [(number, bool(pairs)) for number, pairs in answers(True, True)])
+
+
 def test_requests_with_a_subject(batch):
     assert_rows(requests.objects_of(*batch), [(number, o) for number, pairs in answers(True, False) for _, o in pairs])
 

@@ -10,6 +10,8 @@ from hopweave.streaming.ntriples import NTriplesLoad, read_text_inbox
 from hopweave.streaming.requests import ReachService
 from tests.graphs import MIDNIGHT, assert_rows, change, frame, triple_frame, walk
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def run_and_stop_after(job, stream, target, method):
     """Run until ``method`` of ``target`` has done its work, and fail there, before Spark commits the batch."""
@@ -48,6 +50,13 @@ def test_text_files_are_loaded_without_repeats(spark, tmp_path):
     assert_rows(job.quarantine.read().drop("line_id"), [("a.nt", "broken"), ("c.nt", "broken")])
 
 
+def test_batches_run_with_adaptive_execution(spark, tmp_path, deliver, monkeypatch):
+    job, settings = TripleState(spark, str(tmp_path)), []
+    monkeypatch.setattr(job, "apply", lambda batch: settings.append(batch.sparkSession.conf.get(ADAPTIVE)))
+    job.start(deliver("triple_changes", [change(1, 0, "add", 1, 1)])).awaitTermination()
+    assert settings == ["true"]
+
+
 def test_a_late_older_change_never_undoes_a_newer_one(spark, tmp_path, deliver):
     job = TripleState(spark, str(tmp_path))
     job.start(deliver("triple_changes", [change(1, 50, "delete", 1, 1), change(2, 0, "add", 2, 2)])).awaitTermination()
