@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.concurrency import run_together
 from hopweave.functions.node_lists import format_node_list
 from hopweave.operators.condensation import NODE_MEASURES, CondensedGraph
 from hopweave.operators.cycles import cycle_sizes, member_lists
@@ -61,10 +62,11 @@ def index_statistics(graph: SegmentGraph, triples: DataFrame, k: int = 100) -> D
 
     A path row leaves the cycle fields empty or 0, and a cycle row the path fields.
     """
-    paths = (
-        longest_paths(graph, k)
-        .withColumn("path", format_node_list("path"))
-        .selectExpr("expr", "s AS start", "path", "hops", "'' AS members", "0L AS length")
+    longest, yardsticks = run_together(
+        triples.sparkSession, lambda: longest_paths(graph, k), lambda: _yardsticks(graph.condensed, triples)
+    )
+    paths = longest.withColumn("path", format_node_list("path")).selectExpr(
+        "expr", "s AS start", "path", "hops", "'' AS members", "0L AS length"
     )
     largest = first_rows(cycle_sizes(graph.condensed), k, "expr", "cluster_size DESC, cluster")
     cycles = _measured_cycles(graph.condensed.cycles.join(largest, ["cluster", "expr"], "left_semi")).selectExpr(
@@ -72,7 +74,7 @@ def index_statistics(graph: SegmentGraph, triples: DataFrame, k: int = 100) -> D
     )
     return (
         paths.unionByName(cycles)
-        .join(_yardsticks(graph.condensed, triples), "expr")
+        .join(yardsticks, "expr")
         .selectExpr(
             "expr AS pred",
             "n_edges AS pred_count",

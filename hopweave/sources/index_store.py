@@ -115,9 +115,11 @@ class IndexStore:
 
     def ensure(self, triples: DataFrame, expressions: Sequence[Expression]) -> ReachIndex:
         """Read the indexes of ``expressions``, after building those that are not stored yet."""
-        if missing := _not_among(expressions, self._names_by_build(expressions)):
+        stored = self._names_by_build(expressions)
+        if missing := _not_among(expressions, stored):
             self.write(triples, missing)
-        return self.read(expressions)
+            stored = self._names_by_build(expressions)
+        return self._open(stored)
 
     def add_chainable(self, edges: DataFrame, edges_per_build: int = EDGES_PER_BUILD) -> None:
         """Index the chainable relations of ``edges`` that are not stored yet. With none, nothing is written."""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopweave.concurrency import run_together
 from hopweave.operators.changes import PRECEDENCE, TRIPLE, rejected_changes, winning_changes
 from hopweave.sources.scratch import ScratchTable, materialize, scratch_scope
 from hopweave.sources.sinks import read_by_name, write_by_name, write_table
@@ -49,15 +50,21 @@ class EditableGraph:
     def merge(self, changes: DataFrame) -> int:
         """Apply a batch, quarantine the changes that do not count, and return the number of triples written."""
         with scratch_scope(self.spark):
-            rejected = rejected_changes(changes).distinct()
-            self.quarantine.insert_new(rejected.selectExpr("sha2(to_json(struct(*)), 256) AS row_key", "*"))
-            winners = materialize(winning_changes(changes))
-            stored = self.state.lookup(winners).selectExpr(*TRIPLE, "in_base", f"{PRECEDENCE} AS stored")
-            newer = winners.join(stored, TRIPLE, "left").where(f"stored IS NULL OR {PRECEDENCE} > stored")
-            newer = ScratchTable(newer.drop("stored").fillna({"in_base": False}))
-            if newer.count:
-                self.state.upsert(newer.rows)
-            return newer.count
+            return run_together(self.spark, lambda: self._apply(changes), lambda: self._set_aside(changes))[0]
+
+    def _apply(self, changes: DataFrame) -> int:
+        winners = materialize(winning_changes(changes))
+        stored = self.state.lookup(winners).selectExpr(*TRIPLE, "in_base", f"{PRECEDENCE} AS stored")
+        newer = winners.join(stored, TRIPLE, "left").where(f"stored IS NULL OR {PRECEDENCE} > stored")
+        updates = ScratchTable(newer.drop("stored").fillna({"in_base": False}))
+        if updates.count:
+            self.state.upsert(updates.rows)
+        return updates.count
+
+    def _set_aside(self, changes: DataFrame) -> None:
+        rejected = rejected_changes(changes).distinct()
+        as_text = "to_json(struct(*, unix_micros(changed_at) AS edited, unix_micros(received_at) AS arrived))"
+        self.quarantine.insert_new(rejected.selectExpr(f"sha2({as_text}, 256) AS row_key", "*"))
 
     def triples(self) -> DataFrame:
         """The current ``(sub, pred, obj, origin, changed_at)``.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopweave.concurrency import run_together
 from hopweave.sources.ntriples import malformed_lines, parse_lines, stated_triples
 from hopweave.sources.scratch import materialize
 from hopweave.sources.tables import table_schema
@@ -29,8 +30,11 @@ class NTriplesLoad(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         parsed = materialize(parse_lines(batch))
-        self.quarantine.insert_new(malformed_lines(parsed).distinct())
-        self.triples.insert_new(stated_triples(parsed).drop("n_lines"))
+        run_together(
+            self.spark,
+            lambda: self.quarantine.insert_new(malformed_lines(parsed).distinct()),
+            lambda: self.triples.insert_new(stated_triples(parsed).drop("n_lines")),
+        )
 
     def result(self) -> DataFrame:
         """Each distinct ``(sub, pred, obj)`` loaded so far."""

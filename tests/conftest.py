@@ -10,7 +10,11 @@ from tests.graphs import RELATIONS, edge_frame
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny jobs, which end before heavy compilation or concurrent collection pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.shuffle.sort.bypassMergeThreshold": "1",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
