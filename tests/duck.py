@@ -5,17 +5,17 @@ import duckdb
 from hopweave.sources.tables import TABLE_COLUMNS, table_path
 
 
-def connect(data_dir):
+def connect(data_dir, tables=TABLE_COLUMNS):
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for table in TABLE_COLUMNS:
+    for table in tables:
         database.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
     return database
 
 
-def assert_matches_sql(result, sql, data_dir):
+def assert_matches_sql(result, sql, data_dir, tables=TABLE_COLUMNS):
     """The Arrow table ``result`` has the statement's columns, types and rows."""
-    database = connect(data_dir)
+    database = connect(data_dir, tables)
     database.register("found", result)
     database.execute(f"CREATE TABLE wanted AS {sql}")
 
