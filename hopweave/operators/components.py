@@ -18,7 +18,7 @@ MAX_PIECE_EDGES = 250_000
 GROUP_EDGES = 10_000
 
 
-def _contract(pairs: DataFrame, salt: int, chunk_rows: int) -> DataFrame:
+def _contract(pairs: DataFrame, salt: int, chunk_rows: int, n_pairs: int | None) -> DataFrame:
     """Merge neighbourhoods within tasks: ``(node, root, chosen, is_first)``, a row per node and chunk.
 
     The result is right for any split of the rows, so Spark may spread a hub over many tasks. The rows
@@ -30,6 +30,8 @@ def _contract(pairs: DataFrame, salt: int, chunk_rows: int) -> DataFrame:
         return (local_roots(chunk, salt) for chunk in bounded_chunks(batches, chunk_rows))
 
     neighbours = pairs.selectExpr("stack(2, s, o, o, s) AS (s, o)").hint("rebalance", "s")
+    if n_pairs is not None:
+        neighbours = neighbours.coalesce(2 * n_pairs // chunk_rows + 1)
     roots = neighbours.sortWithinPartitions("s", "o").mapInPandas(merge, f"node {node_type}, root {node_type}")
     return roots.selectExpr(
         "node",
@@ -39,17 +41,18 @@ def _contract(pairs: DataFrame, salt: int, chunk_rows: int) -> DataFrame:
     )
 
 
-def weak_components(pairs: DataFrame, chunk_rows: int = 2 * MAX_PIECE_EDGES) -> DataFrame:
+def weak_components(pairs: DataFrame, chunk_rows: int = 2 * MAX_PIECE_EDGES, n_pairs: int | None = None) -> DataFrame:
     """``(node, component)`` for the ends of ``pairs``, ignoring direction. ``component`` is any one member.
 
     Randomised contraction: each pass replaces neighbourhoods by their roots and connects the roots
     that share a node. The graph shrinks by a constant factor per pass, whatever its diameter.
+    Fuller chunks contract more, so tasks get about a chunk each as soon as the number of pairs is known.
     """
     levels = []
     for salt in count():
-        merged = ScratchTable(_contract(pairs, salt, chunk_rows), counting="root <> chosen")
+        merged = ScratchTable(_contract(pairs, salt, chunk_rows, n_pairs), counting="root <> chosen")
         levels.append(merged.rows.where("is_first").selectExpr("node", "chosen AS component"))
-        if not merged.count:
+        if not (n_pairs := merged.count):
             break
         pairs = merged.rows.where("root <> chosen").selectExpr("root AS s", "chosen AS o").distinct()
 
@@ -60,9 +63,9 @@ def weak_components(pairs: DataFrame, chunk_rows: int = 2 * MAX_PIECE_EDGES) ->
     return reduce(refine, reversed(levels))
 
 
-def connected_groups(pairs: DataFrame) -> DataFrame:
+def connected_groups(pairs: DataFrame, n_pairs: int | None = None) -> DataFrame:
     """``(node, group_id, group_size)``: weak components, each named by its smallest node."""
-    members = materialize(weak_components(pairs))
+    members = materialize(weak_components(pairs, n_pairs=n_pairs))
     groups = members.groupBy("component").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))
     return members.join(splittable(groups), "component").select("node", "group_id", "group_size")
 
