@@ -12,7 +12,7 @@ from hopweave.frames import splittable
 from hopweave.functions.pieces import local_roots
 from hopweave.llm.arrays import sorted_groups
 from hopweave.operators.components import connected_groups
-from hopweave.sources.scratch import materialize
+from hopweave.sources.scratch import ScratchTable, materialize
 
 LINK_SCHEMA = "s bigint, o bigint"
 # A task reduces the links it has found to a forest whenever it holds this many.
@@ -95,9 +95,15 @@ def spanning_links(
     return judged.where("core").selectExpr("id AS s", "pivot AS o").union(beyond_core)
 
 
+def linked_groups(links: DataFrame) -> DataFrame:
+    """``(node, group_id)``: the smallest id that ``links`` lead to. They are counted first, to size the tasks."""
+    stored = ScratchTable(links)
+    return connected_groups(stored.rows, stored.count).drop("group_size")
+
+
 def with_components(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest id that ``links`` lead to, and ``kept``, whether that is the row's own."""
-    groups = connected_groups(links).select(F.col("node").alias(id_column), "group_id")
+    groups = linked_groups(links).withColumnRenamed("node", id_column)
     component = F.coalesce("group_id", id_column)
     return rows.join(groups, id_column, "left").select(
         *rows.columns, component.alias("component_id"), component.eqNullSafe(F.col(id_column)).alias("kept")

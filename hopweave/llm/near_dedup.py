@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from hopweave.llm.arrays import list_array, text_slices
 from hopweave.llm.hamming_join import HammingIndex, hamming_links
-from hopweave.llm.linking import spanning_links, with_components
+from hopweave.llm.linking import linked_groups, spanning_links, with_components
 from hopweave.llm.shingles import overlaps, set_digests, shingle_sets, signatures
 from hopweave.llm.tables import lookup_side
-from hopweave.operators.components import connected_groups
 from hopweave.sources.scratch import materialize
 
 # Shingles per block when full sets are compared.
@@ -92,7 +91,7 @@ def near_duplicates(
     copied = distinct_sets.where("n_copies > 1").select("digest", "id")
     copies = usable.join(copied, "digest").where("doc_id <> id").selectExpr("doc_id AS s", "id AS o")
 
-    close = connected_groups(hamming_links(distinct_sets, index))
+    close = linked_groups(hamming_links(distinct_sets, index))
     suspects = materialize(close.selectExpr("group_id AS bucket", "node AS id", "group_id AS pivot"))
     confirmed = _confirmed_links(docs, suspects, width, min_percent, index.block_rows)
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", copies.union(confirmed))
