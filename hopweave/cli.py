@@ -5,22 +5,26 @@ import importlib
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.operators import stars
-from hopweave.operators.paths import graph_nodes
 from hopweave.operators.sequences import expression_name
 from hopweave.plans.indexing import build_indexes
 from hopweave.session import build_session
-from hopweave.sources import ntriples
+from hopweave.sources import folders, ntriples
 from hopweave.sources.dictionary import decode_pairs, predicate_name, write_encoded
 from hopweave.sources.index_store import IndexStore
 from hopweave.sources.sinks import write_answer, write_table
-from hopweave.sources.tables import TABLE_COLUMNS, read_checked, read_triples
+from hopweave.sources.tables import TABLE_COLUMNS, read_checked, read_predicates, read_triples
 
 SHOWN_ROWS = 200
 
 
+def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, IndexStore]:
+    store = IndexStore(spark, args.index_dir, source=folders.stamp(spark, args.triples))
+    return read_triples(spark, args.triples, pred_type=args.pred_type), store
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load N-Triples text, and write the dictionary, the encoded triples and the predicate list."""
     write_encoded(ntriples.load_lines(ntriples.read_lines(spark, args.text_dir), args.output_dir), args.output_dir)
@@ -29,13 +33,18 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Index every chainable predicate, and every chainable sequence of the listed predicates."""
     catalogue = build_indexes(spark, args.triples, args.predicates, args.index_dir, args.pred_type)
-    catalogue.drop("build", "fingerprint").orderBy("index_rows", ascending=False).show(SHOWN_ROWS, truncate=False)
+    described = catalogue.drop("steps", "chainable", "build", "fingerprint", "source")
+    described.orderBy("index_rows", ascending=False).show(SHOWN_ROWS, truncate=False)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild, create or drop only the indexes that a new version of the graph has made stale."""
-    triples = read_triples(spark, args.triples, pred_type=args.pred_type)
-    IndexStore(spark, args.index_dir).refresh(triples).groupBy("outcome").count().show()
+    triples, store = _open(spark, args)
+    outcomes = store.refresh_predicates(triples)
+    if args.predicates:
+        preds = read_predicates(spark, args.predicates, args.pred_type)
+        outcomes = outcomes.union(store.refresh_sequences(triples, preds))
+    outcomes.groupBy("outcome").count().show()
 
 
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -46,12 +55,11 @@ def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _star(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer (step/step/...)* from its index, which is built if it is missing, and write it as CSV."""
-    triples, steps = read_triples(spark, args.triples, pred_type=args.pred_type), args.steps
+    (triples, store), steps = _open(spark, args), args.steps
     dictionary = read_checked(spark, args.dictionary, TABLE_COLUMNS["terms"]) if args.dictionary else None
     if dictionary is not None:
         steps = [predicate_name(dictionary, step) for step in steps]
-    index = IndexStore(spark, args.index_dir).ensure(triples, [steps])
-    pairs = stars.star(index, expression_name(steps), graph_nodes(triples))
+    pairs = stars.star(store.ensure(triples, [steps]), expression_name(steps), store.nodes(triples))
     write_answer(pairs if dictionary is None else decode_pairs(pairs, dictionary), args.answer_dir)
 
 
@@ -79,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_load, "text_dir", "output_dir")
     add(_build, "triples", "predicates", "index_dir")
-    add(_refresh, "triples", "index_dir")
+    add(_refresh, "triples", "index_dir").add_argument("--predicates", help="also refresh the sequences of this list")
     add(_obsolete, "index_dir")
     star = add(_star, "triples", "index_dir", "answer_dir")
     star.add_argument("steps", nargs="+")

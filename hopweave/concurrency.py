@@ -8,11 +8,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
     """Run the actions at once and return their results, so that a loop of small jobs leaves no cluster idle.
 
     Each keeps the caller's job group and scratch scope. A failure is raised after all have ended.
+    ``at_once`` limits how many run at a time.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

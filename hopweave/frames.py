@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Parts of a group that are cut down separately before its first rows are chosen.
+TOP_SALTS = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames, matched by column name."""
@@ -31,3 +34,19 @@ def splittable(rows: DataFrame) -> DataFrame:
     no data, but makes Spark forget how the rows are partitioned.
     """
     return rows.coalesce(2**31 - 1)
+
+
+def first_rows(rows: DataFrame, k: int, group: str, order: str, rank: str = "place") -> DataFrame:
+    """The first ``k`` rows of each group, numbered in the column ``rank``. A hot group is never gathered.
+
+    Parts of each group are cut to ``k`` rows first. Spark does that per task for a small ``k``, and a salt
+    does it for any other.
+    """
+
+    def cut(table: DataFrame, keys: str) -> DataFrame:
+        ranked = table.selectExpr("*", f"row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS {rank}")
+        return ranked.where(f"{rank} <= {k}")
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows, f"{group}, pmod(xxhash64({', '.join(rows.columns)}), {TOP_SALTS})").drop(rank)
+    return cut(rows, group)

@@ -74,19 +74,12 @@ def _strong_labels(tails: np.ndarray, heads: np.ndarray, n_nodes: int) -> np.nda
 
 
 def local_cycles(edges: pd.DataFrame) -> pd.DataFrame:
-    """The nodes on cycles among whole pieces ``(expr, s, o)``, as ``(expr, node, cluster, cluster_size)``."""
+    """The nodes on cycles within one chunk of edges ``(expr, s, o)``, as ``(expr, node, cluster)``."""
     ends = pd.DataFrame({"expr": np.tile(edges["expr"], 2), "node": np.concatenate([edges["s"], edges["o"]])})
     codes = ends.groupby(["expr", "node"], sort=False).ngroup().to_numpy()
     tails, heads = np.split(codes, 2)
     label = _strong_labels(tails, heads, codes.max() + 1)
     inside = edges.assign(label=label[tails])[label[tails] == label[heads]]
     members = inside.drop_duplicates(["label", "s"]).sort_values("s")
-    cycle = members.groupby("label")["s"]
-    return pd.DataFrame(
-        {
-            "expr": members["expr"],
-            "node": members["s"],
-            "cluster": cycle.transform("first"),
-            "cluster_size": cycle.transform("size"),
-        }
-    )
+    smallest = members.groupby("label")["s"].transform("first")
+    return pd.DataFrame({"expr": members["expr"], "node": members["s"], "cluster": smallest})

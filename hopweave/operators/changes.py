@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.frames import splittable, union_all
-from hopweave.operators.closure import transitive_closure
 from hopweave.operators.components import cycle_members, weak_components
 from hopweave.operators.condensation import CondensedGraph, distinct_edges
-from hopweave.operators.paths import as_relation
-from hopweave.operators.reach_index import ReachIndex
+from hopweave.operators.hubs import Fanout
+from hopweave.operators.paths import as_relation, inverse
+from hopweave.operators.reach_index import ReachIndex, index_of
 from hopweave.sources.scratch import materialize
 
 TRIPLE = ["sub", "pred", "obj"]
@@ -57,17 +57,47 @@ def _compare_versions(rows: DataFrame) -> DataFrame:
     return rows.groupBy("s", "o").agg(*(F.expr(f"bool_or(expr = '{age}') AS in_{age}") for age in ("old", "new")))
 
 
+def _edited_components(edges: DataFrame) -> DataFrame:
+    """The edges of both versions in the connected components where they differ. No other can answer differently."""
+    components = materialize(weak_components(edges).withColumnRenamed("node", "s"))
+    edited = _compare_versions(edges).where("in_old <> in_new").join(components, "s").select("component").distinct()
+    return distinct_edges(edges.join(components, "s").join(splittable(edited), "component", "left_semi")).rows
+
+
+def _lasting_groups(edges: DataFrame) -> DataFrame:
+    """``(node, leader)``: nodes that share their cluster in both versions, and so all their answers, are a group."""
+    nodes = edges.selectExpr("explode(array(s, o)) AS node").unionByName(cycle_members(edges), allowMissingColumns=True)
+    both = (F.expr(f"coalesce(min(if(expr = '{age}', cluster, NULL)), node) AS {age}") for age in ("old", "new"))
+    clusters = materialize(nodes.groupBy("node").agg(*both))
+    groups = clusters.groupBy("old", "new").agg(F.expr("min(node) AS leader"))
+    return materialize(clusters.join(splittable(groups), ["old", "new"]).select("node", "leader"))
+
+
 def closure_delta(old: DataFrame, new: DataFrame) -> DataFrame:
     """``(s, o, effect)`` for the pairs of ``p+`` that are ``gained`` or ``lost`` between two versions of ``p``.
 
-    Only a connected component with an edited edge can answer differently, so no other is expanded.
+    Both versions are indexed over groups of nodes with equal answers. A pair can differ only if its route
+    takes an edge whose ends the other version does not join, so only such pairs of groups are looked up,
+    and only those that differ are expanded into nodes.
     """
-    edges = materialize(union_all([as_relation(old, "old"), as_relation(new, "new")]))
-    components = weak_components(edges).withColumnRenamed("node", "s")
-    edited = _compare_versions(edges).where("in_old <> in_new").join(components, "s").select("component").distinct()
-    affected = edges.join(components, "s").join(splittable(edited), "component", "left_semi")
-    differing = _compare_versions(transitive_closure(affected)).where("in_old <> in_new")
-    return differing.selectExpr("s", "o", "if(in_new, 'gained', 'lost') AS effect")
+    edges = _edited_components(materialize(union_all([as_relation(old, "old"), as_relation(new, "new")])))
+    groups = _lasting_groups(edges)
+    for end in ("s", "o"):
+        edges = edges.join(groups.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+    edges = distinct_edges(edges).rows
+    index = index_of(CondensedGraph(edges, cycle_members(edges)))
+
+    def in_one_version(pairs: DataFrame) -> DataFrame:
+        other = "if(expr = 'old', 'new', 'old') AS expr"
+        return index.connects(pairs.selectExpr(other, "s", "o")).where("NOT connected").selectExpr(other, "s", "o")
+
+    decisive = materialize(in_one_version(edges))
+    up_to = materialize(decisive.unionByName(inverse(index.reversed().follow(inverse(decisive)))).distinct())
+    pairs = materialize(in_one_version(up_to.unionByName(index.follow(up_to)).distinct()))
+    members = Fanout(groups, ["leader"])
+    for end in ("s", "o"):
+        pairs = members.join(pairs.withColumnRenamed(end, "leader")).drop("leader").withColumnRenamed("node", end)
+    return pairs.selectExpr("s", "o", "if(expr = 'new', 'gained', 'lost') AS effect")
 
 
 def recondense(index: ReachIndex, edges: DataFrame, edited: DataFrame) -> CondensedGraph:
@@ -77,19 +107,15 @@ def recondense(index: ReachIndex, edges: DataFrame, edited: DataFrame) -> Conden
     old graph, both after the object of an edited edge and before the subject of one. The index
     names those nodes without a search, and all other nodes keep their clusters.
     """
-    segment = ["segment", "expr"]
+    node = ["node", "expr"]
 
     def at_and_after(view: ReachIndex, end: str) -> DataFrame:
         nodes = edited.selectExpr("expr", f"{end} AS node").distinct()
-        touched = view.members.join(nodes, ["node", "expr"], "left_semi").select(*segment).distinct()
-        return touched.unionByName(view.segments_after(splittable(touched))).distinct()
-
-    doubtful = at_and_after(index, "o").join(at_and_after(index.reversed(), "s"), segment, "left_semi")
-    settled = materialize(
-        index.members.join(splittable(doubtful), segment, "left_anti").select(
-            "expr", "node", "cluster", "cluster_size", "cyclic"
-        )
-    )
+        return nodes.unionByName(view.reached_from_any(nodes))
+
+    doubtful = at_and_after(index, "o").join(at_and_after(index.reversed(), "s"), node, "left_semi")
+    described = index.members.select(*node, "cluster", "cluster_size", "cyclic")
+    settled = materialize(described.join(doubtful, node, "left_anti"))
     edges = in_doubt = distinct_edges(edges).rows
     for end in ("s", "o"):
         in_doubt = in_doubt.join(settled.selectExpr("expr", f"node AS {end}"), [end, "expr"], "left_anti")

@@ -10,9 +10,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.frames import splittable, union_all
-from hopweave.operators.condensation import distinct_edges
-from hopweave.operators.iteration import add_part
+from hopweave.frames import splittable
+from hopweave.operators.hubs import Fanout
+from hopweave.operators.iteration import Parts
 from hopweave.operators.paths import as_relation, only_relations, zero_or_one
 from hopweave.sources.scratch import ScratchTable, materialize
 
@@ -33,23 +33,21 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
     All pairs up to ``horizon`` hops apart are known. Those exactly ``stride`` apart serve as jumps that
     carry the outermost pairs further. The stride keeps up with the horizon, and so doubles, unless
-    there are so many jumps that they would find the same pairs over and over.
+    there are so many jumps that they would find the same pairs over and over. A pass writes only its new pairs.
     """
-    table = distinct_edges(edges)
-    known, max_jumps = table.rows.selectExpr("*", "1L AS hops"), MAX_JUMPS_PER_EDGE * table.count
-    horizon = stride = 1
+    found = Parts()
+    table = found.add(ScratchTable(edges.select(*_PAIR).distinct().selectExpr("*", "1L AS hops")))
+    horizon, stride, max_jumps = 1, 0, MAX_JUMPS_PER_EDGE * table.count
     while table.count:
-        if table.count <= max_jumps:
-            stride = horizon
-        outermost = known.where(f"hops > {horizon - stride}").withColumnRenamed("o", "via")
-        jumps = known.where(f"hops = {stride}").selectExpr("expr", "s AS via", "o", "hops AS jumped")
-        further = outermost.join(jumps, ["via", "expr"]).selectExpr(*_PAIR, "hops + jumped")
+        known = found.rows()
+        if not stride or table.count <= max_jumps:
+            stride, outermost = horizon, table.rows.where(f"hops = {horizon}")
+            jumps = Fanout(materialize(outermost.selectExpr("expr", "s AS via", "o")), ["via", "expr"])
+        further = jumps.join(known.where(f"hops > {horizon - stride}").withColumnRenamed("o", "via"))
+        nearest = further.groupBy(*_PAIR_KEY).agg(F.expr(f"min(hops) + {stride} AS hops"))
         horizon += stride
-        merged = known.union(further).groupBy(*_PAIR).agg(F.expr("min(hops) AS hops"))
-        previous, table = table, ScratchTable(merged, counting=f"hops = {horizon}")
-        previous.discard()
-        known = table.rows
-    return known.drop("hops")
+        table = found.add(ScratchTable(nearest.join(known, _PAIR_KEY, "left_anti"), counting=f"hops = {horizon}"))
+    return found.rows().select(*_PAIR)
 
 
 def _extend_lanes(lanes: DataFrame) -> DataFrame:
@@ -82,9 +80,11 @@ def _search(
     ``best`` gets rows that have moved ``n_moved`` nodes along a ``lane`` and keeps one per pair.
     ``unseen`` drops the rows that earlier finds make useless.
     """
+    found = Parts()
+    state = found.add(ScratchTable(first.selectExpr("*", "true AS open"))).rows
     # Every node also has an empty lane, on which a row stays where it is. That keeps the join inner,
     # and Spark can split a hub on either side.
-    nodes = edges.select("expr", "o").union(first.select("expr", "o")).distinct()
+    nodes = edges.select("expr", "o").union(state.select("expr", "o")).distinct()
     stays = nodes.selectExpr("expr", "o AS via", "slice(array(o), 1, 0) AS lane")
     lanes = edges.select(*_PAIR).distinct().selectExpr("expr", "s AS via", "array(o) AS lane")
     moves = materialize(lanes.union(stays))
@@ -97,15 +97,12 @@ def _search(
             )
         )
 
-    state = first.selectExpr("*", "true AS open")
-    found = [state]
     for job in count(1):
         for _ in range(STEPS_PER_JOB):
             state = step(state)
-        fresh = ScratchTable(unseen(state, union_all(found)), counting="open")
-        found = add_part(found, fresh.rows)
+        fresh = found.add(ScratchTable(unseen(state, found.rows()), counting="open"))
         if not fresh.count:
-            return union_all(found).drop("open")
+            return found.rows().drop("open")
         state = fresh.rows.where("open")
         if job in LANE_JOBS:
             moves = only_relations(moves, state)
@@ -115,7 +112,7 @@ def _search(
 def closure_after(first: DataFrame, edges: DataFrame) -> DataFrame:
     """``first/p*`` for each relation: the distinct ``(expr, s, o)`` of ``first`` and all that follow from them."""
     return _search(
-        distinct_edges(first).rows,
+        first.select(*_PAIR).distinct(),
         edges,
         best=lambda rows: rows.groupBy(*_PAIR).agg(F.expr("bool_and(open) AS open")),
         unseen=lambda rows, seen: rows.join(seen, _PAIR_KEY, "left_anti"),
@@ -163,5 +160,5 @@ def shortest_routes(edges: DataFrame, starts: DataFrame) -> DataFrame:
         no_longer = F.expr("new.s = old.s AND new.o = old.o AND new.expr = old.expr AND old.hops <= new.hops")
         return rows.alias("new").join(seen.alias("old"), no_longer, "left_anti")
 
-    first = materialize(starts.selectExpr("expr", "s", "s AS o", "0L AS hops", "CAST(s AS STRING) AS path"))
+    first = starts.selectExpr("expr", "s", "s AS o", "0L AS hops", "CAST(s AS STRING) AS path")
     return shortest(_search(first, edges, best, unseen).where("hops > 0"), "hops", "path")

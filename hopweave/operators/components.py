@@ -12,9 +12,9 @@ from hopweave.operators.boundary import interior_edges
 from hopweave.operators.iteration import fixpoint
 from hopweave.sources.scratch import ScratchTable, materialize
 
-# Most edges of one connected piece that a task may hold; larger pieces are split by joins.
-MAX_PIECE_EDGES = 250_000
-# Small pieces are hashed into groups of about this many edges, to spread the cost of a Python call.
+# A task searches chunks of about this many edges. A larger connected piece is cut into several.
+CHUNK_EDGES = 250_000
+# Small pieces share chunks of about this many edges, to spread the cost of a Python call.
 GROUP_EDGES = 10_000
 
 
@@ -41,7 +41,7 @@ def _contract(pairs: DataFrame, salt: int, chunk_rows: int, n_pairs: int | None)
     )
 
 
-def weak_components(pairs: DataFrame, chunk_rows: int = 2 * MAX_PIECE_EDGES, n_pairs: int | None = None) -> DataFrame:
+def weak_components(pairs: DataFrame, chunk_rows: int = 2 * CHUNK_EDGES, n_pairs: int | None = None) -> DataFrame:
     """``(node, component)`` for the ends of ``pairs``, ignoring direction. ``component`` is any one member.
 
     Randomised contraction: each pass replaces neighbourhoods by their roots and connects the roots
@@ -122,7 +122,7 @@ def _colours(edges: DataFrame) -> DataFrame:
 
 
 def _split_by_colour(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Take giant pieces apart with joins. Returns the cycle members found and the edges still in doubt.
+    """Find cycles by joins. Returns their members ``(expr, node, cluster)`` and the edges still in doubt.
 
     Mutually reachable nodes have the same two colours, so other edges lie on no cycle. Nodes whose
     two colours agree reach, and are reached by, the node of that rank: they are its whole cluster.
@@ -134,39 +134,71 @@ def _split_by_colour(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     members = alike.where("upstream = downstream").selectExpr("expr", "s AS node", "upstream").distinct()
-    clusters = members.groupBy("expr", "upstream").agg(
-        F.expr("min(node) AS cluster"), F.expr("count(*) AS cluster_size")
-    )
+    clusters = members.groupBy("expr", "upstream").agg(F.expr("min(node) AS cluster"))
     found = members.join(splittable(clusters), ["upstream", "expr"]).drop("upstream")
     return found, alike.where("upstream <> downstream").select("expr", "s", "o")
 
 
-def cycle_members(edges: DataFrame, max_piece_edges: int = MAX_PIECE_EDGES) -> DataFrame:
-    """``(expr, node, cluster, cluster_size)`` for each node on a cycle or self-loop of distinct ``edges``.
+def _in_chunks(interior: ScratchTable, chunk_edges: int) -> ScratchTable:
+    """Deal the edges of each connected piece into chunks, and count those whose piece ``is_cut`` into several.
 
-    A cluster is a maximal set of mutually reachable nodes, named by the smallest. Following Hong,
-    Rodia and Olukotun (2013), boundary edges are trimmed and the rest is split into weak components.
-    Pieces of at most ``max_piece_edges`` are searched side by side within tasks; larger ones are cut
-    by forward and backward colouring, and what remains of them starts over.
+    An edge shares its chunk with its reverse, so mutual links are found in any case.
     """
-    node_type = dict(edges.dtypes)["s"]
-    schema = f"expr string, node {node_type}, cluster {node_type}, cluster_size bigint"
+    pieces = _with_pieces(interior.rows)
+    sizes = pieces.groupBy("piece").agg(F.expr(f"(count(*) - 1) DIV {chunk_edges} + 1 AS n_chunks"))
+    part = "pmod(xxhash64(least(s, o), greatest(s, o)), n_chunks)"
+    chunk = f"pmod(xxhash64(piece, {part}), {interior.count // min(GROUP_EDGES, chunk_edges) + 1}) AS chunk"
+    dealt = pieces.join(splittable(sizes.where("n_chunks > 1")), "piece", "left")
+    return ScratchTable(dealt.selectExpr("expr", "s", "o", chunk, "n_chunks IS NOT NULL AS is_cut"), counting="is_cut")
+
+
+def _merge_overlapping(members: DataFrame) -> DataFrame:
+    """Make one cluster of the cycles ``(expr, node, cluster)`` that different chunks found through one node."""
+    ends = ["to_json(struct(expr, node)) AS s", "to_json(struct(expr, cluster AS node)) AS o"]
+    keyed = materialize(members.selectExpr("*", *ends))
+    components = materialize(weak_components(keyed).withColumnRenamed("node", "s"))
+    labelled = keyed.select("expr", "node", "s").distinct().join(components, "s")
+    names = labelled.groupBy("component").agg(F.expr("min(node) AS cluster"))
+    return materialize(labelled.join(splittable(names), "component").select("expr", "node", "cluster"))
+
+
+def _renamed(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their clusters, where ``members`` gives one."""
+    names = members.selectExpr("expr", f"node AS {column}", "cluster AS name")
+    return rows.join(names, [column, "expr"], "left").withColumn(column, F.coalesce("name", column)).drop("name")
+
+
+def _absorb(fine: DataFrame, coarse: DataFrame) -> DataFrame:
+    """The members after two contractions, of which the second knows the first's clusters only by name."""
+    return materialize(_renamed(fine, "cluster", coarse).unionByName(coarse).distinct())
 
-    def search(pieces: DataFrame, n_edges: int) -> DataFrame:
-        grouped = pieces.selectExpr("expr", "s", "o", f"pmod(piece, {n_edges // GROUP_EDGES + 1}) AS piece_group")
-        return grouped.groupBy("piece_group").applyInPandas(local_cycles, schema)
 
-    found = []
+def cycle_members(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """``(expr, node, cluster, cluster_size)`` for each node on a cycle or self-loop of distinct ``edges``.
+
+    A cluster is a maximal set of mutually reachable nodes, named by the smallest. Every graph goes through
+    the same steps, after Hong, Rodia and Olukotun (2013), until no edge is left in doubt:
+
+    1. Boundary edges are trimmed, and the rest is dealt into bounded chunks by connected piece.
+    2. The cycles within each chunk are contracted. That settles a piece that lies in one chunk.
+    3. What remains is coloured forwards and backwards by joins, which finds the cycles that span chunks.
+    """
+    node_type = dict(edges.dtypes)["s"]
+    schema = f"expr string, node {node_type}, cluster {node_type}"
+    levels = []
     while (interior := ScratchTable(interior_edges(edges))).count:
-        pieces = _with_pieces(interior.rows)
-        if interior.count <= max_piece_edges:
-            found.append(search(pieces, interior.count))
-            break
-        pieces = materialize(pieces)
-        giants = ScratchTable(pieces.groupBy("piece").count().where(F.col("count") > max_piece_edges))
-        found.append(search(pieces.join(giants.rows, "piece", "left_anti"), interior.count))
-        if not giants.count:
+        chunks = _in_chunks(interior, chunk_edges)
+        settled, partial = (
+            chunks.rows.where(F.col("is_cut") == is_cut).groupBy("chunk").applyInPandas(local_cycles, schema)
+            for is_cut in (False, True)
+        )
+        levels.append(materialize(settled))
+        if not chunks.count:
             break
-        members, edges = _split_by_colour(materialize(pieces.join(giants.rows, "piece", "left_semi").drop("piece")))
-        found.append(members)
-    return union_all(found) if found else empty_frame(edges.sparkSession, schema)
+        contracted = _merge_overlapping(partial)
+        between = _renamed(_renamed(chunks.rows.where("is_cut"), "s", contracted), "o", contracted).where("s <> o")
+        spanning, edges = _split_by_colour(materialize(between.select("expr", "s", "o").distinct()))
+        levels += [contracted, spanning]
+    members = reduce(_absorb, levels) if levels else empty_frame(edges.sparkSession, schema)
+    sizes = members.groupBy("cluster", "expr").agg(F.expr("count(*) AS cluster_size"))
+    return members.join(splittable(sizes), ["cluster", "expr"]).select("expr", "node", "cluster", "cluster_size")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.boundary import keep_chainable, node_degrees
-from hopweave.operators.components import cycle_members
+from hopweave.operators.components import CHUNK_EDGES, cycle_members
 from hopweave.sources.scratch import ScratchTable, materialize
 
 # What the rows of ``CondensedGraph.nodes`` say about their relation, as aggregates.
@@ -85,10 +85,10 @@ def distinct_edges(edges: DataFrame) -> ScratchTable:
     return ScratchTable(edges.select("expr", "s", "o").distinct())
 
 
-def condense(edges: DataFrame) -> CondensedGraph:
+def condense(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> CondensedGraph:
     """Find the cycles of ``edges``, which may repeat."""
     rows = distinct_edges(edges).rows
-    return CondensedGraph(rows, cycle_members(rows))
+    return CondensedGraph(rows, cycle_members(rows, chunk_edges))
 
 
 def condense_chainable(edges: DataFrame) -> CondensedGraph:

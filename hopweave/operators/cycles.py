@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from hopweave.frames import splittable
 from hopweave.operators.condensation import CondensedGraph, condense
 from hopweave.operators.profile import relation_profile
+from hopweave.operators.spans import running_total
 from hopweave.sources.scratch import materialize
 
 # Exits of one cycle that share a join key when they are paired with its entries.
 TILE_EXITS = 256
-# Most members that are put into one value. Twenty million ids make about 400 MB of text.
+# Members per stored part of a cycle.
+PART_MEMBERS = 65_536
+# Most members in a report whose format is one value per cycle. Twenty million ids make about 400 MB of text.
 MAX_LISTED_MEMBERS = 20_000_000
 
 
@@ -49,16 +52,26 @@ def cycle_sizes(graph: CondensedGraph) -> DataFrame:
     return graph.cycles.where("node = cluster").drop("node")
 
 
-def member_lists(cycles: DataFrame, max_members: int = MAX_LISTED_MEMBERS) -> DataFrame:
+def member_parts(cycles: DataFrame) -> DataFrame:
+    """``(expr, cluster, cluster_size, part, members)``: each cycle in ascending order, as bounded parts from 0."""
+    ranged = cycles.repartitionByRange("cluster", "expr", "node").withColumn("shard", F.spark_partition_id())
+    ranked = running_total(materialize(ranged), ["cluster", "expr"], "shard", "node", "1L")
+    parts = ranked.groupBy("cluster", "expr", "cluster_size", F.expr(f"before DIV {PART_MEMBERS} AS part"))
+    return parts.agg(F.expr("sort_array(collect_list(node)) AS members"))
+
+
+def if_listable(value: str, cluster: str, size: str) -> str:
+    """SQL that gives ``value``, but fails for a cycle too large for one value, rather than let it be cut short."""
+    refusal = f"concat('Cycle ', {cluster}, ' has over {MAX_LISTED_MEMBERS} members; read it in parts.')"
+    return f"if({size} <= {MAX_LISTED_MEMBERS}, {value}, raise_error({refusal}))"
+
+
+def member_lists(cycles: DataFrame) -> DataFrame:
     """``(expr, cluster, members)``: rows of ``CondensedGraph.cycles`` as one ascending array per cycle.
 
-    Only outputs whose format is one value per cycle use this. The known size of each cycle is checked
-    before its rows are gathered, and the job fails rather than cut a list short.
+    Only reports whose format is one value per cycle use this. Each size is checked before rows are gathered.
     """
-    refusal = f"concat('Cycle ', cluster, ' has over {max_members} members; read it as one row per member.')"
-    checked = cycles.selectExpr(
-        "expr", "cluster", f"if(cluster_size <= {max_members}, node, raise_error({refusal})) AS node"
-    )
+    checked = cycles.selectExpr("expr", "cluster", f"{if_listable('node', 'cluster', 'cluster_size')} AS node")
     return checked.groupBy("cluster", "expr").agg(F.expr("sort_array(collect_list(node)) AS members"))
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from hopweave.frames import splittable, value_frame
 from hopweave.operators.condensation import condense
 from hopweave.operators.profile import relation_profile
-from hopweave.operators.propagation import Flow
-from hopweave.operators.reach_index import count_reachable
+from hopweave.operators.propagation import merge_backwards
 from hopweave.operators.segments import SegmentGraph
 from hopweave.operators.sequences import allowed_triples, candidate_sequences
 from hopweave.sources.scratch import ScratchTable, materialize
@@ -46,15 +45,12 @@ def estimate_reach(edges: DataFrame) -> DataFrame:
     """
     graph = SegmentGraph(condense(edges))
     members = materialize(graph.members())
-    contents = materialize(
-        members.where("n_in > 0")
-        .groupBy(F.expr("segment AS o"), "expr")
-        .agg(F.expr(f"{_sketch('node', FINE_BITS)} AS sketch"))
-    )
-    seeds = graph.links.join(contents, ["o", "expr"]).selectExpr("expr", "s AS segment", "0L AS distance", "sketch")
-    beyond = Flow({"sketch": "hll_union_agg"}, backward=True).run(graph, seeds)
-    counts = count_reachable(members, beyond.selectExpr("expr", "segment", "hll_sketch_estimate(sketch) AS n_beyond"))
-    return counts.where("n_reachable > 0").selectExpr("expr", "node", "n_reachable AS est_reachable")
+    entered = members.where("n_in > 0").groupBy("segment", "expr")
+    contents = splittable(entered.agg(F.expr(f"{_sketch('node', FINE_BITS)} AS value")))
+    beyond = merge_backwards(graph, contents, "hll_union_agg")
+    sizes = beyond.selectExpr("expr", "segment", "hll_sketch_estimate(value) AS n_beyond")
+    reachable = "segment_size - rank - if(cyclic, 0, 1) + coalesce(n_beyond, 0) AS est_reachable"
+    return members.where("n_out > 0").join(sizes, ["segment", "expr"], "left").selectExpr("expr", "node", reachable)
 
 
 def estimate_closure_sizes(edges: DataFrame) -> DataFrame:

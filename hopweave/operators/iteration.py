@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from hopweave.frames import union_all
-from hopweave.sources.scratch import ScratchTable, materialize
+from hopweave.sources.scratch import ScratchTable
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -31,10 +31,31 @@ def fixpoint(start: ScratchTable, step: Step) -> DataFrame:
     return state.rows.drop("open")
 
 
-def add_part(parts: list[DataFrame], part: DataFrame) -> list[DataFrame]:
-    """Extend a loop's list of results while keeping the plan of their union small."""
-    parts = [*parts, part]
-    return parts if len(parts) <= MAX_PARTS else [materialize(union_all(parts))]
+class Parts:
+    """The rows that meet a SQL condition, in the tables that a loop has written so far."""
+
+    def __init__(self, keeping: str = "true") -> None:
+        self._keeping = keeping
+        self._tables: list[ScratchTable] = []
+
+    def add(self, table: ScratchTable) -> ScratchTable:
+        """Take a table over. It stays readable until the next is added; older ones may be merged and freed."""
+        if len(self._tables) >= MAX_PARTS:
+            self.merge()
+        self._tables.append(table)
+        return table
+
+    def rows(self) -> DataFrame:
+        """The rows so far, readable until the next table is added."""
+        return union_all(table.rows for table in self._tables).where(self._keeping)
+
+    def merge(self) -> DataFrame:
+        """The rows so far in one table, which frees everything else that the loop wrote."""
+        if len(self._tables) > 1:
+            old, self._tables = self._tables, [ScratchTable(self.rows())]
+            for table in old:
+                table.discard()
+        return self.rows()
 
 
 def drain(state: DataFrame, step: Step) -> DataFrame:
@@ -43,12 +64,11 @@ def drain(state: DataFrame, step: Step) -> DataFrame:
     ``step`` must read its input once and let closed rows pass. Closed rows are set aside after each
     job. Frontiers mostly shrink, so later jobs take more steps at once.
     """
-    closed, stride = [], 2
+    closed, stride = Parts(keeping="NOT open"), 2
     while True:
         for _ in range(stride):
             state = step(state)
-        table = ScratchTable(state, counting="open")
-        closed = add_part(closed, table.rows.where("NOT open").drop("open"))
+        table = closed.add(ScratchTable(state, counting="open"))
         if not table.count:
-            return union_all(closed)
+            return closed.merge().drop("open")
         state, stride = table.rows.where("open"), min(2 * stride, MAX_STRIDE)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.frames import union_all
+from hopweave.operators.hubs import Fanout
 from hopweave.sources.scratch import materialize
 
 Node = int | str
@@ -54,7 +55,7 @@ def alternative(*paths: DataFrame) -> DataFrame:
 def sequence(first: DataFrame, *rest: DataFrame) -> DataFrame:
     """``p/q/...``. Routes may reuse nodes and edges; they are merged after every step."""
     for path in rest:
-        joined = first.selectExpr("s", "o AS via").join(path.selectExpr("s AS via", "o"), "via")
+        joined = Fanout(path.selectExpr("s AS via", "o"), ["via"]).join(first.selectExpr("s", "o AS via"))
         first = joined.select("s", "o").distinct()
     return first
 

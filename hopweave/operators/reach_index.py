@@ -1,41 +1,29 @@
 """The closure index: reachability of any depth as a fixed number of joins.
 
-``x p+ y`` holds in exactly two cases, which never overlap:
-
-* ``y`` is in the segment of ``x`` and comes later, or shares its cyclic cluster;
-* ``reach`` leads from the segment of ``x`` to that of ``y``.
-
-Cycles and chains therefore cost one row per node, however many pairs they stand for.
+Nodes are numbered so that each cluster takes consecutive positions and reaches a few spans of them (see
+``labels``). ``x p+ y`` holds if the position of ``y`` lies in a span of the cluster of ``x``. The spans of a
+cluster never overlap, so pairs come out distinct and counts are sums of lengths.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.concurrency import run_together
 from hopweave.frames import splittable
-from hopweave.operators.condensation import NODE_MEASURES, condense
-from hopweave.operators.segment_reach import segment_reach
-from hopweave.operators.segments import SegmentGraph
-from hopweave.sources.scratch import materialize
-
-# Large segments are listed in tiles of about this many nodes, each under a join key of its own.
-TILE_NODES = 1024
-
-# The lowest rank that a member reaches in its own segment. A cluster without a cycle is one node.
-_FIRST_RANK = "if(cyclic, rank, rank + 1)"
-_SEGMENT = ["segment", "expr"]
-_BUNDLE = ["bundle", "expr"]
+from hopweave.operators.condensation import NODE_MEASURES, CondensedGraph, condense
+from hopweave.operators.labels import interval_labels
+from hopweave.operators.paths import inverse
+from hopweave.operators.spans import coverage, point_cells, span_cells
+from hopweave.sources.scratch import keep_only
 
+# Nodes are listed from arrays of this many consecutive positions, each under a join key of its own.
+TILE_NODES = 256
 
-def count_reachable(members: DataFrame, beyond: DataFrame) -> DataFrame:
-    """Add the nodes that each member reaches in its own segment to ``(expr, segment, n_beyond)``."""
-    return members.join(splittable(beyond), _SEGMENT, "left").selectExpr(
-        "expr", "node", "cluster", "cyclic", f"segment_size - {_FIRST_RANK} + coalesce(n_beyond, 0) AS n_reachable"
-    )
+_PLACE = ["place", "expr"]
+_CELL = ["cell", "expr"]
 
 
 @dataclass(frozen=True)
@@ -43,119 +31,112 @@ class ReachIndex:
     """The closures of one or more relations.
 
     Attributes:
-        members: a row per ``(expr, node)``, as :meth:`SegmentGraph.members` gives it.
-        reach: which segments lead to which, as :func:`segment_reach` gives it.
+        members: the rows of :meth:`CondensedGraph.nodes`, with the node's ``position``, the first ``place`` and
+            the ``depth`` of its cluster, and the ``bound`` up to which the positions after it lie below it.
+        reach: ``(expr, place, cluster_size, start, stop)`` for the further spans that a cluster reaches.
+        backward: whether queries are answered for the inverse relations.
     """
 
     members: DataFrame
     reach: DataFrame
+    backward: bool = False
 
     def only(self, *exprs: str) -> ReachIndex:
         """The part of the index that covers ``exprs``."""
         wanted = F.col("expr").isin(*exprs)
-        return ReachIndex(self.members.where(wanted), self.reach.where(wanted))
+        return replace(self, members=self.members.where(wanted), reach=self.reach.where(wanted))
 
     def reversed(self) -> ReachIndex:
         """A view that answers queries for the inverse relations."""
-        return ReachIndex(
-            self.members.withColumn("rank", F.expr("segment_size - rank - cluster_size")).drop("pos", "n_out", "n_in"),
-            self.reach.selectExpr(
-                "expr",
-                "CASE kind WHEN 'enter' THEN 'leave' WHEN 'leave' THEN 'enter' ELSE 'direct' END AS kind",
-                "target AS segment",
-                "segment AS target",
-                "target_size AS segment_size",
-                "segment_size AS target_size",
-            ),
-        )
+        return replace(self, backward=not self.backward)
+
+    def spans(self, own_cycle: bool = True) -> DataFrame:
+        """All rows ``(expr, place, cluster_size, start, stop)``, forwards, with or without each cycle's own nodes."""
+        start = f"place + if(cyclic AND {own_cycle}, 0, cluster_size) AS start"
+        below = self.members.where("position = place").selectExpr(*_PLACE, "cluster_size", start, "bound AS stop")
+        return below.where("start < stop").unionByName(self.reach)
 
     def pairs(self) -> DataFrame:
         """All distinct ``(expr, s, o)`` joined by one or more edges."""
-        return self._expand(self._places("s"), ["expr", "s"])
+        pairs = self._expand(self._located("s").join(self.spans(), _PLACE), ["expr", "s"])
+        return inverse(pairs) if self.backward else pairs
 
     def follow(self, rows: DataFrame) -> DataFrame:
         """Replace each row's ``o`` by every node that it reaches by one or more edges of the row's ``expr``."""
-        carried = [column for column in rows.columns if column != "o"]
-        return self._expand(rows.join(self._places("o"), ["o", "expr"]), carried)
+        located = rows.join(self._located("o"), ["o", "expr"])
+        if self.backward:
+            sources = point_cells(located.select("position", "expr").distinct()).join(span_cells(self.spans()), _CELL)
+            clusters = sources.selectExpr("position", "expr", "place AS start", "place + cluster_size AS stop")
+            spanned = located.join(clusters, ["position", "expr"])
+        else:
+            spanned = located.join(self.spans().drop("cluster_size"), _PLACE)
+        return self._expand(spanned, [column for column in rows.columns if column != "o"])
 
     def connects(self, rows: DataFrame) -> DataFrame:
         """Add ``connected``: whether one or more edges of ``expr`` lead from ``s`` to ``o``. Nothing is listed."""
-        targets = self.members.selectExpr("expr", "node AS o", "segment AS target", "rank")
-        located = rows.join(self._places("s"), ["s", "expr"], "left").join(targets, ["o", "expr"], "left")
-        pair = [*_SEGMENT, "target"]
-        asked = located.select(*pair).dropna().distinct()
-        direct, enters, leaves = self._kinds()
-        bundled = asked.join(enters, _SEGMENT).join(leaves, ["target", *_BUNDLE], "left_semi").select(*pair)
-        paired = asked.join(direct, pair, "left_semi").union(bundled).selectExpr("*", "true AS paired")
-        return located.join(paired, pair, "left").selectExpr(
-            *rows.columns, "coalesce(paired, segment = target AND rank >= first_rank, false) AS connected"
-        )
-
-    def segments_after(self, segments: DataFrame) -> DataFrame:
-        """``(expr, segment)``, with repeats, for whatever any of the distinct ``segments`` leads to."""
-        direct, enters, leaves = self._kinds()
-        bundles = splittable(enters.join(segments, _SEGMENT, "left_semi").select(*_BUNDLE).distinct())
-        later = direct.join(segments, _SEGMENT, "left_semi").union(leaves.join(bundles, _BUNDLE, "left_semi"))
-        return later.selectExpr("expr", "target AS segment")
+        first, last = ("o", "s") if self.backward else ("s", "o")
+        located = rows.join(self._located(first).drop("position"), [first, "expr"], "left")
+        located = located.join(self._located(last).drop("place"), [last, "expr"], "left")
+        spans = self.spans().selectExpr("expr AS span_expr", "place AS span_place", "start", "stop")
+        holds = F.expr("place = span_place AND expr = span_expr AND position >= start AND position < stop")
+        return located.join(spans, holds, "left").selectExpr(*rows.columns, "start IS NOT NULL AS connected")
+
+    def reached_from_any(self, nodes: DataFrame) -> DataFrame:
+        """The distinct ``(expr, node)`` that one or more edges lead to from any of ``nodes``. No pair is listed."""
+        given, everyone = self.members.join(nodes, ["node", "expr"], "left_semi"), self._located("node")
+        if self.backward:
+            sources = span_cells(self.spans()).join(point_cells(given).select(*_CELL).distinct(), _CELL, "left_semi")
+            return everyone.join(splittable(sources.select(*_PLACE).distinct()), _PLACE).select("expr", "node")
+        spans = self.spans().join(given, _PLACE, "left_semi")
+        return coverage(everyone, spans, ["expr"]).where("cover > 0").select("expr", "node")
 
     def reach_counts(self) -> DataFrame:
-        """``(expr, node, cluster, cyclic, n_reachable)``, added up from segment sizes."""
-        beyond = self.reach.where("kind <> 'leave'").groupBy(*_SEGMENT).agg(F.expr("sum(target_size) AS n_beyond"))
-        return count_reachable(self.members, beyond)
+        """``(expr, node, cluster, cyclic, n_reachable)``, added up from spans."""
+        described = ["expr", "node", "cluster", "cyclic"]
+        if self.backward:
+            counted = coverage(self.members.select(*described, "position"), self.spans(), ["expr"], "cluster_size")
+        else:
+            lengths = self.spans().groupBy(*_PLACE).agg(F.expr("sum(stop - start) AS cover"))
+            counted = self.members.join(splittable(lengths), _PLACE, "left")
+        return counted.selectExpr(*described, "coalesce(cover, 0) AS n_reachable")
 
     def summary(self) -> DataFrame:
         """A row per relation: the ``NODE_MEASURES``, ``max_hops``, ``n_pairs`` and its size in ``index_rows``."""
+        below = "if(position = place, cluster_size * (bound - place - if(cyclic, 0, 1)), 0)"
         within = self.members.groupBy("expr").agg(
-            *(F.expr(measure) for measure in NODE_MEASURES),
-            F.expr("max(pos) AS hops_within"),
-            F.expr(f"sum(segment_size - {_FIRST_RANK}) AS pairs_within"),
+            *map(F.expr, NODE_MEASURES), F.expr("max(depth) AS max_hops"), F.expr(f"sum({below}) AS pairs_below")
         )
-        between = self.reach.groupBy("expr").agg(
-            F.expr("max(max_hops) AS hops_between"),
-            F.expr("sum(if(kind = 'leave', 0, segment_size * target_size)) AS pairs_between"),
-            F.expr("count(*) AS reach_rows"),
+        beside = self.reach.groupBy("expr").agg(
+            F.expr("sum(cluster_size * (stop - start)) AS pairs_beside"), F.expr("count(*) AS reach_rows")
         )
-        return within.join(between, "expr", "left").selectExpr(
-            "* EXCEPT (hops_within, hops_between, pairs_within, pairs_between, reach_rows)",
-            "greatest(hops_within, hops_between) AS max_hops",
-            "pairs_within + coalesce(pairs_between, 0) AS n_pairs",
+        return within.join(beside, "expr", "left").selectExpr(
+            "* EXCEPT (pairs_below, pairs_beside, reach_rows)",
+            "pairs_below + coalesce(pairs_beside, 0) AS n_pairs",
             "n_nodes + coalesce(reach_rows, 0) AS index_rows",
         )
 
-    def _kinds(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The rows of ``reach`` from segment to segment, from segment to bundle, and from bundle to segment."""
+    def _located(self, column: str) -> DataFrame:
+        return self.members.selectExpr("expr", f"node AS {column}", "position", "place")
+
+    def _expand(self, spanned: DataFrame, carried: list[str]) -> DataFrame:
+        """List, as ``o``, the nodes in each row's span."""
+        packs = self.members.groupBy(F.expr(f"position DIV {TILE_NODES} AS tile"), "expr").agg(
+            F.expr("min(position) AS low"), F.expr("sort_array(collect_list(struct(position, node))).node AS pack")
+        )
+        tiles = f"explode(sequence(start DIV {TILE_NODES}, (stop - 1) DIV {TILE_NODES})) AS tile"
+        first, end = "greatest(start, low)", "least(stop, low + size(pack))"
         return (
-            self.reach.where("kind = 'direct'").selectExpr("expr", "segment", "target", "target_size"),
-            self.reach.where("kind = 'enter'").selectExpr("expr", "segment", "target AS bundle"),
-            self.reach.where("kind = 'leave'").selectExpr("expr", "segment AS bundle", "target", "target_size"),
+            spanned.selectExpr(*carried, "start", "stop", tiles)
+            .join(splittable(packs), ["tile", "expr"])
+            .selectExpr(*carried, f"explode(slice(pack, int({first} - low) + 1, int({end} - {first}))) AS o")
         )
 
-    def _places(self, column: str) -> DataFrame:
-        return self.members.selectExpr(
-            "expr", f"node AS {column}", "segment", "segment_size", f"{_FIRST_RANK} AS first_rank"
-        )
 
-    def _expand(self, places: DataFrame, carried: list[str]) -> DataFrame:
-        """List, as ``o``, the nodes that lie after each place."""
-        direct, enters, leaves = self._kinds()
-        spans = places.where("first_rank < segment_size").selectExpr(
-            *carried, "segment AS target", "segment_size AS target_size", "first_rank"
-        )
-        for later in (places.join(direct, _SEGMENT), places.join(enters, _SEGMENT).join(leaves, _BUNDLE)):
-            spans = spans.union(later.selectExpr(*carried, "target", "target_size", "0L"))
-        tiles = spans.selectExpr(
-            "*", f"explode(sequence(first_rank DIV {TILE_NODES}, (target_size - 1) DIV {TILE_NODES})) AS tile"
-        )
-        # The members of a cycle share one rank, so a hash spreads them over the ranks they occupy.
-        tile = f"(rank + pmod(xxhash64(node), cluster_size)) DIV {TILE_NODES} AS tile"
-        targets = self.members.selectExpr("expr", "segment AS target", tile, "rank", "node AS o")
-        return tiles.join(targets, ["target", "tile", "expr"]).where("rank >= first_rank").select(*carried, "o")
+def index_of(graph: CondensedGraph) -> ReachIndex:
+    """Index a condensed graph for use within this application. ``IndexStore`` keeps indexes between runs."""
+    return ReachIndex(*keep_only(graph.edges.sparkSession, lambda: interval_labels(graph)))
 
 
 def build_index(edges: DataFrame) -> ReachIndex:
-    """Index ``edges`` for use within this application. ``IndexStore`` keeps indexes between runs."""
-    graph = SegmentGraph(condense(edges))
-    members, reach = run_together(
-        edges.sparkSession, lambda: materialize(graph.members()), lambda: materialize(segment_reach(graph))
-    )
-    return ReachIndex(members, reach)
+    """Condense and index ``edges``, keeping no intermediate table."""
+    return ReachIndex(*keep_only(edges.sparkSession, lambda: interval_labels(condense(edges))))

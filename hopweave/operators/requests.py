@@ -18,15 +18,20 @@ from pyspark.sql import functions as F
 from hopweave.concurrency import run_together
 from hopweave.frames import splittable, union_all
 from hopweave.operators.condensation import distinct_edges
-from hopweave.operators.iteration import add_part
-from hopweave.operators.paths import graph_nodes, only_relations, predicate_relations
+from hopweave.operators.hubs import Fanout, merge_twins
+from hopweave.operators.iteration import Parts
+from hopweave.operators.paths import graph_nodes, inverse, only_relations, predicate_relations
 from hopweave.operators.reach_index import ReachIndex, build_index
 from hopweave.operators.stars import closure_sizes
-from hopweave.sources.scratch import ScratchTable, materialize
+from hopweave.sources.scratch import ScratchTable, keep_only, materialize
+
+# Gives the distinct edges among some pairs ``(expr, s, o)``.
+EdgeLookup = Callable[[DataFrame], DataFrame]
 
 _IS_CLOSURE = "path_kind IN ('one_or_more', 'zero_or_more')"
 _ALLOWS_ZERO = "path_kind IN ('zero_or_one', 'zero_or_more')"
 _FIRST_PRED = "get(preds, 0)"
+_VIA = ["via", "expr"]
 
 # Whether a request of a one-edge kind accepts an edge ``pred`` that is followed ``forward`` or not.
 _ACCEPTS_EDGE = f"""CASE path_kind
@@ -56,25 +61,30 @@ def _asked_about(rows: DataFrame, asked: DataFrame, keys: list[str]) -> DataFram
     return materialize(splittable(found).distinct())
 
 
-def _follow_sequences(requests: DataFrame, triples: DataFrame, start: Callable[..., DataFrame]) -> DataFrame:
+def _sequences(requests: DataFrame, triples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests for a sequence, and the distinct edges of the predicates that they name."""
+    sequences = requests.where("path_kind = 'sequence' AND size(preds) > 0")
+    named = sequences.selectExpr("explode(preds) AS expr")
+    return sequences, distinct_edges(only_relations(predicate_relations(triples), named)).rows
+
+
+def _advance(walkers: DataFrame, edges: Fanout) -> DataFrame:
+    """Move rows from their node ``o`` along the first of the predicates ``todo`` that lie ahead of them."""
+    ahead = ["o AS via", "get(todo, 0) AS expr", "slice(todo, 2, size(todo)) AS todo"]
+    return edges.join(walkers.selectExpr("* EXCEPT (o, todo)", *ahead)).drop("via", "expr").distinct()
+
+
+def _follow_sequences(requests: DataFrame, triples: DataFrame, *start: str) -> DataFrame:
     """Walk the requests for a sequence, one join per step for all of them.
 
-    ``start(sequences, edges)`` gives rows with a node ``o`` and the predicates ``todo`` that lie ahead.
-    They are returned with the nodes at which they arrive.
+    The columns ``start`` include a node ``o`` and the predicates ``todo``. The rows come back where they arrive.
     """
-    sequences = requests.where("path_kind = 'sequence' AND size(preds) > 0")
-    named = sequences.selectExpr("explode(preds) AS expr")
-    edges = distinct_edges(only_relations(predicate_relations(triples), named)).rows
-    walkers = ScratchTable(start(sequences, edges), counting="size(todo) > 0")
-    carried = [column for column in walkers.rows.columns if column not in ("o", "todo")]
-    arrived = [walkers.rows.where("size(todo) = 0")]
+    sequences, edges = _sequences(requests, triples)
+    onward, arrived = Fanout(edges.withColumnRenamed("s", "via"), _VIA), Parts(keeping="size(todo) = 0")
+    walkers = arrived.add(ScratchTable(sequences.selectExpr(*start), counting="size(todo) > 0"))
     while walkers.count:
-        moving = walkers.rows.selectExpr(*carried, "o AS via", "get(todo, 0) AS expr", "todo")
-        moved = moving.join(edges.withColumnRenamed("s", "via"), ["via", "expr"])
-        moved = moved.selectExpr(*carried, "o", "slice(todo, 2, size(todo)) AS todo").distinct()
-        walkers = ScratchTable(moved, counting="size(todo) > 0")
-        arrived = add_part(arrived, walkers.rows.where("size(todo) = 0"))
-    return union_all(arrived).drop("todo")
+        walkers = arrived.add(ScratchTable(_advance(walkers.rows, onward), counting="size(todo) > 0"))
+    return arrived.merge().drop("todo")
 
 
 def _index_for(requests: DataFrame, triples: DataFrame, index: ReachIndex | None) -> ReachIndex:
@@ -90,34 +100,43 @@ def _index_for(requests: DataFrame, triples: DataFrame, index: ReachIndex | None
     return ReachIndex(index.members.unionByName(added.members), index.reach.unionByName(added.reach))
 
 
-def closure_answers(requests: DataFrame, index: ReachIndex, flat_edges: DataFrame | None = None) -> DataFrame:
+def closure_answers(requests: DataFrame, index: ReachIndex, flat_edges: EdgeLookup | None = None) -> DataFrame:
     """``(request_id, pred, answer)`` for the requests that ask whether ``p+`` or ``p*`` joins two given nodes.
 
-    ``flat_edges`` are those of the predicates that ``index`` leaves out because they cannot chain.
+    ``flat_edges`` knows the edges of the predicates that ``index`` leaves out because they cannot chain.
     """
     pair = ["s", "o", "expr"]
     asked = requests.where(f"{_IS_CLOSURE} AND sub IS NOT NULL AND obj IS NOT NULL")
     asked = asked.selectExpr("request_id", "path_kind", f"{_FIRST_PRED} AS expr", "sub AS s", "obj AS o").distinct()
     answered, joined = index.connects(asked), "connected"
     if flat_edges is not None:
-        direct = _asked_about(flat_edges, asked, pair).selectExpr(*pair, "true AS direct")
+        direct = flat_edges(asked).selectExpr(*pair, "true AS direct")
         answered, joined = answered.join(direct, pair, "left"), "connected OR direct IS NOT NULL"
     return answered.selectExpr("request_id", "expr AS pred", f"{joined} OR ({_ALLOWS_ZERO} AND s = o) AS answer")
 
 
+def reach_report(questions: DataFrame, index: ReachIndex) -> DataFrame:
+    """``(expr, s, o, answer, n_from_s, n_to_o)`` for each distinct question whether ``p+`` leads from ``s`` to ``o``.
+
+    The counts are the nodes that ``s`` reaches and those that reach ``o``; 0 for what the index does not know.
+    """
+    report = index.connects(splittable(questions.distinct())).selectExpr("expr", "s", "o", "connected AS answer")
+    for view, end, name in ((index, "s", "n_from_s"), (index.reversed(), "o", "n_to_o")):
+        counted = report.join(view.reach_counts().withColumnRenamed("node", end), [end, "expr"], "left")
+        report = counted.selectExpr(*report.columns, f"coalesce(n_reachable, 0) AS {name}")
+    return report
+
+
 def ask(requests: DataFrame, triples: DataFrame, index: ReachIndex | None = None) -> DataFrame:
     """``(request_id, answer)`` for the requests with both ends given."""
     asked = _select(requests, "sub IS NOT NULL AND obj IS NOT NULL")
-
-    def before_last_step(sequences: DataFrame, _edges: DataFrame) -> DataFrame:
-        todo = "slice(preds, 1, size(preds) - 1) AS todo"
-        return sequences.selectExpr("request_id", "element_at(preds, -1) AS pred", "obj", "sub AS o", todo)
+    all_but_last = ["sub AS o", "slice(preds, 1, size(preds) - 1) AS todo", "element_at(preds, -1) AS pred"]
 
     def fixed_length_matches() -> DataFrame:
         one_edge = asked.where(_IS_ONE_EDGE)
         ends, triple = ["sub", "obj"], ["sub", "obj", "pred"]
         # The last step of a sequence is looked up between two known nodes, so it never fans out.
-        last_steps = _follow_sequences(asked, triples, before_last_step).withColumnRenamed("o", "sub")
+        last_steps = _follow_sequences(asked, triples, "request_id", "obj", *all_but_last).withColumnRenamed("o", "sub")
         matches = [
             asked.where(f"{_ALLOWS_ZERO} AND sub = obj"),
             one_edge.join(_asked_about(_both_ways(triples), one_edge, ends), ends).where(_ACCEPTS_EDGE),
@@ -142,7 +161,7 @@ def _fixed_length_objects(asked: DataFrame, triples: DataFrame) -> DataFrame:
     answers = [
         asked.where(_ALLOWS_ZERO).selectExpr("request_id", "sub AS o"),
         labels.join(nearby, ["sub", "pred", "forward"]).selectExpr("request_id", "obj AS o"),
-        _follow_sequences(asked, triples, lambda rows, _: rows.selectExpr("request_id", "sub AS o", "preds AS todo")),
+        _follow_sequences(asked, triples, "request_id", "sub AS o", "preds AS todo"),
     ]
     return union_all(answers)
 
@@ -223,16 +242,34 @@ def _one_edge_counts(paths: DataFrame, triples: DataFrame) -> DataFrame:
     return union_all([accepted, candidates.select("path", "n"), excluded.selectExpr("path", "-count AS n")])
 
 
+def _sequence_counts(paths: DataFrame, triples: DataFrame) -> DataFrame:
+    """``(path, n)``: the number of pairs of each sequence.
+
+    Starts that have come to the same nodes go on as one, and ends with the same predecessors are entered as
+    one. So the starts before a hub and the ends after it are multiplied, not paired.
+    """
+    sequences, edges = _sequences(paths, triples)
+    ends = inverse(merge_twins(inverse(edges).selectExpr("*", "1L AS weight"), ["expr"]))
+    into_ends = Fanout(materialize(ends.withColumnsRenamed({"s": "via", "weight": "n_ends"})), _VIA)
+    onward = Fanout(edges.withColumnRenamed("s", "via"), _VIA)
+    ahead = sequences.selectExpr("path", f"{_FIRST_PRED} AS expr", "slice(preds, 2, size(preds)) AS todo")
+    walkers = merge_twins(edges.selectExpr("*", "1L AS weight"), ["expr"]).join(ahead, "expr").drop("expr")
+    table = ScratchTable(walkers, counting="size(todo) > 1")
+    terms = [table.rows.where("size(todo) = 0").selectExpr("path", "weight AS n")]
+    while True:
+        terms.append(_advance(table.rows.where("size(todo) = 1"), into_ends).selectExpr("path", "weight * n_ends AS n"))
+        if not table.count:
+            return union_all(terms).groupBy("path").agg(F.expr("sum(n) AS n"))
+        moved = materialize(_advance(table.rows.where("size(todo) > 1"), onward))
+        table = ScratchTable(merge_twins(moved, ["path"]), counting="size(todo) > 1")
+
+
 def pair_counts(requests: DataFrame, triples: DataFrame, index: ReachIndex | None = None) -> DataFrame:
     """``(request_id, n_pairs)`` for the requests with both ends free. Equal paths are counted once."""
     asked = _select(requests, "sub IS NULL AND obj IS NULL")
     asked = asked.selectExpr("*", "to_json(struct(path_kind, preds, inverse_preds)) AS path")
     paths = materialize(asked.select("path", "path_kind", "preds", "inverse_preds").distinct())
 
-    def after_first_step(sequences: DataFrame, edges: DataFrame) -> DataFrame:
-        ahead = sequences.selectExpr("path", f"{_FIRST_PRED} AS expr", "slice(preds, 2, size(preds)) AS todo")
-        return edges.join(ahead, "expr").drop("expr")
-
     def closure_counts() -> DataFrame:
         sizes = closure_sizes(_index_for(paths, triples, index))
         closures = paths.where(_IS_CLOSURE).selectExpr("*", f"{_FIRST_PRED} AS expr").join(sizes, "expr")
@@ -242,7 +279,7 @@ def pair_counts(requests: DataFrame, triples: DataFrame, index: ReachIndex | Non
         asked.sparkSession,
         closure_counts,
         lambda: _one_edge_counts(paths, triples),
-        lambda: _follow_sequences(paths, triples, after_first_step).selectExpr("path", "1L AS n"),
+        lambda: keep_only(asked.sparkSession, lambda: [_sequence_counts(paths, triples)])[0],
     )
     terms.append(paths.where(_ALLOWS_ZERO).select("path", graph_nodes(triples).groupBy().count().scalar().alias("n")))
     totals = splittable(union_all(terms).groupBy("path").agg(F.expr("sum(n) AS n")))

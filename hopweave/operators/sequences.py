@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.frames import union_all
+from hopweave.operators.hubs import Fanout
 from hopweave.operators.paths import as_relation, predicate_relations, steps
 from hopweave.operators.profile import predicate_adjacency
 from hopweave.sources.scratch import materialize
 
 STEP_SEPARATOR = "/"
-# What an ``expr`` says about itself, where predicates are short names or ids and so hold no separator.
-IS_SEQUENCE = f"contains(expr, '{STEP_SEPARATOR}')"
-STEPS = f"split(expr, '{STEP_SEPARATOR}')"
-N_STEPS = f"size({STEPS}) AS n_steps"
+# From this many sequences on, they are composed in shared joins instead of one plan each.
+MIN_SHARED_SEQUENCES = 4
 
 # A predicate, or the predicates of a sequence in order.
 Expression = str | Sequence[str]
@@ -26,22 +26,39 @@ def steps_of(expression: Expression) -> tuple[str, ...]:
 
 
 def expression_name(expression: Expression) -> str:
-    """The ``expr`` under which an expression is indexed."""
+    """The ``expr`` under which an expression is indexed. It is only a name: a predicate may hold the separator."""
     return STEP_SEPARATOR.join(steps_of(expression))
 
 
+def expression_frame(spark: SparkSession, expressions: Sequence[Expression]) -> DataFrame:
+    """``(expr, steps)`` for each distinct expression."""
+    listed = pa.array(sorted({steps_of(expression) for expression in expressions}), pa.list_(pa.string()))
+    return _named(spark.createDataFrame(pa.table({"steps": listed}))).drop("n_steps")
+
+
 def expression_edges(triples: DataFrame, expressions: Sequence[Expression]) -> DataFrame:
     """The edges ``(expr, s, o)`` of the listed expressions. The single predicates share one scan."""
     listed = [steps_of(expression) for expression in expressions]
-    single = predicate_relations(triples, [preds[0] for preds in listed if len(preds) == 1])
-    composed = [as_relation(steps(triples, *preds), expression_name(preds)) for preds in listed if len(preds) > 1]
-    return union_all([single, *composed])
+    parts = [predicate_relations(triples, [preds[0] for preds in listed if len(preds) == 1])]
+    short = [preds for preds in listed if len(preds) in (2, 3)]
+    if len(short) >= MIN_SHARED_SEQUENCES:
+        named = expression_frame(triples.sparkSession, short)
+        parts.append(sequence_edges(allowed_triples(triples, named.selectExpr("explode(steps) AS pred")), named))
+        listed = [preds for preds in listed if len(preds) > 3]
+    composed = (as_relation(steps(triples, *preds), expression_name(preds)) for preds in listed if len(preds) > 1)
+    return union_all([*parts, *composed])
 
 
 def _named(sequences: DataFrame) -> DataFrame:
     return sequences.selectExpr(f"array_join(steps, '{STEP_SEPARATOR}') AS expr", "steps", "size(steps) AS n_steps")
 
 
+def only_allowed(named: DataFrame, preds: DataFrame) -> DataFrame:
+    """The rows whose ``steps`` are 2 or 3 different predicates out of ``preds``."""
+    foreign = named.selectExpr("expr", "explode(steps) AS pred").join(preds, "pred", "left_anti")
+    return named.where("size(steps) IN (2, 3) AND steps = array_distinct(steps)").join(foreign, "expr", "left_anti")
+
+
 def candidate_sequences(preds: DataFrame) -> DataFrame:
     """``(expr, steps, n_steps)`` for all ordered lists of 2 or 3 different predicates out of ``preds``.
 
@@ -78,21 +95,13 @@ def repeatable_sequences(allowed: DataFrame) -> DataFrame:
 def sequence_edges(allowed: DataFrame, sequences: DataFrame) -> DataFrame:
     """The distinct edges of ``sequences``, in two joins for all of them. Equal prefixes are composed once."""
     plan = materialize(sequences.selectExpr("expr", "steps[0] AS a", "steps[1] AS b", "get(steps, 2) AS c"))
-    prefixes = materialize(
-        allowed.selectExpr("pred AS a", "sub AS s", "obj AS via")
-        .join(plan.select("a", "b").distinct(), "a")
-        .join(allowed.selectExpr("pred AS b", "sub AS via", "obj AS o"), ["via", "b"])
-        .select("a", "b", "s", "o")
-        .distinct()
-    )
+    onward = Fanout(allowed.selectExpr("pred", "sub AS via", "obj AS o"), ["via", "pred"])
+    seconds = plan.selectExpr("a", "b AS pred").distinct()
+    firsts = allowed.selectExpr("pred AS a", "sub AS s", "obj AS via").join(seconds, "a")
+    prefixes = materialize(onward.join(firsts).selectExpr("a", "pred AS b", "s", "o").distinct())
     two = prefixes.join(plan.where("c IS NULL"), ["a", "b"]).select("expr", "s", "o")
-    three = (
-        prefixes.withColumnRenamed("o", "via")
-        .join(plan, ["a", "b"])
-        .join(allowed.selectExpr("pred AS c", "sub AS via", "obj AS o"), ["via", "c"])
-        .select("expr", "s", "o")
-        .distinct()
-    )
+    unfinished = prefixes.join(plan, ["a", "b"]).selectExpr("expr", "s", "o AS via", "c AS pred")
+    three = onward.join(unfinished).select("expr", "s", "o").distinct()
     return materialize(two.union(three))
 
 

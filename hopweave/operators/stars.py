@@ -3,11 +3,15 @@
 The index must cover the starred ``expr``; ``IndexStore.closure`` also serves expressions it may lack.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.operators.hubs import twin_starts
 from hopweave.operators.paths import alternative, as_relation, inverse, zero_or_one
 from hopweave.operators.reach_index import ReachIndex
+from hopweave.sources.scratch import materialize
 
 
 def plus(index: ReachIndex, expr: str) -> DataFrame:
@@ -36,20 +40,15 @@ def star_then(index: ReachIndex, expr: str, last: DataFrame) -> DataFrame:
     return inverse(then_star(inverse(last), index.reversed(), expr))
 
 
-def either_or_both(index: ReachIndex, first_expr: str, second_expr: str) -> DataFrame:
-    """``p+ | q+ | p+/q+``: the routes of ``p*/q*`` that take at least one edge."""
-    first = plus(index, first_expr)
-    both = index.only(second_expr).follow(as_relation(first, second_expr)).drop("expr")
-    return alternative(first, plus(index, second_expr), both)
-
-
 def star_then_star(index: ReachIndex, first_expr: str, second_expr: str, nodes: DataFrame) -> DataFrame:
     """``p*/q*``, where ``nodes`` are those of the whole graph."""
-    return zero_or_one(either_or_both(index, first_expr, second_expr), nodes)
+    first = plus(index, first_expr)
+    both = index.only(second_expr).follow(as_relation(first, second_expr)).drop("expr")
+    return zero_or_one(alternative(first, plus(index, second_expr), both), nodes)
 
 
 def closure_sizes(index: ReachIndex) -> DataFrame:
-    """``(expr, n_other, n_self, n_starts)`` for each ``p+``, as :func:`answer_sizes` but without listing a pair."""
+    """``(expr, n_other, n_self, n_starts)`` for each ``p+``, as :func:`answer_sizes` but straight from the spans."""
     counts = index.reach_counts().selectExpr("expr", "cyclic", "n_reachable - if(cyclic, 1, 0) AS n_other")
     return counts.groupBy("expr").agg(
         F.expr("sum(n_other) AS n_other"),
@@ -58,9 +57,19 @@ def closure_sizes(index: ReachIndex) -> DataFrame:
     )
 
 
-def answer_sizes(answers: DataFrame) -> DataFrame:
-    """``(expr, n_other, n_self, n_starts)``: pairs of two nodes, pairs of one, and nodes that reach another."""
-    per_start = answers.groupBy("expr", "s").agg(F.expr("count_if(s <> o) AS n"), F.expr("bool_or(s = o) AS returns"))
-    return per_start.groupBy("expr").agg(
-        F.expr("sum(n) AS n_other"), F.expr("count_if(returns) AS n_self"), F.expr("count_if(n > 0) AS n_starts")
+def answer_sizes(openings: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row ``(n_other, n_self, n_starts)``: pairs of two nodes, pairs of one, and nodes that reach another.
+
+    The path's routes begin with an edge of ``openings`` ``(expr, s, o)``, and ``finish`` turns such edges into
+    the distinct pairs that they lead to. Starts with the same openings have the same ends, so only one of
+    them is followed.
+    """
+    openings = materialize(openings.distinct())
+    twins = materialize(twin_starts(openings, [], ["expr", "o"]))
+    leaders = twins.where("s = twin").drop("twin")
+    ends = finish(materialize(openings.join(leaders, "s", "left_semi")))
+    marked = ends.join(twins.selectExpr("twin AS s", "s AS o", "true AS in_group"), ["s", "o"], "left")
+    per_group = marked.groupBy("s").agg(F.expr("count(*) AS n"), F.expr("count(in_group) AS n_back"))
+    return per_group.join(leaders, "s").selectExpr(
+        "sum(n * weight - n_back) AS n_other", "sum(n_back) AS n_self", "sum(weight - if(n = 1, n_back, 0)) AS n_starts"
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.concurrency import run_together
+from hopweave.frames import first_rows
 from hopweave.functions.node_lists import format_node_list
 from hopweave.operators.condensation import NODE_MEASURES, CondensedGraph
 from hopweave.operators.cycles import cycle_sizes, member_lists
-from hopweave.operators.maximal_paths import first_rows, list_paths, longest_paths
+from hopweave.operators.maximal_paths import list_paths, longest_paths
 from hopweave.operators.propagation import longest_distances
 from hopweave.operators.segments import SegmentGraph
 from hopweave.sources.scratch import materialize

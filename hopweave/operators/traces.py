@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hopweave.frames import splittable
 from hopweave.functions.node_lists import format_node_list, node_set, parse_node_list
 from hopweave.operators.boundary import boundary_edges
+from hopweave.operators.hubs import Fanout
 from hopweave.operators.condensation import distinct_edges
 from hopweave.operators.paths import only_relations
 from hopweave.sources.scratch import materialize
@@ -86,13 +87,8 @@ def extend_traces(traces: DataFrame, edges: DataFrame) -> DataFrame:
 def attach_boundary(traces: DataFrame, edges: DataFrame) -> DataFrame:
     """``(trace_id, s, o, path, hops)``: each readable trace between each source before it and each sink after it."""
     boundary = materialize(boundary_edges(_walked_edges(traces, edges)))
-    from_source = boundary.where("side = 'source'").selectExpr("expr", "s", "o AS first")
-    to_sink = boundary.where("side = 'sink'").selectExpr("expr", "s AS last", "o")
-    whole = (
-        _readable(parse_traces(traces))
-        .selectExpr("*", "nodes[0] AS first", "element_at(nodes, -1) AS last")
-        .join(to_sink, ["last", "expr"])
-        .join(from_source, ["first", "expr"])
-        .selectExpr("trace_id", "s", "o", "concat(array(s), nodes, array(o)) AS nodes")
-    )
-    return _with_text(whole).drop("nodes")
+    from_source = Fanout(boundary.where("side = 'source'").selectExpr("expr", "s", "o AS first"), ["first", "expr"])
+    to_sink = Fanout(boundary.where("side = 'sink'").selectExpr("expr", "s AS last", "o"), ["last", "expr"])
+    ends = _readable(parse_traces(traces)).selectExpr("*", "nodes[0] AS first", "element_at(nodes, -1) AS last")
+    whole = from_source.join(to_sink.join(ends)).withColumn("nodes", F.expr("concat(array(s), nodes, array(o))"))
+    return _with_text(whole.select("trace_id", "s", "o", "nodes")).drop("nodes")

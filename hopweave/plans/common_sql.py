@@ -9,15 +9,19 @@ graph AS (SELECT DISTINCT sub, pred, obj FROM triples WHERE sub IS NOT NULL AND
 relations AS (SELECT pred AS expr, sub AS s, obj AS o FROM graph),
 nodes AS (SELECT sub AS node FROM graph UNION SELECT obj FROM graph)"""
 
-SEQUENCES = """
+
+def sequences_of(source: str) -> str:
+    """A query for the edges of all allowed sequences over the relations of ``source``."""
+    steps = f"(FROM {source} WHERE expr IN (SELECT predid FROM sequence_preds))"
+    two = f"{steps} a JOIN {steps} b ON a.o = b.s AND a.expr <> b.expr"
+    return f"""SELECT a.expr || '/' || b.expr AS expr, a.s, b.o FROM {two}
+        UNION SELECT a.expr || '/' || b.expr || '/' || c.expr, a.s, c.o
+        FROM {two} JOIN {steps} c ON b.o = c.s AND c.expr <> a.expr AND c.expr <> b.expr"""
+
+
+SEQUENCES = f"""
 allowed AS (SELECT * FROM graph WHERE pred IN (SELECT predid FROM sequence_preds)),
-sequences AS (
-    SELECT a.pred || '/' || b.pred AS expr, a.sub AS s, b.obj AS o
-    FROM allowed a JOIN allowed b ON a.obj = b.sub AND a.pred <> b.pred
-    UNION
-    SELECT a.pred || '/' || b.pred || '/' || c.pred, a.sub, c.obj
-    FROM allowed a JOIN allowed b ON a.obj = b.sub AND a.pred <> b.pred
-    JOIN allowed c ON b.obj = c.sub AND c.pred <> a.pred AND c.pred <> b.pred),
+sequences AS ({sequences_of("relations")}),
 expressions AS (SELECT * FROM relations UNION ALL SELECT * FROM sequences)"""
 
 N_STEPS = "CAST(len(string_split(expr, '/')) AS INTEGER) AS n_steps"

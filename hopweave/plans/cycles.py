@@ -1,16 +1,19 @@
-"""Cycles and connected groups."""
+"""Cycles, connected groups, and the graphs that remain when cycles or implied edges are taken out."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.operators import cycles
-from hopweave.operators.components import connected_groups
+from hopweave.operators.components import CHUNK_EDGES, connected_groups
 from hopweave.operators.condensation import condense, condense_chainable
 from hopweave.operators.propagation import levelled_links
+from hopweave.operators.reduction import edge_roles
 from hopweave.operators.segments import SegmentGraph
 from hopweave.operators.statistics import cycle_statistics
-from hopweave.sources.tables import edges_of, graph_of
+from hopweave.sources.scratch import keep_only, output_folder
+from hopweave.sources.sinks import write_table
+from hopweave.sources.tables import edges_of, graph_of, table_path
 
 
 def classify_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +21,12 @@ def classify_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.classify_shapes(edges_of(spark, data_dir)).withColumnRenamed("expr", "pred")
 
 
-def cycle_clusters(spark: SparkSession, data_dir: str, pred: str = "linksTo") -> DataFrame:
-    """Group the mutually reachable nodes of one predicate."""
-    return condense(edges_of(spark, data_dir, [pred])).nodes().select("node", "cluster", "cyclic", "cluster_size")
+def cycle_clusters(
+    spark: SparkSession, data_dir: str, pred: str = "linksTo", chunk_edges: int = CHUNK_EDGES
+) -> DataFrame:
+    """Group the mutually reachable nodes of one predicate. ``chunk_edges`` sizes what a task searches at once."""
+    graph = condense(edges_of(spark, data_dir, [pred]), chunk_edges)
+    return graph.nodes().select("node", "cluster", "cyclic", "cluster_size")
 
 
 def cycle_exits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +60,19 @@ def condensed_graph(
     )
 
 
+def prune_implied_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``triples.parquet`` without the edges that other routes imply, and give the role of each chainable edge.
+
+    Every star has the same answer over the pruned graph, and pruning it again removes nothing.
+    """
+    (roles,) = keep_only(spark, lambda: [edge_roles(condense_chainable(edges_of(spark, data_dir)))])
+    roles = roles.toDF("pred", "sub", "obj", "role")
+    implied = roles.where("role IN ('shortcut', 'parallel')")
+    pruned = graph_of(spark, data_dir).distinct().join(implied, ["sub", "pred", "obj"], "left_anti")
+    write_table(pruned, table_path(output_folder(spark, output_dir), "triples"))
+    return roles
+
+
 def same_entity_groups(spark: SparkSession, data_dir: str, pred: str = "sameEntity") -> DataFrame:
     """Merge aliases: ``(pred|^pred)*`` as groups of nodes instead of pairs."""
     return connected_groups(edges_of(spark, data_dir, [pred]))

@@ -62,3 +62,16 @@ SAME_ENTITY_GROUPS = statement(
     "edges AS (FROM aliases UNION SELECT expr, o, s FROM aliases)",
     CLUSTERS,
 )
+
+PRUNE_IMPLIED_EDGES = statement(
+    """SELECT expr AS pred, s AS sub, o AS obj,
+              CASE WHEN s_cluster = o_cluster THEN 'cycle' WHEN implied THEN 'shortcut'
+                   WHEN row_number() OVER (PARTITION BY expr, s_cluster, o_cluster ORDER BY s, o) > 1 THEN 'parallel'
+                   ELSE 'needed' END AS role
+       FROM clustered LEFT JOIN detours USING (expr, s_cluster, o_cluster)""",
+    chainable(),
+    CLUSTERS,
+    """detours AS (
+        SELECT DISTINCT l.expr, l.s AS s_cluster, c.o AS o_cluster, true AS implied
+        FROM links l JOIN closure c ON l.expr = c.expr AND l.o = c.s AND c.s <> c.o)""",
+)

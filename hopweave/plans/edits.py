@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.operators import changes
-from hopweave.operators.paths import predicate_relations, step
-from hopweave.operators.profile import edge_counts
+from hopweave.operators.paths import step
+from hopweave.plans.indexing import open_store
 from hopweave.sources.index_store import IndexStore
 from hopweave.sources.scratch import output_folder
-from hopweave.sources.tables import graph_of, read_table
+from hopweave.sources.tables import allowed_predicates_of, graph_of, read_table
 from hopweave.sources.triple_table import EditableGraph
 
 
@@ -23,19 +23,21 @@ def merge_triple_changes(spark: SparkSession, data_dir: str, output_dir: str | N
 def refresh_stale_indexes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild, create or drop only the indexes that the edits made stale.
 
-    An empty folder is first filled with the indexes of the old graph.
+    The folder is first given any index of the old graph that it lacks.
     """
-    store = IndexStore(spark, output_folder(spark, output_dir))
-    old = graph_of(spark, data_dir)
-    if store.catalogue().isEmpty():
-        store.add_chainable(predicate_relations(old))
+    old, store = open_store(spark, data_dir, output_dir)
+    store.add_predicates(old)
+    new = changes.apply_changes(old, read_table(spark, data_dir, "triple_changes"))
+    return IndexStore(spark, store.path).refresh_predicates(new).withColumnRenamed("expr", "pred")
+
+
+def refresh_sequence_indexes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same for the allowed sequences. One whose edges stay the same is kept, even if its steps were edited."""
+    old, store = open_store(spark, data_dir, output_dir)
+    preds = allowed_predicates_of(spark, data_dir)
+    store.add_sequences(old, preds)
     new = changes.apply_changes(old, read_table(spark, data_dir, "triple_changes"))
-    outcomes = store.refresh(new)
-    dropped = predicate_relations(new).join(outcomes.where("outcome = 'dropped'"), "expr", "left_semi")
-    sizes = store.catalogue().unionByName(edge_counts(dropped.distinct()), allowMissingColumns=True)
-    return outcomes.join(sizes, "expr", "left").selectExpr(
-        "expr AS pred", "outcome", "coalesce(n_edges, 0) AS n_edges", "n_pairs"
-    )
+    return IndexStore(spark, store.path).refresh_sequences(new, preds)
 
 
 def closure_delta(spark: SparkSession, data_dir: str, pred: str = "defersTo") -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the edit jobs in DuckDB SQL."""
 
-from hopweave.plans.common_sql import CHANGES, CLOSURE, chainable, statement
+from hopweave.plans.common_sql import CHANGES, CLOSURE, SEQUENCES, chainable, sequences_of, statement
 
 MERGE_TRIPLE_CHANGES = statement(
     """SELECT s AS sub, expr AS pred, o AS obj,
@@ -27,6 +27,24 @@ REFRESH_STALE_INDEXES = statement(
     "differing AS ((FROM relations EXCEPT FROM new_relations) UNION ALL (FROM new_relations EXCEPT FROM relations))",
 )
 
+REFRESH_SEQUENCE_INDEXES = statement(
+    """SELECT name AS expr,
+              CASE WHEN name NOT IN (FROM was_chainable) THEN 'created'
+                   WHEN name NOT IN (SELECT e.expr FROM edges e) THEN 'dropped'
+                   WHEN name IN (SELECT d.expr FROM differing d) THEN 'rebuilt' ELSE 'kept' END AS outcome,
+              (SELECT count(*) FROM new_sequences n WHERE n.expr = name) AS n_edges,
+              (SELECT nullif(count(*), 0) FROM closure c WHERE c.expr = name) AS n_pairs
+       FROM (FROM was_chainable UNION SELECT expr FROM edges)""",
+    CHANGES,
+    SEQUENCES,
+    f"new_sequences AS ({sequences_of('new_relations')})",
+    chainable("new_sequences"),
+    CLOSURE,
+    """was_chainable AS (
+        SELECT DISTINCT expr AS name FROM (SELECT expr, s FROM sequences INTERSECT SELECT expr, o FROM sequences))""",
+    "differing AS ((FROM sequences EXCEPT FROM new_sequences) UNION ALL (FROM new_sequences EXCEPT FROM sequences))",
+)
+
 CLOSURE_DELTA = statement(
     "SELECT s, o, min(expr) AS effect FROM closure GROUP BY s, o HAVING count(*) = 1",
     CHANGES,

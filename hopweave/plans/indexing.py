@@ -14,73 +14,92 @@ from hopweave.operators.profile import edge_counts
 from hopweave.operators.segments import SegmentGraph
 from hopweave.operators.sequences import Expression
 from hopweave.operators.statistics import shape_summary
-from hopweave.sources import tables
-from hopweave.sources.index_store import IndexStore
-from hopweave.sources.scratch import output_folder, scratch_scope
-from hopweave.sources.tables import allowed_predicates_of, edges_of, graph_of
+from hopweave.sources import folders, tables
+from hopweave.sources.index_store import IS_PREDICATE, IndexStore
+from hopweave.sources.scratch import materialize, output_folder
+from hopweave.sources.tables import allowed_predicates_of, edges_of, graph_of, graph_stamp
 
 log = logging.getLogger(__name__)
 
 _SHAPE = ("cyclic", "n_nodes", "n_sources", "n_sinks", "max_hops", "max_cluster")
 
 
-def _pending_sequence_edges(store: IndexStore, triples: DataFrame, preds: DataFrame) -> DataFrame:
-    """The edges of the sequences that may still need an index. Finished ones are not even composed."""
-    allowed = sequences.allowed_triples(triples, preds)
-    return sequences.sequence_edges(allowed, store.pending(sequences.repeatable_sequences(allowed)))
+def open_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, IndexStore]:
+    """The triples of a data folder, and an index store that knows which version of them it is dealing with."""
+    store = IndexStore(spark, output_folder(spark, output_dir), source=graph_stamp(spark, data_dir))
+    return graph_of(spark, data_dir), store
+
+
+def _predicate_entries(store: IndexStore) -> DataFrame:
+    """Other jobs may have stored flat predicates and any sequence in the folder; reports leave those out."""
+    return store.catalogue().where(f"chainable AND {IS_PREDICATE}")
+
+
+def _sequence_entries(store: IndexStore, preds: DataFrame) -> DataFrame:
+    return sequences.only_allowed(store.catalogue().where("chainable"), preds)
 
 
 def build_indexes(
     spark: SparkSession, triples_path: str, predicates_path: str, output_dir: str, pred_type: str = "string"
 ) -> DataFrame:
-    """Index every chainable predicate, and every chainable sequence of the listed ones. Returns the catalogue.
+    """Index every chainable predicate, then every chainable sequence of the listed ones. Returns their entries.
 
-    Finished indexes are skipped, so the call also resumes a build, and a second run writes nothing.
+    Indexes are saved in groups as they are built, and current ones are skipped. So the call also resumes a
+    build, and a second run writes nothing.
     """
     started = time.monotonic()
     triples = tables.read_triples(spark, triples_path, pred_type=pred_type)
     preds = tables.read_predicates(spark, predicates_path, pred_type)
-    store = IndexStore(spark, output_dir)
-    with scratch_scope(spark):
-        store.add_chainable(predicate_relations(triples).unionByName(_pending_sequence_edges(store, triples, preds)))
-    catalogue = store.catalogue()
-    n_indexes, n_rows = catalogue.selectExpr("count(*)", "coalesce(sum(index_rows), 0)").first()
+    store = IndexStore(spark, output_dir, source=folders.stamp(spark, triples_path))
+    store.add_predicates(triples)
+    store.add_sequences(triples, preds)
+    entries = _predicate_entries(store).unionByName(_sequence_entries(store, preds))
+    n_indexes, n_rows = entries.selectExpr("count(*)", "coalesce(sum(index_rows), 0)").first()
     log.info("%s holds %d indexes of %d rows after %.1f s", output_dir, n_indexes, n_rows, time.monotonic() - started)
-    return catalogue
+    return entries
+
+
+def _build_from_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    inputs = (tables.table_path(data_dir, name) for name in ("triples", "sequence_preds"))
+    return build_indexes(spark, *inputs, output_folder(spark, output_dir))
 
 
 def build_all_indexes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a closure index for every chainable predicate and allowed sequence, and describe each."""
-    inputs = (tables.table_path(data_dir, name) for name in ("triples", "sequence_preds"))
-    catalogue = build_indexes(spark, *inputs, output_folder(spark, output_dir))
-    return catalogue.selectExpr("expr", sequences.N_STEPS, "n_edges", "n_nodes", "cyclic", "n_pairs")
+    entries = _build_from_folder(spark, data_dir, output_dir)
+    return entries.selectExpr("expr", "size(steps) AS n_steps", "n_edges", "n_nodes", "cyclic", "n_pairs")
+
+
+def index_build_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build all indexes, and read the log: each one's edges and stored rows, and the save that finished it.
+
+    The catalogue also has ``save_ms``, the time spent building the indexes of that save.
+    """
+    return _build_from_folder(spark, data_dir, output_dir).select("expr", "n_edges", "index_rows", "save_no")
 
 
 def index_predicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Index every chainable predicate, and read back each node's cluster and how many nodes it reaches."""
-    store = IndexStore(spark, output_folder(spark, output_dir))
-    store.add_chainable(edges_of(spark, data_dir))
-    counts = store.read().reach_counts().where(f"NOT {sequences.IS_SEQUENCE}")
-    return counts.withColumnRenamed("expr", "pred")
+    triples, store = open_store(spark, data_dir, output_dir)
+    store.add_predicates(triples)
+    return store.read_entries(_predicate_entries(store)).reach_counts().withColumnRenamed("expr", "pred")
 
 
 def index_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Index every chainable allowed sequence, and read back each node's cluster and how many nodes it reaches."""
-    store = IndexStore(spark, output_folder(spark, output_dir))
-    triples, preds = graph_of(spark, data_dir), allowed_predicates_of(spark, data_dir)
-    with scratch_scope(spark):
-        store.add_chainable(_pending_sequence_edges(store, triples, preds))
-    return store.read().reach_counts().where(sequences.IS_SEQUENCE)
+    triples, store = open_store(spark, data_dir, output_dir)
+    preds = allowed_predicates_of(spark, data_dir)
+    store.add_sequences(triples, preds)
+    return store.read_entries(_sequence_entries(store, preds)).reach_counts()
 
 
 def resume_index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Finish a stopped build of predicate indexes, and say for each predicate whether it was kept or built."""
-    store = IndexStore(spark, output_folder(spark, output_dir))
-    edges = edges_of(spark, data_dir)
-    finished_before = store.catalogue().selectExpr("expr", "'kept' AS outcome")
-    store.add_chainable(edges)
-    indexed = store.catalogue().where(f"NOT {sequences.IS_SEQUENCE}").join(finished_before, "expr", "left")
-    flat = edge_counts(store.pending(edges).distinct())
+    triples, store = open_store(spark, data_dir, output_dir)
+    finished_before = store.catalogue().selectExpr("expr", "build", "'kept' AS outcome")
+    store.add_predicates(triples)
+    indexed = _predicate_entries(store).join(finished_before, ["expr", "build"], "left")
+    flat = edge_counts(predicate_relations(triples).join(_predicate_entries(store), "expr", "left_anti").distinct())
     return indexed.selectExpr("expr AS pred", "coalesce(outcome, 'built') AS outcome", "n_edges", "n_pairs").union(
         flat.selectExpr("expr", "'not_chainable'", "n_edges", "NULL")
     )
@@ -93,12 +112,14 @@ def pending_expressions(
     first: Sequence[Expression] = ("unitOf", ("worksAt", "ledBy")),
 ) -> DataFrame:
     """Index the expressions that are needed ``first``, and list the chainable ones that still wait."""
-    store = IndexStore(spark, output_folder(spark, output_dir))
-    triples = graph_of(spark, data_dir)
+    triples, store = open_store(spark, data_dir, output_dir)
+    store.drop_stale(triples)
     store.ensure(triples, first)
-    composed = _pending_sequence_edges(store, triples, allowed_predicates_of(spark, data_dir))
-    waiting = link_nodes(store.pending(predicate_relations(triples)).unionByName(composed))
-    return waiting.selectExpr("expr", sequences.N_STEPS).distinct()
+    allowed = sequences.allowed_triples(triples, allowed_predicates_of(spark, data_dir))
+    named = materialize(store.pending(sequences.repeatable_sequences(allowed)))
+    composed = named.join(link_nodes(sequences.sequence_edges(allowed, named)).select("expr").distinct(), "expr")
+    single = link_nodes(store.pending(predicate_relations(triples))).selectExpr("expr", "1 AS n_steps").distinct()
+    return single.union(composed.select("expr", "n_steps"))
 
 
 def build_index(spark: SparkSession, data_dir: str, pred: str = "defersTo") -> DataFrame:
@@ -113,8 +134,8 @@ def write_index(
     expressions: Sequence[Expression] = ("handsOverTo", ("bornIn", "notedFor")),
 ) -> DataFrame:
     """Store the indexes of chosen predicates or sequences, and return the catalogue entries of those with edges."""
-    store = IndexStore(spark, output_folder(spark, output_dir))
-    store.write(graph_of(spark, data_dir), expressions)
+    triples, store = open_store(spark, data_dir, output_dir)
+    store.write(triples, expressions)
     return store.entries(expressions).where("n_edges > 0").select("expr", *_SHAPE, "n_pairs")
 
 
@@ -122,7 +143,8 @@ def read_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pred: str = "kindOf"
 ) -> DataFrame:
     """Read one stored index backwards: how many nodes lead to each node. It is built first if it is missing."""
-    index = IndexStore(spark, output_folder(spark, output_dir)).ensure(graph_of(spark, data_dir), [pred])
+    triples, store = open_store(spark, data_dir, output_dir)
+    index = store.ensure(triples, [pred])
     return index.reversed().reach_counts().selectExpr("node", "cluster", "cyclic", "n_reachable AS n_reaching")
 
 
@@ -135,8 +157,7 @@ def replace_and_read_index(
     wanted: Sequence[str] = ("unitof", "kindOf", "crew(s)_", "cites"),
 ) -> DataFrame:
     """Keep several indexes in one folder, build one of them anew, and read the clusters of those ``wanted``."""
-    store = IndexStore(spark, output_folder(spark, output_dir))
-    triples = graph_of(spark, data_dir)
+    triples, store = open_store(spark, data_dir, output_dir)
     store.ensure(triples, stored)
     store.write(triples, [replaced])
     return store.read(wanted).members.selectExpr("expr AS pred", "node", "cluster", "cyclic")

@@ -57,7 +57,9 @@ def encode_terms(
     """Store a dump as 64-bit ids with their dictionary, and return each stored triple beside its decoding."""
     output_dir = output_folder(spark, output_dir)
     graph = write_encoded(load_ntriples(spark, data_dir, output_dir, text_dir), output_dir)
-    return decode(graph.triples, graph.dictionary, ["sub", "pred", "obj"]).selectExpr(
+    used = graph.triples.selectExpr("pred AS term_id").distinct()
+    named = decode(graph.triples, materialize(graph.dictionary.join(used, "term_id", "left_semi")), ["pred"])
+    return decode(named, graph.dictionary, ["sub", "obj"]).selectExpr(
         "sub_term AS sub", "pred_term AS pred", "obj_term AS obj", "sub AS sub_id", "pred AS pred_id", "obj AS obj_id"
     )
 

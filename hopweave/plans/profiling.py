@@ -62,6 +62,7 @@ def candidate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chainable_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences that can repeat, with their numbers of edges and of nodes where two edges meet."""
-    edges = sequences.sequence_relations(graph_of(spark, data_dir), allowed_predicates_of(spark, data_dir))
-    chainable = profile.relation_profile(edges).where("chainable")
-    return chainable.selectExpr("expr", sequences.N_STEPS, "n_edges", "n_links")
+    allowed = sequences.allowed_triples(graph_of(spark, data_dir), allowed_predicates_of(spark, data_dir))
+    named = sequences.repeatable_sequences(allowed)
+    chainable = profile.relation_profile(sequences.sequence_edges(allowed, named)).where("chainable")
+    return chainable.join(named, "expr").select("expr", "n_steps", "n_edges", "n_links")

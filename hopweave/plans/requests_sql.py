@@ -59,3 +59,16 @@ REQUEST_PAIR_COUNTS = statement(
         USING (path)""",
     _matches("sub IS NULL AND obj IS NULL"),
 )
+
+BOW_TIE_REACH = statement(
+    """SELECT expr AS pred, s, o, joined IS NOT NULL AS answer,
+              coalesce(n_after, 0) AS n_from_s, coalesce(n_before, 0) AS n_to_o
+       FROM questions LEFT JOIN (SELECT *, true AS joined FROM closure) USING (expr, s, o)
+       LEFT JOIN (SELECT expr, s, count(*) AS n_after FROM closure GROUP BY ALL) USING (expr, s)
+       LEFT JOIN (SELECT expr, o, count(*) AS n_before FROM closure GROUP BY ALL) USING (expr, o)""",
+    "edges (expr, s, o) AS (SELECT DISTINCT pred, sub, obj FROM link_triples WHERE COLUMNS(*) IS NOT NULL)",
+    CLOSURE,
+    """questions (expr, s, o) AS (
+        SELECT pred, sub, obj FROM link_questions WHERE COLUMNS(*) IS NOT NULL
+        UNION SELECT expr, s, s FROM edges UNION SELECT expr, o, o FROM edges)""",
+)

@@ -4,18 +4,22 @@ Each job builds the indexes that ``output_dir`` lacks and then only reads them.
 earlier build, it is a fixed number of joins at any depth.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopweave.concurrency import run_together
 from hopweave.frames import splittable, union_all, value_frame
 from hopweave.operators import stars
-from hopweave.operators.paths import as_relation, graph_nodes, only_relations, step, steps
+from hopweave.operators.hubs import Fanout
+from hopweave.operators.paths import only_relations, predicate_relations, sequence, step, steps
+from hopweave.operators.reach_index import ReachIndex
 from hopweave.operators.sequences import Expression, expression_name
-from hopweave.sources.index_store import IndexStore
-from hopweave.sources.scratch import materialize, output_folder
-from hopweave.sources.tables import edges_of, graph_of, starts_of
+from hopweave.plans.indexing import open_store
+from hopweave.sources.scratch import materialize
+from hopweave.sources.tables import starts_of
 
 # The stars of the workload whose sizes the index gives without listing a pair.
 WORKLOAD_STARS: dict[str, Expression] = {
@@ -32,16 +36,12 @@ WORKLOAD_STARS: dict[str, Expression] = {
 }
 
 
-def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, IndexStore]:
-    return graph_of(spark, data_dir), IndexStore(spark, output_folder(spark, output_dir))
-
-
 def star_from_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, expression: Expression = "handsOverTo"
 ) -> DataFrame:
     """``p*`` for any predicate or sequence, by default one made of separate rings."""
-    triples, store = _open(spark, data_dir, output_dir)
-    return stars.star(store.ensure(triples, [expression]), expression_name(expression), graph_nodes(triples))
+    triples, store = open_store(spark, data_dir, output_dir)
+    return stars.star(store.ensure(triples, [expression]), expression_name(expression), store.nodes(triples))
 
 
 def star_short_paths(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,34 +71,35 @@ def star_of_sequence_3(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def step_then_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``writtenBy/(worksAt/ledBy)*``: a work's authors and all leaders above them."""
-    triples, store = _open(spark, data_dir, output_dir)
+    triples, store = open_store(spark, data_dir, output_dir)
     return stars.then_star(step(triples, "writtenBy"), store.ensure(triples, [("worksAt", "ledBy")]), "worksAt/ledBy")
 
 
 def star_then_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``admires*/unitOf*``: two closures in a row."""
-    triples, store = _open(spark, data_dir, output_dir)
-    return stars.star_then_star(store.ensure(triples, ["admires", "unitOf"]), "admires", "unitOf", graph_nodes(triples))
+    triples, store = open_store(spark, data_dir, output_dir)
+    index = store.ensure(triples, ["admires", "unitOf"])
+    return stars.star_then_star(index, "admires", "unitOf", store.nodes(triples))
 
 
 def star_then_step(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``cites*/writtenBy``: the authors of a work and of all it cites, directly or not."""
-    triples, store = _open(spark, data_dir, output_dir)
+    triples, store = open_store(spark, data_dir, output_dir)
     return stars.star_then(store.ensure(triples, ["cites"]), "cites", step(triples, "writtenBy"))
 
 
 def sequence_then_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``friendWith/bornIn/liesIn*``: every place that contains a friend's birthplace."""
-    triples, store = _open(spark, data_dir, output_dir)
+    triples, store = open_store(spark, data_dir, output_dir)
     return stars.then_star(steps(triples, "friendWith", "bornIn"), store.ensure(triples, ["liesIn"]), "liesIn")
 
 
 def seeded_star_from_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``p*`` from each given start node. Predicates that cannot chain have no index and give their direct edges."""
-    store = IndexStore(spark, output_folder(spark, output_dir))
+    triples, store = open_store(spark, data_dir, output_dir)
     starts = materialize(starts_of(spark, data_dir))
-    edges = only_relations(edges_of(spark, data_dir), starts)
-    store.add_chainable(edges)
+    store.add_predicates(triples, only=starts)
+    edges = only_relations(predicate_relations(triples), starts)
     direct = splittable(store.pending(edges).join(starts, ["s", "expr"], "left_semi")).distinct()
     return stars.star_from(store.read(), starts).unionByName(direct).withColumnRenamed("expr", "pred")
 
@@ -111,29 +112,82 @@ def star_without_entry(
     preds: Sequence[str] = ("bornOn", "retiredLink", "usedIn"),
 ) -> DataFrame:
     """``p*`` for each of ``preds`` when only ``indexed`` are sure to be stored. A missing index changes no answer."""
-    triples, store = _open(spark, data_dir, output_dir)
+    triples, store = open_store(spark, data_dir, output_dir)
     store.ensure(triples, indexed)
-    unmoved = graph_nodes(triples).select(F.explode(F.lit(sorted(set(preds)))), "node", "node").toDF("expr", "s", "o")
+    unmoved = store.nodes(triples).select(F.explode(F.lit(sorted(set(preds)))), "node", "node").toDF("expr", "s", "o")
     return store.closure(triples, preds).where("s <> o").unionByName(unmoved).withColumnRenamed("expr", "pred")
 
 
+def join_path_patterns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """People, the bodies they work under, and each place that holds both their birthplace and that body's seat.
+
+    ``resident`` says whether the place holds their home too. All four starred patterns read the stored indexes.
+    """
+    triples, store = open_store(spark, data_dir, output_dir)
+    index = store.ensure(triples, ["unitOf", "liesIn"])
+
+    def pattern(start: str, first: str, starred: str, end: str) -> Callable[[], DataFrame]:
+        return lambda: materialize(stars.then_star(step(triples, first), index, starred).toDF(start, end))
+
+    employers, seats, origins, homes = run_together(
+        spark,
+        pattern("person", "worksAt", "unitOf", "org"),
+        pattern("org", "basedIn", "liesIn", "place"),
+        pattern("person", "bornIn", "liesIn", "place"),
+        pattern("person", "livesIn", "liesIn", "place"),
+    )
+    # Places are the hubs, so they are only ever joined together with a person.
+    located = ["person", "place"]
+    shared = Fanout(seats, ["org"]).join(employers).join(origins, located, "left_semi")
+    marked = shared.join(homes.selectExpr("*", "true AS at_home"), located, "left")
+    return marked.selectExpr("person", "org", "place", "at_home IS NOT NULL AS resident")
+
+
+def _combined_sizes(triples: DataFrame, index: ReachIndex) -> dict[str, DataFrame]:
+    """The answer sizes of the workload's paths that combine a star with other steps."""
+    births = step(triples, "bornIn")
+
+    def along(edges: DataFrame, pred: str) -> DataFrame:
+        return edges.where(F.col("expr") == pred).select("s", "o")
+
+    def noted(edges: DataFrame) -> DataFrame:
+        return stars.then_star(along(edges, "notedFor"), index, "notedFor")
+
+    # For each path: the predicates with which its routes can begin, and where such edges lead.
+    routes = {
+        "defersTo/(bornIn/notedFor)*": (
+            ["defersTo"],
+            lambda edges: stars.then_star(along(edges, "defersTo"), index, "bornIn/notedFor"),
+        ),
+        "notedFor*/bornIn*": (
+            ["notedFor", "bornIn"],
+            lambda edges: stars.then_star(noted(edges).union(along(edges, "bornIn")), index, "bornIn"),
+        ),
+        "notedFor*/bornIn": (
+            ["notedFor", "bornIn"],
+            lambda edges: sequence(noted(edges), births).union(along(edges, "bornIn")).distinct(),
+        ),
+        "notedFor/bornIn/liesIn*": (
+            ["notedFor"],
+            lambda edges: stars.then_star(sequence(along(edges, "notedFor"), births), index, "liesIn"),
+        ),
+    }
+    counts = (partial(stars.answer_sizes, predicate_relations(triples, preds), rest) for preds, rest in routes.values())
+    return dict(zip(routes, run_together(triples.sparkSession, *counts)))
+
+
 def run_star_workload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Size the answers of fourteen star queries against one set of indexes: plain, over sequences and combined."""
-    triples, store = _open(spark, data_dir, output_dir)
+    triples, store = open_store(spark, data_dir, output_dir)
     index = store.ensure(triples, [*WORKLOAD_STARS.values(), "notedFor", "bornIn", "liesIn"])
-    combined = {
-        "defersTo/(bornIn/notedFor)*": stars.then_star(step(triples, "defersTo"), index, "bornIn/notedFor"),
-        "notedFor*/bornIn*": stars.either_or_both(index, "notedFor", "bornIn"),
-        "notedFor*/bornIn": stars.star_then(index, "notedFor", step(triples, "bornIn")),
-        "notedFor/bornIn/liesIn*": stars.then_star(steps(triples, "notedFor", "bornIn"), index, "liesIn"),
-    }
-    listed = union_all(as_relation(pairs, text) for text, pairs in combined.items())
-    sizes = stars.closure_sizes(index).unionByName(stars.answer_sizes(listed))
+    combined = _combined_sizes(triples, index)
+    named = (size.withColumn("expr", F.lit(text)) for text, size in combined.items())
+    sizes = union_all([stars.closure_sizes(index), *named])
 
     exprs = [*map(expression_name, WORKLOAD_STARS.values()), *combined]
     texts = F.map_from_arrays(F.lit(exprs), F.lit([*WORKLOAD_STARS, *combined]))
     may_be_empty = F.col("path_text").isin(*WORKLOAD_STARS, "notedFor*/bornIn*")
-    n_nodes = graph_nodes(triples).groupBy().count().scalar()
+    n_nodes = store.nodes(triples).groupBy().count().scalar()
     return (
         value_frame(spark, "expr", exprs)
         .withColumn("path_text", texts[F.col("expr")])

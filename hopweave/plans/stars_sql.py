@@ -38,6 +38,16 @@ STAR_WITHOUT_ENTRY = statement(
     CLOSURE,
 )
 
+JOIN_PATH_PATTERNS = statement(
+    f"""SELECT job.s AS person, job.o AS org, seat.o AS place, home.s IS NOT NULL AS resident
+        FROM {chain(one_step("worksAt"), any_number("unitOf"))} job
+        JOIN {chain(one_step("basedIn"), any_number("liesIn"))} seat ON job.o = seat.s
+        SEMI JOIN {chain(one_step("bornIn"), any_number("liesIn"))} birth ON job.s = birth.s AND seat.o = birth.o
+        LEFT JOIN {chain(one_step("livesIn"), any_number("liesIn"))} home ON job.s = home.s AND seat.o = home.o""",
+    named("unitOf", "liesIn"),
+    CLOSURE,
+)
+
 _SINGLE = ("unitOf", "followedBy", "friendWith", "handsOverTo", "linksTo", "bornOn", "retiredLink", "crew(s)_")
 _SEQUENCES = ("bornIn/notedFor", "notedFor/bornIn/liesIn")
 _WORKLOAD = {

@@ -1,5 +1,7 @@
 """Folder lookups on whatever file system a path names (local, HDFS, an object store)."""
 
+import hashlib
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -22,3 +24,33 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
+def numbered(spark: SparkSession, path: str) -> list[str]:
+    """The names inside a folder that :func:`next_numbered` gave out, oldest first."""
+    return [name for name in child_names(spark, path) if name.partition("-")[0].isdigit()]
+
+
+def next_numbered(spark: SparkSession, path: str) -> str:
+    """A path inside a folder that no earlier write has used, whether it finished or not."""
+    last = max((int(name.partition("-")[0]) for name in numbered(spark, path)), default=0)
+    return f"{path}/{last + 1:010d}"
+
+
+def last_finished(spark: SparkSession, path: str, marker: str) -> str | None:
+    """The latest numbered folder in ``path`` that holds the file ``marker``, if there is one."""
+    attempts = (f"{path}/{name}" for name in reversed(numbered(spark, path)))
+    return next((attempt for attempt in attempts if exists(spark, f"{attempt}/{marker}")), None)
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and change times of the files that a path or pattern covers. None is opened."""
+    file_system, hadoop_path = resolve(spark, path)
+    waiting, entries = list(file_system.globStatus(hadoop_path) or ()), []
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            waiting += file_system.listStatus(status.getPath())
+        else:
+            entries.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()

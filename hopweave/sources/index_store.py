@@ -5,104 +5,145 @@
     catalogue/                       a row per finished index, which names its build
     builds/<build>/members/<name>/   one folder per expression
     builds/<build>/reach/<name>/
+    nodes/<source>/                  the nodes of the whole graph
 
-A build never touches the files of another, and the catalogue is written last. Files that it does not
-name, left by a stopped build or a replaced index, are never read.
+A build never touches the files of another, and it is saved by writing the catalogue. Files that the
+catalogue does not name, left by a stopped build or a replaced index, are never read.
 """
 
 import logging
-import math
 import time
 import uuid
 from collections.abc import Sequence
+from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.concurrency import run_together
-from hopweave.frames import empty_frame, union_all, value_frame
+from hopweave.frames import empty_frame, union_all
 from hopweave.functions.digests import set_digest
-from hopweave.operators.boundary import keep_chainable
+from hopweave.operators import sequences
+from hopweave.operators.boundary import keep_chainable, link_nodes
 from hopweave.operators.changes import recondense
 from hopweave.operators.closure import transitive_closure
 from hopweave.operators.components import cycle_members
 from hopweave.operators.condensation import CondensedGraph, condense, distinct_edges
-from hopweave.operators.paths import predicate_relations
+from hopweave.operators.labels import interval_labels
+from hopweave.operators.paths import graph_nodes, only_relations, predicate_relations
 from hopweave.operators.reach_index import ReachIndex
-from hopweave.operators.segment_reach import segment_reach
-from hopweave.operators.segments import SegmentGraph
-from hopweave.operators.sequences import (
-    STEPS,
-    Expression,
-    allowed_triples,
-    expression_edges,
-    expression_name,
-    sequence_edges,
-)
+from hopweave.operators.sequences import Expression, expression_edges, expression_frame, steps_of
 from hopweave.sources import folders
-from hopweave.sources.scratch import ScratchTable, scratch_scope
+from hopweave.sources.scratch import materialize, scratch_scope
 from hopweave.sources.sinks import read_by_name, write_by_name
-from hopweave.sources.versioned import VersionedTable
+from hopweave.sources.versioned import ONE_BUCKET, VersionedTable
 
 log = logging.getLogger(__name__)
 
-# Relations are spread over builds of about this many edges, so that a stop loses one build and not all.
-EDGES_PER_BUILD = 50_000_000_000
+# Indexes share a build only up to this part of the store's edges, and up to this many edges.
+BUILD_SHARE = 0.25
+EDGES_PER_BUILD = 5_000_000_000
+# Builds under way at once. That fills the gaps between their small jobs, and is what a stop can lose.
+CONCURRENT_BUILDS = 3
 
-_CATALOGUE_SCHEMA = """expr string, build string, n_edges bigint, n_nodes bigint, n_sources bigint, n_sinks bigint,
-    cyclic boolean, max_cluster bigint, max_hops bigint, n_pairs bigint, index_rows bigint,
-    fingerprint string, build_seconds double"""
+IS_PREDICATE = "size(steps) = 1"
+
+_CATALOGUE_SCHEMA = """expr string, steps array<string>, chainable boolean, n_edges bigint, n_nodes bigint,
+    n_sources bigint, n_sinks bigint, cyclic boolean, max_cluster bigint, max_hops bigint, n_pairs bigint,
+    index_rows bigint, save_no int, save_ms bigint, build string, fingerprint string, source string"""
 _MEMBERS_SCHEMA = """expr string, node {node}, n_out bigint, n_in bigint, cluster {node}, cyclic boolean,
-    cluster_size bigint, segment {node}, pos bigint, rank bigint, segment_size bigint"""
-_REACH_SCHEMA = """expr string, kind string, segment {node}, target {node}, segment_size bigint, target_size bigint,
-    max_hops bigint"""
+    cluster_size bigint, depth bigint, position bigint, bound bigint, place bigint"""
+_REACH_SCHEMA = "expr string, place bigint, cluster_size bigint, start bigint, stop bigint"
 
 
 def _fingerprints(edges: DataFrame) -> DataFrame:
-    """``(expr, fingerprint)``, which differs as soon as the distinct edges do."""
-    return edges.groupBy("expr").agg(set_digest("s", "o").alias("fingerprint"))
+    """``(expr, fingerprint, n_edges)``. The fingerprint differs as soon as the distinct edges do."""
+    return edges.groupBy("expr").agg(set_digest("s", "o").alias("fingerprint"), F.expr("count(*) AS n_edges"))
+
+
+def _with_steps(rows: DataFrame, named: DataFrame | None) -> DataFrame:
+    """Add ``steps`` from the sequences ``named``; without them, every ``expr`` is a predicate."""
+    if named is None:
+        return rows.selectExpr("*", "array(expr) AS steps")
+    return rows.join(named.select("expr", "steps"), "expr")
+
+
+def _grouped(sized: Sequence[Row], limit: float) -> list[list[Expression]]:
+    """Pack rows ``(steps, n_edges)``, largest first, into groups within the limit. A larger one stays alone."""
+    groups, room = [], []
+    for row in sorted(sized, key=lambda row: (-row.n_edges, row.steps)):
+        chosen = next((number for number, free in enumerate(room) if row.n_edges <= free), len(groups))
+        if chosen == len(groups):
+            groups.append([])
+            room.append(limit)
+        groups[chosen].append(row.steps)
+        room[chosen] -= row.n_edges
+    return groups
 
 
 class IndexStore:
-    """The indexes in one folder. One job at a time may write to it; readers are never disturbed."""
+    """The indexes in one folder. One job at a time may write to it; readers are never disturbed.
+
+    ``source`` names the version of the triples that are passed to the methods, such as the
+    :func:`hopweave.sources.folders.stamp` of their table. An index built from the same source is trusted. Any
+    other is compared with the triples before it is used, and built anew if its edges have changed.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, node_type: str = "bigint") -> None:
+    def __init__(self, spark: SparkSession, path: str, node_type: str = "bigint", source: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._source = source
         self._schemas = {
             "members": _MEMBERS_SCHEMA.format(node=node_type),
-            "reach": _REACH_SCHEMA.format(node=node_type),
+            "reach": _REACH_SCHEMA,
+            "nodes": f"node {node_type}",
         }
-        self._catalogue = VersionedTable(spark, f"{path}/catalogue", _CATALOGUE_SCHEMA, ["expr"])
+        self._catalogue = VersionedTable(spark, f"{path}/catalogue", _CATALOGUE_SCHEMA, ["expr"], ONE_BUCKET)
+        self._saving = Lock()
 
     def catalogue(self) -> DataFrame:
-        """A row per finished index, with its shape, its size and the time that its build took."""
+        """A row per finished index, with its shape and size, and the number and building time of its save."""
         return self._catalogue.read()
 
     def entries(self, expressions: Sequence[Expression]) -> DataFrame:
         """The catalogue rows of those ``expressions`` that are stored."""
-        return self.catalogue().where(F.col("expr").isin([expression_name(expression) for expression in expressions]))
+        return self.catalogue().where(F.col("steps").isin([F.lit(list(steps_of(one))) for one in expressions]))
 
     def pending(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``expr`` has no finished index."""
-        return rows.join(self.catalogue(), "expr", "left_anti")
+        return rows.join(self.catalogue().select("expr"), "expr", "left_anti")
 
     def read(self, expressions: Sequence[Expression] | None = None) -> ReachIndex:
         """All finished indexes, or only the folders of ``expressions``. Those not stored give no rows."""
         if expressions is not None:
-            return self._open(self._names_by_build(expressions))
-        current = self.catalogue().select("expr", "build")
+            return self._open(self.entries(expressions).collect())
+        return self.read_entries(self.catalogue())
+
+    def read_entries(self, entries: DataFrame) -> ReachIndex:
+        """The indexes that some rows of the catalogue describe."""
+        current = entries.select("expr", "build")
+        builds = [row.build for row in current.select("build").distinct().collect()]
 
         def current_rows(table: str) -> DataFrame:
             parts = [self._scan(build, table).withColumn("build", F.lit(build)) for build in builds]
             return union_all(parts).join(current, ["expr", "build"], "left_semi").drop("build")
 
-        builds = self._current_builds()
-        return ReachIndex(current_rows("members"), current_rows("reach")) if builds else self._open({})
+        return ReachIndex(current_rows("members"), current_rows("reach")) if builds else self._open([])
+
+    def nodes(self, triples: DataFrame) -> DataFrame:
+        """The nodes of the whole graph, which every star pairs with themselves. They are stored once per source."""
+        if self._source is None:
+            return graph_nodes(triples)
+        path = f"{self.path}/nodes/{self._source}"
+        table = VersionedTable(self.spark, path, self._schemas["nodes"], ["node"], ONE_BUCKET)
+        if not table.exists():
+            table.replace(graph_nodes(triples))
+        return table.read()
 
     def closure(self, triples: DataFrame, expressions: Sequence[Expression]) -> DataFrame:
-        """``(expr, s, o)`` for ``p+``: from the index where one is stored, and otherwise by searching ``triples``."""
-        stored = self._names_by_build(expressions)
+        """``(expr, s, o)`` for ``p+``: from the index where a current one is stored, else by searching ``triples``."""
+        stored, _ = self._verify(triples, self.entries(expressions))
         pairs = self._open(stored).pairs()
         missing = _not_among(expressions, stored)
         return pairs.unionByName(transitive_closure(expression_edges(triples, missing))) if missing else pairs
@@ -111,108 +152,154 @@ class IndexStore:
         """Build the indexes of ``expressions``, chainable or not, in place of any stored ones."""
         started = time.monotonic()
         with scratch_scope(self.spark):
-            self._publish(condense(expression_edges(triples, expressions)), started, self._names(expressions))
+            self._save(condense(expression_edges(triples, expressions)), expressions, started)
 
     def ensure(self, triples: DataFrame, expressions: Sequence[Expression]) -> ReachIndex:
-        """Read the indexes of ``expressions``, after building those that are not stored yet."""
-        stored = self._names_by_build(expressions)
+        """Read the indexes of ``expressions``, after building those that are missing or stale."""
+        stored, _ = self._verify(triples, self.entries(expressions))
         if missing := _not_among(expressions, stored):
             self.write(triples, missing)
-            stored = self._names_by_build(expressions)
+            return self.read(expressions)
         return self._open(stored)
 
-    def add_chainable(self, edges: DataFrame, edges_per_build: int = EDGES_PER_BUILD) -> None:
-        """Index the chainable relations of ``edges`` that are not stored yet. With none, nothing is written."""
-        started = time.monotonic()
+    def add_predicates(self, triples: DataFrame, only: DataFrame | None = None, flat_too: bool = False) -> None:
+        """Index the predicates, or those in ``only`` ``(expr)``, that have no current index.
+
+        Those that cannot chain need none, and are left out unless ``flat_too`` is set.
+        """
+        self.drop_stale(triples, IS_PREDICATE)
+        with scratch_scope(self.spark):
+            edges = self.pending(predicate_relations(triples))
+            edges = edges if only is None else only_relations(edges, only)
+            new = distinct_edges(edges if flat_too else keep_chainable(edges)).rows
+            self._save_in_groups(new, _with_steps(_fingerprints(new), None))
+
+    def add_sequences(self, triples: DataFrame, preds: DataFrame) -> None:
+        """Index the chainable sequences of ``preds`` that have no current index. Others are not even composed."""
+        self.drop_stale(triples, f"NOT {IS_PREDICATE}")
         with scratch_scope(self.spark):
-            new = distinct_edges(keep_chainable(self.pending(edges)))
-            n_builds = math.ceil(new.count / edges_per_build)
-            for number in range(n_builds):
-                share = new.rows if n_builds == 1 else new.rows.where(f"pmod(xxhash64(expr), {n_builds}) = {number}")
-                if n_builds == 1 or not share.isEmpty():
-                    with scratch_scope(self.spark):
-                        self._publish(CondensedGraph(share, cycle_members(share)), started)
-                started = time.monotonic()
+            allowed = sequences.allowed_triples(triples, preds)
+            named = materialize(self.pending(sequences.repeatable_sequences(allowed)))
+            edges = sequences.sequence_edges(allowed, named)
+            self._save_in_groups(edges, _with_steps(_fingerprints(keep_chainable(edges)), named))
 
     def update(self, expression: Expression, triples: DataFrame, edited: DataFrame) -> None:
         """Bring one stored index up to date, looking for changed cycles only around the ``edited`` edges."""
         started = time.monotonic()
-        with scratch_scope(self.spark):
-            graph = recondense(self.read([expression]), expression_edges(triples, [expression]), edited)
-            self._publish(graph, started, self._names([expression]))
+        current, _ = self._verify(triples, self.entries([expression]))
+        if not current:
+            with scratch_scope(self.spark):
+                graph = recondense(self.read([expression]), expression_edges(triples, [expression]), edited)
+                self._save(graph, [expression], started)
 
-    def refresh(self, triples: DataFrame) -> DataFrame:
-        """Match the store to a new graph, writing only what differs.
+    def refresh_predicates(self, triples: DataFrame) -> DataFrame:
+        """Match the indexes of single predicates to a new graph, writing only what differs.
 
-        This covers all chainable predicates and the stored sequences of up to three steps; other entries are
-        dropped. Returns ``(expr, outcome)``: ``created``, ``rebuilt``, ``kept`` or ``dropped``.
+        Returns ``(expr, outcome, n_edges, n_pairs)`` for each that chains now or did before. The outcome is
+        ``created``, ``rebuilt``, ``kept`` or ``dropped``.
         """
-        started = time.monotonic()
-        edges = predicate_relations(triples)
-        sequences = self.catalogue().selectExpr("expr", f"{STEPS} AS steps").where("size(steps) IN (2, 3)")
-        if not sequences.isEmpty():
-            allowed = allowed_triples(triples, sequences.selectExpr("explode(steps) AS pred"))
-            edges = edges.unionByName(sequence_edges(allowed, sequences))
-        chainable = distinct_edges(keep_chainable(edges))
-        stored = self.catalogue().selectExpr("expr", "coalesce(fingerprint, '') AS stored")
-        outcome = """CASE WHEN stored IS NULL THEN 'created' WHEN fingerprint IS NULL THEN 'dropped'
-                          WHEN fingerprint = stored THEN 'kept' ELSE 'rebuilt' END AS outcome"""
-        compared = _fingerprints(chainable.rows).join(stored, "expr", "full").selectExpr("expr", outcome)
-        is_stale = "outcome IN ('created', 'rebuilt')"
-        outcomes = ScratchTable(compared, counting=is_stale)
-        if outcomes.count:
-            with scratch_scope(self.spark):
-                stale = chainable.rows.join(outcomes.rows.where(is_stale), "expr", "left_semi")
-                self._publish(condense(stale), started)
-        chainable.discard()
-        self.drop(outcomes.rows.where("outcome = 'dropped'"))
-        return outcomes.rows
-
-    def drop(self, exprs: DataFrame) -> None:
-        """Remove the entries of ``exprs`` ``(expr)`` from the catalogue."""
-        if not exprs.isEmpty():
-            self._catalogue.replace(self.catalogue().join(exprs, "expr", "left_anti"))
+        edges = distinct_edges(predicate_relations(triples))
+        outcomes = self._refresh(edges.rows, None, self.catalogue().where(IS_PREDICATE))
+        edges.discard()
+        return outcomes
+
+    def refresh_sequences(self, triples: DataFrame, preds: DataFrame) -> DataFrame:
+        """As :meth:`refresh_predicates`, for the sequences of two or three different ``preds``."""
+        allowed, stored = sequences.allowed_triples(triples, preds), sequences.only_allowed(self.catalogue(), preds)
+        candidates = sequences.repeatable_sequences(allowed).drop("n_steps").union(stored.select("expr", "steps"))
+        named = materialize(candidates.distinct())
+        return self._refresh(sequences.sequence_edges(allowed, named), named, stored)
+
+    def drop_stale(self, triples: DataFrame, among: str = "true") -> None:
+        """Forget the indexes, of those that meet a SQL condition, whose edges are not those of ``triples``."""
+        _, stale = self._verify(triples, self.catalogue().where(among))
+        self._drop([entry.expr for entry in stale])
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no finished index needs, which the store's owner may remove between runs."""
-        unused = set(folders.child_names(self.spark, f"{self.path}/builds")) - set(self._current_builds())
-        return [f"{self.path}/builds/{build}" for build in sorted(unused)] + self._catalogue.obsolete_folders()
+        used = {name for row in self.catalogue().select("build", "source").distinct().collect() for name in row}
+        unused = [
+            f"{parent}/{name}"
+            for parent in (f"{self.path}/builds", f"{self.path}/nodes")
+            for name in folders.child_names(self.spark, parent)
+            if name not in used
+        ]
+        return unused + self._catalogue.obsolete_folders()
 
     def write_files(self, graph: CondensedGraph) -> str:
         """The first half of a build: write the index tables, which nobody reads yet. Returns the build's name."""
         build = uuid.uuid4().hex
-        segments = SegmentGraph(graph)
-        members_path, reach_path = self._table_path(build, "members"), self._table_path(build, "reach")
+        members, reach = interval_labels(graph)
         run_together(
             self.spark,
-            lambda: write_by_name(segments.members(), "expr", members_path, order=["node"]),
-            lambda: write_by_name(segment_reach(segments), "expr", reach_path, order=["kind", "segment"]),
+            lambda: write_by_name(members, "expr", self._table_path(build, "members"), order=["position"]),
+            lambda: write_by_name(reach, "expr", self._table_path(build, "reach"), order=["place"]),
         )
         return build
 
-    def _publish(self, graph: CondensedGraph, started: float, names: DataFrame | None = None) -> None:
-        """Write a build and record it. Each of ``names`` gets an entry even if it has no edges."""
+    def _verify(self, triples: DataFrame, entries: DataFrame) -> tuple[list[Row], list[Row]]:
+        """Split catalogue rows into the current and the stale. Only those of another source cost a scan."""
+        rows = entries.collect()
+        doubtful = [row for row in rows if self._source is None or row.source != self._source]
+        if not doubtful:
+            return rows, []
+        with scratch_scope(self.spark):
+            edges = expression_edges(triples, [row.steps for row in doubtful]).distinct()
+            actual = dict(_fingerprints(edges).drop("n_edges").collect())
+        stale = {row.expr: row for row in doubtful if row.fingerprint != actual.get(row.expr)}
+        return [row for row in rows if row.expr not in stale], list(stale.values())
+
+    def _refresh(self, edges: DataFrame, named: DataFrame | None, stored: DataFrame) -> DataFrame:
+        chains = link_nodes(edges).selectExpr("expr", "true AS chains").distinct()
+        before = stored.selectExpr("expr", "chainable AS chained", "fingerprint AS stored")
+        now = _with_steps(_fingerprints(edges), named).join(chains, "expr", "left")
+        outcome = """CASE WHEN NOT chains THEN if(chained, 'dropped', NULL) WHEN NOT chained THEN 'created'
+                          WHEN fingerprint = stored THEN 'kept' ELSE 'rebuilt' END AS outcome"""
+        compared = materialize(now.join(before, "expr", "full").fillna(False).fillna(0).selectExpr("*", outcome))
+        self._save_in_groups(edges, compared.where("outcome IN ('created', 'rebuilt')"))
+        outdated = compared.where("NOT chains AND NOT fingerprint <=> stored").join(before, "expr", "left_semi")
+        self._drop([row.expr for row in outdated.select("expr").collect()])
+        reported = compared.where("outcome IS NOT NULL").select("expr", "outcome", "n_edges")
+        return reported.join(self.catalogue().select("expr", "n_pairs"), "expr", "left")
+
+    def _save_in_groups(self, edges: DataFrame, wanted: DataFrame) -> None:
+        """Index ``wanted`` ``(expr, steps, n_edges)`` from distinct ``edges``, saving each group when it is built."""
+
+        def build(group: list[Expression]) -> None:
+            started = time.monotonic()
+            with scratch_scope(self.spark):
+                own = materialize(edges.join(expression_frame(self.spark, group), "expr", "left_semi"))
+                self._save(CondensedGraph(own, cycle_members(own)), group, started)
+
+        if sized := wanted.select("steps", "n_edges").collect():
+            staying = self.catalogue().where("chainable").join(wanted, "expr", "left_anti")
+            total = sum(row.n_edges for row in sized) + staying.selectExpr("nvl(sum(n_edges), 0)").first()[0]
+            groups = _grouped(sized, min(BUILD_SHARE * total, EDGES_PER_BUILD))
+            run_together(self.spark, *(partial(build, group) for group in groups), at_once=CONCURRENT_BUILDS)
+
+    def _save(self, graph: CondensedGraph, expressions: Sequence[Expression], started: float) -> None:
+        """Write a build and record it. Each of ``expressions`` gets an entry even if it has no edges."""
         build = self.write_files(graph)
-        entries = self._open({build: None}).summary().join(_fingerprints(graph.edges), "expr")
-        if names is not None:
-            entries = names.join(entries, "expr", "left").fillna(0).fillna(False)
-        seconds = time.monotonic() - started
-        entries = entries.withColumns({"build": F.lit(build), "build_seconds": F.lit(seconds)})
-        self._catalogue.replace(self.catalogue().join(entries, "expr", "left_anti").unionByName(entries))
-        log.info("Stored build %s in %s after %.1f s", build, self.path, seconds)
-
-    def _names(self, expressions: Sequence[Expression]) -> DataFrame:
-        return value_frame(self.spark, "expr", sorted({expression_name(expression) for expression in expressions}))
-
-    def _current_builds(self) -> list[str]:
-        return [row["build"] for row in self.catalogue().select("build").distinct().collect()]
-
-    def _names_by_build(self, expressions: Sequence[Expression]) -> dict[str, list[str]]:
-        """Where the stored ones among ``expressions`` lie. At most one row per argument is fetched."""
-        located: dict[str, list[str]] = {}
-        for row in self.entries(expressions).select("build", "expr").collect():
-            located.setdefault(row["build"], []).append(row["expr"])
-        return located
+        summary = ReachIndex(self._scan(build, "members"), self._scan(build, "reach")).summary()
+        measured = summary.join(_fingerprints(graph.edges).drop("n_edges"), "expr")
+        entries = expression_frame(self.spark, expressions).join(measured, "expr", "left").fillna(0).fillna(False)
+        entries = materialize(entries.selectExpr("*", "n_nodes > n_sources + n_sinks AS chainable"))
+        milliseconds = round(1000 * (time.monotonic() - started))
+        with self._saving:
+            catalogue = self.catalogue()
+            logged = {
+                "save_no": catalogue.selectExpr("nvl(max(save_no), 0) + 1").scalar(),
+                "save_ms": F.lit(milliseconds).cast("bigint"),
+                "build": F.lit(build),
+                "source": F.lit(self._source).cast("string"),
+            }
+            others = catalogue.join(entries, "expr", "left_anti")
+            self._catalogue.replace(others.unionByName(entries.withColumns(logged)))
+        log.info("Saved %d indexes in %s after %d ms", len(expressions), self.path, milliseconds)
+
+    def _drop(self, exprs: list[str]) -> None:
+        if exprs:
+            self._catalogue.replace(self.catalogue().where(~F.col("expr").isin(exprs)))
 
     def _table_path(self, build: str, table: str) -> str:
         return f"{self.path}/builds/{build}/{table}"
@@ -220,7 +307,11 @@ class IndexStore:
     def _scan(self, build: str, table: str, names: Sequence[str] | None = None) -> DataFrame:
         return read_by_name(self.spark, self._table_path(build, table), self._schemas[table], names)
 
-    def _open(self, names_by_build: dict[str, list[str] | None]) -> ReachIndex:
+    def _open(self, entries: Sequence[Row]) -> ReachIndex:
+        names_by_build: dict[str, list[str]] = {}
+        for entry in entries:
+            names_by_build.setdefault(entry.build, []).append(entry.expr)
+
         def rows(table: str) -> DataFrame:
             parts = [self._scan(build, table, names) for build, names in names_by_build.items()]
             return union_all(parts) if parts else empty_frame(self.spark, self._schemas[table])
@@ -228,6 +319,6 @@ class IndexStore:
         return ReachIndex(rows("members"), rows("reach"))
 
 
-def _not_among(expressions: Sequence[Expression], names_by_build: dict[str, list[str]]) -> list[Expression]:
-    stored = {name for names in names_by_build.values() for name in names}
-    return [expression for expression in expressions if expression_name(expression) not in stored]
+def _not_among(expressions: Sequence[Expression], entries: Sequence[Row]) -> list[Expression]:
+    stored = {tuple(entry.steps) for entry in entries}
+    return [expression for expression in expressions if steps_of(expression) not in stored]

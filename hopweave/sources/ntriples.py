@@ -4,15 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.functions.ntriples import is_blank_or_comment, statement_terms
+from hopweave.sources import folders
 from hopweave.sources.scratch import materialize, scratch_scope
 from hopweave.sources.sinks import write_table
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or folder of N-Triples text, plain or compressed. ``line_id`` rises through each file."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "monotonically_increasing_id() AS line_id", "_metadata.file_name AS file_name", "value AS raw_line"
-    )
+    """The lines of a file or folder of N-Triples text, plain or compressed.
+
+    ``line_id`` rises through each file, and ``file_name`` is the file's path below the folder.
+    """
+    file_system, hadoop_path = folders.resolve(spark, path)
+    top = file_system.makeQualified(hadoop_path)
+    top = top.getParent() if file_system.isFile(top) else top
+    above = rf"^[^/]*(//[^/]*)?\Q{top.toUri().getRawPath().rstrip('/')}\E/"
+    name = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", above, ""), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(F.monotonically_increasing_id(), name, "value").toDF("line_id", "file_name", "raw_line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 It is an exchange format for tools that want the routes themselves. It can be exponentially larger
 than the closure index, so count the paths before writing it.
+
+Each write takes a new numbered folder, and readers see the last that was finished.
 """
 
 from collections.abc import Sequence
@@ -11,51 +13,75 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.node_lists import format_node_list
 from hopweave.operators.condensation import condense_chainable
-from hopweave.operators.cycles import member_lists
+from hopweave.operators.cycles import if_listable, member_parts
 from hopweave.operators.maximal_paths import list_paths
 from hopweave.operators.segments import SegmentGraph
 from hopweave.sources import folders
 from hopweave.sources.scratch import scratch_scope
 from hopweave.sources.sinks import read_by_name, write_by_name, write_table
 
-_LISTS_SCHEMA = "pred string, sub bigint, value string, obj bigint, cir string, n_ids bigint"
-_EXPORT_SCHEMA = "pred string, start_node bigint, cyclic boolean, value string, n_ids bigint"
+_LISTS_SCHEMA = "pred string, sub bigint, obj bigint, cir string, n_ids bigint, part bigint, value string"
+_EXPORT_SCHEMA = "pred string, start_node bigint, cyclic boolean, n_ids bigint, part bigint, value string"
+_FINISHED = "catalogue/_SUCCESS"
+
+
+def _current(spark: SparkSession, path: str, marker: str) -> str:
+    if folder := folders.last_finished(spark, path, marker):
+        return folder
+    raise FileNotFoundError(f"No write to {path} has finished.")
 
 
 def write_path_index(edges: DataFrame, path: str) -> None:
     """Write ``lists``, with a folder per chainable predicate, and then a ``catalogue`` of their shapes.
 
     ``cir`` is ``'0'`` for a path from ``sub`` to ``obj``, and ``'1'`` for the members of the cycle ``sub``.
+    A large cycle takes several rows, numbered by ``part``; ``n_ids`` is the size of the whole list.
     """
     spark = edges.sparkSession
+    folder = folders.next_numbered(spark, path)
     with scratch_scope(spark):
         graph = condense_chainable(edges)
-        paths = list_paths(SegmentGraph(graph)).selectExpr("expr", "s", "path", "o", "'0'")
-        cycles = member_lists(graph.cycles).selectExpr("expr", "cluster", "members", "cluster", "'1'")
-        lists = paths.union(cycles).toDF("pred", "sub", "nodes", "obj", "cir")
-        lists = lists.withColumns({"value": format_node_list("nodes"), "n_ids": F.expr("CAST(size(nodes) AS BIGINT)")})
-        write_by_name(lists.drop("nodes"), "pred", f"{path}/lists")
+        paths = list_paths(SegmentGraph(graph)).selectExpr("expr", "s", "o", "'0'", "hops + 1", "0L", "path")
+        cycles = member_parts(graph.cycles).selectExpr(
+            "expr", "cluster", "cluster", "'1'", "cluster_size", "part", "members"
+        )
+        lists = paths.union(cycles).toDF("pred", "sub", "obj", "cir", "n_ids", "part", "value")
+        write_by_name(lists.withColumn("value", format_node_list("value")), "pred", f"{folder}/lists")
     shapes = (
-        read_path_index(spark, path)
+        read_by_name(spark, f"{folder}/lists", _LISTS_SCHEMA)
         .groupBy("pred")
         .agg(
             F.expr("bool_or(cir = '1') AS cyclic"),
             F.expr("max(if(cir = '0', n_ids - 1, 0)) AS max_hops"),
             F.expr("max(if(cir = '1', n_ids, 1)) AS max_cluster"),
-            F.expr("count(*) AS n_lists"),
+            F.expr("count_if(part = 0) AS n_lists"),
         )
     )
-    write_table(shapes, f"{path}/catalogue")
+    write_table(shapes, f"{folder}/catalogue")
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a whole path index is stored there."""
-    return folders.exists(spark, f"{path}/catalogue/_SUCCESS")
+    return folders.last_finished(spark, path, _FINISHED) is not None
+
+
+def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """``(pred, cyclic, max_hops, max_cluster, n_lists)`` for each predicate of a path index."""
+    return spark.read.parquet(f"{_current(spark, path, _FINISHED)}/catalogue")
 
 
 def read_path_index(spark: SparkSession, path: str, preds: Sequence[str] | None = None) -> DataFrame:
-    """``(pred, sub, value, obj, cir, n_ids)`` for all predicates, or only for ``preds``."""
-    return read_by_name(spark, f"{path}/lists", _LISTS_SCHEMA, preds)
+    """``(pred, sub, obj, cir, n_ids, part, value)`` for all predicates, or only for ``preds``."""
+    return read_by_name(spark, f"{_current(spark, path, _FINISHED)}/lists", _LISTS_SCHEMA, preds)
+
+
+def whole_lists(lists: DataFrame) -> DataFrame:
+    """``(pred, sub, value, obj, cir)``, with the parts of each cycle joined. Fails for one too large for a value."""
+    cycles = lists.where("cir = '1'").withColumn("value", F.expr(if_listable("value", "sub", "n_ids")))
+    joined = cycles.groupBy("sub", "pred", "obj", "cir").agg(
+        F.expr("array_join(sort_array(collect_list(struct(part, value))).value, ',') AS value")
+    )
+    return lists.where("cir = '0'").select("pred", "sub", "value", "obj", "cir").unionByName(joined)
 
 
 def export_by_start(lists: DataFrame, path: str) -> None:
@@ -64,10 +90,11 @@ def export_by_start(lists: DataFrame, path: str) -> None:
     A start's entries lie side by side, and Parquet's statistics let a reader skip all others. A
     folder per start would mean billions of folders. The hash lets a busy start span several files.
     """
-    entries = lists.selectExpr("pred", "sub AS start_node", "cir = '1' AS cyclic", "value", "n_ids")
-    write_by_name(entries, "pred", path, order=["start_node", "cyclic"], spread="xxhash64(value)")
+    entries = lists.selectExpr("pred", "sub AS start_node", "cir = '1' AS cyclic", "n_ids", "part", "value")
+    folder = folders.next_numbered(lists.sparkSession, path)
+    write_by_name(entries, "pred", folder, order=["start_node", "cyclic", "part"], spread="xxhash64(value)")
 
 
 def read_export(spark: SparkSession, path: str, preds: Sequence[str] | None = None) -> DataFrame:
-    """``(pred, start_node, cyclic, value, n_ids)``. Filter on ``start_node`` to fetch one start."""
-    return read_by_name(spark, path, _EXPORT_SCHEMA, preds)
+    """``(pred, start_node, cyclic, n_ids, part, value)``. Filter on ``start_node`` to fetch one start."""
+    return read_by_name(spark, _current(spark, path, "_SUCCESS"), _EXPORT_SCHEMA, preds)

@@ -8,14 +8,15 @@ Only folders that this module named and created in the running application are e
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hopweave.concurrency import run_together
 from hopweave.sources import folders
 
 _RUN_FOLDER = f"hopweave-{uuid.uuid4().hex}"
@@ -92,3 +93,10 @@ class ScratchTable:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and return it without its lineage."""
     return ScratchTable(frame).rows
+
+
+def keep_only(spark: SparkSession, compute: Callable[[], Sequence[DataFrame]]) -> list[DataFrame]:
+    """Store the frames that ``compute`` returns, and free all the scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(run_together, spark, *(partial(materialize, frame) for frame in compute()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.frames import union_all
 from hopweave.operators.paths import predicate_relations
+from hopweave.sources import folders
 
 TABLE_COLUMNS = {
     "triples": {"sub": "bigint", "pred": "string", "obj": "bigint"},
@@ -33,6 +34,8 @@ TABLE_COLUMNS = {
     },
     "start_nodes": {"sub": "bigint", "pred": "string"},
     "traced_paths": {"trace_id": "bigint", "pred": "string", "node_list": "string"},
+    "link_triples": {"sub": "bigint", "pred": "string", "obj": "bigint"},
+    "link_questions": {"sub": "bigint", "pred": "string", "obj": "bigint"},
 }
 
 
@@ -92,6 +95,11 @@ def graph_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_triples(spark, table_path(data_dir, "triples"))
 
 
+def graph_stamp(spark: SparkSession, data_dir: str) -> str:
+    """A name for the present version of a data folder's triples, taken from their file listing."""
+    return folders.stamp(spark, table_path(data_dir, "triples"))
+
+
 def edges_of(spark: SparkSession, data_dir: str, preds: Sequence[str] | None = None) -> DataFrame:
     """The edges ``(expr, s, o)`` of a data folder, for all predicates or only for ``preds``."""
     return predicate_relations(graph_of(spark, data_dir), preds)

@@ -2,52 +2,59 @@
 
 Each write goes to the next numbered folder and counts only once Spark has put its ``_SUCCESS``
 marker there, so a job that stops midway leaves the table as it was. There is one writer at a time.
+
+Rows are hashed into buckets. A batch reads, extends and compacts only the buckets that its keys fall in.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.frames import empty_frame, union_all
+from hopweave.frames import empty_frame
 from hopweave.sources import folders
 from hopweave.sources.scratch import ScratchTable
 
-# After this many partial writes the table is rewritten as a whole, which keeps reads short.
+# A bucket is rewritten once it has between this many folders and twice as many, so buckets take turns.
 MAX_DELTAS = 16
+# The session setting for the buckets of a new table; about one per gigabyte suits. A table keeps its number.
+BUCKETS_SETTING = "spark.hopweave.buckets"
+DEFAULT_BUCKETS = 8
+# A ``bucket_by`` for tables that are only ever read whole.
+ONE_BUCKET = "0"
 
 
 class VersionedTable:
-    """Rows identified by the non-null columns ``keys``, in folders named ``<number>-<kind>``.
+    """Rows identified by the non-null columns ``keys``, in folders ``<number>-<kind>-<buckets>/bucket=<n>``.
 
-    A ``full`` folder replaces all before it, ``insert`` adds new keys, ``upsert`` overrides by key.
+    A ``full`` write replaces all before it and a ``compact`` one the buckets that it holds. ``insert`` adds
+    new keys and ``upsert`` overrides by key. ``bucket_by`` is SQL over the keys; it defaults to all of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], bucket_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
+        self._bucket_by = bucket_by or ", ".join(keys)
+        self._finished: dict[str, list[int]] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_versions())
+        return bool(self._finished_writes())
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
-        versions = self._live_versions()
-        upserts = [version for version in versions if version.endswith("-upsert")]
-        rows = self._scan([version for version in versions if version not in upserts])
-        if not upserts:
-            return rows
-        values = [column for column in rows.columns if column not in self.keys]
-        overrides = union_all(self._scan([version]).withColumn("version", F.lit(version)) for version in upserts)
-        latest = overrides.groupBy(*self.keys).agg(*(F.max_by(value, "version").alias(value) for value in values))
-        return rows.join(overrides, self.keys, "left_anti").unionByName(latest).select(*rows.columns)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of the buckets that the rows ``near`` fall in. Later writes change nothing."""
+        if near is None or not self.exists():
+            return self._read_buckets(None)
+        return self._read_buckets({row[0] for row in near.selectExpr(self._bucket()).distinct().collect()})
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys in ``wanted``. Few keys cost a scan but no shuffle of the table."""
-        return self.read().join(wanted.select(*self.keys), self.keys, "left_semi")
+        """The current rows for the keys in ``wanted``."""
+        return self.read(near=wanted).join(wanted.select(*self.keys), self.keys, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -70,32 +77,58 @@ class VersionedTable:
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished folders, which the table's owner may remove between runs."""
-        live = self._live_versions()
-        return [f"{self.path}/{version}" for version in self._versions() if version not in live]
-
-    def _versions(self) -> list[str]:
-        return [name for name in folders.child_names(self.spark, self.path) if name.partition("-")[0].isdigit()]
-
-    def _live_versions(self) -> list[str]:
-        live = []
-        for version in reversed(self._versions()):
-            if folders.exists(self.spark, f"{self.path}/{version}/_SUCCESS"):
-                live.append(version)
-                if version.endswith("-full"):
-                    break
-        return live[::-1]
-
-    def _scan(self, versions: Sequence[str]) -> DataFrame:
-        if not versions:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{version}" for version in versions))
+        needed = {write for writes in self._live_writes().values() for write in writes}
+        needed.update([write for write in self._finished_writes() if "-full-" in write][-1:])
+        return [f"{self.path}/{name}" for name in folders.numbered(self.spark, self.path) if name not in needed]
+
+    def _finished_writes(self) -> list[str]:
+        names = folders.numbered(self.spark, self.path)
+        for name in names:
+            if name not in self._finished and folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                parts = (part.partition("=") for part in folders.child_names(self.spark, f"{self.path}/{name}"))
+                self._finished[name] = [int(number) for label, _, number in parts if label == "bucket"]
+        return [name for name in names if name in self._finished]
+
+    def _live_writes(self) -> dict[int, list[str]]:
+        """For each bucket that has rows, the writes that hold them."""
+        live = defaultdict(list)
+        for write in self._finished_writes():
+            if "-full-" in write:
+                live.clear()
+            for bucket in self._finished[write]:
+                live[bucket] = [write] if "-compact-" in write else [*live[bucket], write]
+        return live
+
+    def _n_buckets(self) -> int:
+        if writes := self._finished_writes():
+            return int(writes[-1].rpartition("-")[2])
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    def _bucket(self) -> str:
+        return f"pmod(xxhash64({self._bucket_by}), {self._n_buckets()}) AS bucket"
+
+    def _read_buckets(self, buckets: Collection[int] | None) -> DataFrame:
+        plain, upserts = [], []
+        for bucket, writes in self._live_writes().items():
+            for write in writes if buckets is None or bucket in buckets else ():
+                (upserts if "-upsert-" in write else plain).append(f"{self.path}/{write}/bucket={bucket}")
+        reader = self.spark.read.schema(self.schema)
+        rows = reader.parquet(*plain) if plain else empty_frame(self.spark, self.schema)
+        if not upserts:
+            return rows
+        values = [column for column in rows.columns if column not in self.keys]
+        overrides = reader.parquet(*upserts).selectExpr("*", "_metadata.file_path AS version")
+        latest = overrides.groupBy(*self.keys).agg(*(F.max_by(value, "version").alias(value) for value in values))
+        return rows.join(overrides, self.keys, "left_anti").unionByName(latest).select(*rows.columns)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        number = max((int(version.partition("-")[0]) for version in self._versions()), default=0) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:010d}-{kind}")
+        placed = rows.selectExpr("*", self._bucket()).hint("rebalance", "bucket")
+        writer = placed.sortWithinPartitions("bucket", *self.keys).write.partitionBy("bucket")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{folders.next_numbered(self.spark, self.path)}-{kind}-{self._n_buckets()}")
 
     def _write_delta(self, rows: DataFrame, kind: str) -> None:
         self._write(rows, kind)
-        if len(self._live_versions()) > MAX_DELTAS:
-            self.replace(self.read())
+        live = self._live_writes()
+        if crowded := {bucket for bucket, writes in live.items() if len(writes) > MAX_DELTAS + bucket % MAX_DELTAS}:
+            self._write(self._read_buckets(crowded), "compact")

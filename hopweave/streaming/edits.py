@@ -14,7 +14,8 @@ from hopweave.streaming.job import StreamJob
 
 _HOUR_MICROS = 3_600_000_000
 # Arithmetic on the epoch, because date_trunc would follow the session's time zone.
-_HOUR_START = f"timestamp_micros(unix_micros(changed_at) - pmod(unix_micros(changed_at), {_HOUR_MICROS})) AS hour_start"
+_HOUR = f"timestamp_micros(unix_micros(changed_at) - pmod(unix_micros(changed_at), {_HOUR_MICROS}))"
+_HOUR_START = f"{_HOUR} AS hour_start"
 _IS_LATE = f"unix_micros(received_at) - unix_micros(changed_at) > {_HOUR_MICROS}"
 # Deliveries that agree in these columns are one change.
 _CHANGE = ["change_id", "changed_at", "op", "sub", "pred", "obj"]
@@ -61,12 +62,13 @@ class IndexUpkeep(StreamJob):
 class ChangeCounts(StreamJob):
     """Counts edits per predicate and UTC hour, to show which indexes are going stale and how late the feed runs.
 
-    A ledger holds each change once, with its earliest arrival. A batch recounts only the hours it touches.
+    A ledger holds each change once, with its earliest arrival. It is bucketed by hour, and a batch reads and
+    recounts only the hours it touches.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.ledger = VersionedTable(spark, f"{output_dir}/ledger", table_schema("triple_changes"), _CHANGE)
+        self.ledger = VersionedTable(spark, f"{output_dir}/ledger", table_schema("triple_changes"), _CHANGE, _HOUR)
         self.counts = VersionedTable(
             spark,
             f"{output_dir}/counts",
@@ -81,7 +83,7 @@ class ChangeCounts(StreamJob):
         self.ledger.upsert(earlier.drop("known_since"))
         touched = materialize(arrived.selectExpr("pred", _HOUR_START).distinct())
         self.counts.upsert(
-            self.ledger.read()
+            self.ledger.read(near=arrived)
             .selectExpr("*", _HOUR_START)
             .join(touched, self.counts.keys, "left_semi")
             .groupBy(*self.counts.keys)

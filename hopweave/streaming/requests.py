@@ -14,21 +14,25 @@ class ReachService(StreamJob):
     """Answers each ``p+`` or ``p*`` request between two given nodes once.
 
     Nobody knows which predicates will be asked for, so all chainable ones are indexed up front. The
-    others need no index: their only routes are single edges.
+    others need no index: their only routes are single edges, which are stored and looked up by bucket.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, triples: DataFrame) -> None:
         super().__init__(spark, output_dir)
         store = IndexStore(spark, f"{output_dir}/indexes")
-        store.add_chainable(predicate_relations(triples))
+        store.add_predicates(triples)
         self._index = store.read()
-        self._flat_edges = store.pending(predicate_relations(triples))
+        self._flat_edges = VersionedTable(
+            spark, f"{output_dir}/flat_edges", "expr string, s bigint, o bigint", ["expr", "s", "o"]
+        )
+        self._flat_edges.replace(store.pending(predicate_relations(triples)).distinct())
         self.answers = VersionedTable(
             spark, f"{output_dir}/answers", "request_id bigint, pred string, answer boolean", ["request_id"]
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self.answers.insert_new(materialize(closure_answers(materialize(batch), self._index, self._flat_edges)))
+        answers = closure_answers(materialize(batch), self._index, self._flat_edges.lookup)
+        self.answers.insert_new(materialize(answers))
 
     def result(self) -> DataFrame:
         """``(request_id, pred, answer)`` for the requests served so far."""

@@ -1,8 +1,11 @@
 import os
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from hopweave.session import build_session
+from hopweave.sources.scratch import ScratchTable
 from tests.graphs import RELATIONS, edge_frame
 
 
@@ -22,14 +25,20 @@ def spark():
     return session
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +46,16 @@ def edges(spark):
     """All sample relations in one table, each edge twice."""
     once = edge_frame(spark, RELATIONS)
     return once.union(once)
+
+
+@pytest.fixture
+def scratch_rows(monkeypatch):
+    """The number of rows of each scratch table that is written from now on."""
+    written, write = [], ScratchTable.__init__
+
+    def write_and_count(table, *args, **options):
+        write(table, *args, **options)
+        written.append(sum(pq.read_metadata(urlparse(file).path).num_rows for file in table.rows.inputFiles()))
+
+    monkeypatch.setattr(ScratchTable, "__init__", write_and_count)
+    return written

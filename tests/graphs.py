@@ -6,10 +6,12 @@ from datetime import datetime, timedelta, timezone
 from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hopweave.sources.scratch import materialize
+from hopweave.sources.tables import TABLE_COLUMNS, table_path, table_schema
 
 MIDNIGHT = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
@@ -65,11 +67,25 @@ def change(change_id, minute, op, sub, obj, pred="p", delay=0):
     return change_id, changed_at, changed_at + timedelta(minutes=delay), op, sub, pred, obj
 
 
+def arrow_table(rows, schema):
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
 def frame(spark, rows, schema):
     """The rows as a stored table. Arrow carries them, which needs no Python worker."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
-    return materialize(spark.createDataFrame(table, schema).coalesce(2))
+    return materialize(spark.createDataFrame(arrow_table(rows, schema), schema).coalesce(2))
+
+
+def triple_rows(relations):
+    return [(s, pred, o) for pred, pairs in relations.items() for s, o in pairs]
+
+
+def write_tables(folder, **rows):
+    """A data folder with the given rows; the other tables are empty."""
+    for name in TABLE_COLUMNS:
+        pq.write_table(arrow_table(rows.get(name, []), table_schema(name)), table_path(folder, name))
+    return str(folder)
 
 
 def edge_frame(spark, relations, node_type="bigint"):

@@ -38,6 +38,23 @@ def test_only_pairs_that_lose_or_gain_their_last_route_are_reported(spark):
     assert_rows(closure_delta(*(frame(spark, pairs, "s bigint, o bigint") for pairs in (old, new))), expected)
 
 
+def test_random_edits_change_exactly_the_reported_pairs(spark):
+    rng, old, new = random.Random(3), set(), set()
+    for pairs in (pairs for expr, pairs in RELATIONS.items() if expr.startswith("random")):
+        added = {tuple(rng.choices(sorted(brute_force.nodes_of(pairs)), k=2)) for _ in range(rng.randint(0, 3))}
+        old, new = old | pairs, new | pairs - set(rng.choices(sorted(pairs), k=rng.randint(0, 2))) | added
+    before, after = brute_force.closure(old), brute_force.closure(new)
+    expected = [(*pair, "gained") for pair in after - before] + [(*pair, "lost") for pair in before - after]
+    assert_rows(closure_delta(*(frame(spark, pairs, "s bigint, o bigint") for pairs in (old, new))), expected)
+
+
+def test_an_edit_that_changes_little_lists_little(spark, scratch_rows):
+    ring = walk(*range(2000), 0)
+    versions = (frame(spark, pairs, "s bigint, o bigint") for pairs in (ring, ring | {(5, 900), (7, -1)}))
+    assert_rows(closure_delta(*versions), [(node, -1, "gained") for node in range(2000)])
+    assert max(scratch_rows) <= 3 * len(ring)
+
+
 def test_condensing_around_the_edits_equals_condensing_anew(spark, edges):
     rng = random.Random(2)
     edits = {}

@@ -28,7 +28,7 @@ def test_from_a_dump_to_a_decoded_answer(spark, tmp_path, capsys):
     assert_rows(read_answer(spark, answer), [("x:ann", "x:bo"), ("x:ann", head), ("x:bo", head), *unmoved])
 
     on_encoded("build", f"{tmp_path}/graph/predicates", indexes)
-    on_encoded("refresh", indexes)
+    on_encoded("refresh", indexes, "--predicates", f"{tmp_path}/graph/predicates")
     assert "kept" in capsys.readouterr().out
     main(["obsolete", indexes])
     assert capsys.readouterr().out == ""

@@ -19,6 +19,11 @@ def test_whole_closures(edges):
     assert_rows(closure.transitive_closure(edges), closures(RELATIONS))
 
 
+def test_each_pair_of_a_closure_is_written_about_once(edges, scratch_rows):
+    n_pairs = closure.transitive_closure(edges.where("expr = 'long chain'")).count()
+    assert n_pairs == 151 * 75 and sum(scratch_rows) < 1.1 * n_pairs
+
+
 def test_a_closure_is_whole_when_doubling_stops_early(spark, monkeypatch):
     monkeypatch.setattr(closure, "MAX_JUMPS_PER_EDGE", 0.4)
     relations = {expr: pairs for expr, pairs in RELATIONS.items() if expr.startswith("random")}

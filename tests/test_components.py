@@ -31,9 +31,9 @@ def undirected_groups(pairs):
 
 @given(small_graphs)
 @settings(deadline=None, max_examples=300, database=None)
-def test_search_within_a_piece_finds_exactly_the_cycles(pairs):
+def test_search_within_a_chunk_finds_exactly_the_cycles(pairs):
     found = local_cycles(pd.DataFrame([("p", s, o) for s, o in pairs], columns=["expr", "s", "o"]))
-    assert sorted(found.itertuples(index=False, name=None)) == sorted(on_cycles({"p": pairs}))
+    assert sorted(found.itertuples(index=False, name=None)) == sorted(row[:3] for row in on_cycles({"p": pairs}))
 
 
 @given(small_graphs, st.integers(0, 5))
@@ -52,21 +52,32 @@ def test_cycles_of_small_pieces(edges):
     assert_rows(cycle_members(edges.distinct()), on_cycles(RELATIONS))
 
 
-def test_pieces_over_the_bound_are_split_by_joins_and_never_reach_a_task(edges, monkeypatch):
-    def bounded_search(pieces):
-        if pieces["expr"].eq("long ring").any():
-            raise ValueError("a piece over the bound reached a task")
-        return local_cycles(pieces)
+def test_cycles_that_span_many_chunks_are_found_without_reaching_one_task(edges, monkeypatch):
+    def bounded_search(chunk):
+        if chunk["expr"].eq("long ring").sum() > 50:
+            raise ValueError("most of a large cycle reached one task")
+        return local_cycles(chunk)
 
     monkeypatch.setattr(components, "local_cycles", bounded_search)
-    assert_rows(cycle_members(edges.distinct(), max_piece_edges=20), on_cycles(RELATIONS))
+    assert_rows(cycle_members(edges.distinct(), chunk_edges=12), on_cycles(RELATIONS))
 
 
-@pytest.mark.parametrize("max_piece_edges", [0, 1000])
-def test_cycles_among_text_nodes(spark, max_piece_edges):
+def test_mutual_links_are_contracted_across_chunks_before_any_colouring(spark, monkeypatch):
+    relations, colour = {"friends": walk(*range(200)) | walk(*range(199, -1, -1))}, components._split_by_colour
+
+    def colour_nothing(left_over):
+        assert left_over.isEmpty()
+        return colour(left_over)
+
+    monkeypatch.setattr(components, "_split_by_colour", colour_nothing)
+    assert_rows(cycle_members(edge_frame(spark, relations), chunk_edges=20), on_cycles(relations))
+
+
+@pytest.mark.parametrize("chunk_edges", [2, 1000])
+def test_cycles_among_text_nodes(spark, chunk_edges):
     names = ("self-loop", "rings in a row", "long tails")
     relations = {name: {(f"né {s}", f"né {o}") for s, o in SHAPES[name]} for name in names}
-    assert_rows(cycle_members(edge_frame(spark, relations, "string"), max_piece_edges), on_cycles(relations))
+    assert_rows(cycle_members(edge_frame(spark, relations, "string"), chunk_edges), on_cycles(relations))
 
 
 def test_weak_components_that_span_many_chunks(spark):

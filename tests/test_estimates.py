@@ -4,14 +4,17 @@ from collections import Counter
 
 import pytest
 
+from hopweave.operators.condensation import condense
 from hopweave.operators.estimates import estimate_hop_profile, estimate_reach
 from hopweave.operators.link_prediction import predict_links
+from hopweave.operators.propagation import merge_backwards
+from hopweave.operators.segments import SegmentGraph
 from hopweave.plans import estimates
 from hopweave.plans.common_sql import CLOSURE, SEQUENCES, chain, one_step, statement
 from hopweave.plans.profiling_sql import CANDIDATE_SEQUENCES, PREDICATE_PROFILE
 from tests import brute_force
 from tests.duck import connect
-from tests.graphs import RELATIONS, assert_rows, frame, rows_of, walk
+from tests.graphs import RELATIONS, assert_rows, edge_frame, frame, rows_of, walk
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +43,14 @@ def test_small_reach_counts_are_exact(edges):
     assert_rows(estimate_reach(edges), [(*node, n) for node, n in truth.items()])
 
 
+def test_each_segment_is_finished_once_however_deep_it_lies(spark, scratch_rows):
+    graph = SegmentGraph(condense(edge_frame(spark, {"p": walk(*range(30)) | {(n, 100 + n) for n in range(29)}})))
+    ones = graph.segments.selectExpr("expr", "segment", "1L AS value")
+    scratch_rows.clear()
+    assert_rows(merge_backwards(graph, ones, "sum"), [("p", n, 2 * (29 - n)) for n in range(29)])
+    assert sum(scratch_rows) < 6 * 29
+
+
 def test_closure_sizes(spark, medium_dir, exact):
     sizes = statement("SELECT expr, count(*) FROM closure GROUP BY expr", "edges AS (FROM relations)", CLOSURE)
     truth = dict(exact(sizes))

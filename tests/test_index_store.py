@@ -1,7 +1,10 @@
 import shutil
 
 import pytest
+from pyspark.errors import PySparkException
 
+from hopweave.frames import value_frame
+from hopweave.operators import cycles
 from hopweave.operators.condensation import condense
 from hopweave.operators.paths import predicate_relations
 from hopweave.sources import path_store
@@ -34,7 +37,7 @@ def triples(spark):
 @pytest.fixture(scope="module")
 def built_folder(spark, triples, tmp_path_factory):
     folder = tmp_path_factory.mktemp("built")
-    IndexStore(spark, str(folder)).add_chainable(predicate_relations(triples))
+    IndexStore(spark, str(folder)).add_predicates(triples)
     return folder
 
 
@@ -48,12 +51,12 @@ def store(spark, built_folder, tmp_path):
 def test_the_catalogue_describes_each_chainable_predicate(store):
     expected = [("a", False, 2, 1, 3), ("A", True, 0, 2, 4), ("a_b", False, 3, 1, 6), ("crew(s)_,=%", True, 0, 1, 1)]
     assert_rows(store.catalogue().select("expr", "cyclic", "max_hops", "max_cluster", "n_pairs"), expected)
-    assert store.catalogue().where("build_seconds > 0 AND index_rows > 0").count() == 4
+    assert store.catalogue().where("save_ms > 0 AND index_rows > 0").count() == 4
 
 
 def test_a_second_build_writes_nothing(store, triples, tmp_path):
     before = files_in(tmp_path)
-    store.add_chainable(predicate_relations(triples))
+    store.add_predicates(triples)
     store.ensure(triples, ["a", "A"])
     assert files_in(tmp_path) == before
 
@@ -78,30 +81,19 @@ def test_replacing_indexes_leaves_the_others_untouched(spark, store, tmp_path):
 
 def test_files_of_a_stopped_build_are_never_read(spark, store, tmp_path):
     graph = GRAPH | {"late": walk(1, 2, 3)}
-    edges = predicate_relations(triple_frame(spark, graph))
-    stopped = store.write_files(condense(edges.where("expr = 'late'")))
+    triples = triple_frame(spark, graph)
+    stopped = store.write_files(condense(predicate_relations(triples, ["late"])))
     assert store.read().only("late").members.isEmpty()
-    store.add_chainable(edges)
+    store.add_predicates(triples)
     assert_rows(store.read().pairs(), closures(graph, "a", "A", "a_b", "crew(s)_,=%", "late"))
     assert [folder for folder in store.obsolete_folders() if "/builds/" in folder] == [f"{tmp_path}/builds/{stopped}"]
 
 
-def test_a_large_job_keeps_the_builds_it_finished_before_it_stopped(spark, triples, tmp_path, monkeypatch):
-    store, edges = IndexStore(spark, str(tmp_path)), predicate_relations(triples)
-    write_files = store.write_files
-
-    def stop_at_the_second_build(graph):
-        if not store.catalogue().isEmpty():
-            raise InterruptedError
-        return write_files(graph)
-
-    monkeypatch.setattr(store, "write_files", stop_at_the_second_build)
-    with pytest.raises(InterruptedError):
-        store.add_chainable(edges, edges_per_build=1)
-    finished = set(rows_of(store.catalogue(), "expr", "build"))
-    IndexStore(spark, str(tmp_path)).add_chainable(edges)
-    assert finished and finished < set(rows_of(store.catalogue(), "expr", "build"))
-    assert_rows(store.read().pairs(), closures(GRAPH, "a", "A", "a_b", "crew(s)_,=%"))
+def test_an_index_of_another_graph_is_never_used(spark, store):
+    changed = GRAPH | {"a": walk(3, 2, 1)}
+    triples = triple_frame(spark, changed)
+    assert_rows(store.closure(triples, ["a", "A"]), closures(changed, "a", "A"))
+    assert_rows(store.ensure(triples, ["a"]).pairs(), closures(changed, "a"))
 
 
 def test_a_missing_index_changes_no_answer(spark, store):
@@ -114,10 +106,13 @@ def test_refresh_writes_only_what_differs(spark, store, triples):
     store.write(triples, [("a", "b")])
     builds = dict(rows_of(store.catalogue(), "expr", "build"))
     graph = {"a": walk(3, 2, 1), "A": GRAPH["A"], "b": walk(1, 2, 3), "a_b": walk(7, 8)}
-    outcomes = store.refresh(triple_frame(spark, graph))
+    new = triple_frame(spark, graph)
+    outcomes = store.refresh_predicates(new).union(store.refresh_sequences(new, value_frame(spark, "pred", "ab")))
     rebuilt, dropped = [("a", "rebuilt"), ("a/b", "rebuilt")], [("a_b", "dropped"), ("crew(s)_,=%", "dropped")]
-    assert_rows(outcomes, [("A", "kept"), ("b", "created"), *rebuilt, *dropped])
-    assert_rows(store.read().pairs(), [*closures(graph, "a", "A", "b"), ("a/b", 2, 2), ("a/b", 3, 3)])
+    created = [("b", "created"), ("b/a", "created")]
+    assert_rows(outcomes.select("expr", "outcome"), [("A", "kept"), *created, *rebuilt, *dropped])
+    composed = [("a/b", 2, 2), ("a/b", 3, 3), ("b/a", 1, 1), ("b/a", 2, 2)]
+    assert_rows(store.read().pairs(), [*closures(graph, "a", "A", "b"), *composed])
     assert store.entries(["A"]).first()["build"] == builds["A"]
 
 
@@ -131,7 +126,26 @@ def test_one_start_of_the_path_index_can_be_fetched_alone(spark, edges, tmp_path
     lists, export = str(tmp_path / "lists"), str(tmp_path / "export")
     path_store.write_path_index(edges.where("expr IN ('midway entry', 'tail out', 'one edge')"), lists)
     shapes = [("midway entry", False, 4, 1, 2), ("tail out", True, 1, 2, 2)]
-    assert_rows(spark.read.parquet(f"{lists}/catalogue"), shapes)
+    assert_rows(path_store.read_catalogue(spark, lists), shapes)
     path_store.export_by_start(path_store.read_path_index(spark, lists), export)
     fetched = path_store.read_export(spark, export, ["midway entry"]).where("start_node = 6")
-    assert_rows(fetched, [("midway entry", 6, False, "6,3,4,5", 4)])
+    assert_rows(fetched, [("midway entry", 6, False, 4, 0, "6,3,4,5")])
+
+
+def test_a_stopped_path_index_reruns_and_exports_a_cycle_too_large_for_one_value(spark, edges, tmp_path, monkeypatch):
+    lists, export, ring = str(tmp_path / "lists"), str(tmp_path / "export"), edges.where("expr = 'long ring'")
+    monkeypatch.setattr(cycles, "PART_MEMBERS", 16)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(path_store, "write_table", None)
+        path_store.write_path_index(ring, lists)
+    assert not path_store.is_finished(spark, lists)
+    path_store.write_path_index(ring, lists)
+    stored = path_store.read_path_index(spark, lists)
+    assert_rows(path_store.whole_lists(stored).select("value"), [(",".join(map(str, range(70))),)])
+
+    monkeypatch.setattr(cycles, "MAX_LISTED_MEMBERS", 69)
+    path_store.export_by_start(stored, export)
+    parts = [(part, ",".join(map(str, range(70)[16 * part :][:16]))) for part in range(5)]
+    assert_rows(path_store.read_export(spark, export).select("part", "value"), parts)
+    with pytest.raises(PySparkException, match="read it in parts"):
+        path_store.whole_lists(stored).collect()

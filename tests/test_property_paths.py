@@ -6,10 +6,11 @@ from itertools import product
 import pytest
 
 from hopweave.frames import value_frame
-from hopweave.operators import closure, paths, requests
+from hopweave.operators import closure, paths, requests, stars
 from hopweave.operators.paths import step
 from hopweave.operators.reach_index import build_index
 from hopweave.sources.scratch import materialize
+from hopweave.sources.tables import table_schema
 from tests import brute_force
 from tests.graphs import assert_rows, frame, triple_frame, walk
 
@@ -137,3 +138,17 @@ def test_requests_with_an_object(batch):
 
 def test_requests_with_free_ends(batch):
     assert_rows(requests.pair_counts(*batch), [(number, len(pairs)) for number, pairs in answers(False, False)])
+
+
+def test_pairs_through_a_hub_are_counted_without_being_listed(spark, scratch_rows):
+    n = 2000
+    spokes = {"in": {(-i, 0) for i in range(1, n + 1)}, "out": {(0, i) for i in range(1, n + 1)}}
+    hub = triple_frame(spark, spokes | {"on": {(i, n + i) for i in range(1, n + 1)}})
+    asked = [(1, None, "sequence", ["in", "out"]), (2, None, "sequence", ["in", "out", "on"])]
+    assert_rows(requests.pair_counts(frame(spark, asked, table_schema("path_requests")), hub), [(1, n * n), (2, n * n)])
+
+    def finish(openings):
+        return materialize(paths.sequence(openings, step(hub, "out")))
+
+    assert_rows(stars.answer_sizes(paths.predicate_relations(hub, ["in"]), finish), [(n * n, 0, n)])
+    assert max(scratch_rows) <= 3 * n

@@ -2,9 +2,10 @@
 
 import pytest
 
+from hopweave.frames import first_rows
 from hopweave.operators import paths
 from hopweave.operators.boundary import boundary_edges, interior_edges
-from hopweave.operators.maximal_paths import first_rows
+from hopweave.operators.hubs import Fanout
 from hopweave.sources.scratch import materialize
 from hopweave.sources.tables import graph_of
 
@@ -51,6 +52,19 @@ def test_top_rows_are_chosen_before_the_shuffle(hub_edges, capsys):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_many_top_rows_are_chosen_in_salted_parts(hub_edges, capsys):
+    top = first_rows(hub_edges, 1500, "expr", "s")
+    assert "xxhash64" in final_plan(top, capsys)
+    assert sorted((row.place, row.s) for row in top.collect()) == [(n + 1, n) for n in range(1500)]
+
+
+def test_the_product_at_a_small_hub_is_spread_over_tasks(spark):
+    near, far = (materialize(spark.range(4000).coalesce(1).selectExpr("0L AS via", f"id AS {end}")) for end in "so")
+    shares = Fanout(far, ["via"]).join(near).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [row["count"] for row in shares.collect()]
+    assert sum(counts) == 4000**2 and max(counts) < sum(counts) / 2
+
+
 def test_a_predicate_filter_reaches_the_scan(spark, small_dir, capsys):
     paths.step(graph_of(spark, small_dir), "isA").explain("formatted")
     assert "EqualTo(pred,isA)" in capsys.readouterr().out

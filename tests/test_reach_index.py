@@ -5,9 +5,9 @@ import pytest
 
 from hopweave.operators import reach_index, stars
 from hopweave.operators.condensation import condense
+from hopweave.operators.labels import LANDMARK_WEIGHT, interval_labels
 from hopweave.operators.reach_index import ReachIndex, build_index
-from hopweave.operators.segment_reach import HUB_FAN, segment_reach
-from hopweave.operators.segments import SegmentGraph
+from hopweave.operators.reduction import edge_roles
 from hopweave.sources.scratch import materialize
 from tests import brute_force
 from tests.graphs import RELATIONS, assert_rows, edge_frame, frame, rows_of, walk
@@ -18,14 +18,12 @@ ALL_PAIRS = [(expr, s, o) for expr, pairs in CLOSURES.items() for s, o in pairs]
 
 @pytest.fixture(scope="module")
 def graph(edges):
-    return SegmentGraph(condense(edges))
+    return condense(edges)
 
 
-@pytest.fixture(scope="module", params=[HUB_FAN, 0.7], ids=["no hubs", "many hubs"])
+@pytest.fixture(scope="module", params=[LANDMARK_WEIGHT, 2], ids=["no landmarks", "many landmarks"])
 def index(request, graph):
-    built = ReachIndex(materialize(graph.members()), materialize(segment_reach(graph, hub_fan=request.param)))
-    assert built.reach.where("kind = 'enter'").isEmpty() == (request.param == HUB_FAN)
-    return built
+    return ReachIndex(*map(materialize, interval_labels(graph, landmark_weight=request.param)))
 
 
 def test_every_pair_of_the_closure_is_listed_once(index):
@@ -72,6 +70,15 @@ def test_questions_about_two_nodes(spark, index):
     assert_rows(answers, [(expr, s, o, (s, o) in CLOSURES.get(expr, ())) for expr, s, o in asked])
 
 
+@pytest.mark.parametrize("end", [1, 2], ids=["forwards", "backwards"])
+def test_following_from_given_nodes(spark, index, end):
+    given = {(expr, node) for expr, pairs in RELATIONS.items() for node in sorted(brute_force.nodes_of(pairs))[1::3]}
+    view, nodes = index if end == 1 else index.reversed(), frame(spark, given, "expr string, node bigint")
+    expected = [(pair[0], pair[end], pair[3 - end]) for pair in ALL_PAIRS if (pair[0], pair[end]) in given]
+    assert_rows(view.follow(nodes.selectExpr("expr", "node AS s", "node AS o")), expected)
+    assert_rows(view.reached_from_any(nodes), {(expr, o) for expr, _, o in expected})
+
+
 def test_a_start_matches_itself_once_even_outside_the_graph(spark, index):
     starts = frame(spark, [("tail in", 2), ("tail in", 99), ("unknown", 1)], "expr string, s bigint")
     expected = [("tail in", 2, 2), ("tail in", 2, 3), ("tail in", 99, 99), ("unknown", 1, 1)]
@@ -93,3 +100,34 @@ def test_a_bow_tie_is_stored_in_linear_space(spark):
     summary = build_index(edge_frame(spark, {"p": pairs})).summary().first()
     assert (summary["n_pairs"], summary["max_hops"]) == (4 * n * n, 2)
     assert summary["index_rows"] <= 7 * n
+
+
+def chain_with_side_branches(n):
+    """Each node has a leaf, a twig of two nodes and a node that leads into it."""
+    return walk(*range(n)) | {edge for i in range(n) for edge in walk(-1 - i, i, n + i) | walk(i, 2 * n + i, 3 * n + i)}
+
+
+def hubs_before_a_cycle(n):
+    """Small hubs lead into a ring with many exits. A long chain beside it leads to every other exit too."""
+    hubs = {edge for hub in range(100, 100 + n // 10) for i in range(20) for edge in walk(-100 * hub - i, hub, 0)}
+    exits, bypass = range(10**6, 10**6 + 5 * n), walk(*range(50, 60))
+    return hubs | walk(0, 1, 0) | {(1, way) for way in exits} | bypass | {(59, way) for way in exits[::2]}
+
+
+def test_the_index_of_a_sparse_graph_grows_with_its_edges(spark):
+    shapes = (chain_with_side_branches, hubs_before_a_cycle)
+    relations = {f"{shape.__name__} {n}": shape(n) for shape in shapes for n in (30, 1000, 2000)}
+    summary = {row.expr: row for row in build_index(edge_frame(spark, relations)).summary().collect()}
+    for name in (shape.__name__ for shape in shapes):
+        assert summary[f"{name} 30"].n_pairs == len(brute_force.closure(relations[f"{name} 30"]))
+        assert summary[f"{name} 2000"].index_rows <= 2.1 * summary[f"{name} 1000"].index_rows
+        assert summary[f"{name} 2000"].index_rows <= 2 * summary[f"{name} 2000"].n_edges
+
+
+def test_pruning_keeps_every_pair_and_no_edge_too_many(graph):
+    roles = {(expr, s, o): role for expr, s, o, role in rows_of(edge_roles(graph))}
+    for expr, pairs in RELATIONS.items():
+        kept = {(s, o) for s, o in pairs if roles[expr, s, o] in ("cycle", "needed")}
+        assert brute_force.closure(kept) == CLOSURES[expr]
+        needed = [edge for edge in kept if roles[(expr, *edge)] == "needed" and expr != "long chain"]
+        assert not any(edge in brute_force.closure(kept - {edge}) for edge in needed)

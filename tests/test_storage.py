@@ -7,8 +7,8 @@ from pyspark.errors import PySparkException
 
 from hopweave.concurrency import run_together
 from hopweave.sources import versioned
-from hopweave.sources.scratch import ScratchTable, materialize, new_folder, scratch_scope
-from hopweave.sources.versioned import VersionedTable
+from hopweave.sources.scratch import ScratchTable, keep_only, materialize, new_folder, scratch_scope
+from hopweave.sources.versioned import ONE_BUCKET, VersionedTable
 from tests.graphs import assert_rows, frame
 
 SCHEMA = "key bigint, value string"
@@ -21,7 +21,7 @@ def is_stored(table):
 @pytest.mark.parametrize("max_deltas", [16, 2])
 def test_later_writes_win_with_or_without_compaction(spark, tmp_path, monkeypatch, max_deltas):
     monkeypatch.setattr(versioned, "MAX_DELTAS", max_deltas)
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], ONE_BUCKET)
     assert table.read().isEmpty()
     table.insert_new(frame(spark, [(1, "a"), (2, "b")], SCHEMA))
     earlier = table.read()
@@ -33,6 +33,30 @@ def test_later_writes_win_with_or_without_compaction(spark, tmp_path, monkeypatc
     assert bool(table.obsolete_folders()) == (max_deltas == 2)
 
 
+def test_a_batch_of_one_row_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_DELTAS", 1)
+    table, batch = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"]), frame(spark, [(7, "new")], SCHEMA)
+    table.replace(frame(spark, [(key, "old") for key in range(200)], SCHEMA))
+    before = set(tmp_path.rglob("*.parquet"))
+    (scanned,) = table.read(near=batch).inputFiles()
+    table.upsert(batch)
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert len(before) == versioned.DEFAULT_BUCKETS
+    assert [file.parent.name for file in written] == [Path(scanned).parent.name] * 2
+    assert_rows(table.read(), [(key, "new" if key == 7 else "old") for key in range(200)])
+
+
+def test_only_the_result_of_a_computation_stays(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(3)))
+        return [steps[0].where("id > 0")]
+
+    (result,) = keep_only(spark, compute)
+    assert result.count() == 2 and not is_stored(steps[0])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(frame(spark, [(1, "a")], SCHEMA))
