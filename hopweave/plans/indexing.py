@@ -51,8 +51,7 @@ def build_indexes(
     triples = tables.read_triples(spark, triples_path, pred_type=pred_type)
     preds = tables.read_predicates(spark, predicates_path, pred_type)
     store = IndexStore(spark, output_dir, source=folders.stamp(spark, triples_path))
-    store.add_predicates(triples)
-    store.add_sequences(triples, preds)
+    store.add_all(triples, preds)
     entries = _predicate_entries(store).unionByName(_sequence_entries(store, preds))
     n_indexes, n_rows = entries.selectExpr("count(*)", "coalesce(sum(index_rows), 0)").first()
     log.info("%s holds %d indexes of %d rows after %.1f s", output_dir, n_indexes, n_rows, time.monotonic() - started)

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Sequence
 from functools import partial
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from hopweave.operators.components import cycle_members
 from hopweave.operators.condensation import CondensedGraph, condense, distinct_edges
 from hopweave.operators.labels import interval_labels
 from hopweave.operators.paths import graph_nodes, only_relations, predicate_relations
+from hopweave.operators.profile import edge_counts, relation_profile
 from hopweave.operators.reach_index import ReachIndex
 from hopweave.operators.sequences import Expression, expression_edges, expression_frame, steps_of
 from hopweave.sources import folders
@@ -57,6 +59,13 @@ _MEMBERS_SCHEMA = """expr string, node {node}, n_out bigint, n_in bigint, cluste
 _REACH_SCHEMA = "expr string, place bigint, cluster_size bigint, start bigint, stop bigint"
 
 
+class _Pending(NamedTuple):
+    """Rows ``(expr, steps, n_edges)`` for the indexes to build, and distinct edges that include theirs."""
+
+    edges: DataFrame
+    sized: list[Row]
+
+
 def _fingerprints(edges: DataFrame) -> DataFrame:
     """``(expr, fingerprint, n_edges)``. The fingerprint differs as soon as the distinct edges do."""
     return edges.groupBy("expr").agg(set_digest("s", "o").alias("fingerprint"), F.expr("count(*) AS n_edges"))
@@ -167,21 +176,19 @@ class IndexStore:
 
         Those that cannot chain need none, and are left out unless ``flat_too`` is set.
         """
-        self.drop_stale(triples, IS_PREDICATE)
         with scratch_scope(self.spark):
-            edges = self.pending(predicate_relations(triples))
-            edges = edges if only is None else only_relations(edges, only)
-            new = distinct_edges(edges if flat_too else keep_chainable(edges)).rows
-            self._save_in_groups(new, _with_steps(_fingerprints(new), None))
+            self._save_in_groups(self._pending_predicates(triples, only, flat_too))
 
     def add_sequences(self, triples: DataFrame, preds: DataFrame) -> None:
         """Index the chainable sequences of ``preds`` that have no current index. Others are not even composed."""
-        self.drop_stale(triples, f"NOT {IS_PREDICATE}")
         with scratch_scope(self.spark):
-            allowed = sequences.allowed_triples(triples, preds)
-            named = materialize(self.pending(sequences.repeatable_sequences(allowed)))
-            edges = sequences.sequence_edges(allowed, named)
-            self._save_in_groups(edges, _with_steps(_fingerprints(keep_chainable(edges)), named))
+            self._save_in_groups(self._pending_sequences(triples, preds))
+
+    def add_all(self, triples: DataFrame, preds: DataFrame) -> None:
+        """:meth:`add_predicates` and then :meth:`add_sequences`, in groups sized by the edges of both."""
+        finding = partial(self._pending_predicates, triples), partial(self._pending_sequences, triples, preds)
+        with scratch_scope(self.spark):
+            self._save_in_groups(*run_together(self.spark, *finding))
 
     def update(self, expression: Expression, triples: DataFrame, edited: DataFrame) -> None:
         """Bring one stored index up to date, looking for changed cycles only around the ``edited`` edges."""
@@ -256,26 +263,43 @@ class IndexStore:
         outcome = """CASE WHEN NOT chains THEN if(chained, 'dropped', NULL) WHEN NOT chained THEN 'created'
                           WHEN fingerprint = stored THEN 'kept' ELSE 'rebuilt' END AS outcome"""
         compared = materialize(now.join(before, "expr", "full").fillna(False).fillna(0).selectExpr("*", outcome))
-        self._save_in_groups(edges, compared.where("outcome IN ('created', 'rebuilt')"))
+        self._save_in_groups(_Pending(edges, compared.where("outcome IN ('created', 'rebuilt')").collect()))
         outdated = compared.where("NOT chains AND NOT fingerprint <=> stored").join(before, "expr", "left_semi")
         self._drop([row.expr for row in outdated.select("expr").collect()])
         reported = compared.where("outcome IS NOT NULL").select("expr", "outcome", "n_edges")
         return reported.join(self.catalogue().select("expr", "n_pairs"), "expr", "left")
 
-    def _save_in_groups(self, edges: DataFrame, wanted: DataFrame) -> None:
-        """Index ``wanted`` ``(expr, steps, n_edges)`` from distinct ``edges``, saving each group when it is built."""
+    def _pending_predicates(
+        self, triples: DataFrame, only: DataFrame | None = None, flat_too: bool = False
+    ) -> _Pending:
+        self.drop_stale(triples, IS_PREDICATE)
+        edges = self.pending(predicate_relations(triples))
+        edges = edges if only is None else only_relations(edges, only)
+        edges = distinct_edges(edges if flat_too else keep_chainable(edges)).rows
+        return _Pending(edges, _with_steps(edge_counts(edges), None).collect())
+
+    def _pending_sequences(self, triples: DataFrame, preds: DataFrame) -> _Pending:
+        self.drop_stale(triples, f"NOT {IS_PREDICATE}")
+        allowed = sequences.allowed_triples(triples, preds)
+        named = materialize(self.pending(sequences.repeatable_sequences(allowed)))
+        edges = sequences.sequence_edges(allowed, named)
+        return _Pending(edges, _with_steps(relation_profile(edges).where("chainable"), named).collect())
+
+    def _save_in_groups(self, *waves: _Pending) -> None:
+        """Build the waves one after the other, in groups that are saved as soon as each is built."""
 
-        def build(group: list[Expression]) -> None:
+        def build(edges: DataFrame, group: list[Expression]) -> None:
             started = time.monotonic()
             with scratch_scope(self.spark):
                 own = materialize(edges.join(expression_frame(self.spark, group), "expr", "left_semi"))
                 self._save(CondensedGraph(own, cycle_members(own)), group, started)
 
-        if sized := wanted.select("steps", "n_edges").collect():
-            staying = self.catalogue().where("chainable").join(wanted, "expr", "left_anti")
-            total = sum(row.n_edges for row in sized) + staying.selectExpr("nvl(sum(n_edges), 0)").first()[0]
-            groups = _grouped(sized, min(BUILD_SHARE * total, EDGES_PER_BUILD))
-            run_together(self.spark, *(partial(build, group) for group in groups), at_once=CONCURRENT_BUILDS)
+        sizes = dict(self.catalogue().where("chainable").select("expr", "n_edges").collect())
+        sizes |= {row.expr: row.n_edges for wave in waves for row in wave.sized}
+        limit = min(BUILD_SHARE * sum(sizes.values()), EDGES_PER_BUILD)
+        for edges, sized in waves:
+            builds = (partial(build, edges, group) for group in _grouped(sized, limit))
+            run_together(self.spark, *builds, at_once=CONCURRENT_BUILDS)
 
     def _save(self, graph: CondensedGraph, expressions: Sequence[Expression], started: float) -> None:
         """Write a build and record it. Each of ``expressions`` gets an entry even if it has no edges."""
@@ -299,7 +323,8 @@ class IndexStore:
 
     def _drop(self, exprs: list[str]) -> None:
         if exprs:
-            self._catalogue.replace(self.catalogue().where(~F.col("expr").isin(exprs)))
+            with self._saving:
+                self._catalogue.replace(self.catalogue().where(~F.col("expr").isin(exprs)))
 
     def _table_path(self, build: str, table: str) -> str:
         return f"{self.path}/builds/{build}/{table}"

@@ -95,8 +95,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return ScratchTable(frame).rows
 
 
-def keep_only(spark: SparkSession, compute: Callable[[], Sequence[DataFrame]]) -> list[DataFrame]:
+def kept_tables(spark: SparkSession, compute: Callable[[], Sequence[DataFrame]]) -> list[ScratchTable]:
     """Store the frames that ``compute`` returns, and free all the scratch tables that it made on the way."""
     outside = copy_context()
     with scratch_scope(spark):
-        return outside.run(run_together, spark, *(partial(materialize, frame) for frame in compute()))
+        return outside.run(run_together, spark, *(partial(ScratchTable, frame) for frame in compute()))
+
+
+def keep_only(spark: SparkSession, compute: Callable[[], Sequence[DataFrame]]) -> list[DataFrame]:
+    """The rows of :func:`kept_tables`."""
+    return [table.rows for table in kept_tables(spark, compute)]
