@@ -34,7 +34,7 @@ PASSWORD_PLACES = (
     "password = '{}'",
     "postgres://admin:{}@db.example.com/main",
 )
-HARMLESS_PLACES = ("{}", "{}", "{},", "{}.", "({})", "{}!!", "{}###", "id: {}", "name={}", 'title = "{}"', '"a": "{}",')
+HARMLESS_PLACES = ("{}", "`{}`,", "{},", "{}.", "({})", "{}!!", "{}###", "id: {}", "name={}", 'a = "{}"', '"a": "{}",')
 # Prose that speaks of secrets without giving any.
 HARMLESS_PROSE = (
     "The password is required, and the key is under the mat. Change your passphrase or token often: "
@@ -80,7 +80,7 @@ def _look_alike(chance: Random, words: Sequence[str]) -> str:
         lambda: f"https://example.org/{'/'.join(some)}?page={number(1, 5)}",
         lambda: some[0] + "".join(map(str.title, some[1:])) + number(0, 1),
         lambda: chance.choice(("", "_", "-", "/")).join(some),
-        lambda: some[0] + number(1, 4),
+        lambda: some[0] + chance.choice(("", "_", "-")) + number(1, 4),
     )
     value = chance.choice(makers)()
     return value.upper() if chance.random() < 0.15 else value
