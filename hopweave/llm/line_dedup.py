@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from hopweave.frames import splittable
 from hopweave.llm.arrays import WORD, bounds_of, hash_spans, ranges, scramble, text_slices, word_spans
 
+# Units hashed at once. In a monotonous text a window starts at every word, so they far outweigh the text.
+HASHED_UNITS = 16_384
 UNIT_SCHEMA = "doc_id bigint, variant int, digest bigint, check int, first_word int, n_words int, again boolean"
 CUT_TYPE = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
 
@@ -60,6 +62,13 @@ def _anchors(words: np.ndarray, bounds: np.ndarray, units: Units) -> np.ndarray:
     return np.flatnonzero(fits & (ranks == _sliding(np.maximum, lowest, choices)))
 
 
+def _digests(words: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Two rows of hashes for runs of words: the sums and the exclusive ors of the words, each mixed with its place."""
+    places, bounds = ranges(np.zeros_like(firsts), lengths), bounds_of(lengths)
+    placed = scramble(words[np.repeat(firsts, lengths) + places] + places.view(np.uint64)).view(np.int64)
+    return np.stack([combine.reduceat(placed, bounds[:-1]) for combine in (np.add, np.bitwise_xor)])
+
+
 def _hash_units(texts: pa.Array, units: Units) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The row of each unit, and its 96-bit digest, its words, and whether its own text has had it before."""
     data, starts, ends, bounds = word_spans(pc.utf8_lower(texts))
@@ -71,13 +80,12 @@ def _hash_units(texts: pa.Array, units: Units) -> tuple[np.ndarray, dict[str, np
     order = np.argsort(firsts, kind="stable")
     firsts, lengths = firsts[order], np.concatenate([np.diff(cuts), np.full_like(anchors, units.window_words)])[order]
 
-    places = ranges(np.zeros_like(firsts), lengths)
-    placed = scramble(words[np.repeat(firsts, lengths) + places] + places.view(np.uint64))
-    digests = np.add.reduceat(placed, bounds_of(lengths)[:-1]).view(np.int64)
+    batches = (slice(at, at + HASHED_UNITS) for at in range(0, len(firsts) + 1, HASHED_UNITS))
+    digests, checks = np.hstack([_digests(words, firsts[batch], lengths[batch]) for batch in batches])
     rows = np.searchsorted(bounds, firsts, "right") - 1
     return rows, {
         "digest": digests,
-        "check": (np.bitwise_xor.reduceat(placed, bounds_of(lengths)[:-1]) >> 32).astype(np.int32),
+        "check": (checks >> 32).astype(np.int32),
         "first_word": (firsts - bounds[rows]).astype(np.int32),
         "n_words": lengths.astype(np.int32),
         "again": pd.Index(digests + rows).duplicated(),

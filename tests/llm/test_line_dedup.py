@@ -48,5 +48,10 @@ def test_odd_rows_have_their_stated_results(spark):
     assert Counter(row[:2] for row in found) == Counter([*rows[:6], (5, f"{long}\n"), (6, "")])
 
 
+def test_a_text_that_repeats_itself_keeps_its_beginning(spark):
+    (found,) = remove_repeats(text_frame(spark, [(1, "again " * 100_000)])).collect()
+    assert (found.text, found.removed) == ("again ", [(6, 600_000)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(text_frame(spark, [])).collect() == []
