@@ -141,14 +141,9 @@ class IndexStore:
         return ReachIndex(current_rows("members"), current_rows("reach")) if builds else self._open([])
 
     def nodes(self, triples: DataFrame) -> DataFrame:
-        """The nodes of the whole graph, which every star pairs with themselves. They are stored once per source."""
-        if self._source is None:
-            return graph_nodes(triples)
-        path = f"{self.path}/nodes/{self._source}"
-        table = VersionedTable(self.spark, path, self._schemas["nodes"], ["node"], ONE_BUCKET)
-        if not table.exists():
-            table.replace(graph_nodes(triples))
-        return table.read()
+        """The nodes of the whole graph, which every star pairs with themselves; stored ones if there are any."""
+        stored = self._node_table()
+        return stored.read() if self._source and stored.exists() else graph_nodes(triples)
 
     def closure(self, triples: DataFrame, expressions: Sequence[Expression]) -> DataFrame:
         """``(expr, s, o)`` for ``p+``: from the index where a current one is stored, else by searching ``triples``."""
@@ -185,10 +180,15 @@ class IndexStore:
             self._save_in_groups(self._pending_sequences(triples, preds))
 
     def add_all(self, triples: DataFrame, preds: DataFrame) -> None:
-        """:meth:`add_predicates` and then :meth:`add_sequences`, in groups sized by the edges of both."""
+        """:meth:`add_predicates` and then :meth:`add_sequences`, in groups sized by the edges of both.
+
+        The nodes of the source are stored too, so that no star has to scan the triples.
+        """
         finding = partial(self._pending_predicates, triples), partial(self._pending_sequences, triples, preds)
         with scratch_scope(self.spark):
             self._save_in_groups(*run_together(self.spark, *finding))
+        if self._source and not self._node_table().exists():
+            self._node_table().replace(graph_nodes(triples))
 
     def update(self, expression: Expression, triples: DataFrame, edited: DataFrame) -> None:
         """Bring one stored index up to date, looking for changed cycles only around the ``edited`` edges."""
@@ -326,6 +326,10 @@ class IndexStore:
             with self._saving:
                 self._catalogue.replace(self.catalogue().where(~F.col("expr").isin(exprs)))
 
+    def _node_table(self) -> VersionedTable:
+        path = f"{self.path}/nodes/{self._source}"
+        return VersionedTable(self.spark, path, self._schemas["nodes"], ["node"], ONE_BUCKET)
+
     def _table_path(self, build: str, table: str) -> str:
         return f"{self.path}/builds/{build}/{table}"
 
