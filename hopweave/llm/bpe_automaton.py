@@ -91,7 +91,8 @@ def compile_merges(symbol_tokens: Sequence[int], merges: Sequence[tuple[int, int
     cell = np.min_scalar_type(-len(states) * n_tokens - 1)
     gaps = np.concatenate([np.frombuffer(own, np.intc).astype(cell) + state for own, state in states.items()])
     length = np.array([len(spellings.get(token, ())) for token in range(n_tokens)])
-    return TokenAutomaton(np.array(label, cell), np.array(target, cell), gaps, length, *_suffix_trie(spellings, n_tokens))
+    trie = _suffix_trie(spellings, n_tokens)
+    return TokenAutomaton(np.array(label, cell), np.array(target, cell), gaps, length, *trie)
 
 
 def _longest_tokens(automaton: TokenAutomaton, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

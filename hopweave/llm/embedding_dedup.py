@@ -21,7 +21,7 @@ LEADING_AXES = 16
 BOUND_SLACK = 1e-3
 # Vectors that tie on the first axis are spread over slabs by a shift of at most this.
 TIE_SHIFT = 1e-6
-# Rows (s, o) are links of a spanning forest; rows (digest, n_links) are partial counts.
+# Rows (s, o) are links of a spanning forest; rows (s, digest, n_links) are partial counts for one vector.
 FINDINGS = pa.schema({"s": pa.int64(), "o": pa.int64(), "digest": pa.int64(), "n_links": pa.int64()})
 
 
@@ -141,9 +141,10 @@ def _tiles(distinct: ScratchTable, axes: np.ndarray, threshold: float, slab_rows
         reached = [np.searchsorted(borders, places.to_numpy() + offset) for offset in (-radius, 0, radius)]
         return pa.StructArray.from_arrays(reached, ["first", "own", "last"])
 
+    pair = f"least(slabs.own, other) * {n_slabs} + greatest(slabs.own, other)"
     reaching = placed.withColumn("slabs", slabs("place"))
     return reaching.withColumn("other", F.explode(F.sequence("slabs.first", "slabs.last"))).selectExpr(
-        f"(bigint(size(vector)) * {n_slabs} + least(slabs.own, other)) * {n_slabs} + greatest(slabs.own, other) AS tile",
+        f"size(vector) * {n_slabs**2}L + {pair} AS tile",
         "slabs.own >= other AS at_home",
         "slabs.own <= other AS visiting",
         *distinct.rows.columns,
@@ -181,7 +182,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, slab_
 
     tiles = _tiles(distinct, axes, threshold, slab_rows).repartition("tile").sortWithinPartitions("tile")
     findings = materialize(tiles.mapInArrow(compare, "s bigint, o bigint, digest bigint, n_links bigint"))
-    counts = findings.where("o IS NULL").groupBy("digest", F.col("s").alias("id")).agg(F.sum("n_links").alias("n_links"))
+    counts = findings.where("o IS NULL").groupBy("digest", F.expr("s AS id")).agg(F.expr("sum(n_links) AS n_links"))
     classes = distinct.rows.drop("vector").join(counts, ["digest", "id"], "left")
     members = materialize(
         rows.join(classes, ["digest", "check"], "left").selectExpr(

@@ -17,9 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.frames import first_rows
 from hopweave.llm.arrays import list_array, list_view, ranges
 from hopweave.llm.tables import is_finite_vector
 from hopweave.sources.scratch import ScratchTable, materialize
@@ -79,8 +80,9 @@ def _heads(n_slices: int, depth: int) -> Answer:
         rows, columns = np.nonzero(scores >= np.maximum(np.partition(scores, last)[:, [last]], LOWEST + 1))
         head = _first_of_each(rows, scores[rows, columns], columns, depth)
         rows, columns = rows[head], columns[head]
-        asked = requests["query_id"].take(rows % len(requests))
-        return {"query_id": asked, "list": rows // len(requests), "vec_id": ids[columns], "score": scores[rows, columns]}
+        lists, asking = np.divmod(rows, len(requests))
+        asked = requests["query_id"].take(asking)
+        return {"query_id": asked, "list": lists, "vec_id": ids[columns], "score": scores[rows, columns]}
 
     return answer
 
@@ -105,7 +107,8 @@ def _resolved(k: int) -> Answer:
     def answer(requests: pa.RecordBatch, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray) -> dict:
         entries, bounds = list_view(requests["entries"])
         rows, columns = np.repeat(np.arange(len(requests)), np.diff(bounds)), np.searchsorted(ids, entries)
-        scores = np.concatenate([candidates[own] @ query for own, query in zip(np.split(columns, bounds[1:-1]), queries)])
+        per_query = zip(np.split(columns, bounds[1:-1]), queries)
+        scores = np.concatenate([candidates[own] @ query for own, query in per_query])
         best = _first_of_each(rows, scores, columns, k)
         return {"query_id": requests["query_id"].take(rows[best]), "vec_id": entries[best], "score": scores[best]}
 
@@ -148,9 +151,8 @@ class _Tiling:
         return grouped.groupBy("block", "group").cogroup(copied.groupBy("block", "group")).applyInArrow(in_tile, schema)
 
 
-def _best(entries: DataFrame, count: int, *keys: str) -> DataFrame:
-    order = Window.partitionBy(*keys).orderBy(F.desc("score"), "vec_id")
-    return entries.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+def _best(entries: DataFrame, count: int, group: str) -> DataFrame:
+    return first_rows(entries, count, group, "score DESC, vec_id", "rank")
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
@@ -158,7 +160,9 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return complete.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, n_slices: int = 2, block_rows: int = 8192) -> DataFrame:
+def top_k(
+    queries: DataFrame, candidates: DataFrame, k: int = 10, n_slices: int = 2, block_rows: int = 8192
+) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` highest inner products, or all if there are fewer.
 
     Both inputs are ``(vec_id, vector)`` with vectors from :func:`quantize`. Ties go to the smaller id, and the
@@ -168,8 +172,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, n_slices: int
     """
     asking = ScratchTable(_one_per_id(queries).withColumnRenamed("vec_id", "query_id"))
     # Equal vectors tie for every query, so only the first k of them, and one to replace the query, can be ranked.
-    placed = _one_per_id(candidates).withColumn("place", F.expr("row_number() OVER (PARTITION BY vector ORDER BY vec_id)"))
-    eligible = ScratchTable(placed.where(F.col("place") <= k + 1).drop("place"))
+    eligible = ScratchTable(first_rows(_one_per_id(candidates), k + 1, "vector", "vec_id").drop("place"))
     tiling = _Tiling(eligible.rows, eligible.count // block_rows + 1, asking.count // block_rows + 1)
 
     def ranked(requests: DataFrame) -> DataFrame:
@@ -177,9 +180,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, n_slices: int
 
     depth, schema = HEAD_FACTOR * k, "query_id bigint, list bigint, vec_id bigint, score bigint"
     heads = tiling.ask(tiling.to_every_block(asking.rows), _heads(n_slices, depth), schema)
-    nominees = _best(heads, depth, "query_id", "list").groupBy("query_id", tiling.block_of("vec_id"))
+    nominees = _best(heads, depth, "query_id, list").groupBy("query_id", tiling.block_of("vec_id"))
     leaders = ranked(nominees.agg(F.collect_set("vec_id").alias("entries")).join(asking.rows, "query_id"))
-    cutoffs = leaders.groupBy("query_id").agg(F.expr("min(score) AS cutoff"), F.expr("max_by(vec_id, rank) AS cutoff_id"))
+    cutoffs = leaders.groupBy("query_id").agg(
+        F.expr("min(score) AS cutoff"), F.expr("max_by(vec_id, rank) AS cutoff_id")
+    )
 
     informed = tiling.to_every_block(materialize(asking.rows.join(cutoffs, "query_id")))
     schema = "query_id bigint, vector array<bigint>, block bigint, entries array<bigint>"

@@ -1,5 +1,6 @@
 """Allow and block lists for URLs, as a broadcast trie over reversed host labels and path segments."""
 
+import re
 import string
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -12,6 +13,7 @@ ALLOW, BLOCK = "allow", "block"
 # The trie goes to every executor, so the text of all rules is limited to this many characters.
 MAX_RULE_CHARS = 20_000_000
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
+RULE_HOST, RULE_PATH = re.compile(r"[^/?#]+"), re.compile(r"(/[^?#]*)?")
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Keys of a trie node that no label or segment can equal: a host's paths, and the rules that end in a segment.
 PATHS, ENDINGS = "/", "?"
@@ -34,7 +36,7 @@ def build_trie(rules: Sequence[Rule]) -> dict:
         raise ValueError(f"The rules have more than {MAX_RULE_CHARS} characters.")
     trie = {}
     for verdict, host, path in rules:
-        if verdict not in (ALLOW, BLOCK) or not host or path[:1] not in "/" or {"?", "#"} & {*host, *path} or "/" in host:
+        if verdict not in (ALLOW, BLOCK) or not (RULE_HOST.fullmatch(host) and RULE_PATH.fullmatch(path)):
             raise ValueError(f"Not a rule: {verdict} {host} {path}")
         host, node = host.translate(ASCII_LOWER), trie
         *segments, ending = path.split("/")

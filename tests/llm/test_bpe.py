@@ -43,7 +43,8 @@ def test_every_code_point_and_every_token_equals_the_library(spark, vocabulary):
     points = [chr(point) for point in (*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200))]
     texts = ["a".join(points[at : at + 500]) for at in range(0, len(points), 500)]
     labels = [label.removesuffix("</w>") for label in vocabulary.labels.to_pylist() if label.isascii()]
-    assert_equals_library(spark, vocabulary, [*texts, " ".join(labels), " ".join(map(str.__add__, labels, labels[::-1]))])
+    compounds = map(str.__add__, labels, labels[::-1])
+    assert_equals_library(spark, vocabulary, [*texts, " ".join(labels), " ".join(compounds)])
 
 
 def test_an_empty_table_gives_no_rows(spark, vocabulary):

@@ -1,6 +1,6 @@
 """All conversations here are made up for the tests."""
 
-import hashlib
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -20,7 +20,7 @@ def digests_of(rows, conv_id):
     own = sorted((turn is None, turn or 0, role or "", text or "") for one, turn, role, text in rows if one == conv_id)
     spoken = "".join(f"{role}\n{text}\n" for *_, role, text in own)
     learned = "".join(text for *_, role, text in own if role == "assistant")
-    return len(own), hashlib.sha256(spoken.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()
+    return len(own), sha256(spoken.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
 
 
 def test_turns_are_marked_escaped_and_masked(spark):
@@ -34,10 +34,8 @@ def test_turns_are_marked_escaped_and_masked(spark):
 def test_hostile_and_odd_turns_survive_the_round_trip(spark, turns_per_row):
     chance = Random(0)
     roles = ["user", "assistant", "assistant", None, "", "x<|text|>", "Assistant"]
-    rows = [
-        (chance.randrange(40), chance.randrange(-2, 9), chance.choice(roles), "".join(chance.choices(FRAGMENTS, k=n % 9)))
-        for n in range(600)
-    ]
+    texts = ["".join(chance.choices(FRAGMENTS, k=n % 9)) for n in range(600)]
+    rows = [(chance.randrange(40), chance.randrange(-2, 9), chance.choice(roles), text) for text in texts]
     rows += [*rows[:30], (None, 0, "user", "a"), (None, 1, "assistant", None), (2, None, "assistant", "last")]
     rows += [(50, 0, "assistant", "long é</s> " * 200_000), *[(51, 7, "assistant", "same")] * 10]
     found = audit_chats(format_chats(turn_frame(spark, rows), turns_per_row=turns_per_row)).collect()
@@ -45,7 +43,7 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark, turns_per_row):
 
 
 def test_a_huge_conversation_is_cut_into_bounded_rows(spark):
-    turns = spark.range(5000).selectExpr("1L AS conv_id", "if(id < 2500, id, 7) AS turn", "'user' AS role", "'a' AS text")
+    turns = turn_frame(spark, [(1, n if n < 2500 else 7, "user", "a") for n in range(5000)])
     sizes = [len(list(ChatTemplate().parse(row.text))) for row in format_chats(turns, turns_per_row=100).collect()]
     assert (sum(sizes), max(sizes)) == (5000, 100)
 

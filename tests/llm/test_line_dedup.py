@@ -37,7 +37,8 @@ def test_passages_within_lines_are_caught_and_other_words_stay(spark):
             assert (text, removed) == (texts[doc_id], [])
         else:
             assert len(removed) == 1
-            assert len(words_of(texts[doc_id])) - len(words_of(text)) >= max(32, len(words_of(passages[doc_id % 40])) - 36)
+            n_cut = len(words_of(texts[doc_id])) - len(words_of(text))
+            assert n_cut >= max(32, len(words_of(passages[doc_id % 40])) - 36)
 
 
 def test_odd_rows_have_their_stated_results(spark):

@@ -18,6 +18,10 @@ def mixed(docs, scale, max_epochs=2):
     return plan, mixing.allot(sizes, plan).collect()
 
 
+def targets(plan):
+    return {row.source: row.target for row in plan.collect()}
+
+
 def copies_by_sorting(rows):
     """Walk through one source in hash order, again and again, while that comes nearer to its target."""
     in_order = sorted(rows, key=lambda row: row.draw)
@@ -33,14 +37,14 @@ def copies_by_sorting(rows):
 def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     sizes = {"B": 10, "a": 1000, "é": 260, None: 730}
     plan, _ = mixed(doc_frame(spark, [(1, "w " * size, source) for source, size in sizes.items()]), scale=1)
-    assert {row.source: row.target for row in plan.collect()} == pytest.approx({"B": 20, "a": 365, "é": 520, None: 1095})
+    assert targets(plan) == pytest.approx({"B": 20, "a": 365, "é": 520, None: 1095})
 
 
 @pytest.mark.parametrize("level_bits", [12, 3])
 def test_thresholds_take_what_sorting_would_and_mixes_are_nested(spark, monkeypatch, level_bits):
     monkeypatch.setattr(mixing, "LEVEL_BITS", level_bits)
-    chance = Random(0)
-    rows = [(n, "w " * chance.randrange(1, 40), chance.choice(["hot", "hot", "hot", "a", "b", None])) for n in range(900)]
+    chance, sources = Random(0), ["hot", "hot", "hot", "a", "b", None]
+    rows = [(n, "w " * chance.randrange(1, 40), chance.choice(sources)) for n in range(900)]
     docs = doc_frame(spark, [*rows, *rows[:50], (None, "x y", "a"), (None, "z", "a")])
     (_, small), (_, large) = mixed(docs, 0.4), mixed(docs, 1.5)
     for found in (small, large):
@@ -64,13 +68,14 @@ def test_the_mix_repeats_whole_rows_with_their_columns(spark):
     ]
     taken = mixing.take_mix(docs, plan)
     assert taken.columns == docs.columns
-    assert Counter((row.doc_id, row.size) for row in taken.collect()) == {(1, "extra"): 2, (3, "extra"): 2, (4, "extra"): 4}
+    copies = Counter((row.doc_id, row.size) for row in taken.collect())
+    assert copies == {(1, "extra"): 2, (3, "extra"): 2, (4, "extra"): 4}
 
 
 def test_sources_without_weight_get_nothing(spark):
     sizes = mixing.measure(doc_frame(spark, [(1, "a b", "in"), (2, "c d", "out"), (3, "e f", "null")]))
     weights = spark.createDataFrame([("in", 1.0), ("null", None), ("absent", 5.0)], "source string, weight double")
-    assert {row.source: row.target for row in mixing.plan_mix(sizes, weights).collect()} == {"in": 2, "out": 0, "null": 0}
+    assert targets(mixing.plan_mix(sizes, weights)) == {"in": 2, "out": 0, "null": 0}
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

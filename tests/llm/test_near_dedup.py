@@ -55,7 +55,8 @@ def test_components_equal_brute_force(spark, block_rows):
 def test_odd_rows_have_their_stated_results(spark):
     chance = Random(1)
     long, eight = prose(chance, 150_000), prose(chance, 8)
-    texts = [None, "", " \t\n", "One two", "one\x0bTWO ", "one two three", "É", "é", "a\xa0b", "a b", "x " * 50, "x " * 5]
+    texts = [None, "", " \t\n", "One two", "one\x0bTWO ", "one two three", "É", "é", "a\xa0b", "a b"]
+    texts += ["x " * 50, "x " * 5]
     texts += [long, long[:-2000], long[:300_000] + prose(chance, 100_000), eight, eight.rpartition(" ")[0]]
     rows = [*enumerate(texts), (None, "one two"), (None, None), (3, "One two"), (-7, "é"), (-7, "a b"), (2**62, "")]
     assert Counter(map(tuple, near_duplicates(text_frame(spark, rows)).collect())) == brute_force(rows)
@@ -85,7 +86,8 @@ def test_the_join_connects_exactly_the_pairs_within_the_distance(spark, index):
         signed.append(changed)
     frame = spark.createDataFrame(list(enumerate(np.array(signed).tolist())), "id bigint, signature array<smallint>")
     close = [(a, b) for a, b in combinations(range(250), 2) if (signed[a] != signed[b]).sum() <= index.max_distance]
-    assert smallest_reachable(range(250), hamming_links(frame, index).collect()) == smallest_reachable(range(250), close)
+    found = hamming_links(frame, index).collect()
+    assert smallest_reachable(range(250), found) == smallest_reachable(range(250), close)
 
 
 def test_a_bucket_of_near_copies_costs_one_comparison_per_member(spark):

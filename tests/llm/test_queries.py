@@ -27,7 +27,9 @@ def docs(medium_dir):
     return {doc["doc_id"]: doc for doc in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()}
 
 
-@pytest.mark.parametrize("job", ["near_duplicate_documents", "near_duplicate_embeddings", "url_verdicts", "nearest_vectors"])
+@pytest.mark.parametrize(
+    "job", ["near_duplicate_documents", "near_duplicate_embeddings", "url_verdicts", "nearest_vectors"]
+)
 def test_jobs_match_their_sql(spark, medium_dir, job):
     found = getattr(queries, job)(spark, medium_dir).toArrow()
     assert_matches_sql(found, getattr(queries_sql, job.upper()), medium_dir, CORPUS_COLUMNS)

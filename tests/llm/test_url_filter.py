@@ -40,7 +40,7 @@ def test_the_trie_equals_trying_every_rule(spark):
     chance = Random(0)
     hosts = [".".join(labels) for n in (1, 2, 3) for labels in product(["a", "b", "ab"], repeat=n)]
     paths = ["", *("/" + "".join(rest) for n in range(4) for rest in product("xy/", repeat=n))]
-    rules = [Rule(chance.choice(["allow", "block"]), chance.choice(hosts[:20]), chance.choice(paths)) for _ in range(150)]
+    rules = [Rule(*map(chance.choice, (["allow", "block"], hosts[:20], paths))) for _ in range(150)]
     for host, path, *found in judged(spark, [f"http://{host}{path}" for host in hosts for path in paths], rules):
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
         best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)

@@ -16,9 +16,9 @@ def vector_frame(spark, rows):
     return with_clashes(spark.createDataFrame(list(rows), "vec_id bigint, embedding array<double>"))
 
 
-def clustered(n_dimensions):
-    chance = np.random.default_rng(n_dimensions)
-    vectors = chance.normal(size=(30, n_dimensions))[chance.integers(-15, 30, 1300).clip(0)]
+def clustered(length):
+    chance = np.random.default_rng(length)
+    vectors = chance.normal(size=(30, length))[chance.integers(-15, 30, 1300).clip(0)]
     vectors += chance.normal(size=vectors.shape) * chance.uniform(0.1, 0.4, (1300, 1))
     vectors[100:140], vectors[140:150] = vectors[0], 3 * vectors[1]
     return vectors
@@ -29,9 +29,9 @@ def search(spark, rows, where="true", **options):
     return sorted(map(tuple, top_k(vectors.where(where), vectors, **options).collect()))
 
 
-@pytest.mark.parametrize(("n_dimensions", "threshold", "slab_rows"), [(70, 0.95, 8192), (40, 0.95, 300), (3, 0.999, 60)])
-def test_links_and_components_equal_all_pairs(spark, n_dimensions, threshold, slab_rows):
-    vectors = clustered(n_dimensions)
+@pytest.mark.parametrize(("length", "threshold", "slab_rows"), [(70, 0.95, 8192), (40, 0.95, 300), (3, 0.999, 60)])
+def test_links_and_components_equal_all_pairs(spark, length, threshold, slab_rows):
+    vectors = clustered(length)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= threshold) & ~np.eye(len(units), dtype=bool)
     component = smallest_reachable(range(len(units)), np.argwhere(linked).tolist())
@@ -53,9 +53,9 @@ def test_odd_vectors_have_their_stated_links(spark):
     assert Counter(map(tuple, found)) == Counter([*((n, 0, n, True) for n in range(len(alone))), *linked])
 
 
-@pytest.mark.parametrize(("n_dimensions", "n_slices", "block_rows"), [(32, 2, 8192), (9, 3, 100), (2, 4, 500)])
-def test_search_equals_all_pairs(spark, n_dimensions, n_slices, block_rows):
-    vectors = clustered(n_dimensions) / (300 if n_dimensions == 2 else 1)
+@pytest.mark.parametrize(("length", "n_slices", "block_rows"), [(32, 2, 8192), (9, 3, 100), (2, 4, 500)])
+def test_search_equals_all_pairs(spark, length, n_slices, block_rows):
+    vectors = clustered(length) / (300 if length == 2 else 1)
     vectors[10] = 0
     whole = np.floor(1024 * vectors).astype(np.int64)
     wanted = []
@@ -68,7 +68,8 @@ def test_search_equals_all_pairs(spark, n_dimensions, n_slices, block_rows):
 
 def test_search_among_few_and_odd_vectors(spark):
     big = 2**30 + 1
-    rows = [*enumerate([*UNUSABLE, [1e30]]), (None, [1.0]), (7, [big / 1024, -1e-9]), (8, [-big / 1024]), (9, []), (9, [])]
+    rows = [*enumerate([*UNUSABLE, [1e30]]), (None, [1.0])]
+    rows += [(7, [big / 1024, -1e-9]), (8, [-big / 1024]), (9, []), (9, [])]
     assert search(spark, rows) == [
         (7, 1, 9, 0),
         (7, 2, 8, -big * big),
