@@ -20,7 +20,11 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # Within this much text, each distinct word goes through the automaton once.
 SHARED_WORDS_BYTES = 8 << 20
 # The steps of a tokenizer file that WordSplitter stands for.
-NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
@@ -95,6 +99,23 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary, splitter: WordSplitter) ->
         yield list_array(tokens, np.append(0, (piece_ends + np.cumsum(is_special))[~is_special]))
 
 
+def _encode_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    splitter = WordSplitter()
+    for batch in batches:
+        for texts in text_slices(batch, SHARED_WORDS_BYTES):
+            yield from _encode(texts, vocabulary, splitter)
+    # Workers outlive their tasks, and Arrow would keep the freed word tables.
+    pa.default_memory_pool().release_unused()
+
+
+def _emit_labels(lists: pa.ListArray, labels: pa.StringArray) -> pa.StringArray:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    found = labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(labels))))
+    known_so_far = bounds_of(found.is_valid().to_numpy(zero_copy_only=False))
+    bounds = known_so_far[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
+    return pc.binary_join(list_array(found.drop_null(), bounds), " ")
+
+
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text, as ``array<int>``. No special tokens are added; those in the text count.
 
@@ -104,10 +125,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitter = WordSplitter()
-        for batch in batches:
-            for texts in text_slices(batch, SHARED_WORDS_BYTES):
-                yield from _encode(texts, vocabulary, splitter)
+        yield from _encode_batches(batches, vocabulary)
 
     return token_ids(text)
 
@@ -117,17 +135,23 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Null and unknown ids are skipped, and a null or empty list gives the empty text.
     """
-    labels = pa.concat_arrays([vocabulary.labels, pa.nulls(1, pa.string())])
-    unknown = len(labels) - 1
+    labels = vocabulary.labels
 
     @F.arrow_udf("string")
     def emitted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for lists in slices_by_size(batch, batch.value_lengths().fill_null(0).to_numpy()):
-                ids = lists.flatten().fill_null(-1).to_numpy()
-                found = labels.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-                known_so_far = bounds_of(found.is_valid().to_numpy(zero_copy_only=False))
-                bounds = known_so_far[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
-                yield pc.binary_join(list_array(found.drop_null(), bounds), " ")
+                yield _emit_labels(lists, labels)
 
     return emitted(token_ids)
+
+
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """``struct<ids, decoded>``: :func:`encode` and then :func:`decode`, in one Python worker instead of two."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encode_batches(batches, vocabulary):
+            yield pa.StructArray.from_arrays([ids, _emit_labels(ids, vocabulary.labels)], ["ids", "decoded"])
+
+    return both(text)

@@ -63,13 +63,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of both results."""
-    vocabulary = bpe.load_vocabulary(tokenizer_path)
-    encoded = read_corpus(spark, data_dir, "documents").select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
+    tokens = bpe.round_trip("text", bpe.load_vocabulary(tokenizer_path)).alias("tokens")
+    encoded = read_corpus(spark, data_dir, "documents").select("doc_id", tokens).select("doc_id", "tokens.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
