@@ -11,7 +11,7 @@ from hopweave.llm import bpe, language, mixing, secret_scan
 from hopweave.llm.near_dedup import drop_near_duplicates
 from hopweave.llm.queries import standard_mix_plan
 from hopweave.llm.tables import CORPUS_COLUMNS, read_corpus
-from hopweave.sources.scratch import ScratchTable
+from hopweave.sources.scratch import kept_tables
 
 DOCUMENT_COLUMNS = list(CORPUS_COLUMNS["documents"])
 
@@ -46,13 +46,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its token ids, their number and a digest of what they decode to."""
-    vocabulary = bpe.load_vocabulary()
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode("text", vocabulary).alias("token_ids"))
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "decoded_sha256": F.sha2(bpe.decode("token_ids", vocabulary), 256),
-        }
+    encoded = docs.select("doc_id", "lang", "source", bpe.round_trip("text", bpe.load_vocabulary()).alias("tokens"))
+    return encoded.selectExpr(
+        "* EXCEPT (tokens)",
+        "tokens.ids AS token_ids",
+        "bigint(size(tokens.ids)) AS n_tokens",
+        "sha2(tokens.decoded, 256) AS decoded_sha256",
     )
 
 
@@ -67,10 +66,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. Each result is stored as Parquet for the next to read."""
-    docs, stored = read_corpus(spark, sf_dir, "documents"), None
+    docs, previous = read_corpus(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        previous, stored = stored, ScratchTable(stage(spark, docs, sf_dir))
-        docs = stored.rows
+        (stored,) = kept_tables(spark, lambda: [stage(spark, docs, sf_dir)])
         if previous:
             previous.discard()
+        docs, previous = stored.rows, stored
     return docs
