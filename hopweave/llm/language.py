@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hopweave.llm.arrays import BYTE_MASKS, SLICE_BYTES, byte_windows, text_slices, utf8_view
 from hopweave.llm.tables import uniform_draw
+from hopweave.sources.scratch import materialize
 
 UNDETERMINED = "und"
 NGRAM_BYTES = (3, 4, 5)
@@ -80,46 +81,45 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], max_docs: int) -> DataFr
 
 
 def train_language_model(
-    docs: DataFrame, max_docs: int = 5000, max_ngrams: int = 100_000, min_relative_rate: float = 0.25
+    docs: DataFrame, max_docs: int = 5000, min_rate: float = 2e-6, min_relative_rate: float = 0.25
 ) -> LanguageModel:
     """Learn filters from the rows of ``(doc_id, text, lang)`` that have a text and a language.
 
     The model is fitted to a repeatable sample of at most ``max_docs`` whole documents per language. An n-gram
-    is typical of a language if its rate there is at least ``min_relative_rate`` of its highest rate anywhere,
-    which keeps quotations and wrong labels out. Each filter holds the ``max_ngrams`` commonest of those.
+    is typical of a language if its rate there is at least ``min_rate``, which bounds how full a filter gets,
+    and at least ``min_relative_rate`` of its highest rate anywhere, which keeps quotations and wrong labels out.
     """
     labelled = docs.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
     sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
     counted = _sample(labelled, sizes, max_docs).mapInArrow(_count_ngrams, "language int, key bigint, n bigint")
-    counts = counted.groupBy("language", "key").agg(F.sum("n").alias("n"))
-    common = counts.selectExpr(
-        "language",
-        "key",
-        "n / sum(n) OVER (PARTITION BY language) AS rate",
-        "row_number() OVER (PARTITION BY language ORDER BY n DESC, key) AS place",
-    ).where(F.col("place") <= max_ngrams)
+    counts = materialize(counted.groupBy("language", "key").agg(F.sum("n").alias("n")))
+    totals = F.broadcast(counts.groupBy("language").agg(F.sum("n").alias("total")))
+    common = counts.join(totals, "language").withColumn("rate", F.expr("n / total")).where(F.col("rate") >= min_rate)
     rated = common.withColumn("relative_rate", F.expr("rate / max(rate) OVER (PARTITION BY key)"))
-    typical = rated.where(F.col("relative_rate") >= min_relative_rate)
+    return LanguageModel(list(sizes), *_filters(rated.where(F.col("relative_rate") >= min_relative_rate), len(sizes)))
 
-    filters = np.zeros(((len(sizes) + 7) // 8, 1 << SLOT_BITS), np.uint8)
-    false_positives = np.zeros(len(sizes))
-    for row in typical.groupBy("language").applyInArrow(_packed_filter, "language int, bits binary").collect():
-        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8))
-        filters[row.language // 8] |= bits << (row.language % 8)
-        false_positives[row.language] = bits.mean() ** N_PROBES
-    return LanguageModel(list(sizes), filters, false_positives)
 
+def _filters(ngrams: DataFrame, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bit-sliced filters that hold the rows ``(language, key)``, and each language's rate of false positives."""
+    probes = ", ".join(f"shiftright(key, {probe * SLOT_BITS}) % {1 << SLOT_BITS}" for probe in range(N_PROBES))
+    slots = ngrams.selectExpr("language", f"explode(array({probes})) AS slot")
+    words = slots.groupBy("language", F.expr("int(slot DIV 64) AS word"))
+    filled = words.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits")).toArrow()
+    packed = np.zeros((n_languages, (1 << SLOT_BITS) // 64), "<i8")
+    packed[filled["language"].to_numpy(), filled["word"].to_numpy()] = filled["bits"].to_numpy()
 
-def _slots(keys: np.ndarray) -> list[np.ndarray]:
-    return [(keys >> probe * SLOT_BITS) & ((1 << SLOT_BITS) - 1) for probe in range(N_PROBES)]
+    filters, false_positives = np.zeros(((n_languages + 7) // 8, 1 << SLOT_BITS), np.uint8), np.zeros(n_languages)
+    for language, own in enumerate(packed):
+        bits = np.unpackbits(own.view(np.uint8), bitorder="little")
+        filters[language // 8] |= bits << (language % 8)
+        false_positives[language] = bits.mean() ** N_PROBES
+    return filters, false_positives
 
 
-def _packed_filter(ngrams: pa.Table) -> pa.Table:
-    bits = np.zeros(1 << SLOT_BITS, bool)
-    bits[np.concatenate(_slots(ngrams["key"].to_numpy()))] = True
-    return pa.table({"language": ngrams["language"][:1], "bits": [np.packbits(bits).tobytes()]})
+def _slots(keys: np.ndarray) -> list[np.ndarray]:
+    return [(keys >> probe * SLOT_BITS) & ((1 << SLOT_BITS) - 1) for probe in range(N_PROBES)]
 
 
 def _shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
@@ -163,7 +163,7 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
     return identify(text)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.2) -> DataFrame:
     """The rows, with all their columns, whose text is in a learned language with at least ``min_score``."""
     guess = identify_language("text", model)
     return docs.where((guess["lang"] != UNDETERMINED) & (guess["score"] >= min_score))
