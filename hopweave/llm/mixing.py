@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.llm.arrays import WORD
 from hopweave.llm.tables import MAX_BROADCAST_ROWS, lookup_side
 from hopweave.operators.iteration import fixpoint
+from hopweave.operators.spans import running_total
 from hopweave.sources.scratch import ScratchTable, materialize
 
 HASH_BITS = 60
@@ -27,13 +28,15 @@ def measure(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def weights_in_turn(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the sources take the weights in turn, in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    in_order = sizes.select("source").distinct().repartitionByRange(F.asc_nulls_last("source"))
+    sharded = materialize(in_order.selectExpr("source", "spark_partition_id() AS shard", "0 AS corpus"))
+    numbered = running_total(sharded, ["corpus"], "shard", "source NULLS LAST", "1L")
     listed = F.lit([float(weight) for weight in weights])
-    return sizes.select("source").distinct().withColumn("weight", listed[place % len(weights)])
+    return numbered.select("source", listed[F.col("before") % len(weights)].alias("weight"))
 
 
 def _targets(sources: DataFrame, scale: float, max_epochs: float) -> DataFrame:
-    """Add ``target`` to ``(source, source_size, weight)``, resharing the excess of capped sources until none is left."""
+    """Add ``target`` to ``(source, source_size, weight)``, resharing what exceeds a cap until nothing does."""
     cap, level, n_capped = F.col("source_size") * float(max_epochs), 0.0, -1
     while True:
         capped = F.col("weight") * level > cap
