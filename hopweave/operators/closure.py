@@ -37,12 +37,13 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     """
     found = Parts()
     table = found.add(ScratchTable(edges.select(*_PAIR).distinct().selectExpr("*", "1L AS hops")))
-    horizon, stride, max_jumps = 1, 0, MAX_JUMPS_PER_EDGE * table.count
+    horizon, stride, max_jumps = 1, 1, MAX_JUMPS_PER_EDGE * table.count
     while table.count:
         known = found.rows()
-        if not stride or table.count <= max_jumps:
-            stride, outermost = horizon, table.rows.where(f"hops = {horizon}")
-            jumps = Fanout(materialize(outermost.selectExpr("expr", "s AS via", "o")), ["via", "expr"])
+        if table.count <= max_jumps:
+            stride = horizon
+        at_stride = (table.rows if stride == horizon else known).where(f"hops = {stride}")
+        jumps = Fanout(at_stride.selectExpr("expr", "s AS via", "o"), ["via", "expr"])
         further = jumps.join(known.where(f"hops > {horizon - stride}").withColumnRenamed("o", "via"))
         nearest = further.groupBy(*_PAIR_KEY).agg(F.expr(f"min(hops) + {stride} AS hops"))
         horizon += stride

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopweave.frames import splittable
 from hopweave.functions.digests import set_digest
-from hopweave.sources.scratch import ScratchTable, materialize
+from hopweave.sources.scratch import materialize
 
 # The product at a hub is cut into tiles of about this many rows of either side.
 TILE_ROWS = 1024
@@ -22,12 +22,13 @@ class Fanout:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._rows, self._keys = rows, list(keys)
-        self._hubs = ScratchTable(self._tile_counts(rows, "n_far").where("n_far > 1"))
+        hubs = self._tile_counts(rows, "n_far").where("n_far > 1")
+        self._hubs = None if hubs.isEmpty() else materialize(hubs)
 
     def join(self, near: DataFrame) -> DataFrame:
         """The inner join of ``near`` with the rows."""
-        rows, keys, hubs = self._rows, self._keys, self._hubs.rows
-        if not self._hubs.count:
+        rows, keys, hubs = self._rows, self._keys, self._hubs
+        if hubs is None:
             return near.join(rows, keys)
         at_hubs = materialize(near.join(hubs, keys, "left_semi"))
         grid = materialize(self._tile_counts(at_hubs, "n_near").join(hubs, keys))
