@@ -12,7 +12,7 @@ from tests.graphs import assert_rows, change, rows_of, triple_rows, walk, write_
 GRAPH = {
     "liesIn": walk(20, 21, 22),
     "defersTo": walk(*range(1, 9), 1),
-    "followedBy": walk(1, 2, 3),
+    "followedBy": walk(1, 2, 3, 4),
     "bornIn": {(1, 20), (2, 21)},
     "notedFor": {(20, 2), (21, 1)},
     "bornOn": {(1, 90)},
