@@ -73,13 +73,43 @@ def _strong_labels(tails: np.ndarray, heads: np.ndarray, n_nodes: int) -> np.nda
     return np.array(label)
 
 
-def local_cycles(edges: pd.DataFrame) -> pd.DataFrame:
-    """The nodes on cycles within one chunk of edges ``(expr, s, o)``, as ``(expr, node, cluster)``."""
+def _numbered_ends(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """The subjects and objects of ``(expr, s, o)`` as numbers from 0, and how many nodes there are."""
     ends = pd.DataFrame({"expr": np.tile(edges["expr"], 2), "node": np.concatenate([edges["s"], edges["o"]])})
     codes = ends.groupby(["expr", "node"], sort=False).ngroup().to_numpy()
-    tails, heads = np.split(codes, 2)
-    label = _strong_labels(tails, heads, codes.max() + 1)
+    return *np.split(codes, 2), codes.max() + 1
+
+
+def local_cycles(edges: pd.DataFrame) -> pd.DataFrame:
+    """The nodes on cycles within one chunk of edges ``(expr, s, o)``, as ``(expr, node, cluster)``."""
+    tails, heads, n_nodes = _numbered_ends(edges)
+    label = _strong_labels(tails, heads, n_nodes)
     inside = edges.assign(label=label[tails])[label[tails] == label[heads]]
     members = inside.drop_duplicates(["label", "s"]).sort_values("s")
     smallest = members.groupby("label")["s"].transform("first")
     return pd.DataFrame({"expr": members["expr"], "node": members["s"], "cluster": smallest})
+
+
+def local_depths(links: pd.DataFrame) -> pd.DataFrame:
+    """``(expr, node, depth, landmarks)`` for the objects of one chunk of acyclic links ``(expr, s, o, bit)``.
+
+    ``depth`` is the longest route into a node. ``landmarks`` unites the bits of all links on any route into it.
+    """
+    tails, heads, n_nodes = _numbered_ends(links)
+    by_tail = np.argsort(tails)
+    ways = list(zip(heads[by_tail].tolist(), links["bit"].to_numpy()[by_tail].tolist()))
+    bounds = [0, *np.cumsum(np.bincount(tails, minlength=n_nodes)).tolist()]
+    unheard = np.bincount(heads, minlength=n_nodes).tolist()
+    depth, landmarks = [0] * n_nodes, [0] * n_nodes
+    ready = [node for node in range(n_nodes) if not unheard[node]]
+    while ready:
+        node = ready.pop()
+        for successor, bit in ways[bounds[node] : bounds[node + 1]]:
+            depth[successor] = max(depth[successor], depth[node] + 1)
+            landmarks[successor] |= landmarks[node] | bit
+            unheard[successor] -= 1
+            if not unheard[successor]:
+                ready.append(successor)
+    entered, rows = np.unique(heads, return_index=True)
+    nodes = links.iloc[rows][["expr", "o"]].rename(columns={"o": "node"})
+    return nodes.assign(depth=np.array(depth)[entered], landmarks=np.array(landmarks)[entered])

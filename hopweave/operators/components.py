@@ -42,7 +42,7 @@ def _contract(pairs: DataFrame, salt: int, chunk_rows: int, n_pairs: int | None)
 
 
 def weak_components(pairs: DataFrame, chunk_rows: int = 2 * CHUNK_EDGES, n_pairs: int | None = None) -> DataFrame:
-    """``(node, component)`` for the ends of ``pairs``, ignoring direction. ``component`` is any one member.
+    """Stored ``(node, component)`` for the ends of ``pairs``, ignoring direction. ``component`` is any one member.
 
     Randomised contraction: each pass replaces neighbourhoods by their roots and connects the roots
     that share a node. The graph shrinks by a constant factor per pass, whatever its diameter.
@@ -60,12 +60,12 @@ def weak_components(pairs: DataFrame, chunk_rows: int = 2 * CHUNK_EDGES, n_pairs
         above = coarse.selectExpr("node AS component", "component AS above")
         return fine.join(above, "component", "left").selectExpr("node", "coalesce(above, component) AS component")
 
-    return reduce(refine, reversed(levels))
+    return materialize(reduce(refine, reversed(levels))) if len(levels) > 1 else levels[0]
 
 
 def connected_groups(pairs: DataFrame, n_pairs: int | None = None) -> DataFrame:
     """``(node, group_id, group_size)``: weak components, each named by its smallest node."""
-    members = materialize(weak_components(pairs, n_pairs=n_pairs))
+    members = weak_components(pairs, n_pairs=n_pairs)
     groups = members.groupBy("component").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))
     return members.join(splittable(groups), "component").select("node", "group_id", "group_size")
 
@@ -156,7 +156,7 @@ def _merge_overlapping(members: DataFrame) -> DataFrame:
     """Make one cluster of the cycles ``(expr, node, cluster)`` that different chunks found through one node."""
     ends = ["to_json(struct(expr, node)) AS s", "to_json(struct(expr, cluster AS node)) AS o"]
     keyed = materialize(members.selectExpr("*", *ends))
-    components = materialize(weak_components(keyed).withColumnRenamed("node", "s"))
+    components = weak_components(keyed).withColumnRenamed("node", "s")
     labelled = keyed.select("expr", "node", "s").distinct().join(components, "s")
     names = labelled.groupBy("component").agg(F.expr("min(node) AS cluster"))
     return materialize(labelled.join(splittable(names), "component").select("expr", "node", "cluster"))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.frames import first_rows
+from hopweave.functions.pieces import bounded_chunks, local_depths
+from hopweave.operators.components import CHUNK_EDGES
 from hopweave.operators.condensation import CondensedGraph
 from hopweave.operators.forest import ancestor_rungs, fold_upwards, tree_sums
 from hopweave.operators.iteration import fixpoint
@@ -33,24 +35,39 @@ _OWNER = ["expr", "node", "place", "cluster_size", "bound"]
 _LABEL = [*_OWNER, "start", "stop"]
 
 
-def _entered_clusters(links: DataFrame, landmark_weight: int) -> DataFrame:
-    """``(expr, node, bit)`` for each cluster with a link into it. ``bit`` is 0 unless it is a landmark."""
+def _landmarks(links: DataFrame, landmark_weight: int) -> DataFrame:
+    """``(expr, node, bit)`` for the heaviest hubs of each relation."""
     ends = links.selectExpr("expr", "stack(2, s, s_size, 1, 0, o, o_size, 0, 1) AS (node, size, leaves, enters)")
-    entered = ends.groupBy(*_NODE).agg(
-        F.expr("sum(enters) AS n_in"), F.expr("double(max(size)) * sum(enters) * sum(leaves) AS weight")
-    )
-    heaviest = first_rows(entered.where(f"weight >= {landmark_weight}"), MAX_LANDMARKS, "expr", "weight DESC, node")
-    bits = heaviest.selectExpr(*_NODE, f"shiftleft(1L, {MAX_LANDMARKS} - place) AS bit")
-    return materialize(entered.where("n_in > 0").join(bits, _NODE, "left").selectExpr(*_NODE, "nvl(bit, 0L) AS bit"))
+    weighed = ends.groupBy(*_NODE).agg(F.expr("double(max(size)) * sum(enters) * sum(leaves) AS weight"))
+    heaviest = first_rows(weighed.where(f"weight >= {landmark_weight}"), MAX_LANDMARKS, "expr", "weight DESC, node")
+    found = ScratchTable(heaviest.selectExpr(*_NODE, f"shiftleft(1L, {MAX_LANDMARKS} - place) AS bit"))
+    # With a limit of 0 the optimizer removes every join with the table.
+    return found.rows if found.count else found.rows.limit(0)
+
+
+def _depths_in_chunks(links: DataFrame, landmarks: DataFrame, chunk_links: int) -> DataFrame:
+    """``(expr, node, depth, landmarks)`` for each entered cluster, as far as single chunks of links show them.
+
+    These are lower bounds for any split of the links, so Spark may spread a large relation over many tasks.
+    """
+
+    def measure(batches):
+        return map(local_depths, bounded_chunks(batches, chunk_links))
+
+    marked = links.join(landmarks.withColumnRenamed("node", "o"), ["o", "expr"], "left")
+    dealt = marked.selectExpr("expr", "s", "o", "nvl(bit, 0L) AS bit").hint("rebalance", "expr")
+    schema = f"expr string, node {dict(links.dtypes)['s']}, depth bigint, landmarks bigint"
+    seen = dealt.sortWithinPartitions("expr", "s", "o").mapInPandas(measure, schema).groupBy(*_NODE)
+    return materialize(seen.agg(F.expr("max(depth) AS depth"), F.expr("bit_or(landmarks) AS landmarks")))
 
 
-def _choose_parents(links: DataFrame, entered: DataFrame) -> DataFrame:
+def _choose_parents(links: DataFrame, state: DataFrame) -> DataFrame:
     """``(expr, node, depth, landmarks, parent)``: the longest route into a cluster, and the landmarks that reach it.
 
-    The parent is its deepest predecessor with the same landmarks, if any. Each pass picks the predecessors
-    that look deepest and then measures whole branches at once, until nothing grows (policy iteration).
+    The parent is its deepest predecessor with the same landmarks, if any. From the lower bounds in ``state``,
+    each pass picks the predecessors that look deepest and then measures whole branches at once, until nothing
+    grows (policy iteration).
     """
-    state = entered.selectExpr(*_NODE, "1L AS depth", "bit AS landmarks")
     while True:
         offers = links.join(state.withColumnRenamed("node", "s"), ["s", "expr"], "left").selectExpr(
             "expr", "o AS node", "s", "nvl(depth, 0) + 1 AS depth", "nvl(landmarks, 0) AS landmarks"
@@ -126,13 +143,16 @@ def _join_adjacent(labels: DataFrame) -> DataFrame:
     return runs.agg(F.expr("min(start) AS start"), F.expr("max(stop) AS stop")).drop("room")
 
 
-def interval_labels(graph: CondensedGraph, landmark_weight: int = LANDMARK_WEIGHT) -> tuple[DataFrame, DataFrame]:
+def interval_labels(
+    graph: CondensedGraph, landmark_weight: int = LANDMARK_WEIGHT, chunk_links: int = CHUNK_EDGES
+) -> tuple[DataFrame, DataFrame]:
     """The tables ``members`` and ``reach`` of a :class:`hopweave.operators.reach_index.ReachIndex`."""
-    entered = _entered_clusters(graph.links, landmark_weight)
-    parents = _choose_parents(graph.links, entered).withColumnRenamed("node", "cluster")
+    landmarks = _landmarks(graph.links, landmark_weight)
+    depths = _depths_in_chunks(graph.links, landmarks, chunk_links)
+    parents = _choose_parents(graph.links, depths).withColumnRenamed("node", "cluster")
     nodes = graph.nodes().join(parents, ["cluster", "expr"], "left").fillna(0, ["depth", "landmarks"])
     nodes = materialize(nodes.selectExpr("* EXCEPT (parent)", "if(node = cluster, parent, cluster) AS above"))
     rungs = ancestor_rungs(nodes.where("above IS NOT NULL"))
     members = _number(nodes, rungs)
-    spans = _first_spans(graph.links, members.where("node = cluster"), entered.where("bit <> 0"), rungs)
+    spans = _first_spans(graph.links, members.where("node = cluster"), landmarks, rungs)
     return members.drop("above", "landmarks"), _join_adjacent(fixpoint(spans, _double))

@@ -186,9 +186,8 @@ class IndexStore:
         """
         finding = partial(self._pending_predicates, triples), partial(self._pending_sequences, triples, preds)
         with scratch_scope(self.spark):
-            self._save_in_groups(*run_together(self.spark, *finding))
-        if self._source and not self._node_table().exists():
-            self._node_table().replace(graph_nodes(triples))
+            waves = run_together(self.spark, *finding)
+            run_together(self.spark, partial(self._save_in_groups, *waves), partial(self._save_nodes, triples))
 
     def update(self, expression: Expression, triples: DataFrame, edited: DataFrame) -> None:
         """Bring one stored index up to date, looking for changed cycles only around the ``edited`` edges."""
@@ -321,6 +320,10 @@ class IndexStore:
             self._catalogue.replace(others.unionByName(entries.withColumns(logged)))
         log.info("Saved %d indexes in %s after %d ms", len(expressions), self.path, milliseconds)
 
+    def _save_nodes(self, triples: DataFrame) -> None:
+        if self._source and not self._node_table().exists():
+            self._node_table().replace(graph_nodes(triples))
+
     def _drop(self, exprs: list[str]) -> None:
         if exprs:
             with self._saving:

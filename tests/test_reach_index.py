@@ -5,7 +5,7 @@ import pytest
 
 from hopweave.operators import reach_index, stars
 from hopweave.operators.condensation import condense
-from hopweave.operators.labels import LANDMARK_WEIGHT, interval_labels
+from hopweave.operators.labels import interval_labels
 from hopweave.operators.reach_index import ReachIndex, build_index
 from hopweave.operators.reduction import edge_roles
 from hopweave.sources.scratch import materialize
@@ -14,6 +14,11 @@ from tests.graphs import RELATIONS, assert_rows, edge_frame, frame, rows_of, wal
 
 CLOSURES = {expr: brute_force.closure(pairs) for expr, pairs in RELATIONS.items()}
 ALL_PAIRS = [(expr, s, o) for expr, pairs in CLOSURES.items() for s, o in pairs]
+LABELLINGS = {
+    "no landmarks": {},
+    "many landmarks": {"landmark_weight": 2},
+    "relations cut into chunks": {"landmark_weight": 2, "chunk_links": 7},
+}
 
 
 @pytest.fixture(scope="module")
@@ -21,9 +26,9 @@ def graph(edges):
     return condense(edges)
 
 
-@pytest.fixture(scope="module", params=[LANDMARK_WEIGHT, 2], ids=["no landmarks", "many landmarks"])
+@pytest.fixture(scope="module", params=LABELLINGS.values(), ids=LABELLINGS)
 def index(request, graph):
-    return ReachIndex(*map(materialize, interval_labels(graph, landmark_weight=request.param)))
+    return ReachIndex(*map(materialize, interval_labels(graph, **request.param)))
 
 
 def test_every_pair_of_the_closure_is_listed_once(index):
