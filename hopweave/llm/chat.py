@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopweave.llm.arrays import bounds_of, list_array, ranges, slices_by_size, string_array, utf8_view
+from hopweave.llm.tables import lookup_side
 
 # A turn is laid out as five segments: turn_start, role, text_start, text, turn_end.
 SEGMENTS_PER_TURN = 5
 TEXT_SEGMENT = 3
 
+_SECTION = ["conv_id", "whole", "section"]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -87,14 +90,24 @@ def _assemble(conversations: pa.ListArray, template: ChatTemplate) -> pa.StructA
     return pa.StructArray.from_arrays([formatted, masks], ["text", "loss_spans"])
 
 
+def _sectioned(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Add ``whole``, whether a turn's conversation fits in one row, and otherwise cut it into ``section``s."""
+    lengths = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.count("*").alias("n_turns"))
+    too_long = lookup_side(lengths.where(F.col("n_turns") > turns_per_row))
+    return turns.join(too_long, F.expr("conv_id <=> long_id"), "left").selectExpr(
+        *turns.columns, "n_turns IS NULL AS whole", f"if(whole, 0, turn DIV {turns_per_row}) AS section"
+    )
+
+
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024) -> DataFrame:
-    """Format ``(conv_id, turn, role, text)`` as ``(conv_id, section, part, text, loss_spans)``.
+    """Format ``(conv_id, turn, role, text)`` as ``(conv_id, whole, section, part, text, loss_spans)``.
 
     ``loss_spans`` are the code point ranges ``[start, end)`` of the texts of the template's ``loss_roles``.
 
-    An ordinary conversation is one row. A longer one is spread over tasks in sections of ``turns_per_row``
-    turn numbers, and a section with more rows than that is cut into parts. Their texts, in the order of
-    ``section`` (null last) and ``part``, make up the whole conversation; no turn is dropped or shortened.
+    A conversation of up to ``turns_per_row`` turns is one row, marked ``whole``, however its turns are numbered.
+    A longer one is spread over tasks in sections of that many turn numbers, and a section with more rows than
+    that is cut into parts. Their texts, in the order of ``section`` (null last) and ``part``, make up the
+    conversation; no turn is dropped or shortened.
 
     Turns are ordered by ``turn`` (null last), then role and text, and a repeated row is a turn of its own.
     A null role or text is empty. Rows with a null ``conv_id`` form one conversation. No rows give no rows.
@@ -106,11 +119,11 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
         sizes = np.diff(text_bounds[bounds_of(conversations.value_lengths().to_numpy())])
         return pa.concat_arrays([_assemble(some, template) for some in slices_by_size(conversations, sizes)])
 
-    sectioned = turns.selectExpr("conv_id", "turn", "role", "text", f"turn DIV {turns_per_row} AS section")
-    in_order = Window.partitionBy("conv_id", "section").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    sectioned = _sectioned(turns.select("conv_id", "turn", "role", "text"), turns_per_row)
+    in_order = Window.partitionBy(*_SECTION).orderBy(F.asc_nulls_last("turn"), "role", "text")
     placed = sectioned.fillna("", ["role", "text"]).withColumn("place", F.row_number().over(in_order) - 1)
     escaped = F.struct("place", *(template.escape(F.col(name)).alias(name) for name in ("role", "text")))
-    parts = placed.groupBy("conv_id", "section", F.expr(f"place DIV {turns_per_row} AS part")).agg(
+    parts = placed.groupBy(*_SECTION, F.expr(f"place DIV {turns_per_row} AS part")).agg(
         F.sort_array(F.collect_list(escaped)).alias("turns")
     )
-    return parts.withColumn("formatted", assemble("turns")).select("conv_id", "section", "part", "formatted.*")
+    return parts.withColumn("formatted", assemble("turns")).select(*_SECTION, "part", "formatted.*")

@@ -44,8 +44,8 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
     """One row of ``AUDIT_SCHEMA`` per conversation of :func:`hopweave.llm.chat.format_chats`.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn. ``loss_chars`` and ``loss_sha256``
-    cover the unescaped text under the mask. SHA-256 is sequential, so the parts of a conversation stream
-    through one task in order, without being held together.
+    cover the unescaped text under the mask. Whole conversations are read where they lie. SHA-256 is sequential,
+    so the parts of a longer one stream through one task in order, without being held together.
     """
 
     def audit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,5 +54,7 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
         while some := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, AUDIT_SCHEMA)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return in_order.mapInArrow(audit, from_arrow_schema(AUDIT_SCHEMA))
+    gathered = formatted.where("NOT whole").repartition("conv_id")
+    in_order = gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    schema = from_arrow_schema(AUDIT_SCHEMA)
+    return in_order.mapInArrow(audit, schema).union(formatted.where("whole").mapInArrow(audit, schema))

@@ -48,6 +48,15 @@ def test_a_huge_conversation_is_cut_into_bounded_rows(spark):
     assert (sum(sizes), max(sizes)) == (5000, 100)
 
 
+def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    short = [(1, turn, "user", text) for turn, text in [(None, "c"), (10**12, "b"), (-5000, "a")]]
+    long = [(None, turn, "user", "d") for turn in range(4)]
+    found = format_chats(turn_frame(spark, short + long), turns_per_row=3).collect()
+    (whole,) = (row for row in found if row.whole)
+    assert [text for _, text in ChatTemplate().parse(whole.text)] == ["a", "b", "c"]
+    assert sorted(row.section for row in found if not row.whole) == [0, 1]
+
+
 def test_no_turns_give_no_rows(spark):
     assert audit_chats(format_chats(turn_frame(spark, []))).collect() == []
 
