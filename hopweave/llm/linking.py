@@ -17,9 +17,13 @@ from hopweave.sources.scratch import ScratchTable, materialize
 LINK_SCHEMA = "s bigint, o bigint"
 # A task reduces the links it has found to a forest whenever it holds this many.
 HELD_LINKS = 500_000
+# A bucket with more blocks than this outside its core looks for a wider core before it is tiled.
+MAX_LOOSE_BLOCKS = 8
 
 LinkMatrix = Callable[[pa.Array, pa.Array], np.ndarray]
 
+_MEMBER = ["bucket", "id", "item", "load", "core", "pivot"]
+
 
 def forest(links: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Reduce ``(2, n)`` arrays of linked ids to batches ``(s, o)`` that connect the same ids with fewer rows."""
@@ -41,14 +45,49 @@ def forest(links: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield reduced(held)
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Hash each group into blocks of load 1, and pair each block outside the core with every block."""
-    sizes = members.groupBy("bucket").agg(
+def _bucket_sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("bucket").agg(
         F.expr("ceil(sum(if(core, 0, load))) AS loose_blocks"),
         F.expr("ceil(sum(if(core, load, 0))) AS core_blocks"),
         F.expr("count(*) AS n_members"),
     )
-    placed = members.join(splittable(sizes.where("loose_blocks > 0 AND n_members > 1")), "bucket").selectExpr(
+
+
+def _judge_by_jury(tile: pa.RecordBatch, link_matrix: LinkMatrix) -> pa.RecordBatch:
+    """Set ``core`` and ``pivot`` of one block by the largest component of the jury, which every tile finds alike."""
+    jury, block = tile.filter(tile["in_jury"]), tile.filter(tile["in_block"])
+    ids, pivot = jury["id"].to_numpy(), tile["pivot"][0].as_py()
+    with_pivot = np.append(jury["id"].filter(jury["core"]).to_numpy(), pivot)
+    rows, columns = np.nonzero(np.triu(link_matrix(jury["item"], jury["item"])))
+    ends = {"s": np.append(ids[rows], with_pivot), "o": np.append(ids[columns], np.full_like(with_pivot, pivot))}
+    roots = local_roots(pd.DataFrame(ends), salt=0)
+    centre = roots["root"].mode().min()
+    central = roots["node"][roots["root"] == centre].to_numpy()
+    core = block["core"].to_numpy(zero_copy_only=False) & (pivot in central)
+    core[~core] = link_matrix(block["item"].filter(~core), jury["item"].filter(np.isin(ids, central))).any(axis=1)
+    kept = {name: block[name] for name in _MEMBER}
+    return pa.record_batch(kept | {"core": core, "pivot": np.full(len(block), centre)})
+
+
+def _widen_cores(members: DataFrame, crowded: DataFrame, link_matrix: LinkMatrix) -> DataFrame:
+    """The members of the ``crowded`` buckets, judged again by a jury: one hashed block of the same bucket."""
+
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_judge_by_jury(tile, link_matrix) for tile in sorted_groups(batches, "tile"))
+
+    sizes = crowded.selectExpr("bucket", "loose_blocks + core_blocks AS n_blocks")
+    placed = members.join(sizes, "bucket").selectExpr("*", "pmod(xxhash64(id, bucket), n_blocks) AS block")
+    copied = placed.selectExpr("*", "explode(if(block = 0, sequence(0L, n_blocks - 1), array(block))) AS other")
+    tiles = copied.selectExpr(
+        *_MEMBER, "block = 0 AS in_jury", "block = other AS in_block", "xxhash64(bucket, other) AS tile"
+    )
+    return materialize(tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(judge, members.schema))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Hash each group into blocks of load 1, and pair each block outside the core with every block."""
+    sizes = _bucket_sizes(members).where("loose_blocks > 0 AND n_members > 1")
+    placed = members.join(splittable(sizes), "bucket").selectExpr(
         "*",
         "if(core, loose_blocks + pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), loose_blocks)) AS block",
         "explode(sequence(0, loose_blocks + if(core, 0, core_blocks) - 1)) AS other",
@@ -72,7 +111,8 @@ def spanning_links(
     of rows that the item takes. ``is_linked`` judges two items, and ``link_matrix`` two columns of them.
 
     Every member is compared with its pivot first. Those that link to it, the core, are connected already,
-    so a bucket of near copies costs linear time. The others meet all members in tiles of two blocks.
+    so a bucket of near copies costs linear time. Where many miss the pivot, be it an outlier or the copies
+    varied, a whole block of members takes its place. The rest meet all members in tiles of two blocks.
     """
 
     def links_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -89,10 +129,16 @@ def spanning_links(
         .withColumn("core", is_linked(F.col("item"), F.col("pivot_item")))
         .drop("pivot_item")
     )
-    tiles = _tiles(judged.selectExpr("explode(buckets) AS bucket", "id", "item", "load", "core"))
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
-    beyond_core = in_order.mapInArrow(lambda batches: forest(links_in(batches)), LINK_SCHEMA)
-    return judged.where("core").selectExpr("id AS s", "pivot AS o").union(beyond_core)
+    members = judged.withColumn("bucket", F.explode("buckets")).select(_MEMBER)
+    within_core = judged.where("core").selectExpr("id AS s", "pivot AS o")
+    crowded = _bucket_sizes(members).where(F.col("loose_blocks") > MAX_LOOSE_BLOCKS)
+    if not crowded.isEmpty():
+        crowded = materialize(crowded)
+        widened = _widen_cores(members, crowded, link_matrix)
+        members = members.join(crowded, "bucket", "left_anti").union(widened)
+        within_core = within_core.union(widened.where("core").select("id", "pivot"))
+    in_order = _tiles(members).repartition("tile").sortWithinPartitions("tile")
+    return within_core.union(in_order.mapInArrow(lambda batches: forest(links_in(batches)), LINK_SCHEMA))
 
 
 def linked_groups(links: DataFrame) -> DataFrame:

@@ -97,6 +97,23 @@ def test_a_bucket_of_near_copies_costs_one_comparison_per_member(spark):
     assert links.count() == 19_999
 
 
+@pytest.mark.parametrize("pivot_item", [-100, 0], ids=["the pivot is an outlier", "the pivot links with a few"])
+def test_a_large_group_that_misses_its_pivot_is_not_compared_pair_by_pair(spark, pivot_item):
+    n, compared = 20_000, spark.sparkContext.accumulator(0)
+
+    def link_matrix(left, right):
+        compared.add(len(left) * len(right))
+        return np.abs(left.to_numpy()[:, None] - right.to_numpy()) < 3
+
+    memberships = materialize(spark.range(n).selectExpr("0L AS bucket", "id", "0L AS pivot"))
+    item = f"CASE WHEN id = 0 THEN {pivot_item} WHEN id % 5000 = 7 THEN 100 ELSE id % 10 END AS item"
+    items = spark.range(n).selectExpr("id", item, "0.01D AS load")
+    links = spanning_links(memberships, items, lambda left, right: F.abs(left - right) < 3, link_matrix).collect()
+    expected = {one: 7 if one % 5000 == 7 else min(one, 1 if pivot_item else 0) for one in range(n)}
+    assert smallest_reachable(range(n), links) == expected
+    assert compared.value < 300 * n
+
+
 def test_signatures_agree_as_often_as_independent_minimum_hashes_would():
     chance = Random(2)
     texts = [text for _ in range(600) for whole in [prose(chance, 204)] for text in (whole, whole.split(" ", 50)[-1])]
