@@ -13,6 +13,8 @@ from hopweave.llm.linking import forest, with_components
 from hopweave.llm.tables import is_finite_vector, uniform_draw
 from hopweave.sources.scratch import ScratchTable, materialize
 
+# Components in a slab of vectors. A task holds two slabs, and a vector is copied once per slab within its reach.
+SLAB_COMPONENTS = 1 << 21
 # Rows and columns of the matrices that a task multiplies at once.
 PANEL_ROWS = 512
 # Axes of the first step; each further step doubles the number accumulated.
@@ -119,6 +121,12 @@ def _compare_tile(tile: pa.RecordBatch, axes: np.ndarray, threshold: float) -> I
     yield {"digest": tile["digest"].filter(n_links > 0), "s": ids[n_links > 0], "n_links": n_links[n_links > 0]}
 
 
+def _slab_rows(distinct: ScratchTable, length: int) -> int:
+    """As many vectors of this length as a slab holds, but few enough to give each core a tile."""
+    fewest_slabs = math.sqrt(2 * distinct.rows.sparkSession.sparkContext.defaultParallelism)
+    return max(min(SLAB_COMPONENTS // max(length, 1), math.ceil(distinct.count / fewest_slabs)), 1)
+
+
 def _tiles(distinct: ScratchTable, axes: np.ndarray, threshold: float, slab_rows: int) -> DataFrame:
     """Cut the first principal axis into slabs of equal size, and send each vector to the slabs within its reach."""
 
@@ -151,12 +159,13 @@ def _tiles(distinct: ScratchTable, axes: np.ndarray, threshold: float, slab_rows
     )
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, slab_rows: int = 8192) -> DataFrame:
+def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, slab_rows: int | None = None) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``(vec_id, embedding)``.
 
     Vectors link if their cosine, in double precision, is at least ``threshold``; no link is missed.
     ``n_links`` counts the other rows linked directly. ``component_id`` is the smallest id that links lead to,
     and that vector is kept. Equal vectors are compared once, and tasks return counts and forests, not pairs.
+    Unless ``slab_rows`` is given, slabs are sized by their bytes, so longer vectors need no more memory.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing, and so
     do vectors of different lengths. Rows that share an id are counted one by one and lie in one component.
@@ -180,8 +189,9 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, slab_
                 absent = pa.nulls(len(found["s"]), pa.int64())
                 yield pa.record_batch([found.get(name, absent) for name in FINDINGS.names], FINDINGS)
 
-    tiles = _tiles(distinct, axes, threshold, slab_rows).repartition("tile").sortWithinPartitions("tile")
-    findings = materialize(tiles.mapInArrow(compare, "s bigint, o bigint, digest bigint, n_links bigint"))
+    tiles = _tiles(distinct, axes, threshold, slab_rows or _slab_rows(distinct, len(axes)))
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
+    findings = materialize(in_order.mapInArrow(compare, "s bigint, o bigint, digest bigint, n_links bigint"))
     counts = findings.where("o IS NULL").groupBy("digest", F.expr("s AS id")).agg(F.expr("sum(n_links) AS n_links"))
     classes = distinct.rows.drop("vector").join(counts, ["digest", "id"], "left")
     members = materialize(
