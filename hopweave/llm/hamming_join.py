@@ -46,8 +46,8 @@ class HammingIndex:
         return [kept for chunk in chunks for kept in combinations(chunk, self.chunk_size - self.chunk_errors)]
 
 
-def _buckets(signed: DataFrame, index: HammingIndex) -> DataFrame:
-    """``(id, bucket)``, a row per signature and probe."""
+def signature_buckets(signed: DataFrame, index: HammingIndex) -> DataFrame:
+    """``(id, bucket)``, a row per signature and probe. Every pair within ``index.max_distance`` shares one."""
     probes = ", ".join(f"array({', '.join(map(str, positions))})" for positions in index.probes())
     symbols = ", ".join(f"signature[positions[{at}]]" for at in range(index.chunk_size - index.chunk_errors))
     probed = signed.selectExpr("id", "signature", f"posexplode(array({probes})) AS (probe, positions)")
@@ -73,7 +73,7 @@ def hamming_links(signed: DataFrame, index: HammingIndex) -> DataFrame:
             close[at : at + 32] = distances <= index.max_distance
         return close
 
-    buckets = _buckets(signed, index)
+    buckets = signature_buckets(signed, index)
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n_members"))
     memberships = buckets.join(lookup_side(shared.where("n_members > 1").drop("n_members")), "bucket")
     items = signed.select("id", F.col("signature").alias("item"), F.lit(1 / index.block_rows).alias("load"))

@@ -53,6 +53,12 @@ def _bucket_sizes(members: DataFrame) -> DataFrame:
     )
 
 
+def _crowded(members: DataFrame) -> DataFrame | None:
+    """The stored sizes of the buckets with too many blocks outside their core, if there are any."""
+    crowded = _bucket_sizes(members).where(F.col("loose_blocks") > MAX_LOOSE_BLOCKS)
+    return None if crowded.isEmpty() else materialize(crowded)
+
+
 def _judge_by_jury(tile: pa.RecordBatch, link_matrix: LinkMatrix) -> pa.RecordBatch:
     """Set ``core`` and ``pivot`` of one block by the largest component of the jury, which every tile finds alike."""
     jury, block = tile.filter(tile["in_jury"]), tile.filter(tile["in_block"])
@@ -101,8 +107,22 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
+def _regrouped(members: DataFrame, finer: DataFrame) -> DataFrame:
+    """The memberships of ``members`` in those ``finer`` buckets that do not lie within one core."""
+    standing = members.groupBy("id", F.col("bucket").alias("coarse")).agg(F.expr("bool_and(core) AS core"))
+    placed = materialize(finer.join(standing, "id").selectExpr("xxhash64(coarse, bucket) AS bucket", "id", "core"))
+    buckets = placed.groupBy("bucket").agg(
+        F.expr("min(id) AS pivot"), F.expr("bool_and(core) OR count(*) = 1 AS settled")
+    )
+    return placed.join(splittable(buckets.where("NOT settled")), "bucket").select("bucket", "id", "pivot")
+
+
 def spanning_links(
-    memberships: DataFrame, items: DataFrame, is_linked: Callable[[Column, Column], Column], link_matrix: LinkMatrix
+    memberships: DataFrame,
+    items: DataFrame,
+    is_linked: Callable[[Column, Column], Column],
+    link_matrix: LinkMatrix,
+    finer: DataFrame | None = None,
 ) -> DataFrame:
     """Links ``(s, o)`` that connect exactly what all linked pairs within the buckets would connect.
 
@@ -113,6 +133,9 @@ def spanning_links(
     Every member is compared with its pivot first. Those that link to it, the core, are connected already,
     so a bucket of near copies costs linear time. Where many miss the pivot, be it an outlier or the copies
     varied, a whole block of members takes its place. The rest meet all members in tiles of two blocks.
+
+    A bucket with no centre at all, such as a long chain of revisions, would need all its tiles. If only the
+    pairs that also share one of the ``finer`` buckets ``(bucket, id)`` have to be judged, it is cut into those.
     """
 
     def links_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -130,15 +153,17 @@ def spanning_links(
         .drop("pivot_item")
     )
     members = judged.withColumn("bucket", F.explode("buckets")).select(_MEMBER)
-    within_core = judged.where("core").selectExpr("id AS s", "pivot AS o")
-    crowded = _bucket_sizes(members).where(F.col("loose_blocks") > MAX_LOOSE_BLOCKS)
-    if not crowded.isEmpty():
-        crowded = materialize(crowded)
+    links = judged.where("core").selectExpr("id AS s", "pivot AS o")
+    if (crowded := _crowded(members)) is not None:
         widened = _widen_cores(members, crowded, link_matrix)
+        links = links.union(widened.where("core").select("id", "pivot"))
+        if finer is not None and (scattered := _crowded(widened)) is not None:
+            regrouped = _regrouped(widened.join(scattered, "bucket", "left_semi"), finer)
+            links = links.union(spanning_links(regrouped, items, is_linked, link_matrix))
+            widened = widened.join(scattered, "bucket", "left_anti")
         members = members.join(crowded, "bucket", "left_anti").union(widened)
-        within_core = within_core.union(widened.where("core").select("id", "pivot"))
     in_order = _tiles(members).repartition("tile").sortWithinPartitions("tile")
-    return within_core.union(in_order.mapInArrow(lambda batches: forest(links_in(batches)), LINK_SCHEMA))
+    return links.union(in_order.mapInArrow(lambda batches: forest(links_in(batches)), LINK_SCHEMA))
 
 
 def linked_groups(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.llm.arrays import list_array, text_slices
-from hopweave.llm.hamming_join import HammingIndex, hamming_links
+from hopweave.llm.hamming_join import HammingIndex, hamming_links, signature_buckets
 from hopweave.llm.linking import linked_groups, spanning_links, with_components
 from hopweave.llm.shingles import overlaps, set_digests, shingle_sets, signatures
 from hopweave.llm.tables import lookup_side
@@ -41,8 +41,8 @@ def _sketches(docs: DataFrame, width: int, length: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, signature array<smallint>")
 
 
-def _confirmed_links(docs: DataFrame, suspects: DataFrame, width: int, percent: int, block_rows: int) -> DataFrame:
-    """Compare the full sets within each group of ``suspects``. Only their texts are shingled a second time."""
+def _confirmed_links(docs: DataFrame, signed: DataFrame, width: int, percent: int, index: HammingIndex) -> DataFrame:
+    """Compare full sets within each group of close ``signed`` rows. Only their texts are shingled a second time."""
 
     @F.arrow_udf("array<bigint>")
     def full_set(texts: pa.Array) -> pa.Array:
@@ -57,10 +57,13 @@ def _confirmed_links(docs: DataFrame, suspects: DataFrame, width: int, percent:
         common, either = overlaps(left, right)
         return 100 * common >= percent * either
 
+    close = linked_groups(hamming_links(signed, index))
+    suspects = materialize(close.selectExpr("group_id AS bucket", "node AS id", "group_id AS pivot"))
     texts = docs.join(lookup_side(suspects.selectExpr("id AS doc_id")), "doc_id", "left_semi").distinct()
     sets = materialize(texts.select(F.col("doc_id").alias("id"), full_set("text").alias("item")))
-    load = F.greatest(F.size("item") / BLOCK_SHINGLES, F.lit(1 / block_rows))
-    return spanning_links(suspects, sets.where("size(item) > 0").withColumn("load", load), is_similar, similar_matrix)
+    load = F.greatest(F.size("item") / BLOCK_SHINGLES, F.lit(1 / index.block_rows))
+    items = sets.where("size(item) > 0").withColumn("load", load)
+    return spanning_links(suspects, items, is_similar, similar_matrix, finer=signature_buckets(signed, index))
 
 
 def near_duplicates(
@@ -90,10 +93,7 @@ def near_duplicates(
     )
     copied = distinct_sets.where("n_copies > 1").select("digest", "id")
     copies = usable.join(copied, "digest").where("doc_id <> id").selectExpr("doc_id AS s", "id AS o")
-
-    close = linked_groups(hamming_links(distinct_sets, index))
-    suspects = materialize(close.selectExpr("group_id AS bucket", "node AS id", "group_id AS pivot"))
-    confirmed = _confirmed_links(docs, suspects, width, min_percent, index.block_rows)
+    confirmed = _confirmed_links(docs, distinct_sets, width, min_percent, index)
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", copies.union(confirmed))
 
 

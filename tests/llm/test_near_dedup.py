@@ -1,12 +1,14 @@
 from collections import Counter
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hopweave.llm import linking
 from hopweave.llm.hamming_join import HammingIndex, hamming_links
 from hopweave.llm.linking import spanning_links
 from hopweave.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -114,6 +116,35 @@ def test_a_large_group_that_misses_its_pivot_is_not_compared_pair_by_pair(spark,
     assert compared.value < 300 * n
 
 
+def test_a_chain_without_a_centre_is_compared_only_within_its_finer_buckets(spark):
+    n, compared = 20_000, spark.sparkContext.accumulator(0)
+
+    def link_matrix(left, right):
+        compared.add(len(left) * len(right))
+        return np.abs(left.to_numpy()[:, None] - right.to_numpy()) < 2
+
+    memberships = materialize(spark.range(n).selectExpr("0L AS bucket", "id", "0L AS pivot"))
+    items = spark.range(n).selectExpr("id", "id + id DIV 5000 AS item", "0.01D AS load")
+    finer = spark.range(n).selectExpr("id", "explode(array(2 * (id DIV 8), 2 * ((id + 4) DIV 8) + 1)) AS bucket")
+    links = spanning_links(memberships, items, lambda left, right: F.abs(left - right) < 2, link_matrix, finer)
+    assert smallest_reachable(range(n), links.collect()) == {one: one - one % 5000 for one in range(n)}
+    assert compared.value < 300 * n
+
+
+def test_a_long_chain_of_revisions_equals_brute_force(spark):
+    chance = Random(3)
+    words = prose(chance, 4000).split()
+    # Excerpts of 104 words link if they start at most 14 words apart, so the chain breaks at every step of 15.
+    starts = np.cumsum(chance.choices([3, 9, 14, 15], [4, 4, 4, 1], k=250)).tolist()
+    chance.shuffle(starts)
+    rows = [(doc_id, " ".join(words[start : start + 104])) for doc_id, start in enumerate(starts)]
+    rows += [(0, rows[100][1] + " more"), (7, rows[200][1] + " more")]
+    with patch.object(linking, "_regrouped", wraps=linking._regrouped) as regrouped:
+        found = near_duplicates(text_frame(spark, rows), index=HammingIndex(block_rows=16))
+    assert regrouped.call_count == 1
+    assert Counter(map(tuple, found.collect())) == brute_force(rows)
+
+
 def test_signatures_agree_as_often_as_independent_minimum_hashes_would():
     chance = Random(2)
     texts = [text for _ in range(600) for whole in [prose(chance, 204)] for text in (whole, whole.split(" ", 50)[-1])]
