@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.llm.arrays import list_view, ranges, sorted_groups
-from hopweave.llm.linking import forest, with_components
+from hopweave.llm.linking import forest, spanning_cells, with_components
 from hopweave.llm.tables import is_finite_vector, uniform_draw
 from hopweave.sources.scratch import ScratchTable, materialize
 
@@ -76,8 +76,8 @@ class _Panel:
             (rotated[:, start:end], np.linalg.norm(rotated[:, end:], axis=1)) for start, end in zip([0, *ends], ends)
         ]
 
-    def links_with(self, other: "_Panel", threshold: float) -> np.ndarray:
-        """The ``(2, n)`` rows whose cosine reaches the threshold.
+    def links_with(self, other: "_Panel", threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows of both panels that may link, and the matrix of those whose cosine reaches the threshold.
 
         After each step, the rest of a product is at most the product of the remaining norms. Rows and
         columns without a pair that could still get there are left out of all further work.
@@ -90,11 +90,10 @@ class _Panel:
             hopeful = reach >= threshold - BOUND_SLACK
             rows, columns = np.flatnonzero(hopeful.any(axis=1)), np.flatnonzero(hopeful.any(axis=0))
             mine, theirs = mine[rows], theirs[columns]
-            products = reach[np.ix_(rows, columns)] - np.outer(left_rest[mine], right_rest[theirs])
+            products = reach[rows].take(columns, axis=1) - np.outer(left_rest[mine], right_rest[theirs])
         left, right = self.vectors[mine], other.vectors[theirs]
         cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-        rows, columns = np.nonzero(cosines >= threshold)
-        return np.stack([self.rows[mine[rows]], other.rows[theirs[columns]]])
+        return self.rows[mine], other.rows[theirs], cosines >= threshold
 
 
 def _compare_tile(tile: pa.RecordBatch, axes: np.ndarray, threshold: float) -> Iterator[dict]:
@@ -111,11 +110,14 @@ def _compare_tile(tile: pa.RecordBatch, axes: np.ndarray, threshold: float) -> I
 
     def counted_links() -> Iterator[np.ndarray]:
         for number, host in enumerate(hosts):
-            for visitor in visitors[number if with_itself else 0 :]:
-                links = host.links_with(visitor, threshold)
-                links = links[:, links[0] < links[1]] if with_itself else links
-                np.add.at(n_links, links.ravel(), n_copies[links[::-1].ravel()])
-                yield ids[links]
+            for visitor in visitors[: number + 1] if with_itself else visitors:
+                mine, theirs, linked = host.links_with(visitor, threshold)
+                if with_itself:
+                    linked &= mine[:, None] > theirs
+                n_links[mine] += np.einsum("ij,j->i", linked, n_copies[theirs])
+                n_links[theirs] += np.einsum("ij,i->j", linked, n_copies[mine])
+                rows, columns = spanning_cells(linked)
+                yield np.stack([ids[mine[rows]], ids[theirs[columns]]])
 
     yield from ({"s": links["s"], "o": links["o"]} for links in forest(counted_links()))
     yield {"digest": tile["digest"].filter(n_links > 0), "s": ids[n_links > 0], "n_links": n_links[n_links > 0]}

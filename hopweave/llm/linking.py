@@ -25,6 +25,23 @@ LinkMatrix = Callable[[pa.Array, pa.Array], np.ndarray]
 _MEMBER = ["bucket", "id", "item", "load", "core", "pivot"]
 
 
+def spanning_cells(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row and a column that connect exactly what the true cells of a matrix connect.
+
+    Rows with the same first column are connected through it, and one of them takes over the cells of all.
+    So a dense matrix gives few pairs, though not each is a true cell itself.
+    """
+    rows = np.flatnonzero(linked.any(axis=1))
+    if not len(rows):
+        return rows, rows
+    first = linked.argmax(axis=1)
+    rows = rows[np.argsort(first[rows], kind="stable")]
+    leaders = np.flatnonzero(np.diff(first[rows], prepend=-1))
+    merged, columns = np.nonzero(np.logical_or.reduceat(linked[rows], leaders))
+    followers = np.delete(rows, leaders)
+    return np.append(followers, rows[leaders[merged]]), np.append(first[followers], columns)
+
+
 def forest(links: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Reduce ``(2, n)`` arrays of linked ids to batches ``(s, o)`` that connect the same ids with fewer rows."""
 
@@ -64,7 +81,7 @@ def _judge_by_jury(tile: pa.RecordBatch, link_matrix: LinkMatrix) -> pa.RecordBa
     jury, block = tile.filter(tile["in_jury"]), tile.filter(tile["in_block"])
     ids, pivot = jury["id"].to_numpy(), tile["pivot"][0].as_py()
     with_pivot = np.append(jury["id"].filter(jury["core"]).to_numpy(), pivot)
-    rows, columns = np.nonzero(np.triu(link_matrix(jury["item"], jury["item"])))
+    rows, columns = spanning_cells(link_matrix(jury["item"], jury["item"]))
     ends = {"s": np.append(ids[rows], with_pivot), "o": np.append(ids[columns], np.full_like(with_pivot, pivot))}
     roots = local_roots(pd.DataFrame(ends), salt=0)
     centre = roots["root"].mode().min()
@@ -142,7 +159,7 @@ def spanning_links(
         for tile in sorted_groups(batches, "tile"):
             if len(tile) > 1:
                 left, right = tile.filter(tile["on_left"]), tile.filter(tile["on_right"])
-                rows, columns = np.nonzero(link_matrix(left["item"], right["item"]))
+                rows, columns = spanning_cells(link_matrix(left["item"], right["item"]))
                 yield np.stack([left["id"].to_numpy()[rows], right["id"].to_numpy()[columns]])
 
     followers = memberships.where("id <> pivot").groupBy("id", "pivot").agg(F.collect_set("bucket").alias("buckets"))

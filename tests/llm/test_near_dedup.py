@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hopweave.llm import linking
 from hopweave.llm.hamming_join import HammingIndex, hamming_links
-from hopweave.llm.linking import spanning_links
+from hopweave.llm.linking import spanning_cells, spanning_links
 from hopweave.llm.near_dedup import drop_near_duplicates, near_duplicates
 from hopweave.llm.shingles import shingle_sets, signatures
 from hopweave.sources.scratch import materialize
@@ -92,6 +92,19 @@ def test_the_join_connects_exactly_the_pairs_within_the_distance(spark, index):
     assert smallest_reachable(range(250), found) == smallest_reachable(range(250), close)
 
 
+@pytest.mark.parametrize("density", [0, 0.002, 0.01, 0.5, 1])
+@pytest.mark.parametrize("shape", [(0, 0), (0, 3), (3, 0), (1, 200), (300, 200)])
+def test_few_cells_connect_what_a_whole_matrix_connects(shape, density):
+    linked = np.random.default_rng(0).random(shape) < density
+
+    def components(rows, columns):
+        return smallest_reachable(range(sum(shape)), zip(rows.tolist(), (columns + shape[0]).tolist()))
+
+    cells = spanning_cells(linked)
+    assert len(cells[0]) <= 5 * sum(shape)
+    assert components(*cells) == components(*np.nonzero(linked))
+
+
 def test_a_bucket_of_near_copies_costs_one_comparison_per_member(spark):
     memberships = materialize(spark.range(20_000).selectExpr("0L AS bucket", "id", "0L AS pivot"))
     items = spark.range(20_000).selectExpr("id", "id % 3 AS item", "0.001D AS load")
