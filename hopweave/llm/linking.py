@@ -124,14 +124,22 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _regrouped(members: DataFrame, finer: DataFrame) -> DataFrame:
-    """The memberships of ``members`` in those ``finer`` buckets that do not lie within one core."""
-    standing = members.groupBy("id", F.col("bucket").alias("coarse")).agg(F.expr("bool_and(core) AS core"))
-    placed = materialize(finer.join(standing, "id").selectExpr("xxhash64(coarse, bucket) AS bucket", "id", "core"))
-    buckets = placed.groupBy("bucket").agg(
-        F.expr("min(id) AS pivot"), F.expr("bool_and(core) OR count(*) = 1 AS settled")
+def regroup(members: DataFrame, finer: DataFrame) -> DataFrame:
+    """New memberships for ``(bucket, id, core)``, if only pairs within a ``finer`` ``(bucket, id)`` must be judged.
+
+    Finer buckets overlap, so a bucket is cut into them only if that leaves fewer pairs to compare.
+    """
+    standing = members.groupBy("id", F.expr("bucket AS coarse")).agg(F.expr("bool_and(core) AS core"))
+    cut = standing.join(finer, "id").selectExpr(*standing.columns, "true AS is_cut", "xxhash64(coarse, bucket) AS part")
+    placed = materialize(cut.union(standing.selectExpr("*", "false", "xxhash64(coarse)")))
+    layout = ["coarse", "is_cut"]
+    parts = placed.groupBy(*layout, "part").agg(
+        F.expr("min(id) AS pivot"), F.expr("count_if(NOT core) * (count(*) - 1D) AS n_pairs")
     )
-    return placed.join(splittable(buckets.where("NOT settled")), "bucket").select("bucket", "id", "pivot")
+    costs = parts.groupBy(*layout).agg(F.expr("sum(n_pairs) AS n_pairs"))
+    cheapest = costs.groupBy("coarse").agg(F.expr("min(struct(n_pairs, is_cut)).is_cut AS is_cut"))
+    chosen = materialize(parts.where("n_pairs > 0").join(splittable(cheapest), layout))
+    return placed.join(chosen, [*layout, "part"]).selectExpr("part AS bucket", "id", "pivot")
 
 
 def spanning_links(
@@ -139,7 +147,7 @@ def spanning_links(
     items: DataFrame,
     is_linked: Callable[[Column, Column], Column],
     link_matrix: LinkMatrix,
-    finer: DataFrame | None = None,
+    refine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links ``(s, o)`` that connect exactly what all linked pairs within the buckets would connect.
 
@@ -151,8 +159,8 @@ def spanning_links(
     so a bucket of near copies costs linear time. Where many miss the pivot, be it an outlier or the copies
     varied, a whole block of members takes its place. The rest meet all members in tiles of two blocks.
 
-    A bucket with no centre at all, such as a long chain of revisions, would need all its tiles. If only the
-    pairs that also share one of the ``finer`` buckets ``(bucket, id)`` have to be judged, it is cut into those.
+    A bucket with no centre at all, such as a long chain of revisions, would need all its tiles. ``refine``
+    gets the members ``(bucket, id, item, core)`` of such buckets, and returns the memberships to judge instead.
     """
 
     def links_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -174,9 +182,9 @@ def spanning_links(
     if (crowded := _crowded(members)) is not None:
         widened = _widen_cores(members, crowded, link_matrix)
         links = links.union(widened.where("core").select("id", "pivot"))
-        if finer is not None and (scattered := _crowded(widened)) is not None:
-            regrouped = _regrouped(widened.join(scattered, "bucket", "left_semi"), finer)
-            links = links.union(spanning_links(regrouped, items, is_linked, link_matrix))
+        if refine and (scattered := _crowded(widened)) is not None:
+            refined = refine(widened.join(scattered, "bucket", "left_semi"))
+            links = links.union(spanning_links(refined, items, is_linked, link_matrix))
             widened = widened.join(scattered, "bucket", "left_anti")
         members = members.join(crowded, "bucket", "left_anti").union(widened)
     in_order = _tiles(members).repartition("tile").sortWithinPartitions("tile")

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.frames import splittable
 from hopweave.llm.arrays import list_array, text_slices
 from hopweave.llm.hamming_join import HammingIndex, hamming_links, signature_buckets
-from hopweave.llm.linking import linked_groups, spanning_links, with_components
+from hopweave.llm.linking import linked_groups, regroup, spanning_links, with_components
 from hopweave.llm.shingles import overlaps, set_digests, shingle_sets, signatures
 from hopweave.llm.tables import lookup_side
 from hopweave.sources.scratch import materialize
@@ -41,6 +42,23 @@ def _sketches(docs: DataFrame, width: int, length: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, signature array<smallint>")
 
 
+def _hopeful(members: DataFrame, percent: int) -> DataFrame:
+    """``(bucket, id, core)`` for the members whose sets could reach ``percent`` with another of their bucket.
+
+    A shingle that only one member holds adds to every union and to no intersection. That rules out the
+    documents that share just a template, without comparing any two of them.
+    """
+    key = ["bucket", "holder"]
+    keyed = members.selectExpr("*", "xxhash64(id, item) AS holder", "bigint(size(item)) AS n_shingles")
+    held = keyed.selectExpr(*key, "explode(item) AS shingle").groupBy("bucket", "shingle")
+    private = held.agg(F.expr("min(holder) AS holder"), F.expr("count(*) AS n_holders")).where("n_holders = 1")
+    counts = private.groupBy(*key).agg(F.expr("count(*) AS n_private"))
+    sized = materialize(keyed.select(*key, "id", "core", "n_shingles").join(counts, key, "left").fillna(0))
+    fewest = sized.groupBy("bucket").agg(F.expr("min(n_private) AS fewest"))
+    within_reach = f"100 * (n_shingles - n_private) >= {percent} * (n_shingles + fewest)"
+    return sized.join(splittable(fewest), "bucket").where(within_reach).select("bucket", "id", "core")
+
+
 def _confirmed_links(docs: DataFrame, signed: DataFrame, width: int, percent: int, index: HammingIndex) -> DataFrame:
     """Compare full sets within each group of close ``signed`` rows. Only their texts are shingled a second time."""
 
@@ -57,13 +75,16 @@ def _confirmed_links(docs: DataFrame, signed: DataFrame, width: int, percent: in
         common, either = overlaps(left, right)
         return 100 * common >= percent * either
 
+    def refine(members: DataFrame) -> DataFrame:
+        return regroup(_hopeful(members, percent), signature_buckets(signed, index))
+
     close = linked_groups(hamming_links(signed, index))
     suspects = materialize(close.selectExpr("group_id AS bucket", "node AS id", "group_id AS pivot"))
     texts = docs.join(lookup_side(suspects.selectExpr("id AS doc_id")), "doc_id", "left_semi").distinct()
     sets = materialize(texts.select(F.col("doc_id").alias("id"), full_set("text").alias("item")))
     load = F.greatest(F.size("item") / BLOCK_SHINGLES, F.lit(1 / index.block_rows))
     items = sets.where("size(item) > 0").withColumn("load", load)
-    return spanning_links(suspects, items, is_similar, similar_matrix, finer=signature_buckets(signed, index))
+    return spanning_links(suspects, items, is_similar, similar_matrix, refine)
 
 
 def near_duplicates(

@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from random import Random
 from unittest.mock import patch
@@ -8,9 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hopweave.llm import linking
+from hopweave.llm import near_dedup
 from hopweave.llm.hamming_join import HammingIndex, hamming_links
-from hopweave.llm.linking import spanning_cells, spanning_links
+from hopweave.llm.linking import regroup, spanning_cells, spanning_links
 from hopweave.llm.near_dedup import drop_near_duplicates, near_duplicates
 from hopweave.llm.shingles import shingle_sets, signatures
 from hopweave.sources.scratch import materialize
@@ -139,11 +140,28 @@ def test_a_chain_without_a_centre_is_compared_only_within_its_finer_buckets(spar
     memberships = materialize(spark.range(n).selectExpr("0L AS bucket", "id", "0L AS pivot"))
     items = spark.range(n).selectExpr("id", "id + id DIV 5000 AS item", "0.01D AS load")
     finer = spark.range(n).selectExpr("id", "explode(array(2 * (id DIV 8), 2 * ((id + 4) DIV 8) + 1)) AS bucket")
-    links = spanning_links(memberships, items, lambda left, right: F.abs(left - right) < 2, link_matrix, finer)
+    refine = partial(regroup, finer=finer)
+    links = spanning_links(memberships, items, lambda left, right: F.abs(left - right) < 2, link_matrix, refine)
     assert smallest_reachable(range(n), links.collect()) == {one: one - one % 5000 for one in range(n)}
     assert compared.value < 300 * n
 
 
+def test_a_bucket_is_cut_only_if_that_leaves_fewer_pairs(spark):
+    members = spark.range(200).selectExpr("id DIV 100 AS bucket", "id", "id >= 180 AS core")
+    overlapping = "array_remove(array(-1L, -2L, -3L, -4L), -1 - id % 4)"
+    finer = members.selectExpr("id", f"explode(if(id < 100, {overlapping}, array(id DIV 10))) AS bucket")
+    expected = [(one, 0 if one < 100 else one - one % 10) for one in range(180)]
+    assert sorted(map(tuple, regroup(members, finer).select("id", "pivot").collect())) == expected
+
+
+def regrouped_ids(spark, rows):
+    """The documents that were left for finer buckets, once the result has been compared with brute force."""
+    with patch.object(near_dedup, "regroup", wraps=regroup) as watched:
+        found = near_duplicates(text_frame(spark, rows), index=HammingIndex(block_rows=16))
+    assert Counter(map(tuple, found.collect())) == brute_force(rows)
+    return {row.id for row in watched.call_args.args[0].collect()}
+
+
 def test_a_long_chain_of_revisions_equals_brute_force(spark):
     chance = Random(3)
     words = prose(chance, 4000).split()
@@ -152,10 +170,16 @@ def test_a_long_chain_of_revisions_equals_brute_force(spark):
     chance.shuffle(starts)
     rows = [(doc_id, " ".join(words[start : start + 104])) for doc_id, start in enumerate(starts)]
     rows += [(0, rows[100][1] + " more"), (7, rows[200][1] + " more")]
-    with patch.object(linking, "_regrouped", wraps=linking._regrouped) as regrouped:
-        found = near_duplicates(text_frame(spark, rows), index=HammingIndex(block_rows=16))
-    assert regrouped.call_count == 1
-    assert Counter(map(tuple, found.collect())) == brute_force(rows)
+    assert len(regrouped_ids(spark, rows)) > 200
+
+
+def test_documents_that_share_only_a_template_are_ruled_out_without_comparing_them(spark):
+    chance = Random(4)
+    template = prose(chance, 94)
+    # Of 90 shared shingles and 15 of their own, two documents reach exactly 75%; with 16 they miss it.
+    texts = [f"{template} {prose(chance, 15 if n in (50, 150) else 16 + n % 5)}" for n in range(220)]
+    rows = [*enumerate(texts), (220, prose(chance, 100))]
+    assert {50, 150} <= (hopeful := regrouped_ids(spark, rows)) and len(hopeful) < 10
 
 
 def test_signatures_agree_as_often_as_independent_minimum_hashes_would():
