@@ -112,7 +112,7 @@ def near_duplicates(
             F.expr("min(doc_id) AS id"), F.expr("any_value(signature) AS signature"), F.expr("count(*) AS n_copies")
         )
     )
-    copied = distinct_sets.where("n_copies > 1").select("digest", "id")
+    copied = lookup_side(distinct_sets.where("n_copies > 1").select("digest", "id"))
     copies = usable.join(copied, "digest").where("doc_id <> id").selectExpr("doc_id AS s", "id AS o")
     confirmed = _confirmed_links(docs, distinct_sets, width, min_percent, index)
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", copies.union(confirmed))
