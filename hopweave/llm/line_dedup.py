@@ -16,8 +16,13 @@ from hopweave.llm.arrays import WORD, bounds_of, hash_spans, ranges, scramble, t
 
 # Units hashed at once. In a monotonous text a window starts at every word, so they far outweigh the text.
 HASHED_UNITS = 16_384
-UNIT_SCHEMA = "doc_id bigint, variant int, digest bigint, check int, first_word int, n_words int, again boolean"
-CUT_TYPE = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
+UNIT_SCHEMA = (
+    "doc_id bigint, variant int, digest bigint, check int, first_word int, n_words int, is_line boolean, again boolean"
+)
+RANGE_COLUMNS = ("removed", "removed_lines", "removed_passages")
+RANGES_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+CUT_TYPE = pa.struct({"text": pa.string()} | dict.fromkeys(RANGE_COLUMNS, RANGES_TYPE))
+CUT_SCHEMA = "text string, " + ", ".join(f"{name} array<struct<start: bigint, end: bigint>>" for name in RANGE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -31,12 +36,12 @@ class Units:
     ``passage_words`` words holds one, and fewer than ``passage_words - window_words + 1`` words of it remain
     at either end. With ``passage_words=None`` only whole lines or paragraphs are hashed.
 
-    Adjacent repeated units are removed if they have ``min_words`` words together. The default spares stock
-    phrases and headings; 1 removes every repeated line.
+    A repeated line is removed if it has ``min_words`` words, alone or with the repeats next to it. The default
+    spares only lone lines of one or two words, which unrelated texts share by chance; 1 removes those too.
     """
 
     paragraphs: bool = False
-    min_words: int = 32
+    min_words: int = 3
     window_words: int = 32
     passage_words: int | None = 50
 
@@ -70,7 +75,7 @@ def _digests(words: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.n
 
 
 def _hash_units(texts: pa.Array, units: Units) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The row of each unit, and its 96-bit digest, its words, and whether its own text has had it before."""
+    """The row of each unit, and its 96-bit digest, its words, its kind, and whether its text has had it before."""
     data, starts, ends, bounds = word_spans(pc.utf8_lower(texts))
     words = hash_spans(data, starts, ends)
     after_breaks, n_breaks = np.unique(np.searchsorted(starts, np.flatnonzero(data == 0x0A)), return_counts=True)
@@ -82,18 +87,22 @@ def _hash_units(texts: pa.Array, units: Units) -> tuple[np.ndarray, dict[str, np
 
     batches = (slice(at, at + HASHED_UNITS) for at in range(0, len(firsts) + 1, HASHED_UNITS))
     digests, checks = np.hstack([_digests(words, firsts[batch], lengths[batch]) for batch in batches])
+    # A line as long as a window must not pass for an earlier occurrence of the window that starts with it.
+    is_line = order < len(cuts) - 1
+    digests = np.where(is_line, ~digests, digests)
     rows = np.searchsorted(bounds, firsts, "right") - 1
     return rows, {
         "digest": digests,
         "check": (checks >> 32).astype(np.int32),
         "first_word": (firsts - bounds[rows]).astype(np.int32),
         "n_words": lengths.astype(np.int32),
+        "is_line": is_line,
         "again": pd.Index(digests + rows).duplicated(),
     }
 
 
-def _cut(text: str, repeats: list[dict], min_words: int) -> dict:
-    """Merge the sorted word ranges of repeated units, and cut those that are long enough out of the text."""
+def _runs(repeats: Iterable[dict]) -> list[list[int]]:
+    """The word ranges that sorted units cover, with those that touch or overlap merged."""
     runs = []
     for repeat in repeats:
         first, last = repeat["first_word"], repeat["first_word"] + repeat["n_words"]
@@ -101,21 +110,45 @@ def _cut(text: str, repeats: list[dict], min_words: int) -> dict:
             runs[-1][1] = max(runs[-1][1], last)
         else:
             runs.append([first, last])
-    runs = [(first, last) for first, last in runs if last - first >= min_words]
-    if not runs:
-        return {"text": None, "removed": []}
+    return runs
+
+
+def _cut(text: str, repeats: list[dict], min_words: int) -> dict:
+    """Cut sorted repeated units out of the text, and tell the whole lines among the cuts from the rest."""
+    runs = _runs(repeats)
+    spared = {word for first, last in runs if last - first < min_words for word in range(first, last)}
+    cuts, lines = (
+        [edge for run in some if run[0] not in spared for edge in run]
+        for some in (runs, _runs(repeat for repeat in repeats if repeat["is_line"]))
+    )
+    if not cuts:
+        return {"text": None} | dict.fromkeys(RANGE_COLUMNS, [])
     starts = [*(word.start() for word in re.finditer(WORD, text)), len(text)]
-    removed = [(starts[first], starts[last]) for first, last in runs]
-    edges = [0, *(edge for span in removed for edge in span), len(text)]
-    return {"text": "".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2])), "removed": removed}
+
+    def spans(edges: list[int]) -> list[tuple[int, int]]:
+        return [(starts[first], starts[last]) for first, last in zip(edges[0::2], edges[1::2])]
+
+    kept = [0, *(starts[edge] for edge in cuts), len(text)]
+    return {
+        "text": "".join(text[start:end] for start, end in zip(kept[0::2], kept[1::2])),
+        "removed": spans(cuts),
+        "removed_lines": spans(lines),
+        "removed_passages": spans(sorted(set(cuts) ^ set(lines))),
+    }
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
-    """``(doc_id, text, removed)`` for each row of ``(doc_id, text)``: the text without its repeated passages.
+    """``(doc_id, text, removed)`` of :func:`remove_repeats_by_kind`."""
+    return remove_repeats_by_kind(docs, units).select("doc_id", "text", "removed")
+
+
+def remove_repeats_by_kind(docs: DataFrame, units: Units = Units()) -> DataFrame:
+    """``(doc_id, text, removed, removed_lines, removed_passages)``: each row's text without its repeats.
 
     Occurrences of a unit rank by ``doc_id``, then by position, and all but the first are repeats. ``removed``
     lists the code point ranges ``[start, end)`` of the original text that were cut, each with the white
-    space that followed it.
+    space that followed it. ``removed_lines`` holds the parts of them that are whole repeated lines or
+    paragraphs, and ``removed_passages`` the other parts.
 
     Texts count whole, however long. Null and empty texts, and rows without an id, come back unchanged. Rows
     that share an id tie in rank, so they take nothing from each other. An empty table gives no rows.
@@ -129,7 +162,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
                 yield pa.record_batch({key: batch[key].take(done + rows) for key in ("doc_id", "variant")} | columns)
                 done += len(texts)
 
-    @F.arrow_udf("text string, removed array<struct<start: bigint, end: bigint>>")
+    @F.arrow_udf(CUT_SCHEMA)
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         rows = ((text.as_py(), own.as_py() or []) for text, own in zip(texts, repeats))
         return pa.array([_cut(text, own, units.min_words) for text, own in rows], CUT_TYPE)
@@ -139,8 +172,9 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     owners = occurrences.groupBy("digest", "check").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
     repeated = occurrences.join(splittable(owners.where("n > 1")), ["digest", "check"]).where("doc_id > owner OR again")
     repeats = repeated.groupBy("doc_id", "variant").agg(
-        F.sort_array(F.collect_set(F.struct("first_word", "n_words"))).alias("repeats")
+        F.sort_array(F.collect_set(F.struct("first_word", "n_words", "is_line"))).alias("repeats")
     )
     result = cut(F.when(F.col("repeats").isNotNull(), F.col("text")), "repeats")
     cleaned = rows.join(splittable(repeats), ["doc_id", "variant"], "left").withColumn("cut", result)
-    return cleaned.select("doc_id", F.coalesce("cut.text", "text").alias("text"), "cut.removed")
+    text = F.coalesce("cut.text", "text").alias("text")
+    return cleaned.select("doc_id", text, *(f"cut.{name}" for name in RANGE_COLUMNS))

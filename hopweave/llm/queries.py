@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hopweave.llm import bpe, language, mixing, secret_scan, top_k, url_filter
 from hopweave.llm.embedding_dedup import near_duplicate_vectors
-from hopweave.llm.line_dedup import remove_repeats
+from hopweave.llm.line_dedup import remove_repeats_by_kind
 from hopweave.llm.near_dedup import near_duplicates
 from hopweave.llm.tables import read_corpus
 from hopweave.llm.url_filter import ALLOW, BLOCK, Rule
@@ -74,12 +74,14 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that occur earlier in the corpus, with the ranges that were cut."""
-    return remove_repeats(read_corpus(spark, data_dir, "documents")).selectExpr(
+    """Every document without the lines and passages that occur earlier in the corpus, with the ranges cut."""
+    return remove_repeats_by_kind(read_corpus(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "size(removed) > 0 AS has_repeats",
         "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars",
         "removed",
+        "removed_lines",
+        "removed_passages",
         "text",
     )
 

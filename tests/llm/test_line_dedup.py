@@ -4,7 +4,8 @@ from random import Random
 import pytest
 
 from hopweave.llm.line_dedup import Units, remove_repeats
-from tests.llm.corpus import prose, text_frame, words_of
+from hopweave.llm.queries import repeated_passages
+from tests.llm.corpus import DOCUMENTS, prose, text_frame, words_of
 
 
 @pytest.mark.parametrize(("paragraphs", "separator"), [(False, "\n"), (True, "\n \n")])
@@ -56,3 +57,30 @@ def test_a_text_that_repeats_itself_keeps_its_beginning(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(text_frame(spark, [])).collect() == []
+
+
+def run_job(spark, folder, texts):
+    rows = [(doc_id, text, "xx", "s", len(text)) for doc_id, text in enumerate(texts)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
+    return sorted(repeated_passages(spark, str(folder)).collect())
+
+
+def test_the_job_cuts_short_repeated_lines_and_reports_them_apart_from_passages(spark, tmp_path):
+    chance = Random(3)
+    footer, note, passage = prose(chance, 9), prose(chance, 29), prose(chance, 80)
+    a, b, c, d, e = (prose(chance, 12) for _ in range(5))
+    texts = [f"{a}\n{footer}\nThree short words\nYes.\n{b} {passage}", note, note]
+    texts += [f"{footer}\n{c} {passage} {d}\nThree short words", f"{e}\nYes."]
+    found = run_job(spark, tmp_path, texts)
+    assert [row.has_repeats for row in found] == [False, False, True, True, False]
+    assert (found[2].text, found[2].removed_lines, found[2].removed_passages) == ("", [(0, len(note))], [])
+    assert [texts[3][start:end] for start, end in found[3].removed_lines] == [f"{footer}\n", "Three short words"]
+    ((start, end),) = found[3].removed_passages
+    assert texts[3][start:end] in f"{passage} "
+    assert found[3].removed == sorted(found[3].removed_lines + found[3].removed_passages)
+
+
+def test_a_line_as_long_as_a_window_does_not_repeat_itself(spark):
+    chance = Random(4)
+    text = "\n".join(prose(chance, Units().window_words) for _ in range(100))
+    assert remove_repeats(text_frame(spark, [(1, text)])).collect() == [(1, text, [])]
