@@ -3,22 +3,25 @@
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopweave.frames import splittable
 from hopweave.llm.arrays import WORD, bounds_of, hash_spans, ranges, scramble, text_slices, word_spans
+from hopweave.sources.scratch import materialize
 
 # Units hashed at once. In a monotonous text a window starts at every word, so they far outweigh the text.
 HASHED_UNITS = 16_384
 UNIT_SCHEMA = (
     "doc_id bigint, variant int, digest bigint, check int, first_word int, n_words int, is_line boolean, again boolean"
 )
+PROBE_FIELDS = ("first_word", "side", "covered", "digest", "check", "outer")
 RANGE_COLUMNS = ("removed", "removed_lines", "removed_passages")
 RANGES_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 CUT_TYPE = pa.struct({"text": pa.string()} | dict.fromkeys(RANGE_COLUMNS, RANGES_TYPE))
@@ -33,8 +36,9 @@ class Units:
 
     A passage pasted into the middle of a line matches no such unit. So runs of ``window_words`` words are
     units too, starting at places that the words themselves choose (winnowing). Every repeat of
-    ``passage_words`` words holds one, and fewer than ``passage_words - window_words + 1`` words of it remain
-    at either end. With ``passage_words=None`` only whole lines or paragraphs are hashed.
+    ``passage_words`` words holds one. Matched windows are then extended word by word for as long as any
+    earlier occurrence agrees, so such a repeat is removed from end to end. With ``passage_words=None`` only
+    whole lines or paragraphs are hashed.
 
     A repeated line is removed if it has ``min_words`` words, alone or with the repeats next to it. The default
     spares only lone lines of one or two words, which unrelated texts share by chance; 1 removes those too.
@@ -101,6 +105,83 @@ def _hash_units(texts: pa.Array, units: Units) -> tuple[np.ndarray, dict[str, np
     }
 
 
+def _is_later(keys: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Whether each unit starts after the first one listed with its key."""
+    codes, _ = pd.factorize(keys)
+    return firsts > firsts[np.diff(np.maximum.accumulate(codes), prepend=-1) > 0][codes]
+
+
+def _hash_extensions(
+    texts: pa.Array, probes: pa.ListArray, units: Units, outer: bool
+) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
+    """Batches of units as from :func:`_hash_units`: probed windows with one, two, ... more words on one side.
+
+    With ``outer`` these are the extensions that would lengthen a run, and otherwise each text's first
+    occurrence of every extension.
+    """
+    data, starts, ends, bounds = word_spans(pc.utf8_lower(texts))
+    words = hash_spans(data, starts, ends)
+    rows = np.repeat(np.arange(len(probes)), probes.value_lengths().to_numpy())
+    firsts, sides, covered, digests, checks, is_outer = (
+        probes.flatten().field(name).to_numpy(zero_copy_only=False) for name in PROBE_FIELDS
+    )
+    origins, n_words = bounds[rows], np.diff(bounds)[rows]
+    for step in range(1, units.passage_words - units.window_words + 1):
+        places = np.where(sides < 0, -step, units.window_words - 1 + step)
+        added = firsts + places
+        placed = scramble(words.take(origins + added, mode="clip") + places.view(np.uint64)).view(np.int64)
+        digests, checks = digests + placed, checks ^ (placed >> 32).astype(np.int32)
+        live = np.flatnonzero((added >= 0) & (added < n_words) & (step > covered))
+        again = _is_later((digests + rows)[live], firsts[live])
+        wanted = is_outer[live] if outer else ~is_outer[live] & ~again
+        chosen = live[wanted]
+        columns = {
+            "digest": digests[chosen],
+            "check": checks[chosen],
+            "first_word": np.minimum(firsts, added)[chosen].astype(np.int32),
+            "n_words": np.full(len(chosen), units.window_words + step, np.int32),
+            "is_line": np.zeros(len(chosen), bool),
+            "again": again[wanted],
+        }
+        yield rows[chosen], columns
+
+
+def _judged(occurrences: DataFrame, known: DataFrame, how: str) -> DataFrame:
+    """Join occurrences with the units that ``known`` has twice or more; all but the earliest get ``is_repeat``."""
+    owners = known.groupBy("digest", "check").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
+    owned = occurrences.join(splittable(owners.where("n > 1")), ["digest", "check"], how)
+    return owned.selectExpr("* EXCEPT (owner, n, again)", "doc_id > owner OR again AS is_repeat")
+
+
+def _probes(shared: DataFrame, units: Units) -> DataFrame:
+    """All occurrences of the windows whose extension to one ``side`` (-1 or 1) could lengthen a run of repeats.
+
+    A passage has a window within ``passage_words - window_words`` words of either end, so only the ``outer``
+    ones, that near the end of a run, are extended; their other occurrences are there to be compared with.
+    Extensions by up to ``covered`` words would end within the run.
+    """
+    in_order = Window.partitionBy("doc_id", "variant").orderBy("first_word", "n_words")
+    first, last = F.col("first_word"), F.expr("first_word + n_words")
+    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    run_start = F.max(F.when(reached.isNull() | (first > reached), first)).over(in_order)
+    runs = shared.where("is_repeat").withColumn("run_start", run_start)
+    runs = runs.withColumn("run_end", F.max(last).over(Window.partitionBy("doc_id", "variant", "run_start")))
+    window = ["doc_id", "variant", "first_word", "digest", "check"]
+    sides = runs.where("NOT is_line").selectExpr(
+        *window, "stack(2, -1, first_word - run_start, 1, run_end - first_word - n_words) AS (side, covered)"
+    )
+    outer = materialize(sides.where(F.col("covered") < units.passage_words - units.window_words))
+    wanted = outer.groupBy("digest", "check", "side").agg(F.min("covered").alias("covered"))
+    others = shared.select(window).join(splittable(wanted), ["digest", "check"])
+    return outer.withColumn("outer", F.lit(True)).unionByName(others.withColumn("outer", F.lit(False)))
+
+
+def _with_listed(rows: DataFrame, items: DataFrame, *fields: str) -> DataFrame:
+    """Each row with the sorted ``fields`` of its items in the column ``listed``, which is null if it has none."""
+    lists = items.groupBy("doc_id", "variant").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("listed"))
+    return rows.join(splittable(lists), ["doc_id", "variant"], "left")
+
+
 def _runs(repeats: Iterable[dict]) -> list[list[int]]:
     """The word ranges that sorted units cover, with those that touch or overlap merged."""
     runs = []
@@ -154,12 +235,23 @@ def remove_repeats_by_kind(docs: DataFrame, units: Units = Units()) -> DataFrame
     that share an id tie in rank, so they take nothing from each other. An empty table gives no rows.
     """
 
+    def with_ids(batch: pa.RecordBatch, rows: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({key: batch[key].take(rows) for key in ("doc_id", "variant")} | columns)
+
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in text_slices(batch["text"]):
                 rows, columns = _hash_units(texts, units)
-                yield pa.record_batch({key: batch[key].take(done + rows) for key in ("doc_id", "variant")} | columns)
+                yield with_ids(batch, done + rows, columns)
+                done += len(texts)
+
+    def extended(batches: Iterable[pa.RecordBatch], outer: bool) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, (batch.drop_null() for batch in batches)):
+            done = 0
+            for texts in text_slices(batch["text"]):
+                steps = _hash_extensions(texts, batch["listed"].slice(done, len(texts)), units, outer)
+                yield pa.concat_batches([with_ids(batch, done + rows, columns) for rows, columns in steps])
                 done += len(texts)
 
     @F.arrow_udf(CUT_SCHEMA)
@@ -168,13 +260,17 @@ def remove_repeats_by_kind(docs: DataFrame, units: Units = Units()) -> DataFrame
         return pa.array([_cut(text, own, units.min_words) for text, own in rows], CUT_TYPE)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("variant"), "text")
+    listed_text = F.when(F.col("listed").isNotNull(), F.col("text"))
     occurrences = rows.where("doc_id IS NOT NULL").mapInArrow(hashed, UNIT_SCHEMA)
-    owners = occurrences.groupBy("digest", "check").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
-    repeated = occurrences.join(splittable(owners.where("n > 1")), ["digest", "check"]).where("doc_id > owner OR again")
-    repeats = repeated.groupBy("doc_id", "variant").agg(
-        F.sort_array(F.collect_set(F.struct("first_word", "n_words", "is_line"))).alias("repeats")
-    )
-    result = cut(F.when(F.col("repeats").isNotNull(), F.col("text")), "repeats")
-    cleaned = rows.join(splittable(repeats), ["doc_id", "variant"], "left").withColumn("cut", result)
+    shared = materialize(_judged(occurrences, occurrences, "inner"))
+    if units.passage_words:
+        probed = _with_listed(rows, _probes(shared, units), *PROBE_FIELDS)
+        # Rows without probes are dropped in the task. A filter here would cost a second shuffle of the texts.
+        probed = probed.select("doc_id", "variant", listed_text.alias("text"), "listed")
+        outer, known = (probed.mapInArrow(partial(extended, outer=flag), UNIT_SCHEMA) for flag in (True, False))
+        # An extension that repeats within one text only is known once, and must survive the join.
+        shared = shared.unionByName(_judged(outer, known, "left"))
+    marked = _with_listed(rows, shared.where("is_repeat"), "first_word", "n_words", "is_line")
+    cleaned = marked.withColumn("cut", cut(listed_text, "listed"))
     text = F.coalesce("cut.text", "text").alias("text")
     return cleaned.select("doc_id", text, *(f"cut.{name}" for name in RANGE_COLUMNS))

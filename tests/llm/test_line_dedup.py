@@ -84,3 +84,19 @@ def test_a_line_as_long_as_a_window_does_not_repeat_itself(spark):
     chance = Random(4)
     text = "\n".join(prose(chance, Units().window_words) for _ in range(100))
     assert remove_repeats(text_frame(spark, [(1, text)])).collect() == [(1, text, [])]
+
+
+def test_the_job_cuts_pasted_passages_from_end_to_end(spark, tmp_path):
+    chance = Random(5)
+    passages = [prose(chance, 50 + n, "uvwxyz") for n in range(30)]
+    # The earliest occurrence of most windows lacks the ends that the later ones share.
+    middles = [" ".join(words_of(passage)[3:-3]) for passage in passages]
+    own = [(f"{prose(chance, n % 25, 'abcdef')} before{n} ", f"after{n}") for n in range(60)]
+    texts = [f"{before}{passages[n % 30]} {after}" for n, (before, after) in enumerate(own)]
+    twice = prose(chance, 65)
+    found = run_job(spark, tmp_path, [*middles, *texts, f"one {twice} two {twice.upper()} three"])
+    assert [row.text for row in found[60:90]] == [before + after for before, after in own[30:]]
+    assert found[90].text == f"one {twice} two three"
+    assert [row.text for row in found[:30]] == middles
+    for row, (before, after), passage in list(zip(found[30:60], own, passages))[6:]:
+        assert words_of(row.text) == [*words_of(before), *words_of(passage)[:3], *words_of(passage)[-3:], after]
