@@ -25,8 +25,8 @@ from hopweave.llm.arrays import list_array, list_view, ranges
 from hopweave.llm.tables import is_finite_vector
 from hopweave.sources.scratch import ScratchTable, materialize
 
-# Vectors are scored in 64 bits, so their squared norms must stay below this.
-MAX_SQUARED_NORM = 2.0**62
+# If the norms of two vectors multiply to less than this, all their partial scores fit 64 bits.
+SAFE_NORM_PRODUCT = 2.0**62
 # Partial scores that a task holds at once.
 PANEL_CELLS = 1 << 20
 # Each list's head is this many times k; a longer head gives a tighter cutoff.
@@ -37,10 +37,11 @@ Answer = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], dict]
 
 
 def quantize(vector: Column | str, scale: int = 1024) -> Column:
-    """``floor(scale * x)`` for each component; null if any is null or not finite, or scores could pass 64 bits."""
+    """``floor(scale * x)`` for each component; null if any is null or not finite. Fails if one passes 64 bits."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < MAX_SQUARED_NORM
-    return F.when(is_finite_vector(vector) & fits, F.transform(scaled, lambda x: F.floor(x)))
+    whole = F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**63), F.transform(scaled, lambda x: F.floor(x)))
+    too_large = F.raise_error("A quantised component does not fit 64 bits; use a smaller scale.")
+    return F.when(is_finite_vector(vector), whole.otherwise(too_large))
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -51,16 +52,39 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix
 
 
+def _large_scores(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs have norms that do not rule out an overflow, and their scores, summed in unbounded integers."""
+    norms = (np.linalg.norm(side, axis=1) for side in (queries, candidates))
+    large = (np.outer(*norms) >= SAFE_NORM_PRODUCT) & (query_ids[:, None] != ids)
+    scores = np.zeros(large.shape, np.int64)
+    for row in np.flatnonzero(large.any(axis=1)):
+        exact = candidates[large[row]].astype(object) @ queries[row].astype(object)
+        if len(beyond := ids[large[row]][np.abs(exact) >= 2**63]):
+            raise OverflowError(f"The score of query {query_ids[row]} and vector {beyond[0]} does not fit 64 bits.")
+        scores[row, large[row]] = exact
+    return large, scores[large]
+
+
 def _score_lists(
     requests: pa.RecordBatch, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, n_slices: int
 ) -> Iterator[np.ndarray]:
-    """Each slice's partial scores, with a query's own row last. Doubles are used where they are exact."""
+    """Each slice's partial scores, with a query's own row last. Doubles are used where they are exact.
+
+    A partial score can overflow although the sum fits, so very large pairs get an equal share in every list.
+    """
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(candidates).max(initial=0)) * queries.shape[1]
     number = np.float64 if largest < 2.0**53 else np.int64
-    own = np.nonzero(requests["query_id"].to_numpy()[:, None] == ids)
+    query_ids = requests["query_id"].to_numpy()
+    own = np.nonzero(query_ids[:, None] == ids)
+    if may_overflow := largest >= SAFE_NORM_PRODUCT:
+        large, totals = _large_scores(query_ids, queries, ids, candidates)
     for first in range(n_slices):
         left, right = (side[:, first::n_slices].astype(number) for side in (queries, candidates))
         scores = (left @ right.T).astype(np.int64)
+        if may_overflow:
+            scores[large] = -(-totals // n_slices)
         scores[own] = LOWEST
         yield scores
 
@@ -108,6 +132,7 @@ def _resolved(k: int) -> Answer:
         entries, bounds = list_view(requests["entries"])
         rows, columns = np.repeat(np.arange(len(requests)), np.diff(bounds)), np.searchsorted(ids, entries)
         per_query = zip(np.split(columns, bounds[1:-1]), queries)
+        # Phase 1 has shown that every score fits, so a sum that wraps around on the way still ends right.
         scores = np.concatenate([candidates[own] @ query for own, query in per_query])
         best = _first_of_each(rows, scores, columns, k)
         return {"query_id": requests["query_id"].take(rows[best]), "vec_id": entries[best], "score": scores[best]}
@@ -168,7 +193,7 @@ def top_k(
     Both inputs are ``(vec_id, vector)`` with vectors from :func:`quantize`. Ties go to the smaller id, and the
     candidate with the query's own id is left out. Rows with a null id or vector take no part. Rows that share
     an id count once, with the least of their vectors. Missing components count as zero. If either table is
-    empty, so is the result.
+    empty, so is the result. Vectors of any norm take part; a score of magnitude 2**63 or more raises an error.
     """
     asking = ScratchTable(_one_per_id(queries).withColumnRenamed("vec_id", "query_id"))
     # Equal vectors tie for every query, so only the first k of them, and one to replace the query, can be ranked.

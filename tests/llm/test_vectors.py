@@ -68,7 +68,7 @@ def test_search_equals_all_pairs(spark, length, n_slices, block_rows):
 
 def test_search_among_few_and_odd_vectors(spark):
     big = 2**30 + 1
-    rows = [*enumerate([*UNUSABLE, [1e30]]), (None, [1.0])]
+    rows = [*enumerate([*UNUSABLE, [1e30, None]]), (None, [1.0])]
     rows += [(7, [big / 1024, -1e-9]), (8, [-big / 1024]), (9, []), (9, [])]
     assert search(spark, rows) == [
         (7, 1, 9, 0),
@@ -81,5 +81,28 @@ def test_search_among_few_and_odd_vectors(spark):
     assert search(spark, [(1, [1.0])]) == []
 
 
+@pytest.mark.parametrize(
+    "vectors",
+    [
+        [[3e6, 0.0], [1.0, 0.0], [-1.0, 0.5], [0.5, 0.5], [0.0, -5e12]],
+        # The partial scores of the first two pass 64 bits, but cancel.
+        [[2.0**30, 2.0**30], [2.0**30 + 1, -(2.0**30)], [1.0, 0.0], [0.0, 1.0], [-1.0, 0.5]],
+    ],
+)
+def test_long_vectors_are_searched_and_found_while_their_scores_fit(spark, vectors):
+    whole = np.floor(1024 * np.array(vectors)).astype(np.int64).astype(object)
+    wanted = []
+    for query, scores in enumerate(whole @ whole.T):
+        best = sorted((-score, n) for n, score in enumerate(scores) if n != query)[:2]
+        wanted += [(query, rank, n, -score) for rank, (score, n) in enumerate(best, 1)]
+    assert search(spark, enumerate(vectors), k=2) == wanted
+
+
+@pytest.mark.parametrize("vectors", [[[3e6], [3e6]], [[1e30], [1.0]]])
+def test_a_score_beyond_64_bits_is_an_error(spark, vectors):
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        search(spark, enumerate(vectors))
+
+
 def test_empty_tables_give_no_rows(spark):
     assert near_duplicate_vectors(vector_frame(spark, [])).collect() == search(spark, []) == []
