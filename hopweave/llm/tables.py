@@ -11,6 +11,7 @@ CORPUS_COLUMNS = {
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
     "embeddings": {"vec_id": "bigint", "embedding": "array<double>"},
     "pages": {"page_id": "bigint", "url": "string"},
+    "benchmark": {"item_id": "string", "text": "string"},
 }
 # Most rows of a few numbers each that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
