@@ -3,7 +3,8 @@
 They read the columns they name and ignore all others. Row-wise models (language, secrets, tokenizer) are
 column functions; operators that relate rows take and return DataFrames.
 
-Task-side code is sent by value, so executors need NumPy, pandas, Arrow and ``tokenizers``, not this package.
+Task-side code is sent by value, so executors need NumPy, pandas, Arrow and the tokenizer libraries
+(``tokenizers``, ``tiktoken``, ``sentencepiece``), not this package.
 """
 
 import sys

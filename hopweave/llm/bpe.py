@@ -40,7 +40,7 @@ class Vocabulary:
     specials: dict[str, int]
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """How vocabularies write bytes: visible Latin-1 as itself, the others numbered from U+0100."""
     stand_ins = map(chr, range(0x100, 0x200))
     return [chr(byte) if chr(byte).isprintable() and byte != 0x20 else next(stand_ins) for byte in range(256)]
@@ -64,7 +64,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     ):
         raise ValueError("Only lower-case, byte-level BPE with word ends is supported.")
     ids, specials = model["vocab"], {token["content"]: token["id"] for token in added}
-    symbols = [ids[byte + ending] for ending in ("", model["end_of_word_suffix"]) for byte in _byte_characters()]
+    symbols = [ids[byte + ending] for ending in ("", model["end_of_word_suffix"]) for byte in byte_characters()]
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]]
     names = {token: name for name, token in (ids | specials).items()}
     labels = pa.array([names.get(token) for token in range(max(names) + 1)], pa.string())
