@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.llm import bpe, language, mixing, secret_scan, top_k, url_filter
+from hopweave.llm.chat import format_chats
+from hopweave.llm.chat_audit import audit_chats
+from hopweave.llm.decontamination import find_contamination
 from hopweave.llm.embedding_dedup import near_duplicate_vectors
 from hopweave.llm.line_dedup import remove_repeats_by_kind
 from hopweave.llm.near_dedup import near_duplicates
+from hopweave.llm.prefix_trie import PrefixTrie, build_trie, with_end_digests
 from hopweave.llm.tables import read_corpus
+from hopweave.llm.token_alignment import align_tokens, count_links
+from hopweave.llm.tokenizer_pair import load_pair
 from hopweave.llm.url_filter import ALLOW, BLOCK, Rule
 
 # The standard mix: sources in order of name take these weights in turn, and share 150% of the corpus.
@@ -30,6 +36,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_corpus(spark, data_dir, "documents"))
 
 
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and read digests of its turns and of its loss mask back from the output."""
+    return audit_chats(format_chats(read_corpus(spark, data_dir, "conversations")))
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number of secrets by rule, a digest of those spans, and all spans as ``kind:start:end``."""
 
@@ -115,3 +126,36 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_corpus(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", top_k.quantize("embedding").alias("vector"))
     return top_k.top_k(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those within ten-word windows of the benchmark, and the items that they come from."""
+    found = find_contamination(*(read_corpus(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """A row per node, which its depth and its smallest member name."""
+    counts = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return with_end_digests(trie).select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with what branches off it and the words that sharing it saves."""
+    return describe_trie(build_trie(read_corpus(spark, data_dir, "conversations")))
+
+
+def tokenizer_agreement(
+    spark: SparkSession, data_dir: str, byte_bpe_path: str | None = None, piece_model_path: str | None = None
+) -> DataFrame:
+    """Per document: how the tokens of two tokenizers line up, and how usual its links are in the whole corpus."""
+    docs, pair = read_corpus(spark, data_dir, "documents"), load_pair(byte_bpe_path, piece_model_path)
+    aligned = align_tokens(docs, pair, count_links(docs, pair), details=["groups"])
+    return aligned.selectExpr("* EXCEPT (groups)", "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")

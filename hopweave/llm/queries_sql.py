@@ -74,3 +74,84 @@ WITH quantised AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 10
 """
+
+BENCHMARK_OVERLAP = r"""
+WITH texts AS (
+    SELECT false AS is_item, row_number() OVER () AS row_no, doc_id AS id, text FROM documents
+    UNION ALL SELECT true, row_number() OVER (), item_id, text FROM benchmark
+), split AS MATERIALIZED (
+    SELECT is_item, row_no, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words FROM texts
+), placed AS (
+    SELECT is_item, row_no, id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM split
+), ahead AS (
+    SELECT *, list(word) OVER following AS run FROM placed
+    WINDOW following AS (PARTITION BY is_item, row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+), windows AS (
+    SELECT id AS item_id, run FROM ahead WHERE is_item AND len(run) = least(n_words, 10)
+), widths AS (
+    SELECT DISTINCT len(run) AS width FROM windows
+), hits AS (
+    SELECT row_no, item_id::VARCHAR AS item_id, unnest(range(place, place + width)) AS place
+    FROM (SELECT row_no, place, width, run[:width] AS run FROM ahead JOIN widths ON width <= len(run) WHERE NOT is_item)
+    JOIN windows USING (run)
+)
+SELECT id AS doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+    count(place) > 0 AS contaminated
+FROM (SELECT row_no, id, len(words) AS n_words FROM split WHERE NOT is_item) LEFT JOIN hits USING (row_no)
+GROUP BY row_no, id, n_words
+"""
+
+
+def chat_digests_of(source: str) -> str:
+    """The digests of the turns ``(conv_id, turn, role, text)`` that a table or subquery holds."""
+    return rf"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM {source}
+), marked AS (
+    SELECT *, if(role = 'assistant', text, '') AS learned,
+        len(regexp_extract_all(role || chr(10) || text, '<\\*(\|role\|>|\|text\|>|/?s>)|\[\\*/?INST\]')) AS n_escapes
+    FROM turns
+)
+SELECT conv_id, count(*) AS n_turns,
+    sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text)) AS turns_sha256,
+    sum(length(learned))::BIGINT AS loss_chars,
+    sha256(string_agg(learned, '' ORDER BY turn NULLS LAST, role, text)) AS loss_sha256,
+    sum(length('<|role|>' || role || '<|text|>' || text || '</s>') + n_escapes)::BIGINT AS formatted_chars
+FROM marked GROUP BY conv_id
+"""
+
+
+def shared_prefixes_of(source: str) -> str:
+    """The trie of the table ``conversations``, with the turns that a table or subquery gives them."""
+    return rf"""
+WITH said AS (
+    SELECT conv_id, list([role, text] ORDER BY turn NULLS FIRST) AS turns
+    FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM {source}) GROUP BY conv_id
+), visits AS (
+    SELECT conv_id, coalesce(turns, []) AS whole, unnest(range(coalesce(len(turns), 0) + 1)) AS depth
+    FROM (SELECT DISTINCT conv_id FROM conversations) LEFT JOIN said USING (conv_id)
+), nodes AS (
+    SELECT whole[:depth] AS prefix, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+        string_agg(conv_id::VARCHAR, ',' ORDER BY conv_id) FILTER (depth = len(whole)) AS ends
+    FROM visits GROUP BY ALL
+), children AS (
+    SELECT prefix[:depth - 1] AS prefix, count(*) AS n_children FROM nodes WHERE depth > 0 GROUP BY ALL
+), below AS (
+    SELECT prefix[:upper] AS prefix, count_if(n_children IS NULL) AS n_leaves,
+        sum((n_convs - 1) * len(regexp_extract_all(coalesce(prefix[-1][2], ''), '[^\x20\x09-\x0D]+'))) AS saved
+    FROM (SELECT *, unnest(range(depth + 1)) AS upper FROM nodes LEFT JOIN children USING (prefix)) GROUP BY ALL
+)
+SELECT n.conv_id, n.depth, parent.conv_id AS parent_conv_id, n.n_convs, coalesce(n_children, 0) AS n_children,
+    n_leaves::BIGINT AS n_leaves, saved::BIGINT AS saved_tokens, sha256(coalesce(n.ends, '')) AS ends_sha256
+FROM nodes n JOIN below USING (prefix) LEFT JOIN children USING (prefix)
+LEFT JOIN nodes parent ON parent.depth = n.depth - 1 AND parent.prefix = n.prefix[:n.depth - 1]
+"""
+
+
+CHAT_DIGESTS = chat_digests_of("conversations")
+SHARED_PREFIXES = shared_prefixes_of("conversations")

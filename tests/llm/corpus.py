@@ -1,5 +1,6 @@
 """Made-up documents for the tests, and plain-Python versions of what several operators compute."""
 
+import hashlib
 import re
 import string
 from random import Random
@@ -19,6 +20,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def with_clashes(frame):
     """The frame with extra columns whose names operators use themselves."""
     return frame.withColumns({name: F.lit("extra") for name in CLASHING.split() if name not in frame.columns})

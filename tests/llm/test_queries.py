@@ -1,6 +1,5 @@
 """The ready-made jobs on the shared tables, against their SQL or a plain reading in Python."""
 
-import hashlib
 import os
 import re
 import zlib
@@ -12,14 +11,16 @@ from tokenizers import Tokenizer
 
 from hopweave.llm import queries, queries_sql
 from hopweave.llm.bpe import DEFAULT_VOCABULARY
-from hopweave.llm.secret_scan import RULES
 from hopweave.llm.tables import CORPUS_COLUMNS
 from tests.duck import assert_matches_sql
-from tests.llm.corpus import words_of
+from tests.llm.corpus import sha256, words_of
 
-
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
+# For each kind of secret: its pattern, whose last group is the secret, and the fewest characters that count.
+RULES = {
+    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "access": (r"(AKIA[A-Z0-9]+)", 20),
+    "hex": (r"([0-9a-f]+)", 24),
+}
 
 
 @pytest.fixture(scope="module")
@@ -27,9 +28,7 @@ def docs(medium_dir):
     return {doc["doc_id"]: doc for doc in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()}
 
 
-@pytest.mark.parametrize(
-    "job", ["near_duplicate_documents", "near_duplicate_embeddings", "url_verdicts", "nearest_vectors"]
-)
+@pytest.mark.parametrize("job", [name.lower() for name in vars(queries_sql) if re.fullmatch("[A-Z][A-Z_]+", name)])
 def test_jobs_match_their_sql(spark, medium_dir, job):
     found = getattr(queries, job)(spark, medium_dir).toArrow()
     assert_matches_sql(found, getattr(queries_sql, job.upper()), medium_dir, CORPUS_COLUMNS)
