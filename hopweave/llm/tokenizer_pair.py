@@ -17,7 +17,7 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hopweave.llm.arrays import bounds_of, list_array, list_view, string_array, utf8_view
+from hopweave.llm.arrays import bounds_of, list_view, string_array, utf8_view
 from hopweave.llm.bpe import byte_characters
 
 DEFAULT_BYTE_BPE = "byte_bpe_50k.json"
