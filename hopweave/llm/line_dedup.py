@@ -40,12 +40,12 @@ class Units:
     earlier occurrence agrees, so such a repeat is removed from end to end. With ``passage_words=None`` only
     whole lines or paragraphs are hashed.
 
-    A repeated line is removed if it has ``min_words`` words, alone or with the repeats next to it. The default
-    spares only lone lines of one or two words, which unrelated texts share by chance; 1 removes those too.
+    Every repeated line is removed. A higher ``min_words`` spares those with fewer words, counted together with
+    the repeats next to them; mind that a line without spaces is one word, however long.
     """
 
     paragraphs: bool = False
-    min_words: int = 3
+    min_words: int = 1
     window_words: int = 32
     passage_words: int | None = 50
 
@@ -232,7 +232,8 @@ def remove_repeats_by_kind(docs: DataFrame, units: Units = Units()) -> DataFrame
     paragraphs, and ``removed_passages`` the other parts.
 
     Texts count whole, however long. Null and empty texts, and rows without an id, come back unchanged. Rows
-    that share an id tie in rank, so they take nothing from each other. An empty table gives no rows.
+    that share an id tie in rank, so they take nothing from each other. An empty table gives no rows. Other
+    columns are ignored, whatever their names.
     """
 
     def with_ids(batch: pa.RecordBatch, rows: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:

@@ -30,7 +30,7 @@ def test_only_the_earliest_occurrence_of_each_unit_stays(spark, paragraphs, sepa
 def test_passages_within_lines_are_caught_and_other_words_stay(spark):
     chance = Random(1)
     passages = [prose(chance, 50 + n % 3 * 20, "xyz") + " " for n in range(40)]
-    own = [(prose(chance, 30, "abcdef") + " ", prose(chance, 30, "abcdef") + "\nThe end") for _ in range(120)]
+    own = [(prose(chance, 30, "abcdef") + " ", prose(chance, 30, "abcdef") + f"\nEnd {n}") for n in range(120)]
     texts = [before + passages[n % 40].replace(" ", "\n", n // 80) + after for n, (before, after) in enumerate(own)]
     for doc_id, text, removed in remove_repeats(text_frame(spark, enumerate(texts))).collect():
         assert text.startswith(own[doc_id][0]) and own[doc_id][1] in text
@@ -72,7 +72,8 @@ def test_the_job_cuts_short_repeated_lines_and_reports_them_apart_from_passages(
     texts = [f"{a}\n{footer}\nThree short words\nYes.\n{b} {passage}", note, note]
     texts += [f"{footer}\n{c} {passage} {d}\nThree short words", f"{e}\nYes."]
     found = run_job(spark, tmp_path, texts)
-    assert [row.has_repeats for row in found] == [False, False, True, True, False]
+    assert [row.has_repeats for row in found] == [False, False, True, True, True]
+    assert found[4].text == f"{e}\n"
     assert (found[2].text, found[2].removed_lines, found[2].removed_passages) == ("", [(0, len(note))], [])
     assert [texts[3][start:end] for start, end in found[3].removed_lines] == [f"{footer}\n", "Three short words"]
     ((start, end),) = found[3].removed_passages
@@ -100,3 +101,25 @@ def test_the_job_cuts_pasted_passages_from_end_to_end(spark, tmp_path):
     assert [row.text for row in found[:30]] == middles
     for row, (before, after), passage in list(zip(found[30:60], own, passages))[6:]:
         assert words_of(row.text) == [*words_of(before), *words_of(passage)[:3], *words_of(passage)[-3:], after]
+
+
+def test_the_job_equals_brute_force_on_short_unspaced_and_pasted_repeats(spark, tmp_path):
+    chance = Random(6)
+    lines = ["Privacy policy", "Yes.", "".join(chance.choices("天地玄黄宇宙洪荒", k=2000)), prose(chance, 40)]
+    passages = [prose(chance, 50 + 9 * n) for n in range(8)]
+
+    def line(name):
+        return chance.choice([chance.choice(lines), prose(chance, 20), f"<{name} {chance.choice(passages)} {name}>"])
+
+    texts = [*("\n".join(line(f"{n}.{at}") + f"\n#{n}.{at}" for at in range(4)) for n in range(40)), *lines * 3]
+    seen, expected = set(), []
+    for text in texts:
+        words, cut, done = words_of(text), set(), 0
+        units = [("run", at, at + 50) for at in range(len(words) - 49)]
+        units += [("line", done, done := done + len(words_of(one))) for one in text.split("\n")]
+        for kind, first, last in units:
+            cut.update(range(first, last) if (kind, *words[first:last]) in seen else ())
+            seen.add((kind, *words[first:last]))
+        expected.append([word for at, word in enumerate(words) if at not in cut])
+    assert [words_of(row.text) for row in run_job(spark, tmp_path, texts)] == expected
+    assert expected[-8:] == [[]] * 8
