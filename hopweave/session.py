@@ -13,6 +13,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     # Loops run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Every join, sort and aggregate of every task clears a whole page first, and by default a page has up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     # Row counts of scratch tables arrive as listener events, which a full queue would drop.
     "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # Recording the Python call site of every column costs milliseconds per expression.

@@ -16,7 +16,9 @@ def spark():
         "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         # Tests run thousands of tiny jobs, which end before heavy compilation or concurrent collection pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m -XX:MetaspaceSize=400m"
+        ),
         "spark.shuffle.sort.bypassMergeThreshold": "1",
         "spark.ui.showConsoleProgress": "false",
     }
