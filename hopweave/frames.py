@@ -36,6 +36,12 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.coalesce(2**31 - 1)
 
 
+def spread_by(rows: DataFrame, *keys: str, n_keys: int | None = None) -> DataFrame:
+    """Partition by keys that mean much work for few bytes, which adaptive execution would put in one task."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(n_tasks, n_keys or n_tasks), *keys)
+
+
 def first_rows(rows: DataFrame, k: int, group: str, order: str, rank: str = "place") -> DataFrame:
     """The first ``k`` rows of each group, numbered in the column ``rank``. A hot group is never gathered.
 

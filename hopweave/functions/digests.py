@@ -8,3 +8,12 @@ def set_digest(*columns: str) -> Column:
     """The count and a 128-bit hash of a group's distinct rows, whatever their order or partitioning."""
     halves = (f"hex(bit_xor(xxhash64({seed}, {', '.join(columns)}, {seed})))" for seed in (1, 2))
     return F.expr(f"concat_ws('-', count(*), {', '.join(halves)})")
+
+
+def edge_digest() -> Column:
+    """A digest of a relation's edges, from a row ``(node, n_out, ends_digest)`` per node.
+
+    ``ends_digest`` is the exclusive or of ``xxhash64`` over the node's ``n_out`` successors.
+    """
+    halves = (f"hex(bit_xor(if(n_out > 0, xxhash64({seed}, node, n_out, ends_digest), 0)))" for seed in (1, 2))
+    return F.expr(f"concat_ws('-', sum(n_out), {', '.join(halves)})")

@@ -28,6 +28,18 @@ def bounded_chunks(batches: Iterable[pd.DataFrame], n_rows: int) -> Iterator[pd.
         yield pd.concat(held)
 
 
+def weak_labels(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each numbered node, the smallest that the pairs connect it with."""
+    root = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return root
+
+
 def local_roots(pairs: pd.DataFrame, salt: int) -> pd.DataFrame:
     """Give each node of ``pairs`` the connected node with the smallest salted hash, as ``(node, root)``.
 
@@ -35,18 +47,11 @@ def local_roots(pairs: pd.DataFrame, salt: int) -> pd.DataFrame:
     """
     codes, nodes = pd.factorize(np.concatenate([pairs["s"], pairs["o"]]))
     by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(salt)))
-    left, right = np.split(np.argsort(by_hash)[codes], 2)
-    root = np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, above := root[root]):
-            root = above
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
+    root = weak_labels(*np.split(np.argsort(by_hash)[codes], 2), len(nodes))
     return pd.DataFrame({"node": nodes[by_hash], "root": nodes[by_hash[root]]})
 
 
-def _strong_labels(tails: np.ndarray, heads: np.ndarray, n_nodes: int) -> np.ndarray:
+def strong_labels(tails: np.ndarray, heads: np.ndarray, n_nodes: int) -> np.ndarray:
     """One label per node, equal exactly for mutually reachable nodes (Tarjan, 1972)."""
     successors = heads[np.argsort(tails)].tolist()
     end = np.cumsum(np.bincount(tails, minlength=n_nodes)).tolist()
@@ -73,43 +78,87 @@ def _strong_labels(tails: np.ndarray, heads: np.ndarray, n_nodes: int) -> np.nda
     return np.array(label)
 
 
-def _numbered_ends(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """The subjects and objects of ``(expr, s, o)`` as numbers from 0, and how many nodes there are."""
-    ends = pd.DataFrame({"expr": np.tile(edges["expr"], 2), "node": np.concatenate([edges["s"], edges["o"]])})
-    codes = ends.groupby(["expr", "node"], sort=False).ngroup().to_numpy()
-    return *np.split(codes, 2), codes.max() + 1
+def numbered_ends(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
+    """The subjects and objects of ``(expr, s, o)`` as row numbers of the sorted table ``(expr, node)``."""
+    relations, exprs = pd.factorize(edges["expr"].to_numpy(), sort=True)
+    ends, names = pd.factorize(np.concatenate([edges["s"], edges["o"]]), sort=True)
+    codes, both = pd.factorize(np.tile(relations, 2) * len(names) + ends, sort=True)
+    return *np.split(codes, 2), pd.DataFrame({"expr": exprs[both // len(names)], "node": names[both % len(names)]})
+
+
+def least_in_group(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each row, the least value of its group. Groups are numbered below the number of rows."""
+    least = np.full(len(values), values.max())
+    np.minimum.at(least, groups, values)
+    return least[groups]
 
 
 def local_cycles(edges: pd.DataFrame) -> pd.DataFrame:
-    """The nodes on cycles within one chunk of edges ``(expr, s, o)``, as ``(expr, node, cluster)``."""
-    tails, heads, n_nodes = _numbered_ends(edges)
-    label = _strong_labels(tails, heads, n_nodes)
-    inside = edges.assign(label=label[tails])[label[tails] == label[heads]]
-    members = inside.drop_duplicates(["label", "s"]).sort_values("s")
-    smallest = members.groupby("label")["s"].transform("first")
-    return pd.DataFrame({"expr": members["expr"], "node": members["s"], "cluster": smallest})
+    """The nodes on cycles within one chunk of edges ``(expr, s, o)``, as ``(expr, node, cluster, cluster_size)``."""
+    tails, heads, nodes = numbered_ends(edges)
+    cluster = least_in_group(np.arange(len(nodes)), strong_labels(tails, heads, len(nodes)))
+    members = nodes.assign(cluster=nodes["node"].to_numpy()[cluster], cluster_size=np.bincount(cluster)[cluster])
+    return members.iloc[np.unique(tails[cluster[tails] == cluster[heads]])]
+
+
+def in_link_order(tails: np.ndarray, heads: np.ndarray, n_nodes: int) -> list[tuple[int, list[int]]]:
+    """Each subject of some acyclic links with its successors, after all that lead to it (Kahn, 1962)."""
+    successors, n_out = heads[np.argsort(tails)].tolist(), np.bincount(tails, minlength=n_nodes)
+    bounds, n_in = [0, *np.cumsum(n_out).tolist()], np.bincount(heads, minlength=n_nodes)
+    ready, unheard, ordered = np.flatnonzero(n_in == 0).tolist(), n_in.tolist(), []
+    for node in ready:
+        if following := successors[bounds[node] : bounds[node + 1]]:
+            ordered.append((node, following))
+        for successor in following:
+            unheard[successor] -= 1
+            if not unheard[successor]:
+                ready.append(successor)
+    return ordered
+
+
+def longest_routes(ordered: list[tuple[int, list[int]]], steps: np.ndarray) -> np.ndarray:
+    """The longest route into each node along links :func:`in_link_order`, where entering a node adds its step."""
+    depths, steps = [0] * len(steps), steps.tolist()
+    for node, following in ordered:
+        for successor in following:
+            if (depth := depths[node] + steps[successor]) > depths[successor]:
+                depths[successor] = depth
+    return np.array(depths)
 
 
 def local_depths(links: pd.DataFrame) -> pd.DataFrame:
-    """``(expr, node, depth, landmarks)`` for the objects of one chunk of acyclic links ``(expr, s, o, bit)``.
+    """``(expr, node, depth)`` for the objects of one chunk of acyclic links ``(expr, s, o, step)``."""
+    tails, heads, nodes = numbered_ends(links)
+    steps = np.zeros(len(nodes), np.int64)
+    steps[heads] = links["step"]
+    return nodes.assign(depth=longest_routes(in_link_order(tails, heads, len(nodes)), steps)).iloc[np.unique(heads)]
+
+
+def forest_sums(parents: np.ndarray, values: np.ndarray, downwards: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Add to each node's values those of its descendants, or if ``downwards`` of its ancestors; and give its root.
 
-    ``depth`` is the longest route into a node. ``landmarks`` unites the bits of all links on any route into it.
+    A root is its own parent.
     """
-    tails, heads, n_nodes = _numbered_ends(links)
-    by_tail = np.argsort(tails)
-    ways = list(zip(heads[by_tail].tolist(), links["bit"].to_numpy()[by_tail].tolist()))
-    bounds = [0, *np.cumsum(np.bincount(tails, minlength=n_nodes)).tolist()]
-    unheard = np.bincount(heads, minlength=n_nodes).tolist()
-    depth, landmarks = [0] * n_nodes, [0] * n_nodes
-    ready = [node for node in range(n_nodes) if not unheard[node]]
-    while ready:
-        node = ready.pop()
-        for successor, bit in ways[bounds[node] : bounds[node + 1]]:
-            depth[successor] = max(depth[successor], depth[node] + 1)
-            landmarks[successor] |= landmarks[node] | bit
-            unheard[successor] -= 1
-            if not unheard[successor]:
-                ready.append(successor)
-    entered, rows = np.unique(heads, return_index=True)
-    nodes = links.iloc[rows][["expr", "o"]].rename(columns={"o": "node"})
-    return nodes.assign(depth=np.array(depth)[entered], landmarks=np.array(landmarks)[entered])
+    sums, ahead = values.copy(), parents
+    moving = np.flatnonzero(parents != np.arange(len(parents)))
+    while len(moving):
+        if downwards:
+            sums[moving] += sums[ahead[moving]]
+        else:
+            np.add.at(sums, ahead[moving], sums[moving])
+        moving, ahead = moving[np.isin(ahead[moving], moving, kind="table")], ahead[ahead]
+    return sums, ahead
+
+
+def local_sums(rows: pd.DataFrame, columns: list[str], downwards: bool) -> pd.DataFrame:
+    """:func:`forest_sums` for one chunk of rows ``(expr, node, above, ...)``, as ``<column>_within``.
+
+    A node's ``exit`` is its first ancestor without a row in the chunk if it ``leaves``, and otherwise itself.
+    """
+    own, above, nodes = numbered_ends(rows.rename(columns={"node": "s", "above": "o"}))
+    parents, values = np.arange(len(nodes)), np.zeros((len(nodes), len(columns)), np.int64)
+    parents[own], values[own] = above, rows[columns]
+    sums, tops = forest_sums(parents, values, downwards)
+    leaves = ~np.isin(tops[own], own, kind="table")
+    within = {f"{name}_within": sums[own, at] for at, name in enumerate(columns)}
+    return rows.assign(**within, exit=nodes["node"].to_numpy()[np.where(leaves, tops[own], own)], leaves=leaves)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from hopweave.frames import splittable, union_all
 from hopweave.operators.components import cycle_members, weak_components
-from hopweave.operators.condensation import CondensedGraph, distinct_edges
+from hopweave.operators.condensation import distinct_edges
 from hopweave.operators.hubs import Fanout
 from hopweave.operators.paths import as_relation, inverse
-from hopweave.operators.reach_index import ReachIndex, index_of
+from hopweave.operators.reach_index import ReachIndex, build_index
+from hopweave.operators.relays import Relations
 from hopweave.sources.scratch import materialize
 
 TRIPLE = ["sub", "pred", "obj"]
@@ -85,7 +86,7 @@ def closure_delta(old: DataFrame, new: DataFrame) -> DataFrame:
     for end in ("s", "o"):
         edges = edges.join(groups.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
     edges = distinct_edges(edges).rows
-    index = index_of(CondensedGraph(edges, cycle_members(edges)))
+    index = build_index(edges)
 
     def in_one_version(pairs: DataFrame) -> DataFrame:
         other = "if(expr = 'old', 'new', 'old') AS expr"
@@ -100,23 +101,21 @@ def closure_delta(old: DataFrame, new: DataFrame) -> DataFrame:
     return pairs.selectExpr("s", "o", "if(expr = 'new', 'gained', 'lost') AS effect")
 
 
-def recondense(index: ReachIndex, edges: DataFrame, edited: DataFrame) -> CondensedGraph:
-    """Condense the new ``edges``, given the old ``index`` and all edges ``edited`` since, or a superset.
+def affected_nodes(index: ReachIndex, edges: DataFrame, edited: DataFrame | None = None) -> DataFrame:
+    """``(expr, node, piece)``: the nodes to index anew, for ``index`` to match the edges of plain ``Relations``.
 
-    A cycle that appears or breaks passes through an edited edge. Each of its nodes thus lay, in the
-    old graph, both after the object of an edited edge and before the subject of one. The index
-    names those nodes without a search, and all other nodes keep their clusters.
+    These are all members of each connected piece in which a node's successors have changed, or which such a node
+    now leads into, and new subjects, which have no piece. ``edited`` may list edges ``(expr, s, o)`` that include
+    all added and removed ones; then only their subjects are compared.
     """
-    node = ["node", "expr"]
-
-    def at_and_after(view: ReachIndex, end: str) -> DataFrame:
-        nodes = edited.selectExpr("expr", f"{end} AS node").distinct()
-        return nodes.unionByName(view.reached_from_any(nodes))
-
-    doubtful = at_and_after(index, "o").join(at_and_after(index.reversed(), "s"), node, "left_semi")
-    described = index.members.select(*node, "cluster", "cluster_size", "cyclic")
-    settled = materialize(described.join(doubtful, node, "left_anti"))
-    edges = in_doubt = distinct_edges(edges).rows
-    for end in ("s", "o"):
-        in_doubt = in_doubt.join(settled.selectExpr("expr", f"node AS {end}"), [end, "expr"], "left_anti")
-    return CondensedGraph(edges, cycle_members(in_doubt).unionByName(settled.where("cyclic").drop("cyclic")))
+    node, compared, members = ["node", "expr"], ["node", "expr", "n_out", "ends_digest"], index.members
+    if edited is not None:
+        suspects = materialize(edited.select("expr", "s").distinct())
+        members = members.join(suspects.toDF("expr", "node"), node, "left_semi")
+        edges = edges.join(suspects, ["s", "expr"], "left_semi")
+    versions = union_all(side.where("n_out > 0").select(*compared) for side in (members, Relations(edges).nodes()))
+    changed = materialize(versions.groupBy(*compared).count().where("count = 1").select(*node).distinct())
+    entered = edges.withColumnRenamed("s", "node").join(changed, node, "left_semi").selectExpr("o AS node", "expr")
+    pieces = index.members.join(changed.union(entered).distinct(), node).select("piece", "expr").distinct()
+    old = index.members.join(materialize(pieces), ["piece", "expr"]).select(*node, "piece")
+    return old.unionByName(changed, allowMissingColumns=True).groupBy(*node).agg(F.expr("max(piece) AS piece"))

@@ -1,7 +1,7 @@
 """Repetition without an index, for one-off questions and searches from given nodes.
 
-A whole closure is computed by doubling. From given starts, a breadth-first search touches only what
-they reach. Both run to any depth.
+A whole closure is computed by doubling on a skeleton of the graph. From given starts, a breadth-first search
+touches only what they reach. Both run to any depth.
 """
 
 from collections.abc import Callable
@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.frames import splittable
+from hopweave.operators.boundary import IS_LINK, node_degrees
+from hopweave.operators.chunks import deal
+from hopweave.operators.components import contracted, cycles_in
 from hopweave.operators.hubs import Fanout
 from hopweave.operators.iteration import Parts
 from hopweave.operators.paths import as_relation, only_relations, zero_or_one
 from hopweave.sources.scratch import ScratchTable, materialize
 
-# Doubling goes on while the pairs at the greatest known distance are at most this many per edge.
-MAX_JUMPS_PER_EDGE = 4
 # Steps that one job of a search takes before its finds are compared with all earlier ones.
 STEPS_PER_JOB = 5
 # A search that is still running after each of these jobs makes its lanes 8 times longer, so up to 64 nodes.
@@ -26,46 +27,97 @@ LANE_GROWTH = 8
 
 _PAIR = ["expr", "s", "o"]
 _PAIR_KEY = ["s", "o", "expr"]
+_VIA = ["via", "expr"]
+_INTERIOR = "s_inner AND o_inner"
+
+
+def _marked(edges: DataFrame) -> ScratchTable:
+    """Store distinct edges with ``s_inner`` and ``o_inner``: whether that end is neither a source nor a sink.
+
+    The table counts the interior edges, and measures the most edges on one side of an inner node.
+    """
+    inner = splittable(node_degrees(edges).where(IS_LINK).selectExpr("expr", "node", "greatest(n_in, n_out)"))
+    for end in ("s", "o"):
+        edges = edges.join(inner.toDF("expr", end, f"{end}_width"), [end, "expr"], "left")
+    flags = (f"{end}_width IS NOT NULL AS {end}_inner" for end in ("s", "o"))
+    return ScratchTable(edges.selectExpr(*_PAIR, *flags, "greatest(s_width, o_width) AS width"), _INTERIOR, "width")
+
+
+def _cycles_of(marked: ScratchTable) -> ScratchTable:
+    chunks = deal(marked.rows.where(_INTERIOR).select(*_PAIR), marked.count)
+    return ScratchTable(cycles_in(chunks), measuring="cluster_size")
+
+
+def _skeleton_closure(links: ScratchTable) -> DataFrame:
+    """The pairs that the interior ones of some marked links join.
+
+    All pairs up to ``horizon`` hops apart are known. Those exactly that far apart serve as jumps that carry the
+    others further, so the horizon doubles in every pass. A pass writes only its new pairs.
+    """
+    known = newest = links.rows.where(_INTERIOR).selectExpr(*_PAIR, "1L AS hops")
+    horizon, n_jumps, widest = 1, links.count, links.greatest
+    while n_jumps:
+        at_horizon = newest.where(f"hops = {horizon}").selectExpr("expr", "s AS via", "o")
+        jumps = Fanout(at_horizon, _VIA, min(widest, n_jumps))
+        further = jumps.join(known.selectExpr("expr", "s", "o AS via", f"hops + {horizon} AS hops")).drop("via")
+        nearest = known.unionByName(further).groupBy(*_PAIR_KEY).agg(F.expr("min(hops) AS hops"))
+        table = ScratchTable(nearest.where(f"hops > {horizon}"), counting=f"hops = {2 * horizon}")
+        known, newest = known.unionByName(table.rows), table.rows
+        horizon, n_jumps, widest = 2 * horizon, table.count, jumps.widest**2
+    return known.drop("hops")
+
+
+def _close(links: ScratchTable) -> DataFrame:
+    """The closure of marked acyclic links. Sinks and then sources are attached to the skeleton's, in one join each."""
+    exits, entries = (links.rows.where(kind).select(*_PAIR) for kind in ("s_inner AND NOT o_inner", "NOT s_inner"))
+    skeleton = _skeleton_closure(links)
+    leaving = Fanout(exits.withColumnRenamed("s", "via"), _VIA, links.greatest)
+    to_sinks = leaving.join(skeleton.withColumnRenamed("o", "via")).drop("via").unionByName(exits).distinct()
+    onward = skeleton.unionByName(to_sinks)
+    entering = Fanout(entries.withColumnRenamed("o", "via"), _VIA, links.greatest)
+    from_sources = entering.join(onward.withColumnRenamed("s", "via")).drop("via").unionByName(entries).distinct()
+    return onward.unionByName(from_sources)
+
+
+def acyclic_closure(links: DataFrame) -> DataFrame:
+    """:func:`transitive_closure` for distinct ``links`` that are known to form no cycle."""
+    return _close(_marked(links))
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """``p+`` for each relation of ``edges``. A node pairs with itself only on a cycle.
 
-    All pairs up to ``horizon`` hops apart are known. Those exactly ``stride`` apart serve as jumps that
-    carry the outermost pairs further. The stride keeps up with the horizon, and so doubles, unless
-    there are so many jumps that they would find the same pairs over and over. A pass writes only its new pairs.
+    Only the skeleton is iterated over: the graph without its sources and sinks, and with each cycle as one node.
+    Those would multiply the jumps without making any route longer. Cycles get their members back last.
     """
-    found = Parts()
-    table = found.add(ScratchTable(edges.select(*_PAIR).distinct().selectExpr("*", "1L AS hops")))
-    horizon, stride, max_jumps = 1, 1, MAX_JUMPS_PER_EDGE * table.count
-    while table.count:
-        known = found.rows()
-        if table.count <= max_jumps:
-            stride = horizon
-        at_stride = (table.rows if stride == horizon else known).where(f"hops = {stride}")
-        jumps = Fanout(at_stride.selectExpr("expr", "s AS via", "o"), ["via", "expr"])
-        further = jumps.join(known.where(f"hops > {horizon - stride}").withColumnRenamed("o", "via"))
-        nearest = further.groupBy(*_PAIR_KEY).agg(F.expr(f"min(hops) + {stride} AS hops"))
-        horizon += stride
-        table = found.add(ScratchTable(nearest.join(known, _PAIR_KEY, "left_anti"), counting=f"hops = {horizon}"))
-    return found.rows().select(*_PAIR)
-
-
-def _extend_lanes(lanes: DataFrame) -> DataFrame:
-    """Continue each lane for as long as there is only one way on.
-
-    A lane ``(expr, via, lane)`` lists an edge's object and the nodes that must follow it. One step of a
+    marked = _marked(edges.select(*_PAIR).distinct())
+    if not marked.count or not (cycles := _cycles_of(marked)).count:
+        return _close(marked)
+    loops = cycles.rows.where("node = cluster").selectExpr("expr", "node AS s", "node AS o")
+    pairs = acyclic_closure(contracted(marked.rows, cycles.rows)).unionByName(loops)
+    members = Fanout(cycles.rows.drop("cluster_size"), ["cluster", "expr"], cycles.greatest)
+    for end, other in (("s", "o"), ("o", "s")):
+        spelled = members.join(pairs.withColumnRenamed(end, "cluster"), "left")
+        pairs = spelled.selectExpr("expr", f"nvl(node, cluster) AS {end}", other)
+    return pairs.select(*_PAIR)
+
+
+def extend_lanes(lanes: DataFrame, passable: str = "true") -> DataFrame:
+    """Continue each lane for as long as there is only one way on, and that meets the SQL condition ``passable``.
+
+    A lane ``(expr, via, lane, ...)`` lists an edge's object and the nodes that must follow it. One step of a
     search covers a whole lane, so long chains and rings take few steps.
     """
     onward = materialize(
         lanes.groupBy(F.expr("via AS last"), "expr")
-        .agg(F.expr("count(*) AS n_ways"), F.expr("first(lane) AS rest"))
-        .where("n_ways = 1")
+        .agg(F.expr(f"count(*) = 1 AND bool_and({passable}) AS goes_on"), F.expr("first(lane) AS rest"))
+        .where("goes_on")
     )
+    carried = [column for column in lanes.columns if column != "lane"]
     for _ in range(LANE_GROWTH - 1):
         ends = lanes.selectExpr("*", "element_at(lane, -1) AS last")
         lanes = ends.join(onward, ["last", "expr"], "left").selectExpr(
-            "expr", "via", "concat(lane, coalesce(rest, array())) AS lane"
+            *carried, "concat(lane, coalesce(rest, array())) AS lane"
         )
     return lanes
 
@@ -107,7 +159,7 @@ def _search(
         state = fresh.rows.where("open")
         if job in LANE_JOBS:
             moves = only_relations(moves, state)
-            moves = materialize(_extend_lanes(moves.where("size(lane) > 0")).unionByName(moves.where("size(lane) = 0")))
+            moves = materialize(extend_lanes(moves.where("size(lane) > 0")).unionByName(moves.where("size(lane) = 0")))
 
 
 def closure_after(first: DataFrame, edges: DataFrame) -> DataFrame:

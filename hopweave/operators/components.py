@@ -1,65 +1,31 @@
 """Weakly and strongly connected components, for graphs with many small parts and a few giant ones."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.frames import empty_frame, splittable, union_all
-from hopweave.functions.pieces import bounded_chunks, local_cycles, local_roots
+from hopweave.functions.pieces import local_cycles
 from hopweave.operators.boundary import interior_edges
-from hopweave.operators.iteration import fixpoint
+from hopweave.operators.chunks import CHUNK_EDGES, Chunks, contraction_levels, deal
+from hopweave.operators.iteration import Parts
 from hopweave.sources.scratch import ScratchTable, materialize
 
-# A task searches chunks of about this many edges. A larger connected piece is cut into several.
-CHUNK_EDGES = 250_000
-# Small pieces share chunks of about this many edges, to spread the cost of a Python call.
-GROUP_EDGES = 10_000
-
-
-def _contract(pairs: DataFrame, salt: int, chunk_rows: int, n_pairs: int | None) -> DataFrame:
-    """Merge neighbourhoods within tasks: ``(node, root, chosen, is_first)``, a row per node and chunk.
-
-    The result is right for any split of the rows, so Spark may spread a hub over many tasks. The rows
-    are fully sorted, so that a retried task cuts the same chunks.
-    """
-    node_type = dict(pairs.dtypes)["s"]
-
-    def merge(batches):
-        return (local_roots(chunk, salt) for chunk in bounded_chunks(batches, chunk_rows))
-
-    neighbours = pairs.selectExpr("stack(2, s, o, o, s) AS (s, o)").hint("rebalance", "s")
-    if n_pairs is not None:
-        neighbours = neighbours.coalesce(2 * n_pairs // chunk_rows + 1)
-    roots = neighbours.sortWithinPartitions("s", "o").mapInPandas(merge, f"node {node_type}, root {node_type}")
-    return roots.selectExpr(
-        "node",
-        "root",
-        "first(root) OVER (PARTITION BY node ORDER BY root) AS chosen",
-        "row_number() OVER (PARTITION BY node ORDER BY root) = 1 AS is_first",
-    )
+# Edges that a colour crosses in one job.
+HOPS_PER_JOB = 4
+# What contraction within chunks leaves is dealt again if it is at most this share, and otherwise coloured.
+MAX_LEFT_SHARE = 0.75
 
 
 def weak_components(pairs: DataFrame, chunk_rows: int = 2 * CHUNK_EDGES, n_pairs: int | None = None) -> DataFrame:
-    """Stored ``(node, component)`` for the ends of ``pairs``, ignoring direction. ``component`` is any one member.
-
-    Randomised contraction: each pass replaces neighbourhoods by their roots and connects the roots
-    that share a node. The graph shrinks by a constant factor per pass, whatever its diameter.
-    Fuller chunks contract more, so tasks get about a chunk each as soon as the number of pairs is known.
-    """
-    levels = []
-    for salt in count():
-        merged = ScratchTable(_contract(pairs, salt, chunk_rows, n_pairs), counting="root <> chosen")
-        levels.append(merged.rows.where("is_first").selectExpr("node", "chosen AS component"))
-        if not (n_pairs := merged.count):
-            break
-        pairs = merged.rows.where("root <> chosen").selectExpr("root AS s", "chosen AS o").distinct()
+    """Stored ``(node, component)`` for the ends of ``pairs``, ignoring direction. ``component`` is any one member."""
 
     def refine(coarse: DataFrame, fine: DataFrame) -> DataFrame:
         above = coarse.selectExpr("node AS component", "component AS above")
         return fine.join(above, "component", "left").selectExpr("node", "coalesce(above, component) AS component")
 
+    levels = contraction_levels(pairs, chunk_rows, n_pairs)
     return materialize(reduce(refine, reversed(levels))) if len(levels) > 1 else levels[0]
 
 
@@ -70,53 +36,42 @@ def connected_groups(pairs: DataFrame, n_pairs: int | None = None) -> DataFrame:
     return members.join(splittable(groups), "component").select("node", "group_id", "group_size")
 
 
-def _with_pieces(edges: DataFrame) -> DataFrame:
-    """Tag each edge with its weak component. A hash collision only makes two pieces one."""
-    keyed = edges.selectExpr("*", "xxhash64(expr, s) AS node")
-    components = weak_components(keyed.selectExpr("node AS s", "xxhash64(expr, o) AS o"))
-    return keyed.join(components, "node").selectExpr("expr", "s", "o", "component AS piece")
-
-
 def _colours(edges: DataFrame) -> DataFrame:
     """``(expr, node, upstream, downstream)``: the least rank among a node's ancestors, and its descendants.
 
-    Ranks are a fixed shuffle of the nodes. A node with a single neighbour on the side it listens to
-    follows an ``anchor`` that doubles its distance in each pass, so chains and rings take
-    logarithmically many passes.
+    Nodes with many edges both ways rank first, as they tend to lie on the large cycles; among its like, a node's
+    rank is a fixed shuffle. A job sends the colours that have just changed over several edges, and writes only
+    the rows that it changes in turn. A node with a single neighbour on the side it listens to also follows an
+    ``anchor`` that doubles its distance in each job, so chains and rings take logarithmically many.
     """
-    is_text = dict(edges.dtypes)["s"] == "string"
     # xxhash64 is one-to-one on 64-bit integers; a text keeps itself as a tie-breaker.
-    rank = "concat(xxhash64(node), ':', node)" if is_text else "xxhash64(CAST(node AS BIGINT))"
-    key = ["node", "forward", "expr"]
-    feeds = edges.selectExpr("expr", "stack(2, true, s, o, false, o, s) AS (forward, sender, node)")
-    silent = feeds.selectExpr("expr", "forward", "NULL AS sender", "sender AS node")
-    start = (
-        feeds.unionByName(silent)
-        .groupBy(*key)
-        .agg(F.expr("if(count(sender) = 1, min(sender), node) AS anchor"))
-        .selectExpr("*", f"{rank} AS colour", "true AS open")
-    )
-
-    def spread(state: DataFrame) -> DataFrame:
-        senders = state.withColumnRenamed("node", "sender")
-        by_edge = feeds.join(senders.where("open"), ["sender", "forward", "expr"])
-        anchored = state.where("anchor <> node").selectExpr(*key, "anchor AS sender")
-        by_anchor = anchored.join(senders, ["sender", "forward", "expr"])
-        heard = union_all(
-            [
-                state.selectExpr(*key, "colour", "colour AS before", "anchor", "NULL AS further"),
-                by_edge.selectExpr(*key, "colour", "NULL AS before", "NULL AS anchor", "NULL AS further"),
-                by_anchor.selectExpr(*key, "colour", "NULL AS before", "NULL AS anchor", "anchor AS further"),
-            ]
+    rank = f"CAST(xxhash64(bigint(node)) + grade * {2**64}BD AS DECIMAL(22, 0))"
+    rank = "concat(grade, xxhash64(node), ':', node)" if dict(edges.dtypes)["s"] == "string" else rank
+    key, sending = ["node", "forward", "expr"], ["sender", "forward", "expr"]
+    # Every node feeds itself too, so that a colour stays where it has been.
+    ends = edges.selectExpr("expr", "stack(3, s, o, s, s, o, o) AS (s, o)").distinct()
+    feeds = materialize(ends.selectExpr("expr", "stack(2, true, s, o, false, o, s) AS (forward, sender, node)"))
+    fed = feeds.groupBy(*key).agg(F.expr("count(*) AS n"), F.expr("min(nullif(sender, node)) AS neighbour"))
+    graded = fed.selectExpr("*", "99 - length(bin(min(n) OVER (PARTITION BY node, expr))) AS grade")
+    start = graded.selectExpr(*key, "if(n = 2, neighbour, node) AS anchor", f"{rank} AS colour", "true AS open")
+    written, job = Parts(), 0
+    changed = written.add(ScratchTable(start.withColumn("job", F.lit(job))))
+    while changed.count:
+        job += 1
+        state = written.rows().groupBy(*key).agg(F.expr("max_by(anchor, job) AS anchor"), F.expr("min(colour) AS old"))
+        anchors = state.selectExpr("expr", "forward", "node AS sender", "anchor AS further", "old AS colour")
+        pulled = state.where("anchor <> node").withColumnRenamed("anchor", "sender").join(anchors, sending)
+        sent = changed.rows.where("open").select(*key, "colour")
+        for _ in range(HOPS_PER_JOB):
+            arrived = sent.withColumnRenamed("node", "sender").join(feeds, sending)
+            sent = arrived.groupBy(*key).agg(F.expr("min(colour) AS colour"))
+        heard = pulled.select(*key, "colour", "further").unionByName(sent, allowMissingColumns=True).groupBy(*key)
+        offers = heard.agg(F.expr("min(colour) AS colour"), F.expr("min(further) AS further")).join(state, key)
+        news = offers.where("colour < old OR further <> anchor").selectExpr(
+            *key, "nvl(further, anchor) AS anchor", "least(colour, old) AS colour", "colour < old AS open"
         )
-        return heard.groupBy(*key).agg(
-            F.expr("coalesce(min(further), min(anchor)) AS anchor"),
-            F.expr("min(colour) AS colour"),
-            F.expr("min(colour) < min(before) AS open"),
-        )
-
-    settled = fixpoint(ScratchTable(start), spread)
-    return settled.groupBy("expr", "node").agg(
+        changed = written.add(ScratchTable(news.withColumn("job", F.lit(job)), counting="open"))
+    return written.rows().groupBy("expr", "node").agg(
         F.expr("min(if(forward, colour, NULL)) AS upstream"), F.expr("min(if(forward, NULL, colour)) AS downstream")
     )
 
@@ -139,38 +94,61 @@ def _split_by_colour(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return found, alike.where("upstream <> downstream").select("expr", "s", "o")
 
 
-def _in_chunks(interior: ScratchTable, chunk_edges: int) -> ScratchTable:
-    """Deal the edges of each connected piece into chunks, and count those whose piece ``is_cut`` into several.
+def renamed(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their clusters, where ``members`` gives one."""
+    names = members.selectExpr("expr", f"node AS {column}", "cluster AS name")
+    return rows.join(names, [column, "expr"], "left").withColumn(column, F.coalesce("name", column)).drop("name")
+
 
-    An edge shares its chunk with its reverse, so mutual links are found in any case.
-    """
-    pieces = _with_pieces(interior.rows)
-    sizes = pieces.groupBy("piece").agg(F.expr(f"(count(*) - 1) DIV {chunk_edges} + 1 AS n_chunks"))
-    part = "pmod(xxhash64(least(s, o), greatest(s, o)), n_chunks)"
-    chunk = f"pmod(xxhash64(piece, {part}), {interior.count // min(GROUP_EDGES, chunk_edges) + 1}) AS chunk"
-    dealt = pieces.join(splittable(sizes.where("n_chunks > 1")), "piece", "left")
-    return ScratchTable(dealt.selectExpr("expr", "s", "o", chunk, "n_chunks IS NOT NULL AS is_cut"), counting="is_cut")
+def contracted(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct ``(expr, s, o)`` between different clusters. A node outside ``members`` is a cluster by itself."""
+    return renamed(renamed(edges, "s", members), "o", members).where("s <> o").select("expr", "s", "o").distinct()
 
 
 def _merge_overlapping(members: DataFrame) -> DataFrame:
     """Make one cluster of the cycles ``(expr, node, cluster)`` that different chunks found through one node."""
-    ends = ["to_json(struct(expr, node)) AS s", "to_json(struct(expr, cluster AS node)) AS o"]
-    keyed = materialize(members.selectExpr("*", *ends))
-    components = weak_components(keyed).withColumnRenamed("node", "s")
-    labelled = keyed.select("expr", "node", "s").distinct().join(components, "s")
-    names = labelled.groupBy("component").agg(F.expr("min(node) AS cluster"))
-    return materialize(labelled.join(splittable(names), "component").select("expr", "node", "cluster"))
+    chosen = "min(cluster) OVER (PARTITION BY node, expr) AS chosen"
+    found = ScratchTable(members.selectExpr("expr", "node", "cluster", chosen), counting="cluster <> chosen")
+    once = found.rows.where("cluster = chosen").drop("chosen").distinct()
+    if not found.count:
+        return once
+    names = ("to_json(struct(expr, cluster)) AS s", "to_json(struct(expr, chosen AS cluster)) AS o")
+    overlaps = found.rows.where("cluster <> chosen").drop("node").distinct().selectExpr("*", *names)
+    cycles = overlaps.selectExpr("expr", "stack(2, s, cluster, o, chosen) AS (name, node)").distinct()
+    joined = cycles.join(weak_components(overlaps, n_pairs=found.count).withColumnRenamed("node", "name"), "name")
+    smallest = joined.groupBy("component").agg(F.expr("min(node) AS cluster"))
+    return materialize(renamed(once, "cluster", joined.join(splittable(smallest), "component")))
+
+
+def _spanning_cycles(chunks: Chunks, partial: DataFrame) -> DataFrame:
+    """The members of the cycles of the cut pieces, given the ``partial`` cycles that lie within their chunks."""
+    fine = _merge_overlapping(partial)
+    left = ScratchTable(contracted(chunks.cut, fine))
+    if left.count <= MAX_LEFT_SHARE * chunks.n_cut:
+        coarse = [cycle_members(left.rows, chunks.size)]
+    else:
+        coloured, in_doubt = _split_by_colour(left.rows)
+        coarse = [coloured, cycle_members(in_doubt, chunks.size)]
+    coarse = materialize(union_all(part.select("expr", "node", "cluster") for part in coarse))
+    members = renamed(fine, "cluster", coarse).unionByName(coarse).distinct()
+    sizes = members.groupBy("cluster", "expr").agg(F.expr("count(*) AS cluster_size"))
+    return members.join(splittable(sizes), ["cluster", "expr"])
 
 
-def _renamed(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their clusters, where ``members`` gives one."""
-    names = members.selectExpr("expr", f"node AS {column}", "cluster AS name")
-    return rows.join(names, [column, "expr"], "left").withColumn(column, F.coalesce("name", column)).drop("name")
+def _member_schema(edges: DataFrame) -> str:
+    node_type = dict(edges.dtypes)["s"]
+    return f"expr string, node {node_type}, cluster {node_type}, cluster_size bigint"
+
+
+def cycles_in(chunks: Chunks, whole_too: bool = True) -> DataFrame:
+    """:func:`cycle_members` for edges that have been dealt already, or only for those of the cut pieces."""
 
+    def within(edges: DataFrame) -> DataFrame:
+        by_chunk = edges.select("expr", "s", "o", "chunk").groupBy("chunk")
+        return by_chunk.applyInPandas(local_cycles, _member_schema(edges))
 
-def _absorb(fine: DataFrame, coarse: DataFrame) -> DataFrame:
-    """The members after two contractions, of which the second knows the first's clusters only by name."""
-    return materialize(_renamed(fine, "cluster", coarse).unionByName(coarse).distinct())
+    settled = [within(chunks.whole)] if whole_too else []
+    return union_all([*settled, _spanning_cycles(chunks, within(chunks.cut))] if chunks.n_cut else settled)
 
 
 def cycle_members(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
@@ -179,26 +157,12 @@ def cycle_members(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame
     A cluster is a maximal set of mutually reachable nodes, named by the smallest. Every graph goes through
     the same steps, after Hong, Rodia and Olukotun (2013), until no edge is left in doubt:
 
-    1. Boundary edges are trimmed, and the rest is dealt into bounded chunks by connected piece.
+    1. Boundary edges are trimmed, and the rest is dealt into bounded chunks by neighbourhood.
     2. The cycles within each chunk are contracted. That settles a piece that lies in one chunk.
-    3. What remains is coloured forwards and backwards by joins, which finds the cycles that span chunks.
+    3. If that shrinks a cut piece too little, it is coloured forwards and backwards by joins, which finds
+       cycles that span any number of chunks.
     """
-    node_type = dict(edges.dtypes)["s"]
-    schema = f"expr string, node {node_type}, cluster {node_type}"
-    levels = []
-    while (interior := ScratchTable(interior_edges(edges))).count:
-        chunks = _in_chunks(interior, chunk_edges)
-        settled, partial = (
-            chunks.rows.where(F.col("is_cut") == is_cut).groupBy("chunk").applyInPandas(local_cycles, schema)
-            for is_cut in (False, True)
-        )
-        levels.append(materialize(settled))
-        if not chunks.count:
-            break
-        contracted = _merge_overlapping(partial)
-        between = _renamed(_renamed(chunks.rows.where("is_cut"), "s", contracted), "o", contracted).where("s <> o")
-        spanning, edges = _split_by_colour(materialize(between.select("expr", "s", "o").distinct()))
-        levels += [contracted, spanning]
-    members = reduce(_absorb, levels) if levels else empty_frame(edges.sparkSession, schema)
-    sizes = members.groupBy("cluster", "expr").agg(F.expr("count(*) AS cluster_size"))
-    return members.join(splittable(sizes), ["cluster", "expr"]).select("expr", "node", "cluster", "cluster_size")
+    interior = ScratchTable(interior_edges(edges))
+    if not interior.count:
+        return empty_frame(edges.sparkSession, _member_schema(edges))
+    return cycles_in(deal(interior.rows, interior.count, chunk_edges))

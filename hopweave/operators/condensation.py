@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.boundary import keep_chainable, node_degrees
-from hopweave.operators.components import CHUNK_EDGES, cycle_members
+from hopweave.operators.chunks import CHUNK_EDGES
+from hopweave.operators.components import cycle_members
 from hopweave.sources.scratch import ScratchTable, materialize
 
 # What the rows of ``CondensedGraph.nodes`` say about their relation, as aggregates.

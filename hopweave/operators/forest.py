@@ -1,10 +1,12 @@
 """Sums along the trees of a forest, in a number of jobs that grows with the logarithm of their height."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.functions.pieces import local_sums
 from hopweave.operators.iteration import fixpoint
 from hopweave.sources.scratch import ScratchTable, materialize
 
@@ -40,35 +42,49 @@ def fold_upwards(pointers: DataFrame, folds: Mapping[str, str]) -> DataFrame:
     return fixpoint(ScratchTable(jump(pointers.selectExpr("*", "true AS open")), counting="open"), jump).drop("above")
 
 
-def ancestor_rungs(pointers: DataFrame) -> list[DataFrame]:
-    """Tables ``(expr, node, above)`` for stored parent ``pointers``; table k has the ancestors 1 to 7 times 8**k up.
+def _within_chunks(rows: DataFrame, columns: Sequence[str], downwards: bool) -> DataFrame:
+    added = [*(f"{name}_within bigint" for name in columns), f"exit {dict(rows.dtypes)['node']}", "leaves boolean"]
+    schema = ", ".join([*map(" ".join, rows.dtypes), *added])
+    return rows.groupBy("chunk").applyInPandas(lambda chunk: local_sums(chunk, list(columns), downwards), schema)
 
-    Taking at most one step from each table leads from a node to each of its ancestors in exactly one way.
+
+def _between_chunks(exits: DataFrame, columns: Sequence[str], downwards: bool) -> DataFrame:
+    """The sums in the forest of ``exits`` ``(expr, node, above, open, ...)``, whose pointers double in each job."""
+
+    def jump(state: DataFrame) -> DataFrame:
+        moving = state.where("open")
+        ahead = state.selectExpr("expr", "node AS above", "if(open, above, NULL) AS further", *columns)
+        parts = [state.select(*_NODE, *columns), moving.select(*_NODE, "above").join(ahead, _ABOVE).drop("above")]
+        if not downwards:
+            parts[1:] = parts[1].drop(*columns), moving.selectExpr("expr", "above AS node", *columns)
+        heard = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        pointer = F.expr("nvl(max(further), node) AS above"), F.expr("count(further) > 0 AS open")
+        return heard.groupBy(*_NODE).agg(*pointer, *(F.sum(name).alias(name) for name in columns))
+
+    return fixpoint(ScratchTable(exits, counting="open"), jump).drop("above")
+
+
+def subtree_sums(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add to each of the stored rows ``(expr, node, above, chunk, ...)`` the ``columns`` of all its descendants.
+
+    A root is ``above`` itself. Each chunk contracts its own part of the trees. Only the exits, at which that
+    part hangs in another chunk, take part in joins; what flows into them is then spread within the chunks.
     """
-    rungs = []
-    while True:
-        ahead = pointers.selectExpr("expr", "node AS above", "above AS further")
-        moving = pointers.selectExpr(*_NODE, "above", "true AS open", "slice(array(node), 1, 0) AS passed")
-        for _ in range(JUMPS_PER_JOB):
-            moving = moving.join(ahead, _ABOVE, "left").selectExpr(
-                *_NODE,
-                f"if({_GOES_ON}, further, node) AS above",
-                f"{_GOES_ON} AS open",
-                "if(open, array_append(passed, above), passed) AS passed",
-            )
-        level = ScratchTable(moving, counting="open")
-        rungs.append(level.rows.selectExpr(*_NODE, "explode(passed) AS above"))
-        if not level.count:
-            return rungs
-        pointers = level.rows.where("open")
-
-
-def tree_sums(rows: DataFrame, column: str, rungs: Sequence[DataFrame], downwards: bool = False) -> DataFrame:
-    """Add to each node's ``column`` the values of all its descendants, or if ``downwards`` of all its ancestors."""
-    sender, receiver = ("above", "node") if downwards else ("node", "above")
-    for rung in rungs:
-        sent = rung.join(rows.selectExpr("expr", f"node AS {sender}", column), [sender, "expr"])
-        received = sent.groupBy(F.col(receiver).alias("node"), "expr").agg(F.sum(column).alias("received"))
-        summed = rows.join(received, _NODE, "left").withColumn(column, F.expr(f"{column} + coalesce(received, 0)"))
-        rows = materialize(summed.drop("received"))
-    return rows
+    local = materialize(_within_chunks(rows.select(*_NODE, "above", "chunk", *columns), [], downwards=False))
+    leaving = local.where("leaves").groupBy(F.col("exit").alias("node"), "expr")
+    exits = leaving.agg(*(F.sum(name).alias(f"{name}_in") for name in columns))
+    exits = exits.join(local.selectExpr(*_NODE, "exit AS above", "leaves AS open"), _NODE)
+    inflow = _between_chunks(exits, [f"{name}_in" for name in columns], downwards=False)
+    added = {name: F.expr(f"{name} + nvl({name}_in, 0)") for name in columns}
+    summed = _within_chunks(rows.join(inflow, _NODE, "left").withColumns(added).select(*rows.columns), columns, False)
+    return summed.withColumns({name: F.col(f"{name}_within") for name in columns}).select(*rows.columns)
+
+
+def path_sums(rows: DataFrame, column: str) -> DataFrame:
+    """As :func:`subtree_sums`, but add the ``column`` of all ancestors. A root's row may also be left out."""
+    local = materialize(_within_chunks(rows, [column], downwards=True))
+    exits = local.join(local.where("leaves").selectExpr("expr", "exit AS node").distinct(), _NODE)
+    exits = exits.selectExpr(*_NODE, "exit AS above", "leaves AS open", f"{column}_within AS total")
+    totals = _between_chunks(exits, ["total"], downwards=True).withColumnRenamed("node", "exit")
+    summed = local.join(totals, ["exit", "expr"], "left")
+    return summed.withColumn(column, F.expr(f"{column}_within + if(leaves, nvl(total, 0), 0)")).select(*rows.columns)

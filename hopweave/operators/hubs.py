@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.frames import splittable
+from hopweave.frames import splittable, spread_by
 from hopweave.functions.digests import set_digest
 from hopweave.sources.scratch import materialize
 
@@ -14,53 +14,50 @@ TILE_ROWS = 1024
 
 
 class Fanout:
-    """The far side of an inner join, which knows at which keys it fans out.
+    """The far side of a join, which knows at which keys it fans out.
 
     Adaptive execution splits a key by the bytes going in, and so overlooks a small input with a huge product.
     The keys with more than ``TILE_ROWS`` rows are therefore joined on a grid of tiles, which tasks share.
+
+    ``widest`` bounds the rows of any one key. A caller that knows a low bound saves the search for hubs.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], widest: int | None = None) -> None:
         self._rows, self._keys = rows, list(keys)
-        hubs = self._tile_counts(rows, "n_far").where("n_far > 1")
-        self._hubs = None if hubs.isEmpty() else materialize(hubs)
-
-    def join(self, near: DataFrame) -> DataFrame:
-        """The inner join of ``near`` with the rows."""
+        if widest is None or widest > TILE_ROWS:
+            largest = rows.groupBy(*keys).count().select("count").orderBy(F.desc("count")).first()
+            widest = largest["count"] if largest else 0
+        self.widest = widest
+        self._hubs = materialize(self._tile_counts(rows, "n_far").where("n_far > 1")) if widest > TILE_ROWS else None
+
+    def join(self, near: DataFrame, how: str = "inner") -> DataFrame:
+        """The ``inner`` or ``left`` join of ``near`` with the rows."""
         rows, keys, hubs = self._rows, self._keys, self._hubs
         if hubs is None:
-            return near.join(rows, keys)
+            return near.join(rows, keys, how)
         at_hubs = materialize(near.join(hubs, keys, "left_semi"))
         grid = materialize(self._tile_counts(at_hubs, "n_near").join(hubs, keys))
         cell = [*keys, "near_tile", "far_tile"]
-        n_tasks = int(near.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
         def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
             hashed = f"pmod(xxhash64({', '.join(side.columns)}), n_{own}) AS {own}_tile"
             copied = f"explode(sequence(0, n_{other} - 1)) AS {other}_tile"
-            return side.join(grid, keys).selectExpr(*side.columns, hashed, copied).repartition(n_tasks, *cell)
+            return spread_by(side.join(grid, keys).selectExpr(*side.columns, hashed, copied), *cell)
 
         through_hubs = tiled(at_hubs, "near", "far").join(tiled(rows, "far", "near"), cell).drop(*cell[-2:])
-        return near.join(rows.join(hubs, keys, "left_anti"), keys).unionByName(splittable(through_hubs))
+        elsewhere = near.join(hubs, keys, "left_anti").join(rows.join(hubs, keys, "left_anti"), keys, how)
+        return elsewhere.unionByName(splittable(through_hubs))
 
     def _tile_counts(self, side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(*self._keys).agg(F.expr(f"(count(*) - 1) DIV {TILE_ROWS} + 1 AS {name}"))
 
 
-def twin_starts(rows: DataFrame, keys: Sequence[str], compared: Sequence[str], weight: str = "1L") -> DataFrame:
-    """``(*keys, s, twin, weight)``: the starts of distinct ``rows``, grouped by their sets of ``compared`` values.
+def twin_starts(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """``(s, twin, weight)``: the starts of distinct ``rows``, grouped by their sets of ``compared`` values.
 
-    ``twin`` is the smallest start of a group, and ``weight`` the sum over its starts. Whatever follows from
+    ``twin`` is the smallest start of a group, and ``weight`` the number of its starts. Whatever follows from
     those values is the same for all of them, so it can be worked out for the twin alone.
     """
-    starts = materialize(
-        rows.groupBy("s", *keys).agg(set_digest(*compared).alias("digest"), F.expr(f"max({weight}) AS weight"))
-    )
-    groups = starts.groupBy("digest", *keys).agg(F.expr("min(s) AS twin"), F.expr("sum(weight) AS weight"))
-    return starts.drop("weight").join(splittable(groups), ["digest", *keys]).drop("digest")
-
-
-def merge_twins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of distinct stored rows ``(s, o, weight, ...)``, those of one start per group, with the group's weight."""
-    twins = twin_starts(rows, keys, ["o"], "weight").where("s = twin").drop("twin")
-    return rows.drop("weight").join(twins, ["s", *keys])
+    starts = materialize(rows.groupBy("s").agg(set_digest(*compared).alias("digest")))
+    groups = starts.groupBy("digest").agg(F.expr("min(s) AS twin"), F.expr("count(*) AS weight"))
+    return starts.join(splittable(groups), "digest").drop("digest")

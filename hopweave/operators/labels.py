@@ -1,158 +1,210 @@
-"""Interval labels for reachability (Agrawal, Borgida and Jagadish, 1989), built by joins.
+"""Interval labels for reachability (Agrawal, Borgida and Jagadish, 1989), with pointers to hubs.
 
-Nodes are numbered in preorder along a spanning forest of the condensed graph. All that a cluster reaches
-through the forest is then one span of positions, and each other link adds at most one span to the clusters
-before it. Every cluster hangs under its deepest predecessor, so chains run through their side branches and
-shortcuts cost nothing.
+Each connected piece of a relation is labelled by itself, in four steps:
 
-What lies beyond a hub could still be scattered over many trees, and all clusters before the hub would
-inherit the pieces. So the heaviest hubs of a relation are landmarks, and clusters are grouped by the set of
-landmarks that reach them. A landmark's label is then a few whole groups.
+1. Cycles become clusters.
+2. Every cluster hangs under its deepest predecessor, so chains run through their side branches and shortcuts
+   cost nothing. The other nodes of a cycle are the first children of the one that names it.
+3. Nodes are numbered in preorder. All that a cluster reaches through that forest is then one span of positions.
+4. A cluster's label gets the spans of its successors that lie outside its own. A successor with a long label
+   is a hub: it is pointed to, not copied (after Cohen, Halperin, Kaplan and Zwick, 2003). So a link adds a bounded
+   number of rows, however many hubs there are.
+
+Tasks take the steps within chunks, and joins carry what crosses between the chunks of a cut piece. Nothing
+crosses in a whole piece, so its steps follow each other in one task. The rows are the same either way.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.frames import first_rows
-from hopweave.functions.pieces import bounded_chunks, local_depths
-from hopweave.operators.components import CHUNK_EDGES
-from hopweave.operators.condensation import CondensedGraph
-from hopweave.operators.forest import ancestor_rungs, fold_upwards, tree_sums
-from hopweave.operators.iteration import fixpoint
-from hopweave.operators.spans import running_total
+from hopweave.concurrency import run_together
+from hopweave.frames import splittable, union_all
+from hopweave.functions.chunk_labels import label_links, label_pieces
+from hopweave.functions.pieces import local_depths
+from hopweave.operators.chunks import CHUNK_EDGES, Chunks, cut_in_order, deal
+from hopweave.operators.closure import acyclic_closure
+from hopweave.operators.components import cycles_in
+from hopweave.operators.forest import path_sums, subtree_sums
+from hopweave.operators.iteration import Parts
+from hopweave.operators.spans import disjoint, running_total
 from hopweave.sources.scratch import ScratchTable, materialize
 
-# A cluster may be a landmark if its links in, times its links out, times its nodes, reach this.
-LANDMARK_WEIGHT = 4096
-# A set of landmarks is the bits of a 64-bit number.
-MAX_LANDMARKS = 62
-# Siblings are numbered in this many stretches, so that no task holds all children of a hub.
-SIBLING_STRETCHES = 1024
-
+# A cluster whose label has more rows than this is a hub.
+MAX_COPIED_ROWS = 32
+
+# The tables of an index, for nodes of the type ``{0}``.
+_OWNER_SCHEMA = "cluster {0}, piece {0}, expr string, place bigint, cluster_size bigint"
+TABLE_SCHEMAS = {
+    "members": f"""{_OWNER_SCHEMA}, node {{0}}, cyclic boolean, depth bigint, position bigint, bound bigint,
+        n_out bigint, n_in bigint, ends_digest bigint""",
+    "reach": f"{_OWNER_SCHEMA}, start bigint, stop bigint",
+    "hubs": f"{_OWNER_SCHEMA}, hub {{0}}",
+    "beyond": "expr string, piece {0}, hub {0}, further {0}",
+}
+OWNER, _MEMBER = ([field.split()[0] for field in ddl.split(",")] for ddl in (_OWNER_SCHEMA, TABLE_SCHEMAS["members"]))
+
+_LABEL_TYPE = "array<struct<start: bigint, stop: bigint, hub: {0}>>"
+_POINTS_TO_HUB = "exists(label, item -> item.hub IS NOT NULL)"
 _NODE = ["node", "expr"]
-_PLACE = ["place", "expr"]
-_OWNER = ["expr", "node", "place", "cluster_size", "bound"]
-_LABEL = [*_OWNER, "start", "stop"]
-
 
-def _landmarks(links: DataFrame, landmark_weight: int) -> DataFrame:
-    """``(expr, node, bit)`` for the heaviest hubs of each relation."""
-    ends = links.selectExpr("expr", "stack(2, s, s_size, 1, 0, o, o_size, 0, 1) AS (node, size, leaves, enters)")
-    weighed = ends.groupBy(*_NODE).agg(F.expr("double(max(size)) * sum(enters) * sum(leaves) AS weight"))
-    heaviest = first_rows(weighed.where(f"weight >= {landmark_weight}"), MAX_LANDMARKS, "expr", "weight DESC, node")
-    found = ScratchTable(heaviest.selectExpr(*_NODE, f"shiftleft(1L, {MAX_LANDMARKS} - place) AS bit"))
-    # With a limit of 0 the optimizer removes every join with the table.
-    return found.rows if found.count else found.rows.limit(0)
 
+def _clustered_nodes(chunks: Chunks) -> DataFrame:
+    """The stored nodes of the cut pieces. A relay has the ``weight`` 0, and names neither a piece nor a cycle."""
+    sides = "stack(2, s, 1L, 0L, xxhash64(o), from_relay, o, 0L, 1L, 0L, false) AS (node, n_out, n_in, digest, relay)"
+    totals = ["sum(n_out) AS n_out", "sum(n_in) AS n_in", "bit_xor(digest) AS ends_digest"]
+    placed = ["bigint(NOT bool_or(relay)) AS weight", "min(root) AS root", "min(chunk) AS chunk"]
+    nodes = chunks.cut.selectExpr("*", sides).groupBy(*_NODE).agg(*map(F.expr, totals + placed))
+    nodes = nodes.join(cycles_in(chunks, whole_too=False).drop("cluster_size"), _NODE, "left")
+    nodes = materialize(nodes.selectExpr("*", "cluster IS NOT NULL AS cyclic", "nvl(cluster, node) AS cycle"))
 
-def _depths_in_chunks(links: DataFrame, landmarks: DataFrame, chunk_links: int) -> DataFrame:
-    """``(expr, node, depth, landmarks)`` for each entered cluster, as far as single chunks of links show them.
+    smallest = F.expr("min(if(weight > 0, node, NULL))")
+    pieces = nodes.groupBy("root", "expr").agg(smallest.alias("piece"))
+    cycles = nodes.where("cyclic").groupBy("cycle", "expr").agg(smallest.alias("name"), F.sum("weight").alias("size"))
+    named = nodes.join(splittable(pieces), ["root", "expr"]).join(splittable(cycles), ["cycle", "expr"], "left")
+    clusters = {"cluster": F.expr("nvl(name, node)"), "cluster_size": F.expr("nvl(size, weight)")}
+    return materialize(named.withColumns(clusters).drop("root", "cycle", "name", "size"))
 
-    These are lower bounds for any split of the links, so Spark may spread a large relation over many tasks.
-    """
-
-    def measure(batches):
-        return map(local_depths, bounded_chunks(batches, chunk_links))
 
-    marked = links.join(landmarks.withColumnRenamed("node", "o"), ["o", "expr"], "left")
-    dealt = marked.selectExpr("expr", "s", "o", "nvl(bit, 0L) AS bit").hint("rebalance", "expr")
-    schema = f"expr string, node {dict(links.dtypes)['s']}, depth bigint, landmarks bigint"
-    seen = dealt.sortWithinPartitions("expr", "s", "o").mapInPandas(measure, schema).groupBy(*_NODE)
-    return materialize(seen.agg(F.expr("max(depth) AS depth"), F.expr("bit_or(landmarks) AS landmarks")))
+def _links(edges: DataFrame, nodes: DataFrame) -> ScratchTable:
+    """``(expr, s, o, step, chunk)`` between clusters. Entering a relay is no ``step``."""
+    subjects = nodes.selectExpr("expr", "node AS s", "cluster AS first")
+    objects = nodes.selectExpr("expr", "node AS o", "cluster AS last", "least(cluster_size, 1) AS step")
+    between = edges.join(subjects, ["s", "expr"]).join(objects, ["o", "expr"]).where("first <> last")
+    links = between.groupBy("expr", "first", "last", "step").agg(F.min("chunk"))
+    return ScratchTable(links.toDF("expr", "s", "o", "step", "chunk"))
 
 
-def _choose_parents(links: DataFrame, state: DataFrame) -> DataFrame:
-    """``(expr, node, depth, landmarks, parent)``: the longest route into a cluster, and the landmarks that reach it.
+def _choose_parents(links: DataFrame) -> DataFrame:
+    """``(expr, node, depth, above)``: the longest route into each entered cluster, and its predecessor on that route.
 
-    The parent is its deepest predecessor with the same landmarks, if any. From the lower bounds in ``state``,
-    each pass picks the predecessors that look deepest and then measures whole branches at once, until nothing
-    grows (policy iteration).
+    The routes within single chunks are lower bounds. From there, each pass picks the predecessors that look
+    deepest and then measures whole branches at once, until nothing grows (policy iteration).
     """
+    schema = f"expr string, node {dict(links.dtypes)['s']}, depth bigint"
+    seen = links.groupBy("chunk").applyInPandas(local_depths, schema)
+    state = materialize(seen.groupBy(*_NODE).agg(F.expr("max(depth) AS depth")))
     while True:
-        offers = links.join(state.withColumnRenamed("node", "s"), ["s", "expr"], "left").selectExpr(
-            "expr", "o AS node", "s", "nvl(depth, 0) + 1 AS depth", "nvl(landmarks, 0) AS landmarks"
-        )
-        heard = offers.unionByName(state, allowMissingColumns=True).groupBy(*_NODE)
-        chosen = ScratchTable(
-            heard.agg(
-                F.expr("max(struct(depth, s)) AS deepest"),
-                F.expr("max(if(s IS NULL, NULL, struct(landmarks, depth, s))) AS nearest"),
-                F.expr("bit_or(landmarks) AS landmarks"),
-                F.expr("max(if(s IS NULL, struct(depth, landmarks), NULL)) AS before"),
-            ),
-            counting="deepest.depth > before.depth OR landmarks <> before.landmarks",
-        )
+        offers = links.join(state.withColumnRenamed("node", "s"), ["s", "expr"], "left")
+        deepest = F.expr("max(struct(nvl(depth, 0) + step AS depth, s AS above, step, chunk)) AS best")
+        compared = offers.groupBy(F.col("o").alias("node"), "expr").agg(deepest).join(state, _NODE)
+        chosen = ScratchTable(compared.selectExpr(*_NODE, "best.*", "best.depth > depth AS grown"), counting="grown")
         if not chosen.count:
-            parent = "if(nearest.landmarks = landmarks, nearest.s, NULL) AS parent"
-            return chosen.rows.selectExpr(*_NODE, "deepest.depth", "landmarks", parent)
-        pointers = chosen.rows.selectExpr(*_NODE, "deepest.s AS above", "1L AS depth", "landmarks")
-        state = fold_upwards(pointers, {"depth": "depth + depth_above", "landmarks": "landmarks | landmarks_above"})
+            return chosen.rows.select(*_NODE, "depth", "above")
+        pointers = chosen.rows.selectExpr(*_NODE, "above", "chunk", "step AS depth")
+        state = path_sums(pointers, "depth").select(*_NODE, "depth")
         chosen.discard()
 
 
-def _number(nodes: DataFrame, rungs: list[DataFrame]) -> DataFrame:
-    """Add each node's preorder ``position`` from 1, the ``bound`` of its subtree, and its cluster's first ``place``.
+def _number(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The stored nodes with their numbers, their ``n_links``, and whether their subtree has links ``beside`` its own.
 
-    The other nodes of a cycle are the first children of the one that names it.
+    Siblings go by their hash, and are summed in stretches of it, so that no task holds all children of a hub.
     """
-    sized = tree_sums(nodes.selectExpr("*", "1L AS size"), "size", rungs)
-    stretch = f"array(bigint(node = cluster), landmarks, pmod(xxhash64(node), {SIBLING_STRETCHES}))"
-    offsets = running_total(sized, ["above", "expr"], stretch, "node", "size").selectExpr("*", "before + 1 AS position")
-    return tree_sums(materialize(offsets), "position", rungs, downwards=True).selectExpr(
-        *nodes.columns, "position", "position + size AS bound", "position - if(node = cluster, 0, before + 1) AS place"
+    parents = _choose_parents(links).withColumnRenamed("node", "cluster")
+    degrees = links.groupBy(F.col("s").alias("node"), "expr").agg(F.expr("count(*) AS n_links"))
+    known = nodes.join(parents, ["cluster", "expr"], "left").join(degrees, _NODE, "left")
+    forest = known.fillna(0, ["depth", "n_links"]).selectExpr(
+        "* EXCEPT (above)",
+        "if(node = cluster, nvl(above, node), cluster) AS above",
+        "weight AS size",
+        "n_links - bigint(node = cluster) AS surplus",
     )
+    sized = materialize(subtree_sums(materialize(forest), "size", "surplus"))
+    stretch = "array(bigint(node = cluster), shiftright(xxhash64(node), 54))"
+    families = sized.selectExpr("*", "nullif(above, node) AS parent")
+    offsets = running_total(families, ["parent", "piece", "expr"], stretch, "xxhash64(node), node", "size")
+    summed = path_sums(offsets.selectExpr("* EXCEPT (parent)", "before + weight AS through"), "through")
+    numbered = summed.selectExpr("*", "through - weight + 1 AS position").selectExpr(
+        "*", "position + size AS bound", "position - if(node = cluster, 0, before + 1) AS place"
+    )
+    return materialize(numbered.selectExpr(*_MEMBER, "weight", "n_links", "surplus >= 0 AS beside"))
+
 
+def _waiting_links(nodes: DataFrame, links: ScratchTable, size: int) -> ScratchTable:
+    """The links of the clusters that may need a label, in chunks along the preorder, for :func:`label_links`.
 
-def _outermost(labels: DataFrame) -> DataFrame:
-    """Drop the spans that lie within a cluster's own subtree or another of its spans. Old rows win ties."""
-    in_order = "PARTITION BY place, expr ORDER BY start, stop DESC, open"
-    covered = f"max(stop) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered"
-    outside = labels.where("start < place OR stop > bound").selectExpr("*", covered)
-    return outside.where("covered IS NULL OR stop > covered").select(*_LABEL, "open")
-
-
-def _first_spans(links: DataFrame, heads: DataFrame, landmarks: DataFrame, rungs: list[DataFrame]) -> ScratchTable:
-    """For each cluster, the subtrees and landmark groups that are one link away from its own subtree."""
-    subtrees = heads.selectExpr("expr", "node AS o", "above", "place AS start", "bound AS stop")
-    beside = links.withColumnRenamed("s", "node").join(subtrees, ["o", "expr"]).where("NOT node <=> above")
-    groups = heads.where("above IS NULL AND landmarks <> 0").groupBy("landmarks", "expr")
-    bits = f"explode(array_remove(transform(sequence(0, {MAX_LANDMARKS}), n -> shiftleft(1L, n) & landmarks), 0L))"
-    beyond = groups.agg(F.expr("min(place) AS start"), F.expr("max(bound) AS stop")).selectExpr("*", f"{bits} AS bit")
-    span, owners = [*_NODE, "start", "stop"], heads.select(*_OWNER)
-    spans = beside.select(*span).union(beyond.join(landmarks, ["bit", "expr"]).select(*span))
-    table = ScratchTable(_outermost(spans.join(owners, _NODE).selectExpr("*", "true AS open")))
-    for rung in rungs if table.count else ():
-        lifted = table.rows.join(rung, _NODE).selectExpr("expr", "above AS node", "start", "stop", "open")
-        previous, table = table, ScratchTable(_outermost(table.rows.unionByName(lifted.join(owners, _NODE))))
+    A cluster's links share a chunk. One with more than a chunk holds is a hub from the start, so nothing waits for it.
+    """
+    label_type = _LABEL_TYPE.format(dict(nodes.dtypes)["node"])
+    pointer = f"array(named_struct('start', 0L, 'stop', {2**63 - 1}L, 'hub', node))"
+    offer = f"CAST(CASE WHEN NOT beside THEN array() WHEN n_links > {size} THEN {pointer} END AS {label_type})"
+    subjects = nodes.where("beside").selectExpr("expr", "node AS s", "piece", "place", "bound", "n_links")
+    objects = nodes.selectExpr("expr", "node AS o", "place AS start", "bound AS stop", f"{offer} AS offer")
+    ends = links.rows.select("expr", "s", "o").join(subjects, ["s", "expr"]).join(objects, ["o", "expr"])
+    dealt = materialize(cut_in_order(ends, links.count, size, ["expr", "piece", "place", "s", "o"]))
+    homes = dealt.where(f"n_links <= {size}").groupBy("s", "expr").agg(F.expr("min(chunk) AS home"))
+    gathered = dealt.join(splittable(homes), ["s", "expr"], "left").withColumn("chunk", F.expr("nvl(home, chunk)"))
+    return ScratchTable(gathered.drop("piece", "n_links", "home"))
+
+
+def _spread_labels(waiting: ScratchTable, max_copied: int) -> tuple[DataFrame, int]:
+    """``(expr, node, label)``, and the number of labels that point to a hub.
+
+    A pass labels all that each chunk can, and hands the new offers to the links that still wait for them.
+    """
+    node_type = dict(waiting.rows.dtypes)["s"]
+    schema = f"expr string, node {{0}}, chunk bigint, label {_LABEL_TYPE}, offer {_LABEL_TYPE}".format(node_type)
+    labelled, n_pointing = Parts(keeping="size(label) > 0"), 0
+    while True:
+        attempt = waiting.rows.groupBy("chunk").applyInArrow(lambda links: label_links(links, max_copied), schema)
+        done = labelled.add(ScratchTable(attempt, counting=_POINTS_TO_HUB))
+        n_pointing += done.count
+        rest = waiting.rows.join(done.rows.withColumnRenamed("node", "s"), ["s", "chunk", "expr"], "left_anti")
+        offers = done.rows.selectExpr("expr", "node AS o", "offer")
+        told = rest.where("offer IS NULL").drop("offer").join(offers, ["o", "expr"], "left")
+        previous, waiting = waiting, ScratchTable(rest.where("offer IS NOT NULL").unionByName(told))
         previous.discard()
-    return table
+        if not waiting.count:
+            return labelled.rows().select(*_NODE, "label"), n_pointing
+
+
+def _label_rows(labelled: DataFrame, is_hub: str) -> DataFrame:
+    """``(*OWNER, start, stop, hub)``. Nothing starts at a relay, so only a hub's label is kept for one."""
+    return labelled.where(f"weight > 0 OR {is_hub}").selectExpr(*OWNER, "inline(label)")
+
+
+def _label_cut(chunks: Chunks, max_copied: int) -> tuple[DataFrame, DataFrame, int]:
+    nodes = _clustered_nodes(chunks)
+    links = _links(chunks.cut, nodes)
+    nodes = _number(nodes, links.rows)
+    labels, n_pointing = _spread_labels(_waiting_links(nodes, links, chunks.size), max_copied)
+    labelled, is_wide = nodes.join(labels, _NODE), F.col("n_links") > chunks.size
+    in_parts = _label_rows(labelled.where(is_wide), "true")
+    spans = disjoint(in_parts.where("hub IS NULL"), OWNER)
+    pointers = in_parts.where("hub IS NOT NULL").select(*OWNER, "hub").distinct()
+    rows = _label_rows(labelled.where(~is_wide), f"size(label) > {max_copied}")
+    return nodes, materialize(rows.unionByName(spans.unionByName(pointers, allowMissingColumns=True))), n_pointing
 
 
-def _double(labels: DataFrame) -> DataFrame:
-    """Give each cluster the spans of the clusters at the top of its spans. New rows are open."""
-    onward = labels.selectExpr("expr", "place AS via", "start", "stop", "open AS fresh")
-    reached = labels.withColumnRenamed("start", "via").drop("stop").join(onward, ["via", "expr"]).where("open OR fresh")
-    found = reached.selectExpr(*_LABEL, "true AS open").distinct()
-    return _outermost(labels.selectExpr(*_LABEL, "false AS open").union(found))
+def _label_whole(chunks: Chunks, max_copied: int) -> tuple[DataFrame, DataFrame, int]:
+    schema = f"{TABLE_SCHEMAS['members']}, weight bigint, label {_LABEL_TYPE}".format(dict(chunks.whole.dtypes)["s"])
+    keyed = chunks.whole.selectExpr("* EXCEPT (root)", "xxhash64(s) AS s_key", "xxhash64(o) AS o_key").groupBy("chunk")
+    table = ScratchTable(keyed.applyInArrow(lambda edges: label_pieces(edges, max_copied), schema), _POINTS_TO_HUB)
+    return table.rows, _label_rows(table.rows, f"size(label) > {max_copied}"), table.count
 
 
-def _join_adjacent(labels: DataFrame) -> DataFrame:
-    """Spans that follow each other without a gap have the same amount of uncovered room before them."""
-    room = "stop - sum(stop - start) OVER (PARTITION BY place, expr ORDER BY start) AS room"
-    runs = labels.selectExpr("*", room).groupBy(*_PLACE, "cluster_size", "room")
-    return runs.agg(F.expr("min(start) AS start"), F.expr("max(stop) AS stop")).drop("room")
+def _hub_tables(pointers: DataFrame) -> dict[str, DataFrame]:
+    """A cluster points only to its nearest hubs. The closure of the hubs' own pointers gives those ``beyond``."""
+    hubs = pointers.select("expr", "piece", "hub").distinct()
+    between = pointers.selectExpr("expr", "cluster AS hub", "hub AS further").join(hubs, ["hub", "expr"], "left_semi")
+    closed = acyclic_closure(between.selectExpr("expr", "hub AS s", "further AS o"))
+    beyond = closed.selectExpr("expr", "s AS hub", "o AS further").join(hubs, ["hub", "expr"])
+    return {"hubs": pointers.where("cluster_size > 0"), "beyond": materialize(beyond)}
 
 
 def interval_labels(
-    graph: CondensedGraph, landmark_weight: int = LANDMARK_WEIGHT, chunk_links: int = CHUNK_EDGES
-) -> tuple[DataFrame, DataFrame]:
-    """The tables ``members`` and ``reach`` of a :class:`hopweave.operators.reach_index.ReachIndex`."""
-    landmarks = _landmarks(graph.links, landmark_weight)
-    depths = _depths_in_chunks(graph.links, landmarks, chunk_links)
-    parents = _choose_parents(graph.links, depths).withColumnRenamed("node", "cluster")
-    nodes = graph.nodes().join(parents, ["cluster", "expr"], "left").fillna(0, ["depth", "landmarks"])
-    nodes = materialize(nodes.selectExpr("* EXCEPT (parent)", "if(node = cluster, parent, cluster) AS above"))
-    rungs = ancestor_rungs(nodes.where("above IS NOT NULL"))
-    members = _number(nodes, rungs)
-    spans = _first_spans(graph.links, members.where("node = cluster"), landmarks, rungs)
-    return members.drop("above", "landmarks"), _join_adjacent(fixpoint(spans, _double))
+    edges: DataFrame, chunk_edges: int = CHUNK_EDGES, max_copied: int = MAX_COPIED_ROWS
+) -> dict[str, DataFrame]:
+    """The tables of a ``ReachIndex``, by name, for distinct edges ``(expr, s, o, from_relay)``."""
+    stored = ScratchTable(edges)
+    chunks = deal(stored.rows, stored.count, chunk_edges)
+    kinds = [_label_whole, _label_cut] if chunks.n_cut else [_label_whole]
+    parts = run_together(edges.sparkSession, *(partial(label, chunks, max_copied) for label in kinds))
+    members = union_all(nodes.where("weight > 0").select(*_MEMBER) for nodes, _, _ in parts)
+    rows = union_all(rows for _, rows, _ in parts)
+    tables = {"members": members, "reach": rows.where("hub IS NULL").drop("hub")}
+    if any(n_pointing for _, _, n_pointing in parts):
+        tables |= _hub_tables(rows.where("hub IS NOT NULL").select(*OWNER, "hub"))
+    return tables

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hopweave.frames import splittable
 from hopweave.operators.condensation import CondensedGraph
-from hopweave.operators.reach_index import index_of
+from hopweave.operators.reach_index import build_index
 from hopweave.operators.spans import coverage
 from hopweave.sources.scratch import materialize
 
@@ -22,12 +22,12 @@ def edge_roles(graph: CondensedGraph) -> DataFrame:
 
     A link is a shortcut if its target lies in a span of another target of the same cluster.
     """
-    index, edges = index_of(graph), materialize(graph.clustered_edges().select("s", "o", *_LINK))
-    places = index.members.selectExpr("expr", "node AS o_cluster", "place")
+    index, edges = build_index(graph.edges), materialize(graph.clustered_edges().select("s", "o", *_LINK))
+    places = index.members.selectExpr("expr", "node AS o_cluster", "position")
     links = edges.where("s_cluster <> o_cluster").groupBy(*_LINK).agg(F.expr("min(struct(s, o)) AS smallest"))
     links = materialize(splittable(links).join(places, ["o_cluster", "expr"]))
-    further = links.join(index.spans(own_cycle=False), ["place", "expr"])
-    judged = coverage(links.withColumnRenamed("place", "position"), further, ["s_cluster", "expr"])
+    further = links.join(index.spans(own_cycle=False).withColumnRenamed("cluster", "o_cluster"), ["o_cluster", "expr"])
+    judged = coverage(links, further, ["s_cluster", "expr"])
     role = """CASE WHEN s_cluster = o_cluster THEN 'cycle' WHEN cover > 0 THEN 'shortcut'
                    WHEN struct(s, o) > smallest THEN 'parallel' ELSE 'needed' END AS role"""
     return edges.join(judged, _LINK, "left").selectExpr("expr", "s", "o", role)

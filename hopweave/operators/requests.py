@@ -7,36 +7,42 @@ A request is ``(request_id, path_kind, preds, inverse_preds, sub, obj)``; a null
 Unknown kinds, unknown predicates and null list entries match nothing.
 
 The paths are data, so the number of Spark jobs does not depend on the number of requests. Repeated
-predicates are looked up in ``index`` if one is given and has them, and are otherwise indexed on the way.
+predicates are looked up in ``index`` if one is given and has them. Otherwise a request with a given end is
+answered by a search from there, and only those with two free ends need an index built on the way.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.concurrency import run_together
 from hopweave.frames import splittable, union_all
+from hopweave.operators.boundary import link_nodes
 from hopweave.operators.condensation import distinct_edges
-from hopweave.operators.hubs import Fanout, merge_twins
+from hopweave.operators.hubs import Fanout
 from hopweave.operators.iteration import Parts
-from hopweave.operators.paths import graph_nodes, inverse, only_relations, predicate_relations
+from hopweave.operators.paths import graph_nodes, only_relations, predicate_relations
+from hopweave.operators.profile import edge_counts
 from hopweave.operators.reach_index import ReachIndex, build_index
+from hopweave.operators.relays import sequence_layers
+from hopweave.operators.search import connected, number_seeds, reachable
 from hopweave.operators.stars import closure_sizes
 from hopweave.sources.scratch import ScratchTable, keep_only, materialize
 
 # Gives the distinct edges among some pairs ``(expr, s, o)``.
 EdgeLookup = Callable[[DataFrame], DataFrame]
 
-_IS_CLOSURE = "path_kind IN ('one_or_more', 'zero_or_more')"
-_ALLOWS_ZERO = "path_kind IN ('zero_or_one', 'zero_or_more')"
-_FIRST_PRED = "get(preds, 0)"
+IS_CLOSURE = "path_kind IN ('one_or_more', 'zero_or_more')"
+ALLOWS_ZERO = "path_kind IN ('zero_or_one', 'zero_or_more')"
+FIRST_PRED = "get(preds, 0)"
 _VIA = ["via", "expr"]
 
 # Whether a request of a one-edge kind accepts an edge ``pred`` that is followed ``forward`` or not.
 _ACCEPTS_EDGE = f"""CASE path_kind
-    WHEN 'inverse' THEN NOT forward AND pred = {_FIRST_PRED}
-    WHEN 'zero_or_one' THEN forward AND pred = {_FIRST_PRED}
+    WHEN 'inverse' THEN NOT forward AND pred = {FIRST_PRED}
+    WHEN 'zero_or_one' THEN forward AND pred = {FIRST_PRED}
     WHEN 'alternative' THEN forward AND array_position(preds, pred) > 0
     WHEN 'negated' THEN size(if(forward, preds, inverse_preds)) > 0
         AND array_position(if(forward, preds, inverse_preds), pred) = 0
@@ -87,17 +93,13 @@ def _follow_sequences(requests: DataFrame, triples: DataFrame, *start: str) -> D
     return arrived.merge().drop("todo")
 
 
-def _index_for(requests: DataFrame, triples: DataFrame, index: ReachIndex | None) -> ReachIndex:
-    """An index of all predicates that some request repeats. Only those that ``index`` lacks are built."""
-    starred = requests.where(_IS_CLOSURE).selectExpr(f"{_FIRST_PRED} AS expr").distinct()
-    if index is None:
-        return build_index(only_relations(predicate_relations(triples), starred))
-    lacking = starred.join(index.members.select("expr").distinct(), "expr", "left_anti")
-    edges = only_relations(predicate_relations(triples), lacking)
-    if edges.isEmpty():
-        return index
-    added = build_index(edges)
-    return ReachIndex(index.members.unionByName(added.members), index.reach.unionByName(added.reach))
+def _unindexed(rows: DataFrame, triples: DataFrame, index: ReachIndex | None) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose predicate ``expr`` the index lacks, and the edges of those predicates."""
+    lacking = rows.select("expr").distinct()
+    if index is not None:
+        lacking = lacking.join(index.members.select("expr").distinct(), "expr", "left_anti")
+    lacking = materialize(lacking)
+    return rows.join(lacking, "expr", "left_semi"), predicate_relations(triples).join(lacking, "expr", "left_semi")
 
 
 def closure_answers(requests: DataFrame, index: ReachIndex, flat_edges: EdgeLookup | None = None) -> DataFrame:
@@ -106,13 +108,13 @@ def closure_answers(requests: DataFrame, index: ReachIndex, flat_edges: EdgeLook
     ``flat_edges`` knows the edges of the predicates that ``index`` leaves out because they cannot chain.
     """
     pair = ["s", "o", "expr"]
-    asked = requests.where(f"{_IS_CLOSURE} AND sub IS NOT NULL AND obj IS NOT NULL")
-    asked = asked.selectExpr("request_id", "path_kind", f"{_FIRST_PRED} AS expr", "sub AS s", "obj AS o").distinct()
+    asked = requests.where(f"{IS_CLOSURE} AND sub IS NOT NULL AND obj IS NOT NULL")
+    asked = asked.selectExpr("request_id", "path_kind", f"{FIRST_PRED} AS expr", "sub AS s", "obj AS o").distinct()
     answered, joined = index.connects(asked), "connected"
     if flat_edges is not None:
         direct = flat_edges(asked).selectExpr(*pair, "true AS direct")
         answered, joined = answered.join(direct, pair, "left"), "connected OR direct IS NOT NULL"
-    return answered.selectExpr("request_id", "expr AS pred", f"{joined} OR ({_ALLOWS_ZERO} AND s = o) AS answer")
+    return answered.selectExpr("request_id", "expr AS pred", f"{joined} OR ({ALLOWS_ZERO} AND s = o) AS answer")
 
 
 def reach_report(questions: DataFrame, index: ReachIndex) -> DataFrame:
@@ -138,17 +140,21 @@ def ask(requests: DataFrame, triples: DataFrame, index: ReachIndex | None = None
         # The last step of a sequence is looked up between two known nodes, so it never fans out.
         last_steps = _follow_sequences(asked, triples, "request_id", "obj", *all_but_last).withColumnRenamed("o", "sub")
         matches = [
-            asked.where(f"{_ALLOWS_ZERO} AND sub = obj"),
+            asked.where(f"{ALLOWS_ZERO} AND sub = obj"),
             one_edge.join(_asked_about(_both_ways(triples), one_edge, ends), ends).where(_ACCEPTS_EDGE),
             last_steps.join(_asked_about(triples, last_steps, triple), triple),
         ]
         return materialize(union_all(match.selectExpr("request_id", "true AS answer") for match in matches))
 
-    votes = run_together(
-        asked.sparkSession,
-        fixed_length_matches,
-        lambda: closure_answers(asked, _index_for(asked, triples, index)).drop("pred"),
-    )
+    def repeated_matches() -> DataFrame:
+        pair = ["s", "o", "expr"]
+        starred = asked.where(IS_CLOSURE).selectExpr("request_id", f"{FIRST_PRED} AS expr", "sub AS s", "obj AS o")
+        lacking, edges = _unindexed(starred.select(*pair).distinct(), triples, index)
+        matches = [starred.join(connected(number_seeds(lacking), edges), pair)]
+        matches += [] if index is None else [index.connects(starred).where("connected")]
+        return union_all(match.selectExpr("request_id", "true AS answer") for match in matches)
+
+    votes = run_together(asked.sparkSession, fixed_length_matches, repeated_matches)
     votes.append(asked.selectExpr("request_id", "false AS answer"))
     return union_all(votes).groupBy("request_id").agg(F.expr("bool_or(answer) AS answer"))
 
@@ -159,23 +165,29 @@ def _fixed_length_objects(asked: DataFrame, triples: DataFrame) -> DataFrame:
     # A request first picks among the labels at its node, so it never meets the edges of a hub that it rejects.
     labels = one_edge.join(nearby.select("sub", "pred", "forward").distinct(), "sub").where(_ACCEPTS_EDGE)
     answers = [
-        asked.where(_ALLOWS_ZERO).selectExpr("request_id", "sub AS o"),
+        asked.where(ALLOWS_ZERO).selectExpr("request_id", "sub AS o"),
         labels.join(nearby, ["sub", "pred", "forward"]).selectExpr("request_id", "obj AS o"),
         _follow_sequences(asked, triples, "request_id", "sub AS o", "preds AS todo"),
     ]
     return union_all(answers)
 
 
-def _objects(asked: DataFrame, triples: DataFrame, get_index: Callable[[], ReachIndex]) -> DataFrame:
-    fixed, index = run_together(asked.sparkSession, lambda: _fixed_length_objects(asked, triples), get_index)
-    repeated = index.follow(asked.where(_IS_CLOSURE).selectExpr("request_id", f"{_FIRST_PRED} AS expr", "sub AS o"))
-    return fixed.unionByName(repeated.drop("expr")).distinct()
+def _repeated_objects(asked: DataFrame, triples: DataFrame, index: ReachIndex | None) -> DataFrame:
+    starred = asked.where(IS_CLOSURE).selectExpr("request_id", f"{FIRST_PRED} AS expr", "sub AS s")
+    lacking, edges = _unindexed(starred.select("expr", "s").distinct(), triples, index)
+    found = [Fanout(starred, ["s", "expr"]).join(reachable(number_seeds(lacking), edges))]
+    found += [] if index is None else [index.follow(starred.withColumnRenamed("s", "o"))]
+    return union_all(rows.select("request_id", "o") for rows in found)
+
+
+def _objects(asked: DataFrame, triples: DataFrame, index: ReachIndex | None) -> DataFrame:
+    kinds = partial(_fixed_length_objects, asked, triples), partial(_repeated_objects, asked, triples, index)
+    return union_all(run_together(asked.sparkSession, *kinds)).distinct()
 
 
 def objects_of(requests: DataFrame, triples: DataFrame, index: ReachIndex | None = None) -> DataFrame:
     """``(request_id, o)`` for the requests that give only ``sub``."""
-    asked = _select(requests, "sub IS NOT NULL AND obj IS NULL")
-    return _objects(asked, triples, lambda: _index_for(asked, triples, index))
+    return _objects(_select(requests, "sub IS NOT NULL AND obj IS NULL"), triples, index)
 
 
 def subjects_of(requests: DataFrame, triples: DataFrame, index: ReachIndex | None = None) -> DataFrame:
@@ -185,7 +197,7 @@ def subjects_of(requests: DataFrame, triples: DataFrame, index: ReachIndex | Non
     return _objects(
         asked.selectExpr("request_id", "path_kind", preds, "inverse_preds", "obj AS sub"),
         triples.selectExpr("obj AS sub", "pred", "sub AS obj"),
-        lambda: _index_for(asked, triples, index).reversed(),
+        index and index.reversed(),
     ).withColumnRenamed("o", "s")
 
 
@@ -218,7 +230,7 @@ def _one_edge_counts(paths: DataFrame, triples: DataFrame) -> DataFrame:
         "*", "explode(array_distinct(if(path_kind = 'negated' AND NOT forward, inverse_preds, preds))) AS pred"
     ).join(label_sets, ["pred", "forward"])
     # The self-loops of p? are already among the pairs of length zero.
-    accepted = named.where(_ACCEPTS_EDGE).where(f"NOT (loop AND {_ALLOWS_ZERO})")
+    accepted = named.where(_ACCEPTS_EDGE).where(f"NOT (loop AND {ALLOWS_ZERO})")
     accepted = accepted.select("path", "labels", "loop", "count").distinct().selectExpr("path", "count AS n")
 
     # A negated set joins the pairs with a label in a direction it uses, less those with only listed labels.
@@ -243,25 +255,24 @@ def _one_edge_counts(paths: DataFrame, triples: DataFrame) -> DataFrame:
 
 
 def _sequence_counts(paths: DataFrame, triples: DataFrame) -> DataFrame:
-    """``(path, n)``: the number of pairs of each sequence.
-
-    Starts that have come to the same nodes go on as one, and ends with the same predecessors are entered as
-    one. So the starts before a hub and the ends after it are multiplied, not paired.
-    """
+    """``(path, n)``: the number of pairs of each sequence. The starts before a hub are never paired with its ends."""
     sequences, edges = _sequences(paths, triples)
-    ends = inverse(merge_twins(inverse(edges).selectExpr("*", "1L AS weight"), ["expr"]))
-    into_ends = Fanout(materialize(ends.withColumnsRenamed({"s": "via", "weight": "n_ends"})), _VIA)
-    onward = Fanout(edges.withColumnRenamed("s", "via"), _VIA)
-    ahead = sequences.selectExpr("path", f"{_FIRST_PRED} AS expr", "slice(preds, 2, size(preds)) AS todo")
-    walkers = merge_twins(edges.selectExpr("*", "1L AS weight"), ["expr"]).join(ahead, "expr").drop("expr")
-    table = ScratchTable(walkers, counting="size(todo) > 1")
-    terms = [table.rows.where("size(todo) = 0").selectExpr("path", "weight AS n")]
-    while True:
-        terms.append(_advance(table.rows.where("size(todo) = 1"), into_ends).selectExpr("path", "weight * n_ends AS n"))
-        if not table.count:
-            return union_all(terms).groupBy("path").agg(F.expr("sum(n) AS n"))
-        moved = materialize(_advance(table.rows.where("size(todo) > 1"), onward))
-        table = ScratchTable(merge_twins(moved, ["path"]), counting="size(todo) > 1")
+    allowed = edges.selectExpr("s AS sub", "expr AS pred", "o AS obj")
+    relations = sequence_layers(allowed, sequences.selectExpr("path AS expr", "preds AS steps"))
+    return relations.edge_counts().toDF("path", "n")
+
+
+def _closure_counts(paths: DataFrame, triples: DataFrame, index: ReachIndex | None) -> DataFrame:
+    """``(path, n)`` for ``p+`` and ``p*``, less the empty paths. A predicate that cannot chain has only its edges."""
+    starred = paths.where(IS_CLOSURE).selectExpr("path", "path_kind", f"{FIRST_PRED} AS expr")
+    _, edges = _unindexed(starred, triples, index)
+    chainable = ScratchTable(link_nodes(edges).select("expr").distinct())
+    indexes = [] if index is None else [index]
+    indexes += [build_index(edges.join(chainable.rows, "expr"))] if chainable.count else []
+    flat = edge_counts(edges.join(chainable.rows, "expr", "left_anti").distinct())
+    sizes = [flat.selectExpr("expr", "n_edges AS n_other", "0L AS n_self")]
+    sizes += [closure_sizes(one).drop("n_starts") for one in indexes]
+    return starred.join(union_all(sizes), "expr").selectExpr("path", f"n_other + if({ALLOWS_ZERO}, 0, n_self) AS n")
 
 
 def pair_counts(requests: DataFrame, triples: DataFrame, index: ReachIndex | None = None) -> DataFrame:
@@ -269,18 +280,12 @@ def pair_counts(requests: DataFrame, triples: DataFrame, index: ReachIndex | Non
     asked = _select(requests, "sub IS NULL AND obj IS NULL")
     asked = asked.selectExpr("*", "to_json(struct(path_kind, preds, inverse_preds)) AS path")
     paths = materialize(asked.select("path", "path_kind", "preds", "inverse_preds").distinct())
-
-    def closure_counts() -> DataFrame:
-        sizes = closure_sizes(_index_for(paths, triples, index))
-        closures = paths.where(_IS_CLOSURE).selectExpr("*", f"{_FIRST_PRED} AS expr").join(sizes, "expr")
-        return closures.selectExpr("path", f"n_other + if({_ALLOWS_ZERO}, 0, n_self) AS n")
-
     terms = run_together(
         asked.sparkSession,
-        closure_counts,
+        lambda: _closure_counts(paths, triples, index),
         lambda: _one_edge_counts(paths, triples),
         lambda: keep_only(asked.sparkSession, lambda: [_sequence_counts(paths, triples)])[0],
     )
-    terms.append(paths.where(_ALLOWS_ZERO).select("path", graph_nodes(triples).groupBy().count().scalar().alias("n")))
+    terms.append(paths.where(ALLOWS_ZERO).select("path", graph_nodes(triples).groupBy().count().scalar().alias("n")))
     totals = splittable(union_all(terms).groupBy("path").agg(F.expr("sum(n) AS n")))
     return asked.join(totals, "path", "left").selectExpr("request_id", "coalesce(n, 0) AS n_pairs")

@@ -1,5 +1,6 @@
 """Predicate sequences of two or three steps, which are indexed like single predicates."""
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -13,6 +14,8 @@ from hopweave.operators.profile import predicate_adjacency
 from hopweave.sources.scratch import materialize
 
 STEP_SEPARATOR = "/"
+# In the name of a sequence, these characters of a step get a backslash.
+_ESCAPED = r"([/\\])"
 # From this many sequences on, they are composed in shared joins instead of one plan each.
 MIN_SHARED_SEQUENCES = 4
 
@@ -26,8 +29,9 @@ def steps_of(expression: Expression) -> tuple[str, ...]:
 
 
 def expression_name(expression: Expression) -> str:
-    """The ``expr`` under which an expression is indexed. It is only a name: a predicate may hold the separator."""
-    return STEP_SEPARATOR.join(steps_of(expression))
+    """The ``expr`` of an expression. No two sequences share one, but a predicate's name may read like a sequence's."""
+    preds = steps_of(expression)
+    return preds[0] if len(preds) == 1 else STEP_SEPARATOR.join(re.sub(_ESCAPED, r"\\\1", pred) for pred in preds)
 
 
 def expression_frame(spark: SparkSession, expressions: Sequence[Expression]) -> DataFrame:
@@ -50,7 +54,17 @@ def expression_edges(triples: DataFrame, expressions: Sequence[Expression]) -> D
 
 
 def _named(sequences: DataFrame) -> DataFrame:
-    return sequences.selectExpr(f"array_join(steps, '{STEP_SEPARATOR}') AS expr", "steps", "size(steps) AS n_steps")
+    escaped = F.transform("steps", lambda pred: F.regexp_replace(pred, _ESCAPED, r"\\$1"))
+    name = F.array_join(F.when(F.size("steps") > 1, escaped).otherwise(F.col("steps")), STEP_SEPARATOR)
+    return sequences.select(name.alias("expr"), "steps", F.size("steps").alias("n_steps"))
+
+
+def step_triples(triples: DataFrame, expressions: Sequence[Expression]) -> DataFrame:
+    """The triples that the steps of some expressions follow. A step ``^p`` gets those of ``p``, turned round."""
+    preds = sorted({pred for expression in expressions for pred in steps_of(expression)})
+    forward = triples.where(F.col("pred").isin(*(pred for pred in preds if not pred.startswith("^"))))
+    backward = triples.where(F.col("pred").isin(*(pred[1:] for pred in preds if pred.startswith("^"))))
+    return forward.select("sub", "pred", "obj").union(backward.selectExpr("obj", "'^' || pred", "sub"))
 
 
 def only_allowed(named: DataFrame, preds: DataFrame) -> DataFrame:

@@ -40,6 +40,27 @@ def coverage(points: DataFrame, spans: DataFrame, keys: Sequence[str], weight: s
     return summed.where("change IS NULL").selectExpr(*points.columns, "before AS cover")
 
 
+def disjoint(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, start, stop)``: spans that hold the same positions per key, each once. None leaves its stretch."""
+    stretches = spans.selectExpr("*", f"explode(sequence(start DIV {STRETCH}, (stop - 1) DIV {STRETCH})) AS stretch")
+    start, stop = f"greatest(start, stretch * {STRETCH}) AS start", f"least(stop, (stretch + 1) * {STRETCH}) AS stop"
+    in_order = f"PARTITION BY {', '.join(keys)}, stretch ORDER BY start, stop DESC"
+    covered = f"max(stop) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    cut = stretches.selectExpr(*keys, "stretch", start, stop)
+    return cut.selectExpr(*keys, f"greatest(start, {covered}) AS start", "stop").where("start < stop")
+
+
+def held_before(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``held`` to rows with a ``position``: how many lower positions the disjoint spans with their keys hold.
+
+    Positions are positive. So the sum of all stops less all starts so far is negative exactly within a span.
+    """
+    borders = spans.selectExpr(*keys, "stack(2, start, -start, stop, stop) AS (position, change)")
+    events = points.unionByName(borders, allowMissingColumns=True)
+    summed = running_total(events, keys, f"position DIV {STRETCH}", "position, change NULLS LAST", "nvl(change, 0)")
+    return summed.where("change IS NULL").selectExpr(*points.columns, "before + if(before < 0, position, 0) AS held")
+
+
 def span_cells(spans: DataFrame) -> DataFrame:
     """A row for each ``cell`` of the fewest aligned blocks of 2**n positions that make up a span.
 

@@ -65,7 +65,7 @@ def answer_sizes(openings: DataFrame, finish: Callable[[DataFrame], DataFrame])
     them is followed.
     """
     openings = materialize(openings.distinct())
-    twins = materialize(twin_starts(openings, [], ["expr", "o"]))
+    twins = materialize(twin_starts(openings, ["expr", "o"]))
     leaders = twins.where("s = twin").drop("twin")
     ends = finish(materialize(openings.join(leaders, "s", "left_semi")))
     marked = ends.join(twins.selectExpr("twin AS s", "s AS o", "true AS in_group"), ["s", "o"], "left")

@@ -74,8 +74,8 @@ def extend_traces(traces: DataFrame, edges: DataFrame) -> DataFrame:
     edges = _walked_edges(traces, edges)
     subjects = splittable(edges.selectExpr("expr", "s", "true AS goes_on").distinct())
     ends = _readable(parse_traces(traces)).selectExpr("*", "element_at(nodes, -1) AS s")
-    onward = edges.join(subjects.withColumnRenamed("s", "o"), ["o", "expr"], "left")
-    extended = ends.join(onward, ["s", "expr"]).selectExpr(
+    onward = materialize(edges.join(subjects.withColumnRenamed("s", "o"), ["o", "expr"], "left"))
+    extended = Fanout(onward, ["s", "expr"]).join(ends).selectExpr(
         "trace_id", "array_append(nodes, o) AS nodes", "true AS extended", "goes_on IS NULL AS done"
     )
     stuck = ends.join(subjects, ["s", "expr"], "left_anti").selectExpr(

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.operators import cycles
-from hopweave.operators.components import CHUNK_EDGES, connected_groups
+from hopweave.operators.chunks import CHUNK_EDGES
+from hopweave.operators.components import connected_groups
 from hopweave.operators.condensation import condense, condense_chainable
 from hopweave.operators.propagation import levelled_links
 from hopweave.operators.reduction import edge_roles

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopweave.frames import union_all
 from hopweave.operators import reach_index, sequences
 from hopweave.operators.boundary import link_nodes
 from hopweave.operators.condensation import condense_chainable
@@ -92,6 +93,40 @@ def index_sequences(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read_entries(_sequence_entries(store, preds)).reach_counts()
 
 
+def index_hub_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    expressions: Sequence[Expression] = (("isA", "^isA"), ("cites", "^cites"), ("bornIn", "^livesIn")),
+) -> DataFrame:
+    """Index sequences that meet in hubs, such as same class, and give each node's cluster, neighbours and reach.
+
+    A step ``^p`` follows ``p`` backwards. The edges of such a sequence are counted, but never listed.
+    """
+    store = IndexStore(spark, f"{output_folder(spark, output_dir)}/two_way", source=graph_stamp(spark, data_dir))
+    index = store.ensure(sequences.step_triples(graph_of(spark, data_dir), expressions), expressions)
+    counted = index.reach_counts().join(index.members.select("expr", "node", "n_out"), ["node", "expr"])
+    return counted.selectExpr("expr", "node", "cluster", "cyclic", "n_out AS n_next", "n_reachable")
+
+
+def index_allowed_expressions(store: IndexStore, triples: DataFrame, preds: DataFrame) -> DataFrame:
+    """Index the chainable ones of ``preds`` and then of their sequences, and measure each index as it is read back.
+
+    Rows name their steps one by one, since a predicate such as a full IRI may read like a sequence.
+    """
+    singles = preds.withColumnRenamed("pred", "expr")
+    store.add_predicates(triples, only=singles)
+    store.add_sequences(triples, preds)
+
+    def measured(entries: DataFrame) -> DataFrame:
+        named = entries.select("expr", "steps")
+        return store.read([entry.steps for entry in named.collect()]).summary().join(named, "expr")
+
+    kinds = _predicate_entries(store).join(singles, "expr", "left_semi"), _sequence_entries(store, preds)
+    steps = (f"nvl(get(steps, {at}), '') AS step_{at + 1}" for at in range(3))
+    return union_all(map(measured, kinds)).selectExpr(*steps, "n_edges", "n_nodes", "n_pairs")
+
+
 def resume_index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Finish a stopped build of predicate indexes, and say for each predicate whether it was kept or built."""
     triples, store = open_store(spark, data_dir, output_dir)
@@ -155,11 +190,15 @@ def replace_and_read_index(
     replaced: str = "kindOf",
     wanted: Sequence[str] = ("unitof", "kindOf", "crew(s)_", "cites"),
 ) -> DataFrame:
-    """Keep several indexes in one folder, build one of them anew, and read the clusters of those ``wanted``."""
+    """Keep several indexes in one folder, build one of them anew, and read the clusters of those ``wanted``.
+
+    Whatever else the folder holds may stem from another graph, and is not read.
+    """
     triples, store = open_store(spark, data_dir, output_dir)
     store.ensure(triples, stored)
     store.write(triples, [replaced])
-    return store.read(wanted).members.selectExpr("expr AS pred", "node", "cluster", "cyclic")
+    index = store.read([pred for pred in wanted if pred in (*stored, replaced)])
+    return index.members.selectExpr("expr AS pred", "node", "cluster", "cyclic")
 
 
 def index_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from hopweave.operators.paths import only_relations, predicate_relations, sequen
 from hopweave.operators.reach_index import ReachIndex
 from hopweave.operators.sequences import Expression, expression_name
 from hopweave.plans.indexing import open_store
+from hopweave.sources.index_store import IS_PREDICATE
 from hopweave.sources.scratch import materialize
 from hopweave.sources.tables import starts_of
 
@@ -101,7 +102,8 @@ def seeded_star_from_index(spark: SparkSession, data_dir: str, output_dir: str |
     store.add_predicates(triples, only=starts)
     edges = only_relations(predicate_relations(triples), starts)
     direct = splittable(store.pending(edges).join(starts, ["s", "expr"], "left_semi")).distinct()
-    return stars.star_from(store.read(), starts).unionByName(direct).withColumnRenamed("expr", "pred")
+    index = store.read_entries(only_relations(store.catalogue().where(IS_PREDICATE), starts))
+    return stars.star_from(index, starts).unionByName(direct).withColumnRenamed("expr", "pred")
 
 
 def star_without_entry(

@@ -2,40 +2,42 @@
 
 ::
 
-    catalogue/                       a row per finished index, which names its build
-    builds/<build>/members/<name>/   one folder per expression
-    builds/<build>/reach/<name>/
+    catalogue/                       a row per finished index, which names its build and later patches
+    builds/<build>/<table>/<name>/   the tables of a ReachIndex, with one folder per expression
+    builds/<build>/retired/<name>/   for a patch, the connected pieces that it replaces
     nodes/<source>/                  the nodes of the whole graph
 
-A build never touches the files of another, and it is saved by writing the catalogue. Files that the
-catalogue does not name, left by a stopped build or a replaced index, are never read.
+An index is known by its steps, never by its name. A build never touches the files of another, and it is saved
+by writing the catalogue. Files that the catalogue does not name, left by a stopped build or a replaced index,
+are never read.
 """
 
 import logging
 import time
 import uuid
-from collections.abc import Sequence
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 from threading import Lock
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hopweave.concurrency import run_together
 from hopweave.frames import empty_frame, union_all
-from hopweave.functions.digests import set_digest
 from hopweave.operators import sequences
-from hopweave.operators.boundary import keep_chainable, link_nodes
-from hopweave.operators.changes import recondense
+from hopweave.operators.boundary import keep_chainable
+from hopweave.operators.changes import affected_nodes
 from hopweave.operators.closure import transitive_closure
-from hopweave.operators.components import cycle_members
-from hopweave.operators.condensation import CondensedGraph, condense, distinct_edges
-from hopweave.operators.labels import interval_labels
+from hopweave.operators.labels import TABLE_SCHEMAS
 from hopweave.operators.paths import graph_nodes, only_relations, predicate_relations
-from hopweave.operators.profile import edge_counts, relation_profile
-from hopweave.operators.reach_index import ReachIndex
-from hopweave.operators.sequences import Expression, expression_edges, expression_frame, steps_of
+from hopweave.operators.reach_index import ReachIndex, index_of
+from hopweave.operators.relays import Relations, plain_relations, sequence_layers
+from hopweave.operators.sequences import Expression, expression_edges, expression_frame, expression_name, steps_of
 from hopweave.sources import folders
 from hopweave.sources.scratch import materialize, scratch_scope
 from hopweave.sources.sinks import read_by_name, write_by_name
@@ -47,98 +49,140 @@ log = logging.getLogger(__name__)
 BUILD_SHARE = 0.25
 EDGES_PER_BUILD = 5_000_000_000
 # Builds under way at once. That fills the gaps between their small jobs, and is what a stop can lose.
-CONCURRENT_BUILDS = 3
+CONCURRENT_BUILDS = 5
+# An index is built anew, not patched, once it has this many patches or they would replace over this share of it.
+MAX_PATCHES = 8
+MAX_RETIRED_SHARE = 0.5
 
 IS_PREDICATE = "size(steps) = 1"
 
-_CATALOGUE_SCHEMA = """expr string, steps array<string>, chainable boolean, n_edges bigint, n_nodes bigint,
-    n_sources bigint, n_sinks bigint, cyclic boolean, max_cluster bigint, max_hops bigint, n_pairs bigint,
-    index_rows bigint, save_no int, save_ms bigint, build string, fingerprint string, source string"""
-_MEMBERS_SCHEMA = """expr string, node {node}, n_out bigint, n_in bigint, cluster {node}, cyclic boolean,
-    cluster_size bigint, depth bigint, position bigint, bound bigint, place bigint"""
-_REACH_SCHEMA = "expr string, place bigint, cluster_size bigint, start bigint, stop bigint"
+_COUNTS = "n_edges n_nodes n_sources n_sinks max_cluster max_hops n_pairs index_rows hub_rows n_retired".split()
+_CATALOGUE_SCHEMA = f"""expr string, steps array<string>, chainable boolean, cyclic boolean,
+    {", ".join(f"{name} bigint" for name in _COUNTS)}, save_no int, save_ms bigint, build string,
+    patches array<string>, fingerprint string, source string"""
+_OUTCOME_SCHEMA = "expr string, outcome string, n_edges bigint, n_pairs bigint"
+_OTHER_SCHEMAS = {"retired": "expr string, piece {0}", "nodes": "node {0}"}
+_PIECE = ["piece", "expr"]
+
+Steps = tuple[str, ...]
 
 
 class _Pending(NamedTuple):
-    """Rows ``(expr, steps, n_edges)`` for the indexes to build, and distinct edges that include theirs."""
+    """The number of edges of each index to build, and stored relations that include theirs."""
+
+    relations: Relations
+    sizes: dict[Steps, int]
+
+
+class _Patch(NamedTuple):
+    """What a save has to label, the stored pieces that it keeps and retires, and the patched indexes' new history."""
 
-    edges: DataFrame
-    sized: list[Row]
+    relations: Relations
+    kept: ReachIndex | None = None
+    retired: DataFrame | None = None
+    histories: dict[str, dict] = {}
 
 
-def _fingerprints(edges: DataFrame) -> DataFrame:
-    """``(expr, fingerprint, n_edges)``. The fingerprint differs as soon as the distinct edges do."""
-    return edges.groupBy("expr").agg(set_digest("s", "o").alias("fingerprint"), F.expr("count(*) AS n_edges"))
+def _by_kind(expressions: Iterable[Expression]) -> list[list[Steps]]:
+    """The predicates and the sequences apart, since one of each may have the same name."""
+    listed = sorted({steps_of(expression) for expression in expressions})
+    kinds = [steps for steps in listed if len(steps) == 1], [steps for steps in listed if len(steps) > 1]
+    return [kind for kind in kinds if kind]
 
 
-def _with_steps(rows: DataFrame, named: DataFrame | None) -> DataFrame:
-    """Add ``steps`` from the sequences ``named``; without them, every ``expr`` is a predicate."""
-    if named is None:
-        return rows.selectExpr("*", "array(expr) AS steps")
-    return rows.join(named.select("expr", "steps"), "expr")
+def _relations(triples: DataFrame, listed: Sequence[Steps]) -> Relations:
+    """The relations of some predicates, or of some sequences."""
+    used = triples.where(F.col("pred").isin(*sorted({pred for steps in listed for pred in steps})))
+    if len(listed[0]) == 1:
+        return plain_relations(predicate_relations(used))
+    allowed = materialize(used.select("sub", "pred", "obj").distinct())
+    return sequence_layers(allowed, expression_frame(triples.sparkSession, listed).coalesce(1))
 
 
-def _grouped(sized: Sequence[Row], limit: float) -> list[list[Expression]]:
-    """Pack rows ``(steps, n_edges)``, largest first, into groups within the limit. A larger one stays alone."""
+def _profiles(relations: Relations, named: DataFrame | None) -> dict[Steps, Row]:
+    """The profile of each relation that has edges. Without ``named`` sequences, they are predicates."""
+    profile = relations.profile()
+    rows = profile.selectExpr("*", "array(expr) AS steps") if named is None else profile.join(named, "expr")
+    return {tuple(row.steps): row for row in rows.collect()}
+
+
+def _grouped(sizes: dict[Steps, int], limit: float) -> list[list[Expression]]:
+    """Pack expressions, largest first, into groups within the limit. A larger one stays alone."""
     groups, room = [], []
-    for row in sorted(sized, key=lambda row: (-row.n_edges, row.steps)):
-        chosen = next((number for number, free in enumerate(room) if row.n_edges <= free), len(groups))
+    for steps, size in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
+        chosen = next((number for number, free in enumerate(room) if size <= free), len(groups))
         if chosen == len(groups):
             groups.append([])
             room.append(limit)
-        groups[chosen].append(row.steps)
-        room[chosen] -= row.n_edges
+        groups[chosen].append(list(steps))
+        room[chosen] -= size
     return groups
 
 
+def _require_distinct_names(expressions: Iterable[Expression]) -> None:
+    named = {}
+    for steps in map(steps_of, expressions):
+        if (other := named.setdefault(expression_name(steps), steps)) != steps:
+            raise ValueError(f"{other} and {steps} read alike; ask for them in separate calls.")
+
+
+def _not_among(expressions: Sequence[Expression], entries: Sequence[Row]) -> list[Expression]:
+    stored = {tuple(entry.steps) for entry in entries}
+    return [expression for expression in expressions if steps_of(expression) not in stored]
+
+
+def _without(index: ReachIndex, pieces: DataFrame) -> ReachIndex:
+    return index.filtered(lambda rows: rows.join(pieces, _PIECE, "left_anti"))
+
+
 class IndexStore:
     """The indexes in one folder. One job at a time may write to it; readers are never disturbed.
 
     ``source`` names the version of the triples that are passed to the methods, such as the
     :func:`hopweave.sources.folders.stamp` of their table. An index built from the same source is trusted. Any
-    other is compared with the triples before it is used, and built anew if its edges have changed.
+    other is compared with the triples before it is used, and its changed connected pieces are indexed anew.
+    ``sizes`` are those of :func:`hopweave.operators.labels.interval_labels`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, node_type: str = "bigint", source: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, node_type: str = "bigint", source: str | None = None, **sizes: int
+    ) -> None:
         self.spark = spark
         self.path = path
         self._source = source
-        self._schemas = {
-            "members": _MEMBERS_SCHEMA.format(node=node_type),
-            "reach": _REACH_SCHEMA,
-            "nodes": f"node {node_type}",
-        }
-        self._catalogue = VersionedTable(spark, f"{path}/catalogue", _CATALOGUE_SCHEMA, ["expr"], ONE_BUCKET)
+        self._sizes = sizes
+        self._schemas = {name: ddl.format(node_type) for name, ddl in (TABLE_SCHEMAS | _OTHER_SCHEMAS).items()}
+        self._catalogue = VersionedTable(spark, f"{path}/catalogue", _CATALOGUE_SCHEMA, ["steps"], ONE_BUCKET)
         self._saving = Lock()
 
     def catalogue(self) -> DataFrame:
-        """A row per finished index, with its shape and size, and the number and building time of its save."""
-        return self._catalogue.read()
+        """A row per finished index, with its shape and size, and the number and building time of its save.
+
+        Entries of the earlier layout, which knew no patches, do not count as finished.
+        """
+        return self._catalogue.read().where("patches IS NOT NULL")
 
     def entries(self, expressions: Sequence[Expression]) -> DataFrame:
         """The catalogue rows of those ``expressions`` that are stored."""
         return self.catalogue().where(F.col("steps").isin([F.lit(list(steps_of(one))) for one in expressions]))
 
     def pending(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``expr`` has no finished index."""
-        return rows.join(self.catalogue().select("expr"), "expr", "left_anti")
+        """The rows without a finished index: of their ``steps`` if they have any, else of the predicate ``expr``."""
+        if "steps" in rows.columns:
+            return rows.join(self.catalogue().select("steps"), "steps", "left_anti")
+        return rows.join(self.catalogue().where(IS_PREDICATE).select("expr"), "expr", "left_anti")
 
     def read(self, expressions: Sequence[Expression] | None = None) -> ReachIndex:
         """All finished indexes, or only the folders of ``expressions``. Those not stored give no rows."""
-        if expressions is not None:
-            return self._open(self.entries(expressions).collect())
-        return self.read_entries(self.catalogue())
+        return self.read_entries(self.catalogue() if expressions is None else self.entries(expressions))
 
     def read_entries(self, entries: DataFrame) -> ReachIndex:
-        """The indexes that some rows of the catalogue describe."""
-        current = entries.select("expr", "build")
-        builds = [row.build for row in current.select("build").distinct().collect()]
-
-        def current_rows(table: str) -> DataFrame:
-            parts = [self._scan(build, table).withColumn("build", F.lit(build)) for build in builds]
-            return union_all(parts).join(current, ["expr", "build"], "left_semi").drop("build")
+        """The indexes that some rows of the catalogue describe. Two with the same name raise ``ValueError``."""
+        return self._open(entries.collect())
 
-        return ReachIndex(current_rows("members"), current_rows("reach")) if builds else self._open([])
+    def read_current(self, triples: DataFrame, entries: DataFrame) -> ReachIndex:
+        """As :meth:`read_entries`, but without the indexes that are stale. Nothing is written."""
+        return self._open(self._verify(triples, entries)[0])
 
     def nodes(self, triples: DataFrame) -> DataFrame:
         """The nodes of the whole graph, which every star pairs with themselves; stored ones if there are any."""
@@ -147,32 +191,41 @@ class IndexStore:
 
     def closure(self, triples: DataFrame, expressions: Sequence[Expression]) -> DataFrame:
         """``(expr, s, o)`` for ``p+``: from the index where a current one is stored, else by searching ``triples``."""
+        _require_distinct_names(expressions)
         stored, _ = self._verify(triples, self.entries(expressions))
         pairs = self._open(stored).pairs()
         missing = _not_among(expressions, stored)
         return pairs.unionByName(transitive_closure(expression_edges(triples, missing))) if missing else pairs
 
     def write(self, triples: DataFrame, expressions: Sequence[Expression]) -> None:
-        """Build the indexes of ``expressions``, chainable or not, in place of any stored ones."""
-        started = time.monotonic()
-        with scratch_scope(self.spark):
-            self._save(condense(expression_edges(triples, expressions)), expressions, started)
+        """Build the whole indexes of ``expressions``, chainable or not, in place of any stored ones."""
+        self._build(triples, expressions, patch=False)
 
     def ensure(self, triples: DataFrame, expressions: Sequence[Expression]) -> ReachIndex:
-        """Read the indexes of ``expressions``, after building those that are missing or stale."""
-        stored, _ = self._verify(triples, self.entries(expressions))
-        if missing := _not_among(expressions, stored):
-            self.write(triples, missing)
-            return self.read(expressions)
-        return self._open(stored)
+        """Read the indexes of ``expressions``, after building those that are missing and updating the stale."""
+        _require_distinct_names(expressions)
+        stored, _ = self._confirm(triples, self.entries(expressions))
+        return self._open([*stored, *self._build(triples, _not_among(expressions, stored))])
+
+    def update(self, pred: str, triples: DataFrame, edited: DataFrame) -> None:
+        """Bring a predicate's index up to date, given edges ``(expr, s, o)`` that include all ``edited`` since.
+
+        Only the connected pieces that they change are labelled and written.
+        """
+        self._build(triples, [pred], edited=edited)
 
     def add_predicates(self, triples: DataFrame, only: DataFrame | None = None, flat_too: bool = False) -> None:
         """Index the predicates, or those in ``only`` ``(expr)``, that have no current index.
 
         Those that cannot chain need none, and are left out unless ``flat_too`` is set.
         """
+        self.drop_stale(triples, IS_PREDICATE)
         with scratch_scope(self.spark):
-            self._save_in_groups(self._pending_predicates(triples, only, flat_too))
+            edges = self.pending(predicate_relations(triples))
+            edges = edges if only is None else only_relations(edges, only)
+            relations = plain_relations(edges if flat_too else keep_chainable(edges)).stored()
+            sizes = {(row.expr,): row.n_edges for row in relations.edge_counts().collect()}
+            self._save_in_groups(_Pending(relations, sizes))
 
     def add_sequences(self, triples: DataFrame, preds: DataFrame) -> None:
         """Index the chainable sequences of ``preds`` that have no current index. Others are not even composed."""
@@ -180,23 +233,14 @@ class IndexStore:
             self._save_in_groups(self._pending_sequences(triples, preds))
 
     def add_all(self, triples: DataFrame, preds: DataFrame) -> None:
-        """:meth:`add_predicates` and then :meth:`add_sequences`, in groups sized by the edges of both.
+        """:meth:`add_predicates` and then :meth:`add_sequences`, whose edges are worked out meanwhile.
 
         The nodes of the source are stored too, so that no star has to scan the triples.
         """
-        finding = partial(self._pending_predicates, triples), partial(self._pending_sequences, triples, preds)
+        first = partial(self.add_predicates, triples), partial(self._save_nodes, triples)
         with scratch_scope(self.spark):
-            waves = run_together(self.spark, *finding)
-            run_together(self.spark, partial(self._save_in_groups, *waves), partial(self._save_nodes, triples))
-
-    def update(self, expression: Expression, triples: DataFrame, edited: DataFrame) -> None:
-        """Bring one stored index up to date, looking for changed cycles only around the ``edited`` edges."""
-        started = time.monotonic()
-        current, _ = self._verify(triples, self.entries([expression]))
-        if not current:
-            with scratch_scope(self.spark):
-                graph = recondense(self.read([expression]), expression_edges(triples, [expression]), edited)
-                self._save(graph, [expression], started)
+            *_, pending = run_together(self.spark, *first, partial(self._pending_sequences, triples, preds))
+            self._save_in_groups(pending)
 
     def refresh_predicates(self, triples: DataFrame) -> DataFrame:
         """Match the indexes of single predicates to a new graph, writing only what differs.
@@ -204,26 +248,26 @@ class IndexStore:
         Returns ``(expr, outcome, n_edges, n_pairs)`` for each that chains now or did before. The outcome is
         ``created``, ``rebuilt``, ``kept`` or ``dropped``.
         """
-        edges = distinct_edges(predicate_relations(triples))
-        outcomes = self._refresh(edges.rows, None, self.catalogue().where(IS_PREDICATE))
-        edges.discard()
-        return outcomes
+        with scratch_scope(self.spark):
+            relations = plain_relations(predicate_relations(triples)).stored()
+            return self._refresh(relations, None, self.catalogue().where(IS_PREDICATE))
 
     def refresh_sequences(self, triples: DataFrame, preds: DataFrame) -> DataFrame:
         """As :meth:`refresh_predicates`, for the sequences of two or three different ``preds``."""
-        allowed, stored = sequences.allowed_triples(triples, preds), sequences.only_allowed(self.catalogue(), preds)
-        candidates = sequences.repeatable_sequences(allowed).drop("n_steps").union(stored.select("expr", "steps"))
-        named = materialize(candidates.distinct())
-        return self._refresh(sequences.sequence_edges(allowed, named), named, stored)
+        with scratch_scope(self.spark):
+            allowed, stored = sequences.allowed_triples(triples, preds), sequences.only_allowed(self.catalogue(), preds)
+            candidates = sequences.repeatable_sequences(allowed).drop("n_steps").union(stored.select("expr", "steps"))
+            named = materialize(candidates.distinct())
+            return self._refresh(sequence_layers(allowed, named).stored(), named, stored)
 
     def drop_stale(self, triples: DataFrame, among: str = "true") -> None:
         """Forget the indexes, of those that meet a SQL condition, whose edges are not those of ``triples``."""
-        _, stale = self._verify(triples, self.catalogue().where(among))
-        self._drop([entry.expr for entry in stale])
+        _, stale = self._confirm(triples, self.catalogue().where(among))
+        self._record(dropped=stale)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no finished index needs, which the store's owner may remove between runs."""
-        used = {name for row in self.catalogue().select("build", "source").distinct().collect() for name in row}
+        used = {name for entry in self.catalogue().collect() for name in (entry.build, entry.source, *entry.patches)}
         unused = [
             f"{parent}/{name}"
             for parent in (f"{self.path}/builds", f"{self.path}/nodes")
@@ -232,103 +276,151 @@ class IndexStore:
         ]
         return unused + self._catalogue.obsolete_folders()
 
-    def write_files(self, graph: CondensedGraph) -> str:
-        """The first half of a build: write the index tables, which nobody reads yet. Returns the build's name."""
-        build = uuid.uuid4().hex
-        members, reach = interval_labels(graph)
-        run_together(
-            self.spark,
-            lambda: write_by_name(members, "expr", self._table_path(build, "members"), order=["position"]),
-            lambda: write_by_name(reach, "expr", self._table_path(build, "reach"), order=["place"]),
-        )
+    def write_files(self, index: ReachIndex, retired: DataFrame | None = None) -> str:
+        """The first half of a save: write the index tables, which nobody reads yet. Returns the build's name."""
+        build, tables = uuid.uuid4().hex, index.tables() | ({} if retired is None else {"retired": retired})
+
+        def write(table: str, rows: DataFrame) -> None:
+            order = [column for column in ("piece", "place", "position") if column in rows.columns]
+            write_by_name(rows, "expr", self._table_path(build, table), order)
+
+        run_together(self.spark, *(partial(write, *item) for item in tables.items()))
         return build
 
     def _verify(self, triples: DataFrame, entries: DataFrame) -> tuple[list[Row], list[Row]]:
         """Split catalogue rows into the current and the stale. Only those of another source cost a scan."""
-        rows = entries.collect()
-        doubtful = [row for row in rows if self._source is None or row.source != self._source]
-        if not doubtful:
-            return rows, []
-        with scratch_scope(self.spark):
-            edges = expression_edges(triples, [row.steps for row in doubtful]).distinct()
-            actual = dict(_fingerprints(edges).drop("n_edges").collect())
-        stale = {row.expr: row for row in doubtful if row.fingerprint != actual.get(row.expr)}
-        return [row for row in rows if row.expr not in stale], list(stale.values())
-
-    def _refresh(self, edges: DataFrame, named: DataFrame | None, stored: DataFrame) -> DataFrame:
-        chains = link_nodes(edges).selectExpr("expr", "true AS chains").distinct()
-        before = stored.selectExpr("expr", "chainable AS chained", "fingerprint AS stored")
-        now = _with_steps(_fingerprints(edges), named).join(chains, "expr", "left")
-        outcome = """CASE WHEN NOT chains THEN if(chained, 'dropped', NULL) WHEN NOT chained THEN 'created'
-                          WHEN fingerprint = stored THEN 'kept' ELSE 'rebuilt' END AS outcome"""
-        compared = materialize(now.join(before, "expr", "full").fillna(False).fillna(0).selectExpr("*", outcome))
-        self._save_in_groups(_Pending(edges, compared.where("outcome IN ('created', 'rebuilt')").collect()))
-        outdated = compared.where("NOT chains AND NOT fingerprint <=> stored").join(before, "expr", "left_semi")
-        self._drop([row.expr for row in outdated.select("expr").collect()])
-        reported = compared.where("outcome IS NOT NULL").select("expr", "outcome", "n_edges")
-        return reported.join(self.catalogue().select("expr", "n_pairs"), "expr", "left")
-
-    def _pending_predicates(
-        self, triples: DataFrame, only: DataFrame | None = None, flat_too: bool = False
-    ) -> _Pending:
-        self.drop_stale(triples, IS_PREDICATE)
-        edges = self.pending(predicate_relations(triples))
-        edges = edges if only is None else only_relations(edges, only)
-        edges = distinct_edges(edges if flat_too else keep_chainable(edges)).rows
-        return _Pending(edges, _with_steps(edge_counts(edges), None).collect())
+        rows, stale = {tuple(row.steps): row for row in entries.collect()}, []
+        for listed in _by_kind(steps for steps, row in rows.items() if not self._source or row.source != self._source):
+            with scratch_scope(self.spark):
+                actual = dict(_relations(triples, listed).profile().select("expr", "fingerprint").collect())
+            stale += [rows.pop(steps) for steps in listed if rows[steps].fingerprint != actual.get(rows[steps].expr)]
+        return list(rows.values()), stale
+
+    def _confirm(self, triples: DataFrame, entries: DataFrame) -> tuple[list[Row], list[Row]]:
+        """:meth:`_verify`, and note the source on the current indexes, so that they are not compared again."""
+        current, stale = self._verify(triples, entries)
+        if self._source:
+            self._record([row.asDict() | {"source": self._source} for row in current if row.source != self._source])
+        return current, stale
+
+    def _refresh(self, relations: Relations, named: DataFrame | None, stored: DataFrame) -> DataFrame:
+        now, before = _profiles(relations, named), {tuple(entry.steps): entry for entry in stored.collect()}
+        same = {steps for steps in now.keys() & before.keys() if now[steps].fingerprint == before[steps].fingerprint}
+        chains, chained = ({steps for steps, row in rows.items() if row.chainable} for rows in (now, before))
+        self._save_in_groups(_Pending(relations, {steps: now[steps].n_edges for steps in chains - same}))
+        self._record(dropped=[before[steps] for steps in before.keys() - chains - same])
+        outcomes = {
+            "created": chains - chained,
+            "rebuilt": (chains & chained) - same,
+            "kept": chains & same,
+            "dropped": chained - chains,
+        }
+        edges = {steps: row.n_edges for steps, row in now.items()}
+        pairs = {tuple(entry.steps): entry.n_pairs for entry in self.catalogue().collect()}
+        rows = [
+            dict(expr=expression_name(steps), outcome=outcome, n_edges=edges.get(steps, 0), n_pairs=pairs.get(steps))
+            for outcome, listed in outcomes.items()
+            for steps in listed
+        ]
+        return self._frame(rows, _OUTCOME_SCHEMA)
 
     def _pending_sequences(self, triples: DataFrame, preds: DataFrame) -> _Pending:
         self.drop_stale(triples, f"NOT {IS_PREDICATE}")
         allowed = sequences.allowed_triples(triples, preds)
         named = materialize(self.pending(sequences.repeatable_sequences(allowed)))
-        edges = sequences.sequence_edges(allowed, named)
-        return _Pending(edges, _with_steps(relation_profile(edges).where("chainable"), named).collect())
-
-    def _save_in_groups(self, *waves: _Pending) -> None:
-        """Build the waves one after the other, in groups that are saved as soon as each is built."""
+        relations = sequence_layers(allowed, named).stored()
+        profiles = _profiles(relations, named)
+        return _Pending(relations, {steps: row.n_edges for steps, row in profiles.items() if row.chainable})
 
-        def build(edges: DataFrame, group: list[Expression]) -> None:
+    def _build(self, triples: DataFrame, expressions: Sequence[Expression], **options) -> list[Row]:
+        def build(listed: list[Steps]) -> list[Row]:
             started = time.monotonic()
             with scratch_scope(self.spark):
-                own = materialize(edges.join(expression_frame(self.spark, group), "expr", "left_semi"))
-                self._save(CondensedGraph(own, cycle_members(own)), group, started)
+                return self._save(_relations(triples, listed), listed, started, **options)
 
-        sizes = dict(self.catalogue().where("chainable").select("expr", "n_edges").collect())
-        sizes |= {row.expr: row.n_edges for wave in waves for row in wave.sized}
-        limit = min(BUILD_SHARE * sum(sizes.values()), EDGES_PER_BUILD)
-        for edges, sized in waves:
-            builds = (partial(build, edges, group) for group in _grouped(sized, limit))
-            run_together(self.spark, *builds, at_once=CONCURRENT_BUILDS)
+        saves = run_together(self.spark, *(partial(build, listed) for listed in _by_kind(expressions)), at_once=2)
+        return [entry for entries in saves for entry in entries]
 
-    def _save(self, graph: CondensedGraph, expressions: Sequence[Expression], started: float) -> None:
+    def _save_in_groups(self, pending: _Pending) -> None:
+        """Build in groups, each of which is saved as soon as it is built."""
+
+        def build(group: list[Expression]) -> None:
+            started = time.monotonic()
+            with scratch_scope(self.spark):
+                self._save(pending.relations.only([*map(expression_name, group)]), group, started)
+
+        sizes = {tuple(entry.steps): entry.n_edges for entry in self.catalogue().where("chainable").collect()}
+        limit = min(BUILD_SHARE * sum((sizes | pending.sizes).values()), EDGES_PER_BUILD)
+        builds = (partial(build, group) for group in _grouped(pending.sizes, limit))
+        run_together(self.spark, *builds, at_once=CONCURRENT_BUILDS)
+
+    def _plan_patch(self, relations: Relations, stored: list[Row], edited: DataFrame | None) -> _Patch:
+        """Let the ``stored`` indexes keep their unchanged pieces. Relays tie pieces together, and rule that out."""
+        stored = [entry for entry in stored if len(entry.patches) < MAX_PATCHES]
+        if not stored or relations.corrections is not None:
+            return _Patch(relations)
+        old = self._open(stored)
+        affected = materialize(affected_nodes(old, relations.only([entry.expr for entry in stored]).edges, edited))
+        n_retired = dict(affected.groupBy("expr").agg(F.count("piece")).collect())
+        histories = {
+            entry.expr: {"build": entry.build, "patches": entry.patches, "n_retired": total}
+            for entry in stored
+            if (total := entry.n_retired + n_retired.get(entry.expr, 0)) <= MAX_RETIRED_SHARE * entry.n_nodes
+        }
+        if not histories:
+            return _Patch(relations)
+        is_patched = F.col("expr").isin(*histories)
+        around = relations.edges.join(affected.where(is_patched).selectExpr("expr", "node AS s"), ["s", "expr"], "semi")
+        edges = relations.edges.where(~is_patched).unionByName(around)
+        retired = affected.where(is_patched).where("node = piece").select(*_PIECE)
+        return _Patch(Relations(edges), _without(old.only(*histories), retired), retired, histories)
+
+    def _save(
+        self,
+        relations: Relations,
+        expressions: Sequence[Expression],
+        started: float,
+        patch: bool = True,
+        edited: DataFrame | None = None,
+    ) -> list[Row]:
         """Write a build and record it. Each of ``expressions`` gets an entry even if it has no edges."""
-        build = self.write_files(graph)
-        summary = ReachIndex(self._scan(build, "members"), self._scan(build, "reach")).summary()
-        measured = summary.join(_fingerprints(graph.edges).drop("n_edges"), "expr")
-        entries = expression_frame(self.spark, expressions).join(measured, "expr", "left").fillna(0).fillna(False)
-        entries = materialize(entries.selectExpr("*", "n_nodes > n_sources + n_sinks AS chainable"))
-        milliseconds = round(1000 * (time.monotonic() - started))
-        with self._saving:
-            catalogue = self.catalogue()
-            logged = {
-                "save_no": catalogue.selectExpr("nvl(max(save_no), 0) + 1").scalar(),
-                "save_ms": F.lit(milliseconds).cast("bigint"),
-                "build": F.lit(build),
-                "source": F.lit(self._source).cast("string"),
-            }
-            others = catalogue.join(entries, "expr", "left_anti")
-            self._catalogue.replace(others.unionByName(entries.withColumns(logged)))
+        plan = self._plan_patch(relations, self.entries(expressions).collect() if patch else [], edited)
+        written = index_of(plan.relations, **self._sizes)
+        whole = plan.kept.union(written) if plan.kept else written
+        steps = partial(self.write_files, written, plan.retired), lambda: whole.summary().collect()
+        build, summaries = run_together(self.spark, *steps)
+
+        measured, milliseconds = {row.expr: row.asDict() for row in summaries}, 1000 * (time.monotonic() - started)
+        blank = dict.fromkeys(_COUNTS, 0) | {"cyclic": False, "fingerprint": None, "build": build, "patches": []}
+        entries = []
+        for expression in expressions:
+            name = expression_name(expression)
+            entry = blank | measured.get(name, {}) | {"expr": name, "steps": list(steps_of(expression))}
+            if history := plan.histories.get(name):
+                entry |= history | {"patches": [*history["patches"], build]}
+            entry["chainable"] = entry["n_nodes"] > entry["n_sources"] + entry["n_sinks"]
+            entries.append(entry | {"save_ms": round(milliseconds), "source": self._source})
+        self._record(entries)
         log.info("Saved %d indexes in %s after %d ms", len(expressions), self.path, milliseconds)
+        return [Row(**entry) for entry in entries]
+
+    def _record(self, entries: Sequence[dict] = (), dropped: Sequence[Row] = ()) -> None:
+        """Write the catalogue with ``entries`` and without the ``dropped``. New entries share the next save number."""
+        if not (replaced := {tuple(entry["steps"]) for entry in (*entries, *dropped)}):
+            return
+        with self._saving:
+            rows = [entry.asDict() for entry in self.catalogue().collect()]
+            save = {"save_no": max((row["save_no"] for row in rows), default=0) + 1}
+            rows = [*(row for row in rows if tuple(row["steps"]) not in replaced), *(save | entry for entry in entries)]
+            self._catalogue.replace(self._frame(rows, _CATALOGUE_SCHEMA))
+
+    def _frame(self, rows: list[dict], ddl: str) -> DataFrame:
+        return self.spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl))))
 
     def _save_nodes(self, triples: DataFrame) -> None:
         if self._source and not self._node_table().exists():
             self._node_table().replace(graph_nodes(triples))
 
-    def _drop(self, exprs: list[str]) -> None:
-        if exprs:
-            with self._saving:
-                self._catalogue.replace(self.catalogue().where(~F.col("expr").isin(exprs)))
-
     def _node_table(self) -> VersionedTable:
         path = f"{self.path}/nodes/{self._source}"
         return VersionedTable(self.spark, path, self._schemas["nodes"], ["node"], ONE_BUCKET)
@@ -336,21 +428,24 @@ class IndexStore:
     def _table_path(self, build: str, table: str) -> str:
         return f"{self.path}/builds/{build}/{table}"
 
-    def _scan(self, build: str, table: str, names: Sequence[str] | None = None) -> DataFrame:
+    def _scan(self, build: str, table: str, names: Sequence[str]) -> DataFrame:
         return read_by_name(self.spark, self._table_path(build, table), self._schemas[table], names)
 
     def _open(self, entries: Sequence[Row]) -> ReachIndex:
-        names_by_build: dict[str, list[str]] = {}
+        """The rows of each build and patch, without the pieces that a later patch has retired."""
+        _require_distinct_names(entry.steps for entry in entries)
+        tables = list(TABLE_SCHEMAS) if any(entry.hub_rows for entry in entries) else ["members", "reach"]
+        names_by_history = defaultdict(list)
         for entry in entries:
-            names_by_build.setdefault(entry.build, []).append(entry.expr)
-
-        def rows(table: str) -> DataFrame:
-            parts = [self._scan(build, table, names) for build, names in names_by_build.items()]
-            return union_all(parts) if parts else empty_frame(self.spark, self._schemas[table])
-
-        return ReachIndex(rows("members"), rows("reach"))
-
-
-def _not_among(expressions: Sequence[Expression], entries: Sequence[Row]) -> list[Expression]:
-    stored = {tuple(entry.steps) for entry in entries}
-    return [expression for expression in expressions if steps_of(expression) not in stored]
+            history = (entry.build, *entry.patches)
+            for age in range(len(history)):
+                names_by_history[history[age:]].append(entry.expr)
+
+        def part(history: tuple[str, ...], names: list[str]) -> ReachIndex:
+            index = ReachIndex(**{table: self._scan(history[0], table, names) for table in tables})
+            retired = [self._scan(later, "retired", names) for later in history[1:]]
+            return _without(index, union_all(retired)) if retired else index
+
+        if not entries:
+            return ReachIndex(**{table: empty_frame(self.spark, self._schemas[table]) for table in tables})
+        return reduce(ReachIndex.union, (part(*item) for item in names_by_history.items()))

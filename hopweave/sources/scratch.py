@@ -20,6 +20,8 @@ from hopweave.concurrency import run_together
 from hopweave.sources import folders
 
 _RUN_FOLDER = f"hopweave-{uuid.uuid4().hex}"
+# A scratch table is read only after its write has returned, so it needs no file that says so.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -72,17 +74,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 class ScratchTable:
     """A DataFrame written out once.
 
-    ``rows`` reads it back. ``count`` is the number of rows that meet the SQL condition
-    ``counting``; it is measured during the write, so a loop needs no second job to see if it is done.
+    ``rows`` reads it back. ``count`` is the number of rows that meet the SQL condition ``counting``, and
+    ``greatest`` the maximum of the SQL number ``measuring``, or 0. Both are taken during the write, so a loop
+    needs no second job to see if it is done.
     """
 
-    def __init__(self, frame: DataFrame, counting: str = "true") -> None:
+    def __init__(self, frame: DataFrame, counting: str = "true", measuring: str = "0") -> None:
         spark = frame.sparkSession
         scope = _scope_folder.get()
         self._path = f"{scope}/table-{uuid.uuid4().hex}" if scope else new_folder(spark, "table")
         observation = Observation()
-        frame.observe(observation, F.expr(f"count_if({counting}) AS n")).write.parquet(self._path)
-        self.count: int = observation.get["n"]
+        metrics = F.expr(f"count_if({counting}) AS n"), F.expr(f"max({measuring}) AS greatest")
+        frame.observe(observation, *metrics).write.options(**_NO_MARKER).parquet(self._path)
+        observed = observation.get
+        self.count: int = observed["n"]
+        self.greatest: int = observed["greatest"] or 0
         self.rows: DataFrame = spark.read.schema(frame.schema).parquet(self._path)
 
     def discard(self) -> None:

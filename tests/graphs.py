@@ -31,6 +31,16 @@ def layers(first, width, depth):
     return {(s, o) for s in nodes for o in nodes if (o - first) // width == (s - first) // width + 1}
 
 
+def scattered_hubs(n_hubs, n_ways=100, hubs_per_entry=1, in_a_row=False):
+    """Hubs with many entries and exits. Each exit also ends a longer private chain, which scatters their positions."""
+    pairs = walk(*range(n_hubs)) if in_a_row else set()
+    for hub in range(n_hubs):
+        for way in range(10**6 * (hub + 1), 10**6 * (hub + 1) + 10 * n_ways, 10):
+            pairs |= walk(way + 1, way + 2, way + 3, way + 4) | {(hub, way + 4)}
+            pairs |= {(way, (hub + step * way // 10) % n_hubs) for step in range(hubs_per_entry)}
+    return pairs
+
+
 def random_graph(seed):
     """A sparse graph whose ids span the whole 64-bit range. Those of odd seeds have no cycles."""
     rng = random.Random(seed)
@@ -57,6 +67,7 @@ SHAPES = {
     "long chain": walk(*range(151)),
     "long ring": walk(*range(70), 0),
     "ladder": ladder(4),
+    "hubs in a row": scattered_hubs(4, n_ways=3, hubs_per_entry=2, in_a_row=True),
 }
 RELATIONS = SHAPES | {f"random {seed}": random_graph(seed) for seed in range(40)}
 

@@ -1,11 +1,15 @@
 import random
 
-from hopweave.operators.changes import closure_delta, recondense
+import pyarrow.parquet as pq
+
+from hopweave.operators.changes import closure_delta
 from hopweave.operators.reach_index import build_index
+from hopweave.sources import index_store
+from hopweave.sources.index_store import IndexStore
 from hopweave.sources.tables import table_schema
 from hopweave.sources.triple_table import EditableGraph
 from tests import brute_force
-from tests.graphs import RELATIONS, assert_rows, change, edge_frame, frame, triple_frame, walk
+from tests.graphs import RELATIONS, assert_rows, change, edge_frame, frame, rows_of, triple_frame, walk
 
 
 def test_the_winning_change_does_not_depend_on_batches_or_repeats(spark, tmp_path):
@@ -55,18 +59,52 @@ def test_an_edit_that_changes_little_lists_little(spark, scratch_rows):
     assert max(scratch_rows) <= 3 * len(ring)
 
 
-def test_condensing_around_the_edits_equals_condensing_anew(spark, edges):
-    rng = random.Random(2)
-    edits = {}
-    for expr, pairs in RELATIONS.items():
+def assert_equals_a_fresh_build(spark, store, relations, **sizes):
+    stored, fresh = store.read(), build_index(edge_frame(spark, relations), **sizes)
+    for name, rows in fresh.tables().items():
+        assert_rows(stored.tables()[name].select(*rows.columns), rows_of(rows))
+    summary = fresh.summary()
+    assert_rows(store.catalogue().where("n_edges > 0").select(*summary.columns), rows_of(summary))
+
+
+def test_patching_the_edited_pieces_equals_building_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(index_store, "MAX_RETIRED_SHARE", 9)
+    rng, relations, store = random.Random(2), RELATIONS, IndexStore(spark, str(tmp_path), max_copied=1)
+    store.write(triple_frame(spark, relations), list(relations))
+
+    def edited(pairs):
         nodes = [*sorted(brute_force.nodes_of(pairs)), 777]
         added = {tuple(rng.choices(nodes, k=2)) for _ in range(rng.randint(0, 4))}
-        edits[expr] = added | set(rng.choices(sorted(pairs), k=rng.randint(0, 2)))
-    edited = {expr: pairs ^ edits[expr] for expr, pairs in RELATIONS.items()}
-    graph = recondense(build_index(edges), edge_frame(spark, edited), edge_frame(spark, edits))
+        return pairs ^ (added | set(rng.sample(sorted(pairs), min(len(pairs), rng.randint(0, 2)))))
+
+    for _ in range(2):
+        relations = {expr: edited(pairs) for expr, pairs in relations.items()}
+        index = store.ensure(triple_frame(spark, relations), list(relations))
     expected = [
         (expr, node, *cluster)
-        for expr, pairs in edited.items()
+        for expr, pairs in relations.items()
         for node, cluster in brute_force.clusters(pairs).items()
     ]
-    assert_rows(graph.nodes().drop("n_in", "n_out"), expected)
+    assert_rows(index.members.select("expr", "node", "cluster", "cyclic", "cluster_size"), expected)
+    assert not store.catalogue().where("size(patches) = 2").isEmpty()
+    assert_equals_a_fresh_build(spark, store, relations, max_copied=1)
+
+
+def test_one_edit_rewrites_only_its_piece_until_the_patches_are_too_many(spark, tmp_path, scratch_rows, monkeypatch):
+    monkeypatch.setattr(index_store, "MAX_PATCHES", 1)
+    rings = set().union(*(walk(*range(first, first + 5), first) for first in range(0, 5000, 5)))
+    store = IndexStore(spark, str(tmp_path))
+    store.write(triple_frame(spark, {"p": rings}), ["p"])
+
+    def rows_written(pairs, edit):
+        triples, edited = triple_frame(spark, {"p": pairs}), edge_frame(spark, {"p": [edit]})
+        before = set(tmp_path.glob("builds/**/*.parquet"))
+        scratch_rows.clear()
+        store.update("p", triples, edited)
+        files = set(tmp_path.glob("builds/**/*.parquet")) - before
+        n_rows = sum(scratch_rows) + sum(pq.read_metadata(file).num_rows for file in files)
+        assert_equals_a_fresh_build(spark, store, {"p": pairs})
+        return n_rows
+
+    assert rows_written(rings | {(7, 12)}, (7, 12)) < 100
+    assert rows_written(rings, (7, 12)) > 5000 and store.catalogue().first().patches == []

@@ -1,6 +1,9 @@
+import random
 from itertools import pairwise
 
-from hopweave.operators import closure
+import pytest
+
+from hopweave.operators import closure, hubs
 from hopweave.operators.rollup import rollup
 from hopweave.plans.common_sql import statement
 from hopweave.plans.routes import witness_paths
@@ -24,8 +27,26 @@ def test_each_pair_of_a_closure_is_written_about_once(edges, scratch_rows):
     assert n_pairs == 151 * 75 and sum(scratch_rows) < 1.1 * n_pairs
 
 
-def test_a_closure_is_whole_when_doubling_stops_early(spark, monkeypatch):
-    monkeypatch.setattr(closure, "MAX_JUMPS_PER_EDGE", 0.4)
+@pytest.mark.parametrize("n_leaves", [5, 20])
+def test_leaves_along_a_chain_add_no_pass(spark, scratch_rows, n_leaves):
+    leaves = (walk(-100 * node - leaf, node, 100 * node + leaf) for node in range(1, 42) for leaf in range(n_leaves))
+    relations = {"p": walk(*range(1, 42)).union(*leaves)}
+    edges = edge_frame(spark, relations)
+    scratch_rows.clear()
+    found = closure.transitive_closure(edges).toArrow()
+    assert sorted(zip(*found.to_pydict().values())) == sorted(closures(relations))
+    assert len(scratch_rows) <= 9 and sum(scratch_rows) <= len(relations["p"]) + 1000
+
+
+def test_a_dense_cycle_is_closed_without_joining_its_pairs(spark, scratch_rows):
+    rng = random.Random(0)
+    pairs = walk(*range(1500), 0) | {(rng.randrange(1500), rng.randrange(1500)) for _ in range(6000)} | walk(-1, 0, -2)
+    found = closure.transitive_closure(edge_frame(spark, {"p": pairs}))
+    assert found.count() == found.distinct().count() == 1501**2 and max(scratch_rows) <= len(pairs)
+
+
+def test_a_closure_is_whole_when_its_products_are_tiled(spark, monkeypatch):
+    monkeypatch.setattr(hubs, "TILE_ROWS", 2)
     relations = {expr: pairs for expr, pairs in RELATIONS.items() if expr.startswith("random")}
     assert_rows(closure.transitive_closure(edge_frame(spark, relations)), closures(relations))
 

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 from hopweave.functions.pieces import bounded_chunks, local_cycles, local_roots
 from hopweave.operators import components
+from hopweave.operators.chunks import deal
 from hopweave.operators.components import connected_groups, cycle_members, weak_components
 from tests import brute_force
 from tests.graphs import RELATIONS, SHAPES, assert_rows, edge_frame, frame, rows_of, walk
@@ -33,7 +34,7 @@ def undirected_groups(pairs):
 @settings(deadline=None, max_examples=300, database=None)
 def test_search_within_a_chunk_finds_exactly_the_cycles(pairs):
     found = local_cycles(pd.DataFrame([("p", s, o) for s, o in pairs], columns=["expr", "s", "o"]))
-    assert sorted(found.itertuples(index=False, name=None)) == sorted(row[:3] for row in on_cycles({"p": pairs}))
+    assert sorted(found.itertuples(index=False, name=None)) == sorted(on_cycles({"p": pairs}))
 
 
 @given(small_graphs, st.integers(0, 5))
@@ -80,6 +81,15 @@ def test_cycles_among_text_nodes(spark, chunk_edges):
     assert_rows(cycle_members(edge_frame(spark, relations, "string"), chunk_edges), on_cycles(relations))
 
 
+def test_chunks_of_a_large_piece_are_bounded_neighbourhoods(spark):
+    pairs = walk(*(i * 7919 % 6007 for i in range(6001))) | walk(-1, -2, -3)
+    chunks = deal(edge_frame(spark, {"p": pairs}), len(pairs), size=500)
+    assert_rows(chunks.whole.select("s", "o"), walk(-1, -2, -3))
+    dealt = brute_force.successors((chunk, (s, o)) for chunk, s, o in rows_of(chunks.cut, "chunk", "s", "o"))
+    assert sum(map(len, dealt.values())) == 6000 and max(map(len, dealt.values())) <= 500
+    assert sum(len(brute_force.nodes_of(edges)) for edges in dealt.values()) < 1.05 * 6000
+
+
 def test_weak_components_that_span_many_chunks(spark):
     pairs = walk(*(i * 37 % 211 for i in range(211))) | {(leaf, 500) for leaf in range(300, 400)} | {(900, 900)}
     found = rows_of(weak_components(frame(spark, pairs, "s bigint, o bigint"), chunk_rows=8))

@@ -1,12 +1,15 @@
 import shutil
+from functools import reduce
+from itertools import permutations
 
 import pytest
 from pyspark.errors import PySparkException
 
 from hopweave.frames import value_frame
 from hopweave.operators import cycles
-from hopweave.operators.condensation import condense
 from hopweave.operators.paths import predicate_relations
+from hopweave.operators.reach_index import build_index
+from hopweave.plans.indexing import index_allowed_expressions
 from hopweave.sources import path_store
 from hopweave.sources.index_store import IndexStore
 from tests import brute_force
@@ -71,6 +74,29 @@ def test_a_sequence_is_not_taken_for_a_predicate_of_similar_name(store, triples)
     assert_rows(store.ensure(triples, [("a", "b")]).pairs(), [("a/b", 1, 1), ("a/b", 2, 4)])
 
 
+def test_expressions_whose_names_read_alike_keep_their_own_indexes(spark, tmp_path):
+    graph = {"a": {(1, 2), (3, 4)}, "b": {(2, 3), (4, 1), (6, 7)}, "a/b": walk(5, 6, 8) | {(7, 6)}, "b/a": {(2, 1)}}
+    triples, preds = triple_frame(spark, graph), value_frame(spark, "pred", graph)
+    store, expected = IndexStore(spark, str(tmp_path)), []
+    for steps in (steps for n_steps in (1, 2, 3) for steps in permutations(graph, n_steps)):
+        if brute_force.compose(pairs := reduce(brute_force.compose, map(graph.get, steps)), pairs):
+            sizes = len(pairs), len(brute_force.nodes_of(pairs)), len(brute_force.closure(pairs))
+            expected.append((*(*steps, "", "")[:3], *sizes))
+    assert {("a/b", "", ""), ("a", "b", "")} <= {row[:3] for row in expected}
+    assert_rows(index_allowed_expressions(store, triples, preds), expected)
+    before = files_in(tmp_path)
+    assert_rows(index_allowed_expressions(store, triples, preds), expected)
+    assert files_in(tmp_path) == before
+    with pytest.raises(ValueError, match="read alike"):
+        store.read(["a/b", ("a", "b")])
+
+
+def test_an_index_is_compared_with_a_new_source_only_once(spark, store, triples):
+    IndexStore(spark, store.path, source="second").ensure(triples, ["a"])
+    unreadable = triples.where("raise_error('the triples were read') IS NULL")
+    assert_rows(IndexStore(spark, store.path, source="second").ensure(unreadable, ["a"]).pairs(), closures(GRAPH, "a"))
+
+
 def test_replacing_indexes_leaves_the_others_untouched(spark, store, tmp_path):
     before = files_in(tmp_path)
     changed = GRAPH | {"a": walk(4, 5), "A": set()}
@@ -82,7 +108,7 @@ def test_replacing_indexes_leaves_the_others_untouched(spark, store, tmp_path):
 def test_files_of_a_stopped_build_are_never_read(spark, store, tmp_path):
     graph = GRAPH | {"late": walk(1, 2, 3)}
     triples = triple_frame(spark, graph)
-    stopped = store.write_files(condense(predicate_relations(triples, ["late"])))
+    stopped = store.write_files(build_index(predicate_relations(triples, ["late"])))
     assert store.read().only("late").members.isEmpty()
     store.add_predicates(triples)
     assert_rows(store.read().pairs(), closures(graph, "a", "A", "a_b", "crew(s)_,=%", "late"))

@@ -12,7 +12,7 @@ from hopweave.operators.reach_index import build_index
 from hopweave.sources.scratch import materialize
 from hopweave.sources.tables import table_schema
 from tests import brute_force
-from tests.graphs import assert_rows, frame, triple_frame, walk
+from tests.graphs import assert_rows, frame, rows_of, triple_frame, walk
 
 GRAPH = {
     "twin": {("a", "b")},
@@ -136,6 +136,13 @@ def test_requests_with_an_object(batch):
     assert_rows(requests.subjects_of(*batch), [(number, s) for number, pairs in answers(False, True) for s, _ in pairs])
 
 
+def test_requests_with_a_given_end_build_no_index(batch, monkeypatch):
+    monkeypatch.delattr(requests, "build_index")
+    table, triples, index = batch
+    for form in (requests.ask, requests.objects_of, requests.subjects_of):
+        assert_rows(form(table, triples), rows_of(form(table, triples, index)))
+
+
 def test_requests_with_free_ends(batch):
     assert_rows(requests.pair_counts(*batch), [(number, len(pairs)) for number, pairs in answers(False, False)])
 

@@ -6,6 +6,7 @@ from hopweave.frames import first_rows
 from hopweave.operators import paths
 from hopweave.operators.boundary import boundary_edges, interior_edges
 from hopweave.operators.hubs import Fanout
+from hopweave.operators.traces import extend_traces
 from hopweave.sources.scratch import materialize
 from hopweave.sources.tables import graph_of
 
@@ -65,6 +66,14 @@ def test_the_product_at_a_small_hub_is_spread_over_tasks(spark):
     assert sum(counts) == 4000**2 and max(counts) < sum(counts) / 2
 
 
+def test_the_traces_that_end_at_a_hub_are_extended_in_many_tasks(spark):
+    traces = materialize(spark.range(1500).coalesce(1).selectExpr("id AS trace_id", "'p' AS pred", "'0' AS node_list"))
+    edges = materialize(spark.range(1, 2501).coalesce(1).selectExpr("'p' AS expr", "0L AS s", "id AS o"))
+    shares = extend_traces(traces, edges).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [row["count"] for row in shares.collect()]
+    assert sum(counts) == 1500 * 2500 and max(counts) < 0.6 * sum(counts)
+
+
 def test_a_predicate_filter_reaches_the_scan(spark, small_dir, capsys):
     paths.step(graph_of(spark, small_dir), "isA").explain("formatted")
     assert "EqualTo(pred,isA)" in capsys.readouterr().out

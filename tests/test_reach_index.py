@@ -1,23 +1,22 @@
 import random
 from collections import Counter
+from functools import cache
 
 import pytest
 
-from hopweave.operators import reach_index, stars
+from hopweave.operators import reach_index, spans, stars
 from hopweave.operators.condensation import condense
-from hopweave.operators.labels import interval_labels
-from hopweave.operators.reach_index import ReachIndex, build_index
+from hopweave.operators.reach_index import build_index
 from hopweave.operators.reduction import edge_roles
-from hopweave.sources.scratch import materialize
 from tests import brute_force
-from tests.graphs import RELATIONS, assert_rows, edge_frame, frame, rows_of, walk
+from tests.graphs import RELATIONS, assert_rows, edge_frame, frame, rows_of, scattered_hubs, walk
 
 CLOSURES = {expr: brute_force.closure(pairs) for expr, pairs in RELATIONS.items()}
 ALL_PAIRS = [(expr, s, o) for expr, pairs in CLOSURES.items() for s, o in pairs]
 LABELLINGS = {
-    "no landmarks": {},
-    "many landmarks": {"landmark_weight": 2},
-    "relations cut into chunks": {"landmark_weight": 2, "chunk_links": 7},
+    "no hubs": {},
+    "many hubs": {"max_copied": 1},
+    "pieces cut into chunks": {"max_copied": 1, "chunk_edges": 12},
 }
 
 
@@ -26,9 +25,21 @@ def graph(edges):
     return condense(edges)
 
 
-@pytest.fixture(scope="module", params=LABELLINGS.values(), ids=LABELLINGS)
-def index(request, graph):
-    return ReachIndex(*map(materialize, interval_labels(graph, **request.param)))
+@pytest.fixture(scope="module")
+def labelled(edges):
+    return cache(lambda name: build_index(edges, **LABELLINGS[name]))
+
+
+@pytest.fixture(scope="module", params=LABELLINGS)
+def index(request, labelled):
+    return labelled(request.param)
+
+
+def test_the_size_of_the_chunks_changes_no_row(labelled):
+    whole, cut = labelled("many hubs").tables(), labelled("pieces cut into chunks").tables()
+    for name in ("members", "reach", "hubs", "beyond"):
+        assert_rows(cut[name].select(*whole[name].columns), rows_of(whole[name]))
+    assert not whole["beyond"].isEmpty()
 
 
 def test_every_pair_of_the_closure_is_listed_once(index):
@@ -37,6 +48,7 @@ def test_every_pair_of_the_closure_is_listed_once(index):
 
 def test_small_tiles_and_the_reversed_view_give_the_same_pairs(index, monkeypatch):
     monkeypatch.setattr(reach_index, "TILE_NODES", 4)
+    monkeypatch.setattr(spans, "STRETCH", 5)
     assert_rows(index.pairs(), ALL_PAIRS)
     assert_rows(index.reversed().pairs().select("expr", "o", "s"), ALL_PAIRS)
 
@@ -129,6 +141,28 @@ def test_the_index_of_a_sparse_graph_grows_with_its_edges(spark):
         assert summary[f"{name} 2000"].index_rows <= 2 * summary[f"{name} 2000"].n_edges
 
 
+def test_any_number_of_hubs_costs_a_few_rows_per_edge(spark):
+    relations = {str(n): scattered_hubs(n) for n in (62, 124, 500)} | {"shared": scattered_hubs(97, hubs_per_entry=5)}
+    summary = {row.expr: row for row in build_index(edge_frame(spark, relations)).summary().collect()}
+    assert all(row.index_rows <= 2 * row.n_edges for row in summary.values())
+    for n in (62, 124, 500):
+        assert summary[str(n)].n_pairs == n * len(brute_force.closure(scattered_hubs(1)))
+
+
+def test_hubs_that_overlap_lead_to_each_other_or_outgrow_a_chunk(spark):
+    rng = random.Random(4)
+    relations = {
+        "cited": {(work, rng.randrange(work)) for work in range(1, 90) for _ in range(3)},
+        "wide": scattered_hubs(3, n_ways=70, hubs_per_entry=2, in_a_row=True),
+    }
+    index = build_index(edge_frame(spark, relations), max_copied=4, chunk_edges=60)
+    pairs = [(expr, s, o) for expr, edges in relations.items() for s, o in brute_force.closure(edges)]
+    assert_rows(index.pairs(), pairs)
+    for view, end in ((index, 1), (index.reversed(), 2)):
+        counts = view.reach_counts().where("n_reachable > 0").select("expr", "node", "n_reachable")
+        assert_rows(counts, [(*node, n) for node, n in Counter((pair[0], pair[end]) for pair in pairs).items()])
+
+
 def test_pruning_keeps_every_pair_and_no_edge_too_many(graph):
     roles = {(expr, s, o): role for expr, s, o, role in rows_of(edge_roles(graph))}
     for expr, pairs in RELATIONS.items():

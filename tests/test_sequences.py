@@ -4,7 +4,7 @@ from itertools import permutations
 
 from hopweave.frames import value_frame
 from hopweave.operators.boundary import keep_chainable
-from hopweave.operators.sequences import candidate_sequences, sequence_relations
+from hopweave.operators.sequences import candidate_sequences, expression_frame, expression_name, sequence_relations
 from tests import brute_force
 from tests.graphs import assert_rows, triple_frame
 
@@ -29,3 +29,10 @@ def test_pruning_loses_no_chainable_sequence(spark):
     assert "a/b/c" in chainable and "a/b" not in chainable
     found = sequence_relations(triple_frame(spark, graph), value_frame(spark, "pred", [*"pqrstabc", "absent"]))
     assert_rows(keep_chainable(found), [(expr, s, o) for expr in chainable for s, o in composed[expr]])
+
+
+def test_no_two_sequences_share_a_name(spark):
+    listed = orderings(["a", "b", "a/b", "b/a", "a\\", "/"])
+    assert len(set(map(expression_name, listed))) == len(listed)
+    listed.append(("a/b",))
+    assert_rows(expression_frame(spark, listed), [(expression_name(steps), steps) for steps in listed])
