@@ -37,3 +37,14 @@ def statement_terms(line: Column | str) -> Column:
 def is_blank_or_comment(line: Column | str) -> Column:
     """Whether a line is null, empty or only a comment."""
     return F.coalesce(F.rlike(line, F.lit(r"\A[ \t\r]*+(?:#|\z)")), F.lit(True))
+
+
+def statement_line(namespace: str) -> Column:
+    """The line for a row ``(sub, sub_term, pred, obj, obj_term)``. A node without a term becomes a blank node."""
+
+    def written(end: str) -> Column:
+        term = F.col(f"{end}_term")
+        as_it_is = F.when(term.startswith('"') | term.startswith("_:"), term)
+        return F.coalesce(as_it_is, F.concat(F.lit("<"), term, F.lit(">")), F.concat(F.lit("_:id"), end))
+
+    return F.concat(written("sub"), F.lit(f" <{namespace}"), "pred", F.lit("> "), written("obj"), F.lit(" ."))
