@@ -1,6 +1,6 @@
 """The results of the request jobs in DuckDB SQL."""
 
-from hopweave.plans.common_sql import CLOSURE, statement
+from hopweave.plans.common_sql import CHANGES, CLOSURE, statement
 
 _ZERO = "path_kind IN ('zero_or_one', 'zero_or_more')"
 
@@ -60,6 +60,46 @@ REQUEST_PAIR_COUNTS = statement(
     _matches("sub IS NULL AND obj IS NULL"),
 )
 
+SERVE_REQUEST_LOG = statement(
+    f"""SELECT request_id,
+               coalesce(n, 0) + CASE WHEN {_ZERO} AND coalesce(sub, obj) IS NULL THEN (SELECT count(*) FROM nodes)
+                                     WHEN {_ZERO} AND coalesce(sub = obj, true) THEN 1 ELSE 0 END AS n_answers,
+               coalesce(path_kind IN ('one_or_more', 'zero_or_more') AND preds[1] IN (FROM chains), false) AS from_index
+        FROM asked LEFT JOIN counted USING (request_id)""",
+    _matches("true"),
+    "chains AS (SELECT expr FROM (SELECT expr, s FROM relations INTERSECT SELECT expr, o FROM relations))",
+    """sizes AS (
+        SELECT path, s, o, count(*) AS n, count(*) FILTER (s <> o) AS n_other
+        FROM matches GROUP BY path, CUBE (s, o))""",
+    f"""counted AS (
+        SELECT request_id, if({_ZERO}, n_other, n) AS n
+        FROM asked a JOIN sizes z ON a.path = z.path AND sub IS NOT DISTINCT FROM s AND obj IS NOT DISTINCT FROM o)""",
+)
+
+REACH_AS_OF = statement(
+    """SELECT request_id, coalesce(sub, node) AS s, coalesce(obj, node) AS o,
+              CASE WHEN NOT bool_or(is_old) THEN 'gained' WHEN bool_and(is_old) THEN 'lost' ELSE 'kept' END AS effect
+       FROM visited JOIN asked USING (request_id)
+       WHERE (moved OR path_kind = 'zero_or_more') AND (sub IS NULL OR obj IS NULL OR node = obj) GROUP BY ALL""",
+    CHANGES,
+    """asked AS (
+        SELECT DISTINCT * FROM path_requests
+        WHERE path_kind IN ('one_or_more', 'zero_or_more') AND coalesce(sub, obj) IS NOT NULL)""",
+    """histories AS (
+        SELECT sub, pred, obj, bool_or(op IS NULL) AS in_old,
+               list((changed_at, op) ORDER BY changed_at, change_id, op) FILTER (op IS NOT NULL) AS edits
+        FROM (FROM graph UNION ALL BY NAME FROM counted) GROUP BY ALL)""",
+    """ways AS (
+        SELECT true AS forward, sub AS here, obj AS there, pred, in_old, edits FROM histories
+        UNION ALL SELECT false, obj, sub, pred, in_old, edits FROM histories)""",
+    """visited(request_id, pred, forward, asked_at, is_old, node, moved) AS (
+        SELECT request_id, preds[1], sub IS NOT NULL, asked_at, unnest([true, false]), coalesce(sub, obj), false
+        FROM asked
+        UNION SELECT request_id, pred, forward, asked_at, is_old, there, true
+        FROM visited JOIN ways USING (pred, forward) WHERE here = node
+        AND coalesce([e[2] = 'add' FOR e IN edits IF e[1] <= asked_at AND NOT is_old][-1], in_old))""",
+)
+
 BOW_TIE_REACH = statement(
     """SELECT expr AS pred, s, o, joined IS NOT NULL AS answer,
               coalesce(n_after, 0) AS n_from_s, coalesce(n_before, 0) AS n_to_o

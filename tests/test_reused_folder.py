@@ -1,13 +1,14 @@
 """Index jobs that follow each other, or a stopped build, in one output folder."""
 
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
-from hopweave.plans import edits, edits_sql, indexing, indexing_sql, stars, stars_sql
+from hopweave.plans import edits, edits_sql, indexing, indexing_sql, requests, requests_sql, stars, stars_sql
 from hopweave.sources.index_store import IndexStore
 from tests.duck import assert_matches_sql
-from tests.graphs import assert_rows, change, rows_of, triple_rows, walk, write_tables
+from tests.graphs import MIDNIGHT, assert_rows, change, rows_of, triple_rows, walk, write_tables
 
 GRAPH = {
     "liesIn": walk(20, 21, 22),
@@ -63,6 +64,33 @@ def test_a_stopped_build_keeps_its_saves_and_every_later_job_reports_only_its_ow
     assert_matches(stars.star_long_paths, stars_sql.STAR_LONG_PATHS)
 
 
+def test_indexes_that_another_graph_left_behind_are_not_read(spark, tmp_path):
+    folder = str(tmp_path / "indexes")
+    stars.star_then_step(spark, write_tables(tmp_path, triples=triple_rows({"cites": walk(1, 2, 3)})), folder)
+    data_dir = write_tables(tmp_path, triples=triple_rows({"kindOf": walk(5, 5)}))
+    assert_rows(indexing.replace_and_read_index(spark, data_dir, folder), [("kindOf", 5, 5, True)])
+
+
+def test_a_request_log_is_served_again_without_building_but_never_from_a_stale_index(spark, tmp_path, monkeypatch):
+    forms = product(["followedBy", "bornOn"], [None, 1], [None, 4, 90])
+    log = [(n, MIDNIGHT, "one_or_more", [pred], None, sub, obj) for n, (pred, sub, obj) in enumerate(forms)]
+    folder = tmp_path / "indexes"
+
+    def serve():
+        served = requests.serve_request_log(spark, str(tmp_path), str(folder)).toArrow()
+        assert_matches_sql(served, requests_sql.SERVE_REQUEST_LOG, str(tmp_path))
+        return {file for file in folder.rglob("*") if "answers" not in file.parts}
+
+    write_tables(tmp_path, triples=triple_rows(GRAPH), path_requests=log)
+    files = serve()
+    with monkeypatch.context() as patch:
+        patch.delattr("hopweave.operators.reach_index.interval_labels")
+        assert serve() == files
+    write_tables(tmp_path, triples=triple_rows(GRAPH | {"followedBy": walk(1, 2, 90)}), path_requests=log)
+    assert_matches_sql(requests.ask(spark, str(tmp_path), str(folder)).toArrow(), requests_sql.ASK, str(tmp_path))
+    assert serve() > files
+
+
 def assert_is_build_log(log):
     saves = defaultdict(list)
     for entry in log:
