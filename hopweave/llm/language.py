@@ -5,13 +5,15 @@ functions and lie side by side, a bit per language in every slot, so two lookups
 languages that hold an n-gram.
 """
 
+import warnings
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.llm.arrays import BYTE_MASKS, SLICE_BYTES, byte_windows, text_slices, utf8_view
@@ -22,8 +24,10 @@ UNDETERMINED = "und"
 NGRAM_BYTES = (3, 4, 5)
 SLOT_BITS = 20
 N_PROBES = 2
-# Eight languages share a byte per slot, so the filters take at most 64 MB.
+# Eight languages share a byte per slot, so the filters of this many take 64 MB.
 MAX_LANGUAGES = 512
+# The training sample's cutoff is chosen among this many steps.
+SAMPLE_STEPS = 1024
 # Training counts are summed within this much text before they are shuffled.
 COUNTED_BYTES = 1 << 21
 # ASCII characters other than lower-case letters count as spaces.
@@ -71,28 +75,45 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], max_docs: int) -> DataFrame:
-    """``(language, text)``: at most ``max_docs`` rows per language, which is given by its number."""
+    """``(language, text)``: at most ``max_docs`` rows per language, which is given by its number.
+
+    A histogram of the rows' draws gives each language's cutoff, so the texts stay in the tasks that read them.
+    """
+
+    def per_language(rows: list[tuple], schema: str) -> DataFrame:
+        return F.broadcast(labelled.sparkSession.createDataFrame(rows, schema))
+
     listed = [(lang, number, 1.2 * max_docs / size) for number, (lang, size) in enumerate(sizes.items())]
-    shares = labelled.sparkSession.createDataFrame(listed, "lang string, language int, share double")
-    drawn = labelled.join(F.broadcast(shares), "lang").withColumn("draw", uniform_draw("doc_id", "text"))
-    place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    ranked = drawn.where("draw < share").withColumn("place", place)
-    return ranked.where(F.col("place") <= max_docs).select("language", "text")
+    step = F.floor(SAMPLE_STEPS * uniform_draw("doc_id", "text") / F.col("share"))
+    drawn = labelled.join(per_language(listed, "lang string, language int, share double"), "lang")
+    drawn = drawn.select("language", "text", step.alias("step")).where(F.col("step") < SAMPLE_STEPS)
+    n_taken, last_steps = Counter(), {}
+    for language, step, n_rows in sorted(drawn.groupBy("language", "step").count().collect()):
+        n_taken[language] += n_rows
+        if n_taken[language] <= max_docs:
+            last_steps[language] = step
+    cut = drawn.join(per_language(list(last_steps.items()), "language int, last_step bigint"), "language")
+    return cut.where("step <= last_step").select("language", "text")
 
 
 def train_language_model(
-    docs: DataFrame, max_docs: int = 5000, min_rate: float = 2e-6, min_relative_rate: float = 0.25
+    docs: DataFrame,
+    max_docs: int = 5000,
+    min_rate: float = 2e-6,
+    min_relative_rate: float = 0.25,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Learn filters from the rows of ``(doc_id, text, lang)`` that have a text and a language.
 
-    The model is fitted to a repeatable sample of at most ``max_docs`` whole documents per language. An n-gram
-    is typical of a language if its rate there is at least ``min_rate``, which bounds how full a filter gets,
-    and at least ``min_relative_rate`` of its highest rate anywhere, which keeps quotations and wrong labels out.
+    The model is fitted to a repeatable sample of at most ``max_docs`` whole documents for each of the
+    ``max_languages`` commonest labels. Rarer labels, as a dirty column has them, count as missing, with a warning.
+    An n-gram is typical of a language if its rate there is at least ``min_rate``, which bounds how full a filter
+    gets, and at least ``min_relative_rate`` of its highest rate anywhere, which keeps quotations and wrong labels out.
     """
     labelled = docs.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
-    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
+    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        warnings.warn(f"Only {max_languages} labels are learned; {sizes.popitem()[0]!r} and all rarer ones are not.")
     counted = _sample(labelled, sizes, max_docs).mapInArrow(_count_ngrams, "language int, key bigint, n bigint")
     counts = materialize(counted.groupBy("language", "key").agg(F.sum("n").alias("n")))
     totals = F.broadcast(counts.groupBy("language").agg(F.sum("n").alias("total")))
@@ -164,6 +185,11 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.2) -> DataFrame:
-    """The rows, with all their columns, whose text is in a learned language with at least ``min_score``."""
+    """The rows, with all their columns, whose text is in a learned language with at least ``min_score``.
+
+    A model that has learned nothing cannot judge a language, so it rejects only the texts without a letter.
+    """
+    if not model.filters.any():
+        return docs.where(F.col("text").rlike(r"\pL"))
     guess = identify_language("text", model)
     return docs.where((guess["lang"] != UNDETERMINED) & (guess["score"] >= min_score))

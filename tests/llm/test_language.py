@@ -1,15 +1,18 @@
+import re
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
 
+from hopweave.llm import language
 from hopweave.llm.language import SLOT_BITS, LanguageModel, identify_language, keep_identified, train_language_model
 from tests.llm.corpus import prose, text_frame, with_clashes
 
 
-def speech(chance, language, n_words):
+def speech(chance, number, n_words):
     """A text in a made-up language, which has its own syllables."""
-    syllables = prose(Random(language), 12, "aeioubdgklmnrstéж").split()
+    syllables = prose(Random(number), 12, "aeioubdgklmnrstéж").split()
     return " ".join("".join(part[:3] for part in chance.choices(syllables, k=2)) for _ in range(n_words))
 
 
@@ -66,3 +69,37 @@ def test_without_training_rows_nothing_is_identified(spark):
     nothing = trained(spark, [])
     assert guesses(spark, nothing, ["words"]) == [("und", 0.0)]
     assert guesses(spark, nothing, []) == []
+
+
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    docs = text_frame(spark, enumerate(["words", "漢字", None, "404"]))
+    assert keep_identified(docs, trained(spark, [("words", None)])).collect() == docs.where("doc_id < 2").collect()
+
+
+def test_stray_labels_beyond_the_bound_are_left_out_with_a_warning(spark):
+    rows = [(speech(Random(n), n % 2, 50), f"l{n % 2}" if n < 20 else f"stray {n}") for n in range(30)]
+    with pytest.warns(UserWarning, match="stray 20"):
+        assert trained(spark, rows, max_languages=2).languages == ["l0", "l1"]
+
+
+def test_the_sample_is_bounded_and_stays_where_it_is_read(spark):
+    labelled = spark.range(9000, numPartitions=6).selectExpr("id AS doc_id", "'x' AS text", "string(id < 30) AS lang")
+    sample = language._sample(labelled, {"false": 8970, "true": 30}, 300).selectExpr("language", "spark_partition_id()")
+    languages, tasks = map(Counter, zip(*sample.collect()))
+    assert 290 < languages[0] <= 300 and languages[1] == 30 and len(tasks) == 6
+
+
+def test_scores_equal_those_of_plain_sets_of_ngrams(spark):
+    def ngrams(text):
+        data = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+        return [data[at : at + n] for n in (3, 4, 5) for at in range(len(data) - n + 1)]
+
+    chance, names = Random(5), ["l0", "l1", "l2"]
+    rows = [(speech(chance, n % 3, 60), names[n % 3]) for n in range(60)]
+    counts = [Counter(gram for text, lang in rows if lang == name for gram in ngrams(text)) for name in names]
+    rates = [Counter({gram: n / counted.total() for gram, n in counted.items()}) for counted in counts]
+    typical = [{gram for gram in own if own[gram] >= max(other[gram] for other in rates) / 4} for own in rates]
+    texts = [f"{speech(chance, n % 3, 90)}, {speech(chance, n % 5, 30).upper()}!" for n in range(30)]
+    for text, (lang, score) in zip(texts, guesses(spark, trained(spark, rows), texts)):
+        shares = [sum(gram in known for gram in ngrams(text)) / len(ngrams(text)) for known in typical]
+        assert (lang, score) == (names[np.argmax(shares)], pytest.approx(max(shares), abs=0.005))
