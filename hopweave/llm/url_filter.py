@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
-# The trie goes to every executor, so the text of all rules is limited to this many characters.
+# The trie goes to every executor, so by default the text of all rules may have this many characters.
 MAX_RULE_CHARS = 20_000_000
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
 RULE_HOST, RULE_PATH = re.compile(r"[^/?#]+"), re.compile(r"(/[^?#]*)?")
@@ -27,13 +27,13 @@ class Rule(NamedTuple):
     path: str = ""
 
 
-def build_trie(rules: Sequence[Rule]) -> dict:
+def build_trie(rules: Sequence[Rule], max_chars: int = MAX_RULE_CHARS) -> dict:
     """Nested dictionaries from the last host label to the first, then along the path's whole segments.
 
     A rule may end within a segment. It is stored under that beginning, as a tuple that sorts by precedence.
     """
-    if sum(len(rule.host) + len(rule.path) + 1 for rule in rules) > MAX_RULE_CHARS:
-        raise ValueError(f"The rules have more than {MAX_RULE_CHARS} characters.")
+    if sum(len(rule.host) + len(rule.path) + 1 for rule in rules) > max_chars:
+        raise ValueError(f"The rules have more than {max_chars} characters; raise max_chars if executors have room.")
     trie = {}
     for verdict, host, path in rules:
         if verdict not in (ALLOW, BLOCK) or not (RULE_HOST.fullmatch(host) and RULE_PATH.fullmatch(path)):
@@ -73,13 +73,15 @@ def url_path(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(url, URL_PARTS, 2), F.lit(""))
 
 
-def judge_url(spark: SparkSession, url: Column | str, rules: Sequence[Rule], default: str = ALLOW) -> Column:
+def judge_url(
+    spark: SparkSession, url: Column | str, rules: Sequence[Rule], default: str = ALLOW, max_chars: int = MAX_RULE_CHARS
+) -> Column:
     """``struct<rule, verdict>``: the longest rule that fits a URL, written as host and path, and its verdict.
 
     Among rules of equal length the longer host wins, and then a block. Without a fitting rule, as for a null
     or empty URL, the rule is null and the verdict is ``default``. Repeated rows get equal results.
     """
-    trie = spark.sparkContext.broadcast(build_trie(rules))
+    trie = spark.sparkContext.broadcast(build_trie(rules, max_chars))
 
     @F.arrow_udf("rule string, verdict string")
     def longest_match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
@@ -90,6 +92,6 @@ def judge_url(spark: SparkSession, url: Column | str, rules: Sequence[Rule], def
     return longest_match(url_host(url), url_path(url))
 
 
-def keep_allowed(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) -> DataFrame:
-    """The rows, with all their columns, whose ``url`` is allowed."""
-    return pages.where(judge_url(pages.sparkSession, "url", rules, default)["verdict"] == ALLOW)
+def keep_allowed(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, **options) -> DataFrame:
+    """The rows, with all their columns, whose ``url`` is allowed. ``options`` are those of :func:`judge_url`."""
+    return pages.where(judge_url(pages.sparkSession, "url", rules, default, **options)["verdict"] == ALLOW)

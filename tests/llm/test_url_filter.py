@@ -3,7 +3,6 @@ from random import Random
 
 import pytest
 
-from hopweave.llm import url_filter
 from hopweave.llm.queries import URL_RULES
 from hopweave.llm.url_filter import Rule, build_trie, judge_url, keep_allowed, url_host, url_path
 from tests.llm.corpus import with_clashes
@@ -52,10 +51,9 @@ def test_filtering_keeps_whole_rows(spark):
     assert keep_allowed(pages, URL_RULES, default="block").collect() == pages.where("page_id = 0").collect()
 
 
-def test_malformed_and_oversized_lists_are_refused(monkeypatch):
+def test_malformed_and_oversized_lists_are_refused():
     for rule in (Rule("deny", "org"), Rule("allow", ""), Rule("allow", "org", "es"), Rule("allow", "org", "/a?b")):
         with pytest.raises(ValueError):
             build_trie([rule])
-    monkeypatch.setattr(url_filter, "MAX_RULE_CHARS", 10)
-    with pytest.raises(ValueError):
-        build_trie(URL_RULES)
+    with pytest.raises(ValueError, match="max_chars"):
+        build_trie(URL_RULES, max_chars=10)
