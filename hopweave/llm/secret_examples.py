@@ -1,4 +1,4 @@
-"""Training examples for the secret tagger: random credentials and harmless look-alikes, set into real prose.
+"""Training examples for the secret tagger: random credentials, look-alikes and code, set into real prose.
 
 No corpus labels its secrets, and real ones must not be kept for training. Every value here is made up.
 """
@@ -41,6 +41,30 @@ HARMLESS_PROSE = (
     "a secret shared with the bearer of this letter is no secret. Basic credentials pass the login."
 )
 EXCERPT_WORDS = 12
+# Lines of harmless source code; each {} is a name or a number.
+CODE_LINES = (
+    "{} = {}({}, {})",
+    "{} = {}.{}({}={})",
+    "{}, {} = {}[{}], {}",
+    "def {}(self, {}: {}) -> {}:",
+    "if {} is None or {} is not {}:",
+    "for key, {} in {}.items(): pass",
+    "return {}.{}({})",
+    "from {}.{} import {}",
+    '>>> {}.select("{}", "{}").show()',
+    "{{'{}': '{}', 'key': {}}}",
+    'key={}, value="{}", type="{}"',
+    "const {} = new {}({});",
+    "SELECT {} AS {} FROM {};",
+    "| {} | {}|{}|",
+    ":class:`{}` is {}, the key is a {}.",
+    "--{} {} {}={}",
+)
+CODE_WORDS = """
+add array base class col column config count create data date default distance double error field file float frame
+function get handler id index input int item key length list map max model name node number object output param
+path read result row schema set size state stream string struct sum table test time token type utf value vector
+""".split()
 
 
 def _random_text(chance: Random, alphabet: str, shortest: int, longest: int) -> str:
@@ -86,6 +110,19 @@ def _look_alike(chance: Random, words: Sequence[str]) -> str:
     return value.upper() if chance.random() < 0.15 else value
 
 
+def _name(chance: Random, words: Sequence[str]) -> str:
+    pool = [*filter(str.isalpha, chance.choices(words, k=3)), *chance.choices(CODE_WORDS, k=4)]
+    parts = [part.lower() for part in chance.choices(pool, k=chance.choice((1, 1, 1, 2, 2, 3, 4, 6)))]
+    camel = "".join(map(str.title, parts))
+    name = chance.choice(("_".join(parts), "_".join(parts).upper(), camel, camel[0].lower() + camel[1:], camel, "0x"))
+    return name + chance.choice(("", "", "", "1", "2", "3", "8", "32", "64", "256"))
+
+
+def _code(chance: Random, words: Sequence[str]) -> str:
+    lines = chance.choices(CODE_LINES, k=chance.randint(1, 3))
+    return "".join(line.format(*(_name(chance, words) for _ in range(line.count("{}")))) + "\n" for line in lines)
+
+
 def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> Iterator[tuple[str, list[tuple[int, int]]]]:
     """``count`` texts, each with the code point ranges of the secrets planted among excerpts of ``prose``."""
     chance = Random(seed)
@@ -93,10 +130,11 @@ def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> Iterato
     for _ in range(count):
         words = chance.choice(sources) if sources and chance.random() < 0.9 else plain
         n_words = chance.choice((0, EXCERPT_WORDS // 4, EXCERPT_WORDS, EXCERPT_WORDS))
-        text, spans = "", []
+        text, spans, has_code = "", [], chance.random() < 0.4
         for _ in range(2):
             first = chance.randrange(len(words))
             text += "".join(f"{word} " for word in words[first : first + n_words])
+            text += _code(chance, words) if has_code else ""
             kind = chance.random()
             if kind < 0.25:
                 place, value = chance.choice(KEY_PLACES), _key(chance)

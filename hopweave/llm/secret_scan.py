@@ -86,7 +86,7 @@ def fit_tagger(examples: Iterable[tuple[str, Sequence[tuple[int, int]]]]) -> Cha
     return fit(tokens.features, tags, tokens.bounds, N_VALUES)
 
 
-def train_tagger(docs: DataFrame, n_docs: int = 1000, max_doc_chars: int = 8000, n_examples: int = 3000) -> ChainModel:
+def train_tagger(docs: DataFrame, n_docs: int = 1000, max_doc_chars: int = 8000, n_examples: int = 6000) -> ChainModel:
     """Fit the tagger to a corpus ``(doc_id, text)`` that has no labels.
 
     The training set is ``n_examples`` excerpts with made-up secrets, drawn from a sample of at most ``n_docs``

@@ -1,9 +1,11 @@
 """All credentials here are made up for the tests."""
 
 from itertools import product
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,13 @@ def test_rules_report_values_in_code_points(spark, model):
     assert found == list(cases.values())
 
 
+def test_the_tagger_leaves_real_source_code_alone(spark, model):
+    sources = [file.read_text("utf-8") for file in sorted(Path(pyspark.__file__).parent.glob("[ms][lq]*/*.py"))]
+    n_megabytes = sum(map(len, sources)) / 1e6
+    n_tagged = sum(span[0] == "tagged" for spans in scan(spark, model, sources) for span in spans)
+    assert n_megabytes > 1 and n_tagged < 2 * n_megabytes
+
+
 def test_the_tagger_adds_secrets_that_no_rule_knows(spark, model):
     secrets = {
         "Send à la carte with Authorization: Bearer {} to the server": "Zk3vQ9xT1mB7cR5nW2pL8yH4sD6fJ0aG",
