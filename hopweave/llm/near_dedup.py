@@ -102,7 +102,7 @@ def near_duplicates(
 
     Texts count whole, however long. A null or wordless text links with nothing. Rows that share an id are
     one document with all their links, and each is returned. A row without an id links with nothing and is
-    kept, with a null component. An empty table gives no rows.
+    kept, with a null component. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = materialize(_sketches(docs, width, index.length))

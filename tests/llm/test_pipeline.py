@@ -4,11 +4,18 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from hopweave.llm import mixing, tables
 from hopweave.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, prose, with_clashes
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark):
+@pytest.mark.parametrize("max_broadcast", [tables.MAX_BROADCAST_ROWS, 0], ids=["ids broadcast", "ids shuffled"])
+def test_every_stage_acts_on_what_the_one_before_kept(spark, monkeypatch, request, max_broadcast):
+    for module in (tables, mixing):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", max_broadcast)
+    if not max_broadcast:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
     chance = Random(0)
     texts = [prose(chance, 60, "anote") for _ in range(30)] + [prose(chance, 80_000, "anote")]
     # The password is made up for the test.
