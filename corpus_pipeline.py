@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify languages, drop near copies, mask secrets, mix sources, encode.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on ``docs`` alone. All but the last return the columns of
-the documents table and no others. An empty table passes through every stage as an empty table.
+the documents table and no others, whatever else ``docs`` has. An empty table passes through every stage
+as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ DOCUMENT_COLUMNS = list(CORPUS_COLUMNS["documents"])
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the documents that are in none of them.
 
-    Texts that are null or have no letter go. A document is judged by its text, with or without a label.
+    Texts that are null or have no letter go. A document is judged by its whole text, with or without a label,
+    and repeated rows alike. If no row has a label, nothing can be learned, and all other texts stay.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     return language.keep_identified(docs, language.train_language_model(docs))
@@ -31,7 +33,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask and correct ``n_chars``. Rows without a secret stay as they are."""
+    """Replace every secret by a mask and correct ``n_chars``.
+
+    Texts are scanned whole and one by one. Rows without a secret, null texts and repeats included, stay as they are.
+    """
     docs = docs.select(DOCUMENT_COLUMNS)
     scanned = docs.withColumn("masked", secret_scan.mask_secrets("text", secret_scan.train_tagger(docs)))
     corrected = {"text": F.col("masked"), "n_chars": F.expr("if(masked <=> text, n_chars, length(masked))")}
@@ -39,13 +44,19 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the standard mix takes it: never, once or twice, under its own id."""
+    """Give each document as often as the standard mix takes it: never, once or twice, under its own id.
+
+    A text of any length is taken whole, and a null one weighs nothing. Repeated rows are taken alike.
+    """
     docs = docs.select(DOCUMENT_COLUMNS)
     return mixing.take_mix(docs, standard_mix_plan(mixing.measure(docs)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ids, their number and a digest of what they decode to."""
+    """Replace each row's text by its token ids, their number and a digest of what they decode to.
+
+    Texts are encoded whole, however long. A null text has no tokens, and repeated rows stay repeated.
+    """
     encoded = docs.select("doc_id", "lang", "source", bpe.round_trip("text", bpe.load_vocabulary()).alias("tokens"))
     return encoded.selectExpr(
         "* EXCEPT (tokens)",
