@@ -1,7 +1,7 @@
 """Operators that prepare training data for language models. Nothing else in the library depends on them.
 
-They read the columns they name and ignore all others. Row-wise models (language, secrets, tokenizer) are
-column functions; operators that relate rows take and return DataFrames.
+They read the columns they name and ignore all others, whatever their names. Row-wise models (language, secrets,
+tokenizer, URL rules) are column functions; operators that relate rows take and return DataFrames.
 
 Task-side code is sent by value, so executors need NumPy, pandas, Arrow and the tokenizer libraries
 (``tokenizers``, ``tiktoken``, ``sentencepiece``), not this package.

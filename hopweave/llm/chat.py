@@ -111,6 +111,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
 
     Turns are ordered by ``turn`` (null last), then role and text, and a repeated row is a turn of its own.
     A null role or text is empty. Rows with a null ``conv_id`` form one conversation. No rows give no rows.
+    Other columns are ignored, whatever their names.
     """
 
     @F.arrow_udf("text string, loss_spans array<struct<start: bigint, end: bigint>>")

@@ -172,6 +172,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, slab_
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing, and so
     do vectors of different lengths. Rows that share an id are counted one by one and lie in one component.
     A row without an id links with nothing and is kept, with a null component. No rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold lies between -1 and 1.")

@@ -118,7 +118,10 @@ def allot(sizes: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def take_mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """Each row of ``docs``, with all its columns, as often as the plan takes it. ``seed`` is that of the measure."""
+    """Each row of ``docs``, with all its columns, as often as the plan takes it. ``seed`` is that of the measure.
+
+    Other columns pass through unchanged, even if they have the names of the plan's.
+    """
     drawn = docs.select(F.struct("*").alias("doc"), "source", _draw(seed).alias("draw"))
     repeated = allot(drawn, plan).selectExpr("doc", "explode(array_repeat(0, int(copies)))")
     return repeated.select("doc.*")
