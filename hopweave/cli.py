@@ -33,7 +33,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Index every chainable predicate, and every chainable sequence of the listed predicates."""
     catalogue = build_indexes(spark, args.triples, args.predicates, args.index_dir, args.pred_type)
-    described = catalogue.drop("steps", "chainable", "build", "fingerprint", "source")
+    described = catalogue.drop("steps", "chainable", "build", "patches", "n_retired", "fingerprint", "source")
     described.orderBy("index_rows", ascending=False).show(SHOWN_ROWS, truncate=False)
 
 

@@ -9,9 +9,13 @@ from hopweave.operators.paths import as_relation, predicate_relations
 
 def relation_profile(edges: DataFrame) -> DataFrame:
     """Per relation of distinct ``edges``: its size, its subjects, objects, sources and sinks, and if it chains."""
+    return degree_profile(node_degrees(edges))
+
+
+def degree_profile(degrees: DataFrame) -> DataFrame:
+    """:func:`relation_profile` from a row ``(expr, n_out, n_in)`` per node."""
     return (
-        node_degrees(edges)
-        .groupBy("expr")
+        degrees.groupBy("expr")
         .agg(
             F.expr("sum(n_out) AS n_edges"),
             F.expr("count_if(n_out > 0) AS n_subjects"),

@@ -117,7 +117,7 @@ class ReachIndex:
         if self.hubs is not None:
             nearest = asked.join(self.hubs, _CLUSTER).select(*pair, "piece", "position", "hub")
             asked = asked.unionByName(self._with_further(nearest).withColumnRenamed("hub", "cluster"))
-        found = point_cells(asked).join(span_cells(self._own_spans()), ["cluster", *_CELL], "left_semi")
+        found = point_cells(asked).join(span_cells(self._own_spans()), ["cluster", *_CELL])
         marked = rows.join(_distinct(found, pair).selectExpr("*", "true AS found"), pair, "left")
         return marked.selectExpr(*rows.columns, "found IS NOT NULL AS connected")
 

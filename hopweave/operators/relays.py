@@ -62,13 +62,14 @@ class Relations(NamedTuple):
         return nodes.join(changes, _NODE, "left").withColumns(totals).select(*nodes.columns)
 
     def nodes(self) -> DataFrame:
-        """``(expr, node, n_out, ends_digest, n_in)``: the number and a digest of a node's successors, and its edges in.
+        """``(expr, node, n_out, ends_digest, n_in)`` for all but the relays.
 
-        Relays are listed without successors.
+        These are the number and a digest of a node's successors, and its edges in, where a relay counts once.
         """
-        leaving = "s, bigint(NOT from_relay), if(from_relay, 0L, xxhash64(o)), 0L"
-        ends = self.edges.selectExpr("expr", f"stack(2, {leaving}, o, 0L, 0L, 1L) AS (node, n_out, ends_digest, n_in)")
-        return self.corrected(ends.groupBy(*_NODE).agg(*map(F.expr, _TOTALS), F.expr("sum(n_in) AS n_in")))
+        sides = "stack(2, s, 1L, xxhash64(o), 0L, from_relay, o, 0L, 0L, 1L, false)"
+        ends = self.edges.selectExpr("expr", f"{sides} AS (node, n_out, ends_digest, n_in, relay)")
+        totals = ends.groupBy(*_NODE).agg(*map(F.expr, [*_TOTALS, "sum(n_in) AS n_in", "bool_or(relay) AS relay"]))
+        return self.corrected(totals.where("NOT relay").drop("relay"))
 
     def edge_counts(self) -> DataFrame:
         """``(expr, n_edges)``: the number of pairs of neighbours."""
@@ -95,15 +96,21 @@ def _step_plan(named: DataFrame) -> ScratchTable:
     return ScratchTable(prefixed.selectExpr("*", before, "step + 1 = size(steps) AS is_last"), measuring="step")
 
 
-def _layers(allowed: DataFrame, plan: ScratchTable, salt: int) -> tuple[list[DataFrame], list[DataFrame], DataFrame]:
+def _forks(moves: DataFrame, named: DataFrame) -> ScratchTable:
+    """``(via, pred, n_out)`` where a later step of some sequence has enough ways on to make a relay."""
+    later = moves.join(named.selectExpr("explode(slice(steps, 2, size(steps))) AS pred"), "pred", "left_semi")
+    return ScratchTable(later.groupBy("via", "pred").agg(F.expr("count(*) AS n_out")).where(f"n_out > {MAX_GROWTH}"))
+
+
+def _layers(
+    moves: DataFrame, plan: ScratchTable, forks: ScratchTable, salt: int
+) -> tuple[list[DataFrame], list[DataFrame], DataFrame]:
     """The ids of the relays and the edges into them, step by step, and the edges into the sequences' ends."""
 
     def planned(step: int, *columns: str, where: str = "expr = prefix") -> DataFrame:
         return plan.rows.where(f"step = {step} AND {where}").select(*columns)
 
-    moves, move, at = allowed.selectExpr("pred", "sub AS via", "obj AS o"), ["via", "pred"], ["via", "pred", "prefix"]
-    forks = moves.groupBy(*move).agg(F.expr("count(*) AS n_out")).where(f"n_out > {MAX_GROWTH}")
-    forks = ScratchTable(forks.join(plan.rows.where("step > 0"), "pred", "left_semi"))
+    move, at = ["via", "pred"], ["via", "pred", "prefix"]
     first = moves.join(planned(0, "pred", "prefix"), "pred")
     walked, relays, entering = [first.selectExpr("prefix", "via AS s", "o", "false AS from_relay")], [], []
     for step in range(1, plan.greatest + 1):
@@ -149,7 +156,7 @@ def _taken_back(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("expr", "s AS node", "-1L AS n_out", "xxhash64(o) AS ends_digest")
 
 
-def _totals_through_hubs(sides: DataFrame, direct: DataFrame) -> DataFrame:
+def ends_through_hubs(sides: DataFrame, direct: DataFrame) -> DataFrame:
     """Terms ``(expr, node, n_out, ends_digest)`` for the ends that share a hub with a start but no ``direct`` edge.
 
     ``sides`` ``(expr, node, hub, is_start)`` gives the hubs of both. Nodes with the same hubs are of one kind. A pair
@@ -198,16 +205,17 @@ def _with_relays(entering: list[DataFrame], ending: DataFrame) -> Relations:
         reached = materialize(union_all(way.select("expr", "s", "o") for way in ways).distinct())
     sides = reached.selectExpr("expr", "s AS node", "o AS hub", "true AS is_start")
     sides = sides.union(ending.where("from_relay").selectExpr("expr", "o", "s", "false"))
-    terms = _totals_through_hubs(sides, ending.where("NOT from_relay"))
+    terms = ends_through_hubs(sides, ending.where("NOT from_relay"))
     terms = terms.unionByName(_taken_back(union_all(entering).where("NOT from_relay")))
     return Relations(union_all(layers), materialize(terms.groupBy(*_NODE).agg(*map(F.expr, _TOTALS))))
 
 
 def sequence_layers(allowed: DataFrame, named: DataFrame) -> Relations:
     """The relations of the sequences ``(expr, steps)``, of any length, over stored distinct triples."""
-    plan = _step_plan(named)
+    moves = allowed.selectExpr("pred", "sub AS via", "obj AS o")
+    plan, forks = run_together(allowed.sparkSession, partial(_step_plan, named), partial(_forks, moves, named))
     for salt in count():
-        relays, entering, ending = _layers(allowed, plan, salt)
+        relays, entering, ending = _layers(moves, plan, forks, salt)
         if not relays:
             return Relations(ending)
         if _are_new(union_all(relays), allowed):

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from hopweave.operators.hubs import twin_starts
 from hopweave.operators.paths import alternative, as_relation, inverse, zero_or_one
 from hopweave.operators.reach_index import ReachIndex
-from hopweave.sources.scratch import materialize
+from hopweave.operators.relays import ends_through_hubs
+from hopweave.sources.scratch import ScratchTable, materialize
+
+# When answers are counted, a node that more starts than this lead into is followed once for all of them.
+MAX_SEPARATE_STARTS = 128
 
 
 def plus(index: ReachIndex, expr: str) -> DataFrame:
@@ -57,19 +61,34 @@ def closure_sizes(index: ReachIndex) -> DataFrame:
     )
 
 
+def _through_hubs(entering: DataFrame, hub_ends: DataFrame, ends: DataFrame, groups: DataFrame) -> DataFrame:
+    """Terms ``(s, n, n_back)`` for what the hubs that a start is ``entering`` add to its other ``ends``."""
+    sides = entering.selectExpr("s AS node", "hub", "true AS is_start").union(hub_ends.selectExpr("o", "hub", "false"))
+    more = ends_through_hubs(sides.withColumn("expr", F.lit("path")), as_relation(ends, "path"))
+    back = groups.join(hub_ends, "o").join(entering, ["s", "hub"]).select("s", "o").subtract(ends.select("s", "o"))
+    return more.selectExpr("node AS s", "n_out AS n", "0L AS n_back").union(back.selectExpr("s", "0", "1"))
+
+
 def answer_sizes(openings: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One row ``(n_other, n_self, n_starts)``: pairs of two nodes, pairs of one, and nodes that reach another.
 
     The path's routes begin with an edge of ``openings`` ``(expr, s, o)``, and ``finish`` turns such edges into
-    the distinct pairs that they lead to. Starts with the same openings have the same ends, so only one of
-    them is followed.
+    the distinct pairs that they lead to, whatever the type of ``s``. Starts with the same openings have the same
+    ends, so only one of them is followed. So is each hub, whose ends are then counted for all its starts.
     """
     openings = materialize(openings.distinct())
     twins = materialize(twin_starts(openings, ["expr", "o"]))
-    leaders = twins.where("s = twin").drop("twin")
-    ends = finish(materialize(openings.join(leaders, "s", "left_semi")))
-    marked = ends.join(twins.selectExpr("twin AS s", "s AS o", "true AS in_group"), ["s", "o"], "left")
-    per_group = marked.groupBy("s").agg(F.expr("count(*) AS n"), F.expr("count(in_group) AS n_back"))
+    leaders, groups = twins.where("s = twin").drop("twin"), twins.selectExpr("twin AS s", "s AS o", "1L AS n_back")
+    own = materialize(openings.join(leaders, "s", "left_semi"))
+    crowded = own.groupBy("expr", "o").count().where(f"count > {MAX_SEPARATE_STARTS}")
+    hubs = ScratchTable(crowded.selectExpr("expr", "o", "to_json(struct(expr, o)) AS hub"))
+    ends = materialize(finish(own.join(hubs.rows, ["o", "expr"], "left_anti"))) if hubs.count else finish(own)
+    terms = ends.join(groups, ["s", "o"], "left").selectExpr("s", "1L AS n", "nvl(n_back, 0) AS n_back")
+    if hubs.count:
+        hub_ends = materialize(finish(hubs.rows.withColumnRenamed("hub", "s"))).withColumnRenamed("s", "hub")
+        entering = own.join(hubs.rows, ["o", "expr"]).select("s", "hub")
+        terms = terms.union(_through_hubs(entering, hub_ends, ends, groups))
+    per_group = terms.groupBy("s").agg(F.expr("sum(n) AS n"), F.expr("sum(n_back) AS n_back"))
     return per_group.join(leaders, "s").selectExpr(
         "sum(n * weight - n_back) AS n_other", "sum(n_back) AS n_self", "sum(weight - if(n = 1, n_back, 0)) AS n_starts"
     )

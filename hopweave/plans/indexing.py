@@ -12,6 +12,7 @@ from hopweave.operators.boundary import link_nodes
 from hopweave.operators.condensation import condense_chainable
 from hopweave.operators.paths import predicate_relations
 from hopweave.operators.profile import edge_counts
+from hopweave.operators.relays import sequence_layers
 from hopweave.operators.segments import SegmentGraph
 from hopweave.operators.sequences import Expression
 from hopweave.operators.statistics import shape_summary
@@ -151,7 +152,7 @@ def pending_expressions(
     store.ensure(triples, first)
     allowed = sequences.allowed_triples(triples, allowed_predicates_of(spark, data_dir))
     named = materialize(store.pending(sequences.repeatable_sequences(allowed)))
-    composed = named.join(link_nodes(sequences.sequence_edges(allowed, named)).select("expr").distinct(), "expr")
+    composed = named.join(sequence_layers(allowed, named).profile().where("chainable"), "expr")
     single = link_nodes(store.pending(predicate_relations(triples))).selectExpr("expr", "1 AS n_steps").distinct()
     return single.union(composed.select("expr", "n_steps"))
 

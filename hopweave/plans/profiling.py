@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.frames import splittable
 from hopweave.operators import boundary, profile, sequences
+from hopweave.operators.relays import sequence_layers
+from hopweave.sources.scratch import materialize
 from hopweave.sources.tables import allowed_predicates_of, edges_of, graph_of
 
 
@@ -63,6 +65,6 @@ def candidate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def chainable_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences that can repeat, with their numbers of edges and of nodes where two edges meet."""
     allowed = sequences.allowed_triples(graph_of(spark, data_dir), allowed_predicates_of(spark, data_dir))
-    named = sequences.repeatable_sequences(allowed)
-    chainable = profile.relation_profile(sequences.sequence_edges(allowed, named)).where("chainable")
+    named = materialize(sequences.repeatable_sequences(allowed))
+    chainable = profile.degree_profile(sequence_layers(allowed, named).nodes()).where("chainable")
     return chainable.join(named, "expr").select("expr", "n_steps", "n_edges", "n_links")

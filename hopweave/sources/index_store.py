@@ -75,12 +75,12 @@ class _Pending(NamedTuple):
 
 
 class _Patch(NamedTuple):
-    """What a save has to label, the stored pieces that it keeps and retires, and the patched indexes' new history."""
+    """What a save has to label, the histories of the indexes that it patches, and the pieces kept and retired."""
 
     relations: Relations
+    histories: dict[str, dict]
     kept: ReachIndex | None = None
     retired: DataFrame | None = None
-    histories: dict[str, dict] = {}
 
 
 def _by_kind(expressions: Iterable[Expression]) -> list[list[Steps]]:
@@ -354,26 +354,31 @@ class IndexStore:
         builds = (partial(build, group) for group in _grouped(pending.sizes, limit))
         run_together(self.spark, *builds, at_once=CONCURRENT_BUILDS)
 
-    def _plan_patch(self, relations: Relations, stored: list[Row], edited: DataFrame | None) -> _Patch:
-        """Let the ``stored`` indexes keep their unchanged pieces. Relays tie pieces together, and rule that out."""
-        stored = [entry for entry in stored if len(entry.patches) < MAX_PATCHES]
+    def _plan_patch(self, relations: Relations, stored: list[Row], edited: DataFrame | None) -> _Patch | None:
+        """Let the ``stored`` indexes keep their unchanged pieces. Relays tie pieces together, and rule that out.
+
+        None means that the ``edited`` edges have changed nothing.
+        """
         if not stored or relations.corrections is not None:
-            return _Patch(relations)
+            return _Patch(relations, {})
         old = self._open(stored)
         affected = materialize(affected_nodes(old, relations.only([entry.expr for entry in stored]).edges, edited))
         n_retired = dict(affected.groupBy("expr").agg(F.count("piece")).collect())
+        if edited is not None and not n_retired:
+            return None
         histories = {
             entry.expr: {"build": entry.build, "patches": entry.patches, "n_retired": total}
             for entry in stored
+            if len(entry.patches) < MAX_PATCHES
             if (total := entry.n_retired + n_retired.get(entry.expr, 0)) <= MAX_RETIRED_SHARE * entry.n_nodes
         }
         if not histories:
-            return _Patch(relations)
+            return _Patch(relations, {})
         is_patched = F.col("expr").isin(*histories)
         around = relations.edges.join(affected.where(is_patched).selectExpr("expr", "node AS s"), ["s", "expr"], "semi")
         edges = relations.edges.where(~is_patched).unionByName(around)
         retired = affected.where(is_patched).where("node = piece").select(*_PIECE)
-        return _Patch(Relations(edges), _without(old.only(*histories), retired), retired, histories)
+        return _Patch(Relations(edges), histories, _without(old.only(*histories), retired), retired)
 
     def _save(
         self,
@@ -384,7 +389,9 @@ class IndexStore:
         edited: DataFrame | None = None,
     ) -> list[Row]:
         """Write a build and record it. Each of ``expressions`` gets an entry even if it has no edges."""
-        plan = self._plan_patch(relations, self.entries(expressions).collect() if patch else [], edited)
+        stored = self.entries(expressions).collect() if patch else []
+        if (plan := self._plan_patch(relations, stored, edited)) is None:
+            return stored
         written = index_of(plan.relations, **self._sizes)
         whole = plan.kept.union(written) if plan.kept else written
         steps = partial(self.write_files, written, plan.retired), lambda: whole.summary().collect()

@@ -37,7 +37,10 @@ class TripleState(StreamJob):
 
 
 class IndexUpkeep(StreamJob):
-    """Keeps the closure index of one predicate current while edits merge and split its cycles."""
+    """Keeps the closure index of one predicate current while edits merge and split its cycles.
+
+    A batch relabels and writes only the connected pieces that it changes.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, triples: DataFrame, pred: str) -> None:
         super().__init__(spark, output_dir)

@@ -107,4 +107,5 @@ def test_one_edit_rewrites_only_its_piece_until_the_patches_are_too_many(spark,
         return n_rows
 
     assert rows_written(rings | {(7, 12)}, (7, 12)) < 100
+    assert rows_written(rings | {(7, 12)}, (7, 12)) == 1
     assert rows_written(rings, (7, 12)) > 5000 and store.catalogue().first().patches == []

@@ -7,9 +7,11 @@ import pytest
 
 from hopweave.frames import value_frame
 from hopweave.operators import relays, requests
+from hopweave.operators.paths import predicate_relations, sequence, step
 from hopweave.operators.reach_index import index_of
 from hopweave.operators.relays import plain_relations, sequence_layers
 from hopweave.operators.sequences import expression_frame
+from hopweave.operators.stars import answer_sizes
 from hopweave.plans.common_sql import statement
 from hopweave.plans.indexing import index_hub_sequences
 from hopweave.sources.index_store import IndexStore
@@ -85,6 +87,17 @@ def test_pairs_through_a_hub_are_counted_though_no_two_nodes_are_alike(spark, sc
     assert sum(scratch_rows) <= 20 * 200_000
 
 
+def test_answer_sizes_follow_each_hub_once(spark, scratch_rows):
+    graph = hub_graph(300)
+    graph["in"] |= {(-1000, 0), (-1001, 0), (-1002, 10**6 + 1)}
+    graph["out"] |= {(0, -1001), (10**6 + 1, -1), (10**6 + 2, -2)}
+    triples, pairs = triple_frame(spark, graph), brute_force.compose(graph["in"], graph["out"])
+    sizes = answer_sizes(predicate_relations(triples, ["in"]), lambda first: sequence(first, step(triples, "out")))
+    others = [s for s, o in pairs if s != o]
+    assert_rows(sizes, [(len(others), len(pairs) - len(others), len(set(others)))])
+    assert max(scratch_rows) <= 5 * 300
+
+
 def test_the_hub_sequences_of_the_stored_graph_equal_brute_force(spark, small_dir):
     rows = connect(small_dir).execute(statement("SELECT expr, (s, o) FROM relations")).fetchall()
     graph, expected = brute_force.successors(rows), []

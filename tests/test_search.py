@@ -3,6 +3,7 @@ from datetime import timedelta
 
 from hopweave.operators import search
 from hopweave.operators.history import answers_as_of
+from hopweave.operators.requests import ask
 from hopweave.operators.search import connected, number_seeds, reachable
 from hopweave.sources.tables import table_schema
 from tests import brute_force
@@ -27,11 +28,13 @@ def test_searches_from_both_ends_meet_exactly_where_a_route_exists(spark, edges)
     assert_rows(found, [(expr, s, o) for expr, s, o in asked if (s, o) in CLOSURES.get(expr, ())])
 
 
-def test_a_question_stops_when_its_sides_meet_or_one_runs_dry(spark, scratch_rows):
-    edges = edge_frame(spark, {"p": walk(*range(30_000)) | walk(-3, -2, -1)})
-    asked = frame(spark, [("p", 15_000, 15_030), ("p", 100, -1), ("p", -3, 29_000)], "expr string, s bigint, o bigint")
+def test_a_request_stops_when_its_sides_meet_or_one_runs_dry(spark, scratch_rows):
+    triples = triple_frame(spark, {"p": walk(*range(30_000)) | walk(-3, -2, -1)})
+    ends = [(15_000, 15_030), (100, -1), (-3, 29_000)]
+    log = [(n, MIDNIGHT, "one_or_more", ["p"], None, *given) for n, given in enumerate(ends)]
+    asked = frame(spark, log, table_schema("path_requests"))
     scratch_rows.clear()
-    assert_rows(connected(number_seeds(asked), edges), [("p", 15_000, 15_030)])
+    assert_rows(ask(asked, triples), [(0, True), (1, False), (2, False)])
     assert sum(scratch_rows) < 100
 
 
