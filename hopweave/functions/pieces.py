@@ -13,6 +13,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Most edges that may replace one node. The bound keeps a hub's edges from being handed along a whole chain.
+MAX_BYPASSES = 16
+
 
 def bounded_chunks(batches: Iterable[pd.DataFrame], n_rows: int) -> Iterator[pd.DataFrame]:
     """Regroup a partition's batches into frames of at most ``n_rows`` rows."""
@@ -51,6 +54,18 @@ def local_roots(pairs: pd.DataFrame, salt: int) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes[by_hash], "root": nodes[by_hash[root]]})
 
 
+def traversal_turns(pairs: pd.DataFrame, nodes: pd.Series) -> np.ndarray:
+    """When a depth-first walk along ``pairs``, in either direction, comes to each of their distinct ``nodes``."""
+    ends = pd.Index(nodes).get_indexer(np.concatenate([pairs["s"], pairs["o"]]))
+    neighbours, bounds = np.roll(ends, len(pairs))[np.argsort(ends)].tolist(), [0, *np.bincount(ends).cumsum().tolist()]
+    turns, waiting, turn = [0] * len(nodes), list(range(len(nodes))), 0
+    while waiting:
+        if not turns[node := waiting.pop()]:
+            turns[node] = turn = turn + 1
+            waiting += neighbours[bounds[node] : bounds[node + 1]]
+    return np.array(turns)
+
+
 def strong_labels(tails: np.ndarray, heads: np.ndarray, n_nodes: int) -> np.ndarray:
     """One label per node, equal exactly for mutually reachable nodes (Tarjan, 1972)."""
     successors = heads[np.argsort(tails)].tolist()
@@ -101,6 +116,33 @@ def local_cycles(edges: pd.DataFrame) -> pd.DataFrame:
     return members.iloc[np.unique(tails[cluster[tails] == cluster[heads]])]
 
 
+def bypass_thin_nodes(edges: pd.DataFrame) -> pd.DataFrame:
+    """Fewer edges ``(expr, s, o)`` with the same routes between those nodes of one chunk that they still name.
+
+    A node is replaced by edges from its predecessors to its successors if those are few, and no more than it had.
+    The ends that are ``s_shared`` or ``o_shared`` with another chunk always stay.
+    """
+    tails, heads, nodes = numbered_ends(edges)
+    kept = {*tails[edges["s_shared"]].tolist(), *heads[edges["o_shared"]].tolist()}
+    before, after = ([set() for _ in range(len(nodes))] for _ in range(2))
+    for s, o in zip(tails.tolist(), heads.tolist()):
+        after[s].add(o)
+        before[o].add(s)
+    waiting = list(range(len(nodes)))
+    for node in waiting:
+        entering, leaving = before[node], after[node]
+        if node in kept or len(entering) * len(leaving) > min(len(entering) + len(leaving), MAX_BYPASSES):
+            continue
+        before[node], after[node] = set(), set()
+        for neighbours, sides, others in ((entering, after, leaving), (leaving, before, entering)):
+            for neighbour in neighbours:
+                sides[neighbour].remove(node)
+                sides[neighbour] |= others - {neighbour}
+            waiting += neighbours
+    s, o = np.array([(s, o) for s, leaving in enumerate(after) for o in leaving], np.int64).reshape(-1, 2).T
+    return nodes.iloc[s].rename(columns={"node": "s"}).assign(o=nodes["node"].to_numpy()[o])
+
+
 def in_link_order(tails: np.ndarray, heads: np.ndarray, n_nodes: int) -> list[tuple[int, list[int]]]:
     """Each subject of some acyclic links with its successors, after all that lead to it (Kahn, 1962)."""
     successors, n_out = heads[np.argsort(tails)].tolist(), np.bincount(tails, minlength=n_nodes)

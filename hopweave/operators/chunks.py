@@ -1,13 +1,12 @@
 """Dealing the edges of a graph into bounded chunks, so that neighbours share a task."""
 
-from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from hopweave.frames import spread_by
-from hopweave.functions.pieces import bounded_chunks, local_roots
+from hopweave.functions.pieces import bounded_chunks, local_roots, traversal_turns
 from hopweave.sources.scratch import ScratchTable, materialize
 
 # A task works on chunks of about this many edges. A larger connected piece is cut into several.
@@ -31,53 +30,57 @@ class Chunks(NamedTuple):
     size: int
 
 
-def _contract(pairs: DataFrame, salt: int, chunk_rows: int, n_pairs: int | None) -> DataFrame:
+def _contract(pairs: DataFrame, salt: int, chunk_rows: int, n_pairs: int | None, in_turn: bool) -> DataFrame:
     """Merge neighbourhoods within tasks: ``(node, root, chosen, is_first)``, a row per node and chunk.
 
     The result is right for any split of the rows, so Spark may spread a hub over many tasks. The rows
     are fully sorted, so that a retried task cuts the same chunks.
     """
-    node_type = dict(pairs.dtypes)["s"]
+    schema = "node {0}, root {0}".format(dict(pairs.dtypes)["s"]) + (", turn bigint" if in_turn else "")
 
     def merge(batches):
-        return (local_roots(chunk, salt) for chunk in bounded_chunks(batches, chunk_rows))
+        for chunk in bounded_chunks(batches, chunk_rows):
+            roots = local_roots(chunk, salt)
+            yield roots.assign(turn=traversal_turns(chunk, roots["node"])) if in_turn else roots
 
     neighbours = pairs.selectExpr("stack(2, s, o, o, s) AS (s, o)").hint("rebalance", "s")
     if n_pairs is not None:
         neighbours = neighbours.coalesce(2 * n_pairs // chunk_rows + 1)
-    roots = neighbours.sortWithinPartitions("s", "o").mapInPandas(merge, f"node {node_type}, root {node_type}")
-    return roots.selectExpr(
-        "node",
-        "root",
+    return neighbours.sortWithinPartitions("s", "o").mapInPandas(merge, schema).selectExpr(
+        "*",
         "first(root) OVER (PARTITION BY node ORDER BY root) AS chosen",
         "row_number() OVER (PARTITION BY node ORDER BY root) = 1 AS is_first",
     )
 
 
-def contraction_levels(pairs: DataFrame, chunk_rows: int, n_pairs: int | None) -> list[DataFrame]:
+def contraction_levels(
+    pairs: DataFrame, chunk_rows: int, n_pairs: int | None, in_turn: bool = False
+) -> list[DataFrame]:
     """Stored tables ``(node, component)``. The first merges the ends of ``pairs``, and each next its components.
 
     Randomised contraction: each pass replaces neighbourhoods by their roots and connects the roots
     that share a node. The graph shrinks by a constant factor per pass, whatever its diameter.
     Fuller chunks contract more, so tasks get about a chunk each as soon as the number of pairs is known.
+    With ``in_turn``, all but the first table also have a ``turn`` in which adjacent nodes mostly follow each other.
     """
     levels = []
     for salt in count():
-        merged = ScratchTable(_contract(pairs, salt, chunk_rows, n_pairs), counting="root <> chosen")
-        levels.append(merged.rows.where("is_first").selectExpr("node", "chosen AS component"))
+        merged = ScratchTable(_contract(pairs, salt, chunk_rows, n_pairs, in_turn and salt > 0), "root <> chosen")
+        levels.append(merged.rows.where("is_first").drop("root", "is_first").withColumnRenamed("chosen", "component"))
         if not (n_pairs := merged.count):
             return levels
         pairs = merged.rows.where("root <> chosen").selectExpr("root AS s", "chosen AS o").distinct()
 
 
 def _trails(levels: list[DataFrame]) -> DataFrame:
-    """``(node, trail)``: the neighbourhoods that a node lies in, from its whole piece down to the smallest."""
-
-    def refine(coarse: DataFrame, fine: DataFrame) -> DataFrame:
-        nested = fine.join(coarse.withColumnRenamed("node", "component"), "component", "left")
-        return nested.selectExpr("node", "concat(nvl(trail, array()), array(component)) AS trail")
-
-    return reduce(refine, reversed(levels[:-1]), levels[-1].selectExpr("node", "array(component) AS trail"))
+    """``(node, trail)``: a node's piece, then the turn and name of each ever smaller neighbourhood around it."""
+    trails = None
+    for level in reversed(levels):
+        above = "array(component)" if trails is None else "nvl(trail, array(component))"
+        nested = level if trails is None else level.join(trails.toDF("component", "trail"), "component", "left")
+        own = "array(turn, node)" if "turn" in level.columns else "array()"
+        trails = nested.selectExpr("node", f"concat({above}, {own}) AS trail")
+    return trails
 
 
 def cut_in_order(rows: DataFrame, n_rows: int, size: int, together: list[str], *ties: str) -> DataFrame:
@@ -94,7 +97,7 @@ def deal(edges: DataFrame, n_edges: int, size: int = CHUNK_EDGES) -> Chunks:
     the order of those, with each edge next to its reverse, so that short cycles and runs of a chain stay together.
     """
     keyed = edges.selectExpr("*", "xxhash64(expr, least(s, o)) AS node", "xxhash64(expr, greatest(s, o)) AS other")
-    levels = contraction_levels(keyed.selectExpr("node AS s", "other AS o"), 2 * size, n_edges)
+    levels = contraction_levels(keyed.selectExpr("node AS s", "other AS o"), 2 * size, n_edges, in_turn=True)
     placed = keyed.join(_trails(levels), "node").selectExpr("*", "trail[0] AS root")
     columns, cut = [*edges.columns, "root"], None
     # Where one pass was enough, every piece has already been seen within one chunk.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.frames import empty_frame, splittable, union_all
-from hopweave.functions.pieces import local_cycles
+from hopweave.functions.pieces import bypass_thin_nodes, local_cycles
 from hopweave.operators.boundary import interior_edges
 from hopweave.operators.chunks import CHUNK_EDGES, Chunks, contraction_levels, deal
 from hopweave.operators.iteration import Parts
@@ -14,7 +14,7 @@ from hopweave.sources.scratch import ScratchTable, materialize
 
 # Edges that a colour crosses in one job.
 HOPS_PER_JOB = 4
-# What contraction within chunks leaves is dealt again if it is at most this share, and otherwise coloured.
+# What the chunks leave of the cut pieces is dealt again if it is at most this share, and otherwise coloured.
 MAX_LEFT_SHARE = 0.75
 
 
@@ -100,9 +100,10 @@ def renamed(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     return rows.join(names, [column, "expr"], "left").withColumn(column, F.coalesce("name", column)).drop("name")
 
 
-def contracted(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """The distinct ``(expr, s, o)`` between different clusters. A node outside ``members`` is a cluster by itself."""
-    return renamed(renamed(edges, "s", members), "o", members).where("s <> o").select("expr", "s", "o").distinct()
+def contracted(edges: DataFrame, members: DataFrame, *carried: str) -> DataFrame:
+    """The distinct ``(expr, s, o, *carried)`` between different clusters. A node outside ``members`` is its own."""
+    between = renamed(renamed(edges, "s", members), "o", members).where("s <> o")
+    return between.select("expr", "s", "o", *carried).distinct()
 
 
 def _merge_overlapping(members: DataFrame) -> DataFrame:
@@ -120,35 +121,50 @@ def _merge_overlapping(members: DataFrame) -> DataFrame:
     return materialize(renamed(once, "cluster", joined.join(splittable(smallest), "component")))
 
 
-def _spanning_cycles(chunks: Chunks, partial: DataFrame) -> DataFrame:
-    """The members of the cycles of the cut pieces, given the ``partial`` cycles that lie within their chunks."""
-    fine = _merge_overlapping(partial)
-    left = ScratchTable(contracted(chunks.cut, fine))
-    if left.count <= MAX_LEFT_SHARE * chunks.n_cut:
-        coarse = [cycle_members(left.rows, chunks.size)]
+def _member_schema(edges: DataFrame) -> str:
+    node_type = dict(edges.dtypes)["s"]
+    return f"expr string, node {node_type}, cluster {node_type}, cluster_size bigint"
+
+
+def _cycles_within(edges: DataFrame) -> DataFrame:
+    return edges.select("expr", "s", "o", "chunk").groupBy("chunk").applyInPandas(local_cycles, _member_schema(edges))
+
+
+def _thinned(edges: DataFrame) -> DataFrame:
+    """Distinct edges with the same routes between the nodes that several chunks share, and few other nodes."""
+    ends = edges.selectExpr("expr", "chunk", "explode(array(s, o)) AS node").groupBy("expr", "node")
+    shared = splittable(ends.agg(F.expr("min(chunk) < max(chunk) AS shared")).where("shared"))
+    for end in ("s", "o"):
+        edges = edges.join(shared.toDF("expr", end, f"{end}_shared"), [end, "expr"], "left")
+    by_chunk = edges.fillna(False).groupBy("chunk")
+    return by_chunk.applyInPandas(bypass_thin_nodes, edges.select("expr", "s", "o").schema).distinct()
+
+
+def _spanning_cycles(chunks: Chunks) -> DataFrame:
+    """The members of the cycles of the cut pieces.
+
+    A bypassed node on a cycle lies between two members that stayed. Once those are one, its chunk shows a cycle.
+    """
+    fine = _merge_overlapping(_cycles_within(chunks.cut))
+    left = materialize(contracted(chunks.cut, fine, "chunk"))
+    outline = ScratchTable(_thinned(left))
+    if outline.count <= MAX_LEFT_SHARE * chunks.n_cut:
+        coarse = [cycle_members(outline.rows, chunks.size)]
     else:
-        coloured, in_doubt = _split_by_colour(left.rows)
+        coloured, in_doubt = _split_by_colour(outline.rows)
         coarse = [coloured, cycle_members(in_doubt, chunks.size)]
-    coarse = materialize(union_all(part.select("expr", "node", "cluster") for part in coarse))
-    members = renamed(fine, "cluster", coarse).unionByName(coarse).distinct()
+    members, coarse = fine, ScratchTable(union_all(part.select(*fine.columns) for part in coarse))
+    if coarse.count:
+        bypassed = _cycles_within(contracted(left, coarse.rows, "chunk")).select(*fine.columns)
+        members = _merge_overlapping(union_all([fine, coarse.rows, bypassed]))
     sizes = members.groupBy("cluster", "expr").agg(F.expr("count(*) AS cluster_size"))
     return members.join(splittable(sizes), ["cluster", "expr"])
 
 
-def _member_schema(edges: DataFrame) -> str:
-    node_type = dict(edges.dtypes)["s"]
-    return f"expr string, node {node_type}, cluster {node_type}, cluster_size bigint"
-
-
 def cycles_in(chunks: Chunks, whole_too: bool = True) -> DataFrame:
     """:func:`cycle_members` for edges that have been dealt already, or only for those of the cut pieces."""
-
-    def within(edges: DataFrame) -> DataFrame:
-        by_chunk = edges.select("expr", "s", "o", "chunk").groupBy("chunk")
-        return by_chunk.applyInPandas(local_cycles, _member_schema(edges))
-
-    settled = [within(chunks.whole)] if whole_too else []
-    return union_all([*settled, _spanning_cycles(chunks, within(chunks.cut))] if chunks.n_cut else settled)
+    settled = [_cycles_within(chunks.whole)] if whole_too else []
+    return union_all([*settled, _spanning_cycles(chunks)] if chunks.n_cut else settled)
 
 
 def cycle_members(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
@@ -159,7 +175,8 @@ def cycle_members(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame
 
     1. Boundary edges are trimmed, and the rest is dealt into bounded chunks by neighbourhood.
     2. The cycles within each chunk are contracted. That settles a piece that lies in one chunk.
-    3. If that shrinks a cut piece too little, it is coloured forwards and backwards by joins, which finds
+    3. Each chunk of a cut piece bypasses its own thin nodes, so that long routes become single edges.
+    4. If that shrinks the piece too little, it is coloured forwards and backwards by joins, which finds
        cycles that span any number of chunks.
     """
     interior = ScratchTable(interior_edges(edges))

@@ -1,9 +1,11 @@
+import random
+
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hopweave.functions.pieces import bounded_chunks, local_cycles, local_roots
+from hopweave.functions.pieces import bounded_chunks, bypass_thin_nodes, local_cycles, local_roots
 from hopweave.operators import components
 from hopweave.operators.chunks import deal
 from hopweave.operators.components import connected_groups, cycle_members, weak_components
@@ -44,6 +46,18 @@ def test_roots_within_a_chunk_follow_connectivity(pairs, salt):
     assert partition(zip(found["node"], found["root"])) == partition(undirected_groups(pairs).items())
 
 
+@given(small_graphs, st.sets(st.integers(0, 14)))
+@settings(deadline=None, max_examples=300, database=None)
+def test_bypassing_nodes_keeps_the_routes_between_the_others(pairs, shared):
+    pairs = {(s, o) for s, o in pairs if s != o} | {(20, 21)}
+    rows = [("p", s, o, s in shared, o in shared) for s, o in pairs]
+    thinned = bypass_thin_nodes(pd.DataFrame(rows, columns=["expr", "s", "o", "s_shared", "o_shared"]))
+    left = set(zip(thinned["s"], thinned["o"]))
+    kept = shared | brute_force.nodes_of(left)
+    before, after = ({(s, o) for s, o in brute_force.closure(some) if s != o} for some in (pairs, left))
+    assert len(left) < len(pairs) and after == {pair for pair in before if kept.issuperset(pair)}
+
+
 def test_chunks_are_bounded_and_lose_no_row():
     batches = [pd.DataFrame({"s": range(n)}) for n in (3, 3, 0, 3, 1)]
     assert [len(chunk) for chunk in bounded_chunks(batches, 4)] == [4, 4, 2]
@@ -74,6 +88,23 @@ def test_mutual_links_are_contracted_across_chunks_before_any_colouring(spark, m
     assert_rows(cycle_members(edge_frame(spark, relations), chunk_edges=20), on_cycles(relations))
 
 
+def test_deep_pieces_with_shortcuts_take_few_passes(spark, scratch_rows):
+    chain = walk(*range(20_001)) | {(node, node + 2) for node in range(0, 20_000, 5)}
+    found = cycle_members(edge_frame(spark, {"chain": chain, "ring": chain | {(15_000, 100)}}), chunk_edges=3000)
+    assert_rows(found, [("ring", node, 100, 14_901) for node in range(100, 15_001)])
+    assert len(scratch_rows) < 35
+
+
+def test_colouring_finds_a_dense_cycle_and_rewrites_only_what_changes(spark, scratch_rows):
+    rng = random.Random(0)
+    pairs = {(rng.randrange(150), rng.randrange(150)) for _ in range(600)} | walk(*range(200, 330), 200)
+    edges = edge_frame(spark, {"p": pairs | {(-1, -leaf) for leaf in range(2, 3000)}})
+    scratch_rows.clear()
+    found, in_doubt = components._split_by_colour(edges)
+    assert_rows(found.union(cycle_members(in_doubt).drop("cluster_size")), [row[:3] for row in on_cycles({"p": pairs})])
+    assert sum(n_rows > 2000 for n_rows in scratch_rows) <= 4 < len(scratch_rows) - 4
+
+
 @pytest.mark.parametrize("chunk_edges", [2, 1000])
 def test_cycles_among_text_nodes(spark, chunk_edges):
     names = ("self-loop", "rings in a row", "long tails")
@@ -87,7 +118,7 @@ def test_chunks_of_a_large_piece_are_bounded_neighbourhoods(spark):
     assert_rows(chunks.whole.select("s", "o"), walk(-1, -2, -3))
     dealt = brute_force.successors((chunk, (s, o)) for chunk, s, o in rows_of(chunks.cut, "chunk", "s", "o"))
     assert sum(map(len, dealt.values())) == 6000 and max(map(len, dealt.values())) <= 500
-    assert sum(len(brute_force.nodes_of(edges)) for edges in dealt.values()) < 1.05 * 6000
+    assert sum(len(brute_force.nodes_of(edges)) for edges in dealt.values()) < 1.01 * 6000
 
 
 def test_weak_components_that_span_many_chunks(spark):
