@@ -36,7 +36,8 @@ def _byte_classes() -> np.ndarray:
 BYTE_CLASSES = _byte_classes()
 BYTE_FAMILIES = np.where(BYTE_CLASSES & (UPPER | DIGIT), LOWER, BYTE_CLASSES).astype(np.uint8)
 LENGTH_GRADES = np.digitize(np.arange(33), (2, 4, 7, 11, 16, 22, 32))
-CHANGE_GRADES = np.digitize(np.arange(9), (2, 4, 8))
+# The top grade parts random keys from long names in camel case.
+CHANGE_GRADES = np.digitize(np.arange(15), (3, 7, 14))
 
 
 class Tokens(NamedTuple):
