@@ -36,8 +36,9 @@ def expression_name(expression: Expression) -> str:
 
 def expression_frame(spark: SparkSession, expressions: Sequence[Expression]) -> DataFrame:
     """``(expr, steps)`` for each distinct expression."""
-    listed = pa.array(sorted({steps_of(expression) for expression in expressions}), pa.list_(pa.string()))
-    return _named(spark.createDataFrame(pa.table({"steps": listed}))).drop("n_steps")
+    listed = sorted({steps_of(expression) for expression in expressions})
+    names = pa.array(map(expression_name, listed), pa.string())
+    return spark.createDataFrame(pa.table({"expr": names, "steps": pa.array(listed, pa.list_(pa.string()))}))
 
 
 def expression_edges(triples: DataFrame, expressions: Sequence[Expression]) -> DataFrame:

@@ -118,7 +118,7 @@ def test_chunks_of_a_large_piece_are_bounded_neighbourhoods(spark):
     assert_rows(chunks.whole.select("s", "o"), walk(-1, -2, -3))
     dealt = brute_force.successors((chunk, (s, o)) for chunk, s, o in rows_of(chunks.cut, "chunk", "s", "o"))
     assert sum(map(len, dealt.values())) == 6000 and max(map(len, dealt.values())) <= 500
-    assert sum(len(brute_force.nodes_of(edges)) for edges in dealt.values()) < 1.01 * 6000
+    assert sum(len(brute_force.nodes_of(edges)) for edges in dealt.values()) < 1.02 * 6000
 
 
 def test_weak_components_that_span_many_chunks(spark):

@@ -32,7 +32,8 @@ def test_pruning_loses_no_chainable_sequence(spark):
 
 
 def test_no_two_sequences_share_a_name(spark):
-    listed = orderings(["a", "b", "a/b", "b/a", "a\\", "/"])
-    assert len(set(map(expression_name, listed))) == len(listed)
-    listed.append(("a/b",))
-    assert_rows(expression_frame(spark, listed), [(expression_name(steps), steps) for steps in listed])
+    preds = ["a", "b", "a/b", "b/a", "a\\", "/"]
+    named = [(expression_name(steps), steps) for steps in orderings(preds)]
+    assert len(dict(named)) == len(named)
+    assert_rows(candidate_sequences(value_frame(spark, "pred", preds)).drop("n_steps"), named)
+    assert_rows(expression_frame(spark, [*orderings(preds), "a/b"]), [*named, ("a/b", ("a/b",))])
