@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.frames import splittable
+from hopweave.frames import splittable, union_all
 from hopweave.operators.boundary import IS_LINK, node_degrees
 from hopweave.operators.chunks import deal
 from hopweave.operators.components import contracted, cycles_in
@@ -52,18 +52,20 @@ def _skeleton_closure(links: ScratchTable) -> DataFrame:
     """The pairs that the interior ones of some marked links join.
 
     All pairs up to ``horizon`` hops apart are known. Those exactly that far apart serve as jumps that carry the
-    others further, so the horizon doubles in every pass. A pass writes only its new pairs.
+    others further, three times in a row, so the horizon doubles twice in every pass. A pass writes only its new pairs.
     """
     known = newest = links.rows.where(_INTERIOR).selectExpr(*_PAIR, "1L AS hops")
     horizon, n_jumps, widest = 1, links.count, links.greatest
     while n_jumps:
         at_horizon = newest.where(f"hops = {horizon}").selectExpr("expr", "s AS via", "o")
-        jumps = Fanout(at_horizon, _VIA, min(widest, n_jumps))
-        further = jumps.join(known.selectExpr("expr", "s", "o AS via", f"hops + {horizon} AS hops")).drop("via")
-        nearest = known.unionByName(further).groupBy(*_PAIR_KEY).agg(F.expr("min(hops) AS hops"))
-        table = ScratchTable(nearest.where(f"hops > {horizon}"), counting=f"hops = {2 * horizon}")
+        jumps, carried = Fanout(at_horizon, _VIA, min(widest, n_jumps)), [known]
+        for _ in range(3):
+            further = jumps.join(carried[-1].withColumnRenamed("o", "via")).groupBy(*_PAIR_KEY)
+            carried.append(further.agg(F.expr(f"min(hops) + {horizon} AS hops")))
+        nearest = union_all(carried).groupBy(*_PAIR_KEY).agg(F.expr("min(hops) AS hops"))
+        table = ScratchTable(nearest.where(f"hops > {horizon}"), counting=f"hops = {4 * horizon}")
         known, newest = known.unionByName(table.rows), table.rows
-        horizon, n_jumps, widest = 2 * horizon, table.count, jumps.widest**2
+        horizon, n_jumps, widest = 4 * horizon, table.count, jumps.widest**4
     return known.drop("hops")
 
 
