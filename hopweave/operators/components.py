@@ -143,7 +143,7 @@ def _thinned(edges: DataFrame) -> DataFrame:
 def _spanning_cycles(chunks: Chunks) -> DataFrame:
     """The members of the cycles of the cut pieces.
 
-    A bypassed node on a cycle lies between two members that stayed. Once those are one, its chunk shows a cycle.
+    Once the members of a cycle that stayed are one node, each bypassed member is on a cycle within its own chunk.
     """
     fine = _merge_overlapping(_cycles_within(chunks.cut))
     left = materialize(contracted(chunks.cut, fine, "chunk"))
@@ -153,10 +153,9 @@ def _spanning_cycles(chunks: Chunks) -> DataFrame:
     else:
         coloured, in_doubt = _split_by_colour(outline.rows)
         coarse = [coloured, cycle_members(in_doubt, chunks.size)]
-    members, coarse = fine, ScratchTable(union_all(part.select(*fine.columns) for part in coarse))
-    if coarse.count:
-        bypassed = _cycles_within(contracted(left, coarse.rows, "chunk")).select(*fine.columns)
-        members = _merge_overlapping(union_all([fine, coarse.rows, bypassed]))
+    coarse = materialize(union_all(part.select(*fine.columns) for part in coarse))
+    bypassed = _cycles_within(contracted(left, coarse, "chunk")).select(*fine.columns)
+    members = _merge_overlapping(union_all([fine, coarse, bypassed]))
     sizes = members.groupBy("cluster", "expr").agg(F.expr("count(*) AS cluster_size"))
     return members.join(splittable(sizes), ["cluster", "expr"])
 

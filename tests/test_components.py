@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 
 from hopweave.functions.pieces import bounded_chunks, bypass_thin_nodes, local_cycles, local_roots
 from hopweave.operators import components
-from hopweave.operators.chunks import deal
-from hopweave.operators.components import connected_groups, cycle_members, weak_components
+from hopweave.operators.chunks import Chunks, deal
+from hopweave.operators.components import connected_groups, cycle_members, cycles_in, weak_components
 from tests import brute_force
 from tests.graphs import RELATIONS, SHAPES, assert_rows, edge_frame, frame, rows_of, walk
 
@@ -88,6 +88,13 @@ def test_mutual_links_are_contracted_across_chunks_before_any_colouring(spark, m
     assert_rows(cycle_members(edge_frame(spark, relations), chunk_edges=20), on_cycles(relations))
 
 
+def test_a_detour_between_the_far_ends_of_a_merged_cycle_belongs_to_it(spark):
+    relations = {"p": walk(*range(40)) | walk(*range(39, -1, -1)) | walk(0, -1, 39)}
+    rows = [("p", s, o, min(s, o) // 10) for s, o in relations["p"]]
+    cut = frame(spark, rows, "expr string, s bigint, o bigint, chunk bigint")
+    assert_rows(cycles_in(Chunks(cut.limit(0), cut, len(rows), size=20)), on_cycles(relations))
+
+
 def test_deep_pieces_with_shortcuts_take_few_passes(spark, scratch_rows):
     chain = walk(*range(20_001)) | {(node, node + 2) for node in range(0, 20_000, 5)}
     found = cycle_members(edge_frame(spark, {"chain": chain, "ring": chain | {(15_000, 100)}}), chunk_edges=3000)
