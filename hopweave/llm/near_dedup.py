@@ -12,7 +12,7 @@ from hopweave.llm.arrays import list_array, text_slices
 from hopweave.llm.hamming_join import HammingIndex, hamming_links, signature_buckets
 from hopweave.llm.linking import linked_groups, regroup, spanning_links, with_components
 from hopweave.llm.shingles import overlaps, set_digests, shingle_sets, signatures
-from hopweave.llm.tables import lookup_side
+from hopweave.llm.tables import lookup_side, sift
 from hopweave.sources.scratch import materialize
 
 # Shingles per block when full sets are compared.
@@ -42,6 +42,21 @@ def _sketches(docs: DataFrame, width: int, length: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, signature array<smallint>")
 
 
+def _full_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """The stored non-empty shingle sets ``(id, item)`` of the documents that ``members`` name."""
+
+    @F.arrow_udf("array<bigint>")
+    def full_set(texts: pa.Array) -> pa.Array:
+        sets = (shingle_sets(part, width) for part in text_slices(texts))
+        return pa.concat_arrays([list_array(shingles.view(np.int64), bounds) for shingles, bounds in sets])
+
+    named = members.selectExpr("id AS doc_id")
+    likely, _ = sift(docs, named)
+    texts = likely.join(named, "doc_id", "left_semi").distinct()
+    sets = materialize(texts.select(F.col("doc_id").alias("id"), full_set("text").alias("item")))
+    return sets.where("size(item) > 0")
+
+
 def _hopeful(members: DataFrame, percent: int) -> DataFrame:
     """``(bucket, id, core)`` for the members whose sets could reach ``percent`` with another of their bucket.
 
@@ -62,11 +77,6 @@ def _hopeful(members: DataFrame, percent: int) -> DataFrame:
 def _confirmed_links(docs: DataFrame, signed: DataFrame, width: int, percent: int, index: HammingIndex) -> DataFrame:
     """Compare full sets within each group of close ``signed`` rows. Only their texts are shingled a second time."""
 
-    @F.arrow_udf("array<bigint>")
-    def full_set(texts: pa.Array) -> pa.Array:
-        sets = (shingle_sets(part, width) for part in text_slices(texts))
-        return pa.concat_arrays([list_array(shingles.view(np.int64), bounds) for shingles, bounds in sets])
-
     def is_similar(left: Column, right: Column) -> Column:
         common = F.size(F.array_intersect(left, right)).cast("bigint")
         return (100 + percent) * common >= percent * (F.size(left).cast("bigint") + F.size(right))
@@ -80,10 +90,8 @@ def _confirmed_links(docs: DataFrame, signed: DataFrame, width: int, percent: in
 
     close = linked_groups(hamming_links(signed, index))
     suspects = materialize(close.selectExpr("group_id AS bucket", "node AS id", "group_id AS pivot"))
-    texts = docs.join(lookup_side(suspects.selectExpr("id AS doc_id")), "doc_id", "left_semi").distinct()
-    sets = materialize(texts.select(F.col("doc_id").alias("id"), full_set("text").alias("item")))
     load = F.greatest(F.size("item") / BLOCK_SHINGLES, F.lit(1 / index.block_rows))
-    items = sets.where("size(item) > 0").withColumn("load", load)
+    items = _full_sets(docs, suspects, width).withColumn("load", load)
     return spanning_links(suspects, items, is_similar, similar_matrix, refine)
 
 
@@ -121,11 +129,12 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row of each component of :func:`near_duplicates`, with all its columns.
 
-    Of rows that share a kept id, one with the least text stays. All rows without an id stay.
+    Of rows that share a kept id, one with the least text stays. All rows without an id stay. Rows that a bitmap
+    of the other ids clears stay where they are, and none is shuffled twice.
     """
     named = near_duplicates(docs, **options).where("doc_id IS NOT NULL")
     verdicts = materialize(named.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
-    single = docs.join(lookup_side(verdicts.select("doc_id")), "doc_id", "left_anti")
-    repeated = docs.join(lookup_side(verdicts.where("kept").select("doc_id")), "doc_id", "left_semi")
-    chosen = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*")))))
-    return chosen.toDF("doc_id", "row").select("row.*").unionByName(single)
+    doubtful, cleared = sift(docs, verdicts)
+    staying = doubtful.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    chosen = staying.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*")))))
+    return chosen.toDF("doc_id", "row").select("row.*").unionByName(cleared)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.sources.scratch import ScratchTable
+from hopweave.sources.scratch import ScratchTable, materialize
 from hopweave.sources.tables import table_path
 
 CORPUS_COLUMNS = {
@@ -15,6 +15,8 @@ CORPUS_COLUMNS = {
 }
 # Most rows of a few numbers each that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
+# 64-bit words in the bitmap that stands for a set of ids, however many they are.
+BITMAP_WORDS = 1_000_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +31,24 @@ def lookup_side(narrow: DataFrame) -> DataFrame:
     return F.broadcast(table.rows) if table.count <= MAX_BROADCAST_ROWS else table.rows
 
 
+def sift(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose ``doc_id`` may be among ``ids`` and those whose id is not.
+
+    Only a bitmap of fixed size is broadcast. The fuller it is, the more other rows end up in the first part.
+    """
+
+    def word_and_bit(doc_id: Column) -> tuple[Column, Column]:
+        block = F.xxhash64(F.shiftright(doc_id, 6))
+        place = block.bitwiseXOR(doc_id).bitwiseAND(63).cast("int")
+        return F.pmod(F.shiftright(block, 6), BITMAP_WORDS), F.call_function("shiftleft", F.expr("1L"), place)
+
+    word, bit = word_and_bit(ids["doc_id"].cast("bigint"))
+    bitmap = materialize(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    word, bit = word_and_bit(docs["doc_id"].cast("bigint"))
+    is_marked = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return tuple(docs.join(F.broadcast(bitmap), is_marked, how) for how in ("left_semi", "left_anti"))
+
+
 def uniform_draw(*columns: Column | str) -> Column:
     """A number in [0, 1) that depends only on the given values, so retries and reruns agree."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53

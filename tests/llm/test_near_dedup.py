@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hopweave.llm import near_dedup
+from hopweave.llm import near_dedup, tables
 from hopweave.llm.hamming_join import HammingIndex, hamming_links
 from hopweave.llm.linking import regroup, spanning_cells, spanning_links
 from hopweave.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -78,6 +78,19 @@ def test_dropping_keeps_one_row_per_group_with_all_columns(spark):
     )
 
 
+@pytest.mark.parametrize("n_words", [tables.BITMAP_WORDS, 1], ids=["sparse bitmap", "crowded bitmap"])
+def test_sifting_loses_no_row_and_shuffles_none(spark, monkeypatch, n_words):
+    monkeypatch.setattr(tables, "BITMAP_WORDS", n_words)
+    named = [-(2**63), -1, 0, 63, 64, 2**63 - 1, *range(100, 400, 7)]
+    docs = text_frame(spark, [(doc_id, "a") for doc_id in [None, *named, *range(1000)]])
+    docs = docs.withColumns({"word": F.lit(1), "bits": F.lit(2)})
+    parts = tables.sift(docs, text_frame(spark, [(doc_id, "") for doc_id in [None, *named]]))
+    likely, cleared = ([row.doc_id for row in part.collect()] for part in parts)
+    assert Counter(likely + cleared) == Counter([None, *named, *range(1000)])
+    assert not set(cleared) & set(named) and (set(likely) == set(named)) == (n_words > 1)
+    assert all("hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString() for part in parts)
+
+
 @pytest.mark.parametrize("index", [HammingIndex(4, 4, 1, block_rows=3), HammingIndex(2, 6, 2)])
 def test_the_join_connects_exactly_the_pairs_within_the_distance(spark, index):
     chance = np.random.default_rng(0)
