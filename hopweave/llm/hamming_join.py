@@ -1,5 +1,6 @@
 """A multi-index Hamming self-join (Norouzi, Punjani and Fleet, 2012) over signatures of 16-bit symbols."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -54,11 +55,14 @@ def signature_buckets(signed: DataFrame, index: HammingIndex) -> DataFrame:
     return probed.selectExpr("id", f"xxhash64(probe, {symbols}) AS bucket")
 
 
-def hamming_links(signed: DataFrame, index: HammingIndex) -> DataFrame:
+def hamming_links(
+    signed: DataFrame, index: HammingIndex, split: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Links ``(s, o)`` among ``(id, signature)`` that connect every pair within ``index.max_distance``.
 
     They connect nothing that chains of such pairs do not. Only ids and bucket keys are shuffled for
-    signatures that share no bucket.
+    signatures that share no bucket. A caller that knows more than the signatures may ``split`` the busy
+    buckets, as in :func:`hopweave.llm.linking.spanning_links`; the pairs that it parts are not compared there.
     """
 
     def is_close(left: Column, right: Column) -> Column:
@@ -77,4 +81,4 @@ def hamming_links(signed: DataFrame, index: HammingIndex) -> DataFrame:
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n_members"))
     memberships = buckets.join(lookup_side(shared.where("n_members > 1").drop("n_members")), "bucket")
     items = signed.select("id", F.col("signature").alias("item"), F.lit(1 / index.block_rows).alias("load"))
-    return spanning_links(memberships, items, is_close, close_matrix)
+    return spanning_links(memberships, items, is_close, close_matrix, split=split)

@@ -19,6 +19,8 @@ LINK_SCHEMA = "s bigint, o bigint"
 HELD_LINKS = 500_000
 # A bucket with more blocks than this outside its core looks for a wider core before it is tiled.
 MAX_LOOSE_BLOCKS = 8
+# A bucket with more than this share of a block outside its core is worth splitting before any tile is compared.
+BUSY_LOAD = 0.25
 
 LinkMatrix = Callable[[pa.Array, pa.Array], np.ndarray]
 
@@ -76,6 +78,16 @@ def _crowded(members: DataFrame) -> DataFrame | None:
     return None if crowded.isEmpty() else materialize(crowded)
 
 
+def _busy(members: DataFrame) -> ScratchTable:
+    loads = members.where("NOT core").groupBy("bucket").agg(F.sum("load").alias("load"))
+    return ScratchTable(loads.where(F.col("load") > BUSY_LOAD))
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    pivots = members.groupBy("bucket").agg(F.min("id").alias("pivot"))
+    return members.join(splittable(pivots), "bucket")
+
+
 def _judge_by_jury(tile: pa.RecordBatch, link_matrix: LinkMatrix) -> pa.RecordBatch:
     """Set ``core`` and ``pivot`` of one block by the largest component of the jury, which every tile finds alike."""
     jury, block = tile.filter(tile["in_jury"]), tile.filter(tile["in_block"])
@@ -148,6 +160,7 @@ def spanning_links(
     is_linked: Callable[[Column, Column], Column],
     link_matrix: LinkMatrix,
     refine: Callable[[DataFrame], DataFrame] | None = None,
+    split: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links ``(s, o)`` that connect exactly what all linked pairs within the buckets would connect.
 
@@ -161,6 +174,9 @@ def spanning_links(
 
     A bucket with no centre at all, such as a long chain of revisions, would need all its tiles. ``refine``
     gets the members ``(bucket, id, item, core)`` of such buckets, and returns the memberships to judge instead.
+
+    Where most who share a bucket are strangers, no wider core is worth looking for. If given, ``split`` gets the
+    members ``(bucket, id)`` of all buckets in which many miss the pivot, and returns the ``(bucket, id)`` to judge.
     """
 
     def links_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -179,7 +195,12 @@ def spanning_links(
     )
     members = judged.withColumn("bucket", F.explode("buckets")).select(_MEMBER)
     links = judged.where("core").selectExpr("id AS s", "pivot AS o")
-    if (crowded := _crowded(members)) is not None:
+    if split:
+        if (busy := _busy(members)).count:
+            parted = split(materialize(members.select("bucket", "id").join(busy.rows, "bucket", "left_semi")))
+            links = links.union(spanning_links(_with_pivots(parted), items, is_linked, link_matrix))
+            members = members.join(busy.rows, "bucket", "left_anti")
+    elif (crowded := _crowded(members)) is not None:
         widened = _widen_cores(members, crowded, link_matrix)
         links = links.union(widened.where("core").select("id", "pivot"))
         if refine and (scattered := _crowded(widened)) is not None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hopweave.frames import splittable
 from hopweave.llm.arrays import list_array, text_slices
 from hopweave.llm.hamming_join import HammingIndex, hamming_links, signature_buckets
-from hopweave.llm.linking import linked_groups, regroup, spanning_links, with_components
+from hopweave.llm.linking import BUSY_LOAD, linked_groups, regroup, spanning_links, with_components
 from hopweave.llm.shingles import overlaps, set_digests, shingle_sets, signatures
 from hopweave.llm.tables import lookup_side, sift
 from hopweave.sources.scratch import materialize
@@ -57,6 +57,28 @@ def _full_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
     return sets.where("size(item) > 0")
 
 
+def _split_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int, max_holders: float) -> DataFrame:
+    """Smaller buckets ``(bucket, id)``, which still join any two ``members`` of a bucket that reach ``percent``.
+
+    A link needs that share of a set's shingles in the other set. A text that has too few in common with all
+    others together links with none. One that has too few common shingles, those of a template, must share a rare
+    one with each partner, and moves to a bucket for each set of at most ``max_holders`` texts that hold one.
+    Only the texts that are nearly all template stay where they were.
+    """
+    sized = sets.selectExpr("*", f"({percent}L * size(item) + 99) DIV 100 AS needed")
+    held = sized.selectExpr("id", "needed", "explode(item) AS shingle")
+    holders = held.groupBy("shingle").agg(
+        F.expr("count(*) AS n_holders"), F.expr("xxhash64(min(id), bit_xor(xxhash64(id))) AS name")
+    )
+    bucket = f"if(n_holders > {max_holders}, NULL, name) AS bucket"
+    shared = holders.where("n_holders > 1").selectExpr("shingle", bucket)
+    counts = held.join(lookup_side(shared), "shingle").groupBy("id", "needed", "bucket").count()
+    totals = counts.selectExpr("*", "sum(count) OVER (PARTITION BY id) AS n_shared")
+    hopeful = materialize(totals.where("n_shared >= needed"))
+    staying = members.join(hopeful.where("bucket IS NULL AND count >= needed"), "id", "left_semi")
+    return staying.unionByName(hopeful.where("bucket IS NOT NULL").select("bucket", "id"))
+
+
 def _hopeful(members: DataFrame, percent: int) -> DataFrame:
     """``(bucket, id, core)`` for the members whose sets could reach ``percent`` with another of their bucket.
 
@@ -75,7 +97,7 @@ def _hopeful(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _confirmed_links(docs: DataFrame, signed: DataFrame, width: int, percent: int, index: HammingIndex) -> DataFrame:
-    """Compare full sets within each group of close ``signed`` rows. Only their texts are shingled a second time."""
+    """Compare full sets within each group of close ``signed`` rows. Only texts in doubt are shingled again."""
 
     def is_similar(left: Column, right: Column) -> Column:
         common = F.size(F.array_intersect(left, right)).cast("bigint")
@@ -88,7 +110,10 @@ def _confirmed_links(docs: DataFrame, signed: DataFrame, width: int, percent: in
     def refine(members: DataFrame) -> DataFrame:
         return regroup(_hopeful(members, percent), signature_buckets(signed, index))
 
-    close = linked_groups(hamming_links(signed, index))
+    def split(members: DataFrame) -> DataFrame:
+        return _split_by_rare_shingles(members, _full_sets(docs, members, width), percent, BUSY_LOAD * index.block_rows)
+
+    close = linked_groups(hamming_links(signed, index, split))
     suspects = materialize(close.selectExpr("group_id AS bucket", "node AS id", "group_id AS pivot"))
     load = F.greatest(F.size("item") / BLOCK_SHINGLES, F.lit(1 / index.block_rows))
     items = _full_sets(docs, suspects, width).withColumn("load", load)

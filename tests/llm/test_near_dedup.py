@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hopweave.llm import near_dedup, tables
+from hopweave.llm import hamming_join, near_dedup, tables
 from hopweave.llm.hamming_join import HammingIndex, hamming_links
 from hopweave.llm.linking import regroup, spanning_cells, spanning_links
 from hopweave.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -195,6 +195,26 @@ def test_documents_that_share_only_a_template_are_ruled_out_without_comparing_th
     assert {50, 150} <= (hopeful := regrouped_ids(spark, rows)) and len(hopeful) < 10
 
 
+def test_pages_of_one_site_are_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, n, compared = Random(5), 4000, spark.sparkContext.accumulator(0)
+
+    def counting_links(memberships, items, is_linked, link_matrix, **options):
+        def counted(left, right):
+            compared.add(len(left) * len(right))
+            return link_matrix(left, right)
+
+        return spanning_links(memberships, items, is_linked, counted, **options)
+
+    monkeypatch.setattr(hamming_join, "spanning_links", counting_links)
+    template = prose(chance, 100)
+    pages = [f"{template} {prose(chance, 100)}" for _ in range(n)]
+    # Half of the pages have a revision, so that their own shingles are rare but not private.
+    texts = pages + [f"{page} {prose(chance, 20)}" for page in pages[: n // 2]]
+    found = near_duplicates(text_frame(spark, enumerate(texts))).collect()
+    assert {row.doc_id: row.component_id for row in found} == {doc_id: doc_id % n for doc_id in range(len(texts))}
+    assert compared.value < 200 * len(texts)
+
+
 def test_signatures_agree_as_often_as_independent_minimum_hashes_would():
     chance = Random(2)
     texts = [text for _ in range(600) for whole in [prose(chance, 204)] for text in (whole, whole.split(" ", 50)[-1])]
