@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopweave.llm.arrays import bounds_of, list_array, ranges, slices_by_size, string_array, utf8_view
+from hopweave.llm.arrays import SLICE_BYTES, bounds_of, list_array, ranges, slices_by_size, string_array, utf8_view
 from hopweave.llm.tables import lookup_side
 
 # A turn is laid out as five segments: turn_start, role, text_start, text, turn_end.
@@ -18,6 +18,7 @@ SEGMENTS_PER_TURN = 5
 TEXT_SEGMENT = 3
 
 _SECTION = ["conv_id", "whole", "section"]
+_TURN_BYTES = "bigint(nvl(octet_length(role), 0)) + nvl(octet_length(text), 0)"
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,14 @@ class ChatTemplate:
             yield self.unescape(role), self.unescape(text)
 
 
+def _scatter(segments: pa.Array, output: np.ndarray, starts: np.ndarray) -> None:
+    """Copy each segment to its start. An index takes eight bytes per byte, so it is made for one slice at a time."""
+    data, bounds = utf8_view(segments)
+    for at in range(0, len(data), SLICE_BYTES):
+        within = np.clip(bounds, at, at + SLICE_BYTES)
+        output[ranges(starts + (within - bounds)[:-1], np.diff(within))] = data[at : at + SLICE_BYTES]
+
+
 def _assemble(conversations: pa.ListArray, template: ChatTemplate) -> pa.StructArray:
     """Lay out lists of escaped turns in one buffer, and locate the texts to learn from."""
     turns, turn_bounds = conversations.flatten(), bounds_of(conversations.value_lengths().to_numpy())
@@ -78,7 +87,7 @@ def _assemble(conversations: pa.ListArray, template: ChatTemplate) -> pa.StructA
     buffer = pa.allocate_buffer(int(byte_offsets[-1]))
     output = np.frombuffer(buffer, np.uint8)
     for place, segment in enumerate(segments):
-        output[ranges(byte_offsets[place:-1:SEGMENTS_PER_TURN], n_bytes[:, place])] = utf8_view(segment)[0]
+        _scatter(segment, output, byte_offsets[place:-1:SEGMENTS_PER_TURN])
 
     char_offsets = bounds_of(np.column_stack([pc.utf8_length(segment) for segment in segments]).ravel())
     learned = np.flatnonzero(pc.is_in(roles, pa.array(template.loss_roles, roles.type)))
@@ -90,24 +99,29 @@ def _assemble(conversations: pa.ListArray, template: ChatTemplate) -> pa.StructA
     return pa.StructArray.from_arrays([formatted, masks], ["text", "loss_spans"])
 
 
-def _sectioned(turns: DataFrame, turns_per_row: int) -> DataFrame:
+def _sectioned(turns: DataFrame, turns_per_row: int, bytes_per_row: int) -> DataFrame:
     """Add ``whole``, whether a turn's conversation fits in one row, and otherwise cut it into ``section``s."""
-    lengths = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.count("*").alias("n_turns"))
-    too_long = lookup_side(lengths.where(F.col("n_turns") > turns_per_row))
-    return turns.join(too_long, F.expr("conv_id <=> long_id"), "left").selectExpr(
-        *turns.columns, "n_turns IS NULL AS whole", f"if(whole, 0, turn DIV {turns_per_row}) AS section"
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
+        F.expr("count(*) AS n_turns"), F.expr(f"sum({_TURN_BYTES}) AS n_bytes")
     )
+    too_long = sizes.where(f"n_turns > {turns_per_row} OR n_bytes >= {bytes_per_row}")
+    span = f"least({turns_per_row}, {bytes_per_row} * n_turns DIV (n_bytes + 1) + 1) AS span"
+    known = turns.join(lookup_side(too_long.selectExpr("long_id", span)), F.expr("conv_id <=> long_id"), "left")
+    return known.selectExpr(*turns.columns, "span IS NULL AS whole", "if(whole, 0, turn DIV span) AS section")
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024, bytes_per_row: int = 8 << 20
+) -> DataFrame:
     """Format ``(conv_id, turn, role, text)`` as ``(conv_id, whole, section, part, text, loss_spans)``.
 
     ``loss_spans`` are the code point ranges ``[start, end)`` of the texts of the template's ``loss_roles``.
 
-    A conversation of up to ``turns_per_row`` turns is one row, marked ``whole``, however its turns are numbered.
-    A longer one is spread over tasks in sections of that many turn numbers, and a section with more rows than
-    that is cut into parts. Their texts, in the order of ``section`` (null last) and ``part``, make up the
-    conversation; no turn is dropped or shortened.
+    A conversation of up to ``turns_per_row`` turns, whose roles and texts have fewer than ``bytes_per_row`` bytes,
+    is one row, marked ``whole``, however its turns are numbered. A longer one is spread over tasks in sections of
+    turn numbers, and these are cut into parts of at most that many turns, and that many bytes plus one turn. Their
+    texts, in the order of ``section`` (null last) and ``part``, make up the conversation; no turn is dropped or
+    shortened.
 
     Turns are ordered by ``turn`` (null last), then role and text, and a repeated row is a turn of its own.
     A null role or text is empty. Rows with a null ``conv_id`` form one conversation. No rows give no rows.
@@ -120,11 +134,12 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
         sizes = np.diff(text_bounds[bounds_of(conversations.value_lengths().to_numpy())])
         return pa.concat_arrays([_assemble(some, template) for some in slices_by_size(conversations, sizes)])
 
-    sectioned = _sectioned(turns.select("conv_id", "turn", "role", "text"), turns_per_row)
+    sectioned = _sectioned(turns.select("conv_id", "turn", "role", "text"), turns_per_row, bytes_per_row)
     in_order = Window.partitionBy(*_SECTION).orderBy(F.asc_nulls_last("turn"), "role", "text")
-    placed = sectioned.fillna("", ["role", "text"]).withColumn("place", F.row_number().over(in_order) - 1)
+    before = F.sum(F.expr(_TURN_BYTES)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbers = {"place": F.row_number().over(in_order) - 1, "before": before}
+    placed = sectioned.fillna("", ["role", "text"]).withColumns(numbers)
     escaped = F.struct("place", *(template.escape(F.col(name)).alias(name) for name in ("role", "text")))
-    parts = placed.groupBy(*_SECTION, F.expr(f"place DIV {turns_per_row} AS part")).agg(
-        F.sort_array(F.collect_list(escaped)).alias("turns")
-    )
+    part = F.expr(f"place DIV {turns_per_row} + nvl(before, 0) DIV {bytes_per_row} AS part")
+    parts = placed.groupBy(*_SECTION, part).agg(F.sort_array(F.collect_list(escaped)).alias("turns"))
     return parts.withColumn("formatted", assemble("turns")).select(*_SECTION, "part", "formatted.*")

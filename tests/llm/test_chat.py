@@ -48,6 +48,15 @@ def test_a_huge_conversation_is_cut_into_bounded_rows(spark):
     assert (sum(sizes), max(sizes)) == (5000, 100)
 
 
+def test_a_conversation_of_few_long_turns_is_cut_by_bytes(spark):
+    rows = [(1, min(n, 20), "assistant", f"{n} " + "é" * 15 * n) for n in range(40)] + [(2, 0, None, None)]
+    formatted = format_chats(turn_frame(spark, rows), bytes_per_row=3000)
+    sizes = [sum(len(text.encode()) for _, text in ChatTemplate().parse(row.text)) for row in formatted.collect()]
+    assert max(sizes) < 3000 + len(rows[39][3].encode())
+    found = audit_chats(formatted).collect()
+    assert {row[0]: row[1:5] for row in found} == {conv_id: digests_of(rows, conv_id) for conv_id in (1, 2)}
+
+
 def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark):
     short = [(1, turn, "user", text) for turn, text in [(None, "c"), (10**12, "b"), (-5000, "a")]]
     long = [(None, turn, "user", "d") for turn in range(4)]
