@@ -90,13 +90,17 @@ def cut_in_order(rows: DataFrame, n_rows: int, size: int, together: list[str], *
     return in_order.selectExpr("*", f"monotonically_increasing_id() DIV {size} AS chunk")
 
 
-def deal(edges: DataFrame, n_edges: int, size: int = CHUNK_EDGES) -> Chunks:
+def deal(edges: DataFrame, n_edges: int, size: int = CHUNK_EDGES, common: str = "NULL") -> Chunks:
     """Deal ``n_edges`` stored rows ``(expr, s, o, ...)`` into chunks. A hash collision only makes two pieces one.
 
     The contraction that finds the pieces grows them from ever larger neighbourhoods. A large piece is cut in
     the order of those, with each edge next to its reverse, so that short cycles and runs of a chain stay together.
+
+    ``common`` is SQL for a node that connects no pieces: each of its edges goes with the piece at the other end.
     """
-    keyed = edges.selectExpr("*", "xxhash64(expr, least(s, o)) AS node", "xxhash64(expr, greatest(s, o)) AS other")
+    ends = f"if(s = {common}, o, s), if(o = {common}, s, o)"
+    keys = f"xxhash64(expr, least({ends})) AS node", f"xxhash64(expr, greatest({ends})) AS other"
+    keyed = edges.selectExpr("*", *keys)
     levels = contraction_levels(keyed.selectExpr("node AS s", "other AS o"), 2 * size, n_edges, in_turn=True)
     placed = keyed.join(_trails(levels), "node").selectExpr("*", "trail[0] AS root")
     columns, cut = [*edges.columns, "root"], None

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from hopweave.frames import splittable, union_all
 from hopweave.operators.boundary import IS_LINK, node_degrees
-from hopweave.operators.chunks import deal
-from hopweave.operators.components import contracted, cycles_in
+from hopweave.operators.components import contracted, interior_cycles
 from hopweave.operators.hubs import Fanout
 from hopweave.operators.iteration import Parts
 from hopweave.operators.paths import as_relation, only_relations, zero_or_one
@@ -44,8 +43,8 @@ def _marked(edges: DataFrame) -> ScratchTable:
 
 
 def _cycles_of(marked: ScratchTable) -> ScratchTable:
-    chunks = deal(marked.rows.where(_INTERIOR).select(*_PAIR), marked.count)
-    return ScratchTable(cycles_in(chunks), measuring="cluster_size")
+    interior = marked.rows.where(_INTERIOR).select(*_PAIR)
+    return ScratchTable(interior_cycles(interior, marked.count), measuring="cluster_size")
 
 
 def _skeleton_closure(links: ScratchTable) -> DataFrame:

@@ -9,6 +9,7 @@ from hopweave.frames import empty_frame, splittable, union_all
 from hopweave.functions.pieces import bypass_thin_nodes, local_cycles
 from hopweave.operators.boundary import interior_edges
 from hopweave.operators.chunks import CHUNK_EDGES, Chunks, contraction_levels, deal
+from hopweave.operators.cores import Cores, contract_cores
 from hopweave.operators.iteration import Parts
 from hopweave.sources.scratch import ScratchTable, materialize
 
@@ -149,10 +150,10 @@ def _spanning_cycles(chunks: Chunks) -> DataFrame:
     left = materialize(contracted(chunks.cut, fine, "chunk"))
     outline = ScratchTable(_thinned(left))
     if outline.count <= MAX_LEFT_SHARE * chunks.n_cut:
-        coarse = [cycle_members(outline.rows, chunks.size)]
+        coarse = [_cycles_by_chunks(outline.rows, chunks.size)]
     else:
         coloured, in_doubt = _split_by_colour(outline.rows)
-        coarse = [coloured, cycle_members(in_doubt, chunks.size)]
+        coarse = [coloured, _cycles_by_chunks(in_doubt, chunks.size)]
     coarse = materialize(union_all(part.select(*fine.columns) for part in coarse))
     bypassed = _cycles_within(contracted(left, coarse, "chunk")).select(*fine.columns)
     members = _merge_overlapping(union_all([fine, coarse, bypassed]))
@@ -160,25 +161,65 @@ def _spanning_cycles(chunks: Chunks) -> DataFrame:
     return members.join(splittable(sizes), ["cluster", "expr"])
 
 
-def cycles_in(chunks: Chunks, whole_too: bool = True) -> DataFrame:
-    """:func:`cycle_members` for edges that have been dealt already, or only for those of the cut pieces."""
-    settled = [_cycles_within(chunks.whole)] if whole_too else []
-    return union_all([*settled, _spanning_cycles(chunks)] if chunks.n_cut else settled)
+def cycles_in(chunks: Chunks) -> DataFrame:
+    """:func:`cycle_members` for edges that have been dealt already."""
+    settled = _cycles_within(chunks.whole)
+    return settled.unionByName(_spanning_cycles(chunks)) if chunks.n_cut else settled
+
+
+def _cycles_by_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    interior = ScratchTable(interior_edges(edges))
+    if not interior.count:
+        return empty_frame(edges.sparkSession, _member_schema(edges))
+    return cycles_in(deal(interior.rows, interior.count, chunk_edges))
+
+
+def _cycles_around(cores: Cores, chunk_edges: int) -> DataFrame:
+    """Complete the cores, and find all other cycles.
+
+    A route from a core back to it stays within one piece of the other nodes. So each piece is searched by itself,
+    with its own edges to the pivot, and the clusters that hold the pivot are joined afterwards.
+    """
+    found = materialize(cycles_in(deal(cores.rest.rows, cores.rest.count, chunk_edges, common="pivot")))
+    attached = found.join(cores.members.where("node = pivot"), ["node", "expr"], "left_semi")
+    attached = splittable(attached.select("cluster", "expr").distinct())
+    added, apart = (found.join(attached, ["cluster", "expr"], how) for how in ("left_semi", "left_anti"))
+    members = added.select("expr", "node").union(cores.members.where("node <> pivot").drop("pivot")).distinct()
+    totals = members.groupBy("expr").agg(F.expr("min(node) AS cluster"), F.expr("count(*) AS cluster_size"))
+    return members.join(splittable(totals), "expr").unionByName(apart)
+
+
+def cut_cycles(chunks: Chunks) -> DataFrame:
+    """:func:`cycle_members` for the cut pieces alone. Those that shrink little around a core keep their chunks."""
+    cores = contract_cores(chunks.cut)
+    if cores.rest.count <= MAX_LEFT_SHARE * chunks.n_cut:
+        return _cycles_around(cores, chunks.size)
+    cores.rest.discard()
+    return _spanning_cycles(chunks)
+
+
+def interior_cycles(interior: DataFrame, n_edges: int, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """:func:`cycle_members` for ``n_edges`` stored edges that have been trimmed already."""
+    if not n_edges:
+        return empty_frame(interior.sparkSession, _member_schema(interior))
+    if n_edges <= chunk_edges:
+        return cycles_in(deal(interior, n_edges, chunk_edges))
+    return _cycles_around(contract_cores(interior), chunk_edges)
 
 
 def cycle_members(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """``(expr, node, cluster, cluster_size)`` for each node on a cycle or self-loop of distinct ``edges``.
 
-    A cluster is a maximal set of mutually reachable nodes, named by the smallest. Every graph goes through
-    the same steps, after Hong, Rodia and Olukotun (2013), until no edge is left in doubt:
+    A cluster is a maximal set of mutually reachable nodes, named by the smallest. The steps follow Hong, Rodia
+    and Olukotun (2013), and end as soon as no edge is left in doubt:
 
-    1. Boundary edges are trimmed, and the rest is dealt into bounded chunks by neighbourhood.
-    2. The cycles within each chunk are contracted. That settles a piece that lies in one chunk.
-    3. Each chunk of a cut piece bypasses its own thin nodes, so that long routes become single edges.
-    4. If that shrinks the piece too little, it is coloured forwards and backwards by joins, which finds
+    1. Boundary edges are trimmed.
+    2. The rest is dealt into bounded chunks by neighbourhood. If a piece could outgrow a chunk, the core of the
+       giant cycle is contracted first; around it, a link graph falls into small pieces.
+    3. The cycles within each chunk are contracted. That settles a piece that lies in one chunk.
+    4. Each chunk of a cut piece bypasses its own thin nodes, so that long routes become single edges.
+    5. If that shrinks the piece too little, it is coloured forwards and backwards by joins, which finds
        cycles that span any number of chunks.
     """
     interior = ScratchTable(interior_edges(edges))
-    if not interior.count:
-        return empty_frame(edges.sparkSession, _member_schema(edges))
-    return cycles_in(deal(interior.rows, interior.count, chunk_edges))
+    return interior_cycles(interior.rows, interior.count, chunk_edges)

@@ -25,7 +25,7 @@ from hopweave.functions.chunk_labels import label_links, label_pieces
 from hopweave.functions.pieces import local_depths
 from hopweave.operators.chunks import CHUNK_EDGES, Chunks, cut_in_order, deal
 from hopweave.operators.closure import acyclic_closure
-from hopweave.operators.components import cycles_in
+from hopweave.operators.components import cut_cycles
 from hopweave.operators.forest import path_sums, subtree_sums
 from hopweave.operators.iteration import Parts
 from hopweave.operators.spans import disjoint, running_total
@@ -56,7 +56,7 @@ def _clustered_nodes(chunks: Chunks) -> DataFrame:
     totals = ["sum(n_out) AS n_out", "sum(n_in) AS n_in", "bit_xor(digest) AS ends_digest"]
     placed = ["bigint(NOT bool_or(relay)) AS weight", "min(root) AS root", "min(chunk) AS chunk"]
     nodes = chunks.cut.selectExpr("*", sides).groupBy(*_NODE).agg(*map(F.expr, totals + placed))
-    nodes = nodes.join(cycles_in(chunks, whole_too=False).drop("cluster_size"), _NODE, "left")
+    nodes = nodes.join(cut_cycles(chunks).drop("cluster_size"), _NODE, "left")
     nodes = materialize(nodes.selectExpr("*", "cluster IS NOT NULL AS cyclic", "nvl(cluster, node) AS cycle"))
 
     smallest = F.expr("min(if(weight > 0, node, NULL))")

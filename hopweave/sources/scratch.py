@@ -74,8 +74,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 class ScratchTable:
     """A DataFrame written out once.
 
-    ``rows`` reads it back. ``count`` is the number of rows that meet the SQL condition ``counting``, and
-    ``greatest`` the maximum of the SQL number ``measuring``, or 0. Both are taken during the write, so a loop
+    ``rows`` reads it back. ``count`` is the number of its ``n_rows`` that meet the SQL condition ``counting``, and
+    ``greatest`` the maximum of the SQL number ``measuring``, or 0. All are taken during the write, so a loop
     needs no second job to see if it is done.
     """
 
@@ -84,9 +84,10 @@ class ScratchTable:
         scope = _scope_folder.get()
         self._path = f"{scope}/table-{uuid.uuid4().hex}" if scope else new_folder(spark, "table")
         observation = Observation()
-        metrics = F.expr(f"count_if({counting}) AS n"), F.expr(f"max({measuring}) AS greatest")
+        metrics = map(F.expr, ["count(*) AS n_rows", f"count_if({counting}) AS n", f"max({measuring}) AS greatest"])
         frame.observe(observation, *metrics).write.options(**_NO_MARKER).parquet(self._path)
         observed = observation.get
+        self.n_rows: int = observed["n_rows"]
         self.count: int = observed["n"]
         self.greatest: int = observed["greatest"] or 0
         self.rows: DataFrame = spark.read.schema(frame.schema).parquet(self._path)

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from hopweave.functions.pieces import bounded_chunks, bypass_thin_nodes, local_cycles, local_roots
 from hopweave.operators import components
 from hopweave.operators.chunks import Chunks, deal
-from hopweave.operators.components import connected_groups, cycle_members, cycles_in, weak_components
+from hopweave.operators.components import connected_groups, cut_cycles, cycle_members, cycles_in, weak_components
+from hopweave.operators.cores import contract_cores
 from tests import brute_force
 from tests.graphs import RELATIONS, SHAPES, assert_rows, edge_frame, frame, rows_of, walk
 
@@ -102,6 +103,30 @@ def test_deep_pieces_with_shortcuts_take_few_passes(spark, scratch_rows):
     assert len(scratch_rows) < 35
 
 
+def link_graph():
+    """A giant cycle without locality, with detours too long for the search, and cycles before, after and beside it."""
+    rng = random.Random(1)
+    pairs = {(rng.randrange(300), rng.randrange(300)) for _ in range(1500)}
+    pairs |= walk(1, *range(-40, 0), 2) | walk(3, *range(400, 440), 4) | walk(420, 450, 451, 420)
+    return pairs | walk(500, 501, 500, 5) | walk(6, 600, 601, 602, 600, 603) | walk(500, 700, 700, 600)
+
+
+@pytest.mark.parametrize("dealt_first", [False, True])
+def test_a_giant_cycle_falls_into_whole_pieces_around_its_core(spark, monkeypatch, dealt_first):
+    relations = {"links": link_graph()}
+    edges = edge_frame(spark, relations)
+    monkeypatch.setattr(components, "_spanning_cycles", lambda chunks: pytest.fail("a piece is still cut"))
+    found = cut_cycles(deal(edges, len(relations["links"]), 400)) if dealt_first else cycle_members(edges, 400)
+    assert_rows(found, on_cycles(relations))
+
+
+def test_the_search_for_a_core_gives_up_on_a_deep_ring(spark, scratch_rows):
+    edges = edge_frame(spark, {"ring": walk(*range(3000), 0)})
+    scratch_rows.clear()
+    assert_rows(contract_cores(edges).members, [("ring", 2999, 2999)])
+    assert len(scratch_rows) == 3
+
+
 def test_colouring_finds_a_dense_cycle_and_rewrites_only_what_changes(spark, scratch_rows):
     rng = random.Random(0)
     pairs = {(rng.randrange(150), rng.randrange(150)) for _ in range(600)} | walk(*range(200, 330), 200)
