@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.frames import splittable, union_all
+from hopweave.operators.hubs import Fanout
 from hopweave.operators.paths import as_relation
 from hopweave.sources.scratch import materialize
 
@@ -15,17 +16,18 @@ def rollup(memberships: Mapping[str, DataFrame], closure: DataFrame) -> DataFram
 
     Each membership pairs a member ``s`` with its node ``o``; ``closure`` is the hierarchy's ``p+``.
     Members with a single node, as a rule nearly all, are counted there and travel upwards as one
-    number. Only the others are followed one by one, to count them once where their routes meet.
+    number. Only the others are followed one by one, to count them once where their routes meet;
+    many of them at one node meet its ancestors in tiles.
     """
     placed = materialize(union_all(as_relation(pairs, name) for name, pairs in memberships.items()))
-    above = closure.where("s <> o").selectExpr("s AS o", "o AS node")
+    above = materialize(closure.where("s <> o").selectExpr("s AS o", "o AS node"))
     homes = placed.groupBy("expr", "s").agg(F.expr("count(*) AS n_homes"), F.expr("min(o) AS o"))
 
-    def at_and_above(rows: DataFrame) -> DataFrame:
-        return rows.withColumnRenamed("o", "node").unionByName(rows.join(above, "o").drop("o"))
+    def at_and_above(rows: DataFrame, widest: int | None = None) -> DataFrame:
+        return rows.withColumnRenamed("o", "node").unionByName(Fanout(rows, ["o"], widest).join(above).drop("o"))
 
-    settled = at_and_above(homes.where("n_homes = 1").groupBy("expr", "o").count())
-    spread = at_and_above(placed.join(splittable(homes.where("n_homes > 1")), ["s", "expr"], "left_semi"))
+    settled = at_and_above(homes.where("n_homes = 1").groupBy("expr", "o").count(), widest=len(memberships))
+    spread = at_and_above(materialize(placed.join(splittable(homes.where("n_homes > 1")), ["s", "expr"], "left_semi")))
     counts = settled.unionByName(spread.distinct().groupBy("expr", "node").count())
     return counts.groupBy("node").agg(
         *(F.sum(F.when(F.col("expr") == name, F.col("count")).otherwise(0)).alias(name) for name in memberships)

@@ -95,3 +95,12 @@ def test_rollup_counts_each_member_once_per_node(spark):
     )
     expected = [(1, 1, 0), (2, 2, 0), (3, 2, 0), (4, 2, 1), (5, 2, 1), (9, 1, 0)]
     assert_rows(rollup({"born": born, "living": living}, above), expected)
+
+
+def test_members_of_a_hub_are_rolled_up_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(hubs, "TILE_ROWS", 4)
+    homes = frame(spark, [(member, place) for member in range(100, 130) for place in (0, 20)], "s bigint, o bigint")
+    above = frame(spark, brute_force.closure(walk(*range(10)) | walk(20, 5)), "s bigint, o bigint")
+    counts = rollup({"living": homes}, above)
+    assert "far_tile" in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert_rows(counts, [(place, 30) for place in [*range(10), 20]])
