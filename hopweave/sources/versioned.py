@@ -23,6 +23,9 @@ BUCKETS_SETTING = "spark.hopweave.buckets"
 DEFAULT_BUCKETS = 8
 # A ``bucket_by`` for tables that are only ever read whole.
 ONE_BUCKET = "0"
+# A lookup sums its keys up in about this many ranges, or one per bucket. Parquet skips pages by a few at most.
+KEY_RANGES = 2048
+MAX_PUSHED_RANGES = 64
 
 
 class VersionedTable:
@@ -53,8 +56,17 @@ class VersionedTable:
         return self._read_buckets({row[0] for row in near.selectExpr(self._bucket()).distinct().collect()})
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys in ``wanted``."""
-        return self.read(near=wanted).join(wanted.select(*self.keys), self.keys, "left_semi")
+        """The current rows for the keys in ``wanted``.
+
+        Files are sorted by key. If the first key is an integer, a small batch reads only the pages around its own.
+        """
+        first, n_buckets = self.keys[0], self._n_buckets()
+        cell = F.expr(f"pmod(xxhash64({self._bucket_by}), {n_buckets * (KEY_RANGES // n_buckets + 1)})")
+        ranges = wanted.groupBy(cell).agg(F.min(first), F.max(first)).collect() if self.exists() else []
+        rows = self._read_buckets({number % n_buckets for number, _, _ in ranges})
+        if 0 < len(ranges) <= MAX_PUSHED_RANGES and all(isinstance(low, int) for _, low, _ in ranges):
+            rows = rows.where(" OR ".join(f"({first} >= {low} AND {first} <= {high})" for _, low, high in ranges))
+        return rows.join(wanted.select(*self.keys), self.keys, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

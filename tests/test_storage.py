@@ -46,6 +46,20 @@ def test_a_batch_of_one_row_reads_and_rewrites_only_its_bucket(spark, tmp_path,
     assert_rows(table.read(), [(key, "new" if key == 7 else "old") for key in range(200)])
 
 
+def test_a_small_batch_in_every_bucket_reads_only_the_pages_of_its_keys(spark, tmp_path, request):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(spark.range(1_500_000).selectExpr("id AS key", "'old' AS value"))
+    keys = [*range(20), *range(900_000, 900_020)]
+    wanted = frame(spark, [(key, None) for key in [*keys, -(2**63)]], SCHEMA)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.adaptive.enabled", "true"))
+    found = table.lookup(wanted)
+    assert_rows(found, [(key, "old") for key in keys])
+    scanned = found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    assert scanned.apply("numFiles").value() >= versioned.DEFAULT_BUCKETS
+    assert scanned.apply("numOutputRows").value() < 500_000
+
+
 def test_only_the_result_of_a_computation_stays(spark):
     steps = []
 
