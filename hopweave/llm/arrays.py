@@ -108,3 +108,28 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Re
             held_key = keys[start]
     if held:
         yield pa.concat_batches(held)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches of about the same size that split no value of the integer column ``key``, by which they are sorted."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if last := int(np.searchsorted(keys, keys[-1])):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have ``n_rows`` rows."""
+    held, n_held = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (n_held := n_held + len(batch)) >= n_rows:
+            yield pa.concat_batches(held)
+            held, n_held = [], 0
+    if held:
+        yield pa.concat_batches(held)

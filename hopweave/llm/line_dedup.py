@@ -1,9 +1,7 @@
 """Removing repeated passages by hashing lines or paragraphs and keeping the earliest occurrence of each."""
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,20 +10,40 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopweave.frames import splittable
-from hopweave.llm.arrays import WORD, bounds_of, hash_spans, ranges, scramble, text_slices, word_spans
+from hopweave.functions.pieces import least_in_group
+from hopweave.llm.arrays import (
+    bounds_of,
+    gathered,
+    hash_spans,
+    list_array,
+    list_view,
+    ranges,
+    scramble,
+    string_array,
+    text_slices,
+    utf8_view,
+    whole_groups,
+    word_spans,
+)
 from hopweave.sources.scratch import materialize
 
 # Units hashed at once. In a monotonous text a window starts at every word, so they far outweigh the text.
 HASHED_UNITS = 16_384
-UNIT_SCHEMA = (
-    "doc_id bigint, variant int, digest bigint, check int, first_word int, n_words int, is_line boolean, again boolean"
-)
-PROBE_FIELDS = ("first_word", "side", "covered", "digest", "check", "outer")
+# Units that a task compares with each other before they are shuffled.
+SETTLED_UNITS = 500_000
+# Occurrences of one window whose extensions meet in one task; those of a commoner one are split into parts.
+PART_OCCURRENCES = 4096
+
+TEXT_SCHEMA = "doc_id bigint, variant int"
+UNIT_SCHEMA = f"{TEXT_SCHEMA}, digest bigint, check int, first_word int, n_words int, is_line boolean"
+SETTLED_SCHEMA = f"{UNIT_SCHEMA}, again boolean, shared boolean"
+EXTENSIONS_SCHEMA = f"{TEXT_SCHEMA}, digests array<bigint>, check int, first_word int, side int, covered int, parts int"
+PROBE_FIELDS = ("digest", "check", "first_word", "side", "covered", "parts")
 RANGE_COLUMNS = ("removed", "removed_lines", "removed_passages")
-RANGES_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-CUT_TYPE = pa.struct({"text": pa.string()} | dict.fromkeys(RANGE_COLUMNS, RANGES_TYPE))
-CUT_SCHEMA = "text string, " + ", ".join(f"{name} array<struct<start: bigint, end: bigint>>" for name in RANGE_COLUMNS)
+RANGES_SCHEMA = "array<struct<start: bigint, end: bigint>>"
+CUT_SCHEMA = "text string, " + ", ".join(f"{name} {RANGES_SCHEMA}" for name in RANGE_COLUMNS)
+
+_TEXT = ["doc_id", "variant"]
 
 
 @dataclass(frozen=True)
@@ -79,7 +97,7 @@ def _digests(words: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.n
 
 
 def _hash_units(texts: pa.Array, units: Units) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The row of each unit, and its 96-bit digest, its words, its kind, and whether its text has had it before."""
+    """The row of each unit, and its 96-bit digest, its words and its kind."""
     data, starts, ends, bounds = word_spans(pc.utf8_lower(texts))
     words = hash_spans(data, starts, ends)
     after_breaks, n_breaks = np.unique(np.searchsorted(starts, np.flatnonzero(data == 0x0A)), return_counts=True)
@@ -101,121 +119,144 @@ def _hash_units(texts: pa.Array, units: Units) -> tuple[np.ndarray, dict[str, np
         "first_word": (firsts - bounds[rows]).astype(np.int32),
         "n_words": lengths.astype(np.int32),
         "is_line": is_line,
-        "again": pd.Index(digests + rows).duplicated(),
     }
 
 
-def _is_later(keys: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Whether each unit starts after the first one listed with its key."""
-    codes, _ = pd.factorize(keys)
-    return firsts > firsts[np.diff(np.maximum.accumulate(codes), prepend=-1) > 0][codes]
+def _settle(units: pa.RecordBatch) -> pa.RecordBatch:
+    """Add ``again``, whether a unit has an earlier occurrence in the batch, and ``shared``, whether any other."""
+
+    def numbered(codes: np.ndarray, column: str) -> np.ndarray:
+        return pd.factorize((codes << 32) + units[column].to_numpy())[0]
 
+    doc_ids, firsts = units["doc_id"].to_numpy(), units["first_word"].to_numpy()
+    unit = numbered(pd.factorize(units["digest"].to_numpy())[0], "check")
+    in_later_text = doc_ids > least_in_group(doc_ids, unit)
+    again = in_later_text | (firsts > least_in_group(firsts, numbered(2 * unit + in_later_text, "variant")))
+    shared = np.bincount(unit)[unit] > 1
+    return units.append_column("again", pa.array(again)).append_column("shared", pa.array(shared))
 
-def _hash_extensions(
-    texts: pa.Array, probes: pa.ListArray, units: Units, outer: bool
-) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
-    """Batches of units as from :func:`_hash_units`: probed windows with one, two, ... more words on one side.
 
-    With ``outer`` these are the extensions that would lengthen a run, and otherwise each text's first
-    occurrence of every extension.
+def _judged(settled: DataFrame) -> DataFrame:
+    """The occurrences of the units that have several, in one shuffle. All but the earliest get ``is_repeat``.
+
+    Those that their batch has shown to be repeats are scattered, so a hot unit gathers only one row per batch.
     """
-    data, starts, ends, bounds = word_spans(pc.utf8_lower(texts))
-    words = hash_spans(data, starts, ends)
-    rows = np.repeat(np.arange(len(probes)), probes.value_lengths().to_numpy())
-    firsts, sides, covered, digests, checks, is_outer = (
-        probes.flatten().field(name).to_numpy(zero_copy_only=False) for name in PROBE_FIELDS
-    )
-    origins, n_words = bounds[rows], np.diff(bounds)[rows]
-    for step in range(1, units.passage_words - units.window_words + 1):
-        places = np.where(sides < 0, -step, units.window_words - 1 + step)
-        added = firsts + places
-        placed = scramble(words.take(origins + added, mode="clip") + places.view(np.uint64)).view(np.int64)
-        digests, checks = digests + placed, checks ^ (placed >> 32).astype(np.int32)
-        live = np.flatnonzero((added >= 0) & (added < n_words) & (step > covered))
-        again = _is_later((digests + rows)[live], firsts[live])
-        wanted = is_outer[live] if outer else ~is_outer[live] & ~again
-        chosen = live[wanted]
-        columns = {
-            "digest": digests[chosen],
-            "check": checks[chosen],
-            "first_word": np.minimum(firsts, added)[chosen].astype(np.int32),
-            "n_words": np.full(len(chosen), units.window_words + step, np.int32),
-            "is_line": np.zeros(len(chosen), bool),
-            "again": again[wanted],
-        }
-        yield rows[chosen], columns
-
-
-def _judged(occurrences: DataFrame, known: DataFrame, how: str) -> DataFrame:
-    """Join occurrences with the units that ``known`` has twice or more; all but the earliest get ``is_repeat``."""
-    owners = known.groupBy("digest", "check").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
-    owned = occurrences.join(splittable(owners.where("n > 1")), ["digest", "check"], how)
-    return owned.selectExpr("* EXCEPT (owner, n, again)", "doc_id > owner OR again AS is_repeat")
+    unit = "PARTITION BY digest, check, salt"
+    salted = settled.selectExpr("*", "if(again, hash(doc_id, first_word), 0) AS salt")
+    counted = salted.selectExpr("*", f"min(doc_id) OVER ({unit}) AS owner", f"count(*) OVER ({unit}) AS n")
+    is_repeat = f"again OR doc_id > owner OR first_word > min(first_word) OVER ({unit}, doc_id, variant) AS is_repeat"
+    return counted.where("shared OR n > 1").selectExpr("* EXCEPT (again, shared, salt, owner, n)", is_repeat)
 
 
 def _probes(shared: DataFrame, units: Units) -> DataFrame:
     """All occurrences of the windows whose extension to one ``side`` (-1 or 1) could lengthen a run of repeats.
 
-    A passage has a window within ``passage_words - window_words`` words of either end, so only the ``outer``
-    ones, that near the end of a run, are extended; their other occurrences are there to be compared with.
-    Extensions by up to ``covered`` words would end within the run.
+    A passage has a window within ``passage_words - window_words`` words of either end, so only the windows that
+    lie so near the end of some run are extended. Extensions by up to ``covered`` words would end within every run.
     """
-    in_order = Window.partitionBy("doc_id", "variant").orderBy("first_word", "n_words")
+    in_order = Window.partitionBy(*_TEXT).orderBy("first_word", "n_words")
     first, last = F.col("first_word"), F.expr("first_word + n_words")
     reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     run_start = F.max(F.when(reached.isNull() | (first > reached), first)).over(in_order)
     runs = shared.where("is_repeat").withColumn("run_start", run_start)
-    runs = runs.withColumn("run_end", F.max(last).over(Window.partitionBy("doc_id", "variant", "run_start")))
-    window = ["doc_id", "variant", "first_word", "digest", "check"]
-    sides = runs.where("NOT is_line").selectExpr(
-        *window, "stack(2, -1, first_word - run_start, 1, run_end - first_word - n_words) AS (side, covered)"
-    )
-    outer = materialize(sides.where(F.col("covered") < units.passage_words - units.window_words))
-    wanted = outer.groupBy("digest", "check", "side").agg(F.min("covered").alias("covered"))
-    others = shared.select(window).join(splittable(wanted), ["digest", "check"])
-    return outer.withColumn("outer", F.lit(True)).unionByName(others.withColumn("outer", F.lit(False)))
+    runs = runs.withColumn("run_end", F.max(last).over(Window.partitionBy(*_TEXT, "run_start")))
+    margins = "min(first_word - run_start) AS before", "min(run_end - first_word - n_words) AS after"
+    parts = f"int(count(*) DIV {PART_OCCURRENCES}) + 1 AS parts"
+    windows = runs.where("NOT is_line").groupBy("digest", "check").agg(*map(F.expr, [*margins, parts]))
+    sides = windows.selectExpr("digest", "check", "parts", "stack(2, -1, before, 1, after) AS (side, covered)")
+    wanted = materialize(sides.where(F.col("covered") < units.passage_words - units.window_words))
+    return shared.where("NOT is_line").join(wanted, ["digest", "check"])
 
 
-def _with_listed(rows: DataFrame, items: DataFrame, *fields: str) -> DataFrame:
-    """Each row with the sorted ``fields`` of its items in the column ``listed``, which is null if it has none."""
-    lists = items.groupBy("doc_id", "variant").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("listed"))
-    return rows.join(splittable(lists), ["doc_id", "variant"], "left")
-
-
-def _runs(repeats: Iterable[dict]) -> list[list[int]]:
-    """The word ranges that sorted units cover, with those that touch or overlap merged."""
-    runs = []
-    for repeat in repeats:
-        first, last = repeat["first_word"], repeat["first_word"] + repeat["n_words"]
-        if runs and first <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], last)
-        else:
-            runs.append([first, last])
-    return runs
-
-
-def _cut(text: str, repeats: list[dict], min_words: int) -> dict:
-    """Cut sorted repeated units out of the text, and tell the whole lines among the cuts from the rest."""
-    runs = _runs(repeats)
-    spared = {word for first, last in runs if last - first < min_words for word in range(first, last)}
-    cuts, lines = (
-        [edge for run in some if run[0] not in spared for edge in run]
-        for some in (runs, _runs(repeat for repeat in repeats if repeat["is_line"]))
-    )
-    if not cuts:
-        return {"text": None} | dict.fromkeys(RANGE_COLUMNS, [])
-    starts = [*(word.start() for word in re.finditer(WORD, text)), len(text)]
-
-    def spans(edges: list[int]) -> list[tuple[int, int]]:
-        return [(starts[first], starts[last]) for first, last in zip(edges[0::2], edges[1::2])]
-
-    kept = [0, *(starts[edge] for edge in cuts), len(text)]
-    return {
-        "text": "".join(text[start:end] for start, end in zip(kept[0::2], kept[1::2])),
-        "removed": spans(cuts),
-        "removed_lines": spans(lines),
-        "removed_passages": spans(sorted(set(cuts) ^ set(lines))),
+def _hash_extensions(texts: pa.Array, probes: pa.ListArray, units: Units) -> Iterator[tuple[np.ndarray, dict]]:
+    """Batches of probes and their rows, with the ``digests`` of the window plus ``covered`` + 1, + 2, ... words."""
+    data, starts, ends, bounds = word_spans(pc.utf8_lower(texts))
+    words, listed = hash_spans(data, starts, ends), probes.flatten()
+    owners = np.repeat(np.arange(len(probes)), probes.value_lengths().to_numpy())
+    for at in range(0, len(owners), HASHED_UNITS):
+        rows = owners[at : at + HASHED_UNITS]
+        fields = {name: listed.field(name).to_numpy()[at : at + HASHED_UNITS] for name in PROBE_FIELDS}
+        firsts, backwards, covered = fields["first_word"], fields["side"] < 0, fields["covered"]
+        room = np.where(backwards, firsts, np.diff(bounds)[rows] - firsts - units.window_words)
+        live = room > covered
+        counts = np.minimum(room, units.passage_words - units.window_words) * live
+        steps, probe = ranges(np.ones_like(counts), counts), np.repeat(np.arange(len(rows)), counts)
+        places = np.where(backwards[probe], -steps, units.window_words - 1 + steps)
+        added = scramble(words[(bounds[rows] + firsts)[probe] + places] + places.view(np.uint64))
+        sums = bounds_of(added.view(np.int64))
+        digests = sums[1:] + (fields.pop("digest") - sums[bounds_of(counts)[:-1]])[probe]
+        uncovered = list_array(digests[steps > covered[probe]], bounds_of((counts - covered)[live]))
+        yield rows[live], {"digests": uncovered} | {name: values[live] for name, values in fields.items()}
+
+
+def _settle_extensions(probes: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
+    """Each probe's longest repeated extension as a unit, and those that other parts of its window may have earlier."""
+    digests, bounds = list_view(probes["digests"])
+    each = probes.drop_columns(["digests"]).take(np.repeat(np.arange(len(probes)), np.diff(bounds)))
+    steps = ranges(probes["covered"].to_numpy() + 1, np.diff(bounds)).astype(np.int32)
+    columns = {
+        "digest": digests,
+        "check": each["check"],
+        "first_word": each["first_word"].to_numpy() - steps * (each["side"].to_numpy() < 0),
+        "n_words": window_words + steps,
+        "is_line": np.zeros(len(steps), bool),
     }
+    settled = _settle(pa.record_batch({key: each[key] for key in _TEXT} | columns))
+    again = settled["again"].to_numpy(zero_copy_only=False)
+    goes_on = np.roll(again, -1)
+    goes_on[bounds[1:] - 1] = False
+    return settled.filter(np.where(again, ~goes_on, each["parts"].to_numpy() > 1))
+
+
+def _with_listed(rows: DataFrame, items: DataFrame, *fields: str) -> DataFrame:
+    """Each row with the ``fields`` of its items in the column ``listed``, which is null if it has none."""
+    lists = items.groupBy(*_TEXT).agg(F.collect_set(F.struct(*fields)).alias("listed"))
+    return rows.join(lists, _TEXT, "left")
+
+
+def _sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Small slices of the rows, each with its null-free texts."""
+    for batch in filter(len, batches):
+        done = 0
+        for texts in text_slices(batch["text"]):
+            yield batch.slice(done, len(texts)), texts
+            done += len(texts)
+
+
+def _cut(texts: pa.Array, repeats: pa.ListArray, min_words: int) -> pa.StructArray:
+    """Cut repeated units out of null-free texts, and tell the whole lines among the cuts from the rest.
+
+    Cuts start and end at slots: the start of each word, and the end of each text.
+    """
+    (data, origins), (_, starts, _, bounds) = utf8_view(texts), word_spans(texts)
+    offsets = np.insert(starts - np.repeat(np.arange(len(texts)), np.diff(bounds)), bounds[1:], origins[1:])
+    slots, listed = bounds + np.arange(len(bounds)), repeats.flatten()
+    firsts = np.repeat(slots[:-1], repeats.value_lengths().fill_null(0)) + listed.field("first_word").to_numpy()
+    units = np.column_stack([firsts, firsts + listed.field("n_words").to_numpy()])
+    continuations = np.flatnonzero((data & 0xC0) == 0x80)
+
+    def covered(runs: np.ndarray) -> np.ndarray:
+        opened, closed = (np.bincount(ends, minlength=len(offsets)) for ends in runs.T)
+        return np.cumsum(opened - closed) > 0
+
+    def edges(mask: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.diff(mask, prepend=False))
+
+    def spans(at: np.ndarray) -> pa.ListArray:
+        per_text = np.searchsorted(at, slots)
+        places = np.stack([offsets[at], np.repeat(origins[:-1], np.diff(per_text))])
+        points = np.subtract(*(places - np.searchsorted(continuations, places)))
+        return list_array(pa.StructArray.from_arrays([points[0::2], points[1::2]], ["start", "end"]), per_text // 2)
+
+    runs = edges(covered(units)).reshape(-1, 2)
+    removed = covered(runs[runs[:, 1] - runs[:, 0] >= min_words])
+    lines = removed & covered(units[listed.field("is_line").to_numpy(zero_copy_only=False)])
+    cuts = edges(removed)
+    pieces = np.diff(offsets[cuts], prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)]
+    left = string_array(kept, origins - bounds_of(pieces[1::2])[np.searchsorted(cuts, slots) // 2])
+    columns = [left, *map(spans, (cuts, edges(lines), edges(removed & ~lines)))]
+    return pa.StructArray.from_arrays(columns, ["text", *RANGE_COLUMNS])
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
@@ -236,42 +277,38 @@ def remove_repeats_by_kind(docs: DataFrame, units: Units = Units()) -> DataFrame
     columns are ignored, whatever their names.
     """
 
-    def with_ids(batch: pa.RecordBatch, rows: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch({key: batch[key].take(rows) for key in ("doc_id", "variant")} | columns)
+    def with_ids(batch: pa.RecordBatch, rows: np.ndarray, columns: dict) -> pa.RecordBatch:
+        return pa.record_batch({key: batch[key].take(rows) for key in _TEXT} | columns)
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for texts in text_slices(batch["text"]):
-                rows, columns = _hash_units(texts, units)
-                yield with_ids(batch, done + rows, columns)
-                done += len(texts)
-
-    def extended(batches: Iterable[pa.RecordBatch], outer: bool) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, (batch.drop_null() for batch in batches)):
-            done = 0
-            for texts in text_slices(batch["text"]):
-                steps = _hash_extensions(texts, batch["listed"].slice(done, len(texts)), units, outer)
-                yield pa.concat_batches([with_ids(batch, done + rows, columns) for rows, columns in steps])
-                done += len(texts)
+        found = (with_ids(batch, *_hash_units(texts, units)) for batch, texts in _sliced(batches))
+        return map(_settle, gathered(found, SETTLED_UNITS))
+
+    def extended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in _sliced(batch.drop_null() for batch in batches):
+            yield from (with_ids(batch, *found) for found in _hash_extensions(texts, batch["listed"], units))
+
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_settle_extensions(probes, units.window_words) for probes in whole_groups(batches, "part"))
 
     @F.arrow_udf(CUT_SCHEMA)
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        rows = ((text.as_py(), own.as_py() or []) for text, own in zip(texts, repeats))
-        return pa.array([_cut(text, own, units.min_words) for text, own in rows], CUT_TYPE)
+        slices = _sliced([pa.record_batch({"text": texts, "listed": repeats})])
+        return pa.concat_arrays([_cut(some, batch["listed"], units.min_words) for batch, some in slices])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("variant"), "text")
+    shared = materialize(_judged(rows.where("doc_id IS NOT NULL").mapInArrow(hashed, SETTLED_SCHEMA)))
     listed_text = F.when(F.col("listed").isNotNull(), F.col("text"))
-    occurrences = rows.where("doc_id IS NOT NULL").mapInArrow(hashed, UNIT_SCHEMA)
-    shared = materialize(_judged(occurrences, occurrences, "inner"))
     if units.passage_words:
         probed = _with_listed(rows, _probes(shared, units), *PROBE_FIELDS)
         # Rows without probes are dropped in the task. A filter here would cost a second shuffle of the texts.
-        probed = probed.select("doc_id", "variant", listed_text.alias("text"), "listed")
-        outer, known = (probed.mapInArrow(partial(extended, outer=flag), UNIT_SCHEMA) for flag in (True, False))
-        # An extension that repeats within one text only is known once, and must survive the join.
-        shared = shared.unionByName(_judged(outer, known, "left"))
+        probed = probed.select(*_TEXT, listed_text.alias("text"), "listed").mapInArrow(extended, EXTENSIONS_SCHEMA)
+        dealt = probed.selectExpr("*", "digests[0] ^ pmod(hash(doc_id, first_word), parts) AS part").repartition("part")
+        longer = dealt.sortWithinPartitions("part").mapInArrow(compared, SETTLED_SCHEMA)
+        # An extension that is known to repeat needs no hash any more, and zeros cost a shuffle next to nothing.
+        hashes = {name: F.expr(f"if(again, 0, {name})") for name in ("digest", "check")}
+        shared = shared.unionByName(_judged(longer.withColumns(hashes)))
     marked = _with_listed(rows, shared.where("is_repeat"), "first_word", "n_words", "is_line")
-    cleaned = marked.withColumn("cut", cut(listed_text, "listed"))
-    text = F.coalesce("cut.text", "text").alias("text")
-    return cleaned.select("doc_id", text, *(f"cut.{name}" for name in RANGE_COLUMNS))
+    return marked.withColumn("cut", cut(listed_text, "listed")).selectExpr(
+        "doc_id", "if(listed IS NULL, text, cut.text) AS text", *(f"cut.{name}" for name in RANGE_COLUMNS)
+    )

@@ -3,6 +3,7 @@ from random import Random
 
 import pytest
 
+from hopweave.llm import line_dedup
 from hopweave.llm.line_dedup import Units, remove_repeats
 from hopweave.llm.queries import repeated_passages
 from tests.llm.corpus import DOCUMENTS, prose, text_frame, words_of
@@ -87,7 +88,9 @@ def test_a_line_as_long_as_a_window_does_not_repeat_itself(spark):
     assert remove_repeats(text_frame(spark, [(1, text)])).collect() == [(1, text, [])]
 
 
-def test_the_job_cuts_pasted_passages_from_end_to_end(spark, tmp_path):
+@pytest.mark.parametrize("part_occurrences", [line_dedup.PART_OCCURRENCES, 1], ids=["windows whole", "windows split"])
+def test_the_job_cuts_pasted_passages_from_end_to_end(spark, tmp_path, monkeypatch, part_occurrences):
+    monkeypatch.setattr(line_dedup, "PART_OCCURRENCES", part_occurrences)
     chance = Random(5)
     passages = [prose(chance, 50 + n, "uvwxyz") for n in range(30)]
     # The earliest occurrence of most windows lacks the ends that the later ones share.
