@@ -36,13 +36,14 @@ class Span(NamedTuple):
     end: int
 
 
-def _rule_spans(texts: pa.Array) -> list[list[Span]]:
+def _rule_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
     """Each rule's leftmost matches that do not overlap. Arrow first tells which texts have any."""
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, shortest) in RULES.items():
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
-            values = (match.span(match.lastindex) for match in re.finditer(pattern, texts[row].as_py(), re.ASCII))
-            found[row] += [Span(kind, start, end) for start, end in values if end - start >= shortest]
+            for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
+                if len(match[match.lastindex]) >= shortest:
+                    found[row].append(Span(kind, *match.span(0 if whole_matches else match.lastindex)))
     return found
 
 
@@ -61,8 +62,8 @@ def _tagged_spans(texts: pa.Array, model: ChainModel) -> Iterator[tuple[int, np.
             yield row, in_bytes - np.searchsorted(continuations, in_bytes)
 
 
-def _scan(texts: pa.Array, model: ChainModel) -> list[list[Span]]:
-    found = _rule_spans(texts)
+def _scan(texts: pa.Array, model: ChainModel, whole_matches: bool = False) -> list[list[Span]]:
+    found = _rule_spans(texts, whole_matches)
     for row, runs in _tagged_spans(texts, model):
         covered = np.zeros(runs.max(), bool)
         for span in found[row]:
@@ -95,17 +96,19 @@ def train_tagger(docs: DataFrame, n_docs: int = 1000, max_doc_chars: int = 8000,
     return fit_tagger(planted_examples(sample_texts(docs, n_docs, max_doc_chars), n_examples))
 
 
-def secret_spans(text: Column | str, model: ChainModel) -> Column:
+def secret_spans(text: Column | str, model: ChainModel, whole_matches: bool = False) -> Column:
     """The secrets of a whole text, as ``array<struct<kind, start, end>>`` ordered by start, then by ``KINDS``.
 
-    Ranges are in code points, with exclusive ends; an assignment's range is its value. Every rule's matches
-    are reported, even where kinds overlap. The model adds the runs that they do not cover already.
+    Ranges are in code points, with exclusive ends; an assignment's range is its value, or with ``whole_matches``
+    all from its keyword to the end of its value. Every rule's matches are reported, even where kinds overlap.
+    The model adds the runs that they do not cover already.
     A null or empty text has no spans. Rows are judged one by one, so repeated rows get equal results.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([spans for part in text_slices(texts) for spans in _scan(part, model)], SPANS_TYPE)
+        scanned = [spans for part in text_slices(texts) for spans in _scan(part, model, whole_matches)]
+        return pa.array(scanned, SPANS_TYPE)
 
     return scan(text)
 

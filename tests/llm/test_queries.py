@@ -13,7 +13,7 @@ from hopweave.llm import queries, queries_sql
 from hopweave.llm.bpe import DEFAULT_VOCABULARY
 from hopweave.llm.tables import CORPUS_COLUMNS
 from tests.duck import assert_matches_sql
-from tests.llm.corpus import sha256, words_of
+from tests.llm.corpus import sha256, text_frame, words_of
 
 # For each kind of secret: its pattern, whose last group is the secret, and the fewest characters that count.
 RULES = {
@@ -39,7 +39,7 @@ def test_the_secret_report_digests_the_rules_matches(spark, medium_dir, docs):
     assert len(found) == len(docs) and any(row.spans for row in found)
     for row in found:
         spans = sorted(
-            (match.start(match.lastindex), place, kind, match.end())
+            (match.start(), place, kind, match.end())
             for place, (kind, (pattern, shortest)) in enumerate(RULES.items())
             for match in re.finditer(pattern, docs[row.doc_id]["text"] or "", re.ASCII)
             if len(match[match.lastindex]) >= shortest
@@ -49,6 +49,15 @@ def test_the_secret_report_digests_the_rules_matches(spark, medium_dir, docs):
         assert [row[f"n_{kind}"] for kind in RULES] == [sum(span[2] == kind for span in spans) for kind in RULES]
 
 
+def test_the_secret_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f'é😀 Token = "{"0a" * 12}" secret=short'
+    documents = text_frame(spark, [(1, text)]).selectExpr("doc_id", "text", "'en' lang", "'web' source", "0 n_chars")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_report(spark, str(tmp_path)).collect()
+    assert row[:5] == (1, 1, 0, 1, sha256("assign:3:36,hex:12:36"))
+
+
 def test_the_mix_comes_within_half_a_document_of_every_target(spark, medium_dir, docs):
     by_source = defaultdict(list)
     for row in queries.source_mix(spark, medium_dir).collect():
