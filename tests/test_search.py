@@ -1,7 +1,8 @@
 import random
 from datetime import timedelta
 
-from hopweave.operators import search
+from hopweave.operators import bulk_search, search
+from hopweave.operators.chunks import with_chunks
 from hopweave.operators.history import answers_as_of
 from hopweave.operators.requests import ask
 from hopweave.operators.search import connected, number_seeds, reachable
@@ -75,3 +76,34 @@ def test_each_request_sees_the_graph_of_its_own_time(spark):
     requests = frame(spark, log * 2, table_schema("path_requests"))
     assert_rows(answers_as_of(requests, triple_frame(spark, {"p": old}), changes), expected)
     assert {row[-1] for row in expected} == {"kept", "gained", "lost"}
+
+
+def around_a_hub(spark, n_requests):
+    """Requests between 10,000 nodes that all reach each other through one hub, and the triples of those."""
+    spokes = {edge for node in range(1, 10_001) for edge in walk(0, node, 0)}
+    log = [(n, MIDNIGHT + timedelta(minutes=1), "one_or_more", ["p"], None, n, n + 1) for n in range(n_requests)]
+    return frame(spark, log, table_schema("path_requests")), triple_frame(spark, {"p": spokes})
+
+
+def test_many_requests_about_the_past_write_no_rows_for_the_nodes_that_they_pass(spark, scratch_rows):
+    inputs = *around_a_hub(spark, 5000), frame(spark, [change(1, 0, "delete", 0, 7)], table_schema("triple_changes"))
+    scratch_rows.clear()
+    assert_rows(answers_as_of(*inputs), [(n, n, n + 1, "lost" if n == 6 else "kept") for n in range(5000)])
+    assert sum(scratch_rows) < 5 * (20_000 + 5000)
+
+
+def test_searches_cross_chunk_borders_on_the_edges_that_are_open_to_them(spark, monkeypatch):
+    monkeypatch.setattr(bulk_search, "TURN_ROWS", 200)
+    rng = random.Random(2)
+    pairs = sorted(walk(*range(20), 5) | {(3, leaf) for leaf in range(20, 45)} | walk(50, 51, 50, 52, 52))
+    limits = [sorted(rng.sample(range(200), 2)) if rng.random() < 0.15 else (None, None) for _ in pairs]
+    rows = [("p", str(s), str(o), *limit) for (s, o), limit in zip(pairs, limits)]
+    edges = with_chunks(frame(spark, rows, "expr string, s string, o string, low bigint, high bigint"), 20)
+    ends = [*map(str, [*range(22), 50, 52, 99])]
+    asked = [("p", seed, seed, *rng.choices(ends, k=2)) for seed in range(200)]
+    seeds, expected = frame(spark, asked, "expr string, seed bigint, id bigint, s string, o string"), []
+    for _, seed, _, start, _ in asked:
+        usable = {(s, o) for _, s, o, low, high in rows if low is None or low <= seed < high}
+        expected += [("p", seed, s, o) for s, o in brute_force.closure(usable) if s == start]
+    assert_rows(bulk_search.search_in_chunks(seeds.drop("o"), edges), expected)
+    assert_rows(bulk_search.search_in_chunks(seeds, edges), [row for row in expected if row[3] == asked[row[1]][4]])
