@@ -107,3 +107,10 @@ def test_searches_cross_chunk_borders_on_the_edges_that_are_open_to_them(spark,
         expected += [("p", seed, s, o) for s, o in brute_force.closure(usable) if s == start]
     assert_rows(bulk_search.search_in_chunks(seeds.drop("o"), edges), expected)
     assert_rows(bulk_search.search_in_chunks(seeds, edges), [row for row in expected if row[3] == asked[row[1]][4]])
+
+
+def test_many_questions_write_no_rows_for_the_nodes_that_they_pass(spark, scratch_rows):
+    inputs = around_a_hub(spark, 10_001)
+    scratch_rows.clear()
+    assert_rows(ask(*inputs), [(n, n < 10_000) for n in range(10_001)])
+    assert sum(scratch_rows) < 4 * (20_000 + 10_000)
