@@ -45,7 +45,7 @@ class EditableGraph:
         """Store the graph as it was before any edit, unless the table is already there."""
         if not self.state.exists():
             unedited = ["CAST(NULL AS TIMESTAMP) AS changed_at", "CAST(NULL AS BIGINT) AS change_id"]
-            self.state.replace(triples.distinct().selectExpr(*TRIPLE, "true AS in_base", "true AS present", *unedited))
+            self.state.load(triples.selectExpr(*TRIPLE, "true AS in_base", "true AS present", *unedited))
 
     def merge(self, changes: DataFrame) -> int:
         """Apply a batch, quarantine the changes that do not count, and return the number of triples written."""

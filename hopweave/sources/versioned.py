@@ -26,6 +26,8 @@ ONE_BUCKET = "0"
 # A lookup sums its keys up in about this many ranges, or one per bucket. Parquet skips pages by a few at most.
 KEY_RANGES = 2048
 MAX_PUSHED_RANGES = 64
+# A load gives each task about this many rows to sort, however large a bucket is.
+LOAD_ROWS = 500_000
 
 
 class VersionedTable:
@@ -72,6 +74,15 @@ class VersionedTable:
         """Make ``rows`` the whole table."""
         self._write(rows, "full")
 
+    def load(self, rows: DataFrame) -> None:
+        """:meth:`replace` for many ``rows`` that may repeat and are cheap to read again.
+
+        One shuffle cuts the buckets into ranges of keys, and each task drops the repeats of its own range.
+        """
+        n_tasks = rows.count() // LOAD_ROWS + 1
+        placed = rows.selectExpr("*", self._bucket()).repartitionByRange(n_tasks, "bucket", *self.keys)
+        self._write_placed(placed.distinct(), "full")
+
     def upsert(self, rows: DataFrame) -> None:
         """Add or override one row per key."""
         self._write_delta(rows, "upsert")
@@ -134,7 +145,9 @@ class VersionedTable:
         return rows.join(overrides, self.keys, "left_anti").unionByName(latest).select(*rows.columns)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        placed = rows.selectExpr("*", self._bucket()).hint("rebalance", "bucket")
+        self._write_placed(rows.selectExpr("*", self._bucket()).hint("rebalance", "bucket"), kind)
+
+    def _write_placed(self, placed: DataFrame, kind: str) -> None:
         writer = placed.sortWithinPartitions("bucket", *self.keys).write.partitionBy("bucket")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{folders.next_numbered(self.spark, self.path)}-{kind}-{self._n_buckets()}")

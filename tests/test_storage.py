@@ -2,12 +2,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from hopweave.concurrency import run_together
 from hopweave.sources import versioned
 from hopweave.sources.scratch import ScratchTable, keep_only, materialize, new_folder, scratch_scope
+from hopweave.sources.triple_table import EditableGraph
 from hopweave.sources.versioned import ONE_BUCKET, VersionedTable
 from tests.graphs import assert_rows, frame
 
@@ -60,6 +62,14 @@ def test_a_small_batch_in_every_bucket_reads_only_the_pages_of_its_keys(spark, t
     assert scanned.apply("numOutputRows").value() < 500_000
 
 
+def test_no_task_sorts_a_whole_bucket_of_a_new_graph(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "LOAD_ROWS", 500)
+    graph = EditableGraph(spark, str(tmp_path))
+    graph.initialize(spark.range(16_000).selectExpr("id % 8000 AS sub", "'p' AS pred", "0L AS obj"))
+    assert_rows(graph.triples(), [(sub, "p", 0, "untouched", None) for sub in range(8000)])
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 500
+
+
 def test_only_the_result_of_a_computation_stays(spark):
     steps = []
 
