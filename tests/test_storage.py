@@ -65,7 +65,7 @@ def test_a_small_batch_in_every_bucket_reads_only_the_pages_of_its_keys(spark, t
 def test_no_task_sorts_a_whole_bucket_of_a_new_graph(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "LOAD_ROWS", 500)
     graph = EditableGraph(spark, str(tmp_path))
-    graph.initialize(spark.range(16_000).selectExpr("id % 8000 AS sub", "'p' AS pred", "0L AS obj"))
+    graph.initialize(materialize(spark.range(16_000).selectExpr("id % 8000 AS sub", "'p' AS pred", "0L AS obj")))
     assert_rows(graph.triples(), [(sub, "p", 0, "untouched", None) for sub in range(8000)])
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 500
 
