@@ -1,13 +1,15 @@
 """Dealing the edges of a graph into bounded chunks, so that neighbours share a task."""
 
+from functools import cached_property, reduce
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hopweave.frames import spread_by
-from hopweave.functions.pieces import bounded_chunks, local_roots, traversal_turns
+from hopweave.functions.parcels import choose_components, merge_bucket, neighbourhoods, send_pairs
+from hopweave.functions.pieces import bounded_chunks, local_roots
 from hopweave.sources.scratch import ScratchTable, keep_only, materialize
 
 # A task works on chunks of about this many edges. A larger connected piece is cut into several.
@@ -15,6 +17,8 @@ CHUNK_EDGES = 250_000
 # Small pieces share chunks of about this many edges, to spread the cost of a Python call.
 GROUP_EDGES = 10_000
 
+_SENT_SCHEMA = "bucket bigint, s array<bigint>, o array<bigint>"
+
 
 class Chunks(NamedTuple):
     """Edges with their ``chunk`` and a number for their connected piece, the ``root``.
@@ -30,19 +34,23 @@ class Chunks(NamedTuple):
     n_cut: int
     size: int
 
+    @property
+    def large(self) -> DataFrame:
+        """The stored edges of the pieces that outgrow a chunk."""
+        return self.cut
+
 
-def _contract(pairs: DataFrame, salt: int, chunk_rows: int, n_pairs: int | None, in_turn: bool) -> DataFrame:
+def _contract(pairs: DataFrame, salt: int, chunk_rows: int, n_pairs: int | None) -> DataFrame:
     """Merge neighbourhoods within tasks: ``(node, root, chosen, is_first)``, a row per node and chunk.
 
     The result is right for any split of the rows, so Spark may spread a hub over many tasks. The rows
     are fully sorted, so that a retried task cuts the same chunks.
     """
-    schema = "node {0}, root {0}".format(dict(pairs.dtypes)["s"]) + (", turn bigint" if in_turn else "")
+    schema = "node {0}, root {0}".format(dict(pairs.dtypes)["s"])
 
     def merge(batches):
         for chunk in bounded_chunks(batches, chunk_rows):
-            roots = local_roots(chunk, salt)
-            yield roots.assign(turn=traversal_turns(chunk, roots["node"])) if in_turn else roots
+            yield local_roots(chunk, salt)
 
     neighbours = pairs.selectExpr("stack(2, s, o, o, s) AS (s, o)").hint("rebalance", "s")
     if n_pairs is not None:
@@ -54,25 +62,69 @@ def _contract(pairs: DataFrame, salt: int, chunk_rows: int, n_pairs: int | None,
     )
 
 
-def contraction_levels(
-    pairs: DataFrame, chunk_rows: int, n_pairs: int | None, in_turn: bool = False
-) -> list[DataFrame]:
+def contraction_levels(pairs: DataFrame, chunk_rows: int, n_pairs: int | None) -> list[DataFrame]:
     """Stored tables ``(node, component)``. The first merges the ends of ``pairs``, and each next its components.
 
     Randomised contraction: each pass replaces neighbourhoods by their roots and connects the roots
     that share a node. The graph shrinks by a constant factor per pass, whatever its diameter.
     Fuller chunks contract more, so tasks get about a chunk each as soon as the number of pairs is known.
-    With ``in_turn``, all but the first table also have a ``turn`` in which adjacent nodes mostly follow each other.
     """
     levels = []
     for salt in count():
-        merged = ScratchTable(_contract(pairs, salt, chunk_rows, n_pairs, in_turn and salt > 0), "root <> chosen")
+        merged = ScratchTable(_contract(pairs, salt, chunk_rows, n_pairs), "root <> chosen")
         levels.append(merged.rows.where("is_first").drop("root", "is_first").withColumnRenamed("chosen", "component"))
         if not (n_pairs := merged.count):
             return levels
         pairs = merged.rows.where("root <> chosen").selectExpr("root AS s", "chosen AS o").distinct()
 
 
+def _contract_in_parcels(pairs: DataFrame, n_pairs: int, size: int, salt: int, in_turn: bool) -> DataFrame:
+    """One pass over stored pairs of numbers: a row ``(node, component)`` per node, and the ``open`` pairs that remain.
+
+    Pairs that fit a chunk leave none.
+    """
+    columns = ["node", "component", "turn"] if in_turn else ["node", "component"]
+    plain, packed = (", ".join(f"{name} {kind}" for name in columns) for kind in ("bigint", "array<bigint>"))
+    if n_pairs <= size:
+        last = pairs.selectExpr("*", "0L AS bucket").groupBy("bucket")
+        found = last.applyInPandas(lambda rows: neighbourhoods(rows, salt, in_turn), plain)
+        return found.selectExpr("*", "false AS open")
+    n_buckets = n_pairs // size + 1
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return spread_by(parcels, "bucket", n_keys=4 * n_buckets).groupBy("bucket")
+
+    sent = pairs.mapInArrow(lambda rows: send_pairs(rows, size, n_buckets), _SENT_SCHEMA)
+    merged = by_bucket(sent).applyInArrow(
+        lambda parcels: merge_bucket(parcels, salt, in_turn, n_buckets), f"bucket bigint, {packed}"
+    )
+    return by_bucket(merged).applyInArrow(choose_components, f"{plain}, open boolean")
+
+
+def _levels_in_parcels(pairs: DataFrame, n_pairs: int, size: int, in_turn: bool) -> list[DataFrame]:
+    """:func:`contraction_levels` for stored pairs of numbers, at a fraction of the shuffled rows.
+
+    With ``in_turn``, all but the first table also have a ``turn`` in which adjacent nodes mostly follow each other.
+    """
+    levels = []
+    for salt in count():
+        merged = ScratchTable(_contract_in_parcels(pairs, n_pairs, size, salt, in_turn and salt > 0), counting="open")
+        levels.append(merged.rows.where("NOT open").drop("open"))
+        if not (n_pairs := merged.count):
+            return levels
+        pairs = merged.rows.where("open").selectExpr("node AS s", "component AS o")
+
+
+def top_components(levels: list[DataFrame]) -> DataFrame:
+    """``(node, component)``: where each node of the first level has ended up after the last."""
+
+    def refine(coarse: DataFrame, fine: DataFrame) -> DataFrame:
+        above = coarse.selectExpr("node AS component", "component AS above")
+        return fine.join(above, "component", "left").selectExpr("node", "coalesce(above, component) AS component")
+
+    return reduce(refine, reversed(levels))
+
+
 def _trails(levels: list[DataFrame]) -> DataFrame:
     """``(node, trail)``: a node's piece, then the turn and name of each ever smaller neighbourhood around it."""
     trails = None
@@ -91,31 +143,58 @@ def cut_in_order(rows: DataFrame, n_rows: int, size: int, together: list[str], *
     return in_order.selectExpr("*", f"monotonically_increasing_id() DIV {size} AS chunk")
 
 
-def deal(edges: DataFrame, n_edges: int, size: int = CHUNK_EDGES, common: str = "NULL") -> Chunks:
-    """Deal ``n_edges`` stored rows ``(expr, s, o, ...)`` into chunks. A hash collision only makes two pieces one.
+class Pieces:
+    """The connected pieces of ``n_edges`` stored rows ``(expr, s, o, ...)``. A hash collision only makes two one.
 
-    The contraction that finds the pieces grows them from ever larger neighbourhoods. A large piece is cut in
-    the order of those, with each edge next to its reverse, so that short cycles and runs of a chain stay together.
+    It has the attributes of :class:`Chunks`, but cuts the large pieces only when ``cut`` is read. A caller that
+    may read it asks for an order ``in_turn``, which keeps adjacent neighbourhoods together.
 
     ``common`` is SQL for a node that connects no pieces: each of its edges goes with the piece at the other end.
     """
-    ends = f"if(s = {common}, o, s), if(o = {common}, s, o)"
-    keys = f"xxhash64(expr, least({ends})) AS node", f"xxhash64(expr, greatest({ends})) AS other"
-    keyed = edges.selectExpr("*", *keys)
-    levels = contraction_levels(keyed.selectExpr("node AS s", "other AS o"), 2 * size, n_edges, in_turn=True)
-    placed = keyed.join(_trails(levels), "node").selectExpr("*", "trail[0] AS root")
-    columns, cut = [*edges.columns, "root"], None
-    # Where one pass was enough, every piece has already been seen within one chunk.
-    if len(levels) > 1:
-        placed = materialize(placed)
-        if (large := ScratchTable(placed.groupBy("root").count().where(f"count > {size}"))).count:
-            rest, placed = placed.join(large.rows, "root", "left_semi"), placed.join(large.rows, "root", "left_anti")
-            in_chunks = cut_in_order(rest, n_edges, size, ["trail", "node", "other"], "s", "o", "expr")
-            cut = ScratchTable(in_chunks.select(*columns, "chunk"))
-    n_groups = n_edges // min(GROUP_EDGES, size) + 1
-    whole = placed.selectExpr(*columns, f"pmod(xxhash64(root), {n_groups}) AS chunk")
-    whole = spread_by(whole, "chunk", n_keys=n_groups)
-    return Chunks(whole, cut.rows, cut.count, size) if cut else Chunks(whole, whole.limit(0), 0, size)
+
+    def __init__(
+        self, edges: DataFrame, n_edges: int, size: int = CHUNK_EDGES, common: str = "NULL", in_turn: bool = False
+    ) -> None:
+        # Numbers keep their pattern, so that their keys compress as well as they do.
+        key = "(xxhash64(expr) ^ {})" if dict(edges.dtypes)["s"] == "bigint" else "xxhash64(expr, {})"
+        ends = f"if(s = {common}, o, s), if(o = {common}, s, o)"
+        node, other = key.format(f"least({ends})"), key.format(f"greatest({ends})")
+        self.size, self.n_cut, self._keys = size, 0, (f"{node} AS node", f"{other} AS other")
+        self._levels = _levels_in_parcels(edges.selectExpr(*self._keys).toDF("s", "o"), n_edges, size, in_turn)
+        placed = edges.join(top_components(self._levels).toDF("node", "root"), F.expr(f"{node} = node")).drop("node")
+        self._rest = placed.limit(0)
+        if n_edges > size:
+            placed = materialize(placed)
+            if (large := ScratchTable(placed.groupBy("root").count().where(f"count > {size}"))).count:
+                self._rest, placed = (placed.join(large.rows, "root", how) for how in ("left_semi", "left_anti"))
+                self.n_cut = large.rows.selectExpr("sum(count)").first()[0]
+        n_groups = n_edges // min(GROUP_EDGES, size) + 1
+        whole = placed.selectExpr(*edges.columns, "root", f"pmod(xxhash64(root), {n_groups}) AS chunk")
+        self.whole = spread_by(whole, "chunk", n_keys=n_groups)
+
+    @cached_property
+    def large(self) -> DataFrame:
+        """The stored edges of the pieces that outgrow a chunk, with their ``root``."""
+        return materialize(self._rest)
+
+    @cached_property
+    def cut(self) -> DataFrame:
+        """The same in chunks. The contraction that finds the pieces grows them from ever larger neighbourhoods.
+
+        A piece is cut in the order of those, with each edge next to its reverse, so that short cycles and runs of a
+        chain stay together.
+        """
+        if not self.n_cut:
+            return self.whole.limit(0)
+        placed = self._rest.selectExpr("*", *self._keys).join(_trails(self._levels), "node")
+        in_chunks = cut_in_order(placed, self.n_cut, self.size, ["trail", "node", "other"], "s", "o", "expr")
+        return materialize(in_chunks.select(*self.whole.columns))
+
+
+def deal(edges: DataFrame, n_edges: int, size: int = CHUNK_EDGES, common: str = "NULL") -> Chunks:
+    """Deal the :class:`Pieces` of stored rows ``(expr, s, o, ...)`` into chunks."""
+    pieces = Pieces(edges, n_edges, size, common, in_turn=True)
+    return Chunks(pieces.whole, pieces.cut, pieces.n_cut, size)
 
 
 def with_chunks(edges: DataFrame, size: int = CHUNK_EDGES, common: str = "NULL") -> DataFrame:
