@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.frames import splittable
+from hopweave.functions.chunk_ends import send_ends
+from hopweave.operators.chunks import CHUNK_EDGES
 from hopweave.operators.paths import only_relations
 
 IS_SOURCE = "n_in = 0"
@@ -36,9 +38,19 @@ def link_nodes(edges: DataFrame) -> DataFrame:
     return node_degrees(edges).where(IS_LINK).select("expr", "node")
 
 
-def keep_chainable(edges: DataFrame) -> DataFrame:
-    """The edges of the relations that have a link."""
-    return only_relations(edges, link_nodes(edges))
+def keep_chainable(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """The null-free ``edges`` of the relations that have a link.
+
+    Beyond one chunk of edges, subjects and objects are compared as arrays, in buckets of about that size.
+    """
+    n_buckets = edges.count() // chunk_edges + 1
+    if n_buckets == 1:
+        return only_relations(edges, link_nodes(edges))
+    schema = f"expr string, bucket bigint, leaves boolean, nodes array<{dict(edges.dtypes)['s']}>"
+    parcels = edges.select("expr", "s", "o").mapInArrow(lambda rows: send_ends(rows, chunk_edges, n_buckets), schema)
+    subjects, objects = (f"flatten(collect_list(if({side}, nodes, NULL)))" for side in ("leaves", "NOT leaves"))
+    buckets = parcels.repartition("expr", "bucket").groupBy("expr", "bucket")
+    return only_relations(edges, buckets.agg(F.expr(f"arrays_overlap({subjects}, {objects}) AS meet")).where("meet"))
 
 
 def _touching(edges: DataFrame, end: str, nodes: DataFrame) -> DataFrame:
