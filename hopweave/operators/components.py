@@ -1,14 +1,12 @@
 """Weakly and strongly connected components, for graphs with many small parts and a few giant ones."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.frames import empty_frame, splittable, union_all
 from hopweave.functions.pieces import bypass_thin_nodes, local_cycles
 from hopweave.operators.boundary import interior_edges
-from hopweave.operators.chunks import CHUNK_EDGES, Chunks, contraction_levels, deal
+from hopweave.operators.chunks import CHUNK_EDGES, Chunks, Pieces, contraction_levels, deal, top_components
 from hopweave.operators.cores import Cores, contract_cores
 from hopweave.operators.iteration import Parts
 from hopweave.sources.scratch import ScratchTable, materialize
@@ -21,13 +19,8 @@ MAX_LEFT_SHARE = 0.75
 
 def weak_components(pairs: DataFrame, chunk_rows: int = 2 * CHUNK_EDGES, n_pairs: int | None = None) -> DataFrame:
     """Stored ``(node, component)`` for the ends of ``pairs``, ignoring direction. ``component`` is any one member."""
-
-    def refine(coarse: DataFrame, fine: DataFrame) -> DataFrame:
-        above = coarse.selectExpr("node AS component", "component AS above")
-        return fine.join(above, "component", "left").selectExpr("node", "coalesce(above, component) AS component")
-
     levels = contraction_levels(pairs, chunk_rows, n_pairs)
-    return materialize(reduce(refine, reversed(levels))) if len(levels) > 1 else levels[0]
+    return materialize(top_components(levels)) if len(levels) > 1 else levels[0]
 
 
 def connected_groups(pairs: DataFrame, n_pairs: int | None = None) -> DataFrame:
@@ -141,7 +134,7 @@ def _thinned(edges: DataFrame) -> DataFrame:
     return by_chunk.applyInPandas(bypass_thin_nodes, edges.select("expr", "s", "o").schema).distinct()
 
 
-def _spanning_cycles(chunks: Chunks) -> DataFrame:
+def _spanning_cycles(chunks: Chunks | Pieces) -> DataFrame:
     """The members of the cycles of the cut pieces.
 
     Once the members of a cycle that stayed are one node, each bypassed member is on a cycle within its own chunk.
@@ -189,9 +182,16 @@ def _cycles_around(cores: Cores, chunk_edges: int) -> DataFrame:
     return members.join(splittable(totals), "expr").unionByName(apart)
 
 
-def cut_cycles(chunks: Chunks) -> DataFrame:
-    """:func:`cycle_members` for the cut pieces alone. Those that shrink little around a core keep their chunks."""
-    cores = contract_cores(chunks.cut)
+def cut_cycles(chunks: Chunks | Pieces) -> DataFrame:
+    """:func:`cycle_members` for the large pieces alone.
+
+    A hierarchy shrinks fast when it is trimmed, and a link graph around its core. Other pieces keep their chunks.
+    """
+    interior = ScratchTable(interior_edges(chunks.large))
+    if interior.count <= MAX_LEFT_SHARE * chunks.n_cut:
+        return interior_cycles(interior.rows, interior.count, chunks.size)
+    cores = contract_cores(interior.rows)
+    interior.discard()
     if cores.rest.count <= MAX_LEFT_SHARE * chunks.n_cut:
         return _cycles_around(cores, chunks.size)
     cores.rest.discard()
@@ -202,9 +202,9 @@ def interior_cycles(interior: DataFrame, n_edges: int, chunk_edges: int = CHUNK_
     """:func:`cycle_members` for ``n_edges`` stored edges that have been trimmed already."""
     if not n_edges:
         return empty_frame(interior.sparkSession, _member_schema(interior))
-    if n_edges <= chunk_edges:
-        return cycles_in(deal(interior, n_edges, chunk_edges))
-    return _cycles_around(contract_cores(interior), chunk_edges)
+    pieces = Pieces(interior, n_edges, chunk_edges, in_turn=True)
+    settled = _cycles_within(pieces.whole)
+    return settled.unionByName(cut_cycles(pieces)) if pieces.n_cut else settled
 
 
 def cycle_members(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
@@ -214,8 +214,8 @@ def cycle_members(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame
     and Olukotun (2013), and end as soon as no edge is left in doubt:
 
     1. Boundary edges are trimmed.
-    2. The rest is dealt into bounded chunks by neighbourhood. If a piece could outgrow a chunk, the core of the
-       giant cycle is contracted first; around it, a link graph falls into small pieces.
+    2. The rest is dealt into bounded chunks by neighbourhood. A piece that outgrows a chunk is trimmed further, or
+       else the core of its giant cycle is contracted; around that, a link graph falls into small pieces.
     3. The cycles within each chunk are contracted. That settles a piece that lies in one chunk.
     4. Each chunk of a cut piece bypasses its own thin nodes, so that long routes become single edges.
     5. If that shrinks the piece too little, it is coloured forwards and backwards by joins, which finds
