@@ -101,6 +101,13 @@ def numbered_ends(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, pd.DataF
     return *np.split(codes, 2), pd.DataFrame({"expr": exprs[both // len(names)], "node": names[both % len(names)]})
 
 
+def at_ends(edges: pd.DataFrame, tails: np.ndarray, heads: np.ndarray, name: str) -> np.ndarray:
+    """For each of the :func:`numbered_ends`, its value in the columns ``s_<name>`` and ``o_<name>``."""
+    values = np.empty(max(tails.max(), heads.max()) + 1, edges[f"s_{name}"].dtype)
+    values[tails], values[heads] = edges[f"s_{name}"], edges[f"o_{name}"]
+    return values
+
+
 def least_in_group(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """For each row, the least value of its group. Groups are numbered below the number of rows."""
     least = np.full(len(values), values.max())
@@ -158,9 +165,14 @@ def in_link_order(tails: np.ndarray, heads: np.ndarray, n_nodes: int) -> list[tu
     return ordered
 
 
-def longest_routes(ordered: list[tuple[int, list[int]]], steps: np.ndarray) -> np.ndarray:
-    """The longest route into each node along links :func:`in_link_order`, where entering a node adds its step."""
-    depths, steps = [0] * len(steps), steps.tolist()
+def longest_routes(
+    ordered: list[tuple[int, list[int]]], steps: np.ndarray, known: np.ndarray | None = None
+) -> np.ndarray:
+    """The longest route into each node along links :func:`in_link_order`, where entering a node adds its step.
+
+    A route begins with the length that is ``known`` for its first node, or else with 0.
+    """
+    depths, steps = [0] * len(steps) if known is None else known.tolist(), steps.tolist()
     for node, following in ordered:
         for successor in following:
             if (depth := depths[node] + steps[successor]) > depths[successor]:
@@ -168,14 +180,6 @@ def longest_routes(ordered: list[tuple[int, list[int]]], steps: np.ndarray) -> n
     return np.array(depths)
 
 
-def local_depths(links: pd.DataFrame) -> pd.DataFrame:
-    """``(expr, node, depth)`` for the objects of one chunk of acyclic links ``(expr, s, o, step)``."""
-    tails, heads, nodes = numbered_ends(links)
-    steps = np.zeros(len(nodes), np.int64)
-    steps[heads] = links["step"]
-    return nodes.assign(depth=longest_routes(in_link_order(tails, heads, len(nodes)), steps)).iloc[np.unique(heads)]
-
-
 def forest_sums(parents: np.ndarray, values: np.ndarray, downwards: bool) -> tuple[np.ndarray, np.ndarray]:
     """Add to each node's values those of its descendants, or if ``downwards`` of its ancestors; and give its root.
 

@@ -48,8 +48,11 @@ def _within_chunks(rows: DataFrame, columns: Sequence[str], downwards: bool) ->
     return rows.groupBy("chunk").applyInPandas(lambda chunk: local_sums(chunk, list(columns), downwards), schema)
 
 
-def _between_chunks(exits: DataFrame, columns: Sequence[str], downwards: bool) -> DataFrame:
-    """The sums in the forest of ``exits`` ``(expr, node, above, open, ...)``, whose pointers double in each job."""
+def _between_chunks(exits: DataFrame, size: int, columns: Sequence[str], downwards: bool) -> DataFrame:
+    """The sums in the forest of ``exits`` ``(expr, node, above, open, ...)``.
+
+    Up to ``size`` exits make one more chunk. The pointers of a larger forest double in each job.
+    """
 
     def jump(state: DataFrame) -> DataFrame:
         moving = state.where("open")
@@ -61,10 +64,14 @@ def _between_chunks(exits: DataFrame, columns: Sequence[str], downwards: bool) -
         pointer = F.expr("nvl(max(further), node) AS above"), F.expr("count(further) > 0 AS open")
         return heard.groupBy(*_NODE).agg(*pointer, *(F.sum(name).alias(name) for name in columns))
 
-    return fixpoint(ScratchTable(exits, counting="open"), jump).drop("above")
+    stored = ScratchTable(exits, counting="open")
+    if not stored.count or stored.n_rows > size:
+        return fixpoint(stored, jump).drop("above")
+    summed = _within_chunks(stored.rows.selectExpr("*", "0L AS chunk"), columns, downwards)
+    return materialize(summed.selectExpr(*_NODE, *(f"{name}_within AS {name}" for name in columns)))
 
 
-def subtree_sums(rows: DataFrame, *columns: str) -> DataFrame:
+def subtree_sums(rows: DataFrame, size: int, *columns: str) -> DataFrame:
     """Add to each of the stored rows ``(expr, node, above, chunk, ...)`` the ``columns`` of all its descendants.
 
     A root is ``above`` itself. Each chunk contracts its own part of the trees. Only the exits, at which that
@@ -74,17 +81,17 @@ def subtree_sums(rows: DataFrame, *columns: str) -> DataFrame:
     leaving = local.where("leaves").groupBy(F.col("exit").alias("node"), "expr")
     exits = leaving.agg(*(F.sum(name).alias(f"{name}_in") for name in columns))
     exits = exits.join(local.selectExpr(*_NODE, "exit AS above", "leaves AS open"), _NODE)
-    inflow = _between_chunks(exits, [f"{name}_in" for name in columns], downwards=False)
+    inflow = _between_chunks(exits, size, [f"{name}_in" for name in columns], downwards=False)
     added = {name: F.expr(f"{name} + nvl({name}_in, 0)") for name in columns}
     summed = _within_chunks(rows.join(inflow, _NODE, "left").withColumns(added).select(*rows.columns), columns, False)
     return summed.withColumns({name: F.col(f"{name}_within") for name in columns}).select(*rows.columns)
 
 
-def path_sums(rows: DataFrame, column: str) -> DataFrame:
+def path_sums(rows: DataFrame, size: int, column: str) -> DataFrame:
     """As :func:`subtree_sums`, but add the ``column`` of all ancestors. A root's row may also be left out."""
     local = materialize(_within_chunks(rows, [column], downwards=True))
     exits = local.join(local.where("leaves").selectExpr("expr", "exit AS node").distinct(), _NODE)
     exits = exits.selectExpr(*_NODE, "exit AS above", "leaves AS open", f"{column}_within AS total")
-    totals = _between_chunks(exits, ["total"], downwards=True).withColumnRenamed("node", "exit")
+    totals = _between_chunks(exits, size, ["total"], downwards=True).withColumnRenamed("node", "exit")
     summed = local.join(totals, ["exit", "expr"], "left")
     return summed.withColumn(column, F.expr(f"{column}_within + if(leaves, nvl(total, 0), 0)")).select(*rows.columns)

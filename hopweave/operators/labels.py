@@ -10,8 +10,9 @@ Each connected piece of a relation is labelled by itself, in four steps:
    is a hub: it is pointed to, not copied (after Cohen, Halperin, Kaplan and Zwick, 2003). So a link adds a bounded
    number of rows, however many hubs there are.
 
-Tasks take the steps within chunks, and joins carry what crosses between the chunks of a cut piece. Nothing
-crosses in a whole piece, so its steps follow each other in one task. The rows are the same either way.
+Tasks take the steps within chunks, and joins carry what crosses between the chunks of a cut piece. That is cut
+around its hubs once its cycles are clusters, so little crosses. Nothing crosses in a whole piece, so its steps
+follow each other in one task. The rows are the same either way.
 """
 
 from functools import partial
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 from hopweave.concurrency import run_together
 from hopweave.frames import splittable, union_all
 from hopweave.functions.chunk_labels import label_links, label_pieces
-from hopweave.functions.pieces import local_depths
-from hopweave.operators.chunks import CHUNK_EDGES, Chunks, cut_in_order, deal
+from hopweave.operators.chunks import CHUNK_EDGES, Pieces
 from hopweave.operators.closure import acyclic_closure
-from hopweave.operators.components import cut_cycles
+from hopweave.operators.components import cycle_members
+from hopweave.operators.depths import deepest_forest, surveyed_links
 from hopweave.operators.forest import path_sums, subtree_sums
 from hopweave.operators.iteration import Parts
 from hopweave.operators.spans import disjoint, running_total
@@ -48,15 +49,18 @@ OWNER, _MEMBER = ([field.split()[0] for field in ddl.split(",")] for ddl in (_OW
 _LABEL_TYPE = "array<struct<start: bigint, stop: bigint, hub: {0}>>"
 _POINTS_TO_HUB = "exists(label, item -> item.hub IS NOT NULL)"
 _NODE = ["node", "expr"]
+# Siblings go by their hash, and are summed in stretches of it, so that no task holds all children of a hub.
+_SIBLING_ORDER = "xxhash64(node), node"
+_SIBLING_STRETCH = "shiftright(xxhash64(node), 54)"
 
 
-def _clustered_nodes(chunks: Chunks) -> DataFrame:
+def _clustered_nodes(edges: DataFrame, size: int) -> DataFrame:
     """The stored nodes of the cut pieces. A relay has the ``weight`` 0, and names neither a piece nor a cycle."""
     sides = "stack(2, s, 1L, 0L, xxhash64(o), from_relay, o, 0L, 1L, 0L, false) AS (node, n_out, n_in, digest, relay)"
     totals = ["sum(n_out) AS n_out", "sum(n_in) AS n_in", "bit_xor(digest) AS ends_digest"]
-    placed = ["bigint(NOT bool_or(relay)) AS weight", "min(root) AS root", "min(chunk) AS chunk"]
-    nodes = chunks.cut.selectExpr("*", sides).groupBy(*_NODE).agg(*map(F.expr, totals + placed))
-    nodes = nodes.join(cut_cycles(chunks).drop("cluster_size"), _NODE, "left")
+    placed = ["bigint(NOT bool_or(relay)) AS weight", "min(root) AS root"]
+    nodes = edges.selectExpr("*", sides).groupBy(*_NODE).agg(*map(F.expr, totals + placed))
+    nodes = nodes.join(cycle_members(edges, size).drop("cluster_size"), _NODE, "left")
     nodes = materialize(nodes.selectExpr("*", "cluster IS NOT NULL AS cyclic", "nvl(cluster, node) AS cycle"))
 
     smallest = F.expr("min(if(weight > 0, node, NULL))")
@@ -67,97 +71,89 @@ def _clustered_nodes(chunks: Chunks) -> DataFrame:
     return materialize(named.withColumns(clusters).drop("root", "cycle", "name", "size"))
 
 
-def _links(edges: DataFrame, nodes: DataFrame) -> ScratchTable:
-    """``(expr, s, o, step, chunk)`` between clusters. Entering a relay is no ``step``."""
-    subjects = nodes.selectExpr("expr", "node AS s", "cluster AS first")
-    objects = nodes.selectExpr("expr", "node AS o", "cluster AS last", "least(cluster_size, 1) AS step")
+def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The distinct ``(expr, s, o, piece, s_size, o_size)`` between clusters."""
+    subjects = nodes.selectExpr("expr", "node AS s", "cluster AS first", "cluster_size AS s_size")
+    objects = nodes.selectExpr("expr", "node AS o", "cluster AS last", "cluster_size AS o_size", "piece")
     between = edges.join(subjects, ["s", "expr"]).join(objects, ["o", "expr"]).where("first <> last")
-    links = between.groupBy("expr", "first", "last", "step").agg(F.min("chunk"))
-    return ScratchTable(links.toDF("expr", "s", "o", "step", "chunk"))
+    return between.selectExpr("expr", "first AS s", "last AS o", "piece", "s_size", "o_size").distinct()
 
 
-def _choose_parents(links: DataFrame) -> DataFrame:
-    """``(expr, node, depth, above)``: the longest route into each entered cluster, and its predecessor on that route.
+def _number(forest: DataFrame, size: int) -> DataFrame:
+    """The stored clusters with their ``place`` and ``bound``, and whether their subtree has links ``beside`` it."""
+    own = forest.selectExpr("*", "cluster_size AS size", "n_links - 1 AS surplus")
+    sized = materialize(subtree_sums(own, size, "size", "surplus"))
+    families = sized.where("scattered").selectExpr("*", "nullif(above, node) AS parent")
+    large = running_total(families, ["parent", "piece", "expr"], _SIBLING_STRETCH, _SIBLING_ORDER, "size")
+    before = f"sum(size) OVER (PARTITION BY above, expr ORDER BY {_SIBLING_ORDER} ROWS UNBOUNDED PRECEDING) - size"
+    offsets = sized.where("NOT scattered").selectExpr("*", f"{before} AS before").unionByName(large.drop("parent"))
+    steps = offsets.selectExpr("* EXCEPT (before, scattered)", "before + cluster_size AS through")
+    placed = path_sums(steps, size, "through").selectExpr("*", "node AS cluster", "through - cluster_size + 1 AS place")
+    return materialize(placed.selectExpr(*OWNER, "depth", "n_links", "place + size AS bound", "surplus >= 0 AS beside"))
 
-    The routes within single chunks are lower bounds. From there, each pass picks the predecessors that look
-    deepest and then measures whole branches at once, until nothing grows (policy iteration).
-    """
-    schema = f"expr string, node {dict(links.dtypes)['s']}, depth bigint"
-    seen = links.groupBy("chunk").applyInPandas(local_depths, schema)
-    state = materialize(seen.groupBy(*_NODE).agg(F.expr("max(depth) AS depth")))
-    while True:
-        offers = links.join(state.withColumnRenamed("node", "s"), ["s", "expr"], "left")
-        deepest = F.expr("max(struct(nvl(depth, 0) + step AS depth, s AS above, step, chunk)) AS best")
-        compared = offers.groupBy(F.col("o").alias("node"), "expr").agg(deepest).join(state, _NODE)
-        chosen = ScratchTable(compared.selectExpr(*_NODE, "best.*", "best.depth > depth AS grown"), counting="grown")
-        if not chosen.count:
-            return chosen.rows.select(*_NODE, "depth", "above")
-        pointers = chosen.rows.selectExpr(*_NODE, "above", "chunk", "step AS depth")
-        state = path_sums(pointers, "depth").select(*_NODE, "depth")
-        chosen.discard()
-
-
-def _number(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The stored nodes with their numbers, their ``n_links``, and whether their subtree has links ``beside`` its own.
-
-    Siblings go by their hash, and are summed in stretches of it, so that no task holds all children of a hub.
-    """
-    parents = _choose_parents(links).withColumnRenamed("node", "cluster")
-    degrees = links.groupBy(F.col("s").alias("node"), "expr").agg(F.expr("count(*) AS n_links"))
-    known = nodes.join(parents, ["cluster", "expr"], "left").join(degrees, _NODE, "left")
-    forest = known.fillna(0, ["depth", "n_links"]).selectExpr(
-        "* EXCEPT (above)",
-        "if(node = cluster, nvl(above, node), cluster) AS above",
-        "weight AS size",
-        "n_links - bigint(node = cluster) AS surplus",
-    )
-    sized = materialize(subtree_sums(materialize(forest), "size", "surplus"))
-    stretch = "array(bigint(node = cluster), shiftright(xxhash64(node), 54))"
-    families = sized.selectExpr("*", "nullif(above, node) AS parent")
-    offsets = running_total(families, ["parent", "piece", "expr"], stretch, "xxhash64(node), node", "size")
-    summed = path_sums(offsets.selectExpr("* EXCEPT (parent)", "before + weight AS through"), "through")
-    numbered = summed.selectExpr("*", "through - weight + 1 AS position").selectExpr(
-        "*", "position + size AS bound", "position - if(node = cluster, 0, before + 1) AS place"
-    )
-    return materialize(numbered.selectExpr(*_MEMBER, "weight", "n_links", "surplus >= 0 AS beside"))
-
-
-def _waiting_links(nodes: DataFrame, links: ScratchTable, size: int) -> ScratchTable:
-    """The links of the clusters that may need a label, in chunks along the preorder, for :func:`label_links`.
+
+def _members(nodes: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The stored nodes with their numbers. A piece that is a single cycle has no row among the ``clusters``."""
+    others = nodes.where("node <> cluster")
+    others = running_total(others, ["cluster", "expr"], _SIBLING_STRETCH, _SIBLING_ORDER, "weight")
+    ranked = nodes.where("node = cluster").selectExpr("*", "-1L AS before").unionByName(others)
+    placed = ranked.join(clusters.select("cluster", "expr", "place", "depth", "bound"), ["cluster", "expr"], "left")
+    numbered = placed.fillna({"place": 1, "depth": 0}).selectExpr("*", "place + 1 + before AS position")
+    bound = F.expr("if(node = cluster, nvl(bound, place + cluster_size), position + weight)")
+    return materialize(numbered.withColumn("bound", bound).select(*_MEMBER, "weight"))
+
+
+def _waiting_links(clusters: DataFrame, links: DataFrame, size: int) -> ScratchTable:
+    """The links of the clusters that may need a label, for :func:`label_links`. It counts those not ``upstream``.
 
     A cluster's links share a chunk. One with more than a chunk holds is a hub from the start, so nothing waits for it.
     """
-    label_type = _LABEL_TYPE.format(dict(nodes.dtypes)["node"])
-    pointer = f"array(named_struct('start', 0L, 'stop', {2**63 - 1}L, 'hub', node))"
+    label_type = _LABEL_TYPE.format(dict(links.dtypes)["s"])
+    pointer = f"array(named_struct('start', 0L, 'stop', {2**63 - 1}L, 'hub', cluster))"
     offer = f"CAST(CASE WHEN NOT beside THEN array() WHEN n_links > {size} THEN {pointer} END AS {label_type})"
-    subjects = nodes.where("beside").selectExpr("expr", "node AS s", "piece", "place", "bound", "n_links")
-    objects = nodes.selectExpr("expr", "node AS o", "place AS start", "bound AS stop", f"{offer} AS offer")
-    ends = links.rows.select("expr", "s", "o").join(subjects, ["s", "expr"]).join(objects, ["o", "expr"])
-    dealt = materialize(cut_in_order(ends, links.count, size, ["expr", "piece", "place", "s", "o"]))
-    homes = dealt.where(f"n_links <= {size}").groupBy("s", "expr").agg(F.expr("min(chunk) AS home"))
-    gathered = dealt.join(splittable(homes), ["s", "expr"], "left").withColumn("chunk", F.expr("nvl(home, chunk)"))
-    return ScratchTable(gathered.drop("piece", "n_links", "home"))
+    subjects = clusters.where("beside").selectExpr("expr", "cluster AS s", "place", "bound")
+    objects = clusters.selectExpr("expr", "cluster AS o", "place AS start", "bound AS stop", f"{offer} AS offer")
+    home = F.expr(f"if(count(*) <= {size}, min_by(chunk, xxhash64(s, o)), NULL) AS home")
+    homes = materialize(links.where("s_shared").groupBy("s", "expr").agg(home))
+    gathered = links.join(homes, ["s", "expr"], "left")
+    gathered = gathered.selectExpr("expr", "s", "o", "upstream", "nvl(home, chunk) AS chunk")
+    return ScratchTable(gathered.join(subjects, ["s", "expr"]).join(objects, ["o", "expr"]), counting="NOT upstream")
 
 
-def _spread_labels(waiting: ScratchTable, max_copied: int) -> tuple[DataFrame, int]:
-    """``(expr, node, label)``, and the number of labels that point to a hub.
+def _told(links: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Hand the offers of some clusters to the links that still wait for them."""
+    offers = labelled.selectExpr("expr", "node AS o", "offer")
+    told = links.where("offer IS NULL").drop("offer").join(offers, ["o", "expr"], "left")
+    return links.where("offer IS NOT NULL").unionByName(told)
 
-    A pass labels all that each chunk can, and hands the new offers to the links that still wait for them.
+
+def _spread_labels(links: ScratchTable, size: int, max_copied: int) -> tuple[DataFrame, int]:
+    """``(expr, cluster, label)``, and the number of labels that point to a hub.
+
+    A pass labels all that each chunk can, and hands the new offers on; the last links make one chunk. No other
+    chunk waits for the links upstream, so they sit the passes out and are labelled once, at the end.
     """
-    node_type = dict(waiting.rows.dtypes)["s"]
+    node_type = dict(links.rows.dtypes)["s"]
     schema = f"expr string, node {{0}}, chunk bigint, label {_LABEL_TYPE}, offer {_LABEL_TYPE}".format(node_type)
-    labelled, n_pointing = Parts(keeping="size(label) > 0"), 0
-    while True:
-        attempt = waiting.rows.groupBy("chunk").applyInArrow(lambda links: label_links(links, max_copied), schema)
+    labelled, n_pointing = Parts(), []
+
+    def label(rows: DataFrame) -> DataFrame:
+        attempt = rows.groupBy("chunk").applyInArrow(lambda chunk: label_links(chunk, max_copied), schema)
         done = labelled.add(ScratchTable(attempt, counting=_POINTS_TO_HUB))
-        n_pointing += done.count
-        rest = waiting.rows.join(done.rows.withColumnRenamed("node", "s"), ["s", "chunk", "expr"], "left_anti")
-        offers = done.rows.selectExpr("expr", "node AS o", "offer")
-        told = rest.where("offer IS NULL").drop("offer").join(offers, ["o", "expr"], "left")
-        previous, waiting = waiting, ScratchTable(rest.where("offer IS NOT NULL").unionByName(told))
-        previous.discard()
-        if not waiting.count:
-            return labelled.rows().select(*_NODE, "label"), n_pointing
+        n_pointing.append(done.count)
+        return done.rows
+
+    waiting, upstream = links, links.rows.where("upstream")
+    while waiting.count > size:
+        done = label(rows := waiting.rows.where("NOT upstream"))
+        rest = rows.join(done.withColumnRenamed("node", "s"), ["s", "chunk", "expr"], "left_anti")
+        previous, waiting = waiting, ScratchTable(_told(rest, done))
+        if previous is not links:
+            previous.discard()
+    if waiting.count:
+        label(waiting.rows.where("NOT upstream").withColumn("chunk", F.expr("0L")))
+    label(_told(upstream, labelled.rows()) if links.count else upstream)
+    return labelled.rows().where("size(label) > 0").selectExpr("expr", "node AS cluster", "label"), sum(n_pointing)
 
 
 def _label_rows(labelled: DataFrame, is_hub: str) -> DataFrame:
@@ -165,22 +161,30 @@ def _label_rows(labelled: DataFrame, is_hub: str) -> DataFrame:
     return labelled.where(f"weight > 0 OR {is_hub}").selectExpr(*OWNER, "inline(label)")
 
 
-def _label_cut(chunks: Chunks, max_copied: int) -> tuple[DataFrame, DataFrame, int]:
-    nodes = _clustered_nodes(chunks)
-    links = _links(chunks.cut, nodes)
-    nodes = _number(nodes, links.rows)
-    labels, n_pointing = _spread_labels(_waiting_links(nodes, links, chunks.size), max_copied)
-    labelled, is_wide = nodes.join(labels, _NODE), F.col("n_links") > chunks.size
+def _cluster_labels(clusters: DataFrame, links: DataFrame, size: int, max_copied: int) -> tuple[DataFrame, int]:
+    labels, n_pointing = _spread_labels(_waiting_links(clusters, links, size), size, max_copied)
+    labelled = clusters.join(labels, ["cluster", "expr"]).selectExpr("*", "cluster_size AS weight")
+    is_wide = F.col("n_links") > size
     in_parts = _label_rows(labelled.where(is_wide), "true")
     spans = disjoint(in_parts.where("hub IS NULL"), OWNER)
     pointers = in_parts.where("hub IS NOT NULL").select(*OWNER, "hub").distinct()
     rows = _label_rows(labelled.where(~is_wide), f"size(label) > {max_copied}")
-    return nodes, materialize(rows.unionByName(spans.unionByName(pointers, allowMissingColumns=True))), n_pointing
+    return materialize(rows.unionByName(spans.unionByName(pointers, allowMissingColumns=True))), n_pointing
+
+
+def _label_cut(pieces: Pieces, max_copied: int) -> tuple[DataFrame, DataFrame, int]:
+    edges, size = pieces.large, pieces.size
+    nodes = _clustered_nodes(edges, size)
+    links = surveyed_links(_links(edges, nodes), size)
+    clusters = _number(deepest_forest(links, size), size)
+    steps = partial(_members, nodes, clusters), partial(_cluster_labels, clusters, links.rows, size, max_copied)
+    members, labels = run_together(edges.sparkSession, *steps)
+    return members, *labels
 
 
-def _label_whole(chunks: Chunks, max_copied: int) -> tuple[DataFrame, DataFrame, int]:
-    schema = f"{TABLE_SCHEMAS['members']}, weight bigint, label {_LABEL_TYPE}".format(dict(chunks.whole.dtypes)["s"])
-    keyed = chunks.whole.selectExpr("* EXCEPT (root)", "xxhash64(s) AS s_key", "xxhash64(o) AS o_key").groupBy("chunk")
+def _label_whole(pieces: Pieces, max_copied: int) -> tuple[DataFrame, DataFrame, int]:
+    schema = f"{TABLE_SCHEMAS['members']}, weight bigint, label {_LABEL_TYPE}".format(dict(pieces.whole.dtypes)["s"])
+    keyed = pieces.whole.selectExpr("* EXCEPT (root)", "xxhash64(s) AS s_key", "xxhash64(o) AS o_key").groupBy("chunk")
     table = ScratchTable(keyed.applyInArrow(lambda edges: label_pieces(edges, max_copied), schema), _POINTS_TO_HUB)
     return table.rows, _label_rows(table.rows, f"size(label) > {max_copied}"), table.count
 
@@ -199,9 +203,9 @@ def interval_labels(
 ) -> dict[str, DataFrame]:
     """The tables of a ``ReachIndex``, by name, for distinct edges ``(expr, s, o, from_relay)``."""
     stored = ScratchTable(edges)
-    chunks = deal(stored.rows, stored.count, chunk_edges)
-    kinds = [_label_whole, _label_cut] if chunks.n_cut else [_label_whole]
-    parts = run_together(edges.sparkSession, *(partial(label, chunks, max_copied) for label in kinds))
+    pieces = Pieces(stored.rows, stored.count, chunk_edges)
+    kinds = [_label_whole, _label_cut] if pieces.n_cut else [_label_whole]
+    parts = run_together(edges.sparkSession, *(partial(label, pieces, max_copied) for label in kinds))
     members = union_all(nodes.where("weight > 0").select(*_MEMBER) for nodes, _, _ in parts)
     rows = union_all(rows for _, rows, _ in parts)
     tables = {"members": members, "reach": rows.where("hub IS NULL").drop("hub")}
