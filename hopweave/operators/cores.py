@@ -42,8 +42,11 @@ def _moves(edges: DataFrame) -> DataFrame:
 
 
 def _hop(state: DataFrame, moves: DataFrame) -> DataFrame:
-    """A node knows the ways by which it was ``seen``, and passes on those that are new, or ``open``."""
-    moved = state.join(moves, ["node", "expr"]).where("(open & way) = way")
+    """A node knows the ways by which it was ``seen``, and passes on those that are new, or ``open``.
+
+    The state has at most a row per node. It is looked up by hash, so that the moves are not sorted for every hop.
+    """
+    moved = state.hint("shuffle_hash").join(moves, ["node", "expr"]).where("(open & way) = way")
     heard = moved.groupBy("expr", "pivot", "next").agg(
         F.expr(f"bit_or(if(way = {_STAY}, seen, 0)) AS known"), F.expr("bit_or(way) AS arrived")
     )
