@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from hopweave.functions.pieces import bounded_chunks, local_roots, traversal_turns
+from hopweave.functions.pieces import bounded_chunks, local_roots, salted_order, traversal_turns
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -66,9 +66,10 @@ def merge_bucket(parcels: pa.Table, salt: int, in_turn: bool, n_buckets: int) ->
     return pack(buckets_of(columns["node"], n_buckets), **columns)
 
 
-def choose_components(parcels: pa.Table) -> pa.Table:
+def choose_components(parcels: pa.Table, salt: int) -> pa.Table:
     """One of the rows that each node was sent, and ``open`` rows that connect its other components with that one."""
-    found = _unpack(parcels).sort_values("component", kind="stable")
+    found = _unpack(parcels)
+    found = found.iloc[salted_order(found["component"].to_numpy(), salt)]
     chosen = found.groupby("node", sort=False)["component"].transform("first")
     others = found.assign(node=found["component"], component=chosen)[found["component"] != chosen]
     settled, unsettled = found.drop_duplicates("node"), others.drop_duplicates(["node", "component"])

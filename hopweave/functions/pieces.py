@@ -43,22 +43,30 @@ def weak_labels(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray
     return root
 
 
+def salted_order(nodes: np.ndarray, salt: int) -> np.ndarray:
+    """The order of ``nodes`` by a salted hash."""
+    return np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(salt)))
+
+
 def local_roots(pairs: pd.DataFrame, salt: int) -> pd.DataFrame:
     """Give each node of ``pairs`` the connected node with the smallest salted hash, as ``(node, root)``.
 
     The hash is the same in every task, so chunks that overlap tend to choose the same root.
     """
     codes, nodes = pd.factorize(np.concatenate([pairs["s"], pairs["o"]]))
-    by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(salt)))
+    by_hash = salted_order(nodes, salt)
     root = weak_labels(*np.split(np.argsort(by_hash)[codes], 2), len(nodes))
     return pd.DataFrame({"node": nodes[by_hash], "root": nodes[by_hash[root]]})
 
 
 def traversal_turns(pairs: pd.DataFrame, nodes: pd.Series) -> np.ndarray:
-    """When a depth-first walk along ``pairs``, in either direction, comes to each of their distinct ``nodes``."""
+    """When a depth-first walk along ``pairs``, in either direction, comes to each of their distinct ``nodes``.
+
+    It sets out from the nodes with the fewest pairs, so that it takes a chain from one end instead of in two halves.
+    """
     ends = pd.Index(nodes).get_indexer(np.concatenate([pairs["s"], pairs["o"]]))
     neighbours, bounds = np.roll(ends, len(pairs))[np.argsort(ends)].tolist(), [0, *np.bincount(ends).cumsum().tolist()]
-    turns, waiting, turn = [0] * len(nodes), list(range(len(nodes))), 0
+    turns, waiting, turn = [0] * len(nodes), np.argsort(-np.bincount(ends), kind="stable").tolist(), 0
     while waiting:
         if not turns[node := waiting.pop()]:
             turns[node] = turn = turn + 1

@@ -98,7 +98,7 @@ def _contract_in_parcels(pairs: DataFrame, n_pairs: int, size: int, salt: int, i
     merged = by_bucket(sent).applyInArrow(
         lambda parcels: merge_bucket(parcels, salt, in_turn, n_buckets), f"bucket bigint, {packed}"
     )
-    return by_bucket(merged).applyInArrow(choose_components, f"{plain}, open boolean")
+    return by_bucket(merged).applyInArrow(lambda parcels: choose_components(parcels, salt), f"{plain}, open boolean")
 
 
 def _levels_in_parcels(pairs: DataFrame, n_pairs: int, size: int, in_turn: bool) -> list[DataFrame]:
