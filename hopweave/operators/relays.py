@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hopweave.concurrency import run_together
 from hopweave.frames import first_rows, splittable, union_all
 from hopweave.functions.digests import edge_digest, set_digest
+from hopweave.operators.boundary import keep_chainable
 from hopweave.operators.hubs import Fanout
 from hopweave.sources.scratch import ScratchTable, materialize
 
@@ -77,6 +78,12 @@ class Relations(NamedTuple):
         terms = terms if self.corrections is None else terms.union(self.corrections.select("expr", "n_out"))
         return terms.groupBy("expr").agg(F.expr("sum(n_out) AS n_edges"))
 
+    def chainable_sizes(self) -> DataFrame:
+        """The :meth:`edge_counts` of the chainable ones among stored relations. Only relays call for a row per node."""
+        if self.corrections is not None:
+            return self.profile().where("chainable").select("expr", "n_edges")
+        return Relations(keep_chainable(self.edges)).edge_counts()
+
     def profile(self) -> DataFrame:
         """``(expr, n_edges, chainable, fingerprint)``, as if all neighbours were listed."""
         measures = F.expr("sum(n_out) AS n_edges"), F.expr("bool_or(n_in > 0 AND n_out > 0) AS chainable")

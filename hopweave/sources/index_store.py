@@ -329,8 +329,8 @@ class IndexStore:
         allowed = sequences.allowed_triples(triples, preds)
         named = materialize(self.pending(sequences.repeatable_sequences(allowed)))
         relations = sequence_layers(allowed, named).stored()
-        profiles = _profiles(relations, named)
-        return _Pending(relations, {steps: row.n_edges for steps, row in profiles.items() if row.chainable})
+        sizes = relations.chainable_sizes().join(named, "expr").collect()
+        return _Pending(relations, {tuple(row.steps): row.n_edges for row in sizes})
 
     def _build(self, triples: DataFrame, expressions: Sequence[Expression], **options) -> list[Row]:
         def build(listed: list[Steps]) -> list[Row]:
