@@ -1,28 +1,35 @@
 """The step of ``operators.boundary`` that a task takes on bounded chunks of edges."""
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
 from hopweave.functions.parcels import buckets_of, pack
-from hopweave.functions.pieces import bounded_chunks, numbered_ends
+from hopweave.functions.pieces import bounded_chunks
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def send_ends(batches: Iterable[pa.RecordBatch], size: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Parcels ``(expr, bucket, leaves, nodes)`` with the distinct subjects, and objects, of each chunk of edges."""
+def send_ends(batches: Iterable[pa.RecordBatch], size: int, n_buckets: Mapping[str, int]) -> Iterator[pa.RecordBatch]:
+    """Parcels ``(expr, bucket, leaves, nodes)`` with the distinct subjects, and objects, of each chunk of edges.
+
+    A relation has one bucket, or as many as ``n_buckets`` says. If a chunk shows a node on both sides, that node
+    settles the question, and the task sends nothing else of the relation.
+    """
+    settled = set()
     for edges in bounded_chunks((batch.to_pandas() for batch in batches), size):
-        tails, heads, nodes = numbered_ends(edges)
-        (relations, exprs), names = pd.factorize(nodes["expr"].to_numpy()), nodes["node"].to_numpy()
-        keys = relations * n_buckets + buckets_of(names, n_buckets)
-        for leaves, ends in ((True, tails), (False, heads)):
-            present = np.flatnonzero(np.bincount(ends))
-            parcels = pack(keys[present], nodes=names[present])
-            relation, bucket = np.divmod(parcels["bucket"].to_numpy(), n_buckets)
-            columns = [pa.array(exprs[relation]), bucket, np.full(len(bucket), leaves), parcels["nodes"]]
-            yield from pa.table(columns, ["expr", "bucket", "leaves", "nodes"]).to_batches()
+        ends = edges["s"].to_numpy(), edges["o"].to_numpy()
+        for expr, rows in edges.groupby("expr").indices.items():
+            if expr in settled:
+                continue
+            subjects, objects = (pd.unique(end[rows]) for end in ends)
+            if len(links := subjects[pd.Index(subjects).isin(objects)]):
+                subjects = objects = links[:1]
+                settled.add(expr)
+            for leaves, nodes in ((True, subjects), (False, objects)):
+                parcels = pack(buckets_of(nodes, n_buckets.get(expr, 1)), nodes=nodes)
+                name, side = (pa.repeat(value, len(parcels)) for value in (expr, leaves))
+                yield from parcels.add_column(0, "expr", name).add_column(2, "leaves", side).to_batches()

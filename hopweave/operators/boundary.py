@@ -41,11 +41,13 @@ def link_nodes(edges: DataFrame) -> DataFrame:
 def keep_chainable(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """The null-free ``edges`` of the relations that have a link.
 
-    Beyond one chunk of edges, subjects and objects are compared as arrays, in buckets of about that size.
+    Beyond one chunk of edges, subjects and objects are compared as arrays, in buckets of about that size. Each
+    relation has only as many as its own edges need, so that the arrays stay long however many others there are.
     """
-    n_buckets = edges.count() // chunk_edges + 1
-    if n_buckets == 1:
+    counts = dict(edges.rollup("expr").count().where(f"count >= {chunk_edges}").collect())
+    if not counts:
         return only_relations(edges, link_nodes(edges))
+    n_buckets = {expr: n_edges // chunk_edges + 1 for expr, n_edges in counts.items() if expr is not None}
     schema = f"expr string, bucket bigint, leaves boolean, nodes array<{dict(edges.dtypes)['s']}>"
     parcels = edges.select("expr", "s", "o").mapInArrow(lambda rows: send_ends(rows, chunk_edges, n_buckets), schema)
     subjects, objects = (f"flatten(collect_list(if({side}, nodes, NULL)))" for side in ("leaves", "NOT leaves"))

@@ -1,5 +1,7 @@
+import pyarrow as pa
 import pytest
 
+from hopweave.functions.chunk_ends import send_ends
 from hopweave.operators import boundary
 from tests.graphs import RELATIONS, assert_rows, edge_frame
 
@@ -13,3 +15,12 @@ def test_relations_beyond_one_chunk_are_told_apart_without_a_row_per_node(spark,
     monkeypatch.setattr(boundary, "node_degrees", None)
     kept = boundary.keep_chainable(edge_frame(spark, relations, node_type), chunk_edges=200)
     assert_rows(kept, [(expr, s, o) for expr in chainable for s, o in relations[expr]])
+
+
+def test_a_small_relation_has_one_bucket_and_a_chaining_one_sends_one_node():
+    shapes = {"large": -1, "small": -1, "chain": 1}
+    edges = [{"expr": expr, "s": s, "o": sign * (s + 1)} for s in range(1000) for expr, sign in shapes.items()]
+    parcels = pa.Table.from_batches(send_ends([pa.RecordBatch.from_pylist(edges)], 1000, {"large": 8})).to_pandas()
+    sent = parcels.explode("nodes").groupby("expr")
+    assert sent["bucket"].nunique().to_dict() == {"large": 8, "small": 1, "chain": 1}
+    assert sent.size().to_dict() == {"large": 2000, "small": 2000, "chain": 2}
