@@ -26,7 +26,8 @@ _TOO_MANY = 2**63
 def condense_pieces(edges: pd.DataFrame) -> pd.DataFrame:
     """The links ``(expr, s, o, s_size, o_size, n_edges, chunk)`` between the clusters of distinct edges.
 
-    A further row without edges leads from each node on a cycle to its cluster.
+    A further row without edges leads from each node on a cycle to its cluster. One row of each relation carries
+    its totals in this chunk: ``n_out`` edges, ``n_nodes``, ``n_sources`` and ``n_sinks``. They are 0 in all others.
     """
     tails, heads, nodes = numbered_ends(edges)
     n = len(nodes)
@@ -37,6 +38,10 @@ def condense_pieces(edges: pd.DataFrame) -> pd.DataFrame:
     s, o = np.append(links // n, members), np.append(links % n, cluster[members])
     rows = nodes.iloc[s].rename(columns={"node": "s"}).assign(o=nodes["node"].to_numpy()[o])
     counts = {"s_size": sizes[s], "o_size": sizes[o], "n_edges": np.pad(n_edges, (0, len(members)))}
+    relation, is_end = pd.factorize(nodes["expr"])[0], [np.bincount(ends, minlength=n) == 0 for ends in (heads, tails)]
+    carrier = np.unique(relation[s], return_index=True)[1][relation]
+    totals = {"n_out": tails, "n_nodes": np.arange(n), "n_sources": is_end[0], "n_sinks": is_end[1]}
+    counts |= {name: np.bincount(carrier[counted], minlength=len(s)) for name, counted in totals.items()}
     return rows.assign(**counts, chunk=edges["chunk"].iloc[0])
 
 

@@ -22,6 +22,7 @@ NODE_MEASURES = (
     "bool_or(cyclic) AS cyclic",
     "max(cluster_size) AS max_cluster",
 )
+_TOTALS = ["n_out", "n_nodes", "n_sources", "n_sinks"]
 
 
 def _clustered(edges: DataFrame, cycles: DataFrame) -> DataFrame:
@@ -37,6 +38,7 @@ def _clustered(edges: DataFrame, cycles: DataFrame) -> DataFrame:
 
 def _condense_whole(pieces: Pieces) -> DataFrame:
     schema = "expr string, s {0}, o {0}, s_size bigint, o_size bigint, n_edges bigint, chunk bigint"
+    schema += "".join(f", {name} bigint" for name in _TOTALS)
     by_chunk = pieces.whole.drop("root").groupBy("chunk")
     return materialize(by_chunk.applyInPandas(condense_pieces, schema.format(dict(pieces.whole.dtypes)["s"])))
 
@@ -61,7 +63,8 @@ class CondensedGraph:
         self.edges, self._pieces = edges.rows, Pieces(edges.rows, edges.count, chunk_edges)
         kinds = [_condense_whole, _large_cycles] if self._pieces.n_cut else [_condense_whole]
         whole, *self._in_large = run_together(self.edges.sparkSession, *(partial(kind, self._pieces) for kind in kinds))
-        self.whole_links = whole.where("n_edges > 0")
+        self.whole_links = whole.where("n_edges > 0").drop(*_TOTALS)
+        self._whole_totals = whole.where("n_nodes > 0").select("expr", *_TOTALS)
         members = whole.where("n_edges = 0").selectExpr("expr", "s AS node", "o AS cluster", "o_size AS cluster_size")
         found = ScratchTable(union_all([members, *self._in_large]))
         # With a limit of 0 the optimizer removes every join with the table.
@@ -83,6 +86,17 @@ class CondensedGraph:
             )
         )
 
+    def measures(self) -> DataFrame:
+        """A row per relation with the ``NODE_MEASURES`` and ``n_cycles``. Only large pieces take a row per node."""
+        terms = self._whole_totals
+        if self._in_large:
+            ends = "1L", "bigint(n_in = 0)", "bigint(n_out = 0)"
+            terms = terms.union(node_degrees(self._pieces.large).selectExpr("expr", "n_out", *ends))
+        totals = terms.groupBy("expr").sum(*_TOTALS).toDF("expr", "n_edges", *_TOTALS[1:])
+        shape = "true AS cyclic", "max(cluster_size) AS max_cluster", "count_if(node = cluster) AS n_cycles"
+        cycles = self.cycles.groupBy("expr").agg(*map(F.expr, shape))
+        return totals.join(cycles, "expr", "left").fillna({"cyclic": False, "max_cluster": 1, "n_cycles": 0})
+
     def clustered_edges(self) -> DataFrame:
         """Each edge with the cluster of both ends: ``s_cluster``, ``s_cyclic``, ``s_size`` and the same for ``o``."""
         return _clustered(self.edges, self.cycles)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hopweave.concurrency import run_together
 from hopweave.frames import first_rows
 from hopweave.functions.node_lists import format_node_list
-from hopweave.operators.condensation import NODE_MEASURES, CondensedGraph
+from hopweave.operators.condensation import CondensedGraph
 from hopweave.operators.cycles import cycle_sizes, member_lists
 from hopweave.operators.maximal_paths import list_paths, longest_paths
 from hopweave.operators.propagation import longest_distances
@@ -14,21 +14,16 @@ from hopweave.operators.segments import SegmentGraph
 from hopweave.sources.scratch import materialize
 
 
-def _node_measures(graph: CondensedGraph) -> DataFrame:
-    measures = [*NODE_MEASURES, "count_if(cyclic AND node = cluster) AS n_cycles"]
-    return graph.nodes().groupBy("expr").agg(*(F.expr(measure) for measure in measures))
-
-
 def _yardsticks(graph: CondensedGraph, triples: DataFrame) -> DataFrame:
     """A row per relation with its measures and ``n_triples``, the size of the whole graph."""
     n_triples = triples.distinct().groupBy().count().scalar()
-    return materialize(_node_measures(graph).drop("n_nodes").withColumn("n_triples", n_triples))
+    return materialize(graph.measures().drop("n_nodes").withColumn("n_triples", n_triples))
 
 
 def shape_summary(graph: SegmentGraph) -> DataFrame:
     """A row per relation with the ``NODE_MEASURES`` and ``max_hops``, found without computing a closure."""
     depths = longest_distances(graph).groupBy("expr").agg(F.expr("max(distance) - 1 AS max_hops"))
-    return _node_measures(graph.condensed).join(depths, "expr", "left").fillna({"max_hops": 0})
+    return graph.condensed.measures().join(depths, "expr", "left").fillna({"max_hops": 0})
 
 
 def path_statistics(graph: SegmentGraph, triples: DataFrame) -> DataFrame:
