@@ -1,6 +1,6 @@
 """Small DataFrame helpers used throughout the library."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Parts of a group that are cut down separately before its first rows are chosen.
 TOP_SALTS = 64
+# Most words of 64 bits in a sieve. Beyond some millions of keys it fills up, and leaves more work to the join.
+SIEVE_WORDS = 2**19
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,6 +44,20 @@ def spread_by(rows: DataFrame, *keys: str, n_keys: int | None = None) -> DataFra
     return rows.repartition(min(n_tasks, n_keys or n_tasks), *keys)
 
 
+def among(rows: DataFrame, asked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``asked``, which is read twice and may be too large to broadcast.
+
+    A bitmap of bounded size sieves the rows where they lie (Bloom, 1970), so that few others reach the join's shuffle.
+    """
+    wanted = asked.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"pmod(shiftright({hashed}, 12), {SIEVE_WORDS})"
+    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)))"
+    sieve = wanted.groupBy(F.expr(f"{word} AS sieve_word")).agg(F.expr(f"bit_or({bits}) AS sieve_bits"))
+    likely = rows.join(F.broadcast(sieve), F.expr(f"sieve_word = {word} AND ({bits} & ~sieve_bits) = 0"), "left_semi")
+    return likely.join(splittable(wanted.distinct()), list(keys), "left_semi")
+
+
 def first_rows(rows: DataFrame, k: int, group: str, order: str, rank: str = "place") -> DataFrame:
     """The first ``k`` rows of each group, numbered in the column ``rank``. A hot group is never gathered.
 

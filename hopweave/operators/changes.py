@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.frames import splittable, union_all
+from hopweave.frames import among, splittable, union_all
 from hopweave.operators.components import cycle_members, weak_components
 from hopweave.operators.condensation import distinct_edges
 from hopweave.operators.hubs import Fanout
 from hopweave.operators.paths import as_relation, inverse
 from hopweave.operators.reach_index import ReachIndex, build_index
-from hopweave.operators.relays import Relations
 from hopweave.sources.scratch import materialize
 
 TRIPLE = ["sub", "pred", "obj"]
@@ -113,9 +112,11 @@ def affected_nodes(index: ReachIndex, edges: DataFrame, edited: DataFrame | None
         suspects = materialize(edited.select("expr", "s").distinct())
         members = members.join(suspects.toDF("expr", "node"), node, "left_semi")
         edges = edges.join(suspects, ["s", "expr"], "left_semi")
-    versions = union_all(side.where("n_out > 0").select(*compared) for side in (members, Relations(edges).nodes()))
+    digests = F.expr("count(*) AS n_out"), F.expr("bit_xor(xxhash64(o)) AS ends_digest")
+    subjects = edges.groupBy(F.expr("s AS node"), "expr").agg(*digests)
+    versions = members.where("n_out > 0").select(*compared).unionByName(subjects)
     changed = materialize(versions.groupBy(*compared).count().where("count = 1").select(*node).distinct())
-    entered = edges.withColumnRenamed("s", "node").join(changed, node, "left_semi").selectExpr("o AS node", "expr")
-    pieces = index.members.join(changed.union(entered).distinct(), node).select("piece", "expr").distinct()
-    old = index.members.join(materialize(pieces), ["piece", "expr"]).select(*node, "piece")
+    entered = among(edges.withColumnRenamed("s", "node"), changed, node).selectExpr("o AS node", "expr")
+    pieces = among(index.members, materialize(changed.union(entered)), node).select("piece", "expr").distinct()
+    old = among(index.members, materialize(pieces), ["piece", "expr"]).select(*node, "piece")
     return old.unionByName(changed, allowMissingColumns=True).groupBy(*node).agg(F.expr("max(piece) AS piece"))
