@@ -49,26 +49,45 @@ OWNER, _MEMBER = ([field.split()[0] for field in ddl.split(",")] for ddl in (_OW
 _LABEL_TYPE = "array<struct<start: bigint, stop: bigint, hub: {0}>>"
 _POINTS_TO_HUB = "exists(label, item -> item.hub IS NOT NULL)"
 _NODE = ["node", "expr"]
+_ROOT = ["root", "expr"]
+_SMALLEST = "min(if(weight > 0, node, NULL))"
 # Siblings go by their hash, and are summed in stretches of it, so that no task holds all children of a hub.
 _SIBLING_ORDER = "xxhash64(node), node"
 _SIBLING_STRETCH = "shiftright(xxhash64(node), 54)"
 
 
-def _clustered_nodes(edges: DataFrame, size: int) -> DataFrame:
+def _counted_nodes(edges: DataFrame) -> DataFrame:
     """The stored nodes of the cut pieces. A relay has the ``weight`` 0, and names neither a piece nor a cycle."""
     sides = "stack(2, s, 1L, 0L, xxhash64(o), from_relay, o, 0L, 1L, 0L, false) AS (node, n_out, n_in, digest, relay)"
     totals = ["sum(n_out) AS n_out", "sum(n_in) AS n_in", "bit_xor(digest) AS ends_digest"]
     placed = ["bigint(NOT bool_or(relay)) AS weight", "min(root) AS root"]
-    nodes = edges.selectExpr("*", sides).groupBy(*_NODE).agg(*map(F.expr, totals + placed))
-    nodes = nodes.join(cycle_members(edges, size).drop("cluster_size"), _NODE, "left")
-    nodes = materialize(nodes.selectExpr("*", "cluster IS NOT NULL AS cyclic", "nvl(cluster, node) AS cycle"))
+    return materialize(edges.selectExpr("*", sides).groupBy(*_NODE).agg(*map(F.expr, totals + placed)))
 
-    smallest = F.expr("min(if(weight > 0, node, NULL))")
-    pieces = nodes.groupBy("root", "expr").agg(smallest.alias("piece"))
-    cycles = nodes.where("cyclic").groupBy("cycle", "expr").agg(smallest.alias("name"), F.sum("weight").alias("size"))
-    named = nodes.join(splittable(pieces), ["root", "expr"]).join(splittable(cycles), ["cycle", "expr"], "left")
-    clusters = {"cluster": F.expr("nvl(name, node)"), "cluster_size": F.expr("nvl(size, weight)")}
-    return materialize(named.withColumns(clusters).drop("root", "cycle", "name", "size"))
+
+def _named_pieces(nodes: DataFrame) -> DataFrame:
+    """Stored ``(root, expr, piece, piece_size, is_cycle)``.
+
+    If as many edges enter each node of a connected piece as leave it, one closed walk takes them all (Euler). That
+    holds for every symmetric relation. A root is sure to stand for one piece only among the numbers of one relation.
+    """
+    measures = f"{_SMALLEST} AS piece", "sum(weight) AS piece_size", "bool_and(n_in = n_out) AS balanced"
+    pieces = nodes.groupBy(*_ROOT).agg(*map(F.expr, measures))
+    is_one = "count(*) OVER (PARTITION BY root) = 1" if dict(nodes.dtypes)["node"] == "bigint" else "false"
+    return materialize(pieces.selectExpr("* EXCEPT (balanced)", f"balanced AND {is_one} AS is_cycle"))
+
+
+def _clustered_nodes(nodes: DataFrame, pieces: DataFrame, on_cycles: DataFrame) -> DataFrame:
+    """Store the nodes with their piece and cluster. ``on_cycles`` leaves out the pieces that are known to be one."""
+    found = materialize(on_cycles.join(nodes, _NODE).select(*_NODE, "cluster", "weight"))
+    cycles = found.groupBy("cluster", "expr").agg(F.expr(f"{_SMALLEST} AS name"), F.expr("sum(weight) AS size"))
+    named = found.join(splittable(cycles), ["cluster", "expr"]).select(*_NODE, "name", "size")
+    clusters = (
+        "is_cycle OR size IS NOT NULL AS cyclic",
+        "if(is_cycle, piece, nvl(name, node)) AS cluster",
+        "if(is_cycle, piece_size, nvl(size, weight)) AS cluster_size",
+    )
+    placed = nodes.join(pieces, _ROOT).join(named, _NODE, "left")
+    return materialize(placed.selectExpr(*nodes.drop("root").columns, "piece", *clusters))
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -173,8 +192,10 @@ def _cluster_labels(clusters: DataFrame, links: DataFrame, size: int, max_copied
 
 
 def _label_cut(pieces: Pieces, max_copied: int) -> tuple[DataFrame, DataFrame, int]:
-    edges, size = pieces.large, pieces.size
-    nodes = _clustered_nodes(edges, size)
+    counted, size = _counted_nodes(pieces.large), pieces.size
+    named = _named_pieces(counted)
+    edges = pieces.large.join(named.where("NOT is_cycle"), _ROOT, "left_semi")
+    nodes = _clustered_nodes(counted, named, cycle_members(edges, size))
     links = surveyed_links(_links(edges, nodes), size)
     clusters = _number(deepest_forest(links, size), size)
     steps = partial(_members, nodes, clusters), partial(_cluster_labels, clusters, links.rows, size, max_copied)
