@@ -7,11 +7,12 @@ pairs they join. Sketches of small sets are practically exact.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.frames import splittable, value_frame
+from hopweave.frames import splittable, spread_by, union_all, value_frame
+from hopweave.functions.chunk_segments import count_beyond
 from hopweave.operators.condensation import condense
 from hopweave.operators.profile import relation_profile
 from hopweave.operators.propagation import merge_backwards
-from hopweave.operators.segments import SegmentGraph
+from hopweave.operators.segments import SegmentGraph, Segments
 from hopweave.operators.sequences import allowed_triples, candidate_sequences
 from hopweave.sources.scratch import ScratchTable, materialize
 
@@ -19,6 +20,10 @@ from hopweave.sources.scratch import ScratchTable, materialize
 FINE_BITS = 12
 COARSE_BITS = 10
 HOPS_PER_JOB = 4
+# A task lists what lies beyond the segments of a piece if none has more nodes there. Other pieces take sketches.
+MAX_LISTED_NODES = 200
+
+_SEGMENT = ["segment", "expr"]
 
 
 def _sketch(value: str, bits: int) -> str:
@@ -37,6 +42,30 @@ def estimate_profile(triples: DataFrame) -> DataFrame:
     )
 
 
+def _sketched_beyond(graph: Segments, cycles: DataFrame) -> DataFrame:
+    """:func:`_sizes_beyond` for pieces of any size, from sketches that flow backwards along the links."""
+    heads = graph.segments.where("NOT is_first").selectExpr(*_SEGMENT, "segment AS cluster")
+    clusters = heads.union(graph.chained.select(*heads.columns))
+    others = clusters.join(cycles.where("node <> cluster"), ["cluster", "expr"]).select(*_SEGMENT, "node")
+    contents = others.union(clusters).groupBy(*_SEGMENT).agg(F.expr(f"{_sketch('node', FINE_BITS)} AS value"))
+    beyond = merge_backwards(graph, splittable(contents), "hll_union_agg")
+    sizes = graph.links.selectExpr("expr", "s AS segment", "s_size AS size").distinct()
+    return beyond.selectExpr(*_SEGMENT, "hll_sketch_estimate(value) AS n_beyond").join(sizes, _SEGMENT)
+
+
+def _sizes_beyond(graph: SegmentGraph) -> DataFrame:
+    """``(expr, segment, size, n_beyond)``: the nodes within each segment that a link leaves, and those beyond it."""
+    links, limit = graph.whole_links.drop("s_length", "o_length"), MAX_LISTED_NODES
+    schema = "expr string, piece {0}, s {0}, s_size bigint, n_beyond bigint".format(dict(links.dtypes)["s"])
+    by_chunk = spread_by(links, "chunk").groupBy("chunk")
+    counted = ScratchTable(by_chunk.applyInPandas(lambda chunk: count_beyond(chunk, limit), schema), "n_beyond = 0")
+    sizes = counted.rows.where("n_beyond > 0").selectExpr("expr", "s AS segment", "s_size AS size", "n_beyond")
+    rest = graph.large
+    if counted.count:
+        rest = graph.large_and(materialize(counted.rows.where("n_beyond = 0").select("piece", "expr")))
+    return sizes if rest is None else sizes.unionByName(_sketched_beyond(rest, graph.condensed.cycles))
+
+
 def estimate_reach(edges: DataFrame) -> DataFrame:
     """``(expr, node, est_reachable)`` for each subject of ``edges``.
 
@@ -44,20 +73,24 @@ def estimate_reach(edges: DataFrame) -> DataFrame:
     estimated, from sketches that flow backwards along the links.
     """
     graph = SegmentGraph(condense(edges))
-    members = materialize(graph.members())
-    entered = members.where("n_in > 0").groupBy("segment", "expr")
-    contents = splittable(entered.agg(F.expr(f"{_sketch('node', FINE_BITS)} AS value")))
-    beyond = merge_backwards(graph, contents, "hll_union_agg")
-    sizes = beyond.selectExpr("expr", "segment", "hll_sketch_estimate(value) AS n_beyond")
+    subjects = graph.members().where("n_out > 0").join(_sizes_beyond(graph), _SEGMENT, "left")
     reachable = "segment_size - rank - if(cyclic, 0, 1) + coalesce(n_beyond, 0) AS est_reachable"
-    return members.where("n_out > 0").join(sizes, ["segment", "expr"], "left").selectExpr("expr", "node", reachable)
+    return subjects.selectExpr("expr", "node", reachable)
 
 
 def estimate_closure_sizes(edges: DataFrame) -> DataFrame:
-    """``(expr, n_edges, est_pairs)``: the size of ``p+``. It is exact for relations that cannot chain."""
+    """``(expr, n_edges, est_pairs)``: the size of ``p+``. It is exact for relations that cannot chain.
+
+    This is the sum of :func:`estimate_reach`, taken over the pairs within a cycle, along a segment and beyond it.
+    """
     profile = materialize(relation_profile(edges.distinct()))
-    reach = estimate_reach(edges.join(profile.where("chainable"), "expr", "left_semi"))
-    totals = reach.groupBy("expr").agg(F.expr("sum(est_reachable) AS n"))
+    graph = SegmentGraph(condense(edges.join(profile.where("chainable"), "expr", "left_semi")))
+    terms = [
+        graph.condensed.cycles.selectExpr("expr", "cluster_size AS n"),
+        graph.chained.selectExpr("expr", "cluster_size * rank AS n"),
+        _sizes_beyond(graph).selectExpr("expr", "size * n_beyond AS n"),
+    ]
+    totals = union_all(terms).groupBy("expr").agg(F.expr("sum(n) AS n"))
     return profile.join(totals, "expr", "left").selectExpr("expr", "n_edges", "greatest(n, n_edges) AS est_pairs")
 
 
