@@ -150,6 +150,14 @@ class ReachIndex:
             counted = self.members.join(splittable(totals), _CLUSTER, "left")
         return counted.selectExpr(*described, "coalesce(cover, 0) AS n_reachable")
 
+    def pair_totals(self) -> DataFrame:
+        """``(expr, n_other, n_self)``: the pairs of two nodes, and of a node with itself, added up from spans."""
+        terms = self._own_spans().selectExpr("expr", "cluster_size * (stop - start) AS n", "0L AS n_self")
+        terms = terms.union(self.members.where("cyclic").selectExpr("expr", "0L", "1L"))
+        if self.hubs is not None:
+            terms = terms.union(self._reached_through_hubs().selectExpr("expr", "cluster_size * n", "0L"))
+        return terms.groupBy("expr").agg(F.expr("sum(n - n_self) AS n_other"), F.expr("sum(n_self) AS n_self"))
+
     def summary(self) -> DataFrame:
         """A row per relation: the ``NODE_MEASURES``, ``max_hops``, ``n_pairs`` and a ``fingerprint`` of its edges.
 

@@ -28,7 +28,6 @@ from hopweave.operators.profile import edge_counts
 from hopweave.operators.reach_index import ReachIndex, build_index
 from hopweave.operators.relays import sequence_layers
 from hopweave.operators.search import connected, number_seeds, reachable
-from hopweave.operators.stars import closure_sizes
 from hopweave.sources.scratch import ScratchTable, keep_only, materialize
 
 # Gives the distinct edges among some pairs ``(expr, s, o)``.
@@ -201,18 +200,41 @@ def subjects_of(requests: DataFrame, triples: DataFrame, index: ReachIndex | Non
     ).withColumnRenamed("o", "s")
 
 
-def _label_sets(triples: DataFrame) -> DataFrame:
+def _pair_masks(triples: DataFrame, names: list[str]) -> DataFrame:
+    """``(masks, loop, count)``: how many unordered node pairs have each bitmap of labels, as a map of its words.
+
+    The predicate at place ``n`` of ``names``, from 1, has bit ``2 * n`` forwards and the next backwards. Others have 0.
+    """
+    listed = triples.sparkSession.range(1).select(F.posexplode(F.lit(names).cast("array<string>")))
+    places = listed.selectExpr("col AS pred", "pos + 1 AS n")
+    ends = "least(sub, obj) AS low", "greatest(sub, obj) AS high"
+    bits = triples.join(F.broadcast(places), "pred", "left").selectExpr(*ends, "2 * nvl(n, 0) + int(sub > obj) AS bit")
+    words = bits.groupBy("low", "high", F.expr("bit DIV 64 AS word"))
+    masks = words.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS mask"))
+    if 2 * len(names) + 1 < 64:
+        counts = masks.groupBy("word", "mask", F.expr("low = high AS loop")).count()
+        return counts.selectExpr("map(word, mask) AS masks", "loop", "count")
+    gathered = masks.groupBy("low", "high").agg(F.expr("sort_array(collect_list(struct(word, mask))) AS words"))
+    counts = gathered.groupBy("words", F.expr("low = high AS loop")).count()
+    return counts.selectExpr("map_from_entries(words) AS masks", "loop", "count")
+
+
+def _label_sets(triples: DataFrame, paths: DataFrame) -> DataFrame:
     """``(labels, loop, count)``: how many ordered node pairs have each set of ``(pred, forward)`` between them.
 
-    A set holds each predicate at most twice. Pairs are grouped in one order only and then mirrored.
+    The ``paths`` cannot tell apart the predicates that they do not name, so those are all null. A set holds each
+    predicate at most twice. Pairs are grouped in one order only and then mirrored.
     """
+    listed = union_all(paths.selectExpr(f"explode({side}) AS pred") for side in ("preds", "inverse_preds"))
+    names = [row.pred for row in listed.dropna().distinct().collect()]
+    counts = _pair_masks(triples, names).withColumn("names", F.lit(names).cast("array<string>"))
+    in_word = "transform(filter(sequence(0, 63), i -> getbit(word.value, i) = 1), i -> 64 * word.key + i)"
+    label = "struct(get(names, int(bit DIV 2) - 1) AS pred, bit % 2 = 0 AS forward)"
+    labels = f"transform(flatten(transform(map_entries(masks), word -> {in_word})), bit -> {label}) AS labels"
     mirrored = "transform(labels, label -> struct(label.pred AS pred, NOT label.forward AS forward))"
     both_orders = f"if(loop, array(concat(labels, {mirrored})), array(labels, {mirrored}))"
     return (
-        triples.groupBy(F.expr("least(sub, obj) AS low"), F.expr("greatest(sub, obj) AS high"))
-        .agg(F.expr("collect_set(struct(pred, sub <= obj AS forward)) AS labels"))
-        .groupBy(F.expr("sort_array(labels) AS labels"), F.expr("low = high AS loop"))
-        .count()
+        counts.selectExpr(labels, "loop", "count")
         .selectExpr(f"explode({both_orders}) AS labels", "loop", "count")
         .groupBy(F.expr("sort_array(labels) AS labels"), "loop")
         .agg(F.expr("sum(count) AS count"))
@@ -224,7 +246,7 @@ def _one_edge_counts(paths: DataFrame, triples: DataFrame) -> DataFrame:
 
     However many paths are asked, the graph is read once and they meet only its label sets.
     """
-    label_sets = materialize(_label_sets(triples)).selectExpr("*", "inline(labels)")
+    label_sets = materialize(_label_sets(triples, paths.where(_IS_ONE_EDGE))).selectExpr("*", "inline(labels)")
     one_edge = paths.where(_IS_ONE_EDGE).selectExpr("*", "explode(array(true, false)) AS forward")
     named = one_edge.selectExpr(
         "*", "explode(array_distinct(if(path_kind = 'negated' AND NOT forward, inverse_preds, preds))) AS pred"
@@ -271,7 +293,7 @@ def _closure_counts(paths: DataFrame, triples: DataFrame, index: ReachIndex | No
     indexes += [build_index(edges.join(chainable.rows, "expr"))] if chainable.count else []
     flat = edge_counts(edges.join(chainable.rows, "expr", "left_anti").distinct())
     sizes = [flat.selectExpr("expr", "n_edges AS n_other", "0L AS n_self")]
-    sizes += [closure_sizes(one).drop("n_starts") for one in indexes]
+    sizes += [one.pair_totals() for one in indexes]
     return starred.join(union_all(sizes), "expr").selectExpr("path", f"n_other + if({ALLOWS_ZERO}, 0, n_self) AS n")
 
 
