@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.concurrency import run_together
-from hopweave.frames import splittable, union_all
+from hopweave.frames import among, splittable, union_all
 from hopweave.operators.boundary import link_nodes
 from hopweave.operators.condensation import distinct_edges
 from hopweave.operators.hubs import Fanout
@@ -47,6 +47,7 @@ _ACCEPTS_EDGE = f"""CASE path_kind
         AND array_position(if(forward, preds, inverse_preds), pred) = 0
 END"""
 _IS_ONE_EDGE = "path_kind IN ('inverse', 'zero_or_one', 'alternative', 'negated')"
+_IS_SEQUENCE = "path_kind = 'sequence' AND size(preds) > 0"
 
 
 def _select(requests: DataFrame, ends: str) -> DataFrame:
@@ -60,23 +61,17 @@ def _both_ways(triples: DataFrame) -> DataFrame:
     return triples.selectExpr("pred", "stack(2, sub, obj, true, obj, sub, false) AS (sub, obj, forward)")
 
 
-def _asked_about(rows: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
+def _asked_about(rows: DataFrame, asked: DataFrame, keys: list[str]) -> ScratchTable:
     """The distinct ``rows`` whose ``keys`` occur in ``asked``, so that repeats on the two sides never multiply."""
-    found = rows.join(splittable(asked.select(*keys).distinct()), keys, "left_semi")
-    return materialize(splittable(found).distinct())
+    return ScratchTable(splittable(among(rows, asked, keys)).distinct())
 
 
-def _sequences(requests: DataFrame, triples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The requests for a sequence, and the distinct edges of the predicates that they name."""
-    sequences = requests.where("path_kind = 'sequence' AND size(preds) > 0")
-    named = sequences.selectExpr("explode(preds) AS expr")
-    return sequences, distinct_edges(only_relations(predicate_relations(triples), named)).rows
-
-
-def _advance(walkers: DataFrame, edges: Fanout) -> DataFrame:
-    """Move rows from their node ``o`` along the first of the predicates ``todo`` that lie ahead of them."""
+def _advance(walkers: DataFrame, triples: DataFrame) -> DataFrame:
+    """Move stored rows from their node ``o`` along the first of the predicates ``todo`` that lie ahead of them."""
     ahead = ["o AS via", "get(todo, 0) AS expr", "slice(todo, 2, size(todo)) AS todo"]
-    return edges.join(walkers.selectExpr("* EXCEPT (o, todo)", *ahead)).drop("via", "expr").distinct()
+    leaving = walkers.where("size(todo) > 0").selectExpr("* EXCEPT (o, todo)", *ahead)
+    edges = _asked_about(predicate_relations(triples).withColumnRenamed("s", "via"), leaving, _VIA)
+    return Fanout(edges.rows, _VIA, edges.count).join(leaving).drop("via", "expr").distinct()
 
 
 def _follow_sequences(requests: DataFrame, triples: DataFrame, *start: str) -> DataFrame:
@@ -84,11 +79,10 @@ def _follow_sequences(requests: DataFrame, triples: DataFrame, *start: str) -> D
 
     The columns ``start`` include a node ``o`` and the predicates ``todo``. The rows come back where they arrive.
     """
-    sequences, edges = _sequences(requests, triples)
-    onward, arrived = Fanout(edges.withColumnRenamed("s", "via"), _VIA), Parts(keeping="size(todo) = 0")
+    sequences, arrived = requests.where(_IS_SEQUENCE), Parts(keeping="size(todo) = 0")
     walkers = arrived.add(ScratchTable(sequences.selectExpr(*start), counting="size(todo) > 0"))
     while walkers.count:
-        walkers = arrived.add(ScratchTable(_advance(walkers.rows, onward), counting="size(todo) > 0"))
+        walkers = arrived.add(ScratchTable(_advance(walkers.rows, triples), counting="size(todo) > 0"))
     return arrived.merge().drop("todo")
 
 
@@ -140,8 +134,8 @@ def ask(requests: DataFrame, triples: DataFrame, index: ReachIndex | None = None
         last_steps = _follow_sequences(asked, triples, "request_id", "obj", *all_but_last).withColumnRenamed("o", "sub")
         matches = [
             asked.where(f"{ALLOWS_ZERO} AND sub = obj"),
-            one_edge.join(_asked_about(_both_ways(triples), one_edge, ends), ends).where(_ACCEPTS_EDGE),
-            last_steps.join(_asked_about(triples, last_steps, triple), triple),
+            one_edge.join(_asked_about(_both_ways(triples), one_edge, ends).rows, ends).where(_ACCEPTS_EDGE),
+            last_steps.join(_asked_about(triples, last_steps, triple).rows, triple),
         ]
         return materialize(union_all(match.selectExpr("request_id", "true AS answer") for match in matches))
 
@@ -160,7 +154,7 @@ def ask(requests: DataFrame, triples: DataFrame, index: ReachIndex | None = None
 
 def _fixed_length_objects(asked: DataFrame, triples: DataFrame) -> DataFrame:
     one_edge = asked.where(_IS_ONE_EDGE).drop("obj")
-    nearby = _asked_about(_both_ways(triples), one_edge, ["sub"])
+    nearby = _asked_about(_both_ways(triples), one_edge, ["sub"]).rows
     # A request first picks among the labels at its node, so it never meets the edges of a hub that it rejects.
     labels = one_edge.join(nearby.select("sub", "pred", "forward").distinct(), "sub").where(_ACCEPTS_EDGE)
     answers = [
@@ -278,7 +272,9 @@ def _one_edge_counts(paths: DataFrame, triples: DataFrame) -> DataFrame:
 
 def _sequence_counts(paths: DataFrame, triples: DataFrame) -> DataFrame:
     """``(path, n)``: the number of pairs of each sequence. The starts before a hub are never paired with its ends."""
-    sequences, edges = _sequences(paths, triples)
+    sequences = paths.where(_IS_SEQUENCE)
+    named = sequences.selectExpr("explode(preds) AS expr")
+    edges = distinct_edges(only_relations(predicate_relations(triples), named)).rows
     allowed = edges.selectExpr("s AS sub", "expr AS pred", "o AS obj")
     relations = sequence_layers(allowed, sequences.selectExpr("path AS expr", "preds AS steps"))
     return relations.edge_counts().toDF("path", "n")
